@@ -1,0 +1,63 @@
+"""The protocols of all exchanges as small tables that messages and fields are joined to."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from fixlake.dictionary.protocol import Protocols, type_definitions
+from fixlake.runtime.bounds import local_table, lookup_table
+
+TYPE_KEY = ["exchange_name", "msg_type"]
+MEMBER_KEY = [*TYPE_KEY, "tag"]
+
+_TYPE_COLUMNS = "exchange_name string, msg_type string"
+_MEMBER_COLUMNS = f"""
+    {_TYPE_COLUMNS}, tag string, field_name string, fix_type string, required boolean,
+    coded boolean"""
+
+
+def type_names(spark: SparkSession, protocols: Protocols) -> DataFrame:
+    """The name, category and layer of each message type."""
+    rows = [
+        (*key, definition.message.name, definition.message.category, definition.layer)
+        for key, definition in type_definitions(protocols).items()
+    ]
+    columns = "msg_name string, msg_cat string, layer string"
+    return lookup_table(spark, rows, f"{_TYPE_COLUMNS}, {columns}")
+
+
+def member_fields(spark: SparkSession, protocols: Protocols) -> DataFrame:
+    """The name and type of each member tag, whether it is required and whether it has codes."""
+    return lookup_table(spark, _member_rows(protocols), _MEMBER_COLUMNS)
+
+
+def member_list(spark: SparkSession, protocols: Protocols) -> DataFrame:
+    """The rows of :func:`member_fields`, for a report that lists all of them."""
+    return local_table(spark, _member_rows(protocols), _MEMBER_COLUMNS)
+
+
+def member_codes(spark: SparkSession, protocols: Protocols) -> DataFrame:
+    """The description of each listed code; the first one if a code is listed twice."""
+    rows = [
+        (*key, tag, code, description)
+        for key, definition in type_definitions(protocols).items()
+        for tag, field in definition.fields.items()
+        for code, description in dict(reversed(field.codes)).items()
+    ]
+    columns = "tag string, value string, description string"
+    return lookup_table(spark, rows, f"{_TYPE_COLUMNS}, {columns}")
+
+
+def defined_tags(spark: SparkSession, protocols: Protocols) -> DataFrame:
+    """The tags that each exchange's dictionaries define."""
+    rows = [(name, tag, True) for name, each in protocols.items() for tag in each.defined_tags]
+    return lookup_table(spark, rows, "exchange_name string, tag string, defined boolean")
+
+
+def _member_rows(protocols: Protocols) -> list[tuple]:
+    rows = []
+    for key, definition in type_definitions(protocols).items():
+        required = set(definition.required_tags)
+        rows += [
+            (*key, tag, field.name, field.fix_type, tag in required, bool(field.codes))
+            for tag, field in definition.fields.items()
+        ]
+    return rows

@@ -1,0 +1,160 @@
+"""Reading one dictionary file."""
+
+import graphlib
+import re
+from collections import Counter
+from collections.abc import Iterable, Iterator
+from typing import NamedTuple
+from xml.etree import ElementTree
+from xml.etree.ElementTree import Element
+
+_DECLARED_ENCODING = re.compile(r"""<\?xml\s[^>]*?encoding\s*=\s*["']([^"']*)["']""")
+_MEMBER_LISTS = ("header", "trailer", "messages/message", "components/component")
+
+
+class DictionaryError(ValueError):
+    """A dictionary that cannot be used; ``code`` names the kind of defect."""
+
+    def __init__(self, code: str, detail: str):
+        super().__init__(f"{code}: {detail}")
+        self.code = code
+        self.detail = detail
+
+
+class Field(NamedTuple):
+    """A field definition, with its listed codes as (code, description) pairs."""
+
+    tag: str
+    name: str
+    fix_type: str | None
+    codes: tuple[tuple[str, str], ...]
+
+
+class Member(NamedTuple):
+    """One place where a field is reached, with the components and groups above it."""
+
+    scope: str
+    field: Field
+    components: tuple[str, ...]
+    groups: tuple[Field, ...]
+    required: bool
+    is_count: bool
+
+
+class MessageType(NamedTuple):
+    """A message definition with its components expanded, header and trailer left out."""
+
+    msg_type: str
+    name: str | None
+    category: str | None
+    members: tuple[Member, ...]
+
+
+class Dictionary(NamedTuple):
+    """The content of a file that loads; ``envelope`` holds its header and trailer members."""
+
+    version: str
+    fields: tuple[Field, ...]
+    envelope: tuple[Member, ...]
+    messages: tuple[MessageType, ...]
+
+
+def parse_dictionary(content: bytes) -> Dictionary:
+    """Read the bytes of a dictionary file, or raise :class:`DictionaryError`."""
+    root = _root_element(content)
+    _check_definitions(root)
+    fields = tuple(_field(element) for element in root.iterfind("fields/field"))
+    by_name = {field.name: field for field in fields}
+    components = {element.get("name"): element for element in root.iterfind("components/component")}
+
+    def members(scope: str, elements: Iterable[Element]) -> tuple[Member, ...]:
+        return tuple(_expand(scope, elements, by_name, components))
+
+    return Dictionary(
+        version=f"{root.get('type', 'FIX')}.{root.get('major')}.{root.get('minor', '0')}",
+        fields=fields,
+        envelope=members("header", root.iterfind("header/*"))
+        + members("trailer", root.iterfind("trailer/*")),
+        messages=tuple(
+            MessageType(m.get("msgtype"), m.get("name"), m.get("msgcat"), members("message", m))
+            for m in root.iterfind("messages/message")
+        ),
+    )
+
+
+def _root_element(content: bytes) -> Element:
+    try:
+        text = content.decode("utf-8-sig")
+    except UnicodeDecodeError as error:
+        raise DictionaryError("BAD_ENCODING", f"byte {error.start} is not UTF-8") from error
+    declared = _DECLARED_ENCODING.match(text)
+    if declared and declared[1].upper() != "UTF-8":
+        raise DictionaryError("BAD_ENCODING", f"the file declares {declared[1]}, not UTF-8")
+    if "\0" in text:
+        raise DictionaryError("MALFORMED_XML", "the file holds NUL bytes, as UTF-16 text does")
+    try:
+        root = ElementTree.fromstring(text)
+    except ElementTree.ParseError as error:
+        raise DictionaryError("MALFORMED_XML", str(error)) from error
+    if root.tag != "fix":
+        raise DictionaryError("BAD_ROOT", f"the root element is <{root.tag}>, not <fix>")
+    if root.get("major") is None:
+        raise DictionaryError("NO_MAJOR", "the root element has no major attribute")
+    return root
+
+
+def _check_definitions(root: Element) -> None:
+    _defined_once(root, "fields/field", "number")
+    _defined_once(root, "messages/message", "msgtype")
+    fields = _defined_once(root, "fields/field", "name")
+    components = _defined_once(root, "components/component", "name")
+    for kind, defined in (("field", fields), ("group", fields), ("component", components)):
+        for owner in _MEMBER_LISTS:
+            for element in root.iterfind(f"{owner}//{kind}"):
+                if (name := element.get("name")) not in defined:
+                    raise DictionaryError("BAD_DEFINITION", f"{kind} {name} is not defined")
+    nesting = {
+        component.get("name"): [inner.get("name") for inner in component.iterfind(".//component")]
+        for component in root.iterfind("components/component")
+    }
+    try:
+        graphlib.TopologicalSorter(nesting).prepare()
+    except graphlib.CycleError as error:
+        name = error.args[1][0]
+        raise DictionaryError("BAD_DEFINITION", f"component {name} contains itself") from error
+
+
+def _defined_once(root: Element, path: str, attribute: str) -> set[str]:
+    counts = Counter(element.get(attribute) for element in root.iterfind(f"{path}[@{attribute}]"))
+    for value, count in counts.items():
+        if count > 1:
+            raise DictionaryError("BAD_DEFINITION", f"{path} has {attribute} {value} twice")
+    return set(counts)
+
+
+def _field(element: Element) -> Field:
+    codes = tuple((code.get("enum"), code.get("description")) for code in element.iterfind("value"))
+    return Field(element.get("number"), element.get("name"), element.get("type"), codes)
+
+
+def _expand(
+    scope: str,
+    elements: Iterable[Element],
+    fields: dict[str, Field],
+    components: dict[str, Element],
+) -> Iterator[Member]:
+    """The members under ``elements`` in document order, however deep components nest."""
+    pending = [(element, (), (), True) for element in reversed(list(elements))]
+    while pending:
+        element, above, groups, required = pending.pop()
+        name = element.get("name")
+        required = required and element.get("required") == "Y"
+        if element.tag == "component":
+            context = (*above, name), groups, required
+            pending.extend((child, *context) for child in reversed(components[name]))
+        elif element.tag == "group":
+            yield Member(scope, fields[name], above, groups, required, is_count=True)
+            context = above, (*groups, fields[name]), False
+            pending.extend((child, *context) for child in reversed(element))
+        elif element.tag == "field":
+            yield Member(scope, fields[name], above, groups, required, is_count=False)

@@ -1,0 +1,92 @@
+"""What one exchange speaks: a single dictionary, or a transport and an application one."""
+
+from collections.abc import Mapping
+from dataclasses import dataclass
+from functools import cached_property
+
+from fixlake.dictionary.model import Dictionary, Field, Member, MessageType
+
+
+@dataclass(frozen=True)
+class TypeDefinition:
+    """A message type as an exchange uses it: its own members inside the transport's envelope."""
+
+    message: MessageType
+    layer: str
+    envelope: tuple[Member, ...]
+
+    @property
+    def members(self) -> tuple[Member, ...]:
+        """Every place where a field may stand, the envelope's first."""
+        return self.envelope + self.message.members
+
+    @property
+    def fields(self) -> dict[str, Field]:
+        """The definition of each member tag. The envelope's wins over the message's."""
+        return {member.field.tag: member.field for member in reversed(self.members)}
+
+    @property
+    def required_tags(self) -> list[str]:
+        """The tags that every message of this type must carry."""
+        return list(dict.fromkeys(m.field.tag for m in self.members if m.required))
+
+    @property
+    def nesting(self) -> dict:
+        """The tags outside groups, in order. A count tag maps to its group's, any other to None."""
+        outermost = {}
+        for member in self.members:
+            level = outermost
+            for count in (*member.groups, member.field) if member.is_count else member.groups:
+                if level.get(count.tag) is None:
+                    level[count.tag] = {}
+                level = level[count.tag]
+            if not member.is_count:
+                level.setdefault(member.field.tag)
+        return outermost
+
+
+@dataclass(frozen=True)
+class Protocol:
+    """The dictionaries of one exchange."""
+
+    transport: Dictionary
+    application: Dictionary | None = None
+
+    @property
+    def version(self) -> str:
+        """What tag 8 of every message must say."""
+        return self.transport.version
+
+    @property
+    def layers(self) -> dict[str, Dictionary]:
+        """The dictionaries by the name of their layer; a later one overrides an earlier one."""
+        if self.application is None:
+            return {"all": self.transport}
+        return {"transport": self.transport, "application": self.application}
+
+    @cached_property
+    def types(self) -> dict[str, TypeDefinition]:
+        """The definition of each message type."""
+        return {
+            message.msg_type: TypeDefinition(message, layer, self.transport.envelope)
+            for layer, dictionary in self.layers.items()
+            for message in dictionary.messages
+            if message.msg_type is not None
+        }
+
+    @property
+    def defined_tags(self) -> set[str]:
+        """The tags that either dictionary defines, whether or not a message uses them."""
+        return {field.tag for dictionary in self.layers.values() for field in dictionary.fields}
+
+
+Protocols = Mapping[str, Protocol]
+
+
+def type_definitions(protocols: Protocols) -> dict[tuple[str, str], TypeDefinition]:
+    """The definitions of all protocols by exchange name and message type."""
+    return {
+        (name, msg_type): definition
+        for name, protocol in protocols.items()
+        for msg_type, definition in protocol.types.items()
+    }

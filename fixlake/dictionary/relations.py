@@ -1,0 +1,87 @@
+"""Dictionary files as tables, for reports over any number of them."""
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
+
+from fixlake.dictionary.model import DictionaryError, parse_dictionary
+from fixlake.operators.columns import unpack_once
+
+OK = "OK"
+
+_FIELD = """struct<tag: string, name: string, fix_type: string,
+    codes: array<struct<code: string, description: string>>>"""
+_MEMBERS = f"""array<struct<scope: string, field: {_FIELD}, components: array<string>,
+    groups: array<{_FIELD}>, required: boolean, is_count: boolean>>"""
+_PARSED = f"""status string, detail string, version string, fields array<{_FIELD}>,
+    envelope {_MEMBERS},
+    messages array<struct<msg_type: string, name: string, category: string, members: {_MEMBERS}>>"""
+
+
+def parsed_files(files: DataFrame) -> DataFrame:
+    """Add each file's ``status`` and ``detail`` and, if it is OK, its content as nested columns."""
+    spark_type = StructType.fromDDL(_PARSED)
+    arrow_type = to_arrow_type(spark_type)
+
+    def parse_files(contents: pa.Array) -> pa.Array:
+        return pa.array([_parsed(content) for content in contents.to_pylist()], arrow_type)
+
+    parsed = files.withColumn("parsed", F.arrow_udf(parse_files, spark_type)("file_bytes"))
+    return unpack_once(parsed, "parsed").drop("parsed")
+
+
+def loadable_files(files: DataFrame) -> DataFrame:
+    """The files that load, with their content."""
+    return parsed_files(files).where(F.col("status") == OK).drop("file_bytes", "status", "detail")
+
+
+def exchange_types(layers: DataFrame, files: DataFrame) -> DataFrame:
+    """One row per exchange and message type, with the ``message`` from the file that defines it.
+
+    ``layers`` lists each exchange's dictionaries by ``layer`` and ``dict_path``. The application
+    layer's definition of a type wins; ``begin_string`` and ``envelope`` are the other layer's.
+    """
+    used = loadable_files(files.join(layers, "dict_path"))
+    transports = used.where("layer != 'application'").selectExpr(
+        "exchange_name", "version AS begin_string", "envelope"
+    )
+    definition = F.max_by(F.struct("layer", "dict_path", "message"), F.col("layer") == "application")
+    return (
+        used.selectExpr("exchange_name", "layer", "dict_path", "explode(messages) AS message")
+        .groupBy("exchange_name", F.col("message.msg_type").alias("msg_type"))
+        .agg(definition.alias("definition"))
+        .select("exchange_name", "msg_type", "definition.*")
+        .join(transports, "exchange_name")
+    )
+
+
+def described_items(dictionaries: DataFrame) -> DataFrame:
+    """Each version, field, message and member of the files as a ``kind``, ``item`` and ``value``.
+
+    A member is listed once for each of its places and also has its ``msg_type``.
+    """
+    items = """concat(
+        array(array('version', 'version', version, NULL)),
+        transform(fields, f ->
+            array('field', f.tag, concat(f.name, ':', coalesce(f.fix_type, '')), NULL)),
+        transform(messages, m -> array('message', m.msg_type, m.name, m.msg_type)),
+        flatten(transform(messages, m -> transform(concat(envelope, m.members), member -> array(
+            'member',
+            concat(m.msg_type, ':', member.field.tag),
+            IF(member.required, 'required', 'optional'),
+            m.msg_type)))))"""
+    return dictionaries.selectExpr("dict_path", f"explode({items}) AS described").selectExpr(
+        "dict_path",
+        *(f"described[{n}] AS {c}" for n, c in enumerate(("kind", "item", "value", "msg_type"))),
+    )
+
+
+def _parsed(content: bytes) -> tuple:
+    try:
+        dictionary = parse_dictionary(content)
+    except DictionaryError as error:
+        return error.code, error.detail, None, None, None, None
+    summary = f"{len(dictionary.fields)} fields, {len(dictionary.messages)} message types"
+    return OK, summary, *dictionary

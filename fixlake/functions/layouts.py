@@ -1,0 +1,118 @@
+"""What follows from a message's layout, the sequence of its tags, whatever the values are.
+
+An exchange sends billions of messages in a few thousand layouts, so nested groups are worked out
+once per layout instead of once per message.
+"""
+
+import json
+from typing import NamedTuple
+
+NO_FORM = -1
+NO_COUNT = -1
+
+_VALUE_SLOT = "\x01"
+
+
+class TypeRules(NamedTuple):
+    """One message type: names and value forms by tag, required tags and the nesting of groups."""
+
+    names: dict[str, str]
+    forms: dict[str, int]
+    required: list[str]
+    nesting: dict
+
+
+class Outline(NamedTuple):
+    """A layout read under the rules of its type. Problems read ``FAULT: explanation``.
+
+    ``forms`` and ``counts`` say for each field which form its value must have and which number of
+    entries it must state. ``json_parts`` is the JSON text before, between and after the values.
+    ``entries`` holds the path, group name and depth of each group entry, and the name and
+    position of each of its own fields.
+    """
+
+    forms: list[int]
+    counts: list[int]
+    json_parts: list[str]
+    entries: list[tuple]
+    json_shape: tuple[int, int, int] | None = None
+    structure_problem: str | None = None
+    missing_problem: str | None = None
+
+
+class _Misplaced(Exception):
+    """A field stands where the nesting of its message type does not allow it."""
+
+
+def outline(rules: TypeRules | None, tags: list[str]) -> Outline:
+    """Read a layout under the rules of its message type, which are None for an undefined type."""
+    if rules is None:
+        return _refused(tags, "UNKNOWN_MSGTYPE: tag 35 names no defined message type")
+    if unknown := [tag for tag in tags if tag not in rules.names]:
+        return _refused(tags, f"UNKNOWN_TAG: tag {unknown[0]} is no member of this message type")
+    reader = _GroupReader(rules.names, tags)
+    try:
+        template, top_keys = reader.read_message(rules.nesting)
+    except _Misplaced as error:
+        return _refused(tags, f"BAD_STRUCTURE: {error}")
+    present = set(tags)
+    missing = ", ".join(tag for tag in map(str, rules.required) if tag not in present)
+    return Outline(
+        forms=[rules.forms[tag] for tag in tags],
+        counts=reader.counts,
+        json_parts=template.split(_VALUE_SLOT),
+        entries=reader.entries,
+        json_shape=(top_keys, len(reader.entries), reader.counts.count(NO_COUNT)),
+        missing_problem=f"MISSING_REQUIRED: the message lacks tag {missing}" if missing else None,
+    )
+
+
+def _refused(tags: list[str], problem: str) -> Outline:
+    size = len(tags)
+    return Outline([NO_FORM] * size, [NO_COUNT] * size, [""] * (size + 1), [], None, problem)
+
+
+class _GroupReader:
+    """Goes through the tags once, assigning each to the innermost entry that can take it."""
+
+    def __init__(self, names: dict[str, str], tags: list[str]):
+        self.counts = [NO_COUNT] * len(tags)
+        self.entries = []
+        self._names = names
+        self._tags = [*tags, ""]
+        self._at = 0
+
+    def read_message(self, nesting: dict) -> tuple[str, int]:
+        """The JSON text with a slot for each field's value, and its number of outer keys."""
+        pairs, _ = self._read_fields(nesting, path="", depth=0)
+        if stray := self._tags[self._at]:
+            raise _Misplaced(f"tag {stray} stands outside the entries of its group")
+        return "{" + ",".join(pairs) + "}", len(pairs)
+
+    def _read_fields(self, members: dict, path: str, depth: int) -> tuple[list[str], list[tuple]]:
+        pairs, own_fields = {}, []
+        while (tag := self._tags[self._at]) in members:
+            if tag in pairs:
+                if depth and tag == next(iter(members)):
+                    break
+                raise _Misplaced(f"tag {tag} comes twice")
+            name = self._names[tag]
+            if members[tag] is None:
+                own_fields.append((name, self._at))
+                self._at += 1
+                value = f'"{_VALUE_SLOT}"'
+            else:
+                value = self._read_group(name, members[tag], path, depth + 1)
+            pairs[tag] = f"{json.dumps(name)}:{value}"
+        return list(pairs.values()), own_fields
+
+    def _read_group(self, name: str, members: dict, outer_path: str, depth: int) -> str:
+        count_position, objects = self._at, []
+        self._at += 1
+        while self._tags[self._at] == next(iter(members), None):
+            path = f"{outer_path}{name}[{len(objects) + 1}]"
+            pairs, own_fields = self._read_fields(members, f"{path}.", depth)
+            self.entries.append((path, name, depth, own_fields))
+            objects.append("{" + ",".join(pairs) + "}")
+        self.counts[count_position] = len(objects)
+        return f"{_VALUE_SLOT}[{','.join(objects)}]"

@@ -1,0 +1,55 @@
+"""Functions for people who work in SQL."""
+
+import hashlib
+import re
+
+from pyspark.sql import SparkSession
+
+from fixlake.dictionary.protocol import Protocol, Protocols
+from fixlake.functions import wire
+from fixlake.functions.checksum import checksum
+from fixlake.functions.content import JSON, content_check
+from fixlake.functions.sql import literal
+
+
+def parser_name(exchange_name: str) -> str:
+    """``parse_fix_<exchange>``, made a plain and unique identifier where the name is not one."""
+    if re.fullmatch("[A-Z0-9_]+", exchange_name):
+        return f"parse_fix_{exchange_name}"
+    digest = hashlib.sha256(exchange_name.encode()).hexdigest()[:8]
+    return f"parse_fix_{re.sub('[^A-Za-z0-9]', '_', exchange_name)}_{digest}"
+
+
+def register_parsers(spark: SparkSession, protocols: Protocols) -> None:
+    """Give the session one function per exchange from a message to its JSON form, or to null."""
+    spark.udf.register("fix_checksum", checksum)
+    for exchange_name, protocol in protocols.items():
+        _register_parser(spark, exchange_name, protocol)
+
+
+def register_field_splitter(spark: SparkSession) -> None:
+    """Give the session the table function ``fix_fields(message)``: position, tag and value."""
+    spark.sql(f"""
+        CREATE OR REPLACE TEMPORARY FUNCTION fix_fields(message STRING)
+        RETURNS TABLE (position INT, tag STRING, value STRING)
+        RETURN SELECT pos + 1, {wire.tag_if_any("col")}, {wire.value_of("col")}
+               FROM posexplode({wire.fields("message")})""")
+
+
+def _register_parser(spark: SparkSession, exchange_name: str, protocol: Protocol) -> None:
+    name = parser_name(exchange_name)
+    spark.udf.register(f"{name}_content", content_check({exchange_name: protocol}, [JSON]))
+    content = f"""{name}_content(
+        {literal(exchange_name)},
+        {wire.leading_value("message", 3)},
+        IF({wire.is_framed("message")}, message, NULL))"""
+    actual_checksum = f"fix_checksum({wire.checksummed_bytes('message')})"
+    spark.sql(f"""
+        CREATE OR REPLACE TEMPORARY FUNCTION {name}(message STRING) RETURNS STRING
+        RETURN IF(
+            {wire.leading_value("message", 1)} = {literal(protocol.version)}
+                AND {wire.declared_length("message")} = {wire.actual_length("message")}
+                AND {wire.declared_checksum("message")} = {actual_checksum}
+                AND {content}.problem IS NULL,
+            {content}.{JSON},
+            NULL)""")
