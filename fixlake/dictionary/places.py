@@ -1,0 +1,105 @@
+"""The members of all message types as one numbered table, for looking fields up in bulk.
+
+A *place* is a tag at one spot in a message type: outside all groups, or directly in one of them.
+Places are numbered in document order, so everything inside a group is a range of numbers. Whether
+a field may follow another then comes down to two comparisons, however deep the groups nest.
+"""
+
+import re
+from collections import defaultdict
+from dataclasses import dataclass
+from typing import NamedTuple
+
+import numpy as np
+
+from fixlake.dictionary.protocol import Protocols, TypeDefinition
+from fixlake.functions.values import FORMS
+from fixlake.functions.wire import TAG_PATTERN
+from fixlake.runtime.bounds import TooLarge
+
+# The table travels to every task, at about a hundred bytes a place.
+MAX_PLACES = 2_000_000
+
+TAG_LIMIT = 10**9
+NO_FORM = -1
+NO_TYPE = 0
+NO_PLACE = 0
+
+_FORM_OF_TYPE = {name: number for number, form in enumerate(FORMS) for name in form.fix_types}
+
+
+class Place(NamedTuple):
+    """One place. The field before it must stand at ``least_previous`` to ``greatest_previous``."""
+
+    tag: int
+    name: str
+    form: int = NO_FORM
+    depth: int = 0
+    is_count: bool = False
+    opens_entry: bool = False
+    least_previous: int = NO_PLACE
+    greatest_previous: int = MAX_PLACES
+
+
+@dataclass(frozen=True)
+class PlaceTable:
+    """The places of some exchanges' message types.
+
+    Attributes:
+        columns: one array for each attribute of :class:`Place`, indexed by place.
+        type_ids: a number for each pair of exchange name and message type.
+        candidates: the places of a tag in a type, under ``type_id * TAG_LIMIT + tag``.
+        required: for each type id, the places that every message must fill.
+    """
+
+    columns: Place
+    type_ids: dict[tuple[str, str], int]
+    candidates: dict[int, list[int]]
+    required: list[list[int]]
+
+
+def place_table(protocols: Protocols) -> PlaceTable:
+    """Number the places of all protocols. Exchanges with equal dictionaries share theirs."""
+    sharing = defaultdict(list)
+    for exchange_name, protocol in protocols.items():
+        sharing[protocol].append(exchange_name)
+    places, required = [Place(0, "")], [[]]
+    type_ids, candidates = {}, defaultdict(list)
+    for protocol, exchange_names in sharing.items():
+        for msg_type, definition in protocol.types.items():
+            type_id, start = len(required), len(places)
+            type_ids.update({(name, msg_type): type_id for name in exchange_names})
+            outermost = _add_places(places, definition, definition.nesting, depth=0)
+            required.append([outermost[tag] for tag in definition.required_tags])
+            for number in range(start, len(places)):
+                candidates[type_id * TAG_LIMIT + places[number].tag].append(number)
+    if len(places) > MAX_PLACES:
+        raise TooLarge(f"the dictionaries have {len(places)} members; load fewer exchanges at once")
+    columns = Place(*(np.array(column) for column in zip(*places)))
+    columns = columns._replace(name=columns.name.astype(object))
+    return PlaceTable(columns, type_ids, dict(candidates), required)
+
+
+def _add_places(
+    places: list[Place], definition: TypeDefinition, members: dict, depth: int
+) -> dict[str, int]:
+    """Append the places of one level of nesting and all below it; return that level's by tag."""
+    count_place, numbers = len(places) - 1, {}
+    for tag, inner_members in members.items():
+        field, is_count = definition.fields[tag], inner_members is not None
+        # No message has tag 0, so it stands in for a tag that no message could spell.
+        tag_number = int(tag) if re.fullmatch(TAG_PATTERN, tag or "") else 0
+        form = _FORM_OF_TYPE.get(field.fix_type, NO_FORM)
+        numbers[tag] = len(places)
+        places.append(Place(tag_number, field.name, form, depth, is_count))
+        if is_count:
+            _add_places(places, definition, inner_members, depth + 1)
+    if depth:
+        for number in numbers.values():
+            opens_entry = number == count_place + 1
+            places[number] = places[number]._replace(
+                opens_entry=opens_entry,
+                least_previous=count_place if opens_entry else count_place + 1,
+                greatest_previous=len(places) - 1,
+            )
+    return numbers

@@ -20,7 +20,7 @@ class TypeDefinition:
         """Every place where a field may stand, the envelope's first."""
         return self.envelope + self.message.members
 
-    @property
+    @cached_property
     def fields(self) -> dict[str, Field]:
         """The definition of each member tag. The envelope's wins over the message's."""
         return {member.field.tag: member.field for member in reversed(self.members)}

@@ -1,8 +1,9 @@
-"""Checking the fields of framed messages against their type, and rendering them.
+"""Matching the fields of framed messages with the members of their type, and rendering them.
 
-Spark interprets lambdas over arrays element by element instead of compiling them, which makes a
-loop over every field the costliest part of a load by far. This function does that loop with Arrow
-kernels over whole batches. Python itself only looks at each distinct layout.
+Spark interprets a lambda over an array element by element, and looks a key up in a map by trying
+each in turn. Doing so for every field would be the costliest part of a load by far, so this Arrow
+function does it with array operations over all fields of a batch at once. It only names the tags
+at fault; :mod:`fixlake.operators.decode` draws the conclusions.
 """
 
 import json
@@ -13,156 +14,234 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import StructType
 
-from fixlake.dictionary.protocol import Protocols, TypeDefinition, type_definitions
-from fixlake.functions.layouts import NO_COUNT, NO_FORM, Outline, TypeRules, outline
+from fixlake.dictionary.places import NO_PLACE, NO_TYPE, TAG_LIMIT, PlaceTable, place_table
+from fixlake.dictionary.protocol import Protocols
+from fixlake.functions.frame import FramedBatch
 from fixlake.functions.values import FORMS, INTEGER
 
+# The renderings that can be asked for.
 JSON = "json_data"
 JSON_SHAPE = "json_shape"
 ENTRIES = "entries"
 
+_FINDINGS = """known_type boolean, unknown_tag bigint, misplaced_tag bigint, repeated_tag bigint,
+    miscounted_tag bigint, missing_tag bigint, malformed_tag bigint"""
 _RENDERING_TYPES = {
     JSON: "string",
     JSON_SHAPE: "struct<top_keys: int, entries: int, leaves: int>",
     ENTRIES: """array<struct<entry_path: string, group_name: string, depth: int,
-        own_fields: array<struct<name: string, position: int>>>>""",
+        entry_fields: array<string>>>""",
 }
-_FORM_OF_TYPE = {name: n for n, form in enumerate(FORMS) for name in form.fix_types}
-_FORM_PATTERNS = [rf"^(?:{form.pattern})\z" for form in FORMS]
-_COUNT_PATTERN = _FORM_PATTERNS[FORMS.index(INTEGER)]
-_MAX_REMEMBERED_FIELDS = 1_000_000
 
 
-def content_check(protocols: Protocols, renderings: Sequence[str] = ()) -> Callable[..., Column]:
-    """A function of exchange name, message type and framed message.
+def content_function(protocols: Protocols, renderings: Sequence[str] = ()) -> Callable[..., Column]:
+    """A function of an exchange name and a text, which gives null if the text is not framed.
 
-    It gives a struct of the message's ``problem``, which reads ``FAULT: explanation``, and of the
-    renderings. Those mean something only if there is no problem. A null message gives null.
+    Otherwise it gives a struct that says whether the message type is known, and names the first
+    tag, if any, that is at fault in each way. A finding means something only if those before it
+    are clear, and the renderings only if all are.
     """
-    rules = {key: _type_rules(each) for key, each in type_definitions(protocols).items()}
-    outlines = _OutlineCache(rules)
-    columns = ["problem string", *(f"{name} {_RENDERING_TYPES[name]}" for name in renderings)]
-    spark_type = StructType.fromDDL(", ".join(columns))
-    arrow_type = to_arrow_type(spark_type)
-
-    def check_content(exchanges: pa.Array, msg_types: pa.Array, messages: pa.Array) -> pa.Array:
-        given = messages.is_valid()
-        if not given.true_count:
-            return pa.nulls(len(messages), arrow_type)
-        inputs = (each.filter(given).cast(pa.binary()) for each in (exchanges, msg_types, messages))
-        batch = _Batch(*inputs, outlines)
-        rendered = [batch.render(arrow_type.field(name)) for name in renderings]
-        result = pa.StructArray.from_arrays([batch.problems(), *rendered], type=arrow_type)
-        flags = given.to_numpy(zero_copy_only=False)
-        return result.take(pa.array(flags.cumsum() - 1, mask=~flags))
-
-    return F.arrow_udf(check_content, spark_type)
-
-
-def _type_rules(definition: TypeDefinition) -> TypeRules:
-    fields = definition.fields
-    return TypeRules(
-        names={tag: field.name for tag, field in fields.items()},
-        forms={tag: _FORM_OF_TYPE.get(field.fix_type, NO_FORM) for tag, field in fields.items()},
-        required=definition.required_tags,
-        nesting=definition.nesting,
-    )
-
-
-class _OutlineCache:
-    """The outlines that one task has met, forgotten when they grow too many."""
-
-    def __init__(self, rules: dict[tuple[str, str], TypeRules]):
-        self._rules = rules
-        self._known = {}
-        self._fields = 0
-
-    def get(self, key: bytes) -> Outline:
-        """The outline for an exchange name, a message type and a layout, joined by SOH."""
-        if key not in self._known:
-            if self._fields > _MAX_REMEMBERED_FIELDS:
-                self._known, self._fields = {}, 0
-            exchange, msg_type, layout = key.decode(errors="replace").rsplit("\x01", 2)
-            tags = layout.split(",")
-            self._known[key] = outline(self._rules.get((exchange, msg_type)), tags)
-            self._fields += len(tags)
-        return self._known[key]
-
-
-class _Batch:
-    """Framed messages as one flat array of values, each lined up with its layout's outline."""
-
-    def __init__(
-        self, exchanges: pa.Array, msg_types: pa.Array, messages: pa.Array, cache: _OutlineCache
-    ):
-        fields = pc.split_pattern(pc.binary_slice(messages, 0, -1), "\x01")
-        halves = pc.split_pattern(fields.values, "=", max_splits=1).values
-        evens = np.arange(0, len(halves), 2)
-        layouts = pc.binary_join(pa.ListArray.from_arrays(fields.offsets, halves.take(evens)), b",")
-        keys = pc.binary_join_element_wise(exchanges, msg_types, layouts, b"\x01")
-        distinct = keys.dictionary_encode()
-
-        self._outlines = [cache.get(key) for key in distinct.dictionary.to_pylist()]
-        self._outline_of_row = distinct.indices
-        self._values = halves.take(evens + 1)
-        self._row_of_value = fields.value_parent_indices().to_numpy()
-        self._counts = self._per_row("counts", pa.list_(pa.int32())).values.to_numpy()
-
-    def problems(self) -> pa.Array:
-        """The first problem of each message; null for a valid one."""
-        return pc.coalesce(
-            self._per_row("structure_problem", pa.string()),
-            self._blame(self._wrong_counts(), "BAD_STRUCTURE: field {} miscounts its entries"),
-            self._per_row("missing_problem", pa.string()),
-            self._blame(self._wrong_forms(), "BAD_TYPE: field {} lacks the form of its type"),
-        )
+    table = place_table(protocols)
+
+    def check_content(exchange_names: pa.Array, texts: pa.Array) -> pa.Array:
+        batch = FramedBatch(texts)
+        fields = _Fields(batch, exchange_names.filter(batch.is_framed), table)
+        rendered = {name: getattr(fields, name)() for name in renderings}
+        return batch.results(**fields.findings(), **rendered)
+
+    columns = [_FINDINGS, *(f"{name} {_RENDERING_TYPES[name]}" for name in renderings)]
+    return F.arrow_udf(check_content, ", ".join(columns))
+
 
-    def render(self, rendering: pa.Field) -> pa.Array:
-        """The JSON form of each message, or one attribute of its outline."""
-        if rendering.name == JSON:
-            return self._json()
-        return self._per_row(rendering.name, rendering.type)
-
-    def _per_row(self, attribute: str, data_type: pa.DataType) -> pa.Array:
-        per_outline = pa.array([getattr(each, attribute) for each in self._outlines], data_type)
-        return per_outline.take(self._outline_of_row)
-
-    def _wrong_counts(self) -> np.ndarray:
-        at = np.flatnonzero(self._counts != NO_COUNT)
-        texts = self._values.take(at)
-        stated = pc.if_else(pc.match_substring_regex(texts, _COUNT_PATTERN), texts, b"-1")
-        return at[stated.cast(pa.int64()).to_numpy() != self._counts[at]]
-
-    def _wrong_forms(self) -> np.ndarray:
-        forms = self._per_row("forms", pa.list_(pa.int8())).values.to_numpy()
-        fits = np.ones(len(forms), bool)
-        for form, pattern in enumerate(_FORM_PATTERNS):
-            at = np.flatnonzero(forms == form)
-            fits[at] = pc.match_substring_regex(self._values.take(at), pattern)
-        return np.flatnonzero(~fits)
-
-    def _blame(self, culprits: np.ndarray, problem: str) -> pa.Array:
-        """For each message with one of the given values, name the position of its first."""
-        rows, first = np.unique(self._row_of_value[culprits], return_index=True)
-        positions = culprits[first] - np.searchsorted(self._row_of_value, rows) + 1
-        problems = np.full(len(self._outline_of_row), None)
-        problems[rows] = [problem.format(position) for position in positions]
-        return pa.array(problems, pa.string())
-
-    def _json(self) -> pa.Array:
-        """Put each value, or nothing for a count, behind the JSON text that leads up to it."""
-        parts = self._per_row("json_parts", pa.list_(pa.binary()))
-        shown = np.flatnonzero(self._counts == NO_COUNT)
-        value_after_part = np.full(len(parts.values), -1)
-        value_after_part[shown + self._row_of_value[shown]] = shown
-        slots = pa.array(value_after_part, mask=value_after_part < 0)
-        pairs = pc.binary_join_element_wise(
-            parts.values, _json_escaped(self._values).take(slots), b"", null_handling="replace"
+class _Fields:
+    """All fields of a batch, each with its message's ``row``, its ``tag``, ``value`` and ``place``.
+
+    ``opener`` is the number of the field that opened the entry or message around it, and
+    ``counter`` that of the count field of its group.
+    """
+
+    def __init__(self, batch: FramedBatch, exchange_names: pa.Array, table: PlaceTable):
+        self.batch, self.table, self.places = batch, table, table.columns
+        self.row = np.repeat(np.arange(len(batch.first)), batch.last - batch.first + 1)
+        self.tag, value_starts = _read_tags(batch)
+        self.value = batch.cut(value_starts, batch.ends)
+        self.type_id = self._type_ids(exchange_names)
+        self.place = self._find_places()
+        self.previous = np.roll(self.place, 1)
+        self.previous[batch.first] = NO_PLACE
+        self.depth = self.places.depth[self.place]
+        self.is_count = self.places.is_count[self.place]
+        self.opens_entry = self.places.opens_entry[self.place]
+        self.opener = self.counter = batch.first[self.row]
+        for depth in range(1, self.depth.max(initial=0) + 1):
+            here, counts = self.depth == depth, self.is_count & (self.depth == depth - 1)
+            self.opener = np.where(here, self._latest(here & self.opens_entry), self.opener)
+            self.counter = np.where(here, self._latest(counts), self.counter)
+
+    def findings(self) -> dict[str, pa.Array]:
+        """For each message, whether its type is known and which tags are at fault."""
+        places, size = self.places, len(self.places.tag)
+        misplaced = (self.previous < places.least_previous[self.place]) | (
+            self.previous > places.greatest_previous[self.place]
+        )
+        # A slot is one place in one entry or message. None may be filled twice, and some must be.
+        slots = np.sort(self.opener * size + self.place)
+        openers, repeated = np.divmod(slots[1:][slots[1:] == slots[:-1]], size)
+        required = _per_distinct(self.type_id, self.table.required.__getitem__, pa.list_(pa.int64()))
+        rows, wanted = required.value_parent_indices().to_numpy(), required.flatten().to_numpy()
+        wanted_slots = self.batch.first[rows] * size + wanted
+        missing = slots.take(np.searchsorted(slots, wanted_slots), mode="clip") != wanted_slots
+        return {
+            "known_type": pa.array(self.type_id != NO_TYPE),
+            "unknown_tag": self._first_tag_where(self.place == NO_PLACE),
+            "misplaced_tag": self._first_tag_where(misplaced),
+            "repeated_tag": self._first_per_row(self.row[openers], places.tag[repeated]),
+            "miscounted_tag": self._first_tag_where(self._miscounted()),
+            "missing_tag": self._first_per_row(rows[missing], places.tag[wanted[missing]]),
+            "malformed_tag": self._first_tag_where(self._malformed()),
+        }
+
+    def json_data(self) -> pa.Array:
+        """Each message as JSON: its values, with the text that goes between two places."""
+        size, count = len(self.places.tag), len(self.place)
+        steps = np.append(self.previous * size + self.place, self.place[self.batch.last] * size)
+        distinct = pa.array(steps).dictionary_encode()
+        joints = [self._json_between(*divmod(step, size)) for step in distinct.dictionary.tolist()]
+        pool = pa.concat_arrays([_json_escaped(self.value), pa.array(["", *joints], self.value.type)])
+        joint = distinct.indices.to_numpy() + count + 1
+        value = np.where(self.is_count, count, np.arange(count))
+        row_ends = 2 * self.batch.last + 2
+        pieces = np.insert(np.column_stack([joint[:count], value]), row_ends, joint[count:])
+        _, offsets, content = pool.take(pieces).buffers()
+        bounds = np.frombuffer(offsets, np.int64)[np.append(0, row_ends) + np.arange(len(row_ends) + 1)]
+        return pa.Array.from_buffers(pool.type, len(row_ends), [None, pa.py_buffer(bounds), content])
+
+    def json_shape(self) -> pa.Array:
+        """The numbers of outer keys, of entries and of values in each message's JSON."""
+        counted = {"top_keys": self.depth == 0, "entries": self.opens_entry, "leaves": ~self.is_count}
+        sums = [np.add.reduceat(each, self.batch.first, dtype=np.int32) for each in counted.values()]
+        return pa.StructArray.from_arrays(sums, names=list(counted))
+
+    def entries(self) -> pa.Array:
+        """The group entries of each message, with their own fields as ``name=value``."""
+        openers = np.flatnonzero(self.opens_entry)
+        counters, depths = self.counter[openers], self.depth[openers]
+        groups = self.places.name[self.place[counters]]
+        paths = np.full(len(self.place), "", object)
+        for depth in range(1, depths.max(initial=0) + 1):
+            here = depths == depth
+            numbers = np.arange(here.sum()) - np.searchsorted(counters[here], counters[here]) + 1
+            outer = paths[self.opener[counters[here]]] + "." if depth > 1 else ""
+            paths[openers[here]] = outer + groups[here] + "[" + numbers.astype(str) + "]"
+        own = np.flatnonzero(self.opens_entry[self.opener] & ~self.is_count)
+        own = own[np.argsort(self.opener[own], kind="stable")]
+        names = _per_distinct(self.place[own], self.places.name.__getitem__, self.value.type)
+        pairs = pc.binary_join_element_wise(names, self.value.take(own), pa.scalar("=", names.type))
+        entries = pa.StructArray.from_arrays(
+            [
+                pa.array(paths[openers], pa.string()),
+                pa.array(groups, pa.string()),
+                depths,
+                _gathered(pairs, self.opener[own], openers),
+            ],
+            names=["entry_path", "group_name", "depth", "entry_fields"],
         )
-        return pc.binary_join(pa.ListArray.from_arrays(parts.offsets, pairs), b"").view(pa.string())
+        return _gathered(entries, openers, self.batch.first)
+
+    def _type_ids(self, exchange_names: pa.Array) -> np.ndarray:
+        def type_id(key: bytes) -> int:
+            exchange_name, _, msg_type = key.decode(errors="replace").rpartition("\x01")
+            return self.table.type_ids.get((exchange_name, msg_type), NO_TYPE)
+
+        parts = exchange_names.fill_null(""), self.value.take(self.batch.first + 2)
+        keys = pc.binary_join_element_wise(*(part.cast(pa.binary()) for part in parts), b"\x01")
+        return _per_distinct(keys, type_id, pa.int64()).to_numpy()
+
+    def _find_places(self) -> np.ndarray:
+        """Nearly every tag has one place. One with several takes the innermost that is open."""
+        places, candidates, undecided = self.places, self.table.candidates, -1
+
+        def only_place(key: int) -> int:
+            first, *others = candidates.get(key, [NO_PLACE])
+            return undecided if others else first
+
+        def fit(place: int, previous: int) -> tuple[bool, int]:
+            is_open = places.least_previous[place] <= previous <= places.greatest_previous[place]
+            return is_open, places.depth[place]
+
+        keys = self.type_id[self.row] * TAG_LIMIT + self.tag
+        found = np.array(_per_distinct(keys, only_place, pa.int64()))
+        for at in np.flatnonzero(found == undecided):
+            previous = NO_PLACE if at == self.batch.first[self.row[at]] else found[at - 1]
+            found[at] = max(candidates[keys[at]], key=lambda place: fit(place, previous))
+        return found
+
+    def _latest(self, marked: np.ndarray) -> np.ndarray:
+        """For each field the last marked one up to it in its message, or the message's first."""
+        numbers = np.where(marked, np.arange(len(marked)), self.batch.first[self.row])
+        return np.maximum.accumulate(numbers)
+
+    def _miscounted(self) -> np.ndarray:
+        texts = self.value.filter(self.is_count)
+        stated = pc.if_else(_have_form(texts, INTEGER.pattern), texts, "-1").cast(pa.int64())
+        counted = np.bincount(self.counter[self.opens_entry], minlength=len(self.place))
+        wrong = self.is_count.copy()
+        wrong[self.is_count] = stated.to_numpy() != counted[self.is_count]
+        return wrong
+
+    def _malformed(self) -> np.ndarray:
+        forms = self.places.form[self.place]
+        wrong = np.zeros(len(forms), bool)
+        for number, form in enumerate(FORMS):
+            at = np.flatnonzero(forms == number)
+            wrong[at] = ~_have_form(self.value.take(at), form.pattern)
+        return wrong
+
+    def _first_tag_where(self, at_fault: np.ndarray) -> pa.Array:
+        return self._first_per_row(self.row[at_fault], self.tag[at_fault])
+
+    def _first_per_row(self, rows: np.ndarray, tags: np.ndarray) -> pa.Array:
+        return pa.array(tags).take(pc.index_in(np.arange(len(self.type_id)), pa.array(rows)))
+
+    def _json_between(self, before: int, after: int) -> str:
+        """The JSON text from one field's value to the next's. NO_PLACE is outside the message."""
+        places = self.places
+        key = json.dumps(places.name[after]) + (":[" if places.is_count[after] else ':"')
+        levels_left = places.depth[before] - places.depth[after]
+        if before == NO_PLACE or levels_left < 0:
+            return "{" + key
+        closing = ("]" if places.is_count[before] else '"') + "}]" * levels_left
+        if after == NO_PLACE:
+            return closing + "}"
+        return closing + ("},{" if places.opens_entry[after] else ",") + key
+
+
+def _read_tags(batch: FramedBatch) -> tuple[np.ndarray, np.ndarray]:
+    """Each field's tag as a number, and where its value starts. All advance a digit at a time."""
+    tags, at = np.zeros(len(batch.starts), np.int32), batch.starts.copy()
+    while (is_digit := (digits := batch.bytes[at] - ord("0")) < 10).any():
+        tags += is_digit * (9 * tags + digits)
+        at += is_digit
+    return tags, at + 1
+
+
+def _per_distinct(keys: pa.Array | np.ndarray, function: Callable, result: pa.DataType) -> pa.Array:
+    """The function's result for each key, calling it once per distinct key."""
+    distinct = pc.dictionary_encode(keys)
+    results = pa.array([function(key) for key in distinct.dictionary.tolist()], result)
+    return results.take(distinct.indices)
+
+
+def _have_form(texts: pa.Array, pattern: str) -> np.ndarray:
+    distinct = texts.view(pa.large_binary()).dictionary_encode()
+    fits = pc.match_substring_regex(distinct.dictionary, rf"^(?:{pattern})\z")
+    return fits.to_numpy(zero_copy_only=False)[distinct.indices.to_numpy()]
+
+
+def _gathered(items: pa.Array, positions: np.ndarray, starts: np.ndarray) -> pa.Array:
+    """For each start, a list of the items whose ascending positions lie between it and the next."""
+    return pa.ListArray.from_arrays(np.append(np.searchsorted(positions, starts), len(items)), items)
 
 
 def _json_escaped(values: pa.Array) -> pa.Array:

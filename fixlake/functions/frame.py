@@ -1,0 +1,81 @@
+"""Measuring the frame of a message: version, type, body length and checksum.
+
+Spark has no built-in that adds up bytes, so this is an Arrow function. It only measures;
+:mod:`fixlake.operators.decode` draws the conclusions.
+"""
+
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from fixlake.functions.wire import FRAMED_PATTERN
+
+FRAME_TYPE = """struct<begin_string: string, msg_type: string, declared_length: string,
+    actual_length: bigint, declared_checksum: string, actual_checksum: string>"""
+
+_SOH = 1
+
+
+class FramedBatch:
+    """The framed messages of an Arrow batch, end to end in one array of bytes.
+
+    ``starts`` and ``ends`` bound each field without its SOH. ``first`` and ``last`` give the
+    numbers of each message's first and last field.
+    """
+
+    def __init__(self, texts: pa.Array):
+        texts = texts.cast(pa.large_binary())
+        self.is_framed = pc.match_substring_regex(texts, FRAMED_PATTERN).fill_null(False)
+        framed = texts.filter(self.is_framed)
+        _, offset_buffer, byte_buffer = framed.buffers()
+        offsets = np.frombuffer(offset_buffer, np.int64, len(framed) + 1)
+        self.bytes = np.frombuffer(byte_buffer, np.uint8, offsets[-1])
+        self.ends = np.flatnonzero(self.bytes == _SOH)
+        self.starts = np.append(0, self.ends + 1)[:-1]
+        bounds = np.searchsorted(self.ends, offsets)
+        self.first, self.last = bounds[:-1], bounds[1:] - 1
+
+    def cut(self, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+        """The text between each start and end. The ranges ascend and do not overlap."""
+        offsets = np.append(np.column_stack([starts, ends]), len(self.bytes))
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(self.bytes)]
+        with_gaps = pa.Array.from_buffers(pa.large_string(), 2 * len(starts), buffers)
+        return with_gaps.take(np.arange(0, len(with_gaps), 2))
+
+    def results(self, **columns: pa.Array | np.ndarray) -> pa.StructArray:
+        """One struct for each text of the batch, null for those that are not framed."""
+        is_framed = self.is_framed.to_numpy(zero_copy_only=False)
+        structs = pa.StructArray.from_arrays(columns.values(), names=list(columns))
+        return structs.take(pa.array(is_framed.cumsum() - 1, mask=~is_framed))
+
+
+def frame_function() -> Callable[..., Column]:
+    """A function from any text to its :data:`FRAME_TYPE`, or to null if it is not framed.
+
+    A text is *framed* if it is wholly fields, opens with tags 8, 9 and 35, and closes with tag 10.
+    """
+    return F.arrow_udf(measure_frames, FRAME_TYPE)
+
+
+def measure_frames(texts: pa.Array) -> pa.Array:
+    """The work of :func:`frame_function` on one batch."""
+    batch = FramedBatch(texts)
+
+    def value(fields: np.ndarray, prefix: str) -> pa.Array:
+        return batch.cut(batch.starts[fields] + len(prefix), batch.ends[fields])
+
+    covered = batch.starts[np.column_stack([batch.first, batch.last]).ravel()]
+    # Sums of unsigned bytes wrap around at 256, just as the checksum does.
+    sums = np.add.reduceat(batch.bytes, covered, dtype=np.uint8)[::2]
+    return batch.results(
+        begin_string=value(batch.first, "8="),
+        msg_type=value(batch.first + 2, "35="),
+        declared_length=value(batch.first + 1, "9="),
+        actual_length=batch.starts[batch.last] - batch.starts[batch.first + 2],
+        declared_checksum=value(batch.last, "10="),
+        actual_checksum=pc.ascii_lpad(pa.array(sums).cast(pa.string()), 3, "0"),
+    )

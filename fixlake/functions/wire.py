@@ -10,6 +10,7 @@ LAST_STANDARD_TAG = 5000
 
 _VALUE = r"[^\x01]+\x01"
 _PAIRS = f"(?:{TAG_PATTERN}={_VALUE})*+"
+FRAMED_PATTERN = rf"^8={_VALUE}9={_VALUE}35={_VALUE}(?:{TAG_PATTERN}={_VALUE})*10={_VALUE}\z"
 _FRAMED = rf"8={_VALUE}9={_VALUE}35={_VALUE}(?:{TAG_PATTERN}={_VALUE}(?!\z))*+10={_VALUE}"
 
 
