@@ -1,5 +1,5 @@
 """Column-level functions.
 
-Most take and return Spark SQL expression text, so that one definition serves ``selectExpr``,
-``where`` and the body of a SQL function alike. ``checksum`` and ``content`` are Arrow functions.
+They take and return Spark SQL expression text, so that one definition serves ``selectExpr``,
+``where`` and the body of a SQL function alike. Only ``checksum`` is an Arrow function.
 """

@@ -1,253 +1,158 @@
-"""Matching the fields of framed messages with the members of their type, and rendering them.
+"""Checking the fields of a framed message against the members of its type, and rendering it.
 
-Spark interprets a lambda over an array element by element, and looks a key up in a map by trying
-each in turn. Doing so for every field would be the costliest part of a load by far, so this Arrow
-function does it with array operations over all fields of a batch at once. It only names the tags
-at fault; :mod:`fixlake.operators.decode` draws the conclusions.
+The expressions read the columns of :func:`fixlake.dictionary.rules.type_rules` and three names
+that :func:`examine` binds:
+
+* ``fields``: the message's ``tag=value`` texts;
+* ``places``: for each field its place among the members, 0 if it has none;
+* ``slots``: for each field its standing among the groups. It is null for a message without
+  groups, which is the usual kind and takes a much shorter way.
 """
 
-import json
-from collections.abc import Callable, Sequence
+from fixlake.functions import wire
+from fixlake.functions.documents import json_escaped, needs_escaping
+from fixlake.functions.sql import first_repeated, let, matches
+from fixlake.functions.values import FORMS, INTEGER
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+_VALUE = wire.value_of("field")
+
+
+def examine(message: str, **renderings: str) -> str:
+    """A struct of the first ``problem``, as ``FAULT: explanation``, or else of the renderings."""
+    rendered = "".join(
+        f", '{name}', IF(problem IS NULL, {rendering}, NULL)"
+        for name, rendering in renderings.items()
+    )
+    return let(
+        fields=wire.framed_fields(message),
+        places=f"transform(fields, field -> find_in_set({wire.tag_of('field')}, member_tags))",
+        slots=_slots(),
+        problem=f"""coalesce(
+            concat('UNKNOWN_TAG: tag ', {_unknown_tag()}, ' is not a member of the type'),
+            concat('BAD_STRUCTURE: ', IF(slots IS NULL, {_repeated("places")}, {_group_flaw()})),
+            concat('MISSING_REQUIRED: tag ', {_missing_tag()}, ' is absent'),
+            concat('BAD_TYPE: tag ', {_malformed_tag()}, ' lacks the form of its type'))""",
+        result=f"named_struct('problem', problem{rendered})",
+    )
+
+
+def json_form(message: str) -> str:
+    """The rendering as a JSON object from names to unchanged values, with groups as arrays."""
+    escaped = f"transform(fields, field -> {json_escaped('field')})"
+    safe = f"IF({needs_escaping(message)}, {escaped}, fields)"
+    flat = f"""zip_with(places, {safe}, (place, field) ->
+        concat(element_at(member_keys, place), '"', {_VALUE}))"""
+    nested = f"""transform({safe}, (field, at) -> IF(
+        slots[at].counts IS NULL,
+        concat(element_at(member_keys, places[at]), '"', {_VALUE}, '"', {_json_after("at")}),
+        concat(element_at(member_keys, places[at]), IF(
+            get(slots, at + 1).depth > slots[at].depth, '[{{', concat('[]', {_json_after("at")})))))"""
+    return f"""IF(
+        slots IS NULL,
+        concat('{{', array_join({flat}, '",'), '"}}'),
+        concat('{{', array_join({nested}, '')))"""
+
+
+def json_counts() -> str:
+    """The rendering as the numbers of outer keys, of entries and of values in the JSON form."""
+
+    def count(condition: str, without_groups: str) -> str:
+        return f"IF(slots IS NULL, {without_groups}, size(filter(slots, slot -> {condition})))"
+
+    return f"""struct(
+        {count("slot.depth = 0", "size(fields)")} AS top_keys,
+        {count("slot.opens_entry", "0")} AS entries,
+        {count("slot.counts IS NULL", "size(fields)")} AS leaves)"""
+
+
+def group_fields() -> str:
+    """The rendering as the count fields and the fields inside groups; null if there are none."""
+    described = f"""transform(fields, (field, at) -> IF(
+        slots[at].depth > 0 OR slots[at].counts IS NOT NULL,
+        struct(
+            element_at(member_names, places[at]) AS name,
+            {_VALUE} AS value,
+            slots[at].depth,
+            slots[at].opens_entry,
+            slots[at].counts IS NOT NULL AS is_count),
+        NULL))"""
+    return f"IF(slots IS NULL, NULL, array_compact({described}))"
+
+
+def _slots() -> str:
+    """Nearly every tag has one slot. A contested one takes the innermost that is open to it."""
+    usual = "element_at(member_slots, place)"
+    fits = f"slot.tag = {usual}.tag AND {_may_follow('slot', 'try_element_at(taken, -1)')}"
+    return f"""CASE
+        WHEN NOT arrays_overlap(places, group_places) OR array_contains(places, 0) THEN NULL
+        WHEN size(contested_slots) = 0 THEN transform(places, place -> {usual})
+        ELSE aggregate(places, slice(member_slots, 1, 0), (taken, place) -> array_append(
+            taken, coalesce(get(filter(contested_slots, slot -> {fits}), 0), {usual}))) END"""
+
+
+def _may_follow(slot: str, previous: str) -> str:
+    """A group's member follows a field inside that group; its first may also follow the count."""
+    open_group = f"coalesce(IF({slot}.opens_entry, {previous}.counts, NULL), {previous}.within, '')"
+    return f"({slot}.depth = 0 OR startswith({open_group}, {slot}.within))"
+
+
+def _unknown_tag() -> str:
+    return wire.tag_of("get(fields, int(array_position(places, 0)) - 1)")
+
+
+def _repeated(places: str) -> str:
+    tag = f"element_at(member_slots, {first_repeated(places)}).tag"
+    return f"IF(size(array_distinct({places})) < size({places}), {_twice(tag)}, NULL)"
+
+
+def _twice(tag: str) -> str:
+    return f"concat('tag ', {tag}, ' comes twice')"
+
+
+def _group_flaw() -> str:
+    strays = f"filter(slots, (slot, at) -> NOT {_may_follow('slot', 'get(slots, at - 1)')})"
+    outermost = "filter(places, (place, at) -> slots[at].depth = 0)"
+    return f"""coalesce(
+        concat('tag ', get({strays}, 0).tag, ' stands outside the entries of its group'),
+        {let(outermost=outermost, result=_repeated("outermost"))},
+        array_min(transform(
+            array_compact(array_distinct(slots.counts)),
+            path -> coalesce({_twice(_repeated_in_entry())}, {_wrong_count()}))))"""
+
+
+def _repeated_in_entry() -> str:
+    """The entries of the group at ``path`` are outlined as ``|,447,452,|,447`` and searched."""
+    outline = """array_join(
+        transform(slots, slot -> IF(slot.within = path, IF(slot.opens_entry, '|', slot.tag), NULL)),
+        ',')"""
+    return rf"get(regexp_extract_all({outline}, r',(\d++)[^|]*?,\1\b'), 0)"
+
+
+def _wrong_count() -> str:
+    """Each count field of the group at ``path`` makes entries due, and each entry pays one off."""
+    steps = f"""array_compact(zip_with(slots, fields, (slot, field) -> CASE
+        WHEN slot.counts = path THEN {_VALUE}
+        WHEN slot.opens_entry AND slot.within = path THEN '' END))"""
+    due = f"""aggregate({steps}, 0L, (due, stated) ->
+        CASE WHEN stated = '' THEN due - 1 WHEN due = 0 THEN {INTEGER.read("stated")} END)"""
+    tag = "element_at(split(path, '/'), -2)"
+    return f"IF({due} <=> 0, NULL, concat('tag ', {tag}, ' is not the number of entries'))"
+
+
+def _missing_tag() -> str:
+    return "get(member_slots, get(array_except(required_places, places), 0) - 1).tag"
+
+
+def _malformed_tag() -> str:
+    tests = (matches("field", f"[0-9]++=(?:{form.pattern})") for form in FORMS)
+    verdicts = ", ".join(f"IF({test}, NULL, field)" for test in tests)
+    by_form = f"elt(element_at(member_forms, place), {verdicts})"
+    return wire.tag_of(f"array_min(zip_with(places, fields, (place, field) -> {by_form}))")
 
-from fixlake.dictionary.places import NO_PLACE, NO_TYPE, TAG_LIMIT, PlaceTable, place_table
-from fixlake.dictionary.protocol import Protocols
-from fixlake.functions.frame import FramedBatch
-from fixlake.functions.values import FORMS, INTEGER
 
-# The renderings that can be asked for.
-JSON = "json_data"
-JSON_SHAPE = "json_shape"
-ENTRIES = "entries"
-
-_FINDINGS = """known_type boolean, unknown_tag bigint, misplaced_tag bigint, repeated_tag bigint,
-    miscounted_tag bigint, missing_tag bigint, malformed_tag bigint"""
-_RENDERING_TYPES = {
-    JSON: "string",
-    JSON_SHAPE: "struct<top_keys: int, entries: int, leaves: int>",
-    ENTRIES: """array<struct<entry_path: string, group_name: string, depth: int,
-        entry_fields: array<string>>>""",
-}
-
-
-def content_function(protocols: Protocols, renderings: Sequence[str] = ()) -> Callable[..., Column]:
-    """A function of an exchange name and a text, which gives null if the text is not framed.
-
-    Otherwise it gives a struct that says whether the message type is known, and names the first
-    tag, if any, that is at fault in each way. A finding means something only if those before it
-    are clear, and the renderings only if all are.
-    """
-    table = place_table(protocols)
-
-    def check_content(exchange_names: pa.Array, texts: pa.Array) -> pa.Array:
-        batch = FramedBatch(texts)
-        fields = _Fields(batch, exchange_names.filter(batch.is_framed), table)
-        rendered = {name: getattr(fields, name)() for name in renderings}
-        return batch.results(**fields.findings(), **rendered)
-
-    columns = [_FINDINGS, *(f"{name} {_RENDERING_TYPES[name]}" for name in renderings)]
-    return F.arrow_udf(check_content, ", ".join(columns))
-
-
-class _Fields:
-    """All fields of a batch, each with its message's ``row``, its ``tag``, ``value`` and ``place``.
-
-    ``opener`` is the number of the field that opened the entry or message around it, and
-    ``counter`` that of the count field of its group.
-    """
-
-    def __init__(self, batch: FramedBatch, exchange_names: pa.Array, table: PlaceTable):
-        self.batch, self.table, self.places = batch, table, table.columns
-        self.row = np.repeat(np.arange(len(batch.first)), batch.last - batch.first + 1)
-        self.tag, value_starts = _read_tags(batch)
-        self.value = batch.cut(value_starts, batch.ends)
-        self.type_id = self._type_ids(exchange_names)
-        self.place = self._find_places()
-        self.previous = np.roll(self.place, 1)
-        self.previous[batch.first] = NO_PLACE
-        self.depth = self.places.depth[self.place]
-        self.is_count = self.places.is_count[self.place]
-        self.opens_entry = self.places.opens_entry[self.place]
-        self.opener = self.counter = batch.first[self.row]
-        for depth in range(1, self.depth.max(initial=0) + 1):
-            here, counts = self.depth == depth, self.is_count & (self.depth == depth - 1)
-            self.opener = np.where(here, self._latest(here & self.opens_entry), self.opener)
-            self.counter = np.where(here, self._latest(counts), self.counter)
-
-    def findings(self) -> dict[str, pa.Array]:
-        """For each message, whether its type is known and which tags are at fault."""
-        places, size = self.places, len(self.places.tag)
-        misplaced = (self.previous < places.least_previous[self.place]) | (
-            self.previous > places.greatest_previous[self.place]
-        )
-        # A slot is one place in one entry or message. None may be filled twice, and some must be.
-        slots = np.sort(self.opener * size + self.place)
-        openers, repeated = np.divmod(slots[1:][slots[1:] == slots[:-1]], size)
-        required = _per_distinct(self.type_id, self.table.required.__getitem__, pa.list_(pa.int64()))
-        rows, wanted = required.value_parent_indices().to_numpy(), required.flatten().to_numpy()
-        wanted_slots = self.batch.first[rows] * size + wanted
-        missing = slots.take(np.searchsorted(slots, wanted_slots), mode="clip") != wanted_slots
-        return {
-            "known_type": pa.array(self.type_id != NO_TYPE),
-            "unknown_tag": self._first_tag_where(self.place == NO_PLACE),
-            "misplaced_tag": self._first_tag_where(misplaced),
-            "repeated_tag": self._first_per_row(self.row[openers], places.tag[repeated]),
-            "miscounted_tag": self._first_tag_where(self._miscounted()),
-            "missing_tag": self._first_per_row(rows[missing], places.tag[wanted[missing]]),
-            "malformed_tag": self._first_tag_where(self._malformed()),
-        }
-
-    def json_data(self) -> pa.Array:
-        """Each message as JSON: its values, with the text that goes between two places."""
-        size, count = len(self.places.tag), len(self.place)
-        steps = np.append(self.previous * size + self.place, self.place[self.batch.last] * size)
-        distinct = pa.array(steps).dictionary_encode()
-        joints = [self._json_between(*divmod(step, size)) for step in distinct.dictionary.tolist()]
-        pool = pa.concat_arrays([_json_escaped(self.value), pa.array(["", *joints], self.value.type)])
-        joint = distinct.indices.to_numpy() + count + 1
-        value = np.where(self.is_count, count, np.arange(count))
-        row_ends = 2 * self.batch.last + 2
-        pieces = np.insert(np.column_stack([joint[:count], value]), row_ends, joint[count:])
-        _, offsets, content = pool.take(pieces).buffers()
-        bounds = np.frombuffer(offsets, np.int64)[np.append(0, row_ends) + np.arange(len(row_ends) + 1)]
-        return pa.Array.from_buffers(pool.type, len(row_ends), [None, pa.py_buffer(bounds), content])
-
-    def json_shape(self) -> pa.Array:
-        """The numbers of outer keys, of entries and of values in each message's JSON."""
-        counted = {"top_keys": self.depth == 0, "entries": self.opens_entry, "leaves": ~self.is_count}
-        sums = [np.add.reduceat(each, self.batch.first, dtype=np.int32) for each in counted.values()]
-        return pa.StructArray.from_arrays(sums, names=list(counted))
-
-    def entries(self) -> pa.Array:
-        """The group entries of each message, with their own fields as ``name=value``."""
-        openers = np.flatnonzero(self.opens_entry)
-        counters, depths = self.counter[openers], self.depth[openers]
-        groups = self.places.name[self.place[counters]]
-        paths = np.full(len(self.place), "", object)
-        for depth in range(1, depths.max(initial=0) + 1):
-            here = depths == depth
-            numbers = np.arange(here.sum()) - np.searchsorted(counters[here], counters[here]) + 1
-            outer = paths[self.opener[counters[here]]] + "." if depth > 1 else ""
-            paths[openers[here]] = outer + groups[here] + "[" + numbers.astype(str) + "]"
-        own = np.flatnonzero(self.opens_entry[self.opener] & ~self.is_count)
-        own = own[np.argsort(self.opener[own], kind="stable")]
-        names = _per_distinct(self.place[own], self.places.name.__getitem__, self.value.type)
-        pairs = pc.binary_join_element_wise(names, self.value.take(own), pa.scalar("=", names.type))
-        entries = pa.StructArray.from_arrays(
-            [
-                pa.array(paths[openers], pa.string()),
-                pa.array(groups, pa.string()),
-                depths,
-                _gathered(pairs, self.opener[own], openers),
-            ],
-            names=["entry_path", "group_name", "depth", "entry_fields"],
-        )
-        return _gathered(entries, openers, self.batch.first)
-
-    def _type_ids(self, exchange_names: pa.Array) -> np.ndarray:
-        def type_id(key: bytes) -> int:
-            exchange_name, _, msg_type = key.decode(errors="replace").rpartition("\x01")
-            return self.table.type_ids.get((exchange_name, msg_type), NO_TYPE)
-
-        parts = exchange_names.fill_null(""), self.value.take(self.batch.first + 2)
-        keys = pc.binary_join_element_wise(*(part.cast(pa.binary()) for part in parts), b"\x01")
-        return _per_distinct(keys, type_id, pa.int64()).to_numpy()
-
-    def _find_places(self) -> np.ndarray:
-        """Nearly every tag has one place. One with several takes the innermost that is open."""
-        places, candidates, undecided = self.places, self.table.candidates, -1
-
-        def only_place(key: int) -> int:
-            first, *others = candidates.get(key, [NO_PLACE])
-            return undecided if others else first
-
-        def fit(place: int, previous: int) -> tuple[bool, int]:
-            is_open = places.least_previous[place] <= previous <= places.greatest_previous[place]
-            return is_open, places.depth[place]
-
-        keys = self.type_id[self.row] * TAG_LIMIT + self.tag
-        found = np.array(_per_distinct(keys, only_place, pa.int64()))
-        for at in np.flatnonzero(found == undecided):
-            previous = NO_PLACE if at == self.batch.first[self.row[at]] else found[at - 1]
-            found[at] = max(candidates[keys[at]], key=lambda place: fit(place, previous))
-        return found
-
-    def _latest(self, marked: np.ndarray) -> np.ndarray:
-        """For each field the last marked one up to it in its message, or the message's first."""
-        numbers = np.where(marked, np.arange(len(marked)), self.batch.first[self.row])
-        return np.maximum.accumulate(numbers)
-
-    def _miscounted(self) -> np.ndarray:
-        texts = self.value.filter(self.is_count)
-        stated = pc.if_else(_have_form(texts, INTEGER.pattern), texts, "-1").cast(pa.int64())
-        counted = np.bincount(self.counter[self.opens_entry], minlength=len(self.place))
-        wrong = self.is_count.copy()
-        wrong[self.is_count] = stated.to_numpy() != counted[self.is_count]
-        return wrong
-
-    def _malformed(self) -> np.ndarray:
-        forms = self.places.form[self.place]
-        wrong = np.zeros(len(forms), bool)
-        for number, form in enumerate(FORMS):
-            at = np.flatnonzero(forms == number)
-            wrong[at] = ~_have_form(self.value.take(at), form.pattern)
-        return wrong
-
-    def _first_tag_where(self, at_fault: np.ndarray) -> pa.Array:
-        return self._first_per_row(self.row[at_fault], self.tag[at_fault])
-
-    def _first_per_row(self, rows: np.ndarray, tags: np.ndarray) -> pa.Array:
-        return pa.array(tags).take(pc.index_in(np.arange(len(self.type_id)), pa.array(rows)))
-
-    def _json_between(self, before: int, after: int) -> str:
-        """The JSON text from one field's value to the next's. NO_PLACE is outside the message."""
-        places = self.places
-        key = json.dumps(places.name[after]) + (":[" if places.is_count[after] else ':"')
-        levels_left = places.depth[before] - places.depth[after]
-        if before == NO_PLACE or levels_left < 0:
-            return "{" + key
-        closing = ("]" if places.is_count[before] else '"') + "}]" * levels_left
-        if after == NO_PLACE:
-            return closing + "}"
-        return closing + ("},{" if places.opens_entry[after] else ",") + key
-
-
-def _read_tags(batch: FramedBatch) -> tuple[np.ndarray, np.ndarray]:
-    """Each field's tag as a number, and where its value starts. All advance a digit at a time."""
-    tags, at = np.zeros(len(batch.starts), np.int32), batch.starts.copy()
-    while (is_digit := (digits := batch.bytes[at] - ord("0")) < 10).any():
-        tags += is_digit * (9 * tags + digits)
-        at += is_digit
-    return tags, at + 1
-
-
-def _per_distinct(keys: pa.Array | np.ndarray, function: Callable, result: pa.DataType) -> pa.Array:
-    """The function's result for each key, calling it once per distinct key."""
-    distinct = pc.dictionary_encode(keys)
-    results = pa.array([function(key) for key in distinct.dictionary.tolist()], result)
-    return results.take(distinct.indices)
-
-
-def _have_form(texts: pa.Array, pattern: str) -> np.ndarray:
-    distinct = texts.view(pa.large_binary()).dictionary_encode()
-    fits = pc.match_substring_regex(distinct.dictionary, rf"^(?:{pattern})\z")
-    return fits.to_numpy(zero_copy_only=False)[distinct.indices.to_numpy()]
-
-
-def _gathered(items: pa.Array, positions: np.ndarray, starts: np.ndarray) -> pa.Array:
-    """For each start, a list of the items whose ascending positions lie between it and the next."""
-    return pa.ListArray.from_arrays(np.append(np.searchsorted(positions, starts), len(items)), items)
-
-
-def _json_escaped(values: pa.Array) -> pa.Array:
-    """Escape backslashes first, then quotes and control characters, skipping all that are absent."""
-    content = values.buffers()[2].to_pybytes()
-    for character in ("\\", '"', *map(chr, range(0x20))):
-        if character.encode() in content:
-            values = pc.replace_substring(values, character, json.dumps(character)[1:-1])
-    return values
+def _json_after(at: str) -> str:
+    """The brackets and commas from the end of a field's value to the next key, or to the end."""
+    slot, following = f"slots[{at}]", f"get(slots, {at} + 1)"
+    separator = f"""IF({following} IS NULL, '}}', IF({following}.opens_entry, '}},{{', ','))"""
+    levels_left = f"{slot}.depth - coalesce({following}.depth, 0)"
+    return f"IF({levels_left} = 0, {separator}, concat(repeat('}}]', {levels_left}), {separator}))"

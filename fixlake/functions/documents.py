@@ -48,3 +48,14 @@ def without_strings(json_text: str) -> str:
     """Well-formed JSON with every string value emptied, so that like messages become equal."""
     key_or_value = rf'("{_JSON_STRING_BODY}"\s*+:)|("){_JSON_STRING_BODY}"'
     return f"regexp_replace({json_text}, {literal(key_or_value)}, '$1$2$2')"
+
+
+def needs_escaping(text: str) -> str:
+    """Whether a text holds anything but SOH that cannot stand in a JSON string as it is."""
+    return rf"""({text} RLIKE r'["\\\x00\x02-\x1f]')"""
+
+
+def json_escaped(text: str) -> str:
+    """A text as it stands between the quotes of a JSON string."""
+    in_array = f"to_json(array({text}))"
+    return f"substr({in_array}, 3, length({in_array}) - 4)"

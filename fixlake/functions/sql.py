@@ -47,3 +47,21 @@ def percent(part: str, whole: str) -> str:
     """``100 * part / whole`` to one decimal, halves going up; null when ``whole`` is 0."""
     tenths = f"(2000 * ({part}) + ({whole})) DIV (2 * ({whole}))"
     return f"CAST(IF(({whole}) > 0, ({tenths}) * 0.1, NULL) AS DECIMAL(4, 1))"
+
+
+def first_repeated(values: str) -> str:
+    """The least element that an array holds more than once; null if there is none."""
+    return let(
+        ordered=f"sort_array({values})",
+        result="get(filter(ordered, (element, at) -> element = get(ordered, at + 1)), 0)",
+    )
+
+
+def code_of(problem: str) -> str:
+    """The first part of a text of the form ``CODE: explanation``."""
+    return f"substring_index({problem}, ':', 1)"
+
+
+def detail_of(problem: str) -> str:
+    """The second part of a text of the form ``CODE: explanation``."""
+    return f"substr({problem}, instr({problem}, ':') + 2)"

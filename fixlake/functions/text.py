@@ -58,3 +58,13 @@ def csv_unquoted(cell: str) -> str:
     """The text of a cell: no enclosing quotes, and no backslash before a quote inside them."""
     inside = f"regexp_replace({cell}, {literal(_CSV_QUOTED)}, '$1')"
     return rf"""IF(startswith({cell}, '"'), replace({inside}, '\\"', '"'), {cell})"""
+
+
+def has_byte_order_mark(content: str) -> str:
+    """Whether bytes start with the UTF-8 byte order mark."""
+    return f"startswith({content}, X'EFBBBF')"
+
+
+def without_byte_order_mark(content: str) -> str:
+    """Bytes without their leading UTF-8 byte order mark, if they have one."""
+    return f"IF({has_byte_order_mark(content)}, substr({content}, 4), {content})"

@@ -1,6 +1,9 @@
-"""The ``tag=value`` wire format: fields, tags and the frame around a message."""
+"""The ``tag=value`` wire format: fields, tags and the frame around a message.
 
-from fixlake.functions.sql import literal, matches
+A text is *framed* if it is wholly fields, opens with tags 8, 9 and 35, and closes with tag 10.
+"""
+
+from fixlake.functions.sql import literal
 from fixlake.functions.text import is_blank
 from fixlake.functions.values import INTEGER
 
@@ -9,19 +12,18 @@ TAG_PATTERN = "[1-9][0-9]{0,8}"
 LAST_STANDARD_TAG = 5000
 
 _VALUE = r"[^\x01]+\x01"
-_PAIRS = f"(?:{TAG_PATTERN}={_VALUE})*+"
 FRAMED_PATTERN = rf"^8={_VALUE}9={_VALUE}35={_VALUE}(?:{TAG_PATTERN}={_VALUE})*10={_VALUE}\z"
-_FRAMED = rf"8={_VALUE}9={_VALUE}35={_VALUE}(?:{TAG_PATTERN}={_VALUE}(?!\z))*+10={_VALUE}"
+_LEADING_FIELDS = literal(f"^(?:{TAG_PATTERN}={_VALUE})*+")
 
 
 def fields(text: str) -> str:
     """The non-empty pieces between the SOHs of any text."""
-    return rf"regexp_extract_all({text}, r'[^\x01]+', 0)"
+    return f"array_remove(split({text}, {SOH}), '')"
 
 
 def framed_fields(message: str) -> str:
-    """The fields of a framed message, which needs no regular expression."""
-    return f"split({_without_last_byte(message)}, {SOH})"
+    """The fields of a framed message, in which only the piece after the last SOH is empty."""
+    return f"split(string(substr(binary({message}), 1, octet_length({message}) - 1)), {SOH})"
 
 
 def tag_of(field: str) -> str:
@@ -48,8 +50,8 @@ def tag_value(text: str, tag: int) -> str:
 
 def layout(message: str) -> str:
     """The tags of a framed message in order, joined by commas."""
-    before_checksum = f"CAST({checksummed_bytes(message)} AS STRING)"
-    return rf"concat(regexp_replace({before_checksum}, r'=[^\x01]+\x01', ','), '10')"
+    covered = f"string(substr(binary({message}), 1, {covered_size(message)}))"
+    return rf"concat(regexp_replace({covered}, r'=[^\x01]+\x01', ','), '10')"
 
 
 def is_custom(tag: str) -> str:
@@ -57,52 +59,63 @@ def is_custom(tag: str) -> str:
     return f"coalesce({INTEGER.read(tag)} > {LAST_STANDARD_TAG}, FALSE)"
 
 
-def is_framed(text: str) -> str:
-    """Whether a text is wholly fields, opens with tags 8, 9 and 35, and closes with tag 10."""
-    return f"coalesce({matches(text, _FRAMED)}, FALSE)"
+def begin_string(message: str) -> str:
+    """The version that a framed message states."""
+    return _leading_value(message, 1)
 
 
-def unframed_problem(text: str) -> str:
-    """Why a text is not framed, as ``FAULT: explanation``."""
-    sound = f"length(regexp_extract({text}, {literal('^' + _PAIRS)}, 0))"
-    return f"""CASE
-        WHEN {is_blank(text)} THEN 'BLANK: there is no message'
-        WHEN {sound} < length({text})
-            THEN concat('MALFORMED_PAIR: no complete field at character ', {sound} + 1)
-        ELSE 'MISSING_HEADER: tags 8, 9 and 35 must come first and tag 10 last' END"""
+def declared_length(message: str) -> str:
+    """The body length that a framed message states; null unless it is an integer."""
+    return INTEGER.read(_leading_value(message, 2))
 
 
-def leading_value(message: str, position: int) -> str:
-    """The value of the field at ``position``, from 1, in a framed message."""
-    return value_of(f"substring_index(substring_index({message}, {SOH}, {position}), {SOH}, -1)")
+def msg_type(message: str) -> str:
+    """The type that a framed message states."""
+    return _leading_value(message, 3)
 
 
-def declared_length(message: str) -> str:
-    """The body length that a framed message states; null unless it is an integer."""
-    return INTEGER.read(leading_value(message, 2))
+def declared_checksum(message: str) -> str:
+    """The value of a framed message's last field."""
+    return f"substr(substring_index(substring_index({message}, {SOH}, -2), {SOH}, 1), 4)"
 
 
 def actual_length(message: str) -> str:
     """The bytes from the start of a framed message's third field to the start of its last."""
     head = f"octet_length(substring_index({message}, {SOH}, 2)) + 1"
-    return f"CAST({_last_field_offset(message)} - ({head}) AS BIGINT)"
+    return f"bigint({covered_size(message)} - ({head}))"
 
 
-def declared_checksum(message: str) -> str:
-    """The value of a framed message's last field."""
-    return f"substr(substring_index(substring_index({message}, {SOH}, -2), {SOH}, 1), 4)"
+def covered_size(message: str) -> str:
+    """The number of bytes that the checksum covers: all before the last field."""
+    return f"octet_length({message}) - octet_length(substring_index({message}, {SOH}, -2))"
 
 
-def checksummed_bytes(message: str) -> str:
-    """The bytes that the checksum covers: all before the last field."""
-    return f"substr(CAST({message} AS BINARY), 1, {_last_field_offset(message)})"
+def is_intact(text: str, actual_checksum: str) -> str:
+    """Whether a text is framed and has the length and checksum that it states; never null.
 
+    ``actual_checksum`` is null for a text that is not framed, here and below.
+    """
+    return f"""coalesce(
+        {declared_checksum(text)} = {actual_checksum}
+            AND {declared_length(text)} = {actual_length(text)},
+        FALSE)"""
 
-def is_intact(text: str, actual_checksum: str) -> str:
-    """Whether a text is framed and has the length and checksum that it states; never null."""
-    return f"""({is_framed(text)}
-        AND {declared_length(text)} <=> {actual_length(text)}
-        AND {declared_checksum(text)} <=> {actual_checksum})"""
+
+def frame_problem(text: str, actual_checksum: str, version: str) -> str:
+    """The first thing wrong with a text's frame, as ``FAULT: explanation``; else null."""
+    sound = f"length(regexp_extract({text}, {_LEADING_FIELDS}, 0))"
+    return f"""CASE
+        WHEN {actual_checksum} IS NULL THEN CASE
+            WHEN {is_blank(text)} THEN 'BLANK: there is no message'
+            WHEN regexp_replace({text}, {_LEADING_FIELDS}, '') != ''
+                THEN concat('MALFORMED_PAIR: no complete field at character ', {sound} + 1)
+            ELSE 'MISSING_HEADER: tags 8, 9 and 35 must come first and tag 10 last' END
+        WHEN {begin_string(text)} != {version}
+            THEN concat('VERSION_MISMATCH: tag 8 should be ', {version})
+        WHEN NOT {declared_length(text)} <=> {actual_length(text)}
+            THEN concat('BAD_BODY_LENGTH: tag 9 should be ', {actual_length(text)})
+        WHEN {declared_checksum(text)} != {actual_checksum}
+            THEN concat('BAD_CHECKSUM: tag 10 should be ', {actual_checksum}) END"""
 
 
 def stand_in_delimiter(text: str) -> str:
@@ -121,9 +134,5 @@ def restore_delimiters(text: str) -> str:
         ELSE {text} END"""
 
 
-def _last_field_offset(message: str) -> str:
-    return f"octet_length({message}) - octet_length(substring_index({message}, {SOH}, -2))"
-
-
-def _without_last_byte(text: str) -> str:
-    return f"CAST(substr(CAST({text} AS BINARY), 1, octet_length({text}) - 1) AS STRING)"
+def _leading_value(message: str, position: int) -> str:
+    return value_of(f"substring_index(substring_index({message}, {SOH}, {position}), {SOH}, -1)")

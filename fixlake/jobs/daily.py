@@ -10,10 +10,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fixlake.dictionary.protocol import Protocols
+from fixlake.dictionary.protocols import Protocols
 from fixlake.functions.sql import literal, percent
 from fixlake.jobs.resume import FILE, resume_load
-from fixlake.runtime.bounds import broadcast_if_small
 from fixlake.runtime.scratch import Scratch
 from fixlake.sinks.outcomes import PARSED, QUARANTINED, OutcomeTables
 from fixlake.sinks.tables import Table
@@ -57,12 +56,12 @@ def catch_up(
         .where(F.col("run_date") <= until)
     )
     with Scratch(records.sparkSession) as scratch:
-        new_files, count = scratch.stage(due.join(run_log.read(), FILE, "anti"))
+        new_files, count = scratch.stage_lookup(due.join(run_log.read(), FILE, "anti"))
         if not count:
             return 0
         ((since,),) = new_files.selectExpr("date(min(landed_at))").collect()
         recent = f"landed_at >= TIMESTAMP_NTZ '{since}'"
-        runs = broadcast_if_small(new_files.select(*FILE, "run_date"))
+        runs = new_files.select(*FILE, "run_date")
         resume_load(records.where(recent).join(runs, FILE, "semi"), protocols, tables, since)
         run_log.append(
             tables.read()

@@ -11,17 +11,16 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fixlake.dictionary.protocol import Protocols
-from fixlake.functions.content import JSON
+from fixlake.dictionary.protocols import Protocols
 from fixlake.jobs.report import FAILED, LOADED, LoadReport
-from fixlake.operators.decode import decode
-from fixlake.operators.numbering import numbered_by_split
+from fixlake.operators.decode import decode_to_json
+from fixlake.operators.numbering import number_by_split
 from fixlake.runtime.parallel import concurrently
-from fixlake.runtime.scratch import Scratch, cached
+from fixlake.runtime.scratch import Scratch
 from fixlake.runtime.storage import Location
 from fixlake.sinks.outcomes import PARSED, QUARANTINED, OutcomeTables, new_run_id
 from fixlake.sources.configs import ExchangeConfig
-from fixlake.sources.exchanges import NO_FILES, Exchange, load_exchanges, protocols_of
+from fixlake.sources.exchanges import NO_FILES, Exchanges, load_exchanges
 from fixlake.sources.files import has_landing_folder, read_files
 from fixlake.sources.requests import VERSION_LABEL_ERRORS, RunRequest
 
@@ -48,73 +47,77 @@ def run_load(
     ``further_settings`` are fields of :class:`ExchangeConfig`, such as ``file_glob_pattern``.
     """
     config = replace(_requested_config(spark, request), **further_settings)
-    (exchange,) = load_exchanges(spark, [config], dictionary_files)
-    if exchange.refusal:
-        raise LoadRefused(f"{exchange.name}: {exchange.detail}")
-    return load_files(spark, exchange)
+    exchanges = load_exchanges(spark, [config], dictionary_files)
+    if refusal := exchanges.refusals.get(config.exchange_name):
+        raise LoadRefused(f"{config.exchange_name}: {refusal.detail}")
+    return load_files(spark, config, exchanges.protocols)
 
 
-def load_files(spark: SparkSession, exchange: Exchange) -> LoadReport:
+def load_files(spark: SparkSession, config: ExchangeConfig, protocols: Protocols) -> LoadReport:
     """Load the landed files of a live exchange: one scan, one decode and no shuffle of messages."""
-    if not has_landing_folder(spark, exchange.config):
-        return LoadReport(exchange.name, NO_FILES)
-    records = read_files(spark, exchange.config)
-    with numbered_by_split(decode(records, protocols_of([exchange]), JSON)) as decoded:
-        return _write_and_check(decoded, exchange.config)
+    if not has_landing_folder(spark, config):
+        return LoadReport(config.exchange_name, NO_FILES)
+    decoded = decode_to_json(read_files(spark, config), protocols.only([config.exchange_name]))
+    with Scratch(spark) as scratch:
+        return _write_and_check(number_by_split(decoded, scratch), config)
 
 
-def load_all_files(spark: SparkSession, exchanges: Sequence[Exchange]) -> list[LoadReport]:
+def load_all_files(spark: SparkSession, exchanges: Exchanges) -> list[LoadReport]:
     """Load the landed files of every exchange into its own tables."""
-    return for_each_exchange(spark, exchanges, lambda exchange: load_files(spark, exchange))
+    return for_each_exchange(
+        spark, exchanges, lambda config: load_files(spark, config, exchanges.protocols)
+    )
 
 
-def load_records(records: DataFrame, exchanges: Sequence[Exchange]) -> list[LoadReport]:
+def load_records(records: DataFrame, exchanges: Exchanges) -> list[LoadReport]:
     """Load numbered records of many exchanges, each into its own tables.
 
     They are decoded once and staged by exchange, so that each write reads only its own share.
     """
     spark = records.sparkSession
     with Scratch(spark) as scratch:
-        decoded = scratch.stage(decode(records, protocols_of(exchanges), JSON), "exchange_name").rows
+        decoded = scratch.stage(decode_to_json(records, exchanges.protocols), "exchange_name").rows
 
-        def write(exchange: Exchange) -> LoadReport:
-            own = decoded.where(F.col("exchange_name") == exchange.name)
-            return _write_and_check(own, exchange.config)
+        def write(config: ExchangeConfig) -> LoadReport:
+            own = decoded.where(F.col("exchange_name") == config.exchange_name)
+            return _write_and_check(own, config)
 
         return for_each_exchange(spark, exchanges, write)
 
 
-def load_shared(records: DataFrame, protocols: Protocols, tables: OutcomeTables) -> None:
-    """Append numbered records of many exchanges to one pair of tables."""
-    with cached(decode(records, protocols, JSON)) as decoded:
+def load_shared(records: DataFrame, protocols: Protocols, tables: OutcomeTables) -> int:
+    """Append numbered records of many exchanges to one pair of tables; return their number."""
+    with Scratch(records.sparkSession) as scratch:
+        decoded, count = scratch.stage(decode_to_json(records, protocols))
         tables.append(decoded, new_run_id())
+        return count
 
 
 def for_each_exchange(
-    spark: SparkSession, exchanges: Sequence[Exchange], job: Callable[[Exchange], LoadReport]
+    spark: SparkSession, exchanges: Exchanges, job: Callable[[ExchangeConfig], LoadReport]
 ) -> list[LoadReport]:
     """Run a job for each live exchange. One that is refused or fails does not stop the others.
 
     The jobs run side by side, unless some exchanges share a table.
     """
 
-    def attempt(exchange: Exchange) -> LoadReport:
-        if exchange.refusal:
-            return LoadReport(exchange.name, exchange.refusal, exchange.detail)
+    def attempt(config: ExchangeConfig) -> LoadReport:
+        name = config.exchange_name
+        if name in exchanges.refusals:
+            return LoadReport(name, *exchanges.refusals[name])
         try:
-            return job(exchange)
+            return job(config)
         except Exception as error:
-            logger.exception("the load of %s failed", exchange.name)
-            return LoadReport(exchange.name, FAILED, str(error))
+            logger.exception("the load of %s failed", name)
+            return LoadReport(name, FAILED, str(error))
 
-    if share_a_table(exchanges):
-        return [attempt(exchange) for exchange in exchanges]
-    return concurrently(spark, attempt, exchanges)
+    if share_a_table(exchanges.live):
+        return [attempt(config) for config in exchanges.configs]
+    return concurrently(spark, attempt, exchanges.configs)
 
 
-def share_a_table(exchanges: Sequence[Exchange]) -> bool:
-    """Whether any table is named twice among the live exchanges."""
-    configs = [exchange.config for exchange in exchanges if exchange.protocol]
+def share_a_table(configs: Sequence[ExchangeConfig]) -> bool:
+    """Whether any table is named twice."""
     names = [name.lower() for c in configs for name in (c.target_table, c.quarantine_table)]
     return len(set(names)) < len(names)
 

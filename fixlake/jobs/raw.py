@@ -2,12 +2,14 @@
 
 from pyspark.sql import SparkSession
 
-from fixlake.operators.numbering import numbered_by_split
+from fixlake.operators.numbering import number_by_split
+from fixlake.runtime.scratch import Scratch
 from fixlake.sinks.tables import Table
 from fixlake.sources.files import read_log_tree
 
 
 def land_text_logs(spark: SparkSession, folder: str, table: Table) -> None:
     """Append every line of every file below ``folder`` with its path, name and row number."""
-    with numbered_by_split(read_log_tree(spark, folder)) as lines:
+    with Scratch(spark) as scratch:
+        lines = number_by_split(read_log_tree(spark, folder), scratch)
         table.append(lines.select("file_path", "row_num", "file_name", "fix_message"))

@@ -7,12 +7,10 @@ therefore does not matter, and a run that failed half-way is repaired by running
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fixlake.dictionary.protocol import Protocols
-from fixlake.functions.content import JSON
-from fixlake.operators.decode import decode
+from fixlake.dictionary.protocols import Protocols
+from fixlake.operators.decode import decode_to_json
 from fixlake.operators.latest import greatest_per_key
-from fixlake.runtime.bounds import broadcast_if_small
-from fixlake.runtime.scratch import Scratch, cached
+from fixlake.runtime.scratch import Scratch
 from fixlake.sinks.outcomes import OutcomeTables, new_run_id
 
 _FILE_NAME = ["exchange_name", "file_name"]
@@ -28,13 +26,13 @@ def merge_records(records: DataFrame, protocols: Protocols, tables: OutcomeTable
     replaced deliveries landed are rewritten.
     """
     tables.prepare()
-    names = records.select(_FILE_NAME).distinct()
-    with Scratch(records.sparkSession) as scratch, cached(names):
+    with Scratch(records.sparkSession) as scratch:
+        names = scratch.stage_lookup(records.select(_FILE_NAME).distinct()).rows
         delivery = F.struct(_PRECEDENCE)
         # A key has one stored row, or two if an earlier run failed between its two tables.
         stored = (
             tables.read()
-            .join(broadcast_if_small(names), _FILE_NAME, "semi")
+            .join(names, _FILE_NAME, "semi")
             .groupBy(_MERGE_KEY)
             .agg(F.min(delivery).alias("oldest"), F.max(delivery).alias("newest"))
         )
@@ -44,7 +42,7 @@ def merge_records(records: DataFrame, protocols: Protocols, tables: OutcomeTable
             .join(stored, _MERGE_KEY, "left")
             .where(F.col("newest").isNull() | supersedes)
         )
-        decoded, changed = scratch.stage(decode(winners, protocols, JSON))
+        decoded, changed = scratch.stage(decode_to_json(winners, protocols))
         if changed:
             days = "array_distinct(array(date(oldest.landed_at), date(newest.landed_at)))"
             updated = decoded.where("newest IS NOT NULL")
@@ -63,12 +61,12 @@ def reload_files(records: DataFrame, protocols: Protocols, tables: OutcomeTables
         arriving = _latest_deliveries(records, "delivery")
         stored = _latest_deliveries(tables.read(), "stored")
         current = arriving.join(stored, _FILE_NAME, "left")
-        winners, count = scratch.stage(current.where("stored IS NULL OR delivery >= stored"))
+        winners, count = scratch.stage_lookup(current.where("stored IS NULL OR delivery >= stored"))
         if count:
-            paths = broadcast_if_small(winners.select("exchange_name", "delivery.file_path"))
+            paths = winners.select("exchange_name", "delivery.file_path")
             stale = winners.where("stored IS NOT NULL").select(_FILE_NAME)
-            with cached(decode(records.join(paths, paths.columns, "semi"), protocols, JSON)) as rows:
-                tables.replace(stale, rows, new_run_id())
+            decoded = decode_to_json(records.join(paths, paths.columns, "semi"), protocols)
+            tables.replace(stale, scratch.stage(decoded).rows, new_run_id())
         return count
 
 

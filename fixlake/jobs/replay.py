@@ -3,11 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fixlake.dictionary.protocol import Protocols
-from fixlake.functions.content import JSON
-from fixlake.functions.sql import is_in
+from fixlake.dictionary.protocols import Protocols
 from fixlake.functions.wire import restore_delimiters
-from fixlake.operators.decode import decode
+from fixlake.operators.decode import decode_to_json
 from fixlake.operators.latest import greatest_per_key
 from fixlake.runtime.scratch import keep
 from fixlake.sinks.outcomes import OutcomeTables, new_run_id, parsed_rows, with_stored_names
@@ -52,11 +50,11 @@ def _judge(quarantined: DataFrame, parsed: DataFrame, protocols: Protocols) -> D
     )
     outcome = f"""CASE
         WHEN already_parsed THEN 'ALREADY_PARSED'
-        WHEN NOT {is_in("exchange_name", protocols)} THEN 'NOT_LIVE'
+        WHEN NOT {protocols.covers()} THEN 'NOT_LIVE'
         WHEN fault IS NULL THEN 'RECOVERED'
         ELSE 'KEPT' END"""
     return (
-        decode(repaired, protocols, JSON)
+        decode_to_json(repaired, protocols)
         .withColumn("outcome", F.expr(outcome))
         .withColumns({c: F.expr(f"IF(outcome = 'KEPT', {c}, NULL)") for c in ("fault", "detail")})
     )

@@ -5,11 +5,9 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fixlake.dictionary.protocol import Protocols
-from fixlake.functions.content import JSON
+from fixlake.dictionary.protocols import Protocols
 from fixlake.jobs.load import CountMismatch
-from fixlake.operators.decode import decode
-from fixlake.runtime.bounds import broadcast_if_small
+from fixlake.operators.decode import decode_to_json
 from fixlake.runtime.scratch import Scratch
 from fixlake.sinks.outcomes import OutcomeTables, new_run_id
 
@@ -35,15 +33,15 @@ def resume_load(
     with Scratch(records.sparkSession) as scratch:
         expected = records.groupBy(FILE).agg(F.count("*").alias("records"))
         short = _with_stored_counts(expected, stored()).where("stored < records")
-        unfinished, count = scratch.stage(short)
+        unfinished, count = scratch.stage_lookup(short)
         if not count:
             return 0
-        missing = records.join(broadcast_if_small(unfinished.select(FILE)), FILE, "semi")
+        missing = records.join(unfinished, FILE, "semi")
         begun = unfinished.where("stored > 0").select(FILE)
         if not begun.isEmpty():
-            present = stored().join(broadcast_if_small(begun), FILE, "semi")
+            present = stored().join(begun, FILE, "semi")
             missing = missing.join(present, RECORD, "anti")
-        decoded, added = scratch.stage(decode(missing, protocols, JSON))
+        decoded, added = scratch.stage(decode_to_json(missing, protocols))
         tables.append(decoded, new_run_id())
         wrong = _with_stored_counts(unfinished.drop("stored"), stored()).where("stored != records")
         if file := wrong.first():

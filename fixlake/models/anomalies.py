@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fixlake.dictionary.protocol import Protocols
+from fixlake.dictionary.protocols import Protocols
 from fixlake.functions import wire
 from fixlake.operators.decode import decode
 from fixlake.runtime.scratch import keep

@@ -5,9 +5,8 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fixlake.dictionary.protocol import Protocols
+from fixlake.dictionary.protocols import Protocols
 from fixlake.functions import wire
-from fixlake.functions.sql import is_in
 from fixlake.operators.columns import compute_once
 from fixlake.operators.decode import FAULTS, decode
 
@@ -24,7 +23,7 @@ MAX_SIGNATURES = math.prod(len(values) for values in SIGNS.values())
 
 def with_damage_signs(records: DataFrame, protocols: Protocols) -> DataFrame:
     """Add the columns of :data:`SIGNS`, which depend only on the message and its exchange."""
-    live = is_in("exchange_name", protocols)
+    live = protocols.covers()
     unknown_tag = "regexp_extract(detail, '[0-9]+', 0)"
     surplus = f"{wire.actual_length('fix_message')} - {wire.declared_length('fix_message')}"
     return compute_once(
@@ -45,7 +44,7 @@ def with_damage_signs(records: DataFrame, protocols: Protocols) -> DataFrame:
             WHEN contains(fix_message, concat({wire.SOH}, '8=FIX')) THEN 'two_messages'
             WHEN contains(fix_message, concat({wire.SOH}, '96=')) THEN 'raw_data'
             ELSE 'none' END""",
-    ).drop("fault", "detail")
+    ).drop("fault", "detail", "msg_type")
 
 
 def sign_indicators(verdict_weight: float = 1.0) -> Column:

@@ -11,13 +11,12 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fixlake.dictionary.protocol import Protocols
+from fixlake.dictionary.protocols import Protocols
 from fixlake.functions import wire
 from fixlake.functions.sql import is_in
 from fixlake.functions.values import BOOLEAN, DATE, DECIMAL, INTEGER, TIMESTAMP
 from fixlake.operators.columns import compute_once
 from fixlake.operators.fields import explode_fields, layout_counts
-from fixlake.runtime.bounds import lookup_table
 from fixlake.runtime.scratch import Scratch, cached, keep
 
 REQUIRED_SHARE = 0.97
@@ -54,7 +53,7 @@ def infer_members(messages: DataFrame, known: Protocols) -> DataFrame:
             .join(types, _TAG)
             .join(groups.selectExpr("exchange_name", "group_tag AS tag", "opener"), _TAG, "left")
             .join(_innermost_groups(layouts, groups), [*_TYPE, "tag"], "left")
-            .join(lookup_table(spark, _standard_names(known), "tag string, name string"), "tag", "left")
+            .join(known.lookup(_standard_names(known)), "tag", "left")
         )
         return keep(_described(members), "draft-dictionary")
 
@@ -158,16 +157,16 @@ def _usual_versions(layouts: DataFrame) -> DataFrame:
     )
 
 
-def _standard_names(known: Protocols) -> list[tuple[str, str]]:
+def _standard_names(known: Protocols) -> DataFrame:
     """Pairs of tag and name in which neither comes twice."""
-    names = {
-        field.tag: field.name
-        for protocol in known.values()
-        for dictionary in protocol.layers.values()
-        for field in dictionary.fields
-        if (field.tag or "").isdecimal() and int(field.tag) < wire.LAST_STANDARD_TAG
-    }
-    return [(tag, name) for name, tag in {name: tag for tag, name in names.items()}.items()]
+    return (
+        known.field_definitions()
+        .where(f"NOT {wire.is_custom('tag')}")
+        .groupBy("tag")
+        .agg(F.mode("name", deterministic=True).alias("name"))
+        .groupBy("name")
+        .agg(F.min("tag").alias("tag"))
+    )
 
 
 def _described(members: DataFrame) -> DataFrame:

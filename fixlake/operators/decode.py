@@ -1,18 +1,18 @@
 """Decoding raw messages: frame, version, length, checksum and content, in that order.
 
-Everything here works row by row without a shuffle, and so runs on streams as well. No message
-raises an error, however damaged it is.
+Messages meet their dictionary in a broadcast join and are otherwise handled row by row, so nothing
+here shuffles them and all of it runs on streams. No message raises an error, however damaged.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fixlake.dictionary.protocol import Protocols
-from fixlake.functions import wire
-from fixlake.functions.checksum import checksum
-from fixlake.functions.content import content_check
-from fixlake.functions.sql import is_in, literal, switch
-from fixlake.operators.columns import compute_once
+from fixlake.dictionary.protocols import TYPE_KEY, Protocols
+from fixlake.dictionary.rules import type_rules
+from fixlake.functions import content, wire
+from fixlake.functions.checksum import framed_checksum
+from fixlake.functions.sql import code_of, detail_of, is_in
+from fixlake.operators.columns import compute_once, unpack_once
 
 # In the order in which they are looked for; a message is given the first that applies.
 FAULTS = (
@@ -30,23 +30,17 @@ FAULTS = (
 )
 
 
-def measured_frames(records: DataFrame) -> DataFrame:
-    """The records with a framed message, and its declared and actual length and checksum."""
-    framed = compute_once(records, framed=wire.is_framed("fix_message")).where("framed")
-    return framed.selectExpr(
-        "* EXCEPT (framed)",
-        f"{wire.declared_length('fix_message')} AS declared_length",
-        f"{wire.actual_length('fix_message')} AS actual_length",
-        f"{wire.declared_checksum('fix_message')} AS declared_checksum",
-    ).withColumn("actual_checksum", _actual_checksum())
+def with_checksum(records: DataFrame) -> DataFrame:
+    """Add the ``actual_checksum`` of each ``fix_message``; null if it is not framed."""
+    covered = F.expr(wire.covered_size("fix_message"))
+    summed = records.withColumn("summed", framed_checksum("fix_message", covered))
+    return compute_once(summed, actual_checksum="summed").drop("summed")
 
 
 def with_intact_flag(records: DataFrame) -> DataFrame:
     """Add ``intact``: whether frame, length and checksum hold. That takes no dictionary."""
-    summed = records.withColumn("actual_checksum", _actual_checksum())
-    return compute_once(summed, intact=wire.is_intact("fix_message", "actual_checksum")).drop(
-        "actual_checksum"
-    )
+    flag = wire.is_intact("fix_message", "actual_checksum")
+    return with_checksum(records).selectExpr("* EXCEPT (actual_checksum)", f"{flag} AS intact")
 
 
 def intact(records: DataFrame) -> DataFrame:
@@ -56,68 +50,54 @@ def intact(records: DataFrame) -> DataFrame:
         .where("intact")
         .selectExpr(
             "* EXCEPT (intact)",
-            f"{wire.leading_value('fix_message', 1)} AS begin_string",
-            f"{wire.leading_value('fix_message', 3)} AS msg_type",
+            f"{wire.begin_string('fix_message')} AS begin_string",
+            f"{wire.msg_type('fix_message')} AS msg_type",
         )
     )
 
 
 def intact_of_type(records: DataFrame, *msg_types: str) -> DataFrame:
     """Like :func:`intact` for some message types; the others are dropped before any checking."""
-    return intact(records.where(is_in(wire.leading_value("fix_message", 3), msg_types)))
-
-
-def expected_version(protocols: Protocols) -> str:
-    """The expression for what tag 8 must say under the protocol of ``exchange_name``."""
-    versions = {name: literal(protocol.version) for name, protocol in protocols.items()}
-    return switch("exchange_name", versions, "string(NULL)")
+    return intact(records.where(is_in(wire.msg_type("fix_message"), msg_types)))
 
 
-def decode(records: DataFrame, protocols: Protocols, *renderings: str) -> DataFrame:
-    """Judge each ``fix_message`` under the protocol of its ``exchange_name``.
+def decode(records: DataFrame, protocols: Protocols, **renderings: str) -> DataFrame:
+    """Judge each ``fix_message`` under the dictionaries of its ``exchange_name``.
 
-    Adds ``fault`` and ``detail``, both null for a valid message, and the renderings named from
-    :mod:`fixlake.functions.content`, null for an invalid one. No record is dropped: for an
-    exchange without a protocol, every message type is unknown.
+    Adds ``fault`` and ``detail``, both null for a valid message, and ``msg_type``, null unless the
+    frame is sound. Renderings from :mod:`fixlake.functions.content` become columns too, null for
+    an invalid message. No record is dropped: without dictionaries every message type is unknown.
     """
-    expected = expected_version(protocols)
-    length = wire.actual_length("fix_message")
-    screened = compute_once(
-        records,
-        frame_problem=f"""CASE
-            WHEN NOT {wire.is_framed("fix_message")} THEN {wire.unframed_problem("fix_message")}
-            WHEN {wire.leading_value("fix_message", 1)} != {expected}
-                THEN concat('VERSION_MISMATCH: tag 8 should be ', {expected})
-            WHEN NOT {wire.declared_length("fix_message")} <=> {length}
-                THEN concat('BAD_BODY_LENGTH: tag 9 should be ', {length}) END""",
-    )
-    content = content_check(protocols, renderings)(
-        "exchange_name",
-        F.expr(f"IF(frame_problem IS NULL, {wire.leading_value('fix_message', 3)}, NULL)"),
-        F.expr("IF(frame_problem IS NULL, fix_message, NULL)"),
-    )
-    judged = compute_once(
-        screened.withColumns({"actual_checksum": _actual_checksum(), "content": content}),
-        problem=f"""coalesce(
-            frame_problem,
-            IF({wire.declared_checksum("fix_message")} = actual_checksum,
-               content.problem,
-               concat('BAD_CHECKSUM: tag 10 should be ', actual_checksum)))""",
-    )
-    return judged.selectExpr(
-        "* EXCEPT (frame_problem, actual_checksum, content, problem)",
-        "substring_index(problem, ':', 1) AS fault",
-        "substr(problem, instr(problem, ':') + 2) AS detail",
-        *(f"IF(problem IS NULL, content.{name}, NULL) AS {name}" for name in renderings),
+    version = protocols.expected_version()
+    framed = compute_once(
+        with_checksum(records),
+        frame_problem=wire.frame_problem("fix_message", "actual_checksum", version),
+    ).selectExpr("*", f"IF(frame_problem IS NULL, {wire.msg_type('fix_message')}, NULL) msg_type")
+    problem = "coalesce(frame_problem, problem)"
+    return check_content(framed, protocols, **renderings).selectExpr(
+        "* EXCEPT (actual_checksum, frame_problem, problem)",
+        f"{code_of(problem)} AS fault",
+        f"{detail_of(problem)} AS detail",
     )
 
 
-def valid(records: DataFrame, protocols: Protocols, *renderings: str) -> DataFrame:
-    """The decoded records that have no fault, with their ``msg_type``."""
-    faultless = decode(records, protocols, *renderings).where("fault IS NULL")
-    msg_type = wire.leading_value("fix_message", 3)
-    return faultless.selectExpr("* EXCEPT (fault, detail)", f"{msg_type} AS msg_type")
+def decode_to_json(records: DataFrame, protocols: Protocols) -> DataFrame:
+    """Like :func:`decode`, with the JSON form of each valid message in ``json_data``."""
+    return decode(records, protocols, json_data=content.json_form("fix_message"))
+
 
+def valid(records: DataFrame, protocols: Protocols, **renderings: str) -> DataFrame:
+    """The decoded records that have no fault."""
+    return decode(records, protocols, **renderings).where("fault IS NULL").drop("fault", "detail")
 
-def _actual_checksum() -> Column:
-    return checksum(F.expr(wire.checksummed_bytes("fix_message")))
+
+def check_content(messages: DataFrame, protocols: Protocols, **renderings: str) -> DataFrame:
+    """Add the first ``problem`` with the content of each framed message, and its renderings."""
+    rules = protocols.lookup(type_rules(protocols))
+    examined = unpack_once(
+        messages.join(rules, TYPE_KEY, "left").selectExpr("*", "member_tags IS NOT NULL AS defined"),
+        f"IF(defined, {content.examine('fix_message', **renderings)}, NULL)",
+    )
+    unknown = "concat('UNKNOWN_MSGTYPE: no dictionary defines ', msg_type)"
+    problem = F.expr(f"IF(defined, problem, {unknown}) AS problem")
+    return examined.select(*messages.columns, problem, *renderings)

@@ -4,14 +4,10 @@ Both ways cut a file into bounded pieces, number inside each piece, and add the
 before it. Only that running sum, over one small row per piece, is done per file.
 """
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fixlake.runtime.bounds import broadcast_if_small
-from fixlake.runtime.scratch import cached
+from fixlake.runtime.scratch import Scratch
 
 # The path alone identifies a file. Naming the rest lets filters on them pass below the numbering.
 FILE_KEY = ["exchange_name", "file_path", "landed_at"]
@@ -35,24 +31,22 @@ def number_by_line_id(records: DataFrame, block_bits: int = BLOCK_BITS) -> DataF
     )
 
 
-@contextmanager
-def numbered_by_split(records: DataFrame) -> Iterator[DataFrame]:
+def number_by_split(records: DataFrame, scratch: Scratch) -> DataFrame:
     """Add ``row_num`` to records that are still in the order of the file scan, without a shuffle.
 
-    A piece is one split of the scan, named by ``split_start``. The records stay cached inside the
-    ``with`` block, so the files are read once and the splits cannot change between actions. A lost
-    partition is read again from the same splits and gets the same positions.
+    A piece is one split of the scan, named by ``split_start``. The records are staged with their
+    positions, so the files are read once and no later failure can change a number.
     """
     piece = ["file_path", "split_start"]
-    with cached(records.withColumn("position", F.monotonically_increasing_id())) as scanned:
-        splits = scanned.groupBy(piece).agg(
-            F.count("*").alias("count"), F.min("position").alias("first_position")
-        )
-        shift = _rows_before(piece) - F.col("first_position") + 1
-        with cached(splits.select(*piece, shift.alias("shift"))) as shifts:
-            yield scanned.join(broadcast_if_small(shifts), piece, "left").selectExpr(
-                "* EXCEPT (split_start, position, shift)", "position + shift AS row_num"
-            )
+    scanned = scratch.stage(records.withColumn("position", F.monotonically_increasing_id())).rows
+    splits = scanned.groupBy(piece).agg(
+        F.count("*").alias("count"), F.min("position").alias("first_position")
+    )
+    shift = _rows_before(piece) - F.col("first_position") + 1
+    shifts = scratch.stage_lookup(splits.select(*piece, shift.alias("shift"))).rows
+    return scanned.join(shifts, piece, "left").selectExpr(
+        "* EXCEPT (split_start, position, shift)", "position + shift AS row_num"
+    )
 
 
 def first_rows(records: DataFrame, count: int) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fixlake.functions.sql import is_in, percent
+from fixlake.functions.sql import percent
 from fixlake.functions.values import DECIMAL, INTEGER, TIMESTAMP
 from fixlake.functions.wire import SOH
 from fixlake.operators.columns import read_tags
@@ -68,7 +68,7 @@ def quarantine_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which faults fill the quarantine, per exchange and day, worked out from the messages."""
     lake = Lake(spark, data_dir)
-    live = is_in("exchange_name", lake.protocols)
+    live = lake.protocols.covers()
     day_total = "sum(row_count) OVER (PARTITION BY exchange_name, load_date)"
     return (
         decode(lake.stored_quarantine(), lake.protocols)

@@ -5,14 +5,12 @@ from collections import defaultdict
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fixlake.dictionary import lookups
-from fixlake.dictionary.lookups import MEMBER_KEY, TYPE_KEY
+from fixlake.dictionary.protocols import MEMBER_KEY, TYPE_KEY
 from fixlake.functions import wire
-from fixlake.functions.content import content_check
-from fixlake.functions.sql import is_in, percent
+from fixlake.functions.sql import percent
 from fixlake.functions.values import BOOLEAN, DECIMAL, INTEGER, TIMESTAMP
 from fixlake.operators.columns import read_tags
-from fixlake.operators.decode import decode, expected_version, intact, valid
+from fixlake.operators.decode import check_content, decode, intact, valid
 from fixlake.operators.fields import explode_fields, layout_counts
 from fixlake.runtime.bounds import lookup_table
 from fixlake.sources.configs import CSV, TEXT
@@ -55,11 +53,12 @@ def parse_summary_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def message_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Intact messages and their senders by type, with the type's name, category and layer."""
     lake = Lake(spark, data_dir)
+    types = lake.protocols.lookup(lake.protocols.message_types())
     return (
         read_tags(intact(lake.live_records(TEXT, CSV)), sender=49)
         .groupBy(TYPE_KEY)
         .agg(F.count("*").alias("messages"), F.count_distinct("sender").alias("senders"))
-        .join(lookups.type_names(spark, lake.protocols), TYPE_KEY, "left")
+        .join(types, TYPE_KEY, "left")
         .select(*TYPE_KEY, "msg_name", "msg_cat", "layer", "messages", "senders")
     )
 
@@ -67,13 +66,13 @@ def message_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def enum_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each code occurs in valid messages, with its description if it is listed."""
     lake = Lake(spark, data_dir)
-    coded = lookups.member_fields(spark, lake.protocols).where("coded")
+    protocols = lake.protocols
     return (
-        explode_fields(valid(lake.live_records(TEXT), lake.protocols), *TYPE_KEY)
-        .join(coded, MEMBER_KEY)
-        .groupBy(*MEMBER_KEY, "value", "field_name")
+        explode_fields(valid(lake.live_records(TEXT), protocols), *TYPE_KEY)
+        .join(protocols.lookup(protocols.member_fields().where("coded")), MEMBER_KEY)
+        .groupBy(*MEMBER_KEY, "value", "field_name", "layer")
         .agg(F.count("*").alias("occurrences"))
-        .join(lookups.member_codes(spark, lake.protocols), [*MEMBER_KEY, "value"], "left")
+        .join(protocols.lookup(protocols.codes()), ["exchange_name", "layer", "tag", "value"], "left")
         .select(*MEMBER_KEY, "value", "field_name", "description", "occurrences")
     )
 
@@ -81,18 +80,19 @@ def enum_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def unknown_tag_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tags that intact messages carry although their message type does not allow them."""
     lake = Lake(spark, data_dir)
+    protocols = lake.protocols
     return (
         layout_counts(intact(lake.live_records(TEXT)), *TYPE_KEY, "file_path")
-        .join(lookups.type_names(spark, lake.protocols), TYPE_KEY, "semi")
+        .join(protocols.lookup(protocols.message_types()), TYPE_KEY, "semi")
         .withColumn("tag", F.explode_outer("tags"))
-        .join(lookups.member_fields(spark, lake.protocols), MEMBER_KEY, "anti")
+        .join(protocols.lookup(protocols.member_fields()), MEMBER_KEY, "anti")
         .groupBy(MEMBER_KEY)
         .agg(
             F.sum("messages").alias("messages"),
             F.count_distinct("file_path").alias("files"),
             F.min("first_line_id").alias("first_line_id"),
         )
-        .join(lookups.defined_tags(spark, lake.protocols), ["exchange_name", "tag"], "left")
+        .join(_defined_tags(lake), ["exchange_name", "tag"], "left")
         .selectExpr(
             *MEMBER_KEY,
             "defined <=> TRUE AS defined",
@@ -107,9 +107,10 @@ def unknown_tag_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def missing_required_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Required fields that intact messages leave out, per exchange and message type."""
     lake = Lake(spark, data_dir)
+    protocols = lake.protocols
     return (
         layout_counts(intact(lake.live_records(TEXT)), *TYPE_KEY)
-        .join(lookups.member_fields(spark, lake.protocols).where("required"), TYPE_KEY)
+        .join(protocols.lookup(protocols.member_fields().where("required")), TYPE_KEY)
         .withColumn("lacking", ~F.array_contains("tags", F.col("tag")))
         .groupBy(*MEMBER_KEY, "field_name")
         .agg(
@@ -127,7 +128,7 @@ def version_mismatch_report(spark: SparkSession, data_dir: str) -> DataFrame:
     Whole files in another version point to a wrong dictionary, single messages to strays.
     """
     lake = Lake(spark, data_dir)
-    expected = expected_version(lake.protocols)
+    expected = lake.protocols.expected_version()
     return (
         intact(lake.live_records(TEXT, CSV))
         .groupBy("exchange_name", "file_path", "begin_string")
@@ -162,7 +163,7 @@ def best_dictionary_match(spark: SparkSession, data_dir: str) -> DataFrame:
         "file_path",
         "exchange_name",
         "count AS records",
-        f"IF({is_in('exchange_name', lake.protocols)}, coalesce(own_score, 0), NULL) AS own_valid",
+        f"IF({lake.protocols.covers()}, coalesce(own_score, 0), NULL) AS own_valid",
         "best_exchange",
         "coalesce(best_score, 0) AS best_valid",
     )
@@ -171,12 +172,12 @@ def best_dictionary_match(spark: SparkSession, data_dir: str) -> DataFrame:
 def dictionary_upgrade_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the verdict on each log line would change if the revised dictionaries were in use."""
     lake = Lake(spark, data_dir)
-    revised = {exchange.name: exchange.revised for exchange in lake.exchanges if exchange.revised}
-    current = {name: lake.protocols[name] for name in revised}
-    judged = lake.records(TEXT).where(is_in("exchange_name", revised))
+    current, revised = lake.protocols, lake.exchanges.revised
+    changing = [name for name, files in current.files.items() if files != revised.files[name]]
+    judged = lake.records(TEXT).where(F.col("exchange_name").isin(changing))
     for protocols, verdict in ((current, "fault_before"), (revised, "fault_after")):
-        judged = decode(judged, protocols).selectExpr(
-            "* EXCEPT (fault, detail)", f"coalesce(fault, 'VALID') AS {verdict}"
+        judged = decode(judged, protocols.only(changing)).selectExpr(
+            *judged.columns, f"coalesce(fault, 'VALID') AS {verdict}"
         )
     return judged.groupBy("exchange_name", "fault_before", "fault_after").agg(
         F.count("*").alias("messages"), F.min("line_id").alias("first_line_id")
@@ -195,7 +196,7 @@ def custom_field_proposals(spark: SparkSession, data_dir: str) -> DataFrame:
         .selectExpr(*TYPE_KEY, f"explode({long_tags}) AS field")
         .selectExpr("*", f"{wire.tag_of('field')} AS tag", f"{wire.value_of('field')} AS value")
         .where(wire.is_custom("tag"))
-        .join(lookups.defined_tags(spark, lake.protocols), ["exchange_name", "tag"], "anti")
+        .join(_defined_tags(lake), ["exchange_name", "tag"], "anti")
         .groupBy("exchange_name", "tag")
         .agg(
             F.expr(f"CASE {narrowest} ELSE 'STRING' END AS fix_type"),
@@ -217,7 +218,7 @@ def dictionary_field_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     # Every message has tag 35, so the most frequent member counts the messages of its type.
     return (
-        lookups.member_list(spark, lake.protocols)
+        lake.protocols.member_fields()
         .join(presence, MEMBER_KEY, "left")
         .fillna({"present": 0})
         .withColumn("messages", F.max("present").over(Window.partitionBy(TYPE_KEY)))
@@ -226,32 +227,31 @@ def dictionary_field_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _defined_tags(lake: Lake) -> DataFrame:
+    tags = lake.protocols.field_definitions().selectExpr("exchange_name", "tag", "TRUE AS defined")
+    return lake.protocols.lookup(tags.distinct())
+
+
 def _valid_counts_by_candidate(lake: Lake) -> DataFrame:
     """The positive ``score`` of each live exchange on each log.
 
-    The frame is checked once. A message then meets only the protocols that have its version and
-    type, and exchanges with equal dictionaries share one trial.
+    The frame is checked once. A message then meets only the dictionaries that have its version,
+    and exchanges with equal dictionaries share one trial.
     """
     sharing = defaultdict(list)
-    for name, protocol in lake.protocols.items():
-        sharing[protocol].append(name)
-    trials = {names[0]: protocol for protocol, names in sharing.items()}
-    entries = lookup_table(
-        lake.spark,
-        [(p.version, msg_type, trial) for trial, p in trials.items() for msg_type in p.types],
-        "begin_string string, msg_type string, trial string",
-    )
-    candidates = lookup_table(
+    for name, files in lake.protocols.files.items():
+        sharing[tuple(file.digest for file in files)].append(name)
+    tried = lake.protocols.only(names[0] for names in sharing.values())
+    trials = lookup_table(
         lake.spark,
-        [(names[0], name) for names in sharing.values() for name in names],
-        "trial string, candidate string",
+        [(tried.files[names[0]][0].version, names[0], names) for names in sharing.values()],
+        "begin_string string, exchange_name string, candidates array<string>",
     )
+    messages = intact(lake.records(TEXT)).withColumnRenamed("exchange_name", "owner")
     return (
-        intact(lake.records(TEXT))
-        .join(entries, ["begin_string", "msg_type"])
-        .withColumn("content", content_check(trials)("trial", "msg_type", "fix_message"))
-        .groupBy("file_path", "exchange_name", "trial")
-        .agg(F.count_if(F.col("content.problem").isNull()).alias("score"))
-        .where("score > 0")
-        .join(candidates, "trial")
+        check_content(messages.join(trials, "begin_string"), tried)
+        .where("problem IS NULL")
+        .groupBy("file_path", F.col("owner").alias("exchange_name"), "candidates")
+        .agg(F.count("*").alias("score"))
+        .withColumn("candidate", F.explode("candidates"))
     )

@@ -1,30 +1,33 @@
 """What the dictionary files say, and drafts for exchanges that have none."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fixlake.dictionary import relations
-from fixlake.functions.sql import is_in
+from fixlake.dictionary.files import OK, checked_files, expanded_files
+from fixlake.dictionary.revisions import revision_changes
+from fixlake.functions.text import has_byte_order_mark
 from fixlake.functions.wire import is_custom
 from fixlake.models.inference import draft_files, infer_members
 from fixlake.operators.decode import intact
-from fixlake.runtime.bounds import lookup_table
 from fixlake.sources.configs import TEXT
-from fixlake.sources.exchanges import REVISION_SUFFIX
 from fixlake.sources.lake import Lake
 
 
 def dictionary_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each dictionary file loads, and its first defect if it does not."""
-    return relations.parsed_files(Lake(spark, data_dir).table("dictionary_files")).selectExpr(
-        "dict_path", "status", "startswith(file_bytes, X'EFBBBF') AS has_bom", "version", "detail"
+    return checked_files(Lake(spark, data_dir).table("dictionary_files")).selectExpr(
+        "dict_path",
+        "status",
+        f"{has_byte_order_mark('file_bytes')} AS has_bom",
+        "version",
+        "coalesce(detail, concat('defines ', size(fields), ' fields')) AS detail",
     )
 
 
 def dictionary_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """The field definitions of all dictionaries that load, with the custom tags marked."""
     return (
-        relations.loadable_files(Lake(spark, data_dir).table("dictionary_files"))
+        checked_files(Lake(spark, data_dir).table("dictionary_files"))
         .selectExpr("dict_path", "version", "inline(fields)")
         .selectExpr(
             "dict_path",
@@ -40,11 +43,12 @@ def dictionary_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dictionary_message_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The message types of each live exchange, and the layer and file that define them."""
-    return _exchange_types(Lake(spark, data_dir)).selectExpr(
+    types = Lake(spark, data_dir).protocols.message_types()
+    return types.selectExpr(
         "exchange_name",
         "msg_type",
-        "message.name AS msg_name",
-        "message.category AS msg_cat",
+        "msg_name",
+        "msg_cat",
         "layer",
         "dict_path",
         "begin_string",
@@ -54,8 +58,9 @@ def dictionary_message_types(spark: SparkSession, data_dir: str) -> DataFrame:
 def dictionary_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every place where a field may stand in each message type, with components expanded."""
     return (
-        _exchange_types(Lake(spark, data_dir))
-        .selectExpr("exchange_name", "msg_type", "inline(concat(envelope, message.members))")
+        Lake(spark, data_dir)
+        .protocols.message_types()
+        .selectExpr("exchange_name", "msg_type", "inline(members)")
         .selectExpr(
             "exchange_name",
             "msg_type",
@@ -72,66 +77,17 @@ def dictionary_members(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dictionary_revision_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields, messages, members and version that each revision adds, removes or changes."""
-    files = relations.loadable_files(Lake(spark, data_dir).table("dictionary_files"))
-    # Every file is the old side of its own path, and a revision is also the new side of another.
-    sides = f"""array_compact(array(
-        struct(dict_path AS base, FALSE AS is_new),
-        IF(endswith(dict_path, '{REVISION_SUFFIX}'),
-           struct(left(dict_path, length(dict_path) - {len(REVISION_SUFFIX)}) AS base,
-                  TRUE AS is_new),
-           NULL)))"""
-    # Among a member's places, the greatest description is "required" if any place is.
-    compared = (
-        relations.described_items(files)
-        .selectExpr("kind", "item", "value", "msg_type", f"inline({sides})")
-        .groupBy(F.col("base").alias("dict_path"), "kind", "item", "msg_type")
-        .agg(
-            F.expr("bool_or(NOT is_new) AS in_old"),
-            F.expr("bool_or(is_new) AS in_new"),
-            F.expr("max(value) FILTER (WHERE NOT is_new) AS old_value"),
-            F.expr("max(value) FILTER (WHERE is_new) AS new_value"),
-        )
-    )
-
-    def on_both_sides(kind: str, *scope: str):
-        return F.expr(f"bool_or(kind = '{kind}' AND in_old AND in_new)").over(
-            Window.partitionBy(*scope)
-        )
-
-    return (
-        compared.withColumn("revised", on_both_sides("version", "dict_path"))
-        .withColumn("type_kept", on_both_sides("message", "dict_path", "msg_type"))
-        .where("revised AND (kind != 'member' OR type_kept)")
-        .where("in_old != in_new OR NOT old_value <=> new_value")
-        .selectExpr(
-            "dict_path",
-            "kind",
-            "item",
-            "IF(in_old, IF(in_new, 'CHANGED', 'REMOVED'), 'ADDED') AS change",
-            "old_value",
-            "new_value",
-        )
-    )
+    files = expanded_files(Lake(spark, data_dir).table("dictionary_files"))
+    return revision_changes(files.where(F.col("status") == OK))
 
 
 def dictionary_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draft layouts, required fields, types and groups from the logs of exchanges that aren't live."""
     lake = Lake(spark, data_dir)
-    uncovered = lake.records(TEXT).where(f"NOT {is_in('exchange_name', lake.protocols)}")
+    uncovered = lake.records(TEXT).where(f"NOT {lake.protocols.covers()}")
     return infer_members(intact(uncovered), lake.protocols)
 
 
 def dictionary_draft_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The drafts of :func:`dictionary_inference` as XML that a load can use as it is."""
     return draft_files(dictionary_inference(spark, data_dir))
-
-
-def _exchange_types(lake: Lake) -> DataFrame:
-    rows = [
-        (exchange.name, layer, path)
-        for exchange in lake.exchanges
-        if exchange.protocol
-        for layer, path in zip(exchange.protocol.layers, exchange.config.dictionary_paths)
-    ]
-    layers = lookup_table(lake.spark, rows, "exchange_name string, layer string, dict_path string")
-    return relations.exchange_types(layers, lake.table("dictionary_files"))

@@ -1,21 +1,20 @@
 """Logged messages taken apart: fields, headers, frames, faults, JSON and groups."""
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fixlake.dictionary import lookups
+from fixlake.dictionary.protocols import MEMBER_KEY, TYPE_KEY
 from fixlake.functions import content, wire
-from fixlake.functions.registry import parser_name, register_parsers
-from fixlake.functions.sql import is_in, literal
+from fixlake.functions.sql import is_in, literal, switch
 from fixlake.functions.values import BOOLEAN, DATE, DECIMAL, INTEGER, TIMESTAMP
 from fixlake.operators.columns import compute_once, read_members, read_tags
-from fixlake.operators.decode import decode, intact, measured_frames, valid, with_intact_flag
+from fixlake.operators.decode import decode, intact, valid, with_checksum, with_intact_flag
+from fixlake.operators.entries import group_entries
 from fixlake.operators.fields import explode_fields
 from fixlake.sources.configs import TEXT
 from fixlake.sources.lake import Lake
 from fixlake.sources.lines import log_records
+from fixlake.sql_functions import parser_name, register_parsers
 
 _TYPED_COLUMNS = {
     "int_value": INTEGER,
@@ -61,11 +60,12 @@ def decode_header(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def frame_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stated and the recomputed length and checksum of every framed message."""
-    return measured_frames(Lake(spark, data_dir).records(TEXT)).selectExpr(
+    framed = with_checksum(Lake(spark, data_dir).records(TEXT)).dropna(subset="actual_checksum")
+    return framed.selectExpr(
         "line_id",
-        "declared_length",
-        "actual_length",
-        "declared_checksum",
+        f"{wire.declared_length('fix_message')} AS declared_length",
+        f"{wire.actual_length('fix_message')} AS actual_length",
+        f"{wire.declared_checksum('fix_message')} AS declared_checksum",
         "actual_checksum",
         "declared_length <=> actual_length AS length_ok",
         "declared_checksum <=> actual_checksum AS checksum_ok",
@@ -121,17 +121,22 @@ def message_faults(spark: SparkSession, data_dir: str) -> DataFrame:
 def decode_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every valid log line as JSON keyed by field name, with repeating groups nested."""
     lake = Lake(spark, data_dir)
-    messages = valid(lake.live_records(TEXT), lake.protocols, content.JSON, content.JSON_SHAPE)
-    return messages.select("line_id", "json_data", "json_shape.*")
+    messages = valid(
+        lake.live_records(TEXT),
+        lake.protocols,
+        json_data=content.json_form("fix_message"),
+        counts=content.json_counts(),
+    )
+    return messages.select("line_id", "json_data", "counts.*")
 
 
 def decode_typed_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every field of the intact messages of known types, named and read as its declared type."""
     lake = Lake(spark, data_dir)
-    types = lookups.type_names(spark, lake.protocols)
-    messages = intact(lake.live_records(TEXT)).join(types, lookups.TYPE_KEY, "semi")
-    named = explode_fields(messages, "line_id", *lookups.TYPE_KEY).join(
-        lookups.member_fields(spark, lake.protocols), lookups.MEMBER_KEY, "left"
+    types = lake.protocols.lookup(lake.protocols.message_types())
+    messages = intact(lake.live_records(TEXT)).join(types, TYPE_KEY, "semi")
+    named = explode_fields(messages, "line_id", *TYPE_KEY).join(
+        lake.protocols.lookup(lake.protocols.member_fields()), MEMBER_KEY, "left"
     )
     applies = {name: is_in("fix_type", form.fix_types) for name, form in _TYPED_COLUMNS.items()}
     typed = named.select("line_id", "position", "tag", "value", "field_name", "fix_type").selectExpr(
@@ -148,30 +153,17 @@ def decode_typed_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeating_group_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per entry of every repeating group of the valid messages, at any depth."""
     lake = Lake(spark, data_dir)
-    pair = f"concat(own.name, '=', {wire.value_of('fields[own.position]')})"
-    entries = f"""transform(entries, entry -> struct(
-        entry.entry_path, entry.group_name, entry.depth,
-        transform(entry.own_fields, own -> {pair}) AS entry_fields))"""
-    grouped = valid(lake.live_records(TEXT), lake.protocols, content.ENTRIES).where(
-        "size(entries) > 0"
-    )
-    split = compute_once(grouped, fields=wire.framed_fields("fix_message"))
-    return split.selectExpr("line_id", f"inline({entries})")
+    return group_entries(lake.live_records(TEXT), lake.protocols, "line_id")
 
 
 def sql_parse_function(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages per exchange, type and symbol, parsed from SQL by each exchange's own function."""
     lake = Lake(spark, data_dir)
     register_parsers(spark, lake.protocols)
-    # Each parser sees null for the lines of other exchanges, so one scan serves all of them.
-    calls = "".join(
-        f"{parser_name(name)}(IF(exchange_name = {literal(name)}, fix_message, NULL)), "
-        for name in lake.protocols
+    calls = {name: f"{parser_name(name)}(fix_message)" for name in lake.protocols.exchange_names}
+    parsed = lake.live_records(TEXT).selectExpr(
+        "exchange_name", f"{switch('exchange_name', calls, 'string(NULL)')} AS json_data"
     )
-    view = f"live_lines_{uuid.uuid4().hex}"
-    lake.live_records(TEXT).createTempView(view)
-    parsed = spark.sql(f"SELECT exchange_name, coalesce({calls}NULL) AS json_data FROM {view}")
-    spark.catalog.dropTempView(view)
     members = read_members(
         compute_once(parsed, document="try_parse_json(json_data)"),
         msg_type="MsgType",

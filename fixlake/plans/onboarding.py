@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fixlake.dictionary.relations import OK, parsed_files
+from fixlake.dictionary.files import OK, checked_files
 from fixlake.functions.sql import literal, switch
 from fixlake.functions.text import csv_cells
 from fixlake.operators.decode import decode
@@ -60,7 +60,7 @@ def run_request_preflight(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.count("*").alias("files"), F.sum("count").alias("line_count"))
     )
     checked = requests.join(found, "source_path", "left").fillna({"files": 0, "line_count": 0})
-    statuses = parsed_files(lake.table("dictionary_files"))
+    statuses = checked_files(lake.table("dictionary_files"))
     for layer in ("transport", "application"):
         path, status = f"{layer}_dict_path", f"{layer}_status"
         loads = statuses.selectExpr(f"dict_path AS {path}", f"status AS {status}")
@@ -113,11 +113,9 @@ def onboarding_trial_run(spark: SparkSession, data_dir: str, rows_per_file: int
     that says whether its config, its dictionaries or its files are the reason.
     """
     lake = Lake(spark, data_dir)
-    obstacles = local_table(
-        spark,
-        [(exchange.name, exchange.refusal or NO_FILES) for exchange in lake.exchanges],
-        "exchange_name string, obstacle string",
-    )
+    statuses = {config.exchange_name: NO_FILES for config in lake.configs}
+    statuses |= {name: refusal.status for name, refusal in lake.exchanges.refusals.items()}
+    obstacles = local_table(spark, [*statuses.items()], "exchange_name string, obstacle string")
     verdicts = (
         decode(first_rows(lake.selected_records(TEXT, CSV), rows_per_file), lake.protocols)
         .groupBy("exchange_name", F.coalesce("fault", F.lit("VALID")).alias("verdict"))

@@ -23,6 +23,11 @@ def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:
     return collected
 
 
+def broadcast_within_limit(rows: DataFrame, size: int) -> DataFrame:
+    """Mark ``rows`` of at most ``size`` bytes for broadcast if they fit, and else for a shuffle."""
+    return F.broadcast(rows) if size <= MAX_BROADCAST_BYTES else rows.hint("merge")
+
+
 def local_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
     """A DataFrame of a few local rows that starts no Python worker when it is read."""
     struct = StructType.fromDDL(schema)
@@ -33,17 +38,7 @@ def lookup_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> Dat
     """Local rows as the small side of a join: broadcast if they fit, shuffled if not."""
     struct = StructType.fromDDL(schema)
     data = _arrow_table(rows, struct)
-    return _broadcast_within_limit(spark.createDataFrame(data, struct), data.nbytes)
-
-
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Measure ``rows``, best cached, and mark them for broadcast if they fit."""
-    size = rows.selectExpr("sum(octet_length(to_json(struct(*))))").collect()[0][0]
-    return _broadcast_within_limit(rows, size or 0)
-
-
-def _broadcast_within_limit(rows: DataFrame, size: int) -> DataFrame:
-    return F.broadcast(rows) if size <= MAX_BROADCAST_BYTES else rows.hint("merge")
+    return broadcast_within_limit(spark.createDataFrame(data, struct), data.nbytes)
 
 
 def _arrow_table(rows: Sequence[tuple], struct: StructType) -> pa.Table:

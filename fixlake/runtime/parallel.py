@@ -8,6 +8,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 MAX_CONCURRENT_JOBS = 8
+SMALL_SCAN_BYTES_PER_CORE = 4 * 1024 * 1024
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -22,7 +23,10 @@ def concurrently(
         return [future.result() for future in futures]
 
 
-def spread(scan: DataFrame, *keys: str) -> DataFrame:
-    """Deal out a scan that has fewer splits than there are cores. Larger ones are not shuffled."""
+def spread(scan: DataFrame, size: int, *keys: str) -> DataFrame:
+    """Deal out a scan of ``size`` bytes that is too small to be split among all cores.
+
+    Larger scans are left as they are, so this never shuffles more than a few megabytes per core.
+    """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores, *keys)
+    return scan.repartition(cores, *keys) if size < cores * SMALL_SCAN_BYTES_PER_CORE else scan

@@ -1,19 +1,22 @@
 """Intermediate results that outlive the loss of an executor."""
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import NamedTuple
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from fixlake.runtime.bounds import broadcast_within_limit
 from fixlake.runtime.storage import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_root_lock = threading.Lock()
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that the cluster names for checkpoints.
@@ -21,13 +24,13 @@ def shared_root(spark: SparkSession) -> str:
     Only a single-machine session may leave it unset, and then gets a temporary one.
     """
     context = spark.sparkContext
-    root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if root:
-        return root.rstrip("/")
-    if not context.master.startswith("local"):
-        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="fixlake-"))
-    return context.getCheckpointDir()
+    with _root_lock:
+        if root := spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir():
+            return root.rstrip("/")
+        if not context.master.startswith("local"):
+            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="fixlake-"))
+        return context.getCheckpointDir()
 
 
 def new_folder(spark: SparkSession, purpose: str) -> Location:
@@ -61,21 +64,28 @@ class Scratch:
 
         The rows that meet the condition ``counting`` are counted on the way.
         """
-        written = Observation()
-        counted = rows.observe(written, F.count_if(F.expr(counting)).alias("size"))
+        seen = Observation()
+        counted = rows.observe(seen, F.count_if(F.expr(counting)).alias("size"))
         stored = _written(counted, f"{self._folder}/{uuid.uuid4().hex}", *partition_columns)
-        return Staged(stored, written.get["size"])
+        return Staged(stored, seen.get["size"])
+
+    def stage_lookup(self, rows: DataFrame) -> Staged:
+        """Stage the small side of a join. It is measured on the way, and broadcast if it fits."""
+        seen = Observation()
+        size = F.expr("coalesce(sum(octet_length(to_json(struct(*)))), 0) AS bytes")
+        stored, count = self.stage(rows.observe(seen, size))
+        return Staged(broadcast_within_limit(stored, seen.get["bytes"]), count)
 
 
 def keep(rows: DataFrame, purpose: str) -> DataFrame:
     """Write a result to a new shared folder, where it stays for the caller to read."""
-    return _written(rows, f"{new_folder(rows.sparkSession, purpose)}/rows")
+    return _written(rows, f"{shared_root(rows.sparkSession)}/{purpose}-{uuid.uuid4().hex}")
 
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` for several actions. Lineage stays, so lost blocks are computed again."""
-    rows.persist(StorageLevel.MEMORY_AND_DISK_DESER)
+    rows.persist()
     try:
         yield rows
     finally:

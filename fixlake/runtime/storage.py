@@ -10,6 +10,11 @@ def as_glob(pattern: str) -> str:
     return re.sub(r"[\[\]{}\\]", r"\\\g<0>", pattern)
 
 
+def as_literal_glob(path: str) -> str:
+    """A Hadoop glob that matches nothing but ``path``."""
+    return re.sub(r"[\[\]{}\\*?]", r"\\\g<0>", path)
+
+
 class Location:
     """A fully qualified Hadoop path and the file system that it lies on."""
 
@@ -25,6 +30,14 @@ class Location:
         """The absolute path with neither scheme nor host."""
         return self.path.toUri().getPath()
 
+    def size(self) -> int:
+        """The bytes in the file, or in all files below the folder."""
+        return self.file_system.getContentSummary(self.path).getLength()
+
+    def is_file(self) -> bool:
+        """Whether the path names an existing file."""
+        return self.file_system.isFile(self.path)
+
     def is_folder(self) -> bool:
         """Whether the path names an existing folder."""
         return self.file_system.isDirectory(self.path)

@@ -1,8 +1,7 @@
 """Empty tables for rehearsing a job without touching the configured ones."""
 
-import re
+import hashlib
 import uuid
-from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +10,7 @@ from fixlake.functions.sql import literal
 from fixlake.runtime.scratch import new_folder
 from fixlake.sinks.outcomes import OutcomeTables
 from fixlake.sinks.tables import Table
-from fixlake.sources.exchanges import Exchange
+from fixlake.sources.configs import ExchangeConfig
 
 
 class Sandbox:
@@ -34,19 +33,12 @@ class Sandbox:
             self.table("fix_quarantine", *partition_columns),
         )
 
-    def redirect(self, exchanges: Sequence[Exchange]) -> list[Exchange]:
-        """The exchanges with a pair of sandbox tables each in place of the configured pair."""
-
-        def redirected(number: int, exchange: Exchange) -> Exchange:
-            stem = f"{self.schema}.{re.sub('[^a-z0-9]', '_', exchange.name.lower())}_{number}"
-            config = replace(
-                exchange.config,
-                target_table=f"{stem}_fix_messages",
-                quarantine_table=f"{stem}_fix_quarantine",
-            )
-            return replace(exchange, config=config)
-
-        return [redirected(number, exchange) for number, exchange in enumerate(exchanges)]
+    def redirect(self, config: ExchangeConfig) -> ExchangeConfig:
+        """An exchange's config with a pair of sandbox tables in place of the configured pair."""
+        stem = f"{self.schema}.x{hashlib.sha256(config.exchange_name.encode()).hexdigest()[:16]}"
+        return replace(
+            config, target_table=f"{stem}_fix_messages", quarantine_table=f"{stem}_fix_quarantine"
+        )
 
 
 class Outage(RuntimeError):

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from fixlake.functions.sql import literal, switch
+from fixlake.functions.text import without_byte_order_mark
 from fixlake.operators.decode import with_intact_flag
 from fixlake.sources.configs import ExchangeConfig
 
@@ -17,13 +18,12 @@ def archived_lines(blobs: DataFrame, configs: Sequence[ExchangeConfig]) -> DataF
     the bytes without changing them.
     """
     encodings = {config.exchange_name: literal(config.encoding) for config in configs}
-    unmarked = "IF(startswith(file_bytes, X'EFBBBF'), substr(file_bytes, 4), file_bytes)"
     all_lines = r"split(regexp_replace(content, r'(?:\r\n|[\r\n])\z', ''), r'\r\n|[\r\n]')"
     lines = (
         blobs.selectExpr(
             "file_path",
             f"{switch('exchange_name', encodings, literal('UTF-8'))} AS encoding",
-            f"decode({unmarked}, 'ISO-8859-1') AS content",
+            f"decode({without_byte_order_mark('file_bytes')}, 'ISO-8859-1') AS content",
         )
         .where("content != ''")
         .selectExpr("file_path", "encoding", f"posexplode({all_lines}) AS (line_index, latin_line)")

@@ -1,109 +1,99 @@
 """Configs together with their dictionaries: which exchanges can be loaded, and how."""
 
-from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
-from functools import reduce
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from fixlake.dictionary.model import Dictionary, DictionaryError, parse_dictionary
-from fixlake.dictionary.protocol import Protocol
-from fixlake.functions.sql import is_in
-from fixlake.runtime.bounds import MAX_BROADCAST_BYTES, TooLarge, local_table
-from fixlake.runtime.storage import Location, as_glob
+from fixlake.dictionary.protocols import DictionaryFile, Protocols, store_dictionaries
+from fixlake.dictionary.revisions import REVISION_SUFFIX
+from fixlake.runtime.bounds import local_table, lookup_table
+from fixlake.runtime.storage import Location, as_literal_glob
 from fixlake.sources.configs import ExchangeConfig
 
 BAD_CONFIG = "BAD_CONFIG"
 BAD_DICTIONARY = "BAD_DICTIONARY"
 NO_FILES = "NO_FILES"
-REVISION_SUFFIX = ".next"
 
 
-@dataclass(frozen=True)
-class Exchange:
-    """A configured exchange. It is *live* if it has a ``protocol``, and has a ``refusal`` if not.
+class Refusal(NamedTuple):
+    """Why an exchange cannot be loaded."""
 
-    ``revised`` is the protocol with each dictionary replaced by its revision, if any has one.
-    """
+    status: str
+    detail: str
 
-    config: ExchangeConfig
-    protocol: Protocol | None = None
-    revised: Protocol | None = None
-    refusal: str | None = None
-    detail: str | None = None
 
-    @property
-    def name(self) -> str:
-        """The name that the exchange's rows are tagged with."""
-        return self.config.exchange_name
+@dataclass(frozen=True)
+class Exchanges:
+    """Checked configs. An exchange is *live* unless it has a refusal.
 
+    Attributes:
+        protocols: the dictionaries of the live exchanges.
+        revised: the same with each dictionary replaced by its revision, if it has one that loads.
+    """
 
-def protocols_of(exchanges: Iterable[Exchange]) -> dict[str, Protocol]:
-    """The protocols of the live exchanges by name."""
-    return {exchange.name: exchange.protocol for exchange in exchanges if exchange.protocol}
+    configs: Sequence[ExchangeConfig]
+    refusals: Mapping[str, Refusal]
+    protocols: Protocols
+    revised: Protocols
 
+    @property
+    def live(self) -> list[ExchangeConfig]:
+        """The configs of the live exchanges."""
+        return [config for config in self.configs if config.exchange_name not in self.refusals]
 
-def revised_protocols_of(exchanges: Iterable[Exchange]) -> dict[str, Protocol]:
-    """The protocols of the live exchanges as they would be with all revisions rolled out."""
-    return {each.name: each.revised or each.protocol for each in exchanges if each.protocol}
+    def adjusted(self, change: Callable[[ExchangeConfig], ExchangeConfig]) -> "Exchanges":
+        """The same exchanges with other sources or targets."""
+        return replace(self, configs=[change(config) for config in self.configs])
 
 
 def load_exchanges(
     spark: SparkSession,
     configs: Sequence[ExchangeConfig],
     dictionary_files: DataFrame | None = None,
-) -> list[Exchange]:
+) -> Exchanges:
     """Check each config and load its dictionaries, from a table if given and else from files."""
-    paths = {
-        path + suffix
-        for config in configs
-        if config.complete
-        for path in config.dictionary_paths
-        for suffix in ("", REVISION_SUFFIX)
-    }
+    paths = {path for config in configs if config.complete for path in config.dictionary_paths}
+    paths |= {path + REVISION_SUFFIX for path in paths}
     if dictionary_files is None:
         dictionary_files = read_dictionary_files(spark, paths)
-    loaded, errors = _load_dictionaries(dictionary_files.where(is_in("dict_path", sorted(paths))))
-    return [_exchange(config, loaded, errors) for config in configs]
+    stored, found = store_dictionaries(dictionary_files, paths)
+    files = {path: DictionaryFile(path, "NOT_FOUND", "the file is missing or empty") for path in paths}
+    files |= found
+
+    def revision_of(file: DictionaryFile) -> DictionaryFile:
+        revision = files[file.dict_path + REVISION_SUFFIX]
+        return revision if revision.loads else file
+
+    refusals = {c.exchange_name: refusal for c in configs if (refusal := _refusal(c, files))}
+    current = {
+        config.exchange_name: tuple(files[path] for path in config.dictionary_paths)
+        for config in configs
+        if config.exchange_name not in refusals
+    }
+    revised = {name: tuple(map(revision_of, used)) for name, used in current.items()}
+    return Exchanges(configs, refusals, Protocols(stored, current), Protocols(stored, revised))
 
 
 def read_dictionary_files(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
-    """The ``file_bytes`` of each ``dict_path`` that exists."""
-    files = [
-        spark.read.format("binaryFile").load(as_glob(path)).select(F.lit(path), "content")
-        for path in paths
-        if Location(spark, as_glob(path)).matches_anything()
-    ]
-    none = local_table(spark, [], "dict_path string, file_bytes binary")
-    return reduce(lambda found, more: found.union(more), files, none)
-
-
-def _load_dictionaries(files: DataFrame) -> tuple[dict[str, Dictionary], dict[str, str]]:
-    """The dictionaries in use go to every task, so their size is checked before they are read."""
-    size = files.selectExpr("sum(octet_length(file_bytes))").collect()[0][0] or 0
-    if size > MAX_BROADCAST_BYTES:
-        raise TooLarge(f"the dictionaries take {size} bytes; load fewer exchanges at a time")
-    loaded, errors = {}, {}
-    for path, content in files.select("dict_path", "file_bytes").collect():
-        try:
-            loaded[path] = parse_dictionary(content)
-        except DictionaryError as error:
-            errors[path] = str(error)
-    return loaded, errors
-
-
-def _exchange(
-    config: ExchangeConfig, loaded: dict[str, Dictionary], errors: dict[str, str]
-) -> Exchange:
+    """The ``file_bytes`` of each ``dict_path`` that names a file."""
+    locations = {path: Location(spark, path) for path in paths}
+    present = [(path, str(location)) for path, location in locations.items() if location.is_file()]
+    if not present:
+        return local_table(spark, [], "dict_path string, file_bytes binary")
+    return (
+        spark.read.format("binaryFile")
+        .load(sorted({as_literal_glob(location) for _, location in present}))
+        .join(lookup_table(spark, present, "dict_path string, path string"), "path")
+        .selectExpr("dict_path", "content AS file_bytes")
+    )
+
+
+def _refusal(config: ExchangeConfig, files: Mapping[str, DictionaryFile]) -> Refusal | None:
     if not config.complete:
-        detail = "the config must set its dictionaries, its source path and both tables"
-        return Exchange(config, refusal=BAD_CONFIG, detail=detail)
-    for path in config.dictionary_paths:
-        if path not in loaded:
-            detail = f"{path}: {errors.get(path, 'the file is missing or empty')}"
-            return Exchange(config, refusal=BAD_DICTIONARY, detail=detail)
-    current = [loaded[path] for path in config.dictionary_paths]
-    revisions = [loaded.get(path + REVISION_SUFFIX) for path in config.dictionary_paths]
-    revised = Protocol(*(new or old for new, old in zip(revisions, current)))
-    return Exchange(config, Protocol(*current), revised if any(revisions) else None)
+        return Refusal(BAD_CONFIG, "the config must set dictionaries, source path and both tables")
+    for file in (files[path] for path in config.dictionary_paths):
+        if not file.loads:
+            return Refusal(BAD_DICTIONARY, f"{file.dict_path}: {file.status}: {file.detail}")
+    return None

@@ -5,28 +5,30 @@ from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fixlake.dictionary.protocol import Protocols
-from fixlake.functions.sql import is_in
+from fixlake.dictionary.protocols import Protocols
 from fixlake.operators.numbering import number_by_line_id
 from fixlake.runtime.parallel import spread
+from fixlake.runtime.storage import Location
 from fixlake.sources import lines
 from fixlake.sources.configs import CSV, TEXT, ExchangeConfig, collect_configs
-from fixlake.sources.exchanges import Exchange, load_exchanges, protocols_of
+from fixlake.sources.exchanges import Exchanges, load_exchanges
 from fixlake.sources.requests import PARAMETER_SCHEMA
 
 LINE_SCHEMA = """
     line_id bigint, exchange_name string, file_path string, landed_at timestamp_ntz,
     line_text string"""
 LINE_TABLES = {TEXT: "log_lines", CSV: "csv_lines"}
+RECORD_KEY = ["exchange_name", "file_name", "row_num"]
 
-_RECORD_KEY = "exchange_name string, file_name string, row_num bigint"
+_RECORD_KEY_SCHEMA = "exchange_name string, file_name string, row_num bigint"
 SCHEMAS = {
     "log_lines": LINE_SCHEMA,
     "csv_lines": LINE_SCHEMA,
     "log_blobs": "file_path string, exchange_name string, file_bytes binary",
-    "stored_messages": f"{_RECORD_KEY}, json_data string, parsed_at timestamp_ntz",
+    "stored_messages": f"{_RECORD_KEY_SCHEMA}, json_data string, parsed_at timestamp_ntz",
     "stored_quarantine": f"""
-        {_RECORD_KEY}, fix_message string, quarantined_at timestamp_ntz, review_cause string""",
+        {_RECORD_KEY_SCHEMA}, fix_message string, quarantined_at timestamp_ntz,
+        review_cause string""",
     "run_requests": f"request_id bigint, requested_at timestamp_ntz, {PARAMETER_SCHEMA}",
     "exchange_configs": "exchange_name string, config_json string",
     "dictionary_files": "dict_path string, file_bytes binary",
@@ -42,7 +44,11 @@ class Lake:
 
     def table(self, name: str) -> DataFrame:
         """One of the tables in :data:`SCHEMAS`."""
-        return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self._data_dir}/{name}.parquet")
+        return self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
+
+    def spread_table(self, name: str, *keys: str) -> DataFrame:
+        """A table that keeps all cores busy however small it is, for costly work on each row."""
+        return spread(self.table(name), Location(self.spark, self._path(name)).size(), *keys)
 
     @cached_property
     def configs(self) -> list[ExchangeConfig]:
@@ -50,22 +56,22 @@ class Lake:
         return collect_configs(self.table("exchange_configs"))
 
     @cached_property
-    def exchanges(self) -> list[Exchange]:
+    def exchanges(self) -> Exchanges:
         """All configured exchanges with their dictionaries checked and loaded."""
         return load_exchanges(self.spark, self.configs, self.table("dictionary_files"))
 
     @property
     def protocols(self) -> Protocols:
-        """The protocols of the live exchanges."""
-        return protocols_of(self.exchanges)
+        """The dictionaries of the live exchanges."""
+        return self.exchanges.protocols
 
     def stored_messages(self) -> DataFrame:
-        """The parsed messages of earlier loads, ready for costly work on each row."""
-        return spread(self.table("stored_messages"), "file_name", "row_num")
+        """The parsed messages of earlier loads."""
+        return self.spread_table("stored_messages", *RECORD_KEY)
 
     def stored_quarantine(self) -> DataFrame:
-        """The quarantined messages of earlier loads, ready for costly work on each row."""
-        return spread(self.table("stored_quarantine"), "file_name", "row_num")
+        """The quarantined messages of earlier loads."""
+        return self.spread_table("stored_quarantine", *RECORD_KEY)
 
     def landed_lines(self) -> DataFrame:
         """The lines of all landed files, text and CSV."""
@@ -73,28 +79,35 @@ class Lake:
 
     def records(self, *formats: str) -> DataFrame:
         """All records of the given formats, without row numbers."""
-        return self._records(formats, lambda rows, _: spread(rows, "line_id"))
+        return self._records(formats, self._lines)
 
     def live_records(self, *formats: str) -> DataFrame:
         """The records of live exchanges, whether or not their files are selected."""
-        return self.records(*formats).where(is_in("exchange_name", self.protocols))
+        return self.records(*formats).where(self.protocols.covers())
 
     def selected_records(self, *formats: str) -> DataFrame:
         """The records of the files that the configs select, without row numbers."""
         return self._records(
-            formats, lambda rows, kind: lines.selected(spread(rows, "line_id"), self.exchanges, kind)
+            formats, lambda kind: lines.selected(self._lines(kind), self.exchanges, kind)
         )
 
     def records_to_load(self, *formats: str) -> DataFrame:
         """The records of the selected files with their row numbers."""
-        chosen = self._records(formats, lambda rows, kind: lines.selected(rows, self.exchanges, kind))
-        return number_by_line_id(chosen)
 
-    def _records(
-        self, formats: Sequence[str], prepare: Callable[[DataFrame, str], DataFrame]
-    ) -> DataFrame:
-        def of_format(kind: str) -> DataFrame:
-            rows = prepare(self.table(LINE_TABLES[kind]), kind)
-            return lines.csv_records(rows, self.configs) if kind == CSV else lines.log_records(rows)
+        def chosen(kind: str) -> DataFrame:
+            return lines.selected(self.table(LINE_TABLES[kind]), self.exchanges, kind)
+
+        return number_by_line_id(self._records(formats, chosen))
+
+    def _path(self, name: str) -> str:
+        return f"{self._data_dir}/{name}.parquet"
+
+    def _lines(self, source_format: str) -> DataFrame:
+        return self.spread_table(LINE_TABLES[source_format], "line_id")
 
-        return reduce(lambda first, second: first.unionByName(second), map(of_format, formats))
+    def _records(self, formats: Sequence[str], read: Callable[[str], DataFrame]) -> DataFrame:
+        parts = [
+            lines.csv_records(read(kind), self.configs) if kind == CSV else lines.log_records(read(kind))
+            for kind in formats
+        ]
+        return reduce(lambda first, second: first.unionByName(second), parts)

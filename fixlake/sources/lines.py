@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from fixlake.functions import text
 from fixlake.functions.sql import is_in, literal, switch
 from fixlake.sources.configs import DEFAULT_CSV_COLUMN, ExchangeConfig
-from fixlake.sources.exchanges import Exchange
+from fixlake.sources.exchanges import Exchanges
 
 _FILE_NAME = f"{text.file_name('file_path')} AS file_name"
 
@@ -58,22 +58,24 @@ def pattern_status(config: ExchangeConfig) -> str:
         ELSE 'SELECTED' END"""
 
 
-def selection_status(exchanges: Sequence[Exchange], source_format: str) -> str:
+def selection_status(exchanges: Exchanges, source_format: str) -> str:
     """The expression for whether a file of the given format is SELECTED for loading, or why not."""
 
-    def status(exchange: Exchange) -> str:
-        if exchange.refusal:
+    def status(config: ExchangeConfig) -> str:
+        if config.exchange_name in exchanges.refusals:
             return "'NOT_LIVE'"
-        if exchange.config.source_format != source_format:
+        if config.source_format != source_format:
             return "'WRONG_FORMAT'"
-        return pattern_status(exchange.config)
+        return pattern_status(config)
 
-    return switch("exchange_name", {each.name: status(each) for each in exchanges}, "'NO_CONFIG'")
+    statuses = {config.exchange_name: status(config) for config in exchanges.configs}
+    return switch("exchange_name", statuses, "'NO_CONFIG'")
 
 
-def selected(lines: DataFrame, exchanges: Sequence[Exchange], source_format: str) -> DataFrame:
+def selected(lines: DataFrame, exchanges: Exchanges, source_format: str) -> DataFrame:
     """The lines of the files that the exchanges' configs select."""
-    readers = [e for e in exchanges if e.protocol and e.config.source_format == source_format]
-    return lines.where(is_in("exchange_name", [exchange.name for exchange in readers])).where(
-        f"{selection_status(readers, source_format)} = 'SELECTED'"
+    readers = [config for config in exchanges.live if config.source_format == source_format]
+    statuses = {config.exchange_name: pattern_status(config) for config in readers}
+    return lines.where(is_in("exchange_name", statuses)).where(
+        f"{switch('exchange_name', statuses)} = 'SELECTED'"
     )

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fixlake.functions.content import JSON
-from fixlake.operators.decode import decode
-from fixlake.operators.numbering import numbered_by_split
+from fixlake.dictionary.protocols import Protocols
+from fixlake.operators.decode import decode_to_json
+from fixlake.operators.numbering import number_by_split
 from fixlake.runtime.scratch import Scratch
 from fixlake.sinks.outcomes import OutcomeTables
-from fixlake.sources.exchanges import Exchange, protocols_of
+from fixlake.sources.configs import ExchangeConfig
 from fixlake.sources.files import stream_files
 from fixlake.streaming.runner import StreamOptions, start_batches
 
@@ -20,7 +20,8 @@ _RECORD = ["file_path", "row_num"]
 
 def start_ingest(
     spark: SparkSession,
-    exchange: Exchange,
+    config: ExchangeConfig,
+    protocols: Protocols,
     options: StreamOptions,
     tables: OutcomeTables | None = None,
     max_bytes_per_batch: int | None = None,
@@ -31,30 +32,32 @@ def start_ingest(
     restarted without the others. The rows of a batch share a run id that is the same on every
     attempt, by which a replayed batch finds what it has written already.
     """
-    if exchange.refusal:
-        raise ValueError(f"{exchange.name}: {exchange.detail}")
-    tables = tables or OutcomeTables.of(spark, exchange.config)
+    name = config.exchange_name
+    if name not in protocols.exchange_names:
+        raise ValueError(f"{name} is not live: its config or its dictionaries were refused")
+    tables = tables or OutcomeTables.of(spark, config)
     tables.prepare()
-    stream_id = hashlib.sha256(exchange.name.encode()).hexdigest()[:16]
+    stream_id = hashlib.sha256(name.encode()).hexdigest()[:16]
     may_be_replay = True
 
-    def write_batch(decoded: DataFrame, batch_id: int) -> None:
+    def write_batch(records: DataFrame, batch_id: int) -> None:
         nonlocal may_be_replay
         run_id = f"stream-{stream_id}-{batch_id}"
-        with numbered_by_split(decoded) as numbered:
-            append = _append_missing if may_be_replay else OutcomeTables.append
-            append(tables, numbered, run_id)
+        with Scratch(spark) as scratch:
+            decoded = number_by_split(decode_to_json(records, protocols.only([name])), scratch)
+            if may_be_replay:
+                decoded = _not_yet_written(decoded, tables, run_id, scratch)
+            tables.append(decoded, run_id)
         # Spark replays only the first batch after a start.
         may_be_replay = False
 
-    records = stream_files(spark, exchange.config, max_bytes_per_batch)
-    return start_batches(decode(records, protocols_of([exchange]), JSON), write_batch, options)
+    return start_batches(stream_files(spark, config, max_bytes_per_batch), write_batch, options)
 
 
-def _append_missing(tables: OutcomeTables, decoded: DataFrame, run_id: str) -> None:
+def _not_yet_written(
+    decoded: DataFrame, tables: OutcomeTables, run_id: str, scratch: Scratch
+) -> DataFrame:
     written = tables.read().where(F.col("run_id") == run_id).select(_RECORD)
     if written.isEmpty():
-        tables.append(decoded, run_id)
-        return
-    with Scratch(decoded.sparkSession) as scratch:
-        tables.append(decoded.join(scratch.stage(written).rows, _RECORD, "anti"), run_id)
+        return decoded
+    return decoded.join(scratch.stage(written).rows, _RECORD, "anti")

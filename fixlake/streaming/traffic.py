@@ -1,7 +1,5 @@
 """Monitors of message traffic. Each takes a stream of log lines and keeps one table current."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -14,7 +12,7 @@ from fixlake.operators.latest import least_per_key
 from fixlake.runtime.scratch import Scratch, cached
 from fixlake.sinks.tables import Table
 from fixlake.sources.configs import TEXT
-from fixlake.sources.exchanges import Exchange, protocols_of
+from fixlake.sources.exchanges import Exchanges
 from fixlake.sources.lines import log_records, selected
 from fixlake.streaming.runner import StreamOptions, start_batches
 
@@ -49,7 +47,7 @@ def start_message_rates(lines: DataFrame, table_name: str, options: StreamOption
 
 
 def start_quarantine_alerts(
-    lines: DataFrame, exchanges: Sequence[Exchange], table_name: str, options: StreamOptions
+    lines: DataFrame, exchanges: Exchanges, table_name: str, options: StreamOptions
 ) -> StreamingQuery:
     """Flag the sliding days in which more than a tenth of an exchange's records were invalid.
 
@@ -57,7 +55,7 @@ def start_quarantine_alerts(
     """
     tallies = ", ".join(f"struct(-count_if(fault = '{f}') AS rank, '{f}' AS name)" for f in FAULTS)
     windows = (
-        decode(log_records(selected(lines, exchanges, TEXT)), protocols_of(exchanges))
+        decode(log_records(selected(lines, exchanges, TEXT)), exchanges.protocols)
         .groupBy("exchange_name", F.window("landed_at", "24 hours", "6 hours"))
         .agg(
             F.count("*").alias("total"),
