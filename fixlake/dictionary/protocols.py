@@ -1,13 +1,16 @@
 """What each exchange speaks: a single dictionary, or a transport and an application one."""
 
 from collections.abc import Iterable, Mapping
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
+from functools import cached_property
+from threading import Lock
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fixlake.dictionary.files import OK, expanded_files
+from fixlake.dictionary.rules import type_rules
 from fixlake.functions.sql import is_in, literal, switch
 from fixlake.runtime.bounds import broadcast_within_limit, lookup_table
 from fixlake.runtime.scratch import keep
@@ -63,6 +66,7 @@ class Protocols:
 
     stored: DataFrame
     files: Mapping[str, tuple[DictionaryFile, ...]]
+    _lock: Lock = field(default_factory=Lock, repr=False)
 
     @property
     def exchange_names(self) -> list[str]:
@@ -135,6 +139,11 @@ class Protocols:
             )
         )
 
+    def rules(self) -> DataFrame:
+        """What messages are checked against, per exchange and type. It is worked out only once."""
+        with self._lock:
+            return self._stored_rules
+
     def member_fields(self) -> DataFrame:
         """One row per exchange, message type and distinct tag, described by its first place.
 
@@ -173,3 +182,7 @@ class Protocols:
             .where("array_position(codes.code, listed.code) = place + 1")
             .selectExpr("exchange_name", "layer", "tag", "listed.code AS value", "listed.description")
         )
+
+    @cached_property
+    def _stored_rules(self) -> DataFrame:
+        return keep(type_rules(self.message_types(), *TYPE_KEY), "rules")

@@ -7,7 +7,6 @@ from 1, and all else is read from arrays by place.
 
 from pyspark.sql import DataFrame
 
-from fixlake.dictionary.protocols import TYPE_KEY, Protocols
 from fixlake.functions.documents import json_escaped
 from fixlake.functions.sql import is_in, matches
 from fixlake.functions.values import FORMS
@@ -17,6 +16,7 @@ from fixlake.operators.columns import compute_once
 # A group goes by the tags that lead to it, such as "552/453/". ``within`` names the group around a
 # member, and ``counts`` the group whose count field it is.
 _SLOTS = """transform(members, (member, at) -> struct(
+    at + 1 AS place,
     member.field.tag,
     size(member.groups) AS depth,
     concat_ws('/', member.groups.tag, '') AS within,
@@ -27,8 +27,8 @@ _INNERMOST_FIRST = """array_sort(member_slots, (a, b) ->
     2 * (b.depth - a.depth) + int(a.counts IS NULL) - int(b.counts IS NULL))"""
 
 
-def type_rules(protocols: Protocols) -> DataFrame:
-    """One row per exchange and message type, with the columns that the content checks read.
+def type_rules(types: DataFrame, *key: str) -> DataFrame:
+    """Turn the ``members`` of each message type into the columns that the content checks read.
 
     * ``member_tags``: the tags of all members, joined by commas;
     * ``member_names``, ``member_keys``: each one's name, plain and as the start of a JSON pair;
@@ -40,7 +40,7 @@ def type_rules(protocols: Protocols) -> DataFrame:
     # No message has tag 0, so it stands in for one that no message could spell.
     spelled = f"transform(members.field.tag, tag -> IF({matches('tag', TAG_PATTERN)}, tag, '0'))"
     indexed = compute_once(
-        protocols.message_types().select(*TYPE_KEY, "members"),
+        types.select(*key, "members"),
         member_tags=f"array_join({spelled}, ',')",
         member_slots=_SLOTS,
     )
@@ -50,14 +50,14 @@ def type_rules(protocols: Protocols) -> DataFrame:
         f"WHEN {is_in('fix_type', form.fix_types)} THEN {number}"
         for number, form in enumerate(FORMS, start=1)
     )
-    key = f"""concat('"', {json_escaped("name")}, '":')"""
+    json_key = f"""concat('"', {json_escaped("name")}, '":')"""
     required = "filter(members, member -> member.required).field.tag"
     grouped = "filter(member_slots, slot -> slot.depth > 0 OR slot.counts IS NOT NULL).tag"
     return compute_once(indexed, shared=f"filter(member_slots, slot -> {differs}).tag").selectExpr(
-        *TYPE_KEY,
+        *key,
         "member_tags",
         "members.field.name AS member_names",
-        f"transform(members.field.name, name -> {key}) AS member_keys",
+        f"transform(members.field.name, name -> {json_key}) AS member_keys",
         f"transform(members.field.fix_type, fix_type -> CASE {forms} END) AS member_forms",
         "member_slots",
         f"{_places(required)} AS required_places",

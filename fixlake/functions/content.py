@@ -80,14 +80,26 @@ def group_fields() -> str:
 
 
 def _slots() -> str:
-    """Nearly every tag has one slot. A contested one takes the innermost that is open to it."""
-    usual = "element_at(member_slots, place)"
-    fits = f"slot.tag = {usual}.tag AND {_may_follow('slot', 'try_element_at(taken, -1)')}"
-    return f"""CASE
-        WHEN NOT arrays_overlap(places, group_places) OR array_contains(places, 0) THEN NULL
-        WHEN size(contested_slots) = 0 THEN transform(places, place -> {usual})
-        ELSE aggregate(places, slice(member_slots, 1, 0), (taken, place) -> array_append(
-            taken, coalesce(get(filter(contested_slots, slot -> {fits}), 0), {usual}))) END"""
+    settled = f"IF(size(contested_slots) = 0, places, {_settled_places()})"
+    return f"""IF(
+        arrays_overlap(places, group_places) AND NOT array_contains(places, 0),
+        transform({settled}, place -> element_at(member_slots, place)),
+        NULL)"""
+
+
+def _settled_places() -> str:
+    """A tag with several places takes the innermost that is open to it after the field before.
+
+    The places taken are gathered in a text, which grows far more cheaply than an array.
+    """
+    previous = "get(member_slots, try_cast(substring_index(taken, ',', -1) AS INT) - 1)"
+    fits = f"slot.tag = element_at(member_slots, place).tag AND {_may_follow('slot', previous)}"
+    choice = f"coalesce(get(filter(contested_slots, slot -> {fits}), 0).place, place)"
+    return f"""aggregate(
+        places,
+        '',
+        (taken, place) -> concat(taken, ',', {choice}),
+        taken -> CAST(split(substr(taken, 2), ',') AS array<int>))"""
 
 
 def _may_follow(slot: str, previous: str) -> str:

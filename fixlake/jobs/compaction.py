@@ -8,8 +8,7 @@ from fixlake.operators.columns import with_documents
 from fixlake.operators.latest import greatest_per_key
 from fixlake.runtime.session import adjusted
 from fixlake.sinks.tables import Table
-
-_RECORD_KEY = ["exchange_name", "file_name", "row_num"]
+from fixlake.sources.lake import RECORD_KEY
 
 # Spark sizes the writing tasks by shuffled bytes. The VARIANT is added after the shuffle and about
 # doubles a row, so 96 MB there make files of 128 to 256 MB.
@@ -29,11 +28,11 @@ def compact_messages(messages: DataFrame, target: Table) -> None:
         raise ValueError(f"{target.name} exists already")
     kept = greatest_per_key(
         messages.drop("copies", "document"),
-        _RECORD_KEY,
+        RECORD_KEY,
         ["parsed_at", "json_data"],
         F.count("*").alias("copies"),
     )
     with adjusted(messages.sparkSession, _FILE_SIZING):
         target.append(with_documents(kept.hint("rebalance", *target.partition_columns)))
-    if lost := messages.select(_RECORD_KEY).join(target.read(), _RECORD_KEY, "anti").first():
+    if lost := messages.select(RECORD_KEY).join(target.read(), RECORD_KEY, "anti").first():
         raise CountMismatch(f"{target.name} lacks the record {tuple(lost)}")

@@ -12,9 +12,9 @@ from pyspark.sql.types import StructType
 
 from fixlake.dictionary.protocols import Protocols
 from fixlake.functions.sql import literal, percent
-from fixlake.jobs.resume import FILE, resume_load
+from fixlake.jobs.resume import resume_load
 from fixlake.runtime.scratch import Scratch
-from fixlake.sinks.outcomes import PARSED, QUARANTINED, OutcomeTables
+from fixlake.sinks.outcomes import FILE, PARSED, QUARANTINED, OutcomeTables
 from fixlake.sinks.tables import Table
 
 RUN_LOG_SCHEMA = """
@@ -56,12 +56,12 @@ def catch_up(
         .where(F.col("run_date") <= until)
     )
     with Scratch(records.sparkSession) as scratch:
-        new_files, count = scratch.stage_lookup(due.join(run_log.read(), FILE, "anti"))
-        if not count:
+        unlogged = due.join(run_log.read(), FILE, "anti")
+        new = scratch.stage_lookup(unlogged, "string(date(min(landed_at))) AS since")
+        if not new.size:
             return 0
-        ((since,),) = new_files.selectExpr("date(min(landed_at))").collect()
+        since, runs = date.fromisoformat(new.facts["since"]), new.rows.select(*FILE, "run_date")
         recent = f"landed_at >= TIMESTAMP_NTZ '{since}'"
-        runs = new_files.select(*FILE, "run_date")
         resume_load(records.where(recent).join(runs, FILE, "semi"), protocols, tables, since)
         run_log.append(
             tables.read()
@@ -73,7 +73,7 @@ def catch_up(
             )
             .join(runs, FILE)
         )
-        return count
+        return new.size
 
 
 def run_history(run_log: Table) -> DataFrame:

@@ -5,8 +5,7 @@ from pyspark.sql import DataFrame
 from fixlake.functions.times import epoch_micros, from_epoch_micros
 from fixlake.operators.columns import with_documents
 from fixlake.sinks.outcomes import OutcomeTables, with_stored_names
-
-_RECORD_KEY = ["exchange_name", "file_name", "row_num"]
+from fixlake.sources.lake import RECORD_KEY
 
 
 def import_exports(messages: DataFrame, quarantine: DataFrame, tables: OutcomeTables) -> None:
@@ -21,14 +20,17 @@ def import_exports(messages: DataFrame, quarantine: DataFrame, tables: OutcomeTa
     tables.quarantine.append(stored(quarantine, "quarantined_at"))
 
 
-def export_tables(tables: OutcomeTables, data_dir: str) -> None:
-    """Append both tables to ``stored_messages`` and ``stored_quarantine`` under ``data_dir``."""
+def exported_messages(tables: OutcomeTables) -> DataFrame:
+    """The parsed table in the form of a lake's ``stored_messages``."""
+    return tables.read_parsed().selectExpr(*RECORD_KEY, "json_data", _in_utc("parsed_at"))
+
+
+def exported_quarantine(tables: OutcomeTables) -> DataFrame:
+    """The quarantine table in the form of a lake's ``stored_quarantine``."""
+    rows = tables.read_quarantine()
+    label = "review_cause" if "review_cause" in rows.columns else "string(NULL) AS review_cause"
+    return rows.selectExpr(*RECORD_KEY, "fix_message", _in_utc("quarantined_at"), label)
 
-    def export(rows: DataFrame, content: str, load_time: str, name: str) -> None:
-        utc = f"{from_epoch_micros(f'unix_micros({load_time})')} AS {load_time}"
-        labels = [column for column in rows.columns if column == "review_cause"]
-        flat = rows.selectExpr(*_RECORD_KEY, content, utc, *labels)
-        flat.write.mode("append").parquet(f"{data_dir}/{name}.parquet")
 
-    export(tables.read_parsed(), "json_data", "parsed_at", "stored_messages")
-    export(tables.read_quarantine(), "fix_message", "quarantined_at", "stored_quarantine")
+def _in_utc(load_time: str) -> str:
+    return f"{from_epoch_micros(f'unix_micros({load_time})')} AS {load_time}"

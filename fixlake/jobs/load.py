@@ -7,6 +7,7 @@ ways of running again without doubling rows.
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,19 +17,23 @@ from fixlake.jobs.report import FAILED, LOADED, LoadReport
 from fixlake.operators.decode import decode_to_json
 from fixlake.operators.numbering import number_by_split
 from fixlake.runtime.parallel import concurrently
-from fixlake.runtime.scratch import Scratch
+from fixlake.runtime.scratch import Scratch, Staged
+from fixlake.runtime.session import adjusted
 from fixlake.runtime.storage import Location
 from fixlake.sinks.outcomes import PARSED, QUARANTINED, OutcomeTables, new_run_id
 from fixlake.sources.configs import ExchangeConfig
 from fixlake.sources.exchanges import NO_FILES, Exchanges, load_exchanges
-from fixlake.sources.files import has_landing_folder, read_files
+from fixlake.sources.files import as_sent, has_landing_folder, read_files
 from fixlake.sources.requests import VERSION_LABEL_ERRORS, RunRequest
 
 logger = logging.getLogger(__name__)
 
+# A shuffled megabyte takes about a second to decode, so Spark should not merge tasks up to that.
+_DECODE_TASK_SIZING = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k"}
+
 
 class LoadRefused(ValueError):
-    """The parameters or the dictionaries rule a run out. No data has been read."""
+    """The parameters or the dictionaries rule a run out. Nothing has been written."""
 
 
 class CountMismatch(RuntimeError):
@@ -57,16 +62,15 @@ def load_files(spark: SparkSession, config: ExchangeConfig, protocols: Protocols
     """Load the landed files of a live exchange: one scan, one decode and no shuffle of messages."""
     if not has_landing_folder(spark, config):
         return LoadReport(config.exchange_name, NO_FILES)
-    decoded = decode_to_json(read_files(spark, config), protocols.only([config.exchange_name]))
+    decoded = decode_to_json(read_files(spark, [config]), protocols, as_sent([config]))
     with Scratch(spark) as scratch:
         return _write_and_check(number_by_split(decoded, scratch), config)
 
 
 def load_all_files(spark: SparkSession, exchanges: Exchanges) -> list[LoadReport]:
     """Load the landed files of every exchange into its own tables."""
-    return for_each_exchange(
-        spark, exchanges, lambda config: load_files(spark, config, exchanges.protocols)
-    )
+    job = partial(load_files, spark, protocols=exchanges.protocols)
+    return for_each_exchange(spark, exchanges, job)
 
 
 def load_records(records: DataFrame, exchanges: Exchanges) -> list[LoadReport]:
@@ -76,7 +80,7 @@ def load_records(records: DataFrame, exchanges: Exchanges) -> list[LoadReport]:
     """
     spark = records.sparkSession
     with Scratch(spark) as scratch:
-        decoded = scratch.stage(decode_to_json(records, exchanges.protocols), "exchange_name").rows
+        decoded = stage_decoded(records, exchanges.protocols, scratch, "exchange_name").rows
 
         def write(config: ExchangeConfig) -> LoadReport:
             own = decoded.where(F.col("exchange_name") == config.exchange_name)
@@ -88,9 +92,17 @@ def load_records(records: DataFrame, exchanges: Exchanges) -> list[LoadReport]:
 def load_shared(records: DataFrame, protocols: Protocols, tables: OutcomeTables) -> int:
     """Append numbered records of many exchanges to one pair of tables; return their number."""
     with Scratch(records.sparkSession) as scratch:
-        decoded, count = scratch.stage(decode_to_json(records, protocols))
-        tables.append(decoded, new_run_id())
-        return count
+        decoded = stage_decoded(records, protocols, scratch)
+        tables.append(decoded.rows, new_run_id())
+        return decoded.size
+
+
+def stage_decoded(
+    records: DataFrame, protocols: Protocols, scratch: Scratch, *partitioned_by: str
+) -> Staged:
+    """Decode records once, for the two table writes to share."""
+    with adjusted(records.sparkSession, _DECODE_TASK_SIZING):
+        return scratch.stage(decode_to_json(records, protocols), partitioned_by=partitioned_by)
 
 
 def for_each_exchange(
@@ -152,6 +164,8 @@ def _write_and_check(decoded: DataFrame, config: ExchangeConfig) -> LoadReport:
     tables, run_id = OutcomeTables.of(decoded.sparkSession, config), new_run_id()
     if config.write_mode == "overwrite":
         tables.prepare()
+        if not tables.read().where(F.col("exchange_name") != name).isEmpty():
+            raise LoadRefused(f"{name}: overwriting would remove the rows of other exchanges")
         tables.truncate()
     tables.append(decoded, run_id)
     (counts,) = (

@@ -2,74 +2,89 @@
 
 In both, the delivery that landed last wins, ties going to the greatest path. The order of runs
 therefore does not matter, and a run that failed half-way is repaired by running it again.
+
+A delivery holds the rows from 1 to its length. So the lengths alone say which of its rows later
+deliveries have superseded, and the merge is planned on one row per file. No message is shuffled
+for it, and none is decoded unless it is stored.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fixlake.dictionary.protocols import Protocols
-from fixlake.operators.decode import decode_to_json
-from fixlake.operators.latest import greatest_per_key
+from fixlake.jobs.load import stage_decoded
 from fixlake.runtime.scratch import Scratch
-from fixlake.sinks.outcomes import OutcomeTables, new_run_id
+from fixlake.sinks.outcomes import FILE, OutcomeTables, new_run_id
 
-_FILE_NAME = ["exchange_name", "file_name"]
-_MERGE_KEY = [*_FILE_NAME, "row_num"]
-_PRECEDENCE = ["landed_at", "file_path"]
+_ALL_ROWS = 2**63 - 1
 
 
 def merge_records(records: DataFrame, protocols: Protocols, tables: OutcomeTables) -> int:
     """Insert or update one row per exchange, file name and row number; return how many changed.
 
-    A key whose message turns valid or invalid moves to the other table. Only the winners are
-    decoded. With tables partitioned by ``exchange`` and ``landedDate``, only the days on which the
-    replaced deliveries landed are rewritten.
+    ``records`` are the numbered records of whole files. A key whose message turns valid or invalid
+    moves to the other table, and rows beyond the end of a shorter redelivery stay. With tables
+    partitioned by ``landedDate``, only the days on which superseded rows landed are rewritten.
     """
-    tables.prepare()
-    with Scratch(records.sparkSession) as scratch:
-        names = scratch.stage_lookup(records.select(_FILE_NAME).distinct()).rows
-        delivery = F.struct(_PRECEDENCE)
-        # A key has one stored row, or two if an earlier run failed between its two tables.
-        stored = (
-            tables.read()
-            .join(names, _FILE_NAME, "semi")
-            .groupBy(_MERGE_KEY)
-            .agg(F.min(delivery).alias("oldest"), F.max(delivery).alias("newest"))
-        )
-        supersedes = (delivery >= F.col("newest")) & (delivery > F.col("oldest"))
-        winners = (
-            greatest_per_key(records, _MERGE_KEY, _PRECEDENCE)
-            .join(stored, _MERGE_KEY, "left")
-            .where(F.col("newest").isNull() | supersedes)
-        )
-        decoded, changed = scratch.stage(decode_to_json(winners, protocols))
-        if changed:
-            days = "array_distinct(array(date(oldest.landed_at), date(newest.landed_at)))"
-            updated = decoded.where("newest IS NOT NULL")
-            stale = updated.selectExpr(*_MERGE_KEY, f"explode({days}) AS landed_date")
-            tables.replace(stale, decoded, new_run_id())
-        return changed
+    return _load_deliveries(records, protocols, tables, reach=F.col("last_row"))
 
 
 def reload_files(records: DataFrame, protocols: Protocols, tables: OutcomeTables) -> int:
-    """Let each delivery replace all rows stored under its name; return how many files were taken.
+    """Let each delivery replace all rows stored under its name; return how many rows it stored.
 
     With tables partitioned by ``fileName``, no other file's rows are rewritten.
     """
+    return _load_deliveries(records, protocols, tables, reach=F.lit(_ALL_ROWS))
+
+
+def _load_deliveries(
+    records: DataFrame, protocols: Protocols, tables: OutcomeTables, reach: Column
+) -> int:
+    """``reach`` is the last row number that a delivery takes away from earlier ones."""
     tables.prepare()
     with Scratch(records.sparkSession) as scratch:
-        arriving = _latest_deliveries(records, "delivery")
-        stored = _latest_deliveries(tables.read(), "stored")
-        current = arriving.join(stored, _FILE_NAME, "left")
-        winners, count = scratch.stage_lookup(current.where("stored IS NULL OR delivery >= stored"))
-        if count:
-            paths = winners.select("exchange_name", "delivery.file_path")
-            stale = winners.where("stored IS NOT NULL").select(_FILE_NAME)
-            decoded = decode_to_json(records.join(paths, paths.columns, "semi"), protocols)
-            tables.replace(stale, scratch.stage(decoded).rows, new_run_id())
-        return count
-
-
-def _latest_deliveries(rows: DataFrame, name: str) -> DataFrame:
-    files = rows.select(*_FILE_NAME, *_PRECEDENCE).distinct()
-    return files.groupBy(_FILE_NAME).agg(F.max(F.struct(_PRECEDENCE)).alias(name))
+        changes = _changes(_deliveries(records, tables.read()), reach)
+        plan = scratch.stage_lookup(changes, "bool_or(loading) loading", "bool_or(losing) losing")
+        decoded = None
+        if plan.facts["loading"]:
+            wanted = plan.rows.where("loading").select(*FILE, "superseded")
+            winners = records.join(wanted, FILE).where("row_num > superseded")
+            decoded = stage_decoded(winners, protocols, scratch)
+        if plan.facts["losing"]:
+            tables.delete_first_rows(plan.rows.where("losing"))
+        if decoded is None:
+            return 0
+        tables.append(decoded.rows, new_run_id())
+        return decoded.size
+
+
+def _deliveries(records: DataFrame, stored: DataFrame) -> DataFrame:
+    """One row per file that arrives or has rows in the tables, of which only the keys are read."""
+    delivery = [*FILE, "file_name", "landed_at"]
+    rows = stored.select(*delivery, "row_num").union(records.select(*delivery, F.lit(None)))
+    return rows.groupBy(delivery).agg(
+        F.expr("count(*) > count(row_num) AS arriving"),
+        F.expr("count(row_num) AS stored_rows"),
+        F.expr("min(row_num) AS first_stored"),
+        F.expr("greatest(max(row_num), count(*) - count(row_num)) AS last_row"),
+    )
+
+
+def _changes(deliveries: DataFrame, reach: Column) -> DataFrame:
+    """The deliveries that are ``loading`` rows, or ``losing`` stored ones up to ``last_stale``.
+
+    One that a failed run left incomplete loses all its rows and is loaded afresh.
+    """
+    later = (
+        Window.partitionBy("exchange_name", "file_name")
+        .orderBy(F.desc("landed_at"), F.desc("file_path"))
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    complete = "first_stored - 1 <= superseded AND stored_rows = last_row - first_stored + 1"
+    return (
+        deliveries.withColumn("superseded", F.coalesce(F.max(reach).over(later), F.lit(0)))
+        .selectExpr("*", f"arriving AND superseded < last_row AND ({complete}) IS NOT TRUE loading")
+        .selectExpr("*", "IF(loading, last_row, superseded) AS last_stale")
+        .selectExpr("*", "(first_stored <= last_stale) IS TRUE AS losing")
+        .where("loading OR losing")
+    )

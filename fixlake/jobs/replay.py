@@ -9,18 +9,18 @@ from fixlake.operators.decode import decode_to_json
 from fixlake.operators.latest import greatest_per_key
 from fixlake.runtime.scratch import keep
 from fixlake.sinks.outcomes import OutcomeTables, new_run_id, parsed_rows, with_stored_names
+from fixlake.sources.lake import RECORD_KEY
 
 _FILE_NAME = ["exchange_name", "file_name"]
-_RECORD_KEY = [*_FILE_NAME, "row_num"]
 
 
 def replay_quarantine(tables: OutcomeTables, protocols: Protocols) -> DataFrame:
     """Repair delimiters, decode again, and move what is now valid to the parsed table.
 
     Returns one row per record key with its ``outcome``: ALREADY_PARSED, NOT_LIVE, RECOVERED or
-    KEPT. The quarantine table, which must be partitioned, keeps one row with the original text
-    for each NOT_LIVE or KEPT key. The parsed table is written first, so after a failure the next
-    replay finds the recovered keys already parsed and only clears them from quarantine.
+    KEPT. The quarantine table keeps one row with the original text for each NOT_LIVE or KEPT key.
+    The parsed table is written first, so after a failure the next replay finds the recovered keys
+    already parsed and only clears them from quarantine.
     """
     tables.prepare()
     quarantined = tables.read_quarantine()
@@ -29,23 +29,22 @@ def replay_quarantine(tables: OutcomeTables, protocols: Protocols) -> DataFrame:
     staying = judged.where("outcome IN ('NOT_LIVE', 'KEPT')").withColumn(
         "fix_message", F.col("original")
     )
-    tables.quarantine.replace(
-        with_stored_names(judged.select("exchange_name").distinct()),
-        with_stored_names(staying.select(quarantined.columns)),
-    )
-    return judged.select(*_RECORD_KEY, "fix_message", "outcome", "fault")
+    remaining = with_stored_names(staying.select(quarantined.columns))
+    everywhere = tables.quarantine.partitions_of(tables.quarantine.read())
+    tables.quarantine.rewrite(everywhere, lambda _: tables.quarantine.well_sized(remaining))
+    return judged.select(*RECORD_KEY, "fix_message", "outcome", "fault")
 
 
 def _judge(quarantined: DataFrame, parsed: DataFrame, protocols: Protocols) -> DataFrame:
     latest = greatest_per_key(
-        quarantined.drop("fault", "detail"), _RECORD_KEY, ["quarantined_at", "fix_message"]
+        quarantined.drop("fault", "detail"), RECORD_KEY, ["quarantined_at", "fix_message"]
     )
     parsed_keys = (
         parsed.join(quarantined.select(_FILE_NAME).distinct(), _FILE_NAME, "semi")
-        .selectExpr(*_RECORD_KEY, "TRUE AS already_parsed")
+        .selectExpr(*RECORD_KEY, "TRUE AS already_parsed")
         .distinct()
     )
-    repaired = latest.join(parsed_keys, _RECORD_KEY, "left").withColumns(
+    repaired = latest.join(parsed_keys, RECORD_KEY, "left").withColumns(
         {"original": F.col("fix_message"), "fix_message": F.expr(restore_delimiters("fix_message"))}
     )
     outcome = f"""CASE

@@ -11,6 +11,7 @@ from fixlake.runtime.parallel import concurrently
 from fixlake.sinks.outcomes import OutcomeTables
 
 LOADED = "LOADED"
+UPDATED = "UPDATED"
 FAILED = "FAILED"
 SAMPLE_SIZE = 5
 

@@ -6,13 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fixlake.dictionary.protocols import Protocols
-from fixlake.jobs.load import CountMismatch
-from fixlake.operators.decode import decode_to_json
+from fixlake.jobs.load import CountMismatch, stage_decoded
 from fixlake.runtime.scratch import Scratch
-from fixlake.sinks.outcomes import OutcomeTables, new_run_id
-
-FILE = ["exchange_name", "file_path"]
-RECORD = [*FILE, "row_num"]
+from fixlake.sinks.outcomes import FILE, RECORD, OutcomeTables, new_run_id
 
 
 def resume_load(
@@ -31,24 +27,25 @@ def resume_load(
 
     tables.prepare()
     with Scratch(records.sparkSession) as scratch:
-        expected = records.groupBy(FILE).agg(F.count("*").alias("records"))
-        short = _with_stored_counts(expected, stored()).where("stored < records")
-        unfinished, count = scratch.stage_lookup(short)
-        if not count:
+        counts = _counts(records.select(*FILE, F.lit(1).alias("records")), stored())
+        unfinished = scratch.stage_lookup(counts.where("stored < records"), "sum(stored) AS stored")
+        if not unfinished.size:
             return 0
-        missing = records.join(unfinished, FILE, "semi")
-        begun = unfinished.where("stored > 0").select(FILE)
-        if not begun.isEmpty():
-            present = stored().join(begun, FILE, "semi")
-            missing = missing.join(present, RECORD, "anti")
-        decoded, added = scratch.stage(decode_to_json(missing, protocols))
-        tables.append(decoded, new_run_id())
-        wrong = _with_stored_counts(unfinished.drop("stored"), stored()).where("stored != records")
-        if file := wrong.first():
+        missing = records.join(unfinished.rows, FILE, "semi")
+        if unfinished.facts["stored"]:
+            missing = missing.join(stored().join(unfinished.rows, FILE, "semi"), RECORD, "anti")
+        decoded = stage_decoded(missing, protocols, scratch)
+        tables.append(decoded.rows, new_run_id())
+        counts = _counts(unfinished.rows.drop("stored"), stored())
+        if file := counts.where("stored != records").first():
             raise CountMismatch(f"{file.file_path}: {file.records} records but {file.stored} rows")
-        return added
+        return decoded.size
 
 
-def _with_stored_counts(files: DataFrame, stored: DataFrame) -> DataFrame:
-    counts = stored.groupBy(FILE).agg(F.count("*").alias("stored"))
-    return files.join(counts, FILE, "left").fillna({"stored": 0})
+def _counts(expected: DataFrame, stored: DataFrame) -> DataFrame:
+    """Per file the sum of the expected ``records``, null if none are, and the ``stored`` rows."""
+    return (
+        expected.unionByName(stored.select(FILE), allowMissingColumns=True)
+        .groupBy(FILE)
+        .agg(F.sum("records").alias("records"), F.expr("count_if(records IS NULL) AS stored"))
+    )

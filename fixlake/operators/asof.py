@@ -1,4 +1,4 @@
-"""An as-of join with a time limit that copes with very busy keys."""
+"""An as-of match with a time limit that copes with very busy keys."""
 
 from collections.abc import Sequence
 
@@ -6,34 +6,28 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def join_latest_within(
-    probes: DataFrame, events: DataFrame, key: Sequence[str], reach: int
-) -> DataFrame:
-    """Add to each probe the ``match`` of the latest event at most ``reach`` before it, or null.
+def latest_within(moments: DataFrame, key: Sequence[str], reach: int) -> DataFrame:
+    """For each distinct probe, the ``match`` of the latest event at most ``reach`` before it.
 
-    Both sides have the non-null ``key`` columns and an integer time ``at``; both ends of the reach
-    count. Among events of one time the greatest ``match`` wins. Negated times give the earliest
-    event after the probe instead.
+    ``moments`` has the ``key`` columns, an integer time ``at``, and a ``match``, which is null for
+    a probe and set for an event. Both ends of the reach count. Among events of one time the
+    greatest match wins. Negated times give the earliest event after the probe instead.
 
     No probe is ever paired with more than one event. Time is cut into slices as long as the reach,
     each event is also shown to the next slice, and rows of one instant are merged before the
     shuffle. A window therefore spans one slice of one key, with one row per distinct instant.
     """
     own_slice = f"(at - pmod(at, {reach})) DIV {reach}"
-    asked = probes.selectExpr(*key, "at", f"{own_slice} AS slice", "TRUE AS asked")
-    shown = events.selectExpr(
-        *key, "at", "match", f"explode(array({own_slice}, {own_slice} + 1)) AS slice"
-    )
+    slices = f"sequence({own_slice}, {own_slice} + int(match IS NOT NULL))"
     instants = (
-        asked.unionByName(shown, allowMissingColumns=True)
+        moments.selectExpr(*key, "at", "match", f"explode_outer({slices}) AS slice")
         .groupBy(*key, "slice", "at")
-        .agg(F.max("match").alias("match"), F.bool_or("asked").alias("asked"))
+        .agg(F.max("match").alias("event"), F.bool_or(F.isnull("match")).alias("probed"))
     )
     so_far = Window.partitionBy(*key, "slice").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
-    event = F.expr("IF(match IS NULL, NULL, struct(at, match))")
-    answers = (
-        instants.withColumn("latest", F.last(event, ignorenulls=True).over(so_far))
-        .where(f"asked AND at - latest.at <= {reach}")
-        .select(*key, "at", "latest.match")
+    timed_event = F.expr("IF(event IS NULL, NULL, struct(at, event))")
+    return (
+        instants.withColumn("latest", F.last(timed_event, ignorenulls=True).over(so_far))
+        .where("probed")
+        .selectExpr(*key, "at", f"IF(at - latest.at <= {reach}, latest.event, NULL) AS match")
     )
-    return probes.join(answers, [*key, "at"], "left")

@@ -22,15 +22,14 @@ def trace_roots(links: DataFrame, scope: Sequence[str]) -> DataFrame:
     """
     with Scratch(links.sparkSession) as scratch:
         nodes = scratch.stage(links).rows
-        walks, unfinished = scratch.stage(_first_steps(nodes, scope), counting=_UNFINISHED)
-        finished = walks.where(f"NOT {_UNFINISHED}")
-        before = None
-        while unfinished and unfinished != before:
-            before, going = unfinished, walks.where(_UNFINISHED)
-            advanced = _advance(going, going.unionByName(finished), scope)
-            walks, unfinished = scratch.stage(advanced, counting=_UNFINISHED)
-            finished = finished.unionByName(walks.where(f"NOT {_UNFINISHED}"))
-        loops = walks.where(_UNFINISHED).selectExpr(*scope, "node", "'LOOP' AS status")
+        counted = f"count_if({_UNFINISHED}) AS unfinished"
+        walks = scratch.stage(_first_steps(nodes, scope), counted)
+        finished, before = walks.rows.where(f"NOT {_UNFINISHED}"), None
+        while walks.facts["unfinished"] not in (0, before):
+            going, before = walks.rows.where(_UNFINISHED), walks.facts["unfinished"]
+            walks = scratch.stage(_advance(going, going.unionByName(finished), scope), counted)
+            finished = finished.unionByName(walks.rows.where(f"NOT {_UNFINISHED}"))
+        loops = walks.rows.where(_UNFINISHED).selectExpr(*scope, "node", "'LOOP' AS status")
         return keep(finished.unionByName(loops, allowMissingColumns=True), "chains")
 
 

@@ -1,6 +1,7 @@
 """Adding costly columns so that each is computed once per row."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame
 
@@ -9,6 +10,11 @@ from fixlake.functions.sql import is_in
 from fixlake.functions.values import Form
 
 
+def union_all(parts: Iterable[DataFrame]) -> DataFrame:
+    """The rows of one or more DataFrames that have the same columns."""
+    return reduce(lambda first, second: first.unionByName(second), parts)
+
+
 def unpack_once(rows: DataFrame, struct: str) -> DataFrame:
     """Add the fields of a struct expression as columns.
 

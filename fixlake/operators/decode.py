@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fixlake.dictionary.protocols import TYPE_KEY, Protocols
-from fixlake.dictionary.rules import type_rules
 from fixlake.functions import content, wire
 from fixlake.functions.checksum import framed_checksum
 from fixlake.functions.sql import code_of, detail_of, is_in
@@ -30,11 +29,10 @@ FAULTS = (
 )
 
 
-def with_checksum(records: DataFrame) -> DataFrame:
-    """Add the ``actual_checksum`` of each ``fix_message``; null if it is not framed."""
-    covered = F.expr(wire.covered_size("fix_message"))
-    summed = records.withColumn("summed", framed_checksum("fix_message", covered))
-    return compute_once(summed, actual_checksum="summed").drop("summed")
+def with_checksum(records: DataFrame, message: str = "fix_message") -> DataFrame:
+    """Add the ``actual_checksum`` of each message; null if it is not framed."""
+    checksum = framed_checksum(F.expr(message), F.expr(wire.covered_size(message)))
+    return compute_once(records.withColumn("sum", checksum), actual_checksum="sum").drop("sum")
 
 
 def with_intact_flag(records: DataFrame) -> DataFrame:
@@ -61,17 +59,20 @@ def intact_of_type(records: DataFrame, *msg_types: str) -> DataFrame:
     return intact(records.where(is_in(wire.msg_type("fix_message"), msg_types)))
 
 
-def decode(records: DataFrame, protocols: Protocols, **renderings: str) -> DataFrame:
+def decode(
+    records: DataFrame, protocols: Protocols, as_sent: str = "fix_message", **renderings: str
+) -> DataFrame:
     """Judge each ``fix_message`` under the dictionaries of its ``exchange_name``.
 
     Adds ``fault`` and ``detail``, both null for a valid message, and ``msg_type``, null unless the
     frame is sound. Renderings from :mod:`fixlake.functions.content` become columns too, null for
     an invalid message. No record is dropped: without dictionaries every message type is unknown.
+    ``as_sent`` is the message in the bytes of its sender, if those were not UTF-8.
     """
     version = protocols.expected_version()
     framed = compute_once(
-        with_checksum(records),
-        frame_problem=wire.frame_problem("fix_message", "actual_checksum", version),
+        with_checksum(records, as_sent),
+        frame_problem=wire.frame_problem(as_sent, "actual_checksum", version),
     ).selectExpr("*", f"IF(frame_problem IS NULL, {wire.msg_type('fix_message')}, NULL) msg_type")
     problem = "coalesce(frame_problem, problem)"
     return check_content(framed, protocols, **renderings).selectExpr(
@@ -81,9 +82,11 @@ def decode(records: DataFrame, protocols: Protocols, **renderings: str) -> DataF
     )
 
 
-def decode_to_json(records: DataFrame, protocols: Protocols) -> DataFrame:
+def decode_to_json(
+    records: DataFrame, protocols: Protocols, as_sent: str = "fix_message"
+) -> DataFrame:
     """Like :func:`decode`, with the JSON form of each valid message in ``json_data``."""
-    return decode(records, protocols, json_data=content.json_form("fix_message"))
+    return decode(records, protocols, as_sent, json_data=content.json_form("fix_message"))
 
 
 def valid(records: DataFrame, protocols: Protocols, **renderings: str) -> DataFrame:
@@ -93,7 +96,7 @@ def valid(records: DataFrame, protocols: Protocols, **renderings: str) -> DataFr
 
 def check_content(messages: DataFrame, protocols: Protocols, **renderings: str) -> DataFrame:
     """Add the first ``problem`` with the content of each framed message, and its renderings."""
-    rules = protocols.lookup(type_rules(protocols))
+    rules = protocols.lookup(protocols.rules())
     examined = unpack_once(
         messages.join(rules, TYPE_KEY, "left").selectExpr("*", "member_tags IS NOT NULL AS defined"),
         f"IF(defined, {content.examine('fix_message', **renderings)}, NULL)",

@@ -31,18 +31,19 @@ def number_by_line_id(records: DataFrame, block_bits: int = BLOCK_BITS) -> DataF
     )
 
 
-def number_by_split(records: DataFrame, scratch: Scratch) -> DataFrame:
+def number_by_split(records: DataFrame, scratch: Scratch, across_files: bool = False) -> DataFrame:
     """Add ``row_num`` to records that are still in the order of the file scan, without a shuffle.
 
     A piece is one split of the scan, named by ``split_start``. The records are staged with their
-    positions, so the files are read once and no later failure can change a number.
+    positions, so the files are read once and no later failure can change a number. With
+    ``across_files`` the numbers run on from one file to the next, which makes them line ids.
     """
-    piece = ["file_path", "split_start"]
+    piece = [*(name for name in FILE_KEY if name in records.columns), "split_start"]
     scanned = scratch.stage(records.withColumn("position", F.monotonically_increasing_id())).rows
     splits = scanned.groupBy(piece).agg(
         F.count("*").alias("count"), F.min("position").alias("first_position")
     )
-    shift = _rows_before(piece) - F.col("first_position") + 1
+    shift = _rows_before(piece, across_files) - F.col("first_position") + 1
     shifts = scratch.stage_lookup(splits.select(*piece, shift.alias("shift"))).rows
     return scanned.join(shifts, piece, "left").selectExpr(
         "* EXCEPT (split_start, position, shift)", "position + shift AS row_num"
@@ -55,6 +56,7 @@ def first_rows(records: DataFrame, count: int) -> DataFrame:
     return records.withColumn("row_num", F.row_number().over(in_file)).where(f"row_num <= {count}")
 
 
-def _rows_before(piece: list[str]) -> Column:
+def _rows_before(piece: list[str], across_files: bool = False) -> Column:
     *file, order = piece
-    return F.sum("count").over(Window.partitionBy(file).orderBy(order)) - F.col("count")
+    earlier = Window.orderBy(piece) if across_files else Window.partitionBy(file).orderBy(order)
+    return F.sum("count").over(earlier) - F.col("count")

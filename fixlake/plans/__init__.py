@@ -2,3 +2,19 @@
 
 ``data_dir`` is a folder with the tables that :mod:`fixlake.sources.lake` describes.
 """
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+
+def find_queries() -> dict[str, Callable]:
+    """All queries of this package by name."""
+    modules = (importlib.import_module(f"{__name__}.{m.name}") for m in pkgutil.iter_modules(__path__))
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+    }

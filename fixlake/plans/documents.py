@@ -6,9 +6,7 @@ from pyspark.sql import functions as F
 from fixlake.functions.documents import entries_at, may_hold, string_at, without_strings
 from fixlake.functions.values import DECIMAL, INTEGER, TIMESTAMP
 from fixlake.operators.columns import documents_of_type, read_members, with_documents
-from fixlake.sources.lake import Lake
-
-_RECORD_KEY = ["exchange_name", "file_name", "row_num"]
+from fixlake.sources.lake import RECORD_KEY, Lake
 
 # The path of every leaf of ``shape``, which has one level opened in each step. It cannot lie deeper
 # than it has opening brackets, and a step with nothing left to open costs nothing.
@@ -91,14 +89,14 @@ def variant_party_activity(spark: SparkSession, data_dir: str) -> DataFrame:
         Lake(spark, data_dir)
         .table("stored_messages")
         .where(may_hold("json_data", ["PartyID"]))
-        .select(*_RECORD_KEY, "json_data")
+        .select(*RECORD_KEY, "json_data")
         .distinct()
     )
     holders = f"array_prepend({entries_at('document', 'NoSides')}, document)"
     entries = f"flatten(transform({holders}, holder -> {entries_at('holder', 'NoPartyIDs')}))"
     parties = read_members(
         read_members(with_documents(distinct), symbol="Symbol").selectExpr(
-            *_RECORD_KEY, "symbol", f"explode({entries}) AS document"
+            *RECORD_KEY, "symbol", f"explode({entries}) AS document"
         ),
         party_id="PartyID",
         party_role=("PartyRole", INTEGER),

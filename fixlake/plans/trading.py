@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from fixlake.functions.documents import entries_at, string_at
 from fixlake.functions.times import MICROS_PER_SECOND, epoch_micros
 from fixlake.functions.values import DECIMAL, TIMESTAMP
-from fixlake.operators.asof import join_latest_within
+from fixlake.operators.asof import latest_within
 from fixlake.operators.chains import trace_roots
 from fixlake.operators.columns import compute_once, documents_of_type, read_members
 from fixlake.operators.latest import greatest_per_key, least_per_key
@@ -60,10 +60,11 @@ def account_positions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fills_against_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fill with the best bid and offer of the latest snapshot in the minute before it."""
-    messages = Lake(spark, data_dir).stored_messages()
+    key, messages = ["exchange_name", "symbol"], Lake(spark, data_dir).stored_messages()
     fills = _fills(messages).withColumn("at", F.expr(epoch_micros("transact_time")))
-    reach = QUOTE_LIFETIME_SECONDS * MICROS_PER_SECOND
-    return join_latest_within(fills, _quotes(messages), ["exchange_name", "symbol"], reach).select(
+    moments = fills.select(*key, "at").unionByName(_quotes(messages), allowMissingColumns=True)
+    quoted = latest_within(moments, key, QUOTE_LIFETIME_SECONDS * MICROS_PER_SECOND)
+    return fills.join(quoted, [*key, "at"], "left").select(
         "exchange_name", "exec_id", "symbol", "transact_time", "last_px", "match.*"
     )
 

@@ -3,9 +3,10 @@
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from typing import NamedTuple
+from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -40,11 +41,17 @@ def new_folder(spark: SparkSession, purpose: str) -> Location:
     return folder
 
 
-class Staged(NamedTuple):
-    """Rows as read back from scratch space, and how many of them were counted."""
+@dataclass(frozen=True)
+class Staged:
+    """Rows as read back from scratch space, and the aggregates that were taken on the way."""
 
     rows: DataFrame
-    size: int
+    facts: dict[str, Any]
+
+    @property
+    def size(self) -> int:
+        """The number of rows."""
+        return self.facts["size"]
 
 
 class Scratch:
@@ -59,22 +66,20 @@ class Scratch:
     def __exit__(self, *_) -> None:
         self._folder.file_system.delete(self._folder.path, True)
 
-    def stage(self, rows: DataFrame, *partition_columns: str, counting: str = "TRUE") -> Staged:
+    def stage(self, rows: DataFrame, *facts: str, partitioned_by: Sequence[str] = ()) -> Staged:
         """Write ``rows`` out, so that they no longer depend on the tables they came from.
 
-        The rows that meet the condition ``counting`` are counted on the way.
+        ``facts`` are named aggregates, such as ``min(landed_at) AS since``; they cost no extra job.
         """
         seen = Observation()
-        counted = rows.observe(seen, F.count_if(F.expr(counting)).alias("size"))
-        stored = _written(counted, f"{self._folder}/{uuid.uuid4().hex}", *partition_columns)
-        return Staged(stored, seen.get["size"])
+        observed = rows.observe(seen, *map(F.expr, ("count(*) AS size", *facts)))
+        stored = _written(observed, f"{self._folder}/{uuid.uuid4().hex}", *partitioned_by)
+        return Staged(stored, seen.get)
 
-    def stage_lookup(self, rows: DataFrame) -> Staged:
+    def stage_lookup(self, rows: DataFrame, *facts: str) -> Staged:
         """Stage the small side of a join. It is measured on the way, and broadcast if it fits."""
-        seen = Observation()
-        size = F.expr("coalesce(sum(octet_length(to_json(struct(*)))), 0) AS bytes")
-        stored, count = self.stage(rows.observe(seen, size))
-        return Staged(broadcast_within_limit(stored, seen.get["bytes"]), count)
+        staged = self.stage(rows, "sum(octet_length(to_json(struct(*)))) AS bytes", *facts)
+        return Staged(broadcast_within_limit(staged.rows, staged.facts["bytes"] or 0), staged.facts)
 
 
 def keep(rows: DataFrame, purpose: str) -> DataFrame:

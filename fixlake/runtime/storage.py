@@ -1,6 +1,7 @@
 """Paths on whichever file systems the cluster is set up for."""
 
 import re
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -42,6 +43,16 @@ class Location:
         """Whether the path names an existing folder."""
         return self.file_system.isDirectory(self.path)
 
+    def read_text(self) -> str:
+        """The content of a small file."""
+        with closing(self.file_system.open(self.path)) as stream:
+            return stream.readAllBytes().decode()
+
+    def write_text(self, text: str) -> None:
+        """Make ``text`` the content of the file."""
+        with closing(self.file_system.create(self.path)) as stream:
+            stream.write(text.encode())
+
     def matches_anything(self) -> bool:
         """Whether the path, taken as a glob, names at least one file or folder."""
         return bool(self.file_system.globStatus(self.path))

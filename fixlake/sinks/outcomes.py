@@ -15,6 +15,10 @@ from fixlake.sources.configs import ExchangeConfig
 PARSED = "parsed"
 QUARANTINED = "quarantined"
 
+# What identifies a landed file, and a record in it. Redeliveries share a name but not a path.
+FILE = ["exchange_name", "file_path"]
+RECORD = [*FILE, "row_num"]
+
 _LINEAGE = "filePath string, landedAt timestamp_ntz, landedDate date, runId string"
 PARSED_SCHEMA = f"""
     fixMessage string, jsonData string, fixVariant variant, fileName string, rowNumber bigint,
@@ -56,7 +60,7 @@ class OutcomeTables:
     """Valid messages go to ``parsed`` and all others to ``quarantine``.
 
     The writing methods take numbered records that were decoded with the JSON rendering. They
-    evaluate them once for each table, so the records are best cached or staged.
+    evaluate them once for each table, so the records are best staged.
     """
 
     parsed: Table
@@ -86,11 +90,13 @@ class OutcomeTables:
         self.parsed.append(parsed_rows(decoded, run_id))
         self.quarantine.append(quarantine_rows(decoded, run_id))
 
-    def replace(self, stale: DataFrame, decoded: DataFrame, run_id: str) -> None:
-        """Remove the rows named in ``stale`` from both tables and add the records."""
-        stale = with_stored_names(stale)
-        self.parsed.replace(stale, parsed_rows(decoded, run_id))
-        self.quarantine.replace(stale, quarantine_rows(decoded, run_id))
+    def delete_first_rows(self, files: DataFrame) -> None:
+        """Remove from both tables the rows of each of the ``files`` up to number ``last_stale``."""
+        stale = with_stored_names(files.withColumn("landed_date", F.to_date("landed_at")))
+        condition = F.expr("""stored.exchange = stale.exchange AND stored.filePath = stale.filePath
+            AND stored.rowNumber <= stale.last_stale""")
+        self.parsed.delete(stale, condition)
+        self.quarantine.delete(stale, condition)
 
     def truncate(self) -> None:
         """Empty both tables."""

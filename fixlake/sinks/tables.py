@@ -1,17 +1,23 @@
-"""Appending to a catalog table and replacing rows in it, with plain Parquet."""
+"""Appending to a catalog table and rewriting some of its partitions, with plain Parquet."""
 
-from collections.abc import Sequence
+import json
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import DataFrame, Observation, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from fixlake.functions.sql import identifier, is_in, literal
 from fixlake.runtime.bounds import collect_at_most
+from fixlake.runtime.scratch import Scratch, keep
 
 MAX_PARTITIONS_PER_WRITE = 1_000_000
 
+# Each partition goes by the JSON array of its values. An unpartitioned table has one, "[]".
+Partitions = Collection[str]
+
 
 @dataclass(frozen=True)
 class Table:
@@ -33,10 +39,22 @@ class Table:
         self.spark.catalog.refreshTable(self._sql_name)
         return self.spark.table(self._sql_name)
 
-    def read_partitions_of(self, rows: DataFrame) -> DataFrame:
-        """Only the partitions that ``rows`` would go to."""
-        columns = self._stored_partition_columns()
-        return self._read_partitions(columns, _partitions_of(rows, columns))
+    def read_partitions(self, partitions: Partitions) -> DataFrame:
+        """Some partitions of the table; the files of the others are not even listed."""
+        rows = self.read().where(is_in(self._partition, partitions))
+        # Plain conditions on single columns let the catalog do most of the pruning.
+        for column, values in zip(self._partitioned_by, zip(*map(json.loads, partitions))):
+            if None not in values:
+                kind = rows.schema[column].dataType.simpleString()
+                typed = ", ".join(f"CAST({literal(value)} AS {kind})" for value in set(values))
+                rows = rows.where(f"{identifier(column)} IN ({typed})")
+        return rows
+
+    def partitions_of(self, rows: DataFrame) -> Partitions:
+        """The partitions that ``rows`` belong to."""
+        distinct = rows.select(self._partitioned_by).distinct().selectExpr(self._partition)
+        found = collect_at_most(distinct, MAX_PARTITIONS_PER_WRITE, "partitions in one write")
+        return [partition for (partition,) in found]
 
     def prepare(self, schema: StructType) -> None:
         """Create the table and its schema if absent, or add the columns that the table lacks."""
@@ -47,44 +65,94 @@ class Table:
         if added := [field for field in schema if field.name.lower() not in present]:
             self.spark.sql(f"ALTER TABLE {self._sql_name} ADD COLUMNS ({_column_list(added)})")
 
-    def append(self, rows: DataFrame) -> None:
-        """Add rows, matching columns by name. New columns widen the table; no file is rewritten."""
+    def append(self, rows: DataFrame) -> Partitions:
+        """Add rows, matching columns by name, and return the partitions that they went to.
+
+        New columns widen the table. No file is rewritten.
+        """
         self.prepare(rows.schema)
-        self._insert(rows, overwrite=False)
+        return self._insert(rows, overwrite=False)
 
     def truncate(self) -> None:
         """Remove all rows."""
         self.spark.sql(f"TRUNCATE TABLE {self._sql_name}")
 
-    def replace(self, stale: DataFrame, fresh: DataFrame) -> None:
-        """Remove the rows that agree with a row of ``stale`` in all its columns, and add ``fresh``.
+    def rewrite(self, partitions: Partitions, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the rows of some partitions by what ``change`` makes of them.
 
-        Only the partitions involved are read and rewritten. If ``stale`` lacks the partition
-        columns, finding them costs a scan of its other columns. Neither argument may change
-        between two evaluations, so costly ones are best staged or cached.
+        The new rows must stay within those partitions, and are swapped in once all tasks have
+        succeeded. Spark lets a write read its own table only in dynamic overwrite mode, so a
+        partitioned table that was created without that mode is refused rather than emptied.
         """
-        self.prepare(fresh.schema)
-        columns = self._stored_partition_columns()
-        located = stale
-        if not set(columns) <= set(stale.columns):
-            located = self.read().join(stale, stale.columns, "left_semi")
-        involved = _partitions_of(
-            located.withColumn("losing", F.lit(True))
-            .select(*columns, "losing")
-            .union(self._aligned(fresh).select(*columns, F.lit(False))),
-            columns,
-            F.bool_or("losing").alias("losing"),
-        )
-        if any(partition.losing for partition in involved):
-            survivors = self._read_partitions(columns, involved).join(stale, stale.columns, "anti")
-            self._rewrite(survivors.unionByName(self._aligned(fresh)), columns, involved)
-        elif involved:
-            self._insert(fresh.hint("rebalance", *columns), overwrite=False)
+        if not partitions:
+            return
+        changed = change(self.read_partitions(partitions))
+        if not self._partitioned_by:
+            # This overwrite deletes before it writes, so a full copy is made first, and stays.
+            self._insert(keep(changed, "table-copy"), overwrite=True)
+        elif emptied := set(partitions) - set(self._insert(changed, overwrite=True)):
+            specs = ", ".join(map(self._partition_spec, emptied))
+            self.spark.sql(f"ALTER TABLE {self._sql_name} DROP IF EXISTS {specs}")
+
+    def delete(self, stale: DataFrame, condition: Column) -> None:
+        """Remove the rows, aliased ``stored``, that meet ``condition`` with a row of ``stale``.
+
+        If ``stale`` has the partition columns, they say where to look. Otherwise finding the
+        partitions costs a scan of the columns in the condition.
+        """
+
+        def join(rows: DataFrame, how: str) -> DataFrame:
+            return rows.alias("stored").join(stale.alias("stale"), condition, how)
+
+        names_partitions = set(self._partitioned_by) <= set(stale.columns)
+        located = stale if names_partitions else join(self.read(), "semi")
+        self.rewrite(self.partitions_of(located), lambda rows: join(rows, "anti"))
+
+    def upsert(self, changes: DataFrame, key: Sequence[str], keeping: str = "TRUE") -> None:
+        """Insert or replace rows by a key that never moves between partitions.
+
+        A change that fails the condition ``keeping`` only removes its key.
+        """
+        self.prepare(changes.schema)
+        with Scratch(self.spark) as scratch:
+            staged = scratch.stage(changes).rows
+            self.replace(self.partitions_of(staged), staged.select(key), staged.where(keeping))
+
+    def replace(self, partitions: Partitions, stale: DataFrame, fresh: DataFrame) -> None:
+        """Within some partitions, exchange the rows that have a key in ``stale`` for ``fresh``."""
+
+        def exchange(rows: DataFrame) -> DataFrame:
+            survivors = rows.join(stale, stale.columns, "anti")
+            return self.well_sized(survivors.unionByName(fresh, allowMissingColumns=True))
+
+        self.rewrite(partitions, exchange)
+
+    def well_sized(self, rows: DataFrame) -> DataFrame:
+        """Arrange rows so that each partition gets few files, and a large one many writers."""
+        return rows.hint("rebalance", *self._partitioned_by)
 
     @property
     def _sql_name(self) -> str:
         return ".".join(identifier(part.strip("`")) for part in self.name.split("."))
 
+    @cached_property
+    def _partitioned_by(self) -> list[str]:
+        """The partition columns that the table really has."""
+        lines = [row[0] for row in self.spark.sql(f"DESCRIBE TABLE {self._sql_name}").collect()]
+        return lines[lines.index("# col_name") + 1 :] if "# col_name" in lines else []
+
+    @property
+    def _partition(self) -> str:
+        texts = ", ".join(f"nullif(string({identifier(c)}), '')" for c in self._partitioned_by)
+        return f"to_json(array({texts}))"
+
+    def _partition_spec(self, partition: str) -> str:
+        pairs = (
+            f"{identifier(column)} = {'NULL' if value is None else literal(value)}"
+            for column, value in zip(self._partitioned_by, json.loads(partition))
+        )
+        return f"PARTITION ({', '.join(pairs)})"
+
     def _create(self, schema: StructType) -> None:
         if namespace := self._sql_name.rpartition(".")[0]:
             self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {namespace}")
@@ -95,62 +163,20 @@ class Table:
             USING parquet OPTIONS (partitionOverwriteMode 'dynamic')
             {f"PARTITIONED BY ({columns})" if columns else ""}""")
 
-    def _stored_partition_columns(self) -> list[str]:
-        lines = [row[0] for row in self.spark.sql(f"DESCRIBE TABLE {self._sql_name}").collect()]
-        if "# col_name" not in lines:
-            raise ValueError(f"{self.name} must be partitioned for rows to be replaced in it")
-        return lines[lines.index("# col_name") + 1 :]
-
-    def _read_partitions(self, columns: Sequence[str], partitions: Sequence[Row]) -> DataFrame:
-        return self.read().where(is_in(_label(columns), [each.label for each in partitions]))
-
-    def _aligned(self, rows: DataFrame) -> DataFrame:
+    def _insert(self, rows: DataFrame, overwrite: bool) -> Partitions:
         given = {name.lower() for name in rows.columns}
-        return rows.selectExpr(
+        aligned = rows.selectExpr(
             *(
                 f"CAST({identifier(field.name) if field.name.lower() in given else 'NULL'}"
                 f" AS {field.dataType.simpleString()}) AS {identifier(field.name)}"
                 for field in self.spark.table(self._sql_name).schema
             )
         )
-
-    def _insert(self, rows: DataFrame, overwrite: bool) -> None:
-        self._aligned(rows).write.insertInto(self._sql_name, overwrite)
-
-    def _rewrite(self, rows: DataFrame, columns: Sequence[str], partitions: Sequence[Row]) -> None:
-        """Swap in the new content of some partitions once all tasks have succeeded.
-
-        ``rows`` read the table itself. Spark accepts that only in dynamic overwrite mode, so a
-        table that was created without it is refused rather than emptied.
-        """
         written = Observation()
-        labels = F.collect_set(F.expr(_label(columns))).alias("labels")
-        self._insert(rows.hint("rebalance", *columns).observe(written, labels), overwrite=True)
-        refilled = set(written.get["labels"])
-        emptied = [_partition_spec(columns, p) for p in partitions if p.label not in refilled]
-        if emptied:
-            self.spark.sql(f"ALTER TABLE {self._sql_name} DROP IF EXISTS {', '.join(emptied)}")
+        partitions = F.collect_set(F.expr(self._partition)).alias("partitions")
+        aligned.observe(written, partitions).write.insertInto(self._sql_name, overwrite)
+        return written.get["partitions"]
 
 
 def _column_list(fields: Sequence[StructField]) -> str:
     return ", ".join(f"{identifier(f.name)} {f.dataType.simpleString()}" for f in fields)
-
-
-def _texts(columns: Sequence[str]) -> str:
-    return f"array({', '.join(f'string({identifier(column)})' for column in columns)})"
-
-
-def _label(columns: Sequence[str]) -> str:
-    return f"to_json({_texts(columns)})"
-
-
-def _partitions_of(rows: DataFrame, columns: Sequence[str], *aggregates) -> list[Row]:
-    distinct = rows.groupBy(*columns).agg(
-        F.expr(_label(columns)).alias("label"), F.expr(_texts(columns)).alias("texts"), *aggregates
-    )
-    return collect_at_most(distinct, MAX_PARTITIONS_PER_WRITE, "partitions in one write")
-
-
-def _partition_spec(columns: Sequence[str], partition: Row) -> str:
-    values = ("NULL" if text is None else literal(text) for text in partition.texts)
-    return f"PARTITION ({', '.join(f'{identifier(c)} = {v}' for c, v in zip(columns, values))})"

@@ -12,6 +12,8 @@ from fixlake.runtime.bounds import collect_at_most
 
 TEXT = "text"
 CSV = "csv"
+UTF8 = "UTF-8"
+LATIN1 = "ISO-8859-1"
 DEFAULT_CSV_COLUMN = "_c11"
 MAX_EXCHANGES = 10_000
 
@@ -61,7 +63,7 @@ class ExchangeConfig:
     source_root: str = ""
     csv_fix_column: str = DEFAULT_CSV_COLUMN
     file_glob_pattern: str | None = None
-    encoding: str = "UTF-8"
+    encoding: str = UTF8
     target_table: str | None = None
     quarantine_table: str | None = None
     write_mode: str = "append"
@@ -127,7 +129,7 @@ def _config(row: Row) -> ExchangeConfig:
         source_path=row.source_path,
         csv_fix_column=row.csv_fix_column or DEFAULT_CSV_COLUMN,
         file_glob_pattern=row.file_glob_pattern,
-        encoding="ISO-8859-1" if row.encoding == "ISO-8859-1" else "UTF-8",
+        encoding=LATIN1 if row.encoding == LATIN1 else UTF8,
         target_table=qualified(row.parsed_name),
         quarantine_table=qualified(row.quarantine_name),
         write_mode="overwrite" if row.write_mode == "overwrite" else "append",

@@ -54,8 +54,7 @@ def load_exchanges(
     dictionary_files: DataFrame | None = None,
 ) -> Exchanges:
     """Check each config and load its dictionaries, from a table if given and else from files."""
-    paths = {path for config in configs if config.complete for path in config.dictionary_paths}
-    paths |= {path + REVISION_SUFFIX for path in paths}
+    paths = dictionary_paths(configs)
     if dictionary_files is None:
         dictionary_files = read_dictionary_files(spark, paths)
     stored, found = store_dictionaries(dictionary_files, paths)
@@ -76,6 +75,12 @@ def load_exchanges(
     return Exchanges(configs, refusals, Protocols(stored, current), Protocols(stored, revised))
 
 
+def dictionary_paths(configs: Sequence[ExchangeConfig]) -> set[str]:
+    """Where the dictionaries of the complete configs lie, and where their revisions would."""
+    paths = {path for config in configs if config.complete for path in config.dictionary_paths}
+    return paths | {path + REVISION_SUFFIX for path in paths}
+
+
 def read_dictionary_files(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
     """The ``file_bytes`` of each ``dict_path`` that names a file."""
     locations = {path: Location(spark, path) for path in paths}

@@ -1,21 +1,28 @@
 """Records straight from an exchange's landed text or CSV files, in batch or as a stream."""
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from fixlake.functions.sql import literal
+from fixlake.functions.sql import literal, switch
 from fixlake.functions.text import csv_column_index, file_name
 from fixlake.functions.times import from_epoch_micros
-from fixlake.runtime.storage import Location, as_glob
-from fixlake.sources.configs import CSV, ExchangeConfig
+from fixlake.operators.columns import union_all
+from fixlake.runtime.bounds import local_table
+from fixlake.runtime.storage import Location, as_glob, as_literal_glob
+from fixlake.sources.configs import CSV, UTF8, ExchangeConfig
 from fixlake.sources.lines import pattern_status
 
+_RECORD_SCHEMA = """
+    file_path string, landed_at timestamp_ntz, split_start bigint, fix_message string,
+    file_name string, exchange_name string"""
+
 # A backslash is special only before a quote. By default Spark would also halve doubled
 # backslashes, which would change the bytes under a message's checksum.
-_CSV_OPTIONS = {"header": "false", "mode": "PERMISSIVE", "charToEscapeQuoteEscaping": "\uffff"}
+_CSV_OPTIONS = {"header": "false", "mode": "PERMISSIVE", "charToEscapeQuoteEscaping": "￿"}
 
 
 def has_landing_folder(spark: SparkSession, config: ExchangeConfig) -> bool:
@@ -23,25 +30,40 @@ def has_landing_folder(spark: SparkSession, config: ExchangeConfig) -> bool:
     return Location(spark, _folders(config)).matches_anything()
 
 
-def read_files(spark: SparkSession, config: ExchangeConfig) -> DataFrame:
-    """The records of the files that a config selects, each with the ``split_start`` it lies in."""
-    return _records(spark, spark.read, config)
+def read_files(spark: SparkSession, configs: Sequence[ExchangeConfig]) -> DataFrame:
+    """The records of the files that the configs select, each with the ``split_start`` it lies in."""
+    present = [config for config in configs if has_landing_folder(spark, config)]
+    if not present:
+        return local_table(spark, [], _RECORD_SCHEMA)
+    return union_all(_records(spark, spark.read, config) for config in present)
 
 
 def stream_files(
-    spark: SparkSession, config: ExchangeConfig, max_bytes_per_batch: int | None = None
+    spark: SparkSession, configs: Sequence[ExchangeConfig], max_bytes_per_batch: int | None = None
 ) -> DataFrame:
     """Like :func:`read_files`, as a stream that delivers each new file whole and once."""
-    reader = spark.readStream.option("maxFileAge", "36500d")
+    # By default Spark would pass over a file that is dated a week before the newest one.
+    options = {"maxFileAge": "36500d"}
     if max_bytes_per_batch:
-        reader = reader.option("maxBytesPerTrigger", max_bytes_per_batch)
-    return _records(spark, reader, config)
+        options["maxBytesPerTrigger"] = str(max_bytes_per_batch)
+    in_order = sorted(configs, key=lambda config: config.exchange_name)
+    return union_all(_records(spark, spark.readStream.options(**options), c) for c in in_order)
 
 
 def read_log_tree(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of all text files at any depth below a folder, with paths that start there."""
-    lines = spark.read.text(as_glob(folder), recursiveFileLookup=True)
-    return _with_lineage(lines, "value", Location(spark, folder), "/")
+    lines = spark.read.text(as_literal_glob(folder), recursiveFileLookup=True)
+    return _with_lineage(lines, "make_valid_utf8(value)", Location(spark, folder), "/")
+
+
+def as_sent(configs: Sequence[ExchangeConfig]) -> str:
+    """The expression for ``fix_message`` in the bytes that its length and checksum were taken of."""
+    encoded = {
+        config.exchange_name: f"string(encode(fix_message, {literal(config.encoding)}))"
+        for config in configs
+        if config.encoding != UTF8
+    }
+    return switch("exchange_name", encoded, "fix_message")
 
 
 def _records(
@@ -51,10 +73,13 @@ def _records(
     if config.source_format == CSV:
         index = csv_column_index(config.csv_fix_column)
         schema = ", ".join(f"_c{n} string" for n in range((index or 0) + 1))
-        rows = reader.schema(schema).options(**_CSV_OPTIONS).csv(_folders(config))
-        message = "string(NULL)" if index is None else f"_c{index}"
+        rows = reader.options(**_CSV_OPTIONS).csv(_folders(config), schema, encoding=config.encoding)
+        # Spark keeps an opening quote that ends its line, although that cell is empty.
+        message = "string(NULL)" if index is None else f"""nullif(_c{index}, '"')"""
     else:
-        rows, message = reader.text(_folders(config)), "value"
+        rows = reader.text(_folders(config))
+        decoded = f"decode(binary(value), {literal(config.encoding)})"
+        message = "make_valid_utf8(value)" if config.encoding == UTF8 else decoded
     fixed_part = re.match(r"([^*?]*/)?", config.source_path)[0]
     # The patterns test file metadata only, so Spark applies them to the listing and opens no
     # file that they rule out.
@@ -81,7 +106,8 @@ def _with_lineage(rows: DataFrame, message: str, folder: Location, shown_as: str
 def _folders(config: ExchangeConfig) -> str:
     """The folder part of the source path. Listing folders is far cheaper than naming each file."""
     folders = config.source_path[: config.source_path.rfind("/") + 1]
-    return as_glob(_below_root(config, folders))
+    # The empty choice makes it a glob, for which a stream waits if the folder does not exist yet.
+    return as_glob(_below_root(config, folders).rstrip("/")) + "{}/"
 
 
 def _below_root(config: ExchangeConfig, path: str) -> str:

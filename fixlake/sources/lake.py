@@ -1,11 +1,13 @@
 """A folder of Parquet tables with landed lines, configs, dictionaries and earlier loads."""
 
 from collections.abc import Callable, Sequence
-from functools import cached_property, reduce
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from fixlake.dictionary.protocols import Protocols
+from fixlake.operators.columns import union_all
 from fixlake.operators.numbering import number_by_line_id
 from fixlake.runtime.parallel import spread
 from fixlake.runtime.storage import Location
@@ -42,13 +44,22 @@ class Lake:
         self.spark = spark
         self._data_dir = data_dir
 
+    def path(self, name: str) -> str:
+        """Where a table lies."""
+        return f"{self._data_dir}/{name}.parquet"
+
+    def append(self, name: str, rows: DataFrame) -> None:
+        """Add rows to a table; further columns are left out."""
+        columns = StructType.fromDDL(SCHEMAS[name]).names
+        rows.select(columns).write.mode("append").parquet(self.path(name))
+
     def table(self, name: str) -> DataFrame:
         """One of the tables in :data:`SCHEMAS`."""
-        return self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
+        return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
     def spread_table(self, name: str, *keys: str) -> DataFrame:
         """A table that keeps all cores busy however small it is, for costly work on each row."""
-        return spread(self.table(name), Location(self.spark, self._path(name)).size(), *keys)
+        return spread(self.table(name), Location(self.spark, self.path(name)).size(), *keys)
 
     @cached_property
     def configs(self) -> list[ExchangeConfig]:
@@ -99,15 +110,12 @@ class Lake:
 
         return number_by_line_id(self._records(formats, chosen))
 
-    def _path(self, name: str) -> str:
-        return f"{self._data_dir}/{name}.parquet"
-
     def _lines(self, source_format: str) -> DataFrame:
         return self.spread_table(LINE_TABLES[source_format], "line_id")
 
     def _records(self, formats: Sequence[str], read: Callable[[str], DataFrame]) -> DataFrame:
-        parts = [
-            lines.csv_records(read(kind), self.configs) if kind == CSV else lines.log_records(read(kind))
-            for kind in formats
-        ]
-        return reduce(lambda first, second: first.unionByName(second), parts)
+        def of_format(kind: str) -> DataFrame:
+            rows = read(kind)
+            return lines.csv_records(rows, self.configs) if kind == CSV else lines.log_records(rows)
+
+        return union_all(map(of_format, formats))

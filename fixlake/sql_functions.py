@@ -7,7 +7,6 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from fixlake.dictionary.protocols import TYPE_KEY, Protocols
-from fixlake.dictionary.rules import type_rules
 from fixlake.functions import content, wire
 from fixlake.functions.checksum import framed_checksum
 from fixlake.functions.sql import let, literal
@@ -30,7 +29,7 @@ def register_parsers(spark: SparkSession, protocols: Protocols) -> None:
     """
     if protocols.size > MAX_BROADCAST_BYTES:
         raise TooLarge("the dictionaries do not fit into functions; register fewer exchanges")
-    rules = type_rules(protocols)
+    rules = protocols.rules()
     columns = [name for name in rules.columns if name not in TYPE_KEY]
     by_type = F.map_from_entries(F.collect_list(F.struct("msg_type", F.struct(columns))))
     exchanges = rules.groupBy("exchange_name").agg(by_type.alias("by_type"))

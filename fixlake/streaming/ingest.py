@@ -1,6 +1,7 @@
 """Loading files as they land, each record exactly once."""
 
 import hashlib
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,54 +11,43 @@ from fixlake.dictionary.protocols import Protocols
 from fixlake.operators.decode import decode_to_json
 from fixlake.operators.numbering import number_by_split
 from fixlake.runtime.scratch import Scratch
-from fixlake.sinks.outcomes import OutcomeTables
+from fixlake.runtime.storage import Location
+from fixlake.sinks.outcomes import RECORD, OutcomeTables
 from fixlake.sources.configs import ExchangeConfig
-from fixlake.sources.files import stream_files
+from fixlake.sources.files import as_sent, stream_files
 from fixlake.streaming.runner import StreamOptions, start_batches
 
-_RECORD = ["file_path", "row_num"]
-
 
 def start_ingest(
     spark: SparkSession,
-    config: ExchangeConfig,
+    configs: Sequence[ExchangeConfig],
     protocols: Protocols,
+    tables: OutcomeTables,
     options: StreamOptions,
-    tables: OutcomeTables | None = None,
     max_bytes_per_batch: int | None = None,
 ) -> StreamingQuery:
-    """Append an exchange's new text or CSV files to its two tables, or to the given ones.
+    """Append the new text and CSV files of some live exchanges to one pair of tables.
 
-    Each exchange has a stream and a checkpoint of its own, so that one can be added, fail or be
-    restarted without the others. The rows of a batch share a run id that is the same on every
-    attempt, by which a replayed batch finds what it has written already.
+    A checkpoint serves one fixed set of exchanges; start another stream for a further one. The
+    rows of a batch share a run id that is the same on every attempt, by which a replayed batch
+    finds what it has written already.
     """
-    name = config.exchange_name
-    if name not in protocols.exchange_names:
-        raise ValueError(f"{name} is not live: its config or its dictionaries were refused")
-    tables = tables or OutcomeTables.of(spark, config)
+    if refused := [c.exchange_name for c in configs if c.exchange_name not in protocols.files]:
+        raise ValueError(f"the config or dictionaries of {', '.join(refused)} were refused")
     tables.prepare()
-    stream_id = hashlib.sha256(name.encode()).hexdigest()[:16]
-    may_be_replay = True
+    # A note of the last batch that was begun spares all other batches the search of the tables.
+    begun = Location(spark, f"{options.checkpoint}/last-begun-batch")
+    stream_id = hashlib.sha256(str(begun).encode()).hexdigest()[:16]
 
     def write_batch(records: DataFrame, batch_id: int) -> None:
-        nonlocal may_be_replay
         run_id = f"stream-{stream_id}-{batch_id}"
         with Scratch(spark) as scratch:
-            decoded = number_by_split(decode_to_json(records, protocols.only([name])), scratch)
-            if may_be_replay:
-                decoded = _not_yet_written(decoded, tables, run_id, scratch)
+            decoded = number_by_split(decode_to_json(records, protocols, as_sent(configs)), scratch)
+            if begun.is_file() and begun.read_text() == run_id:
+                written = tables.read().where(F.col("run_id") == run_id).select(RECORD)
+                decoded = decoded.join(scratch.stage(written).rows, RECORD, "anti")
+            else:
+                begun.write_text(run_id)
             tables.append(decoded, run_id)
-        # Spark replays only the first batch after a start.
-        may_be_replay = False
-
-    return start_batches(stream_files(spark, config, max_bytes_per_batch), write_batch, options)
-
 
-def _not_yet_written(
-    decoded: DataFrame, tables: OutcomeTables, run_id: str, scratch: Scratch
-) -> DataFrame:
-    written = tables.read().where(F.col("run_id") == run_id).select(_RECORD)
-    if written.isEmpty():
-        return decoded
-    return decoded.join(scratch.stage(written).rows, _RECORD, "anti")
+    return start_batches(stream_files(spark, configs, max_bytes_per_batch), write_batch, options)

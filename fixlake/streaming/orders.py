@@ -5,13 +5,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fixlake.functions.sql import is_in
-from fixlake.functions.times import MICROS_PER_SECOND, epoch_micros
+from fixlake.functions.times import MICROS_PER_SECOND, epoch_micros, from_epoch_micros
 from fixlake.functions.values import DECIMAL, INTEGER, TIMESTAMP
-from fixlake.operators.asof import join_latest_within
+from fixlake.operators.asof import latest_within
 from fixlake.operators.columns import read_tags
 from fixlake.operators.decode import intact_of_type
-from fixlake.operators.latest import greatest_per_key, least_per_key
-from fixlake.runtime.scratch import cached
+from fixlake.operators.latest import greatest_per_key
 from fixlake.sinks.tables import Table
 from fixlake.sources.lines import log_records
 from fixlake.streaming.runner import StreamOptions, start_batches
@@ -54,8 +53,7 @@ def start_open_orders(lines: DataFrame, table_name: str, options: StreamOptions)
     table = Table(lines.sparkSession, table_name, ("exchange_name",))
 
     def apply_changes(batch: DataFrame, _: int) -> None:
-        with cached(batch):
-            table.replace(batch.select(order), batch.where(is_in("ord_status", WORKING_STATUSES)))
+        table.upsert(batch, order, keeping=is_in("ord_status", WORKING_STATUSES))
 
     table.prepare(changes.schema)
     return start_batches(changes, apply_changes, options)
@@ -73,15 +71,13 @@ def start_ack_latencies(lines: DataFrame, table_name: str, options: StreamOption
     history = Table(spark, f"{table_name}_events", ("day",))
     events = _orders_and_answers(lines)
 
-    def match_again(batch: DataFrame, _: int) -> None:
-        with cached(least_per_key(batch, [*_CLIENT_ORDER, "is_order", "sent"], ["line_id"])) as new:
-            history.append(new.hint("rebalance", "day"))
-            mentioned = new.select(_CLIENT_ORDER)
-            related = history.read_partitions_of(new).join(mentioned.distinct(), _CLIENT_ORDER, "semi")
-            with cached(_latencies(related)) as matched:
-                latencies.replace(matched.select(*_CLIENT_ORDER, "order_time"), matched)
+    def match_again(batch: DataFrame, batch_id: int) -> None:
+        days = history.append(history.well_sized(batch.withColumn("batch_id", F.lit(batch_id))))
+        of_days = history.read_partitions(days)
+        mentioned = of_days.where(F.col("batch_id") == batch_id).select(_CLIENT_ORDER).distinct()
+        latencies.replace(days, mentioned, _latencies(of_days.join(mentioned, _CLIENT_ORDER, "semi")))
 
-    history.prepare(events.schema)
+    history.prepare(events.selectExpr("*", "0L AS batch_id").schema)
     latencies.prepare(_latencies(history.read()).schema)
     return start_batches(events, match_again, options)
 
@@ -114,16 +110,16 @@ def _orders_and_answers(lines: DataFrame) -> DataFrame:
 def _latencies(events: DataFrame) -> DataFrame:
     """Times and line ids are reversed, which makes the as-of join find the earliest and least."""
     micros, drift = epoch_micros("sent"), CLOCK_DRIFT_SECONDS * MICROS_PER_SECOND
-    orders = events.where("is_order").selectExpr(*_CLIENT_ORDER, "sent", f"{drift} - {micros} AS at")
-    answers = events.where("NOT is_order").selectExpr(
+    answer = f"struct(~line_id AS precedence, {micros} AS micros, ord_status)"
+    moments = events.selectExpr(
         *_CLIENT_ORDER,
-        f"-{micros} AS at",
-        f"struct(~line_id AS precedence, {micros} AS micros, ord_status) AS match",
+        f"IF(is_order, {drift}, 0) - {micros} AS at",
+        f"IF(is_order, NULL, {answer}) AS match",
     )
     reach = drift + ANSWER_TIMEOUT_SECONDS * MICROS_PER_SECOND
-    return join_latest_within(orders.distinct(), answers, _CLIENT_ORDER, reach).selectExpr(
+    return latest_within(moments, _CLIENT_ORDER, reach).selectExpr(
         *_CLIENT_ORDER,
-        "sent AS order_time",
-        f"match.micros - {micros} AS latency_us",
+        f"{from_epoch_micros(f'{drift} - at')} AS order_time",
+        f"match.micros - ({drift} - at) AS latency_us",
         "match.ord_status",
     )

@@ -22,10 +22,13 @@ class StreamOptions:
     """Where a stream keeps its progress, and how often it looks for new input.
 
     Without an ``interval`` it takes what has arrived and then stops, which suits scheduled runs.
+    ``state_partitions`` is fixed by a checkpoint's first start; it defaults to the session's number
+    of shuffle partitions.
     """
 
     checkpoint: str
     interval: str | None = None
+    state_partitions: int | None = None
 
 
 def start_batches(
@@ -35,6 +38,8 @@ def start_batches(
     spark = rows.sparkSession
     trigger = {"processingTime": options.interval} if options.interval else {"availableNow": True}
     writer = rows.writeStream.outputMode("update").foreachBatch(handle_batch).trigger(**trigger)
-    unset = {k: v for k, v in _STATE_DEFAULTS.items() if spark.conf.get(k, None) is None}
-    with adjusted(spark, unset):
+    settings = {k: v for k, v in _STATE_DEFAULTS.items() if spark.conf.get(k, None) is None}
+    if options.state_partitions:
+        settings["spark.sql.shuffle.partitions"] = str(options.state_partitions)
+    with adjusted(spark, settings):
         return writer.start(checkpointLocation=options.checkpoint)

@@ -1,15 +1,14 @@
 """Monitors of message traffic. Each takes a stream of log lines and keeps one table current."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from fixlake.functions.values import INTEGER, TIMESTAMP
 from fixlake.operators.columns import read_tags
 from fixlake.operators.decode import FAULTS, decode, intact
 from fixlake.operators.latest import least_per_key
-from fixlake.runtime.scratch import Scratch, cached
+from fixlake.runtime.scratch import Scratch
 from fixlake.sinks.tables import Table
 from fixlake.sources.configs import TEXT
 from fixlake.sources.exchanges import Exchanges
@@ -17,14 +16,6 @@ from fixlake.sources.lines import log_records, selected
 from fixlake.streaming.runner import StreamOptions, start_batches
 
 CONNECTION = ["exchange_name", "sender", "target"]
-LONGEST_SILENCE_SECONDS = 120
-
-_BURST_COUNTS = ["messages", "heartbeats", "logouts"]
-_BURST_SCHEMA = """
-    exchange_name string, sender string, target string, first_time timestamp_ntz,
-    last_time timestamp_ntz, messages bigint, heartbeats bigint, logouts bigint, batch_id bigint,
-    day date"""
-_SILENCE = f"INTERVAL {LONGEST_SILENCE_SECONDS} SECONDS"
 
 
 def start_message_rates(lines: DataFrame, table_name: str, options: StreamOptions) -> StreamingQuery:
@@ -91,39 +82,15 @@ def start_resend_dedup(lines: DataFrame, table_name: str, options: StreamOptions
     )
 
     def append_unseen(batch: DataFrame, _: int) -> None:
-        with cached(least_per_key(batch, identity, ["line_id"])) as firsts:
-            unseen = firsts.join(table.read_partitions_of(firsts), identity, "anti")
-            table.append(unseen.hint("rebalance", "day"))
+        with Scratch(batch.sparkSession) as scratch:
+            firsts = scratch.stage(least_per_key(batch, identity, ["line_id"])).rows
+            seen = table.read_partitions(table.partitions_of(firsts))
+            table.append(table.well_sized(firsts.join(seen, identity, "anti")))
 
     table.prepare(messages.schema)
     return start_batches(messages, append_unseen, options)
 
 
-def start_session_bursts(lines: DataFrame, table_name: str, options: StreamOptions) -> StreamingQuery:
-    """Track each connection's stretches of traffic without a silence of more than two minutes.
-
-    A batch is first reduced to one row per connection and two-minute slot, whose messages all lie
-    in one burst. Those rows are merged with the stored bursts near them, so the busiest connection
-    adds at most 720 rows a day to a window, and a late message can still join two bursts.
-    """
-    table = Table(lines.sparkSession, table_name, ("day",))
-    messages = (
-        read_tags(intact(log_records(lines)), sender=49, target=56, sent=(52, TIMESTAMP))
-        .dropna(subset=["sender", "target", "sent"])
-        .select(*CONNECTION, "sent", "msg_type")
-    )
-
-    def extend_bursts(batch: DataFrame, batch_id: int) -> None:
-        with Scratch(batch.sparkSession) as scratch, cached(_slots(batch)) as slots:
-            near = scratch.stage(_bursts_near(slots, table)).rows
-            parts = near.unionByName(slots, allowMissingColumns=True)
-            with cached(_merged_bursts(parts, batch_id)) as bursts:
-                table.replace(near.select(*CONNECTION, "first_time", "day"), bursts)
-
-    table.prepare(StructType.fromDDL(_BURST_SCHEMA))
-    return start_batches(messages, extend_bursts, options)
-
-
 def _upsert_totals(
     totals: DataFrame, time_column: str, table_name: str, options: StreamOptions
 ) -> StreamingQuery:
@@ -132,51 +99,7 @@ def _upsert_totals(
     dated = totals.withColumn("day", F.to_date(time_column))
 
     def upsert(batch: DataFrame, _: int) -> None:
-        with cached(batch):
-            table.replace(batch.select("exchange_name", time_column, "day"), batch)
+        table.upsert(batch, ["exchange_name", time_column])
 
     table.prepare(dated.schema)
     return start_batches(dated, upsert, options)
-
-
-def _slots(messages: DataFrame) -> DataFrame:
-    return (
-        messages.groupBy(*CONNECTION, F.window("sent", f"{LONGEST_SILENCE_SECONDS} seconds"))
-        .agg(
-            F.min("sent").alias("first_time"),
-            F.max("sent").alias("last_time"),
-            F.count("*").alias("messages"),
-            F.expr("count_if(msg_type = '0') AS heartbeats"),
-            F.expr("count_if(msg_type = '5') AS logouts"),
-        )
-        .drop("window")
-    )
-
-
-def _bursts_near(slots: DataFrame, table: Table) -> DataFrame:
-    """The stored bursts that end no more than a silence before their connection's new traffic."""
-    starts = slots.groupBy(CONNECTION).agg(F.expr(f"min(first_time) - {_SILENCE} AS since"))
-    ((first_day,),) = slots.selectExpr(f"unix_date(date(min(first_time) - {_SILENCE}))").collect()
-    recent = table.read().where(F.col("day") >= F.date_from_unix_date(F.lit(first_day)))
-    return recent.join(starts, CONNECTION).where("last_time >= since").drop("since")
-
-
-def _merged_bursts(parts: DataFrame, batch_id: int) -> DataFrame:
-    """Join overlapping stretches. One that this very batch stored has counted its slots already."""
-    in_order = Window.partitionBy(CONNECTION).orderBy("first_time")
-    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    opens = F.expr(f"int(reached IS NULL OR first_time > reached + {_SILENCE})")
-    return (
-        parts.withColumn("reached", F.max("last_time").over(earlier))
-        .withColumn("burst", F.sum(opens).over(in_order))
-        .groupBy(*CONNECTION, "burst")
-        .agg(
-            F.min("first_time").alias("first_time"),
-            F.max("last_time").alias("last_time"),
-            *(
-                F.expr(f"coalesce(max({n}) FILTER (WHERE batch_id = {batch_id}), sum({n})) AS {n}")
-                for n in _BURST_COUNTS
-            ),
-        )
-        .selectExpr("* EXCEPT (burst)", f"{batch_id}L AS batch_id", "date(last_time) AS day")
-    )
