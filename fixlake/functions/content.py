@@ -81,10 +81,11 @@ def group_fields() -> str:
 
 def _slots() -> str:
     settled = f"IF(size(contested_slots) = 0, places, {_settled_places()})"
-    return f"""IF(
-        arrays_overlap(places, group_places) AND NOT array_contains(places, 0),
-        transform({settled}, place -> element_at(member_slots, place)),
-        NULL)"""
+    # A struct that was built here is much quicker to read than one inside the joined row.
+    copied = f"""transform(transform({settled}, place -> element_at(member_slots, place)), slot ->
+        struct(slot.tag, slot.depth, slot.within, slot.counts, slot.opens_entry))"""
+    grouped = "arrays_overlap(places, group_places) AND NOT array_contains(places, 0)"
+    return f"IF({grouped}, {copied}, NULL)"
 
 
 def _settled_places() -> str:

@@ -10,12 +10,9 @@ from fixlake.runtime.session import adjusted
 from fixlake.sinks.tables import Table
 from fixlake.sources.lake import RECORD_KEY
 
-# Spark sizes the writing tasks by shuffled bytes. The VARIANT is added after the shuffle and about
-# doubles a row, so 96 MB there make files of 128 to 256 MB.
-_FILE_SIZING = {
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "96m",
-    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
-}
+# Spark sizes the writing tasks by shuffled bytes. The VARIANT that is added afterwards and the
+# stronger compression of the files about cancel out, so this makes files of 128 to 256 MB.
+_FILE_SIZING = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "192m"}
 
 
 def compact_messages(messages: DataFrame, target: Table) -> None:

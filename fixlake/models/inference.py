@@ -17,7 +17,8 @@ from fixlake.functions.sql import is_in
 from fixlake.functions.values import BOOLEAN, DATE, DECIMAL, INTEGER, TIMESTAMP
 from fixlake.operators.columns import compute_once
 from fixlake.operators.fields import explode_fields, layout_counts
-from fixlake.runtime.scratch import Scratch, cached, keep
+from fixlake.runtime.parallel import concurrently
+from fixlake.runtime.scratch import Scratch, keep
 
 REQUIRED_SHARE = 0.97
 FORM_SHARE = 0.97
@@ -42,11 +43,10 @@ def infer_members(messages: DataFrame, known: Protocols) -> DataFrame:
     The messages are reduced to three small summaries, and all reasoning is done on those.
     """
     spark = messages.sparkSession
-    needed = messages.select(*_TYPE, "line_id", "begin_string", "fix_message")
-    with Scratch(spark) as scratch, cached(needed):
-        layouts = scratch.stage(layout_counts(needed, *_TYPE, "begin_string")).rows
-        types = scratch.stage(_value_types(needed)).rows
-        groups = scratch.stage(_groups(needed)).rows
+    with Scratch(spark) as scratch:
+        needed = scratch.stage(messages.select(*_TYPE, "line_id", "begin_string", "fix_message")).rows
+        summaries = layout_counts(needed, *_TYPE, "begin_string"), _value_types(needed), _groups(needed)
+        layouts, types, groups = (each.rows for each in concurrently(spark, scratch.stage, summaries))
         members = (
             _presence(layouts)
             .join(_usual_versions(layouts), "exchange_name")

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fixlake.runtime.scratch import keep_lookup
+
 
 def sample_per_exchange(records: DataFrame, size: int, seed: int = 0) -> DataFrame:
     """``size`` records of each exchange, or all if it has fewer, each with the ``population``.
@@ -26,7 +28,7 @@ def sample_per_exchange(records: DataFrame, size: int, seed: int = 0) -> DataFra
         )
     )
     return (
-        drawn.join(limits, "exchange_name")
+        drawn.join(keep_lookup(limits, "sample-limits"), "exchange_name")
         .where("digits <= max_digits")
         .withColumn("place", F.row_number().over(per_exchange.orderBy("lot", "line_id")))
         .where(f"place <= {size}")

@@ -12,19 +12,19 @@ from fixlake.operators.sampling import sample_per_exchange
 from fixlake.sources.configs import CSV, TEXT
 from fixlake.sources.lake import Lake
 
-_HLL_LOG_BUCKETS = 14
+_CARDINALITY_ERROR = 0.009
 _QUANTILE_ACCURACY = 10_000
 
 
 def approx_tag_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many distinct values each tag takes, which tells codes from identifiers.
 
-    Tasks exchange sketches of 8 kB with a standard error of 0.8%, never the values.
+    Tasks exchange sketches of 13 kB with a standard error below 1%, never the values.
     """
     fields = explode_fields(intact(Lake(spark, data_dir).records(TEXT)), "exchange_name")
     return fields.groupBy("exchange_name", "tag").agg(
         F.count("*").alias("occurrences"),
-        F.hll_sketch_estimate(F.hll_sketch_agg("value", _HLL_LOG_BUCKETS)).alias("distinct_values"),
+        F.approx_count_distinct("value", _CARDINALITY_ERROR).alias("distinct_values"),
     )
 
 

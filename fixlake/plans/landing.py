@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from fixlake.functions.text import file_name
 from fixlake.operators.numbering import FILE_KEY, number_by_line_id
+from fixlake.runtime.scratch import keep_lookup
 from fixlake.sources.archives import archived_lines
 from fixlake.sources.configs import CSV, TEXT
 from fixlake.sources.lake import LINE_TABLES, Lake
@@ -40,7 +41,7 @@ def csv_message_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 def encoded_file_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of archived logs in each exchange's encoding, checked on their original bytes."""
     lake = Lake(spark, data_dir)
-    return archived_lines(lake.table("log_blobs"), lake.configs)
+    return archived_lines(lake.spread_table("log_blobs", "file_path"), lake.configs)
 
 
 def file_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,18 +67,19 @@ def redelivered_file_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     lines = Lake(spark, data_dir).table("log_lines")
     deliveries = Window.partitionBy("exchange_name", "file_name").orderBy("landed_at", "file_path")
-    files = _files(lines).select(
+    neighbours = _files(lines).select(
         "file_path",
         "line_count",
         F.lag("file_path").over(deliveries).alias("previous_path"),
         F.lag("line_count").over(deliveries).alias("previous_count"),
         F.lead("file_path").over(deliveries).alias("next_path"),
     )
+    files = keep_lookup(neighbours.dropna("all", subset=["previous_path", "next_path"]), "deliveries")
     # A comparison goes by the path of its newer file. A line takes part in at most two.
     comparisons = files.selectExpr(
         "file_path",
         "array_compact(array(IF(previous_path IS NULL, NULL, file_path), next_path)) AS newer",
-    ).where("size(newer) > 0")
+    )
     agreeing = (
         number_by_line_id(lines.join(comparisons, "file_path"))
         .selectExpr("explode(newer) AS file_path", "row_num", "line_text")

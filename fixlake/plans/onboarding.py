@@ -4,17 +4,20 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fixlake.dictionary.files import OK, checked_files
-from fixlake.functions.sql import literal, switch
+from fixlake.functions.sql import literal, percent, switch
 from fixlake.functions.text import csv_cells
 from fixlake.operators.decode import decode
+from fixlake.operators.latest import greatest_per_key
 from fixlake.operators.numbering import first_rows
 from fixlake.operators.patterns import join_patterns
 from fixlake.runtime.bounds import local_table
 from fixlake.sources.configs import CSV, DEFAULT_CSV_COLUMN, TEXT, config_settings
-from fixlake.sources.exchanges import NO_FILES
+from fixlake.sources.exchanges import BAD_CONFIG, BAD_DICTIONARY, NO_FILES
 from fixlake.sources.lake import Lake
 from fixlake.sources.lines import filled_lines
-from fixlake.sources.requests import check_requests
+from fixlake.sources.requests import as_configs, check_requests
+
+READY_SUCCESS_RATE = 90
 
 
 def config_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,6 +52,15 @@ def run_request_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return checked.selectExpr("request_id", "exchange_name", "errors", "size(errors) = 0 accepted")
 
 
+def config_generation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A JSON config for each exchange from its latest accepted run request, ready for scheduling."""
+    accepted = check_requests(Lake(spark, data_dir).table("run_requests")).where("size(errors) = 0")
+    latest = greatest_per_key(
+        accepted, ["exchange_name"], ["requested_at", "request_id"], F.count("*").alias("requests")
+    )
+    return as_configs(latest).select("exchange_name", "request_id", "requests", "config_json")
+
+
 def run_request_preflight(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each request's source pattern finds files and its dictionaries exist and load."""
     lake = Lake(spark, data_dir)
@@ -113,9 +125,7 @@ def onboarding_trial_run(spark: SparkSession, data_dir: str, rows_per_file: int
     that says whether its config, its dictionaries or its files are the reason.
     """
     lake = Lake(spark, data_dir)
-    statuses = {config.exchange_name: NO_FILES for config in lake.configs}
-    statuses |= {name: refusal.status for name, refusal in lake.exchanges.refusals.items()}
-    obstacles = local_table(spark, [*statuses.items()], "exchange_name string, obstacle string")
+    obstacles = _obstacles(lake)
     verdicts = (
         decode(first_rows(lake.selected_records(TEXT, CSV), rows_per_file), lake.protocols)
         .groupBy("exchange_name", F.coalesce("fault", F.lit("VALID")).alias("verdict"))
@@ -128,3 +138,45 @@ def onboarding_trial_run(spark: SparkSession, data_dir: str, rows_per_file: int
         "example.file_path AS example_path",
         "bigint(example.row_num) AS example_row",
     )
+
+
+def onboarding_checklist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each configured exchange is on its way to a scheduled load, and the ``next_step``.
+
+    The steps are a complete config, dictionaries that load, files that its patterns select, and at
+    least nine in ten of all their records parsed. ``leading_fault`` says where to start on the last.
+    """
+    lake = Lake(spark, data_dir)
+    faults = (
+        decode(lake.selected_records(TEXT, CSV), lake.protocols)
+        .groupBy("exchange_name", "fault")
+        .count()
+        .groupBy("exchange_name")
+        .agg(
+            F.sum("count").alias("records"),
+            F.expr(f"{percent('sum(IF(fault IS NULL, count, 0))', 'sum(count)')} AS success_rate"),
+            F.expr("min_by(fault, struct(fault IS NULL, -count, fault)) AS leading_fault"),
+        )
+    )
+    return (
+        _obstacles(lake)
+        .join(faults, "exchange_name", "left")
+        .selectExpr(
+            "exchange_name",
+            "coalesce(records, 0) AS records",
+            "success_rate",
+            "leading_fault",
+            f"""CASE WHEN obstacle = '{BAD_CONFIG}' THEN 'COMPLETE_CONFIG'
+                WHEN obstacle = '{BAD_DICTIONARY}' THEN 'REPAIR_DICTIONARY'
+                WHEN success_rate IS NULL THEN 'DELIVER_FILES'
+                WHEN success_rate < {READY_SUCCESS_RATE} THEN 'REVIEW_QUARANTINE'
+                ELSE 'SCHEDULE' END AS next_step""",
+        )
+    )
+
+
+def _obstacles(lake: Lake) -> DataFrame:
+    """For each configured exchange, what is in the way if it has no selected record."""
+    statuses = {config.exchange_name: NO_FILES for config in lake.configs}
+    statuses |= {name: refusal.status for name, refusal in lake.exchanges.refusals.items()}
+    return local_table(lake.spark, [*statuses.items()], "exchange_name string, obstacle string")

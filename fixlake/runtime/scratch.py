@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from fixlake.runtime.bounds import broadcast_within_limit
-from fixlake.runtime.storage import Location
+from fixlake.runtime.storage import PARQUET_OPTIONS, Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_BYTES = "coalesce(sum(octet_length(to_json(struct(*)))), 0) AS bytes"
 _root_lock = threading.Lock()
 
 
@@ -78,8 +79,8 @@ class Scratch:
 
     def stage_lookup(self, rows: DataFrame, *facts: str) -> Staged:
         """Stage the small side of a join. It is measured on the way, and broadcast if it fits."""
-        staged = self.stage(rows, "sum(octet_length(to_json(struct(*)))) AS bytes", *facts)
-        return Staged(broadcast_within_limit(staged.rows, staged.facts["bytes"] or 0), staged.facts)
+        staged = self.stage(rows, _BYTES, *facts)
+        return Staged(broadcast_within_limit(staged.rows, staged.facts["bytes"]), staged.facts)
 
 
 def keep(rows: DataFrame, purpose: str) -> DataFrame:
@@ -87,6 +88,13 @@ def keep(rows: DataFrame, purpose: str) -> DataFrame:
     return _written(rows, f"{shared_root(rows.sparkSession)}/{purpose}-{uuid.uuid4().hex}")
 
 
+def keep_lookup(rows: DataFrame, purpose: str) -> DataFrame:
+    """Like :func:`keep` for the small side of a join, which is broadcast if it fits."""
+    seen = Observation()
+    stored = keep(rows.observe(seen, F.expr(_BYTES)), purpose)
+    return broadcast_within_limit(stored, seen.get["bytes"])
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` for several actions. Lineage stays, so lost blocks are computed again."""
@@ -98,5 +106,5 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def _written(rows: DataFrame, path: str, *partition_columns: str) -> DataFrame:
-    rows.write.partitionBy(*partition_columns).parquet(path)
+    rows.write.options(**PARQUET_OPTIONS).partitionBy(*partition_columns).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

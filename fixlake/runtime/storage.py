@@ -5,6 +5,10 @@ from contextlib import closing
 
 from pyspark.sql import SparkSession
 
+# Zstandard halves the size of FIX data for no more time. Shredding a VARIANT into a column per
+# field would more than double the time of a write.
+PARQUET_OPTIONS = {"compression": "zstd", "spark.sql.variant.inferShreddingSchema": "false"}
+
 
 def as_glob(pattern: str) -> str:
     """A Hadoop glob in which only ``*`` and ``?`` keep a special meaning."""

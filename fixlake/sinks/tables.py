@@ -12,9 +12,12 @@ from pyspark.sql.types import StructField, StructType
 from fixlake.functions.sql import identifier, is_in, literal
 from fixlake.runtime.bounds import collect_at_most
 from fixlake.runtime.scratch import Scratch, keep
+from fixlake.runtime.storage import PARQUET_OPTIONS
 
 MAX_PARTITIONS_PER_WRITE = 1_000_000
 
+_OPTIONS = PARQUET_OPTIONS | {"partitionOverwriteMode": "dynamic"}
+
 # Each partition goes by the JSON array of its values. An unpartitioned table has one, "[]".
 Partitions = Collection[str]
 
@@ -143,8 +146,12 @@ class Table:
 
     @property
     def _partition(self) -> str:
+        return f"to_json({self._partition_values})"
+
+    @property
+    def _partition_values(self) -> str:
         texts = ", ".join(f"nullif(string({identifier(c)}), '')" for c in self._partitioned_by)
-        return f"to_json(array({texts}))"
+        return f"CAST(array({texts}) AS array<string>)"
 
     def _partition_spec(self, partition: str) -> str:
         pairs = (
@@ -158,9 +165,10 @@ class Table:
             self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {namespace}")
         names = {name.lower() for name in schema.names}
         columns = ", ".join(identifier(c) for c in self.partition_columns if c.lower() in names)
+        options = ", ".join(f"{literal(name)} {literal(value)}" for name, value in _OPTIONS.items())
         self.spark.sql(f"""
             CREATE TABLE IF NOT EXISTS {self._sql_name} ({_column_list(schema)})
-            USING parquet OPTIONS (partitionOverwriteMode 'dynamic')
+            USING parquet OPTIONS ({options})
             {f"PARTITIONED BY ({columns})" if columns else ""}""")
 
     def _insert(self, rows: DataFrame, overwrite: bool) -> Partitions:
@@ -173,7 +181,8 @@ class Table:
             )
         )
         written = Observation()
-        partitions = F.collect_set(F.expr(self._partition)).alias("partitions")
+        values = f"collect_set({self._partition_values})"
+        partitions = F.expr(f"transform({values}, each -> to_json(each)) AS partitions")
         aligned.observe(written, partitions).write.insertInto(self._sql_name, overwrite)
         return written.get["partitions"]
 

@@ -68,3 +68,32 @@ def check_requests(requests: DataFrame) -> DataFrame:
         f"* EXCEPT ({', '.join(normal_forms)})",
         *(f"{expression} AS {name}" for name, expression in normal_forms.items()),
     ).selectExpr("*", f"array_compact(array({broken})) AS errors")
+
+
+def as_configs(requests: DataFrame) -> DataFrame:
+    """Add ``config_json``: the exchange config that repeats each checked request's run.
+
+    A config has one catalog and schema for both tables. Tables that do not share them keep their
+    whole names.
+    """
+    shared = """size(parsed) = 3 AND size(quarantine) = 3
+        AND slice(parsed, 1, 2) = slice(quarantine, 1, 2)"""
+    config = f"""to_json(named_struct(
+        'exchange', struct(exchange_name AS name, lower(exchange_name) AS name_lower),
+        'fix_protocol', struct(
+            fix_version AS version,
+            dictionary_mode,
+            transport_dict_path AS transport_dictionary_path,
+            IF(dictionary_mode = 'dual', application_dict_path, NULL) AS application_dictionary_path),
+        'source', struct(
+            source_format AS format,
+            source_path AS path,
+            IF(source_format = 'csv', csv_fix_column, NULL) AS csv_fix_column),
+        'target', named_struct(
+            'catalog', IF({shared}, parsed[0], NULL),
+            'schema', IF({shared}, parsed[1], NULL),
+            'table', IF({shared}, parsed[2], target_table),
+            'quarantine_table', IF({shared}, quarantine[2], quarantine_table),
+            'write_mode', 'append')))"""
+    parts = "split(target_table, '[.]') AS parsed", "split(quarantine_table, '[.]') AS quarantine"
+    return requests.selectExpr("*", *parts).selectExpr(*requests.columns, f"{config} AS config_json")

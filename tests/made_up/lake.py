@@ -187,4 +187,5 @@ def _request(random, number):
         [None, "a.b", "a.b", ""],
         [None, "a.c", "a.c", "\n"],
     ]
-    return number, datetime(2025, 3, 1), *map(random.choice, choices)
+    sound = " veldra", None, None, paths[2], None, None, patterns[3], None, "a.b", " c.d.e"
+    return number, datetime(2025, 3, 1), *(map(random.choice, choices) if number % 50 else sound)

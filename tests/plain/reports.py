@@ -60,6 +60,18 @@ def onboarding_trial_run(lake):
         yield name, lake.obstacle(name), 0, None, None
 
 
+def onboarding_checklist(lake):
+    steps = {"BAD_CONFIG": "COMPLETE_CONFIG", "BAD_DICTIONARY": "REPAIR_DICTIONARY"}
+    for name in lake.configs:
+        faults = Counter(record.fault for record in lake.selected if record.exchange_name == name)
+        total, rate = faults.total(), wire.percent(faults[None], faults.total())
+        leading = min(filter(None, faults), key=lambda each: (-faults[each], each), default=None)
+        if total:
+            yield name, total, rate, leading, "SCHEDULE" if rate >= 90 else "REVIEW_QUARANTINE"
+        else:
+            yield name, 0, None, None, steps.get(lake.obstacle(name), "DELIVER_FILES")
+
+
 def dictionary_validation(lake):
     for row in lake.rows("dictionary_files"):
         loaded, marked = lake.dictionaries.get(row.dict_path), row.file_bytes[:3] == b"\xef\xbb\xbf"

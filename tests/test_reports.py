@@ -12,8 +12,9 @@ from fixlake.plans import (
     onboarding_sql,
     trading_sql,
 )
+from fixlake.sources.configs import collect_configs
 from tests.comparing import assert_matches_sql, assert_same_rows
-from tests.plain import loads, reports
+from tests.plain import loads, reports, wire
 from tests.plain.lake import PlainLake
 
 QUERIES = find_queries()
@@ -58,3 +59,18 @@ def test_summary_of_an_empty_lake_is_one_row_of_zeros(spark, empty_dir):
 def test_file_profile_is_sorted(spark, odd_dir):
     keys = [row[:2] for row in QUERIES["file_profile"](spark, odd_dir).collect()]
     assert keys == sorted(keys)
+
+
+def test_generated_configs_read_back_as_the_latest_accepted_requests(spark, data_dir):
+    verdicts = QUERIES["run_request_validation"](spark, data_dir).where("accepted")
+    names = dict(verdicts.select("request_id", "exchange_name").collect())
+    requests = PlainLake(data_dir).rows("run_requests")
+    in_order = sorted(requests, key=lambda request: (request.requested_at, request.request_id))
+    latest = {names[each.request_id]: each for each in in_order if each.request_id in names}
+    configs = collect_configs(QUERIES["config_generation"](spark, data_dir))
+    assert latest and [config.exchange_name for config in configs] == sorted(latest)
+    for config in configs:
+        request = latest[config.exchange_name]
+        assert config.complete and config.dual == (request.dictionary_mode == "dual")
+        for name in ("transport_dict_path", "source_path", "target_table", "quarantine_table"):
+            assert getattr(config, name) == wire.trimmed(getattr(request, name))
