@@ -1,0 +1,76 @@
+"""The usual layouts of an exchange's traffic, as a shortcut for decoding large inputs.
+
+A sender writes its fields in a fixed order, so a few thousand tag sequences cover nearly all
+messages. One example of each is checked in full. If it is valid, so is every message of its type
+with the same tags, the same group counts and values of the right forms. One regular expression
+tests that and renders the JSON, three times faster than going field by field. Whatever it does not
+match is checked in full, so the layouts change the speed and never a result.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from fixlake.functions import content, wire
+from fixlake.operators.columns import compute_once, unpack_once
+
+MIN_INPUT_BYTES = 32 * 1024**2
+SAMPLE_BYTES = 16 * 1024**3
+MAX_LAYOUTS = 10_000
+
+# Java matches a pattern by recursion, which bounds the fields that one may have.
+_MAX_FIELDS = 128
+_TYPE = ["exchange_name", "msg_type"]
+_KEY = f"xxhash64(exchange_name, msg_type, {wire.layout('fix_message')})"
+
+# How a message that fits its layout gets each rendering that a layout can give.
+_RENDERED = {content.JSON: "rendered", content.JSON_COUNTS: "layout_counts"}
+
+
+def sample_files(records: DataFrame, size: int) -> DataFrame | None:
+    """The records to learn layouts from; None if ``size`` bytes are too few to gain by it."""
+    if size < MIN_INPUT_BYTES:
+        return None
+    return records.where(f"pmod(xxhash64(file_path), {size // SAMPLE_BYTES + 1}) = 0")
+
+
+def usual_layouts(sample: DataFrame, rules: DataFrame) -> DataFrame:
+    """The ``pattern`` and JSON ``template`` of the most frequent layouts that are valid."""
+    examples = (
+        sample.withColumn("msg_type", F.expr(wire.msg_type("fix_message")))
+        .groupBy(F.expr(f"{_KEY} AS layout_key"), *_TYPE)
+        .agg(F.count("*").alias("uses"), F.any_value("fix_message").alias("fix_message"))
+        .where("uses > 1")
+        .orderBy(F.desc("uses"))
+        .limit(MAX_LAYOUTS)
+        .where(f"size({wire.framed_fields('fix_message')}) <= {_MAX_FIELDS}")
+        .repartition(sample.sparkSession.sparkContext.defaultParallelism, "layout_key")
+    )
+    examined = content.examine(
+        "fix_message",
+        pattern=content.layout_pattern(),
+        template=content.json_template(),
+        layout_counts=content.json_counts(),
+    )
+    return (
+        unpack_once(examples.join(rules, _TYPE), examined)
+        .where("problem IS NULL")
+        .select("layout_key", *_TYPE, "pattern", "template", "layout_counts")
+    )
+
+
+def can_render(renderings: tuple[str, ...]) -> bool:
+    """Whether layouts can give all of the renderings."""
+    return set(renderings) <= set(_RENDERED)
+
+
+def try_layouts(messages: DataFrame, layouts: DataFrame, renderings: tuple[str, ...]) -> DataFrame:
+    """Add ``known``: what :func:`content.examine` would give if a message fits its layout, or null."""
+    # Spark keeps only the last pattern that it compiled, so each task sorts its rows by layout.
+    ordered = messages.selectExpr("*", f"{_KEY} AS sort_key").sortWithinPartitions("sort_key")
+    joined = compute_once(ordered, layout_key="sort_key").join(layouts, ["layout_key", *_TYPE], "left")
+    template = "template" if content.JSON in renderings else "'{}'"
+    tried = compute_once(joined, rendered=f"regexp_replace(fix_message, pattern, {template})")
+    results = "".join(f", {_RENDERED[name]} AS {name}" for name in renderings)
+    fits = "startswith(rendered, '{')"
+    known = F.expr(f"IF({fits}, struct(string(NULL) AS problem{results}), NULL) AS known")
+    return tried.select(*messages.columns, known)

@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fixlake.dictionary.files import OK, expanded_files
+from fixlake.dictionary.layouts import sample_files, usual_layouts
 from fixlake.dictionary.rules import type_rules
 from fixlake.functions.sql import is_in, literal, switch
 from fixlake.runtime.bounds import broadcast_within_limit, lookup_table
-from fixlake.runtime.scratch import keep
+from fixlake.runtime.scratch import keep, keep_lookup
 
 TYPE_KEY = ["exchange_name", "msg_type"]
 MEMBER_KEY = [*TYPE_KEY, "tag"]
@@ -62,10 +63,12 @@ class Protocols:
     Attributes:
         stored: the expanded files, from :func:`store_dictionaries`.
         files: by exchange name, its single dictionary or its transport and application pair.
+        sample: records whose usual layouts are worth learning, if any.
     """
 
     stored: DataFrame
     files: Mapping[str, tuple[DictionaryFile, ...]]
+    sample: DataFrame | None = None
     _lock: Lock = field(default_factory=Lock, repr=False)
 
     @property
@@ -86,6 +89,11 @@ class Protocols:
         """The same for some of the exchanges."""
         return replace(self, files={name: self.files[name] for name in exchange_names})
 
+    def tuned_to(self, records: DataFrame, size: int) -> "Protocols":
+        """The same, but faster on ``records`` if the ``size`` of their source makes that pay."""
+        sample = sample_files(records, size)
+        return self if sample is None else replace(self, sample=sample)
+
     def covers(self) -> str:
         """The expression for whether ``exchange_name`` has dictionaries here."""
         return is_in("exchange_name", self.files)
@@ -144,6 +152,11 @@ class Protocols:
         with self._lock:
             return self._stored_rules
 
+    def layouts(self) -> DataFrame:
+        """The usual layouts of the ``sample``, ready to be joined. They are learned only once."""
+        with self._lock:
+            return self._stored_layouts
+
     def member_fields(self) -> DataFrame:
         """One row per exchange, message type and distinct tag, described by its first place.
 
@@ -186,3 +199,8 @@ class Protocols:
     @cached_property
     def _stored_rules(self) -> DataFrame:
         return keep(type_rules(self.message_types(), *TYPE_KEY), "rules")
+
+    @cached_property
+    def _stored_layouts(self) -> DataFrame:
+        own = self.sample.where(self.covers())
+        return keep_lookup(usual_layouts(own, self.lookup(self._stored_rules)), "layouts")

@@ -10,18 +10,27 @@ that :func:`examine` binds:
 """
 
 from fixlake.functions import wire
-from fixlake.functions.documents import json_escaped, needs_escaping
-from fixlake.functions.sql import first_repeated, let, matches
+from fixlake.functions.documents import PLAIN_TEXT_PATTERN, json_escaped, needs_escaping
+from fixlake.functions.sql import first_repeated, let, literal, matches
 from fixlake.functions.values import FORMS, INTEGER
 
+JSON = "json_data"
+JSON_COUNTS = "json_counts"
+GROUP_FIELDS = "group_fields"
+
 _VALUE = wire.value_of("field")
 
 
+def rendering(name: str, message: str) -> str:
+    """The expression for one of the renderings that are named above."""
+    return {JSON: json_form(message), JSON_COUNTS: json_counts(), GROUP_FIELDS: group_fields()}[name]
+
+
 def examine(message: str, **renderings: str) -> str:
     """A struct of the first ``problem``, as ``FAULT: explanation``, or else of the renderings."""
     rendered = "".join(
-        f", '{name}', IF(problem IS NULL, {rendering}, NULL)"
-        for name, rendering in renderings.items()
+        f", '{name}', IF(problem IS NULL, {expression}, NULL)"
+        for name, expression in renderings.items()
     )
     return let(
         fields=wire.framed_fields(message),
@@ -79,6 +88,27 @@ def group_fields() -> str:
     return f"IF(slots IS NULL, NULL, array_compact({described}))"
 
 
+def layout_pattern() -> str:
+    """The rendering as a pattern for the messages that differ only in their well-formed values.
+
+    It has a group for each value. Group counts must be equal, and no value may need escaping.
+    """
+    forms = ", ".join(literal(form.pattern) for form in FORMS)
+    value = f"""coalesce(
+        IF(slots[at].counts IS NULL, NULL, {_VALUE}),
+        elt(element_at(member_forms, places[at]), {forms}),
+        {literal(PLAIN_TEXT_PATTERN)})"""
+    field = f"concat({wire.tag_of('field')}, '=(', {value}, ')', {wire.SOH})"
+    return rf"concat('^', array_join(transform(fields, (field, at) -> {field}), ''), r'\z')"
+
+
+def json_template() -> str:
+    """The rendering as the replacement that makes JSON of a match of :func:`layout_pattern`."""
+    numbered = f"transform(fields, (field, at) -> concat('=', {wire.SOH}, at + 1))"
+    marked = let(fields=numbered, result=json_form("''"))
+    return rf"replace(regexp_replace({marked}, r'[$\\]', r'\\$0'), {wire.SOH}, '$')"
+
+
 def _slots() -> str:
     settled = f"IF(size(contested_slots) = 0, places, {_settled_places()})"
     # A struct that was built here is much quicker to read than one inside the joined row.

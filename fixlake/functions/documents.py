@@ -4,6 +4,8 @@ from collections.abc import Iterable
 
 from fixlake.functions.sql import let, literal
 
+PLAIN_TEXT_PATTERN = r'[^"\\\x00-\x1f]++'
+
 _JSON_STRING_BODY = r'(?:[^"\\]++|\\.)*+'
 
 
@@ -24,10 +26,8 @@ def parse_document(json_text: str) -> str:
 
 def string_at(document: str, path: str) -> str:
     """The string under a path such as ``NoAllocs[0].AllocAccount``; null for any other value."""
-    return f"""IF(
-        schema_of_variant(try_variant_get({document}, '$.{path}')) = 'STRING',
-        try_variant_get({document}, '$.{path}', 'string'),
-        NULL)"""
+    # Any value can be cast to a string, but only a string can be cast to bytes.
+    return f"string(try_variant_get({document}, '$.{path}', 'binary'))"
 
 
 def entries_at(document: str, path: str) -> str:

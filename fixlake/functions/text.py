@@ -18,7 +18,7 @@ def trimmed(text: str) -> str:
 
 def is_blank(text: str) -> str:
     """Whether ``text`` is null, or empty once trimmed."""
-    return f"({text} IS NULL OR btrim({text}, {_PADDING}) = '')"
+    return f"({text} IS NULL OR trim(LEADING {_PADDING} FROM {text}) = '')"
 
 
 def file_name(path: str) -> str:

@@ -7,7 +7,8 @@ here shuffles them and all of it runs on streams. No message raises an error, ho
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fixlake.dictionary.protocols import TYPE_KEY, Protocols
+from fixlake.dictionary import layouts
+from fixlake.dictionary.protocols import Protocols
 from fixlake.functions import content, wire
 from fixlake.functions.checksum import framed_checksum
 from fixlake.functions.sql import code_of, detail_of, is_in
@@ -60,12 +61,12 @@ def intact_of_type(records: DataFrame, *msg_types: str) -> DataFrame:
 
 
 def decode(
-    records: DataFrame, protocols: Protocols, as_sent: str = "fix_message", **renderings: str
+    records: DataFrame, protocols: Protocols, *renderings: str, as_sent: str = "fix_message"
 ) -> DataFrame:
     """Judge each ``fix_message`` under the dictionaries of its ``exchange_name``.
 
     Adds ``fault`` and ``detail``, both null for a valid message, and ``msg_type``, null unless the
-    frame is sound. Renderings from :mod:`fixlake.functions.content` become columns too, null for
+    frame is sound. Renderings named in :mod:`fixlake.functions.content` become columns too, null for
     an invalid message. No record is dropped: without dictionaries every message type is unknown.
     ``as_sent`` is the message in the bytes of its sender, if those were not UTF-8.
     """
@@ -75,7 +76,7 @@ def decode(
         frame_problem=wire.frame_problem(as_sent, "actual_checksum", version),
     ).selectExpr("*", f"IF(frame_problem IS NULL, {wire.msg_type('fix_message')}, NULL) msg_type")
     problem = "coalesce(frame_problem, problem)"
-    return check_content(framed, protocols, **renderings).selectExpr(
+    return check_content(framed, protocols, *renderings).selectExpr(
         "* EXCEPT (actual_checksum, frame_problem, problem)",
         f"{code_of(problem)} AS fault",
         f"{detail_of(problem)} AS detail",
@@ -86,21 +87,28 @@ def decode_to_json(
     records: DataFrame, protocols: Protocols, as_sent: str = "fix_message"
 ) -> DataFrame:
     """Like :func:`decode`, with the JSON form of each valid message in ``json_data``."""
-    return decode(records, protocols, as_sent, json_data=content.json_form("fix_message"))
+    return decode(records, protocols, content.JSON, as_sent=as_sent)
 
 
-def valid(records: DataFrame, protocols: Protocols, **renderings: str) -> DataFrame:
+def valid(records: DataFrame, protocols: Protocols, *renderings: str) -> DataFrame:
     """The decoded records that have no fault."""
-    return decode(records, protocols, **renderings).where("fault IS NULL").drop("fault", "detail")
+    return decode(records, protocols, *renderings).where("fault IS NULL").drop("fault", "detail")
 
 
-def check_content(messages: DataFrame, protocols: Protocols, **renderings: str) -> DataFrame:
+def check_content(messages: DataFrame, protocols: Protocols, *renderings: str) -> DataFrame:
     """Add the first ``problem`` with the content of each framed message, and its renderings."""
-    rules = protocols.lookup(protocols.rules())
-    examined = unpack_once(
-        messages.join(rules, TYPE_KEY, "left").selectExpr("*", "member_tags IS NOT NULL AS defined"),
-        f"IF(defined, {content.examine('fix_message', **renderings)}, NULL)",
+    if protocols.sample is None or messages.isStreaming or not layouts.can_render(renderings):
+        tried = messages.withColumn("known", F.lit(None))
+    else:
+        tried = layouts.try_layouts(messages, protocols.layouts(), renderings)
+    rules = protocols.lookup(protocols.rules()).withColumnRenamed("msg_type", "open_type")
+    ruled = (
+        tried.selectExpr("*", "IF(known IS NULL, msg_type, NULL) AS open_type")
+        .join(rules, ["exchange_name", "open_type"], "left")
+        .selectExpr("*", "member_tags IS NOT NULL AS defined")
     )
-    unknown = "concat('UNKNOWN_MSGTYPE: no dictionary defines ', msg_type)"
+    expressions = {name: content.rendering(name, "fix_message") for name in renderings}
+    examined = unpack_once(ruled, f"IF(defined, {content.examine('fix_message', **expressions)}, known)")
+    unknown = "concat('UNKNOWN_MSGTYPE: no dictionary defines ', open_type)"
     problem = F.expr(f"IF(defined, problem, {unknown}) AS problem")
     return examined.select(*messages.columns, problem, *renderings)

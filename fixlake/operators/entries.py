@@ -16,7 +16,7 @@ def group_entries(records: DataFrame, protocols: Protocols, *kept: str) -> DataF
 
     ``entry_path`` names it from the outside in, as in ``NoSides[2].NoPartyIDs[1]``.
     """
-    grouped = valid(records, protocols, group_fields=content.group_fields())
+    grouped = valid(records, protocols, content.GROUP_FIELDS)
     return (
         grouped.selectExpr(*kept, f"explode({_entries()}) AS entry")
         .where("entry.number > 0")

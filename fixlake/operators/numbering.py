@@ -31,15 +31,20 @@ def number_by_line_id(records: DataFrame, block_bits: int = BLOCK_BITS) -> DataF
     )
 
 
+def with_positions(records: DataFrame) -> DataFrame:
+    """Note the ``position`` of records that are still in the order of the file scan."""
+    return records.withColumn("position", F.monotonically_increasing_id())
+
+
 def number_by_split(records: DataFrame, scratch: Scratch, across_files: bool = False) -> DataFrame:
-    """Add ``row_num`` to records that are still in the order of the file scan, without a shuffle.
+    """Turn the positions from :func:`with_positions` into ``row_num``, without a shuffle.
 
-    A piece is one split of the scan, named by ``split_start``. The records are staged with their
-    positions, so the files are read once and no later failure can change a number. With
-    ``across_files`` the numbers run on from one file to the next, which makes them line ids.
+    A piece is one split of the scan, named by ``split_start``. The records are staged first, so
+    the files are read once and no later failure can change a number. With ``across_files`` the
+    numbers run on from one file to the next, which makes them line ids.
     """
     piece = [*(name for name in FILE_KEY if name in records.columns), "split_start"]
-    scanned = scratch.stage(records.withColumn("position", F.monotonically_increasing_id())).rows
+    scanned = scratch.stage(records).rows
     splits = scanned.groupBy(piece).agg(
         F.count("*").alias("count"), F.min("position").alias("first_position")
     )

@@ -23,7 +23,7 @@ def parse_summary_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parsed and quarantined records and the success rate per file, per exchange and overall."""
     lake = Lake(spark, data_dir)
     per_file = (
-        decode(lake.selected_records(TEXT, CSV), lake.protocols)
+        decode(lake.selected_records(TEXT, CSV), lake.tuned(TEXT, CSV))
         .groupBy("exchange_name", "file_name")
         .agg(F.count("*").alias("total"), F.count("fault").alias("quarantined"))
     )
@@ -68,7 +68,7 @@ def enum_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lake(spark, data_dir)
     protocols = lake.protocols
     return (
-        explode_fields(valid(lake.live_records(TEXT), protocols), *TYPE_KEY)
+        explode_fields(valid(lake.live_records(TEXT), lake.tuned(TEXT)), *TYPE_KEY)
         .join(protocols.lookup(protocols.member_fields().where("coded")), MEMBER_KEY)
         .groupBy(*MEMBER_KEY, "value", "field_name", "layer")
         .agg(F.count("*").alias("occurrences"))
@@ -176,7 +176,7 @@ def dictionary_upgrade_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     changing = [name for name, files in current.files.items() if files != revised.files[name]]
     judged = lake.records(TEXT).where(F.col("exchange_name").isin(changing))
     for protocols, verdict in ((current, "fault_before"), (revised, "fault_after")):
-        judged = decode(judged, protocols.only(changing)).selectExpr(
+        judged = decode(judged, lake.tuned(TEXT, protocols=protocols.only(changing))).selectExpr(
             *judged.columns, f"coalesce(fault, 'VALID') AS {verdict}"
         )
     return judged.groupBy("exchange_name", "fault_before", "fault_after").agg(
@@ -211,7 +211,7 @@ def dictionary_field_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of valid messages that carry each member of their type, unused members included."""
     lake = Lake(spark, data_dir)
     presence = (
-        layout_counts(valid(lake.live_records(TEXT, CSV), lake.protocols), *TYPE_KEY)
+        layout_counts(valid(lake.live_records(TEXT, CSV), lake.tuned(TEXT, CSV)), *TYPE_KEY)
         .withColumn("tag", F.explode_outer("tags"))
         .groupBy(MEMBER_KEY)
         .agg(F.sum("messages").alias("present"))
@@ -249,7 +249,7 @@ def _valid_counts_by_candidate(lake: Lake) -> DataFrame:
     )
     messages = intact(lake.records(TEXT)).withColumnRenamed("exchange_name", "owner")
     return (
-        check_content(messages.join(trials, "begin_string"), tried)
+        check_content(messages.join(trials, "begin_string"), lake.tuned(TEXT, protocols=tried))
         .where("problem IS NULL")
         .groupBy("file_path", F.col("owner").alias("exchange_name"), "candidates")
         .agg(F.count("*").alias("score"))

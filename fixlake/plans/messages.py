@@ -114,20 +114,15 @@ def raw_data_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 def message_faults(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first fault, if any, of every log line of a live exchange, with an explanation."""
     lake = Lake(spark, data_dir)
-    decoded = decode(lake.live_records(TEXT), lake.protocols)
+    decoded = decode(lake.live_records(TEXT), lake.tuned(TEXT))
     return decoded.select("line_id", "exchange_name", "fault", "detail")
 
 
 def decode_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every valid log line as JSON keyed by field name, with repeating groups nested."""
     lake = Lake(spark, data_dir)
-    messages = valid(
-        lake.live_records(TEXT),
-        lake.protocols,
-        json_data=content.json_form("fix_message"),
-        counts=content.json_counts(),
-    )
-    return messages.select("line_id", "json_data", "counts.*")
+    messages = valid(lake.live_records(TEXT), lake.tuned(TEXT), content.JSON, content.JSON_COUNTS)
+    return messages.select("line_id", "json_data", "json_counts.*")
 
 
 def decode_typed_fields(spark: SparkSession, data_dir: str) -> DataFrame:

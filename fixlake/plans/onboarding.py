@@ -148,7 +148,7 @@ def onboarding_checklist(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     lake = Lake(spark, data_dir)
     faults = (
-        decode(lake.selected_records(TEXT, CSV), lake.protocols)
+        decode(lake.selected_records(TEXT, CSV), lake.tuned(TEXT, CSV))
         .groupBy("exchange_name", "fault")
         .count()
         .groupBy("exchange_name")

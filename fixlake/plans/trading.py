@@ -10,6 +10,7 @@ from fixlake.operators.asof import latest_within
 from fixlake.operators.chains import trace_roots
 from fixlake.operators.columns import compute_once, documents_of_type, read_members
 from fixlake.operators.latest import greatest_per_key, least_per_key
+from fixlake.runtime.scratch import keep
 from fixlake.sources.lake import Lake
 
 QUOTE_LIFETIME_SECONDS = 60
@@ -61,7 +62,7 @@ def account_positions(spark: SparkSession, data_dir: str) -> DataFrame:
 def fills_against_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fill with the best bid and offer of the latest snapshot in the minute before it."""
     key, messages = ["exchange_name", "symbol"], Lake(spark, data_dir).stored_messages()
-    fills = _fills(messages).withColumn("at", F.expr(epoch_micros("transact_time")))
+    fills = keep(_fills(messages), "fills").withColumn("at", F.expr(epoch_micros("transact_time")))
     moments = fills.select(*key, "at").unionByName(_quotes(messages), allowMissingColumns=True)
     quoted = latest_within(moments, key, QUOTE_LIFETIME_SECONDS * MICROS_PER_SECOND)
     return fills.join(quoted, [*key, "at"], "left").select(

@@ -51,4 +51,4 @@ def quarantine_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def file_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every landed file scored against its exchange's usual size, message mix and faults."""
     lake = Lake(spark, data_dir)
-    return score_files(lake.records(TEXT, CSV), lake.protocols)
+    return score_files(lake.records(TEXT, CSV), lake.tuned(TEXT, CSV))

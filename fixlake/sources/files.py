@@ -11,6 +11,7 @@ from fixlake.functions.sql import literal, switch
 from fixlake.functions.text import csv_column_index, file_name
 from fixlake.functions.times import from_epoch_micros
 from fixlake.operators.columns import union_all
+from fixlake.operators.numbering import with_positions
 from fixlake.runtime.bounds import local_table
 from fixlake.runtime.storage import Location, as_glob, as_literal_glob
 from fixlake.sources.configs import CSV, UTF8, ExchangeConfig
@@ -18,7 +19,7 @@ from fixlake.sources.lines import pattern_status
 
 _RECORD_SCHEMA = """
     file_path string, landed_at timestamp_ntz, split_start bigint, fix_message string,
-    file_name string, exchange_name string"""
+    file_name string, exchange_name string, position bigint"""
 
 # A backslash is special only before a quote. By default Spark would also halve doubled
 # backslashes, which would change the bytes under a message's checksum.
@@ -30,18 +31,23 @@ def has_landing_folder(spark: SparkSession, config: ExchangeConfig) -> bool:
     return Location(spark, _folders(config)).matches_anything()
 
 
+def landed_bytes(spark: SparkSession, configs: Sequence[ExchangeConfig]) -> int:
+    """The size of all that lies in the configs' landing folders."""
+    return sum(Location(spark, _folders(config)).size() for config in configs)
+
+
 def read_files(spark: SparkSession, configs: Sequence[ExchangeConfig]) -> DataFrame:
-    """The records of the files that the configs select, each with the ``split_start`` it lies in."""
+    """The records of the files that the configs select, ready to be numbered by split."""
     present = [config for config in configs if has_landing_folder(spark, config)]
     if not present:
         return local_table(spark, [], _RECORD_SCHEMA)
-    return union_all(_records(spark, spark.read, config) for config in present)
+    return with_positions(union_all(_records(spark, spark.read, config) for config in present))
 
 
 def stream_files(
     spark: SparkSession, configs: Sequence[ExchangeConfig], max_bytes_per_batch: int | None = None
 ) -> DataFrame:
-    """Like :func:`read_files`, as a stream that delivers each new file whole and once."""
+    """A stream that delivers each new file whole and once. Only its batches can have positions."""
     # By default Spark would pass over a file that is dated a week before the newest one.
     options = {"maxFileAge": "36500d"}
     if max_bytes_per_batch:
@@ -53,7 +59,8 @@ def stream_files(
 def read_log_tree(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of all text files at any depth below a folder, with paths that start there."""
     lines = spark.read.text(as_literal_glob(folder), recursiveFileLookup=True)
-    return _with_lineage(lines, "make_valid_utf8(value)", Location(spark, folder), "/")
+    named = _with_lineage(lines, "make_valid_utf8(value)", Location(spark, folder), "/")
+    return with_positions(named)
 
 
 def as_sent(configs: Sequence[ExchangeConfig]) -> str:

@@ -59,7 +59,7 @@ class Lake:
 
     def spread_table(self, name: str, *keys: str) -> DataFrame:
         """A table that keeps all cores busy however small it is, for costly work on each row."""
-        return spread(self.table(name), Location(self.spark, self.path(name)).size(), *keys)
+        return spread(self.table(name), self._size(name), *keys)
 
     @cached_property
     def configs(self) -> list[ExchangeConfig]:
@@ -76,6 +76,11 @@ class Lake:
         """The dictionaries of the live exchanges."""
         return self.exchanges.protocols
 
+    def tuned(self, *formats: str, protocols: Protocols | None = None) -> Protocols:
+        """The live or the given dictionaries, tuned for decoding all records of some formats."""
+        size = sum(self._size(LINE_TABLES[kind]) for kind in formats)
+        return (protocols or self.protocols).tuned_to(self.records(*formats), size)
+
     def stored_messages(self) -> DataFrame:
         """The parsed messages of earlier loads."""
         return self.spread_table("stored_messages", *RECORD_KEY)
@@ -110,6 +115,9 @@ class Lake:
 
         return number_by_line_id(self._records(formats, chosen))
 
+    def _size(self, name: str) -> int:
+        return Location(self.spark, self.path(name)).size()
+
     def _lines(self, source_format: str) -> DataFrame:
         return self.spread_table(LINE_TABLES[source_format], "line_id")
 

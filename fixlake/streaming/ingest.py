@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fixlake.dictionary.protocols import Protocols
 from fixlake.operators.decode import decode_to_json
-from fixlake.operators.numbering import number_by_split
+from fixlake.operators.numbering import number_by_split, with_positions
 from fixlake.runtime.scratch import Scratch
 from fixlake.runtime.storage import Location
 from fixlake.sinks.outcomes import RECORD, OutcomeTables
@@ -41,8 +41,9 @@ def start_ingest(
 
     def write_batch(records: DataFrame, batch_id: int) -> None:
         run_id = f"stream-{stream_id}-{batch_id}"
+        positioned = decode_to_json(with_positions(records), protocols, as_sent(configs))
         with Scratch(spark) as scratch:
-            decoded = number_by_split(decode_to_json(records, protocols, as_sent(configs)), scratch)
+            decoded = number_by_split(positioned, scratch)
             if begun.is_file() and begun.read_text() == run_id:
                 written = tables.read().where(F.col("run_id") == run_id).select(RECORD)
                 decoded = decoded.join(scratch.stage(written).rows, RECORD, "anti")

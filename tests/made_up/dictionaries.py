@@ -12,7 +12,7 @@ _FIELDS = """1:Account:STRING 6:AvgPx:PRICE 8:BeginString:STRING 9:BodyLength:LE
     80:AllocQty:QTY 95:RawDataLength:LENGTH 96:RawData:DATA 122:OrigSendingTime:UTCTIMESTAMP
     448:PartyID:STRING 452:PartyRole:INT 453:NoPartyIDs:NUMINGROUP 523:PartySubID:STRING
     552:NoSides:NUMINGROUP 555:NoLegs:STRING 627:NoHops:NUMINGROUP 628:HopCompID:STRING
-    802:NoPartySubIDs:NUMINGROUP 5000:Edge:INT 5001:Désk&quot;s:STRING"""
+    802:NoPartySubIDs:NUMINGROUP 5000:Edge:INT 5001:Dé$1&quot;s:STRING"""
 _CODED_FIELDS = """
     <field number="54" name="Side" type="CHAR">
       <value enum="1" description="BUY"/><value enum="2" description="SELL &amp; GO"/>
@@ -34,7 +34,7 @@ _COMPONENTS = {
 _SESSION = {"0": "Text", "4": "NewSeqNo!", "5": "Text RawDataLength RawData"}
 _BUSINESS = {
     "D": "ClOrdID! @Terms! @Parties Account NoAllocs[AllocAccount! AllocQty Text] Text Symbol Edge",
-    "8": "OrderID! ClOrdID ExecID! OrdStatus! @Terms LastQty LastPx CumQty AvgPx Désk&quot;s Untyped",
+    "8": "OrderID! ClOrdID ExecID! OrdStatus! @Terms LastQty LastPx CumQty AvgPx Dé$1&quot;s Untyped",
     "AE": "@Parties NoSides![Side Account @Parties] Account NoLegs[NoAllocs[AllocAccount] Price]",
 }
 

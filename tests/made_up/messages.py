@@ -61,6 +61,12 @@ class Messages:
         msg_type = self.random.choice([each for each in types if each in self.protocol.types])
         return [("35", msg_type), *self._level(msg_type, ())]
 
+    def revalued(self, body):
+        """The same tags, with one value replaced by another that may or may not fit."""
+        at = self.random.randrange(len(body))
+        value = self.random.choice([*_TEXTS, *_MALFORMED[:5], *"0123Y", *[body[at][1]] * 20])
+        return [*body[:at], (body[at][0], value), *body[at + 1 :]]
+
     def any_line(self):
         """A line that is valid about half the time."""
         body, version, roll = self.body(), self.protocol.version, self.random.random()

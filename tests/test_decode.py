@@ -4,7 +4,8 @@ import json
 
 import pytest
 
-from fixlake.operators.decode import decode_to_json
+from fixlake.dictionary.layouts import MIN_INPUT_BYTES, try_layouts
+from fixlake.operators.decode import decode, decode_to_json, intact
 from fixlake.runtime import bounds
 from fixlake.runtime.bounds import local_table
 from fixlake.runtime.session import adjusted
@@ -97,6 +98,23 @@ def test_random_messages_agree_with_the_model(spark, exchanges, monkeypatch, bro
     assert_same_rows(actual, [(n, *model.parse(t)) for n, t in enumerate(texts)], ["json_data"])
 
 
+def test_learned_layouts_change_no_result(spark, exchanges):
+    model = protocol("/dict/alpha.xml")
+    source = Messages(model, seed=5)
+    bodies = [source.body() for _ in range(150)]
+    texts = [framed("FIX.4.4", source.revalued(body)) for body in bodies * 20]
+    texts += [text[:-2] + "x" + SOH for text in texts[:150]] + [source.any_line() for _ in range(500)]
+    rows = [(number, "VELDRA", "a.log", text) for number, text in enumerate(texts)]
+    columns = "number int, exchange_name string, file_path string, fix_message string"
+    records = local_table(spark, rows, columns)
+    tuned = exchanges.protocols.tuned_to(records, MIN_INPUT_BYTES)
+    expected = [(number, *model.parse(text)) for number, text in enumerate(texts)]
+    rendered = decode_to_json(records, tuned).select("number", "fault", "json_data")
+    assert_same_rows(rendered, expected, ["json_data"])
+    assert_same_rows(decode(records, tuned).select("number", "fault"), [row[:2] for row in expected])
+    assert try_layouts(intact(records), tuned.layouts(), ()).where("known IS NOT NULL").count() > 500
+
+
 def test_sql_functions_parse_and_split(spark, exchanges):
     register_parsers(spark, exchanges.protocols.only(["VELDRA", "BARE"]))
     register_field_splitter(spark)

@@ -1,5 +1,7 @@
 """Every query with a fixed result, against the brute-force model or against its DuckDB SQL."""
 
+from functools import cache
+
 import pytest
 
 from fixlake.plans import (
@@ -13,6 +15,7 @@ from fixlake.plans import (
     trading_sql,
 )
 from fixlake.sources.configs import collect_configs
+from fixlake.sources.lake import Lake
 from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.plain import loads, reports, wire
 from tests.plain.lake import PlainLake
@@ -35,6 +38,16 @@ SQL = {
 }
 
 
+@pytest.fixture(scope="module", autouse=True)
+def shared_lakes():
+    """One Lake per folder, so that its dictionaries are loaded once and not for every query."""
+    lake_of = cache(Lake)
+    with pytest.MonkeyPatch.context() as patch:
+        for query in QUERIES.values():
+            patch.setattr(f"{query.__module__}.Lake", lake_of)
+        yield
+
+
 @pytest.mark.parametrize("name", [name for name in QUERIES if hasattr(reports, name)])
 def test_report_matches_the_model(spark, data_dir, name):
     expected = getattr(reports, name)(PlainLake(data_dir))
