@@ -9,6 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from fixlake.dictionary.files import OK, checked_files
+from fixlake.dictionary.protocols import Protocols
 from fixlake.jobs.daily import Schedule, catch_up
 from fixlake.jobs.load import LoadRefused, for_each_exchange, load_all_files, run_load
 from fixlake.jobs.redelivery import merge_records, reload_files
@@ -24,7 +25,7 @@ from fixlake.sinks.outcomes import OutcomeTables
 from fixlake.sinks.tables import Table
 from fixlake.sources.configs import ExchangeConfig, collect_configs, read_config_files
 from fixlake.sources.exchanges import Exchanges, load_exchanges, read_dictionary_files
-from fixlake.sources.files import read_files
+from fixlake.sources.files import landed_bytes, read_files
 from fixlake.sources.requests import RunRequest
 from fixlake.streaming.ingest import start_ingest
 from fixlake.streaming.runner import StreamOptions
@@ -57,24 +58,23 @@ def load_all(spark: SparkSession, options: Namespace) -> int:
 
 def update(spark: SparkSession, options: Namespace) -> int:
     """Load without doubling rows: add what is missing, merge by row, or reload by file."""
-    exchanges = _exchanges(spark, options)
 
-    def job(records: DataFrame, tables: OutcomeTables) -> str:
-        return f"{_UPDATES[options.how](records, exchanges.protocols, tables)} rows written"
+    def job(records: DataFrame, protocols: Protocols, tables: OutcomeTables) -> str:
+        return f"{_UPDATES[options.how](records, protocols, tables)} rows written"
 
-    return _update_each(spark, exchanges, options.landed_since, job)
+    return _update_each(spark, options, job)
 
 
 def daily(spark: SparkSession, options: Namespace) -> int:
     """Catch up the daily runs, logging each file in the table <target table>_runs."""
-    exchanges, schedule = _exchanges(spark, options), Schedule(options.hour, options.time_zone)
+    schedule = Schedule(options.hour, options.time_zone)
 
-    def job(records: DataFrame, tables: OutcomeTables) -> str:
+    def job(records: DataFrame, protocols: Protocols, tables: OutcomeTables) -> str:
         run_log = Table(spark, f"{tables.parsed.name}_runs")
-        files = catch_up(records, exchanges.protocols, tables, run_log, options.until, schedule)
+        files = catch_up(records, protocols, tables, run_log, options.until, schedule)
         return f"{files} new files"
 
-    return _update_each(spark, exchanges, options.landed_since, job)
+    return _update_each(spark, options, job)
 
 
 def stream(spark: SparkSession, options: Namespace) -> None:
@@ -83,7 +83,9 @@ def stream(spark: SparkSession, options: Namespace) -> None:
     queries = []
     for tables, configs in _by_tables(spark, exchanges):
         settings = StreamOptions(f"{options.checkpoint}/{tables.parsed.name}", options.interval)
-        queries.append(start_ingest(spark, configs, exchanges.protocols, tables, settings))
+        landed = read_files(spark, configs)
+        tuned = exchanges.protocols.tuned_to(landed, landed_bytes(spark, configs))
+        queries.append(start_ingest(spark, configs, tuned, tables, settings))
     while queries:
         queries = [query for query in queries if not query.awaitTermination(timeout=1)]
 
@@ -173,16 +175,18 @@ def _by_tables(
 
 def _update_each(
     spark: SparkSession,
-    exchanges: Exchanges,
-    landed_since: date | None,
-    job: Callable[[DataFrame, OutcomeTables], str],
+    options: Namespace,
+    job: Callable[[DataFrame, Protocols, OutcomeTables], str],
 ) -> int:
+    exchanges = _exchanges(spark, options)
+
     def run(config: ExchangeConfig) -> LoadReport:
         records = read_files(spark, [config])
-        if landed_since:
-            records = records.where(f"landed_at >= TIMESTAMP_NTZ '{landed_since}'")
+        if options.landed_since:
+            records = records.where(f"landed_at >= TIMESTAMP_NTZ '{options.landed_since}'")
+        tuned = exchanges.protocols.tuned_to(records, landed_bytes(spark, [config]))
         with Scratch(spark) as scratch:
-            done = job(number_by_split(records, scratch), OutcomeTables.of(spark, config))
+            done = job(number_by_split(records, scratch), tuned, OutcomeTables.of(spark, config))
         return LoadReport(config.exchange_name, UPDATED, done)
 
     return _show(for_each_exchange(spark, exchanges, run))

@@ -85,10 +85,11 @@ def expanded_files(files: DataFrame) -> DataFrame:
         result=f"""transform(filter(blocks, block -> block.scope != 'component'), block -> struct(
             block.scope, block.msg_type, block.name, block.category, {_MEMBERS} AS members))""",
     )
+    typed_message = "block.scope = 'message' AND block.msg_type IS NOT NULL"
     return compute_once(checked_files(files), expanded=expanded).selectExpr(
         "* EXCEPT (file_bytes, blocks, expanded)",
         "flatten(filter(expanded, block -> block.scope != 'message').members) AS envelope",
-        "filter(expanded, block -> block.scope = 'message' AND block.msg_type IS NOT NULL) messages",
+        f"filter(expanded, block -> {typed_message}) AS messages",
     )
 
 

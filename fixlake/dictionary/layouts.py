@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fixlake.functions import content, wire
+from fixlake.functions import renderings as render
 from fixlake.operators.columns import compute_once, unpack_once
 
 MIN_INPUT_BYTES = 32 * 1024**2
@@ -23,11 +24,14 @@ _TYPE = ["exchange_name", "msg_type"]
 _KEY = f"xxhash64(exchange_name, msg_type, {wire.layout('fix_message')})"
 
 # How a message that fits its layout gets each rendering that a layout can give.
-_RENDERED = {content.JSON: "rendered", content.JSON_COUNTS: "layout_counts"}
+_RENDERED = {render.JSON: "rendered", render.JSON_COUNTS: "layout_counts"}
 
 
 def sample_files(records: DataFrame, size: int) -> DataFrame | None:
-    """The records to learn layouts from; None if ``size`` bytes are too few to gain by it."""
+    """The records to learn layouts from; None if ``size`` bytes are too few to gain by it.
+
+    Of a huge input only some files are taken, and a file source then opens no others.
+    """
     if size < MIN_INPUT_BYTES:
         return None
     return records.where(f"pmod(xxhash64(file_path), {size // SAMPLE_BYTES + 1}) = 0")
@@ -47,9 +51,9 @@ def usual_layouts(sample: DataFrame, rules: DataFrame) -> DataFrame:
     )
     examined = content.examine(
         "fix_message",
-        pattern=content.layout_pattern(),
-        template=content.json_template(),
-        layout_counts=content.json_counts(),
+        pattern=render.layout_pattern(),
+        template=render.json_template(),
+        layout_counts=render.json_counts(),
     )
     return (
         unpack_once(examples.join(rules, _TYPE), examined)
@@ -64,11 +68,13 @@ def can_render(renderings: tuple[str, ...]) -> bool:
 
 
 def try_layouts(messages: DataFrame, layouts: DataFrame, renderings: tuple[str, ...]) -> DataFrame:
-    """Add ``known``: what :func:`content.examine` would give if a message fits its layout, or null."""
+    """Add ``known``: the result of the full check for a message that fits its layout, else null."""
     # Spark keeps only the last pattern that it compiled, so each task sorts its rows by layout.
+    # The optimizer would drop a sort that stood directly below the join.
     ordered = messages.selectExpr("*", f"{_KEY} AS sort_key").sortWithinPartitions("sort_key")
-    joined = compute_once(ordered, layout_key="sort_key").join(layouts, ["layout_key", *_TYPE], "left")
-    template = "template" if content.JSON in renderings else "'{}'"
+    keyed = compute_once(ordered, layout_key="sort_key")
+    joined = keyed.join(layouts, ["layout_key", *_TYPE], "left")
+    template = "template" if render.JSON in renderings else "'{}'"
     tried = compute_once(joined, rendered=f"regexp_replace(fix_message, pattern, {template})")
     results = "".join(f", {_RENDERED[name]} AS {name}" for name in renderings)
     fits = "startswith(rendered, '{')"

@@ -18,6 +18,7 @@ from fixlake.runtime.scratch import keep, keep_lookup
 
 TYPE_KEY = ["exchange_name", "msg_type"]
 MEMBER_KEY = [*TYPE_KEY, "tag"]
+FIELD_KEY = ["exchange_name", "layer", "tag"]
 
 
 class DictionaryFile(NamedTuple):
@@ -193,7 +194,7 @@ class Protocols:
             self.field_definitions()
             .selectExpr("*", "posexplode(codes) AS (place, listed)")
             .where("array_position(codes.code, listed.code) = place + 1")
-            .selectExpr("exchange_name", "layer", "tag", "listed.code AS value", "listed.description")
+            .selectExpr(*FIELD_KEY, "listed.code AS value", "listed.description")
         )
 
     @cached_property

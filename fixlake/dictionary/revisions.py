@@ -26,7 +26,8 @@ _ITEMS = """concat(
 _SIDES = f"""filter(
     array(
         struct(dict_path AS base, FALSE AS is_new),
-        struct(left(dict_path, length(dict_path) - {len(REVISION_SUFFIX)}) AS base, TRUE AS is_new)),
+        struct(left(dict_path, length(dict_path) - {len(REVISION_SUFFIX)}) AS base,
+            TRUE AS is_new)),
     side -> NOT side.is_new OR endswith(dict_path, '{REVISION_SUFFIX}'))"""
 
 
@@ -64,4 +65,5 @@ def revision_changes(files: DataFrame) -> DataFrame:
 
 
 def _on_both_sides(kind: str, *scope: str) -> Column:
-    return F.expr(f"bool_or(kind = '{kind}' AND in_old AND in_new)").over(Window.partitionBy(*scope))
+    in_both = F.expr(f"kind = '{kind}' AND in_old AND in_new")
+    return F.bool_or(in_both).over(Window.partitionBy(*scope))

@@ -1,35 +1,26 @@
-"""Checking the fields of a framed message against the members of its type, and rendering it.
+"""Checking the fields of a framed message against the members of its type.
 
-The expressions read the columns of :func:`fixlake.dictionary.rules.type_rules` and three names
-that :func:`examine` binds:
+The expressions read the columns of :func:`fixlake.dictionary.rules.type_rules` and three arrays
+that :func:`examine` binds, each with one element per field:
 
-* ``fields``: the message's ``tag=value`` texts;
-* ``places``: for each field its place among the members, 0 if it has none;
-* ``slots``: for each field its standing among the groups. It is null for a message without
+* ``fields``: the ``tag=value`` texts;
+* ``places``: each one's place among the members, 0 if it has none;
+* ``slots``: each one's standing among the groups. This array is null for a message without
   groups, which is the usual kind and takes a much shorter way.
 """
 
 from fixlake.functions import wire
-from fixlake.functions.documents import PLAIN_TEXT_PATTERN, json_escaped, needs_escaping
-from fixlake.functions.sql import first_repeated, let, literal, matches
+from fixlake.functions.sql import first_repeated, let, matches
 from fixlake.functions.values import FORMS, INTEGER
 
-JSON = "json_data"
-JSON_COUNTS = "json_counts"
-GROUP_FIELDS = "group_fields"
-
-_VALUE = wire.value_of("field")
-
-
-def rendering(name: str, message: str) -> str:
-    """The expression for one of the renderings that are named above."""
-    return {JSON: json_form(message), JSON_COUNTS: json_counts(), GROUP_FIELDS: group_fields()}[name]
-
 
 def examine(message: str, **renderings: str) -> str:
-    """A struct of the first ``problem``, as ``FAULT: explanation``, or else of the renderings."""
+    """A struct of the first ``problem``, as ``FAULT: explanation``, or else of the renderings.
+
+    Each check gives null if it finds nothing, which makes its whole sentence null.
+    """
     rendered = "".join(
-        f", '{name}', IF(problem IS NULL, {expression}, NULL)"
+        f", IF(problem IS NULL, {expression}, NULL) AS {name}"
         for name, expression in renderings.items()
     )
     return let(
@@ -41,74 +32,10 @@ def examine(message: str, **renderings: str) -> str:
             concat('BAD_STRUCTURE: ', IF(slots IS NULL, {_repeated("places")}, {_group_flaw()})),
             concat('MISSING_REQUIRED: tag ', {_missing_tag()}, ' is absent'),
             concat('BAD_TYPE: tag ', {_malformed_tag()}, ' lacks the form of its type'))""",
-        result=f"named_struct('problem', problem{rendered})",
+        result=f"struct(problem AS problem{rendered})",
     )
 
 
-def json_form(message: str) -> str:
-    """The rendering as a JSON object from names to unchanged values, with groups as arrays."""
-    escaped = f"transform(fields, field -> {json_escaped('field')})"
-    safe = f"IF({needs_escaping(message)}, {escaped}, fields)"
-    flat = f"""zip_with(places, {safe}, (place, field) ->
-        concat(element_at(member_keys, place), '"', {_VALUE}))"""
-    nested = f"""transform({safe}, (field, at) -> IF(
-        slots[at].counts IS NULL,
-        concat(element_at(member_keys, places[at]), '"', {_VALUE}, '"', {_json_after("at")}),
-        concat(element_at(member_keys, places[at]), IF(
-            get(slots, at + 1).depth > slots[at].depth, '[{{', concat('[]', {_json_after("at")})))))"""
-    return f"""IF(
-        slots IS NULL,
-        concat('{{', array_join({flat}, '",'), '"}}'),
-        concat('{{', array_join({nested}, '')))"""
-
-
-def json_counts() -> str:
-    """The rendering as the numbers of outer keys, of entries and of values in the JSON form."""
-
-    def count(condition: str, without_groups: str) -> str:
-        return f"IF(slots IS NULL, {without_groups}, size(filter(slots, slot -> {condition})))"
-
-    return f"""struct(
-        {count("slot.depth = 0", "size(fields)")} AS top_keys,
-        {count("slot.opens_entry", "0")} AS entries,
-        {count("slot.counts IS NULL", "size(fields)")} AS leaves)"""
-
-
-def group_fields() -> str:
-    """The rendering as the count fields and the fields inside groups; null if there are none."""
-    described = f"""transform(fields, (field, at) -> IF(
-        slots[at].depth > 0 OR slots[at].counts IS NOT NULL,
-        struct(
-            element_at(member_names, places[at]) AS name,
-            {_VALUE} AS value,
-            slots[at].depth,
-            slots[at].opens_entry,
-            slots[at].counts IS NOT NULL AS is_count),
-        NULL))"""
-    return f"IF(slots IS NULL, NULL, array_compact({described}))"
-
-
-def layout_pattern() -> str:
-    """The rendering as a pattern for the messages that differ only in their well-formed values.
-
-    It has a group for each value. Group counts must be equal, and no value may need escaping.
-    """
-    forms = ", ".join(literal(form.pattern) for form in FORMS)
-    value = f"""coalesce(
-        IF(slots[at].counts IS NULL, NULL, {_VALUE}),
-        elt(element_at(member_forms, places[at]), {forms}),
-        {literal(PLAIN_TEXT_PATTERN)})"""
-    field = f"concat({wire.tag_of('field')}, '=(', {value}, ')', {wire.SOH})"
-    return rf"concat('^', array_join(transform(fields, (field, at) -> {field}), ''), r'\z')"
-
-
-def json_template() -> str:
-    """The rendering as the replacement that makes JSON of a match of :func:`layout_pattern`."""
-    numbered = f"transform(fields, (field, at) -> concat('=', {wire.SOH}, at + 1))"
-    marked = let(fields=numbered, result=json_form("''"))
-    return rf"replace(regexp_replace({marked}, r'[$\\]', r'\\$0'), {wire.SOH}, '$')"
-
-
 def _slots() -> str:
     settled = f"IF(size(contested_slots) = 0, places, {_settled_places()})"
     # A struct that was built here is much quicker to read than one inside the joined row.
@@ -153,6 +80,7 @@ def _twice(tag: str) -> str:
 
 
 def _group_flaw() -> str:
+    """Once every field is known to stand where it may, each group can be checked on its own."""
     strays = f"filter(slots, (slot, at) -> NOT {_may_follow('slot', 'get(slots, at - 1)')})"
     outermost = "filter(places, (place, at) -> slots[at].depth = 0)"
     return f"""coalesce(
@@ -174,7 +102,7 @@ def _repeated_in_entry() -> str:
 def _wrong_count() -> str:
     """Each count field of the group at ``path`` makes entries due, and each entry pays one off."""
     steps = f"""array_compact(zip_with(slots, fields, (slot, field) -> CASE
-        WHEN slot.counts = path THEN {_VALUE}
+        WHEN slot.counts = path THEN {wire.value_of("field")}
         WHEN slot.opens_entry AND slot.within = path THEN '' END))"""
     due = f"""aggregate({steps}, 0L, (due, stated) ->
         CASE WHEN stated = '' THEN due - 1 WHEN due = 0 THEN {INTEGER.read("stated")} END)"""
@@ -191,11 +119,3 @@ def _malformed_tag() -> str:
     verdicts = ", ".join(f"IF({test}, NULL, field)" for test in tests)
     by_form = f"elt(element_at(member_forms, place), {verdicts})"
     return wire.tag_of(f"array_min(zip_with(places, fields, (place, field) -> {by_form}))")
-
-
-def _json_after(at: str) -> str:
-    """The brackets and commas from the end of a field's value to the next key, or to the end."""
-    slot, following = f"slots[{at}]", f"get(slots, {at} + 1)"
-    separator = f"""IF({following} IS NULL, '}}', IF({following}.opens_entry, '}},{{', ','))"""
-    levels_left = f"{slot}.depth - coalesce({following}.depth, 0)"
-    return f"IF({levels_left} = 0, {separator}, concat(repeat('}}]', {levels_left}), {separator}))"

@@ -60,15 +60,16 @@ class LoadReport:
     def describe(self, files_shown: int = 20) -> str:
         """The report as text for a person, with the first files and a sample of each table."""
         if self.status != LOADED:
-            return f"{self.exchange_name}: {self.status}" + (f" ({self.detail})" * bool(self.detail))
+            detail = f" ({self.detail})" if self.detail else ""
+            return f"{self.exchange_name}: {self.status}{detail}"
         listings = {
             "records per file": self.records_per_file().limit(files_shown),
             "parsed sample": self.parsed_sample(),
             "quarantine sample": self.quarantine_sample(),
         }
         lines = [
-            f"{self.exchange_name}: {self.total} records in {self.files} files, {self.parsed} parsed"
-            f" ({self.success_rate}%), {self.quarantined} quarantined",
+            f"{self.exchange_name}: {self.total} records in {self.files} files,"
+            f" {self.parsed} parsed ({self.success_rate}%), {self.quarantined} quarantined",
             f"  {self.tables.parsed.name} now holds {self.table_parsed} of its rows",
             f"  {self.tables.quarantine.name} now holds {self.table_quarantined} of its rows",
         ]

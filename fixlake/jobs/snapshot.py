@@ -30,7 +30,8 @@ def snapshot_lake(spark: SparkSession, config_pattern: str, data_dir: str) -> La
     for source_format in LINE_TABLES:
         _append_lines(lake, source_format)
     for config in filter(lambda each: each.complete, lake.configs):
-        tables, own = OutcomeTables.of(spark, config), F.col("exchange_name") == config.exchange_name
+        tables = OutcomeTables.of(spark, config)
+        own = F.col("exchange_name") == config.exchange_name
         if tables.parsed.exists() and tables.quarantine.exists():
             lake.append("stored_messages", exported_messages(tables).where(own))
             lake.append("stored_quarantine", exported_quarantine(tables).where(own))

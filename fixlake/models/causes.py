@@ -32,7 +32,7 @@ class CauseModel:
         )
 
     def accuracy(self, labelled: DataFrame) -> float | None:
-        """The share of rows whose ``review_cause`` is predicted; None if nothing can be compared."""
+        """The share of rows whose ``review_cause`` is predicted; None if there are none."""
         hits = self.predict(labelled).selectExpr("avg(int(predicted_cause = review_cause))")
         return hits.collect()[0][0]
 

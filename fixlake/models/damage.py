@@ -23,12 +23,12 @@ MAX_SIGNATURES = math.prod(len(values) for values in SIGNS.values())
 
 def with_damage_signs(records: DataFrame, protocols: Protocols) -> DataFrame:
     """Add the columns of :data:`SIGNS`, which depend only on the message and its exchange."""
-    live = protocols.covers()
+    not_live = f"fault = 'UNKNOWN_MSGTYPE' AND NOT {protocols.covers()}"
     unknown_tag = "regexp_extract(detail, '[0-9]+', 0)"
     surplus = f"{wire.actual_length('fix_message')} - {wire.declared_length('fix_message')}"
     return compute_once(
         decode(records, protocols),
-        verdict=f"IF(fault = 'UNKNOWN_MSGTYPE' AND NOT {live}, 'NOT_LIVE', coalesce(fault, 'VALID'))",
+        verdict=f"IF({not_live}, 'NOT_LIVE', coalesce(fault, 'VALID'))",
         opening="""CASE
             WHEN startswith(fix_message, '8=') THEN 'header'
             WHEN contains(fix_message, '8=FIX') THEN 'late_header'

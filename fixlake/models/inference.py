@@ -42,11 +42,14 @@ def infer_members(messages: DataFrame, known: Protocols) -> DataFrame:
     ``position`` its usual place. Standard tags take their names from the ``known`` protocols.
     The messages are reduced to three small summaries, and all reasoning is done on those.
     """
-    spark = messages.sparkSession
+    spark, key = messages.sparkSession, [*_TYPE, "begin_string"]
     with Scratch(spark) as scratch:
-        needed = scratch.stage(messages.select(*_TYPE, "line_id", "begin_string", "fix_message")).rows
-        summaries = layout_counts(needed, *_TYPE, "begin_string"), _value_types(needed), _groups(needed)
-        layouts, types, groups = (each.rows for each in concurrently(spark, scratch.stage, summaries))
+        staged = scratch.stage(messages.select(*key, "line_id", "fix_message")).rows
+        layouts, types, groups = concurrently(
+            spark,
+            lambda summary: scratch.stage(summary).rows,
+            [layout_counts(staged, *key), _value_types(staged), _groups(staged)],
+        )
         members = (
             _presence(layouts)
             .join(_usual_versions(layouts), "exchange_name")
@@ -74,7 +77,10 @@ def _value_types(messages: DataFrame) -> DataFrame:
     return (
         explode_fields(messages, "exchange_name")
         .groupBy(_TAG)
-        .agg(F.expr(f"CASE {narrowest} ELSE 'STRING' END AS fitting"), F.expr(f"{fractions} AS some"))
+        .agg(
+            F.expr(f"CASE {narrowest} ELSE 'STRING' END AS fitting"),
+            F.expr(f"{fractions} AS some"),
+        )
         .selectExpr(*_TAG, "IF(fitting = 'INT' AND some, 'FLOAT', fitting) AS value_type")
     )
 
@@ -105,7 +111,8 @@ def _groups(messages: DataFrame) -> DataFrame:
 def _run_after(at: str) -> str:
     """The tags after the field with index ``at``, until its own tag comes again."""
     rest = f"slice(tags, {at} + 2, size(tags))"
-    return f"slice({rest}, 1, int(array_position(array_append({rest}, tags[{at}]), tags[{at}])) - 1)"
+    again = f"array_position(array_append({rest}, tags[{at}]), tags[{at}])"
+    return f"slice({rest}, 1, int({again}) - 1)"
 
 
 def _innermost_groups(layouts: DataFrame, groups: DataFrame) -> DataFrame:
@@ -138,7 +145,7 @@ def _innermost_groups(layouts: DataFrame, groups: DataFrame) -> DataFrame:
 
 def _presence(layouts: DataFrame) -> DataFrame:
     return (
-        layouts.selectExpr(*_TYPE, "messages", "size(tags) AS width", "posexplode(tags) AS (at, tag)")
+        layouts.selectExpr("*", "size(tags) AS width", "posexplode(tags) AS (at, tag)")
         .groupBy(*_TYPE, "tag")
         .agg(
             F.sum("messages").alias("present"),
@@ -217,7 +224,7 @@ def _draft_file(members: pd.DataFrame) -> pd.DataFrame:
 
 
 def _list_members(parent: Element, rows: pd.DataFrame, group=None) -> None:
-    """List the rows that lie directly in ``group``, its opening tag first, or outside all groups."""
+    """List the rows directly in ``group``, its opening tag first, or outside all groups."""
     inside = rows.group_tag.isna() if group is None else rows.group_tag == group.tag
     listed = rows[inside].drop_duplicates("tag").itertuples()
     for row in sorted(listed, key=lambda row: group is None or row.tag != group.first_member):

@@ -24,7 +24,8 @@ def latest_within(moments: DataFrame, key: Sequence[str], reach: int) -> DataFra
         .groupBy(*key, "slice", "at")
         .agg(F.max("match").alias("event"), F.bool_or(F.isnull("match")).alias("probed"))
     )
-    so_far = Window.partitionBy(*key, "slice").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
+    in_order = Window.partitionBy(*key, "slice").orderBy("at")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
     timed_event = F.expr("IF(event IS NULL, NULL, struct(at, event))")
     return (
         instants.withColumn("latest", F.last(timed_event, ignorenulls=True).over(so_far))

@@ -11,6 +11,7 @@ from fixlake.dictionary import layouts
 from fixlake.dictionary.protocols import Protocols
 from fixlake.functions import content, wire
 from fixlake.functions.checksum import framed_checksum
+from fixlake.functions.renderings import JSON, by_name
 from fixlake.functions.sql import code_of, detail_of, is_in
 from fixlake.operators.columns import compute_once, unpack_once
 
@@ -60,17 +61,17 @@ def intact_of_type(records: DataFrame, *msg_types: str) -> DataFrame:
     return intact(records.where(is_in(wire.msg_type("fix_message"), msg_types)))
 
 
-def decode(
-    records: DataFrame, protocols: Protocols, *renderings: str, as_sent: str = "fix_message"
-) -> DataFrame:
+def decode(records: DataFrame, protocols: Protocols, *renderings: str) -> DataFrame:
     """Judge each ``fix_message`` under the dictionaries of its ``exchange_name``.
 
     Adds ``fault`` and ``detail``, both null for a valid message, and ``msg_type``, null unless the
-    frame is sound. Renderings named in :mod:`fixlake.functions.content` become columns too, null for
+    frame is sound. The names from :mod:`fixlake.functions.renderings` become columns too, null for
     an invalid message. No record is dropped: without dictionaries every message type is unknown.
-    ``as_sent`` is the message in the bytes of its sender, if those were not UTF-8.
+    Length and checksum are taken in UTF-8, or in the records' ``encoding`` if they have one.
     """
-    version = protocols.expected_version()
+    version, as_sent = protocols.expected_version(), "fix_message"
+    if "encoding" in records.columns:
+        as_sent = "IF(encoding = 'UTF-8', fix_message, string(encode(fix_message, encoding)))"
     framed = compute_once(
         with_checksum(records, as_sent),
         frame_problem=wire.frame_problem(as_sent, "actual_checksum", version),
@@ -83,11 +84,9 @@ def decode(
     )
 
 
-def decode_to_json(
-    records: DataFrame, protocols: Protocols, as_sent: str = "fix_message"
-) -> DataFrame:
+def decode_to_json(records: DataFrame, protocols: Protocols) -> DataFrame:
     """Like :func:`decode`, with the JSON form of each valid message in ``json_data``."""
-    return decode(records, protocols, content.JSON, as_sent=as_sent)
+    return decode(records, protocols, JSON)
 
 
 def valid(records: DataFrame, protocols: Protocols, *renderings: str) -> DataFrame:
@@ -96,7 +95,10 @@ def valid(records: DataFrame, protocols: Protocols, *renderings: str) -> DataFra
 
 
 def check_content(messages: DataFrame, protocols: Protocols, *renderings: str) -> DataFrame:
-    """Add the first ``problem`` with the content of each framed message, and its renderings."""
+    """Add the first ``problem`` with the content of each framed message, and its renderings.
+
+    Only the messages that no learned layout settles are joined to the rules of their type.
+    """
     if protocols.sample is None or messages.isStreaming or not layouts.can_render(renderings):
         tried = messages.withColumn("known", F.lit(None))
     else:
@@ -107,8 +109,9 @@ def check_content(messages: DataFrame, protocols: Protocols, *renderings: str) -
         .join(rules, ["exchange_name", "open_type"], "left")
         .selectExpr("*", "member_tags IS NOT NULL AS defined")
     )
-    expressions = {name: content.rendering(name, "fix_message") for name in renderings}
-    examined = unpack_once(ruled, f"IF(defined, {content.examine('fix_message', **expressions)}, known)")
+    expressions = {name: by_name("fix_message")[name] for name in renderings}
+    in_full = content.examine("fix_message", **expressions)
+    examined = unpack_once(ruled, f"IF(defined, {in_full}, known)")
     unknown = "concat('UNKNOWN_MSGTYPE: no dictionary defines ', open_type)"
     problem = F.expr(f"IF(defined, problem, {unknown}) AS problem")
     return examined.select(*messages.columns, problem, *renderings)

@@ -3,63 +3,66 @@
 from pyspark.sql import DataFrame
 
 from fixlake.dictionary.protocols import Protocols
-from fixlake.functions import content
+from fixlake.functions.renderings import GROUP_FIELDS
 from fixlake.functions.sql import let
 from fixlake.operators.decode import valid
 
-_NO_ENTRIES = """CAST(array() AS array<struct<
-    group_path: string, group_name: string, depth: int, number: int, entry_fields: array<string>>>)"""
+_NO_ENTRIES = """CAST(array() AS array<struct<group_path: string, group_name: string, depth: int,
+    number: int, entry_fields: array<string>>>)"""
+_ENTRY_PATH = "concat(entry.group_path, '[', entry.number, ']')"
+
+# The entry that ``field`` belongs to: the open one at its depth, or the next if it opens one.
+_OPEN_ENTRY = "walk.open[field.depth - 1]"
+_OWN_ENTRY = f"""IF(field.depth = 0, NULL, struct(
+    {_OPEN_ENTRY}.group_path,
+    {_OPEN_ENTRY}.group_name,
+    field.depth,
+    {_OPEN_ENTRY}.number + int(field.opens_entry) AS number,
+    concat(
+        IF(field.opens_entry, array(), {_OPEN_ENTRY}.entry_fields),
+        IF(field.is_count, array(), array(concat(field.name, '=', field.value)))
+    ) AS entry_fields))"""
+
+# A count field opens its group with an empty entry 0, which is dropped in the end.
+_ENTRY_ZERO = f"""IF(NOT field.is_count, NULL, struct(
+    concat_ws('.', {_ENTRY_PATH}, field.name) AS group_path,
+    field.name AS group_name,
+    field.depth + 1 AS depth,
+    0 AS number,
+    CAST(array() AS array<string>) AS entry_fields))"""
+
+# A field closes all deeper entries, and the one at its own depth if it opens the next.
+_STEP = f"""struct(
+    concat(
+        filter(walk.open, above -> above.depth < field.depth),
+        array_compact(array(entry, {_ENTRY_ZERO}))
+    ) AS open,
+    concat(
+        walk.closed,
+        filter(walk.open, below -> below.depth + int(field.opens_entry) > field.depth)
+    ) AS closed)"""
 
 
 def group_entries(records: DataFrame, protocols: Protocols, *kept: str) -> DataFrame:
     """One row per entry at any depth, with its own ``entry_fields`` as ``name=value``.
 
-    ``entry_path`` names it from the outside in, as in ``NoSides[2].NoPartyIDs[1]``.
+    ``entry_path`` names it from the outside in, as in ``NoSides[2].NoPartyIDs[1]``. Each message's
+    fields are walked once with a stack of the open entries, so nothing is shuffled.
     """
-    grouped = valid(records, protocols, content.GROUP_FIELDS)
+    entries = f"""aggregate(
+        {GROUP_FIELDS},
+        struct({_NO_ENTRIES} AS open, {_NO_ENTRIES} AS closed),
+        (walk, field) -> {let(entry=_OWN_ENTRY, result=_STEP)},
+        walk -> concat(walk.closed, walk.open))"""
     return (
-        grouped.selectExpr(*kept, f"explode({_entries()}) AS entry")
+        valid(records, protocols, GROUP_FIELDS)
+        .selectExpr(*kept, f"explode({entries}) AS entry")
         .where("entry.number > 0")
         .selectExpr(
             *kept,
-            f"{_path('entry')} AS entry_path",
+            f"{_ENTRY_PATH} AS entry_path",
             "entry.group_name",
             "entry.depth",
             "entry.entry_fields",
         )
     )
-
-
-def _entries() -> str:
-    """Walk the fields with a stack of the open entries. A count field opens an empty entry 0."""
-    before = "get(walk.open, field.depth - 1)"
-    current = f"""IF(field.depth = 0, NULL, named_struct(
-        'group_path', {before}.group_path,
-        'group_name', {before}.group_name,
-        'depth', field.depth,
-        'number', {before}.number + int(field.opens_entry),
-        'entry_fields', concat(
-            IF(field.opens_entry, array(), {before}.entry_fields),
-            IF(field.is_count, array(), array(concat(field.name, '=', field.value))))))"""
-    counted = f"""IF(field.is_count, named_struct(
-        'group_path', concat_ws('.', {_path("entry")}, field.name),
-        'group_name', field.name,
-        'depth', field.depth + 1,
-        'number', 0,
-        'entry_fields', CAST(array() AS array<string>)), NULL)"""
-    step = f"""named_struct(
-        'open', concat(
-            filter(walk.open, above -> above.depth < field.depth),
-            array_compact(array(entry, {counted}))),
-        'closed', concat(
-            walk.closed,
-            filter(walk.open, below -> below.depth + int(field.opens_entry) > field.depth)))"""
-    return f"""aggregate(
-        group_fields,
-        named_struct('open', {_NO_ENTRIES}, 'closed', {_NO_ENTRIES}),
-        (walk, field) -> {let(entry=current, result=step)},
-        walk -> concat(walk.closed, walk.open))"""
-
-
-def _path(entry: str) -> str:
-    return f"concat({entry}.group_path, '[', {entry}.number, ']')"

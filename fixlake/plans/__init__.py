@@ -11,7 +11,8 @@ from collections.abc import Callable
 
 def find_queries() -> dict[str, Callable]:
     """All queries of this package by name."""
-    modules = (importlib.import_module(f"{__name__}.{m.name}") for m in pkgutil.iter_modules(__path__))
+    found = pkgutil.iter_modules(__path__, prefix=f"{__name__}.")
+    modules = (importlib.import_module(module.name) for module in found)
     return {
         name: function
         for module in modules

@@ -5,7 +5,7 @@ from collections import defaultdict
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fixlake.dictionary.protocols import MEMBER_KEY, TYPE_KEY
+from fixlake.dictionary.protocols import FIELD_KEY, MEMBER_KEY, TYPE_KEY
 from fixlake.functions import wire
 from fixlake.functions.sql import percent
 from fixlake.functions.values import BOOLEAN, DECIMAL, INTEGER, TIMESTAMP
@@ -72,7 +72,7 @@ def enum_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         .join(protocols.lookup(protocols.member_fields().where("coded")), MEMBER_KEY)
         .groupBy(*MEMBER_KEY, "value", "field_name", "layer")
         .agg(F.count("*").alias("occurrences"))
-        .join(protocols.lookup(protocols.codes()), ["exchange_name", "layer", "tag", "value"], "left")
+        .join(protocols.lookup(protocols.codes()), [*FIELD_KEY, "value"], "left")
         .select(*MEMBER_KEY, "value", "field_name", "description", "occurrences")
     )
 
@@ -189,7 +189,8 @@ def custom_field_proposals(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lake(spark, data_dir)
     long_tags = r"regexp_extract_all(fix_message, r'\x01(\d{4,9}=[^\x01]+)')"
     narrowest = " ".join(
-        f"WHEN bool_and({form.fits('value')}) THEN '{name}'" for name, form in _PROPOSED_TYPES.items()
+        f"WHEN bool_and({form.fits('value')}) THEN '{name}'"
+        for name, form in _PROPOSED_TYPES.items()
     )
     return (
         intact(lake.live_records(TEXT, CSV))

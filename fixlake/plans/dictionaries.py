@@ -82,7 +82,7 @@ def dictionary_revision_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dictionary_inference(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Draft layouts, required fields, types and groups from the logs of exchanges that aren't live."""
+    """Draft layouts, required fields, types and groups for the exchanges that are not live."""
     lake = Lake(spark, data_dir)
     uncovered = lake.records(TEXT).where(f"NOT {lake.protocols.covers()}")
     return infer_members(intact(uncovered), lake.protocols)

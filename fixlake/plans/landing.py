@@ -74,7 +74,8 @@ def redelivered_file_diff(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lag("line_count").over(deliveries).alias("previous_count"),
         F.lead("file_path").over(deliveries).alias("next_path"),
     )
-    files = keep_lookup(neighbours.dropna("all", subset=["previous_path", "next_path"]), "deliveries")
+    repeated = neighbours.where("previous_path IS NOT NULL OR next_path IS NOT NULL")
+    files = keep_lookup(repeated, "deliveries")
     # A comparison goes by the path of its newer file. A line takes part in at most two.
     comparisons = files.selectExpr(
         "file_path",

@@ -16,7 +16,8 @@ REDELIVERED_FILE_DIFF = f"""
         SELECT exchange_name, file_path, landed_at, list(line_text ORDER BY line_id) AS newer
         FROM log_lines GROUP BY ALL),
     pairs AS (
-        SELECT *, lag(file_path) OVER name AS previous_path, lag(newer) OVER name AS older FROM files
+        SELECT *, lag(file_path) OVER name AS previous_path, lag(newer) OVER name AS older
+        FROM files
         WINDOW name AS (PARTITION BY exchange_name, {FILE_NAME} ORDER BY landed_at, file_path))
     SELECT file_path, previous_path,
         len(list_filter(list_zip(newer, older), lambda pair: pair[1] = pair[2])) AS same,

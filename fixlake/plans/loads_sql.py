@@ -23,4 +23,5 @@ ORDER_STATE_UPSERT = f"""
     FROM {DOCUMENTS}
     WHERE {member("MsgType")} = '8' AND order_id IS NOT NULL AND event_time IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY exchange_name, order_id
-        ORDER BY event_time DESC, {integer(member("MsgSeqNum"))} DESC NULLS LAST, json_data DESC) = 1"""
+        ORDER BY event_time DESC, {integer(member("MsgSeqNum"))} DESC NULLS LAST,
+            json_data DESC) = 1"""

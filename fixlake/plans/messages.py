@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fixlake.dictionary.protocols import MEMBER_KEY, TYPE_KEY
-from fixlake.functions import content, wire
+from fixlake.functions import wire
+from fixlake.functions.renderings import JSON, JSON_COUNTS
 from fixlake.functions.sql import is_in, literal, switch
 from fixlake.functions.values import BOOLEAN, DATE, DECIMAL, INTEGER, TIMESTAMP
 from fixlake.operators.columns import compute_once, read_members, read_tags
@@ -121,7 +122,7 @@ def message_faults(spark: SparkSession, data_dir: str) -> DataFrame:
 def decode_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every valid log line as JSON keyed by field name, with repeating groups nested."""
     lake = Lake(spark, data_dir)
-    messages = valid(lake.live_records(TEXT), lake.tuned(TEXT), content.JSON, content.JSON_COUNTS)
+    messages = valid(lake.live_records(TEXT), lake.tuned(TEXT), JSON, JSON_COUNTS)
     return messages.select("line_id", "json_data", "json_counts.*")
 
 
@@ -134,8 +135,8 @@ def decode_typed_fields(spark: SparkSession, data_dir: str) -> DataFrame:
         lake.protocols.lookup(lake.protocols.member_fields()), MEMBER_KEY, "left"
     )
     applies = {name: is_in("fix_type", form.fix_types) for name, form in _TYPED_COLUMNS.items()}
-    typed = named.select("line_id", "position", "tag", "value", "field_name", "fix_type").selectExpr(
-        "*",
+    typed = named.selectExpr(
+        *("line_id", "position", "tag", "value", "field_name", "fix_type"),
         *(
             f"IF({applies[name]}, {form.read('value')}, NULL) AS {name}"
             for name, form in _TYPED_COLUMNS.items()

@@ -3,7 +3,8 @@
 from fixlake.plans.shared_sql import frames, intact, integer, tag, timestamp
 
 TAG_VALUES = r"""
-    WITH split AS (SELECT line_id, regexp_extract_all(line_text, '[^\x01]+') AS pieces FROM log_lines),
+    WITH split AS (
+        SELECT line_id, regexp_extract_all(line_text, '[^\x01]+') AS pieces FROM log_lines),
     fields AS (
         SELECT line_id, generate_subscripts(pieces, 1)::INTEGER AS position, unnest(pieces) AS piece
         FROM split)

@@ -53,7 +53,7 @@ def run_request_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def config_generation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A JSON config for each exchange from its latest accepted run request, ready for scheduling."""
+    """A JSON config for each exchange from its latest accepted run request, for scheduling it."""
     accepted = check_requests(Lake(spark, data_dir).table("run_requests")).where("size(errors) = 0")
     latest = greatest_per_key(
         accepted, ["exchange_name"], ["requested_at", "request_id"], F.count("*").alias("requests")
@@ -129,7 +129,7 @@ def onboarding_trial_run(spark: SparkSession, data_dir: str, rows_per_file: int
     verdicts = (
         decode(first_rows(lake.selected_records(TEXT, CSV), rows_per_file), lake.protocols)
         .groupBy("exchange_name", F.coalesce("fault", F.lit("VALID")).alias("verdict"))
-        .agg(F.count("*").alias("messages"), F.min(F.struct("file_path", "row_num")).alias("example"))
+        .agg(F.count("*").alias("messages"), F.expr("min(struct(file_path, row_num)) AS example"))
     )
     return obstacles.join(verdicts, "exchange_name", "left").selectExpr(
         "exchange_name",
@@ -144,7 +144,7 @@ def onboarding_checklist(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each configured exchange is on its way to a scheduled load, and the ``next_step``.
 
     The steps are a complete config, dictionaries that load, files that its patterns select, and at
-    least nine in ten of all their records parsed. ``leading_fault`` says where to start on the last.
+    least nine in ten of all their records parsed. ``leading_fault`` says where to start on that.
     """
     lake = Lake(spark, data_dir)
     faults = (

@@ -5,7 +5,8 @@ from fixlake.plans.shared_sql import PADDING, blank
 # DuckDB would turn the sharp s into its rare capital; the usual upper case is SS.
 RUN_REQUEST_VALIDATION = f"""
     WITH requests AS (
-        SELECT *, coalesce(fix_version, '4.4') AS version, coalesce(dictionary_mode, 'single') AS mode,
+        SELECT *, coalesce(fix_version, '4.4') AS version,
+            coalesce(dictionary_mode, 'single') AS mode,
             nullif(regexp_replace(exchange_name, '^{PADDING}|{PADDING}$', '', 'g'), '') AS name
         FROM run_requests)
     SELECT request_id,

@@ -130,7 +130,8 @@ def _quotes(messages: DataFrame) -> DataFrame:
         best_offer=f"array_min({prices('1')})",
     )
     key = ["exchange_name", "symbol"]
-    return greatest_per_key(priced.drop("document"), [*key, "quote_time"], ["json_data"]).selectExpr(
+    chosen = greatest_per_key(priced.drop("document"), [*key, "quote_time"], ["json_data"])
+    return chosen.selectExpr(
         *key,
         f"{epoch_micros('quote_time')} AS at",
         "struct(quote_time, best_bid, best_offer) AS match",

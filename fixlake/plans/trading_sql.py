@@ -60,7 +60,8 @@ ORDER_AMEND_CHAINS = f"""
         SELECT exchange_name, {member("SenderCompID")} AS sender, {member("ClOrdID")} AS cl_ord_id,
             min({member("OrigClOrdID")}) AS parent
         FROM {DOCUMENTS}
-        WHERE {member("MsgType")} IN ('D', 'G', 'F') AND sender IS NOT NULL AND cl_ord_id IS NOT NULL
+        WHERE {member("MsgType")} IN ('D', 'G', 'F')
+            AND sender IS NOT NULL AND cl_ord_id IS NOT NULL
         GROUP BY 1, 2, 3),
     descendants AS (
         SELECT exchange_name, sender, cl_ord_id, cl_ord_id AS root_id, 0 AS depth,

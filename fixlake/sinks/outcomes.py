@@ -93,8 +93,8 @@ class OutcomeTables:
     def delete_first_rows(self, files: DataFrame) -> None:
         """Remove from both tables the rows of each of the ``files`` up to number ``last_stale``."""
         stale = with_stored_names(files.withColumn("landed_date", F.to_date("landed_at")))
-        condition = F.expr("""stored.exchange = stale.exchange AND stored.filePath = stale.filePath
-            AND stored.rowNumber <= stale.last_stale""")
+        condition = F.expr("""stored.exchange = stale.exchange
+            AND stored.filePath <=> stale.filePath AND stored.rowNumber <= stale.last_stale""")
         self.parsed.delete(stale, condition)
         self.quarantine.delete(stale, condition)
 

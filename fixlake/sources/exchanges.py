@@ -58,8 +58,7 @@ def load_exchanges(
     if dictionary_files is None:
         dictionary_files = read_dictionary_files(spark, paths)
     stored, found = store_dictionaries(dictionary_files, paths)
-    files = {path: DictionaryFile(path, "NOT_FOUND", "the file is missing or empty") for path in paths}
-    files |= found
+    files = {path: DictionaryFile(path, "NOT_FOUND", "missing or empty") for path in paths} | found
 
     def revision_of(file: DictionaryFile) -> DictionaryFile:
         revision = files[file.dict_path + REVISION_SUFFIX]

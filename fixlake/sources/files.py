@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from fixlake.functions.sql import literal, switch
+from fixlake.functions.sql import literal
 from fixlake.functions.text import csv_column_index, file_name
 from fixlake.functions.times import from_epoch_micros
 from fixlake.operators.columns import union_all
@@ -19,11 +19,11 @@ from fixlake.sources.lines import pattern_status
 
 _RECORD_SCHEMA = """
     file_path string, landed_at timestamp_ntz, split_start bigint, fix_message string,
-    file_name string, exchange_name string, position bigint"""
+    file_name string, exchange_name string, encoding string, position bigint"""
 
 # A backslash is special only before a quote. By default Spark would also halve doubled
 # backslashes, which would change the bytes under a message's checksum.
-_CSV_OPTIONS = {"header": "false", "mode": "PERMISSIVE", "charToEscapeQuoteEscaping": "￿"}
+_CSV_OPTIONS = {"header": "false", "mode": "PERMISSIVE", "charToEscapeQuoteEscaping": "\uffff"}
 
 
 def has_landing_folder(spark: SparkSession, config: ExchangeConfig) -> bool:
@@ -63,16 +63,6 @@ def read_log_tree(spark: SparkSession, folder: str) -> DataFrame:
     return with_positions(named)
 
 
-def as_sent(configs: Sequence[ExchangeConfig]) -> str:
-    """The expression for ``fix_message`` in the bytes that its length and checksum were taken of."""
-    encoded = {
-        config.exchange_name: f"string(encode(fix_message, {literal(config.encoding)}))"
-        for config in configs
-        if config.encoding != UTF8
-    }
-    return switch("exchange_name", encoded, "fix_message")
-
-
 def _records(
     spark: SparkSession, reader: DataFrameReader | DataStreamReader, config: ExchangeConfig
 ) -> DataFrame:
@@ -80,7 +70,7 @@ def _records(
     if config.source_format == CSV:
         index = csv_column_index(config.csv_fix_column)
         schema = ", ".join(f"_c{n} string" for n in range((index or 0) + 1))
-        rows = reader.options(**_CSV_OPTIONS).csv(_folders(config), schema, encoding=config.encoding)
+        rows = reader.csv(_folders(config), schema, encoding=config.encoding, **_CSV_OPTIONS)
         # Spark keeps an opening quote that ends its line, although that cell is empty.
         message = "string(NULL)" if index is None else f"""nullif(_c{index}, '"')"""
     else:
@@ -94,6 +84,7 @@ def _records(
         _with_lineage(rows, message, Location(spark, _below_root(config, fixed_part)), fixed_part)
         .where(f"{pattern_status(config)} = 'SELECTED'")
         .withColumn("exchange_name", F.lit(config.exchange_name))
+        .withColumn("encoding", F.lit(config.encoding))
     )
 
 

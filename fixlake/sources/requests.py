@@ -84,7 +84,8 @@ def as_configs(requests: DataFrame) -> DataFrame:
             fix_version AS version,
             dictionary_mode,
             transport_dict_path AS transport_dictionary_path,
-            IF(dictionary_mode = 'dual', application_dict_path, NULL) AS application_dictionary_path),
+            IF(dictionary_mode = 'dual', application_dict_path, NULL)
+                AS application_dictionary_path),
         'source', struct(
             source_format AS format,
             source_path AS path,
@@ -95,5 +96,6 @@ def as_configs(requests: DataFrame) -> DataFrame:
             'table', IF({shared}, parsed[2], target_table),
             'quarantine_table', IF({shared}, quarantine[2], quarantine_table),
             'write_mode', 'append')))"""
-    parts = "split(target_table, '[.]') AS parsed", "split(quarantine_table, '[.]') AS quarantine"
-    return requests.selectExpr("*", *parts).selectExpr(*requests.columns, f"{config} AS config_json")
+    return requests.selectExpr(
+        "*", "split(target_table, '[.]') AS parsed", "split(quarantine_table, '[.]') AS quarantine"
+    ).selectExpr(*requests.columns, f"{config} AS config_json")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from fixlake.dictionary.protocols import TYPE_KEY, Protocols
 from fixlake.functions import content, wire
 from fixlake.functions.checksum import framed_checksum
+from fixlake.functions.renderings import json_form
 from fixlake.functions.sql import let, literal
 from fixlake.runtime.bounds import MAX_BROADCAST_BYTES, TooLarge
 from fixlake.runtime.parallel import concurrently
@@ -57,8 +58,9 @@ def register_field_splitter(spark: SparkSession) -> None:
 
 def _parser(version: str, rules_by_type: str, rule_columns: list[str]) -> str:
     checksum = f"fix_checksum(message, {wire.covered_size('message')})"
-    examined = content.examine("message", json_data=content.json_form("message"))
-    json_data = let(**{name: f"rules.{name}" for name in rule_columns}, result=f"{examined}.json_data")
+    examined = content.examine("message", json_data=json_form("message"))
+    columns = {name: f"rules.{name}" for name in rule_columns}
+    json_data = let(**columns, result=f"{examined}.json_data")
     if_defined = let(
         rules=f"{rules_by_type}[{wire.msg_type('message')}]",
         result=f"IF(rules IS NULL, NULL, {json_data})",

@@ -25,7 +25,9 @@ _DAILY_BURSTS = """
     day date"""
 
 
-def start_session_bursts(lines: DataFrame, table_name: str, options: StreamOptions) -> StreamingQuery:
+def start_session_bursts(
+    lines: DataFrame, table_name: str, options: StreamOptions
+) -> StreamingQuery:
     """Track each connection's stretches of traffic without a silence of more than two minutes.
 
     A batch is first reduced to one row per connection and two-minute slot, whose messages all lie

@@ -59,7 +59,9 @@ def start_open_orders(lines: DataFrame, table_name: str, options: StreamOptions)
     return start_batches(changes, apply_changes, options)
 
 
-def start_ack_latencies(lines: DataFrame, table_name: str, options: StreamOptions) -> StreamingQuery:
+def start_ack_latencies(
+    lines: DataFrame, table_name: str, options: StreamOptions
+) -> StreamingQuery:
     """Keep each new order with the latency and status of its first answer, if it has one.
 
     Either may arrive days before the other, so both are kept in ``<table_name>_events`` under the
@@ -75,7 +77,8 @@ def start_ack_latencies(lines: DataFrame, table_name: str, options: StreamOption
         days = history.append(history.well_sized(batch.withColumn("batch_id", F.lit(batch_id))))
         of_days = history.read_partitions(days)
         mentioned = of_days.where(F.col("batch_id") == batch_id).select(_CLIENT_ORDER).distinct()
-        latencies.replace(days, mentioned, _latencies(of_days.join(mentioned, _CLIENT_ORDER, "semi")))
+        related = of_days.join(mentioned, _CLIENT_ORDER, "semi")
+        latencies.replace(days, mentioned, _latencies(related))
 
     history.prepare(events.selectExpr("*", "0L AS batch_id").schema)
     latencies.prepare(_latencies(history.read()).schema)

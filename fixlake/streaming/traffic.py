@@ -18,7 +18,9 @@ from fixlake.streaming.runner import StreamOptions, start_batches
 CONNECTION = ["exchange_name", "sender", "target"]
 
 
-def start_message_rates(lines: DataFrame, table_name: str, options: StreamOptions) -> StreamingQuery:
+def start_message_rates(
+    lines: DataFrame, table_name: str, options: StreamOptions
+) -> StreamingQuery:
     """Count intact messages per exchange and minute of sending.
 
     The state has one row per exchange and minute. A batch rewrites only the days it touches.
@@ -32,7 +34,6 @@ def start_message_rates(lines: DataFrame, table_name: str, options: StreamOption
             F.expr("count_if(poss_dup = 'Y') AS resends"),
             F.sum(F.octet_length("fix_message")).alias("message_bytes"),
         )
-        .selectExpr("exchange_name", "window.start AS minute_start", "* EXCEPT (exchange_name, window)")
     )
     return _upsert_totals(minutes, "minute_start", table_name, options)
 
@@ -54,7 +55,6 @@ def start_quarantine_alerts(
             F.expr("10 * count(fault) > count(*) AS alert"),
             F.expr(f"IF(count(fault) > 0, least({tallies}).name, NULL) AS top_fault"),
         )
-        .selectExpr("exchange_name", "window.start AS window_start", "* EXCEPT (exchange_name, window)")
     )
     return _upsert_totals(windows, "window_start", table_name, options)
 
@@ -94,9 +94,14 @@ def start_resend_dedup(lines: DataFrame, table_name: str, options: StreamOptions
 def _upsert_totals(
     totals: DataFrame, time_column: str, table_name: str, options: StreamOptions
 ) -> StreamingQuery:
-    """Store an aggregation's changed rows. They carry totals, so a replayed batch is harmless."""
+    """Store the windows that changed. They carry totals, so a replayed batch is harmless."""
     table = Table(totals.sparkSession, table_name, ("day",))
-    dated = totals.withColumn("day", F.to_date(time_column))
+    dated = totals.selectExpr(
+        "exchange_name",
+        f"window.start AS {time_column}",
+        "* EXCEPT (exchange_name, window)",
+        "date(window.start) AS day",
+    )
 
     def upsert(batch: DataFrame, _: int) -> None:
         table.upsert(batch, ["exchange_name", time_column])

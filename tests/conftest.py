@@ -16,9 +16,10 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(folder / "warehouse"),
         "spark.sql.shuffle.partitions": "4",
         "spark.driver.memory": "4g",
+        "spark.sql.codegen.cache.maxEntries": "2000",
         # Many short queries run faster without the optimising compiler.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-        # No result may depend on the zone, so the tests use one whose clocks change within the data.
+        # No result may depend on the zone, so this is one whose clocks change within the data.
         "spark.sql.session.timeZone": "America/Los_Angeles",
     }
     session = get_session("local[4]", settings)

@@ -34,7 +34,8 @@ _COMPONENTS = {
 _SESSION = {"0": "Text", "4": "NewSeqNo!", "5": "Text RawDataLength RawData"}
 _BUSINESS = {
     "D": "ClOrdID! @Terms! @Parties Account NoAllocs[AllocAccount! AllocQty Text] Text Symbol Edge",
-    "8": "OrderID! ClOrdID ExecID! OrdStatus! @Terms LastQty LastPx CumQty AvgPx Dé$1&quot;s Untyped",
+    "8": "OrderID! ClOrdID ExecID! OrdStatus! @Terms LastQty LastPx CumQty AvgPx "
+    "Dé$1&quot;s Untyped",
     "AE": "@Parties NoSides![Side Account @Parties] Account NoLegs[NoAllocs[AllocAccount] Price]",
 }
 
@@ -46,7 +47,7 @@ def dictionary_xml(version, messages, header=_HEADER, fields=_FIELDS, components
         "header": _listed(header),
         "trailer": _listed("CheckSum!"),
         "messages": "".join(
-            f'<message name="Message{key}" msgtype="{key}" msgcat="app">{_listed(outline)}</message>'
+            f'<message name="Type{key}" msgtype="{key}" msgcat="app">{_listed(outline)}</message>'
             for key, outline in messages.items()
         ),
         "components": "".join(
@@ -71,7 +72,7 @@ def dictionary_files():
     application = dictionary_xml("FIX.5.0", _BUSINESS | {"0": "Trader! Edge"}, "", renamed)
     deep = {f"Level{n}": f"@Level{n + 1}!" for n in range(40)} | {"Level40": "Text!"}
     texts = {
-        "/dict/alpha.xml": "﻿<?xml version='1.0' encoding='utf-8'?>" + single,
+        "/dict/alpha.xml": "\ufeff<?xml version='1.0' encoding='utf-8'?>" + single,
         "/dict/alpha.xml.next": revised,
         "/dict/copy.xml": single,
         "/dict/copy.xml.next": single[:-9],

@@ -78,7 +78,8 @@ def _lines(random, sources, ending, line_of):
         paths += [f"/landing/{folder}/0/old/deep.{ending}", f"/landing/{folder}/0/{ending}.tmp"]
         for path in paths:
             landed_at = random.choice(_LANDINGS)
-            texts = [line_of(exchange, source.any_line()) for _ in range(random.choice([1, 45, 90]))]
+            size = random.choice([1, 45, 90])
+            texts = [line_of(exchange, source.any_line()) for _ in range(size)]
             earlier = [row[4] for row in rows if row[2] == paths[0]]
             if earlier and random.random() < 0.6:
                 texts = random.choice([earlier, earlier[:-1] or texts, earlier + texts])
@@ -142,17 +143,20 @@ def _stored_json(random, source):
         subs = entries(lambda: {"PartySubID": random.choice("stu")})
         return {"PartyID": random.choice("PQ"), "PartyRole": value("INT"), "NoPartySubIDs": subs}
 
-    value = source.value
+    def quote():
+        return {"MDEntryType": value("OrdStatus"), "MDEntryPx": value("PRICE")}
+
+    value, quantity_name = source.value, random.choice(["LastQty", "LastShares"])
     members = {
         "MsgType": random.choice("888WWDGF"),
         **{n: value(n) for n in "SenderCompID OrderID OrdStatus Symbol Side Account".split()},
         **{n: f"C{random.randrange(25)}" for n in ("ClOrdID", "OrigClOrdID", "ExecID")},
-        **{n: value("QTY") for n in ("OrderQty", "CumQty", random.choice(["LastQty", "LastShares"]))},
+        **{n: value("QTY") for n in ("OrderQty", "CumQty", quantity_name)},
         **{n: value("PRICE") for n in ("Price", "LastPx", "AvgPx")},
         **{n: value(n, "UTCTIMESTAMP") for n in ("TransactTime", "SendingTime", "OrigSendingTime")},
         "MsgSeqNum": value("INT"),
         "NoAllocs": entries(lambda: {"AllocAccount": value("STRING")}),
-        "NoMDEntries": entries(lambda: {"MDEntryType": value("OrdStatus"), "MDEntryPx": value("PRICE")}),
+        "NoMDEntries": entries(quote),
         "NoPartyIDs": entries(party),
         "NoSides": entries(lambda: {"NoPartyIDs": entries(party)}),
     }
@@ -174,7 +178,8 @@ def _stored_quarantine(random, source):
 def _request(random, number):
     paths = [None, " ", "/dict/alpha.xml ", "/dict/application.xml", "/dict/root.xml", "/DICT"]
     patterns = [None, "", "*", "/landing/*/*/*", " /landing/veldra/day=?/plain.log", "/*/*/*/*.csv"]
-    patterns += ["/landing/veldra/*/é[1]{x}.log", "/landing/dual/0/old/deep.log", "/landing/**/*+c%*"]
+    patterns += ["/landing/veldra/*/é[1]{x}.log", "/landing/dual/0/old/deep.log"]
+    patterns += ["/landing/**/*/*+c%*"]
     choices = [
         [None, " ", " veldra\t", "Straße"],
         [None, "4.0", "4.4", "5.0SP2", " 4.4"],

@@ -8,7 +8,10 @@ from tests.plain.wire import SOH, framed
 # Few ids and times around one midnight, so that copies, ties and window edges are common.
 _MIDNIGHT = datetime(2025, 3, 9)
 _SECONDS = [-400, -280, -159.999, -61, -60, -1.000001, -1, 0, 0, 0.5, 59, 60, 60.000001, 180, 9000]
-_TEXTS = ['say "hi"', "a\\b\\\\", "x=y=", "café 漢 😀", "tab\there\x02", "a,b", "a|b", "$1", " ", "10=1"]
+_TEXTS = [
+    *['say "hi"', "a\\b\\\\", "x=y=", "café 漢 😀", "tab\there\x02"],
+    *["a,b", "a|b", "$1", " ", "10=1"],
+]
 _CHOICES = {
     "SenderCompID": ["A", "B"],
     "TargetCompID": ["A", "B"],

@@ -54,7 +54,8 @@ class Config:
 class PlainLake:
     def __init__(self, data_dir):
         self.data_dir = data_dir
-        self.configs = {r.exchange_name: Config(r.config_json) for r in self.rows("exchange_configs")}
+        configs = self.rows("exchange_configs")
+        self.configs = {row.exchange_name: Config(row.config_json) for row in configs}
         self.dictionaries, self.load_status = {}, {}
         for row in self.rows("dictionary_files"):
             try:

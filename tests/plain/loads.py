@@ -8,8 +8,10 @@ from tests.plain.lake import grouped
 
 
 def ingest_shared_tables(lake):
-    groups = grouped(lake.selected, lambda r: (r.exchange_name, r.outcome, r.document and r.msg_type))
-    for key, rows in groups:
+    def kind(record):
+        return record.exchange_name, record.outcome, record.document and record.msg_type
+
+    for key, rows in grouped(lake.selected, kind):
         size = sum(len((row.message or "").encode()) for row in rows)
         yield *key, len(rows), len({row.file_name for row in rows}), size
 
@@ -57,7 +59,7 @@ def append_schema_evolution(lake):
 
 
 def reload_file_partitions(lake):
-    for (name, file), rows in grouped(selected_logs(lake), lambda r: (r.exchange_name, r.file_name)):
+    for (name, file), rows in grouped(selected_logs(lake), lambda row: record_key(row)[:2]):
         latest = max(map(_delivery, rows))
         numbers = [row.row_num for row in rows if _delivery(row) == latest and not row.fault]
         if numbers and "fileName" in (lake.configs[name].partition_columns or []):

@@ -29,7 +29,8 @@ def config_rows(lake):
 
 def run_request_preflight(lake):
     def status(path):
-        return lake.load_status.get(wire.trimmed(path), "NOT_FOUND" if wire.trimmed(path) else "UNSET")
+        path = wire.trimmed(path)
+        return lake.load_status.get(path, "NOT_FOUND") if path else "UNSET"
 
     sizes = Counter(line.file_path for line in lake.lines)
     for request in lake.rows("run_requests"):
@@ -49,7 +50,8 @@ def csv_column_detection(lake):
         hits = Counter(index for index, cell in cells if cell.startswith("8=FIX"))
         for index, count in hits.items():
             best = index == min(hits, key=lambda each: (-hits[each], each))
-            yield name, f"_c{index}", count, len(own), best, f"_c{index}" == lake.config(name).column
+            column = f"_c{index}"
+            yield name, column, count, len(own), best, column == lake.config(name).column
 
 
 def onboarding_trial_run(lake):
@@ -102,7 +104,8 @@ def dictionary_members(lake):
 def dictionary_revision_diff(lake):
     def items(dictionary, shared_types):
         found = {("version", "version"): dictionary.version}
-        found |= {("field", f.tag): f"{f.name}:{f.fix_type or ''}" for f in dictionary.fields.values()}
+        for field in dictionary.fields.values():
+            found["field", field.tag] = f"{field.name}:{field.fix_type or ''}"
         found |= {("message", key): each.get("name") for key, each in dictionary.messages.items()}
         for msg_type in shared_types:
             members = dictionary.envelope + dictionary.members[msg_type]
@@ -316,7 +319,8 @@ def quarantine_patterns(lake):
     for key, of_day in grouped(stored, lambda row: (row.exchange_name, row.quarantined_at.date())):
         for why, rows in grouped(of_day, reason):
             records, names = {(r.file_name, r.row_num) for r in rows}, {r.file_name for r in rows}
-            yield *key, why, len(rows), len(records), len(names), wire.percent(len(rows), len(of_day))
+            share = wire.percent(len(rows), len(of_day))
+            yield *key, why, len(rows), len(records), len(names), share
 
 
 def variant_schema_profile(lake):

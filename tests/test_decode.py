@@ -103,7 +103,8 @@ def test_learned_layouts_change_no_result(spark, exchanges):
     source = Messages(model, seed=5)
     bodies = [source.body() for _ in range(150)]
     texts = [framed("FIX.4.4", source.revalued(body)) for body in bodies * 20]
-    texts += [text[:-2] + "x" + SOH for text in texts[:150]] + [source.any_line() for _ in range(500)]
+    texts += [text[:-2] + "x" + SOH for text in texts[:150]]
+    texts += [source.any_line() for _ in range(500)]
     rows = [(number, "VELDRA", "a.log", text) for number, text in enumerate(texts)]
     columns = "number int, exchange_name string, file_path string, fix_message string"
     records = local_table(spark, rows, columns)
@@ -111,8 +112,10 @@ def test_learned_layouts_change_no_result(spark, exchanges):
     expected = [(number, *model.parse(text)) for number, text in enumerate(texts)]
     rendered = decode_to_json(records, tuned).select("number", "fault", "json_data")
     assert_same_rows(rendered, expected, ["json_data"])
-    assert_same_rows(decode(records, tuned).select("number", "fault"), [row[:2] for row in expected])
-    assert try_layouts(intact(records), tuned.layouts(), ()).where("known IS NOT NULL").count() > 500
+    judged = decode(records, tuned).select("number", "fault")
+    assert_same_rows(judged, [row[:2] for row in expected])
+    settled = try_layouts(intact(records), tuned.layouts(), ()).where("known IS NOT NULL")
+    assert settled.count() > 500
 
 
 def test_sql_functions_parse_and_split(spark, exchanges):

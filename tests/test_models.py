@@ -33,7 +33,8 @@ def test_clusters_follow_the_labels_and_are_repeatable(spark, sample_dir):
     cluster_of = {(row.exchange_name, row.fix_message): row.cluster_id for row in rows}
     examples = sorted(row.cluster_id for row in rows if row.is_example)
     assert rows == again and examples == sorted(set(cluster_of.values())) and examples[-1] < 12
-    stored = [r for r in PlainLake(sample_dir).rows("stored_quarantine") if wire.trimmed(r.fix_message)]
+    quarantine = PlainLake(sample_dir).rows("stored_quarantine")
+    stored = [row for row in quarantine if wire.trimmed(row.fix_message)]
     labelled = [row for row in stored if row.review_cause]
     clusters = grouped(labelled, lambda row: cluster_of[row.exchange_name, row.fix_message])
     agreeing = sum(max(Counter(row.review_cause for row in each).values()) for _, each in clusters)
@@ -61,14 +62,15 @@ def test_planted_changes_of_a_feed_are_flagged(spark, tmp_path):
 
 def test_drafted_dictionaries_parse_logs_that_they_have_not_seen(spark, sample_dir, tmp_path):
     lake = PlainLake(sample_dir)
-    logs = [record for record in lake.logs if record.exchange_name in ("VELDRA", "KIRMEX", "OSTREL")]
+    logs = [r for r in lake.logs if r.exchange_name in ("VELDRA", "KIRMEX", "OSTREL")]
     unseen = set(sorted({record.file_path for record in logs})[::4])
     seen = [
         (r.line_id, r.exchange_name, r.file_path, r.landed_at, r.line_text)
         for r in logs
         if r.file_path not in unseen
     ]
-    drafts = dictionaries.dictionary_draft_files(spark, write_lake(tmp_path, log_lines=seen)).collect()
+    data_dir = write_lake(tmp_path, log_lines=seen)
+    drafts = dictionaries.dictionary_draft_files(spark, data_dir).collect()
     assert len(drafts) == 3
     for draft in drafts:
         drafted = Protocol(["draft"], [Dictionary(draft.dictionary_xml.encode())])

@@ -71,13 +71,13 @@ def test_find_gaps(spark, range_bits):
         for (_, before), (_, after) in zip(rows, rows[1:])
         if after > before + 1
     ]
-    table = local_table(spark, [*numbers], "key string, number bigint").selectExpr("*", "number note")
-    assert_same_rows(find_gaps(table, ["key"], range_bits), expected)
+    table = local_table(spark, [*numbers], "key string, number bigint")
+    assert_same_rows(find_gaps(table.selectExpr("*", "number note"), ["key"], range_bits), expected)
 
 
 def test_trace_roots_follows_long_chains_and_ends_on_loops(spark):
     random = Random(3)
-    parents = {n: random.choice([None, -1, 0, 0, *random.sample(range(300), 6)]) for n in range(300)}
+    parents = {n: random.choice([None, -1, 0, 0] * 50 + [*range(300)]) for n in range(300)}
     parents |= {n: n - 1 for n in range(301, 900)} | {900: 901, 901: 902, 902: 900, 903: 900}
 
     def walk(node):
@@ -102,7 +102,8 @@ def test_join_patterns(spark):
         local_table(spark, [(path,) for path in paths], "file_path string"),
         local_table(spark, [(pattern,) for pattern in [None, *patterns]], "pattern string"),
     )
-    assert_same_rows(joined, [(p, path) for p in patterns for path in paths if wire.matches(p, path)])
+    expected = [(each, path) for each in patterns for path in paths if wire.matches(each, path)]
+    assert_same_rows(joined, expected)
 
 
 def test_samples_are_exact_uniform_and_independent_of_partitioning(spark):

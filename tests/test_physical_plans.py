@@ -55,7 +55,8 @@ def test_samples_are_cut_before_the_shuffle(spark, odd_dir, plan_of):
 
 
 @pytest.mark.parametrize(
-    "query", [audits.load_reconciliation, audits.post_write_validation, landing.source_file_selection]
+    "query",
+    [audits.load_reconciliation, audits.post_write_validation, landing.source_file_selection],
 )
 def test_counting_reads_no_message_text(spark, odd_dir, plan_of, query):
     plan = plan_of(query(spark, odd_dir))

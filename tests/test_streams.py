@@ -117,7 +117,11 @@ def test_an_answer_may_arrive_before_its_order(monitor):
     table = monitor(
         orders.start_ack_latencies,
         [report("O1", "0", "20250304-00:00:30"), order("O2"), order("O3")],
-        [order("O1"), report("O2", "8", "20250303-23:59:29"), report("O3", "0", "20250304-00:00:31")],
+        [
+            order("O1"),
+            report("O2", "8", "20250303-23:59:29"),
+            report("O3", "0", "20250304-00:00:31"),
+        ],
     )
     expected = [("O1", 60_000_000, "0"), ("O2", -1_000_000, "8"), ("O3", None, None)]
     assert_same_rows(table.read().select("cl_ord_id", "latency_us", "ord_status"), expected)
