@@ -23,8 +23,12 @@ _MAX_FIELDS = 128
 _TYPE = ["exchange_name", "msg_type"]
 _KEY = f"xxhash64(exchange_name, msg_type, {wire.layout('fix_message')})"
 
-# How a message that fits its layout gets each rendering that a layout can give.
-_RENDERED = {render.JSON: "rendered", render.JSON_COUNTS: "layout_counts"}
+# How a message that fits its layout gets each rendering.
+_RENDERED = {
+    render.JSON: "rendered",
+    render.JSON_COUNTS: "layout_counts",
+    render.GROUP_FIELDS: "NULL",
+}
 
 
 def sample_files(records: DataFrame, size: int) -> DataFrame | None:
@@ -62,13 +66,10 @@ def usual_layouts(sample: DataFrame, rules: DataFrame) -> DataFrame:
     )
 
 
-def can_render(renderings: tuple[str, ...]) -> bool:
-    """Whether layouts can give all of the renderings."""
-    return set(renderings) <= set(_RENDERED)
-
-
 def try_layouts(messages: DataFrame, layouts: DataFrame, renderings: tuple[str, ...]) -> DataFrame:
     """Add ``known``: the result of the full check for a message that fits its layout, else null."""
+    if render.GROUP_FIELDS in renderings:
+        layouts = layouts.where("layout_counts.entries = 0")
     # Spark keeps only the last pattern that it compiled, so each task sorts its rows by layout.
     # The optimizer would drop a sort that stood directly below the join.
     ordered = messages.selectExpr("*", f"{_KEY} AS sort_key").sortWithinPartitions("sort_key")

@@ -39,7 +39,7 @@ def json_counts() -> str:
 
 
 def group_fields() -> str:
-    """The count fields and the fields inside groups, in order; null if there are none."""
+    """The count fields and the fields inside groups, in order; null if there is no entry."""
     described = f"""transform(fields, (field, at) -> IF(
         slots[at].depth > 0 OR slots[at].counts IS NOT NULL,
         struct(
@@ -49,7 +49,7 @@ def group_fields() -> str:
             slots[at].opens_entry,
             slots[at].counts IS NOT NULL AS is_count),
         NULL))"""
-    return f"IF(slots IS NULL, NULL, array_compact({described}))"
+    return f"IF(array_contains(slots.opens_entry, TRUE), array_compact({described}), NULL)"
 
 
 def layout_pattern() -> str:

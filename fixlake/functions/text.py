@@ -37,6 +37,15 @@ def matches_pattern(text: str, pattern: str) -> str:
     return rf"({text} RLIKE concat('^', {regex}, r'\z'))"
 
 
+def name_matches(name: str, pattern: str) -> str:
+    """Like :func:`matches_pattern` for a text without slashes, and a pattern given as it is.
+
+    Spark turns the usual ones, such as ``*.log``, into a plain comparison.
+    """
+    escaped = re.sub(r"[%_\\]", r"\\\g<0>", pattern)
+    return f"({name} LIKE {literal(escaped.replace('*', '%').replace('?', '_'))})"
+
+
 def csv_column_index(column: str) -> int | None:
     """The position, from 0, that a name such as ``_c11`` stands for; None for other names."""
     found = re.fullmatch(r"_c(0|[1-9][0-9]{0,8})", column)

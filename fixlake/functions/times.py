@@ -3,6 +3,7 @@
 MICROS_PER_SECOND = 1_000_000
 
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+_FIRST_MONDAY = "DATE '0001-01-01'"
 
 
 def epoch_micros(timestamp: str) -> str:
@@ -14,3 +15,13 @@ def epoch_micros(timestamp: str) -> str:
 def from_epoch_micros(micros: str) -> str:
     """The zone-less timestamp that lies ``micros`` after 1970."""
     return f"timestampadd(MICROSECOND, {micros}, {_EPOCH})"
+
+
+def weekday_number(day: str) -> str:
+    """A number for a Monday to Friday, in a count that skips the weekends."""
+    return f"(datediff({day}, {_FIRST_MONDAY}) DIV 7 * 5 + weekday({day}))"
+
+
+def from_weekday_number(number: str) -> str:
+    """The date that :func:`weekday_number` gives ``number``."""
+    return f"date_add({_FIRST_MONDAY}, int({number} DIV 5 * 7 + {number} % 5))"

@@ -17,8 +17,7 @@ from fixlake.jobs.report import FAILED, LOADED, LoadReport
 from fixlake.operators.decode import decode_to_json
 from fixlake.operators.numbering import number_by_split
 from fixlake.runtime.parallel import concurrently
-from fixlake.runtime.scratch import Scratch, Staged
-from fixlake.runtime.session import adjusted
+from fixlake.runtime.scratch import Scratch
 from fixlake.runtime.storage import Location
 from fixlake.sinks.outcomes import PARSED, QUARANTINED, OutcomeTables, new_run_id
 from fixlake.sources.configs import ExchangeConfig
@@ -28,9 +27,6 @@ from fixlake.sources.requests import VERSION_LABEL_ERRORS, RunRequest
 
 logger = logging.getLogger(__name__)
 
-# A shuffled megabyte takes about a second to decode, so Spark should not merge tasks up to that.
-_DECODE_TASK_SIZING = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k"}
-
 
 class LoadRefused(ValueError):
     """The parameters or the dictionaries rule a run out. Nothing has been written."""
@@ -82,10 +78,11 @@ def load_records(records: DataFrame, exchanges: Exchanges) -> list[LoadReport]:
     """
     spark = records.sparkSession
     with Scratch(spark) as scratch:
-        decoded = stage_decoded(records, exchanges.protocols, scratch, "exchange_name").rows
+        decoded = decode_to_json(records, exchanges.protocols)
+        staged = scratch.stage(decoded, partitioned_by=["exchange_name"]).rows
 
         def write(config: ExchangeConfig) -> LoadReport:
-            own = decoded.where(F.col("exchange_name") == config.exchange_name)
+            own = staged.where(F.col("exchange_name") == config.exchange_name)
             return _write_and_check(own, config)
 
         return for_each_exchange(spark, exchanges, write)
@@ -94,19 +91,11 @@ def load_records(records: DataFrame, exchanges: Exchanges) -> list[LoadReport]:
 def load_shared(records: DataFrame, protocols: Protocols, tables: OutcomeTables) -> int:
     """Append numbered records of many exchanges to one pair of tables; return their number."""
     with Scratch(records.sparkSession) as scratch:
-        decoded = stage_decoded(records, protocols, scratch)
+        decoded = scratch.stage(decode_to_json(records, protocols))
         tables.append(decoded.rows, new_run_id())
         return decoded.size
 
 
-def stage_decoded(
-    records: DataFrame, protocols: Protocols, scratch: Scratch, *partitioned_by: str
-) -> Staged:
-    """Decode records once, for the two table writes to share."""
-    with adjusted(records.sparkSession, _DECODE_TASK_SIZING):
-        return scratch.stage(decode_to_json(records, protocols), partitioned_by=partitioned_by)
-
-
 def for_each_exchange(
     spark: SparkSession, exchanges: Exchanges, job: Callable[[ExchangeConfig], LoadReport]
 ) -> list[LoadReport]:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fixlake.dictionary.protocols import Protocols
-from fixlake.jobs.load import stage_decoded
+from fixlake.operators.decode import decode_to_json
 from fixlake.runtime.scratch import Scratch
 from fixlake.sinks.outcomes import FILE, OutcomeTables, new_run_id
 
@@ -49,7 +49,7 @@ def _load_deliveries(
         if plan.facts["loading"]:
             wanted = plan.rows.where("loading").select(*FILE, "superseded")
             winners = records.join(wanted, FILE).where("row_num > superseded")
-            decoded = stage_decoded(winners, protocols, scratch)
+            decoded = scratch.stage(decode_to_json(winners, protocols))
         if plan.facts["losing"]:
             tables.delete_first_rows(plan.rows.where("losing"))
         if decoded is None:

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fixlake.dictionary.protocols import Protocols
-from fixlake.jobs.load import CountMismatch, stage_decoded
+from fixlake.jobs.load import CountMismatch
+from fixlake.operators.decode import decode_to_json
 from fixlake.runtime.scratch import Scratch
 from fixlake.sinks.outcomes import FILE, RECORD, OutcomeTables, new_run_id
 
@@ -34,7 +35,7 @@ def resume_load(
         missing = records.join(unfinished.rows, FILE, "semi")
         if unfinished.facts["stored"]:
             missing = missing.join(stored().join(unfinished.rows, FILE, "semi"), RECORD, "anti")
-        decoded = stage_decoded(missing, protocols, scratch)
+        decoded = scratch.stage(decode_to_json(missing, protocols))
         tables.append(decoded.rows, new_run_id())
         counts = _counts(unfinished.rows.drop("stored"), stored())
         if file := counts.where("stored != records").first():

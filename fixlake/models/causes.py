@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fixlake.models.damage import SIGNS, sign_indicators
 from fixlake.runtime.bounds import collect_at_most
-from fixlake.runtime.scratch import cached
+from fixlake.runtime.scratch import Scratch
 
 MAX_CAUSES = 100
 
@@ -43,7 +43,8 @@ def fit_causes(labelled: DataFrame) -> CauseModel:
     Equal rows are merged into one weighted row first, so the tree sees all the evidence and its
     cost does not grow with the quarantine.
     """
-    with cached(labelled.groupBy(*SIGNS, "review_cause").count().repartition(1)) as evidence:
+    with Scratch(labelled.sparkSession) as scratch:
+        evidence = scratch.stage(labelled.groupBy(*SIGNS, "review_cause").count()).rows
         distinct = collect_at_most(evidence.select("review_cause").distinct(), MAX_CAUSES, "causes")
         causes = sorted(row.review_cause for row in distinct)
         if not causes:

@@ -7,7 +7,7 @@ here shuffles them and all of it runs on streams. No message raises an error, ho
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fixlake.dictionary import layouts
+from fixlake.dictionary.layouts import try_layouts
 from fixlake.dictionary.protocols import Protocols
 from fixlake.functions import content, wire
 from fixlake.functions.checksum import framed_checksum
@@ -99,10 +99,10 @@ def check_content(messages: DataFrame, protocols: Protocols, *renderings: str) -
 
     Only the messages that no learned layout settles are joined to the rules of their type.
     """
-    if protocols.sample is None or messages.isStreaming or not layouts.can_render(renderings):
+    if protocols.sample is None or messages.isStreaming:
         tried = messages.withColumn("known", F.lit(None))
     else:
-        tried = layouts.try_layouts(messages, protocols.layouts(), renderings)
+        tried = try_layouts(messages, protocols.layouts(), renderings)
     rules = protocols.lookup(protocols.rules()).withColumnRenamed("msg_type", "open_type")
     ruled = (
         tried.selectExpr("*", "IF(known IS NULL, msg_type, NULL) AS open_type")

@@ -11,23 +11,30 @@ from fixlake.runtime.scratch import Scratch
 
 # The path alone identifies a file. Naming the rest lets filters on them pass below the numbering.
 FILE_KEY = ["exchange_name", "file_path", "landed_at"]
-BLOCK_BITS = 16
+BLOCK_BITS = 12
+SECTION_BITS = 24
 
 
-def number_by_line_id(records: DataFrame, block_bits: int = BLOCK_BITS) -> DataFrame:
-    """Add ``row_num`` in the order of the unique ``line_id``, which may have gaps.
+def number_by_line_id(
+    records: DataFrame,
+    tasks: int | None = None,
+    block_bits: int = BLOCK_BITS,
+    section_bits: int = SECTION_BITS,
+) -> DataFrame:
+    """Add ``row_num`` in the order of the unique ``line_id``, which may have gaps of any size.
 
-    A piece is a range of ``2 ** block_bits`` ids and so holds at most that many rows. The rows are
-    shuffled once, by piece; the join reuses that partitioning.
+    A piece is a block of ``2 ** block_bits`` ids and so holds at most that many rows. The rows are
+    shuffled once, by block, into as many ``tasks`` as given; the join reuses that partitioning.
     """
-    piece = [*FILE_KEY, "block"]
+    block = [*FILE_KEY, "block"]
     blocked = records.withColumn("block", F.shiftright("line_id", block_bits))
-    offsets = blocked.groupBy(piece).count().select(*piece, _rows_before(piece).alias("offset"))
-    in_piece = F.row_number().over(Window.partitionBy(piece).orderBy("line_id"))
+    offsets = _block_offsets(blocked.groupBy(block).count(), section_bits)
+    in_block = F.row_number().over(Window.partitionBy(block).orderBy("line_id"))
     return (
-        blocked.withColumn("in_piece", in_piece)
-        .join(offsets, piece, "left")
-        .selectExpr("* EXCEPT (block, offset, in_piece)", "offset + in_piece AS row_num")
+        (blocked.repartition(tasks, *block) if tasks else blocked)
+        .withColumn("in_block", in_block)
+        .join(offsets, block, "left")
+        .selectExpr("* EXCEPT (block, offset, in_block)", "offset + in_block AS row_num")
     )
 
 
@@ -61,6 +68,25 @@ def first_rows(records: DataFrame, count: int) -> DataFrame:
     return records.withColumn("row_num", F.row_number().over(in_file)).where(f"row_num <= {count}")
 
 
+def _block_offsets(blocks: DataFrame, section_bits: int) -> DataFrame:
+    """Where ids are sparse there are nearly as many blocks as rows, so they are summed by section.
+
+    Only the last block of each section, carrying the section's total, meets the rest of its file.
+    """
+    section = Window.partitionBy(*FILE_KEY, "section")
+    in_order = section.orderBy("block")
+    apart = F.expr("IF(total IS NULL, section, NULL)")
+    totals = Window.partitionBy(*FILE_KEY, apart).orderBy("section")
+    return (
+        blocks.withColumn("section", F.shiftright("block", section_bits))
+        .withColumn("so_far", F.sum("count").over(in_order))
+        .withColumn("total", F.when(F.lead("block").over(in_order).isNull(), F.col("so_far")))
+        .withColumn("start", F.sum("total").over(totals) - F.col("total"))
+        .withColumn("offset", F.max("start").over(section) + F.col("so_far") - F.col("count"))
+        .select(*FILE_KEY, "block", "offset")
+    )
+
+
 def _rows_before(piece: list[str], across_files: bool = False) -> Column:
     *file, order = piece
     earlier = Window.orderBy(piece) if across_files else Window.partitionBy(file).orderBy(order)

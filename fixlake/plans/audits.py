@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fixlake.functions.sql import percent
+from fixlake.functions.times import from_weekday_number, weekday_number
 from fixlake.functions.values import DECIMAL, INTEGER, TIMESTAMP
 from fixlake.functions.wire import SOH
 from fixlake.operators.columns import read_tags
@@ -115,6 +116,31 @@ def sequence_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def missing_session_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of weekdays on which a connection has no message, between two on which it has.
+
+    Sequence numbers start afresh each day, so a log that never landed leaves no gap in them.
+    """
+    connection = ["exchange_name", "sender", "target"]
+    messages = read_tags(
+        intact(Lake(spark, data_dir).records(TEXT)), sender=49, target=56, sent=(52, TIMESTAMP)
+    )
+    days = (
+        messages.dropna(subset=["sender", "target"])
+        .where("weekday(date(sent)) < 5")
+        .groupBy(*connection, F.expr(f"{weekday_number('date(sent)')} AS number"))
+        .agg(F.count("*").alias("note"))
+    )
+    # No connection has more days than one window can hold.
+    return find_gaps(days, connection, range_bits=()).selectExpr(
+        *connection,
+        f"{from_weekday_number('gap_start')} AS first_day",
+        f"{from_weekday_number('gap_end')} AS last_day",
+        "gap_end - gap_start + 1 AS weekdays",
+        "note AS messages_the_day_before",
+    )
+
+
 def drop_copy_reconciliation(
     spark: SparkSession, data_dir: str, exchange: str = "VELDRA", drop_copy: str = "VELDRA_DC"
 ) -> DataFrame:

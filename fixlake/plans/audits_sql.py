@@ -60,6 +60,22 @@ SEQUENCE_GAPS = f"""
     FROM numbers WHERE COLUMNS(['sender', 'target', 'session_date', 'number']) IS NOT NULL
     QUALIFY missing > 0"""
 
+MISSING_SESSION_DAYS = f"""
+    WITH days AS (
+        SELECT exchange_name, {tag(49)} AS sender, {tag(56)} AS target,
+            {timestamp(tag(52))}::DATE AS sent, count(*) AS messages
+        FROM {intact()} GROUP BY ALL),
+    spans AS (
+        SELECT *, lead(sent) OVER (PARTITION BY exchange_name, sender, target ORDER BY sent) AS next
+        FROM days WHERE sender IS NOT NULL AND target IS NOT NULL AND isodow(sent) < 6),
+    gaps AS (
+        SELECT *,
+            [day FOR day IN range(sent + 1, next, INTERVAL 1 DAY) IF isodow(day) < 6] AS silent
+        FROM spans)
+    SELECT exchange_name, sender, target, silent[1]::DATE AS first_day,
+        silent[-1]::DATE AS last_day, len(silent) AS weekdays, messages AS messages_the_day_before
+    FROM gaps WHERE weekdays > 0"""
+
 DROP_COPY_RECONCILIATION = f"""
     WITH setting AS (
         SELECT coalesce(max(try_cast(regexp_extract(

@@ -149,7 +149,7 @@ def decode_typed_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeating_group_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per entry of every repeating group of the valid messages, at any depth."""
     lake = Lake(spark, data_dir)
-    return group_entries(lake.live_records(TEXT), lake.protocols, "line_id")
+    return group_entries(lake.live_records(TEXT), lake.tuned(TEXT), "line_id")
 
 
 def sql_parse_function(spark: SparkSession, data_dir: str) -> DataFrame:

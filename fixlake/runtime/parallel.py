@@ -5,7 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 MAX_CONCURRENT_JOBS = 8
 SMALL_SCAN_BYTES_PER_CORE = 4 * 1024 * 1024
@@ -23,10 +23,10 @@ def concurrently(
         return [future.result() for future in futures]
 
 
-def spread(scan: DataFrame, size: int, *keys: str) -> DataFrame:
-    """Deal out a scan of ``size`` bytes that is too small to be split among all cores.
+def tasks_for_small_scan(spark: SparkSession, size: int) -> int | None:
+    """The number of cores if ``size`` bytes are too few for Spark to keep them busy; else None.
 
-    Larger scans are left as they are, so this never shuffles more than a few megabytes per core.
+    Spark sizes tasks by bytes, but a megabyte of messages takes about a second to decode.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, *keys) if size < cores * SMALL_SCAN_BYTES_PER_CORE else scan
+    cores = spark.sparkContext.defaultParallelism
+    return cores if size < cores * SMALL_SCAN_BYTES_PER_CORE else None

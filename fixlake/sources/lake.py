@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from fixlake.dictionary.protocols import Protocols
 from fixlake.operators.columns import union_all
 from fixlake.operators.numbering import number_by_line_id
-from fixlake.runtime.parallel import spread
+from fixlake.runtime.parallel import tasks_for_small_scan
 from fixlake.runtime.storage import Location
 from fixlake.sources import lines
 from fixlake.sources.configs import CSV, TEXT, ExchangeConfig, collect_configs
@@ -58,8 +58,9 @@ class Lake:
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
     def spread_table(self, name: str, *keys: str) -> DataFrame:
-        """A table that keeps all cores busy however small it is, for costly work on each row."""
-        return spread(self.table(name), self._size(name), *keys)
+        """A table for costly work on each row: dealt out to all cores if small, else as it is."""
+        tasks = tasks_for_small_scan(self.spark, self._size(name))
+        return self.table(name).repartition(tasks, *keys) if tasks else self.table(name)
 
     @cached_property
     def configs(self) -> list[ExchangeConfig]:
@@ -78,7 +79,7 @@ class Lake:
 
     def tuned(self, *formats: str, protocols: Protocols | None = None) -> Protocols:
         """The live or the given dictionaries, tuned for decoding all records of some formats."""
-        size = sum(self._size(LINE_TABLES[kind]) for kind in formats)
+        size = self._size_of_lines(formats)
         return (protocols or self.protocols).tuned_to(self.records(*formats), size)
 
     def stored_messages(self) -> DataFrame:
@@ -113,11 +114,15 @@ class Lake:
         def chosen(kind: str) -> DataFrame:
             return lines.selected(self.table(LINE_TABLES[kind]), self.exchanges, kind)
 
-        return number_by_line_id(self._records(formats, chosen))
+        tasks = tasks_for_small_scan(self.spark, self._size_of_lines(formats))
+        return number_by_line_id(self._records(formats, chosen), tasks=tasks)
 
     def _size(self, name: str) -> int:
         return Location(self.spark, self.path(name)).size()
 
+    def _size_of_lines(self, formats: Sequence[str]) -> int:
+        return sum(self._size(LINE_TABLES[kind]) for kind in formats)
+
     def _lines(self, source_format: str) -> DataFrame:
         return self.spread_table(LINE_TABLES[source_format], "line_id")
 

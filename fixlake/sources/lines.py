@@ -50,8 +50,9 @@ def csv_records(lines: DataFrame, configs: Sequence[ExchangeConfig]) -> DataFram
 def pattern_status(config: ExchangeConfig) -> str:
     """The expression for whether ``file_path`` is SELECTED by a config's two patterns."""
     path_fits = text.matches_pattern("file_path", literal(config.source_path))
-    name_pattern = literal(config.file_glob_pattern or "*")
-    name_fits = text.matches_pattern(text.file_name("file_path"), name_pattern)
+    name_fits = "TRUE"
+    if config.file_glob_pattern:
+        name_fits = text.name_matches(text.file_name("file_path"), config.file_glob_pattern)
     return f"""CASE
         WHEN NOT {path_fits} THEN 'PATH_MISMATCH'
         WHEN NOT {name_fits} THEN 'NAME_MISMATCH'

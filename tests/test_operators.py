@@ -5,6 +5,7 @@ from random import Random
 
 import pytest
 
+from fixlake.functions.text import name_matches
 from fixlake.operators.asof import latest_within
 from fixlake.operators.chains import trace_roots
 from fixlake.operators.gaps import find_gaps
@@ -25,9 +26,9 @@ def skewed_keys(random, size):
     return random.choices(["hot", "warm", "cold"], [30, 5, 1], k=size)
 
 
-@pytest.mark.parametrize("block_bits", [0, 9])
-def test_row_numbers_do_not_depend_on_the_block_size(spark, odd_dir, block_bits):
-    numbered = number_by_line_id(Lake(spark, odd_dir).table("log_lines"), block_bits)
+@pytest.mark.parametrize("sizes", [(None, 0, 10), (3, 9, 2), (None, 40, 0)])
+def test_row_numbers_do_not_depend_on_the_sizes_of_pieces(spark, odd_dir, sizes):
+    numbered = number_by_line_id(Lake(spark, odd_dir).table("log_lines"), *sizes)
     expected = [(record.line_id, record.row_num) for record in PlainLake(odd_dir).logs]
     assert_same_rows(numbered.select("line_id", "row_num"), expected)
 
@@ -106,6 +107,14 @@ def test_join_patterns(spark):
     assert_same_rows(joined, expected)
 
 
+def test_name_patterns_know_only_two_wildcards(spark):
+    names = ["a.log", "a_log", "5%.log", "é.log", "a\\b", ""]
+    patterns = ["*", "*.log", "a_log", "?.l*", "*%*", "%", "a\\?"]
+    tests = [name_matches("name", pattern) for pattern in patterns]
+    actual = local_table(spark, [(name,) for name in names], "name string").selectExpr(*tests)
+    assert_same_rows(actual, [[wire.matches(each, name) for each in patterns] for name in names])
+
+
 def test_samples_are_exact_uniform_and_independent_of_partitioning(spark):
     def draw(partitions):
         records = spark.range(0, 50_000, 1, partitions).selectExpr(

@@ -3,7 +3,7 @@
 import pytest
 
 from fixlake.operators.decode import decode_to_json, valid
-from fixlake.operators.numbering import number_by_split
+from fixlake.operators.numbering import number_by_line_id, number_by_split
 from fixlake.plans import audits, landing
 from fixlake.runtime import bounds, parallel
 from fixlake.runtime.scratch import Scratch
@@ -49,6 +49,13 @@ def test_files_are_numbered_without_a_shuffle_and_others_stay_shut(spark, tmp_pa
         assert "hashpartitioning" not in plan_of(numbered) and numbered.count() == 2
 
 
+def test_numbering_by_line_id_scans_and_shuffles_the_text_once(spark, odd_dir, plan_of):
+    plan = plan_of(number_by_line_id(Lake(spark, odd_dir).table("log_lines")))
+    scans = [line for line in plan.splitlines() if "FileScan" in line]
+    assert ["line_text" in scan for scan in scans] == [True, False]
+    assert plan.split("FileScan")[0].count("Exchange") == 1
+
+
 def test_samples_are_cut_before_the_shuffle(spark, odd_dir, plan_of):
     before_shuffle = plan_of(audits.newest_parsed_sample(spark, odd_dir)).split("Exchange")[-1]
     assert "WindowGroupLimit" in before_shuffle

@@ -1,4 +1,4 @@
-"""The streams, with late lines and with every batch run twice."""
+"""The streams on made-up messages, with late lines and with every batch run twice."""
 
 from datetime import datetime
 from itertools import count
