@@ -10,8 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fixlake.dictionary.files import OK, checked_files
 from fixlake.dictionary.protocols import Protocols
+from fixlake.jobs.compaction import compact_messages
 from fixlake.jobs.daily import Schedule, catch_up
 from fixlake.jobs.load import LoadRefused, for_each_exchange, load_all_files, run_load
+from fixlake.jobs.order_state import merge_reports
 from fixlake.jobs.redelivery import merge_records, reload_files
 from fixlake.jobs.replay import replay_quarantine
 from fixlake.jobs.report import FAILED, UPDATED, LoadReport
@@ -26,11 +28,24 @@ from fixlake.sinks.tables import Table
 from fixlake.sources.configs import ExchangeConfig, collect_configs, read_config_files
 from fixlake.sources.exchanges import Exchanges, load_exchanges, read_dictionary_files
 from fixlake.sources.files import landed_bytes, read_files
+from fixlake.sources.lake import Lake
 from fixlake.sources.requests import RunRequest
+from fixlake.streaming import bursts, orders, traffic
 from fixlake.streaming.ingest import start_ingest
 from fixlake.streaming.runner import StreamOptions
 
+logger = logging.getLogger(__name__)
+
+_CATALOG_SETTING = "spark.sql.catalogImplementation"
 _UPDATES = {"missing": resume_load, "merge": merge_records, "reload": reload_files}
+_MONITORS = {
+    "message-rates": traffic.start_message_rates,
+    "quarantine-alerts": traffic.start_quarantine_alerts,
+    "resend-dedup": traffic.start_resend_dedup,
+    "session-bursts": bursts.start_session_bursts,
+    "open-orders": orders.start_open_orders,
+    "ack-latencies": orders.start_ack_latencies,
+}
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -38,8 +53,12 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("fixlake").setLevel(logging.INFO)
+    spark = get_session(options.master, dict(setting.split("=", 1) for setting in options.conf))
+    forgetful = spark.conf.get(_CATALOG_SETTING) == "in-memory"
+    if forgetful and options.command not in (check_dictionaries, query):
+        logger.warning("later runs will not know these tables unless %s is hive", _CATALOG_SETTING)
     try:
-        return options.command(get_session(options.master), options) or 0
+        return options.command(spark, options) or 0
     except LoadRefused as refusal:
         print(refusal)
         return 2
@@ -112,6 +131,26 @@ def snapshot(spark: SparkSession, options: Namespace) -> None:
     snapshot_lake(spark, options.configs, options.data_dir)
 
 
+def monitor(spark: SparkSession, options: Namespace) -> None:
+    """Keep a monitor's table current as lines are added to a lake's log_lines."""
+    lake, start = Lake(spark, options.data_dir), _MONITORS[options.name]
+    needs = [lake.exchanges] if start is traffic.start_quarantine_alerts else []
+    settings = StreamOptions(options.checkpoint, options.interval)
+    start(lake.stream("log_lines"), *needs, options.table, settings).awaitTermination()
+
+
+def compact(spark: SparkSession, options: Namespace) -> None:
+    """Write a lake's parsed messages to a new table, without rerun duplicates and well sized."""
+    target = Table(spark, options.table, ("exchange_name",))
+    compact_messages(Lake(spark, options.data_dir).table("stored_messages"), target)
+
+
+def order_state(spark: SparkSession, options: Namespace) -> None:
+    """Merge the execution reports among a lake's parsed messages into a table of orders."""
+    table = Table(spark, options.table, ("event_date",))
+    print(f"{merge_reports(Lake(spark, options.data_dir).stored_messages(), table)} orders changed")
+
+
 def query(spark: SparkSession, options: Namespace) -> None:
     """Run a ready-made query on a lake, and show its first rows or write all as Parquet."""
     result = find_queries()[options.name](spark, options.data_dir)
@@ -124,6 +163,7 @@ def query(spark: SparkSession, options: Namespace) -> None:
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="fixlake", description=__doc__)
     parser.add_argument("--master", help="the Spark master, unless spark-submit sets it")
+    parser.add_argument("--conf", action="append", default=[], help="a Spark setting: name=value")
     commands = parser.add_subparsers(required=True)
 
     def add(command: Callable, configured: bool = True) -> Callable:
@@ -134,6 +174,12 @@ def _parser() -> ArgumentParser:
             own.add_argument("configs", help="a path or pattern of JSON exchange configs")
         if command in (update, daily):
             own.add_argument("--landed-since", type=date.fromisoformat, help="open no older file")
+        if command in (stream, monitor):
+            own.add_argument("--checkpoint", required=True, help="a shared folder for the progress")
+            own.add_argument("--interval", help="such as '1 minute'; else stop when up to date")
+        if command in (monitor, compact, order_state):
+            own.add_argument("data_dir")
+            own.add_argument("table")
         return own.add_argument
 
     argument = add(load, configured=False)
@@ -145,12 +191,13 @@ def _parser() -> ArgumentParser:
     argument("--until", type=date.fromisoformat, required=True, help="the date of the last run")
     argument("--hour", type=int, default=Schedule.hour)
     argument("--time-zone", default=Schedule.time_zone)
-    argument = add(stream)
-    argument("--checkpoint", required=True, help="a shared folder for the streams' progress")
-    argument("--interval", help="such as '1 minute'; without it, stop once all files are loaded")
+    add(stream)
     add(replay)
     add(check_dictionaries, configured=False)("paths", nargs="+")
     add(snapshot)("data_dir")
+    add(monitor, configured=False)("--name", choices=_MONITORS, required=True)
+    add(compact, configured=False)
+    add(order_state, configured=False)
     argument = add(query, configured=False)
     argument("name", choices=find_queries(), metavar="name", help="one of: %(choices)s")
     argument("data_dir")

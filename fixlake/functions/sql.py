@@ -37,9 +37,12 @@ def matches(text: str, pattern: str) -> str:
 
 
 def let(*, result: str, **bindings: str) -> str:
-    """Evaluate each binding once, in order, and then ``result`` with their names in scope."""
+    """Evaluate each binding once, in order, and then ``result`` with their names in scope.
+
+    SQL has no local names, but a fold over nothing hands its start value to the finishing function.
+    """
     for name, value in reversed(bindings.items()):
-        result = f"transform(array({value}), {name} -> {result})[0]"
+        result = f"aggregate(array(), {value}, (bound, unused) -> bound, {name} -> {result})"
     return result
 
 

@@ -10,9 +10,12 @@ from fixlake.runtime.session import adjusted
 from fixlake.sinks.tables import Table
 from fixlake.sources.lake import RECORD_KEY
 
-# Spark sizes the writing tasks by shuffled bytes. The VARIANT that is added afterwards and the
-# stronger compression of the files about cancel out, so this makes files of 128 to 256 MB.
-_FILE_SIZING = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "192m"}
+# Spark sizes the writing tasks by shuffled bytes. With its VARIANT but stronger compression, a
+# file comes to about 0.7 of those, so this aims at the middle of 128 to 256 MB.
+_FILE_SIZING = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m"}
+
+# Far more than there are exchanges, so that two seldom have to share a writing task.
+_SHUFFLE_PARTITIONS = 1024
 
 
 def compact_messages(messages: DataFrame, target: Table) -> None:
@@ -29,7 +32,8 @@ def compact_messages(messages: DataFrame, target: Table) -> None:
         ["parsed_at", "json_data"],
         F.count("*").alias("copies"),
     )
+    gathered = kept.hint("rebalance", _SHUFFLE_PARTITIONS, *target.partition_columns)
     with adjusted(messages.sparkSession, _FILE_SIZING):
-        target.append(with_documents(kept.hint("rebalance", *target.partition_columns)))
+        target.append(with_documents(gathered))
     if lost := messages.select(RECORD_KEY).join(target.read(), RECORD_KEY, "anti").first():
         raise CountMismatch(f"{target.name} lacks the record {tuple(lost)}")

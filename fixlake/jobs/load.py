@@ -160,8 +160,7 @@ def _write_and_check(decoded: DataFrame, config: ExchangeConfig) -> LoadReport:
         tables.truncate()
     tables.append(decoded, run_id)
     (counts,) = (
-        tables.read()
-        .where(F.col("exchange_name") == name)
+        tables.read_exchange(name)
         .selectExpr(
             f"count_if(outcome = '{PARSED}' AND run_id = '{run_id}') AS parsed",
             f"count_if(outcome = '{QUARANTINED}' AND run_id = '{run_id}') AS quarantined",

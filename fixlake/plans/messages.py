@@ -1,14 +1,15 @@
 """Logged messages taken apart: fields, headers, frames, faults, JSON and groups."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fixlake.dictionary.protocols import MEMBER_KEY, TYPE_KEY
 from fixlake.functions import wire
 from fixlake.functions.renderings import JSON, JSON_COUNTS
 from fixlake.functions.sql import is_in, literal, switch
 from fixlake.functions.values import BOOLEAN, DATE, DECIMAL, INTEGER, TIMESTAMP
-from fixlake.operators.columns import compute_once, read_members, read_tags
+from fixlake.operators.columns import compute_once, read_tags
 from fixlake.operators.decode import decode, intact, valid, with_checksum, with_intact_flag
 from fixlake.operators.entries import group_entries
 from fixlake.operators.fields import explode_fields
@@ -157,15 +158,16 @@ def sql_parse_function(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lake(spark, data_dir)
     register_parsers(spark, lake.protocols)
     calls = {name: f"{parser_name(name)}(fix_message)" for name in lake.protocols.exchange_names}
-    parsed = lake.live_records(TEXT).selectExpr(
-        "exchange_name", f"{switch('exchange_name', calls, 'string(NULL)')} AS json_data"
-    )
-    members = read_members(
-        compute_once(parsed, document="try_parse_json(json_data)"),
-        msg_type="MsgType",
-        symbol="Symbol",
-        seq_num=("MsgSeqNum", INTEGER),
-    )
-    return members.groupBy("exchange_name", "msg_type", "symbol").agg(
-        F.count("*").alias("messages"), F.max("seq_num").alias("max_seq_num")
-    )
+    lines = f"live_lines_{uuid.uuid4().hex}"
+    lake.live_records(TEXT).createTempView(lines)
+    counts = spark.sql(f"""
+        WITH parsed AS (
+            SELECT exchange_name, {switch("exchange_name", calls, "string(NULL)")} AS json_data
+            FROM {lines})
+        SELECT exchange_name, msg_type, symbol,
+            count(*) AS messages, max({INTEGER.read("seq_num")}) AS max_seq_num
+        FROM parsed LATERAL VIEW
+            json_tuple(json_data, 'MsgType', 'Symbol', 'MsgSeqNum') AS msg_type, symbol, seq_num
+        GROUP BY exchange_name, msg_type, symbol""")
+    spark.catalog.dropTempView(lines)
+    return counts

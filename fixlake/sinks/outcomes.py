@@ -117,6 +117,10 @@ class OutcomeTables:
         quarantined = self.read_quarantine().withColumn("outcome", F.lit(QUARANTINED))
         return parsed.unionByName(quarantined, allowMissingColumns=True)
 
+    def read_exchange(self, exchange_name: str) -> DataFrame:
+        """One exchange's rows. Tables partitioned by ``exchange`` read no other's files for it."""
+        return self.read().where(F.col("exchange_name") == exchange_name)
+
 
 def parsed_rows(decoded: DataFrame, run_id: str) -> DataFrame:
     """The valid records as rows of the parsed table."""

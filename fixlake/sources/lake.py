@@ -57,6 +57,10 @@ class Lake:
         """One of the tables in :data:`SCHEMAS`."""
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
+    def stream(self, name: str) -> DataFrame:
+        """The rows of a table as its files are added."""
+        return self.spark.readStream.schema(SCHEMAS[name]).parquet(self.path(name))
+
     def spread_table(self, name: str, *keys: str) -> DataFrame:
         """A table for costly work on each row: dealt out to all cores if small, else as it is."""
         tasks = tasks_for_small_scan(self.spark, self._size(name))

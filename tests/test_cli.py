@@ -76,7 +76,7 @@ def test_overwriting_spares_the_rows_of_other_exchanges(spark, site):
     assert_same_rows(spark.table(f"{site.schema}.messages").select("exchange"), [("A",)])
 
 
-def test_stream_update_daily_replay_snapshot_and_query(spark, site):
+def test_the_commands_work_on_each_others_tables(spark, site):
     site.configure("A", {"partition_columns": ["landedDate"]})
     commands = [
         ["stream", site.configs, "--checkpoint", str(site.folder / "progress")],
@@ -96,6 +96,12 @@ def test_stream_update_daily_replay_snapshot_and_query(spark, site):
     assert_same_rows(selection, [(3, "SELECTED")] * 3 + [(3, "PATH_MISMATCH")])
     audit = load_reconciliation(spark, lake).select("parsed_only", "quarantined_only", "balanced")
     assert_same_rows(audit, [(2, 1, True)] * 3)
+    alerts, progress = f"{site.schema}.alerts", f"--checkpoint={site.folder}/alerts"
+    assert main(["monitor", lake, alerts, "--name", "quarantine-alerts", progress]) == 0
+    assert spark.table(alerts).selectExpr("sum(total)", "sum(quarantined)").first() == (36, 24)
+    for command, rows in (("compact", 6), ("order-state", 0)):
+        assert main([command, lake, f"{site.schema}.of_{rows}"]) == 0
+        assert spark.table(f"{site.schema}.of_{rows}").count() == rows
 
 
 def test_check_dictionaries(spark, site, capsys):
