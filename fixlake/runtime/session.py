@@ -1,7 +1,8 @@
 """Getting a Spark session, and adjusting it for the length of one job."""
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from threading import RLock
 
 from pyspark.sql import SparkSession
 
@@ -11,6 +12,8 @@ _DEFAULTS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+_setting_locks = {}
+
 
 def get_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """The running session, or a new one. Without ``master``, ``spark-submit`` decides."""
@@ -20,15 +23,16 @@ def get_session(master: str | None = None, settings: dict[str, str] | None = Non
 
 @contextmanager
 def adjusted(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply SQL settings inside a ``with`` block, and put the earlier ones back afterwards."""
-    earlier = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in earlier.items():
-            if value is None:
-                spark.conf.unset(name)
+    """Apply SQL settings inside a ``with`` block, and put the earlier ones back afterwards.
+
+    Threads that adjust the same setting take turns, so that none puts back another's value.
+    """
+    with ExitStack() as undo:
+        for name, value in sorted(settings.items()):
+            undo.enter_context(_setting_locks.setdefault(name, RLock()))
+            if (earlier := spark.conf.get(name, None)) is None:
+                undo.callback(spark.conf.unset, name)
             else:
-                spark.conf.set(name, value)
+                undo.callback(spark.conf.set, name, earlier)
+            spark.conf.set(name, value)
+        yield

@@ -38,7 +38,7 @@ def start_batches(
     spark = rows.sparkSession
     trigger = {"processingTime": options.interval} if options.interval else {"availableNow": True}
     writer = rows.writeStream.outputMode("update").foreachBatch(handle_batch).trigger(**trigger)
-    settings = {k: v for k, v in _STATE_DEFAULTS.items() if spark.conf.get(k, None) is None}
+    settings = {name: spark.conf.get(name, value) for name, value in _STATE_DEFAULTS.items()}
     if options.state_partitions:
         settings["spark.sql.shuffle.partitions"] = str(options.state_partitions)
     with adjusted(spark, settings):
