@@ -22,6 +22,7 @@ from sentencepiece import SentencePieceProcessor
 from fixlake.llm import arrays
 from fixlake.llm.batches import TextFunction, map_texts
 from fixlake.llm.piece_models import serialise_model
+from fixlake.llm.sharing import share
 
 # The usual pre-tokens of byte-level vocabularies: contractions, words, numbers, signs and spaces.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -58,7 +59,7 @@ def encode(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     A null text counts as empty and has no ids. Texts of any length are encoded whole, and rows
     with a null or repeated id are encoded like all others.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(vocabulary)
+    shared = share(documents.sparkSession, vocabulary)
 
     def prepare() -> TextFunction:
         encoder = Encoder(shared.value)
@@ -72,7 +73,7 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     They are null if the ids are null, or if one of them is null or not in the vocabulary.
     """
-    shared = encoded.sparkSession.sparkContext.broadcast(vocabulary)
+    shared = share(encoded.sparkSession, vocabulary)
     rows = encoded.select("doc_id", F.col("ids").cast("array<int>"))
     schema = StructType([rows.schema["doc_id"]]).add("decoded", BinaryType())
 
@@ -86,7 +87,7 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 def encode_and_decode(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """The columns of :func:`encode` and of :func:`decode`, in one pass through Python."""
-    shared = documents.sparkSession.sparkContext.broadcast(vocabulary)
+    shared = share(documents.sparkSession, vocabulary)
 
     def prepare() -> TextFunction:
         encoder, decoder = Encoder(shared.value), Decoder(shared.value)

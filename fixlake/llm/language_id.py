@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from fixlake.llm.batches import map_texts
 from fixlake.llm.byte_network import ByteNetwork, Design
+from fixlake.llm.sharing import share
 from fixlake.runtime.scratch import Scratch
 
 UNDETERMINED = "und"
@@ -65,7 +66,7 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     first. A text that is null or has no letter is ``und`` with score 0, and so is every text if
     nothing was learned. Rows with a null or repeated id are judged like all others.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(model)
+    shared = share(documents.sparkSession, model)
     return map_texts(documents, lambda: shared.value.predict, "lang_pred string, score double")
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from fixlake.llm import arrays
 from fixlake.llm.batches import map_texts
 from fixlake.llm.piece_models import PieceModel, read_model
+from fixlake.llm.sharing import share
 
 SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 LONGEST_IN_STEP = 512
@@ -78,7 +79,7 @@ def count_tokens(documents: DataFrame, model_path: str | Path) -> DataFrame:
     counts as empty, with no bytes and no tokens. Texts of any length are counted whole, and rows
     with a null or repeated id are counted like all others. Nothing is shuffled.
     """
-    table = documents.sparkSession.sparkContext.broadcast(MergeTable(read_model(model_path)))
+    table = share(documents.sparkSession, MergeTable(read_model(model_path)))
     columns = "n_bytes bigint, n_tokens bigint"
     return map_texts(documents, lambda: partial(_measure, table.value), columns)
 
