@@ -12,10 +12,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fixlake.llm.joins import attach, boxed
+from fixlake.llm.words import WORD
 from fixlake.runtime.scratch import Scratch, keep, keep_lookup
 
-WORD = r"[^\x20\x09-\x0D]+"
-
 _DRAW_BITS = 60
 _BITS_PER_LEVEL = 10
 
