@@ -9,7 +9,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fixlake.llm import byte_bpe, language_id, line_dedup, mixing, secret_scan
+from fixlake.llm.embedding_dedup import near_duplicate_vectors
+from fixlake.llm.jaccard_join import similar_documents
+from fixlake.llm.neighbours import nearest_neighbours
 from fixlake.llm.piece_models import tokenizer_file
+from fixlake.llm.quality import classify_quality
 from fixlake.llm.token_counts import count_tokens
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -24,6 +28,33 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def trusted_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that are labelled as of good quality, and not as toxic."""
+    labels = read_table(spark, data_dir, "labels")
+    return labels.where("quality = 1 AND toxic IS DISTINCT FROM 1").select("doc_id")
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest of all embeddings, by inner product, for every twentieth id."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(embeddings.where("vec_id % 20 = 0"), embeddings, k=20)
+
+
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding with its links and its group, at a cosine of 0.93 within its label."""
+    return near_duplicate_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def text_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its group, at a Jaccard similarity of 0.8 between five-word shingles."""
+    return similar_documents(read_table(spark, data_dir, "documents"))
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's perplexity under a model of the trusted ones, and whether it is kept."""
+    return classify_quality(read_table(spark, data_dir, "documents"), trusted_ids(spark, data_dir))
+
+
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document, by a network that never saw the ``held_out`` quarter."""
     documents = read_table(spark, data_dir, "documents")
