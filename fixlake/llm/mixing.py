@@ -17,6 +17,7 @@ from fixlake.runtime.scratch import Scratch, keep, keep_lookup
 
 _DRAW_BITS = 60
 _BITS_PER_LEVEL = 10
+_REMAINDER = "target - passes * source_size"
 
 
 def cyclic_weights(documents: DataFrame, cycle: Sequence[float]) -> DataFrame:
@@ -79,7 +80,7 @@ def _quotas(sizes: DataFrame, weights: DataFrame, budget: float, max_repeats: in
     targets = _targets(sizes, weights, budget, max_repeats)
     passes = F.zeroifnull(F.floor(F.try_divide("target", "source_size"))).cast("int")
     start = targets.withColumn("passes", passes).withColumns(
-        {"threshold": F.lit(0).cast("long"), "wanted": F.expr("target - passes * source_size")}
+        {"threshold": F.lit(0).cast("long"), "wanted": F.expr(_REMAINDER)}
     )
     with Scratch(sizes.sparkSession) as scratch:
         quotas = scratch.stage_lookup(start)
@@ -89,7 +90,8 @@ def _quotas(sizes: DataFrame, weights: DataFrame, budget: float, max_repeats: in
             if not quotas.facts["divisible"]:
                 break
         nearer_with_it = F.col("wanted") * 2 > F.col("inside")
-        threshold = F.col("threshold") + F.when(nearer_with_it, 2**bits).otherwise(0)
+        nearest = F.col("threshold") + F.when(nearer_with_it, 2**bits).otherwise(0)
+        threshold = F.when(F.expr(_REMAINDER) > 0, nearest).otherwise(0)
         return keep_lookup(quotas.rows.withColumn("threshold", threshold), "mix-quotas")
 
 
