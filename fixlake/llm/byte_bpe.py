@@ -2,6 +2,9 @@
 
 Each byte is mapped to a character of its own, and each token becomes a piece of such characters
 whose score is its negative rank. Merging by best score is then merging by lowest rank.
+
+What counts as a letter or digit follows the Unicode version of the ``regex`` package. A tokenizer
+with older tables cuts differently around the characters that were added since.
 """
 
 import base64
