@@ -27,7 +27,7 @@ from fixlake.sinks.outcomes import OutcomeTables
 from fixlake.sinks.tables import Table
 from fixlake.sources.configs import ExchangeConfig, collect_configs, read_config_files
 from fixlake.sources.exchanges import Exchanges, load_exchanges, read_dictionary_files
-from fixlake.sources.files import landed_bytes, read_files
+from fixlake.sources.files import read_files
 from fixlake.sources.lake import Lake
 from fixlake.sources.requests import RunRequest
 from fixlake.streaming import bursts, orders, traffic
@@ -102,9 +102,7 @@ def stream(spark: SparkSession, options: Namespace) -> None:
     queries = []
     for tables, configs in _by_tables(spark, exchanges):
         settings = StreamOptions(f"{options.checkpoint}/{tables.parsed.name}", options.interval)
-        landed = read_files(spark, configs)
-        tuned = exchanges.protocols.tuned_to(landed, landed_bytes(spark, configs))
-        queries.append(start_ingest(spark, configs, tuned, tables, settings))
+        queries.append(start_ingest(spark, configs, exchanges.protocols, tables, settings))
     while queries:
         queries = [query for query in queries if not query.awaitTermination(timeout=1)]
 
@@ -231,9 +229,9 @@ def _update_each(
         records = read_files(spark, [config])
         if options.landed_since:
             records = records.where(f"landed_at >= TIMESTAMP_NTZ '{options.landed_since}'")
-        tuned = exchanges.protocols.tuned_to(records, landed_bytes(spark, [config]))
+        tables = OutcomeTables.of(spark, config)
         with Scratch(spark) as scratch:
-            done = job(number_by_split(records, scratch), tuned, OutcomeTables.of(spark, config))
+            done = job(number_by_split(records, scratch), exchanges.protocols, tables)
         return LoadReport(config.exchange_name, UPDATED, done)
 
     return _show(for_each_exchange(spark, exchanges, run))

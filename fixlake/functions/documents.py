@@ -4,8 +4,6 @@ from collections.abc import Iterable
 
 from fixlake.functions.sql import let, literal
 
-PLAIN_TEXT_PATTERN = r'[^"\\\x00-\x1f]++'
-
 _JSON_STRING_BODY = r'(?:[^"\\]++|\\.)*+'
 
 

@@ -22,7 +22,7 @@ from fixlake.runtime.storage import Location
 from fixlake.sinks.outcomes import PARSED, QUARANTINED, OutcomeTables, new_run_id
 from fixlake.sources.configs import ExchangeConfig
 from fixlake.sources.exchanges import NO_FILES, Exchanges, load_exchanges
-from fixlake.sources.files import has_landing_folder, landed_bytes, read_files
+from fixlake.sources.files import has_landing_folder, read_files
 from fixlake.sources.requests import VERSION_LABEL_ERRORS, RunRequest
 
 logger = logging.getLogger(__name__)
@@ -58,9 +58,7 @@ def load_files(spark: SparkSession, config: ExchangeConfig, protocols: Protocols
     """Load the landed files of a live exchange: one scan, one decode and no shuffle of messages."""
     if not has_landing_folder(spark, config):
         return LoadReport(config.exchange_name, NO_FILES)
-    records = read_files(spark, [config])
-    tuned = protocols.tuned_to(records, landed_bytes(spark, [config]))
-    decoded = decode_to_json(records, tuned)
+    decoded = decode_to_json(read_files(spark, [config]), protocols)
     with Scratch(spark) as scratch:
         return _write_and_check(number_by_split(decoded, scratch), config)
 

@@ -7,8 +7,7 @@ here shuffles them and all of it runs on streams. No message raises an error, ho
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fixlake.dictionary.layouts import try_layouts
-from fixlake.dictionary.protocols import Protocols
+from fixlake.dictionary.protocols import TYPE_KEY, Protocols
 from fixlake.functions import content, wire
 from fixlake.functions.checksum import framed_checksum
 from fixlake.functions.renderings import JSON, by_name
@@ -95,23 +94,13 @@ def valid(records: DataFrame, protocols: Protocols, *renderings: str) -> DataFra
 
 
 def check_content(messages: DataFrame, protocols: Protocols, *renderings: str) -> DataFrame:
-    """Add the first ``problem`` with the content of each framed message, and its renderings.
-
-    Only the messages that no learned layout settles are joined to the rules of their type.
-    """
-    if protocols.sample is None or messages.isStreaming:
-        tried = messages.withColumn("known", F.lit(None))
-    else:
-        tried = try_layouts(messages, protocols.layouts(), renderings)
-    rules = protocols.lookup(protocols.rules()).withColumnRenamed("msg_type", "open_type")
-    ruled = (
-        tried.selectExpr("*", "IF(known IS NULL, msg_type, NULL) AS open_type")
-        .join(rules, ["exchange_name", "open_type"], "left")
-        .selectExpr("*", "member_tags IS NOT NULL AS defined")
-    )
+    """Add the first ``problem`` with the content of each framed message, and its renderings."""
+    ruled = messages.join(protocols.lookup(protocols.rules()), TYPE_KEY, "left")
     expressions = {name: by_name("fix_message")[name] for name in renderings}
     in_full = content.examine("fix_message", **expressions)
-    examined = unpack_once(ruled, f"IF(defined, {in_full}, known)")
-    unknown = "concat('UNKNOWN_MSGTYPE: no dictionary defines ', open_type)"
+    examined = unpack_once(
+        ruled.selectExpr("*", "member_tags IS NOT NULL AS defined"), f"IF(defined, {in_full}, NULL)"
+    )
+    unknown = "concat('UNKNOWN_MSGTYPE: no dictionary defines ', msg_type)"
     problem = F.expr(f"IF(defined, problem, {unknown}) AS problem")
     return examined.select(*messages.columns, problem, *renderings)

@@ -116,14 +116,14 @@ def raw_data_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 def message_faults(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first fault, if any, of every log line of a live exchange, with an explanation."""
     lake = Lake(spark, data_dir)
-    decoded = decode(lake.live_records(TEXT), lake.tuned(TEXT))
+    decoded = decode(lake.live_records(TEXT), lake.protocols)
     return decoded.select("line_id", "exchange_name", "fault", "detail")
 
 
 def decode_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every valid log line as JSON keyed by field name, with repeating groups nested."""
     lake = Lake(spark, data_dir)
-    messages = valid(lake.live_records(TEXT), lake.tuned(TEXT), JSON, JSON_COUNTS)
+    messages = valid(lake.live_records(TEXT), lake.protocols, JSON, JSON_COUNTS)
     return messages.select("line_id", "json_data", "json_counts.*")
 
 
@@ -150,7 +150,7 @@ def decode_typed_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeating_group_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per entry of every repeating group of the valid messages, at any depth."""
     lake = Lake(spark, data_dir)
-    return group_entries(lake.live_records(TEXT), lake.tuned(TEXT), "line_id")
+    return group_entries(lake.live_records(TEXT), lake.protocols, "line_id")
 
 
 def sql_parse_function(spark: SparkSession, data_dir: str) -> DataFrame:

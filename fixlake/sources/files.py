@@ -31,11 +31,6 @@ def has_landing_folder(spark: SparkSession, config: ExchangeConfig) -> bool:
     return Location(spark, _folders(config)).matches_anything()
 
 
-def landed_bytes(spark: SparkSession, configs: Sequence[ExchangeConfig]) -> int:
-    """The size of all that lies in the configs' landing folders."""
-    return sum(Location(spark, _folders(config)).size() for config in configs)
-
-
 def read_files(spark: SparkSession, configs: Sequence[ExchangeConfig]) -> DataFrame:
     """The records of the files that the configs select, ready to be numbered by split."""
     present = [config for config in configs if has_landing_folder(spark, config)]

@@ -81,11 +81,6 @@ class Lake:
         """The dictionaries of the live exchanges."""
         return self.exchanges.protocols
 
-    def tuned(self, *formats: str, protocols: Protocols | None = None) -> Protocols:
-        """The live or the given dictionaries, tuned for decoding all records of some formats."""
-        size = self._size_of_lines(formats)
-        return (protocols or self.protocols).tuned_to(self.records(*formats), size)
-
     def stored_messages(self) -> DataFrame:
         """The parsed messages of earlier loads."""
         return self.spread_table("stored_messages", *RECORD_KEY)

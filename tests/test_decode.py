@@ -4,8 +4,7 @@ import json
 
 import pytest
 
-from fixlake.dictionary.layouts import MIN_INPUT_BYTES, try_layouts
-from fixlake.operators.decode import decode, decode_to_json, intact
+from fixlake.operators.decode import decode, decode_to_json
 from fixlake.runtime import bounds
 from fixlake.runtime.bounds import local_table
 from fixlake.runtime.session import adjusted
@@ -98,7 +97,7 @@ def test_random_messages_agree_with_the_model(spark, exchanges, monkeypatch, bro
     assert_same_rows(actual, [(n, *model.parse(t)) for n, t in enumerate(texts)], ["json_data"])
 
 
-def test_learned_layouts_change_no_result(spark, exchanges):
+def test_messages_of_one_layout_are_judged_by_their_own_values(spark, exchanges):
     model = protocol("/dict/alpha.xml")
     source = Messages(model, seed=5)
     bodies = [source.body() for _ in range(150)]
@@ -108,14 +107,11 @@ def test_learned_layouts_change_no_result(spark, exchanges):
     rows = [(number, "VELDRA", "a.log", text) for number, text in enumerate(texts)]
     columns = "number int, exchange_name string, file_path string, fix_message string"
     records = local_table(spark, rows, columns)
-    tuned = exchanges.protocols.tuned_to(records, MIN_INPUT_BYTES)
     expected = [(number, *model.parse(text)) for number, text in enumerate(texts)]
-    rendered = decode_to_json(records, tuned).select("number", "fault", "json_data")
-    assert_same_rows(rendered, expected, ["json_data"])
-    judged = decode(records, tuned).select("number", "fault")
+    rendered = decode_to_json(records, exchanges.protocols)
+    assert_same_rows(rendered.select("number", "fault", "json_data"), expected, ["json_data"])
+    judged = decode(records, exchanges.protocols).select("number", "fault")
     assert_same_rows(judged, [row[:2] for row in expected])
-    settled = try_layouts(intact(records), tuned.layouts(), ()).where("known IS NOT NULL")
-    assert settled.count() > 500
 
 
 def test_sql_functions_parse_and_split(spark, exchanges):
