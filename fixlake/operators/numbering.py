@@ -16,23 +16,19 @@ SECTION_BITS = 24
 
 
 def number_by_line_id(
-    records: DataFrame,
-    tasks: int | None = None,
-    block_bits: int = BLOCK_BITS,
-    section_bits: int = SECTION_BITS,
+    records: DataFrame, block_bits: int = BLOCK_BITS, section_bits: int = SECTION_BITS
 ) -> DataFrame:
     """Add ``row_num`` in the order of the unique ``line_id``, which may have gaps of any size.
 
     A piece is a block of ``2 ** block_bits`` ids and so holds at most that many rows. The rows are
-    shuffled once, by block, into as many ``tasks`` as given; the join reuses that partitioning.
+    shuffled once, by block, and the join reuses that partitioning.
     """
     block = [*FILE_KEY, "block"]
     blocked = records.withColumn("block", F.shiftright("line_id", block_bits))
     offsets = _block_offsets(blocked.groupBy(block).count(), section_bits)
     in_block = F.row_number().over(Window.partitionBy(block).orderBy("line_id"))
     return (
-        (blocked.repartition(tasks, *block) if tasks else blocked)
-        .withColumn("in_block", in_block)
+        blocked.withColumn("in_block", in_block)
         .join(offsets, block, "left")
         .selectExpr("* EXCEPT (block, offset, in_block)", "offset + in_block AS row_num")
     )

@@ -1,4 +1,4 @@
-"""Keeping all cores busy when single jobs or inputs are too small to do so."""
+"""Keeping all cores busy when single jobs are too small to do so."""
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
@@ -8,7 +8,6 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 MAX_CONCURRENT_JOBS = 8
-SMALL_SCAN_BYTES_PER_CORE = 4 * 1024 * 1024
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -21,12 +20,3 @@ def concurrently(
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
         return [future.result() for future in futures]
-
-
-def tasks_for_small_scan(spark: SparkSession, size: int) -> int | None:
-    """The number of cores if ``size`` bytes are too few for Spark to keep them busy; else None.
-
-    Spark sizes tasks by bytes, but a megabyte of messages takes about a second to decode.
-    """
-    cores = spark.sparkContext.defaultParallelism
-    return cores if size < cores * SMALL_SCAN_BYTES_PER_CORE else None

@@ -35,11 +35,6 @@ class Location:
         """The absolute path with neither scheme nor host."""
         return self.path.toUri().getPath()
 
-    def size(self) -> int:
-        """The bytes in all files and folders that the path, taken as a glob, names."""
-        found = self.file_system.globStatus(self.path) or []
-        return sum(self.file_system.getContentSummary(each.getPath()).getLength() for each in found)
-
     def is_file(self) -> bool:
         """Whether the path names an existing file."""
         return self.file_system.isFile(self.path)

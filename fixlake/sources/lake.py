@@ -9,8 +9,6 @@ from pyspark.sql.types import StructType
 from fixlake.dictionary.protocols import Protocols
 from fixlake.operators.columns import union_all
 from fixlake.operators.numbering import number_by_line_id
-from fixlake.runtime.parallel import tasks_for_small_scan
-from fixlake.runtime.storage import Location
 from fixlake.sources import lines
 from fixlake.sources.configs import CSV, TEXT, ExchangeConfig, collect_configs
 from fixlake.sources.exchanges import Exchanges, load_exchanges
@@ -61,11 +59,6 @@ class Lake:
         """The rows of a table as its files are added."""
         return self.spark.readStream.schema(SCHEMAS[name]).parquet(self.path(name))
 
-    def spread_table(self, name: str, *keys: str) -> DataFrame:
-        """A table for costly work on each row: dealt out to all cores if small, else as it is."""
-        tasks = tasks_for_small_scan(self.spark, self._size(name))
-        return self.table(name).repartition(tasks, *keys) if tasks else self.table(name)
-
     @cached_property
     def configs(self) -> list[ExchangeConfig]:
         """The configs of all exchanges, usable or not."""
@@ -83,11 +76,11 @@ class Lake:
 
     def stored_messages(self) -> DataFrame:
         """The parsed messages of earlier loads."""
-        return self.spread_table("stored_messages", *RECORD_KEY)
+        return self.table("stored_messages")
 
     def stored_quarantine(self) -> DataFrame:
         """The quarantined messages of earlier loads."""
-        return self.spread_table("stored_quarantine", *RECORD_KEY)
+        return self.table("stored_quarantine")
 
     def landed_lines(self) -> DataFrame:
         """The lines of all landed files, text and CSV."""
@@ -109,21 +102,10 @@ class Lake:
 
     def records_to_load(self, *formats: str) -> DataFrame:
         """The records of the selected files with their row numbers."""
-
-        def chosen(kind: str) -> DataFrame:
-            return lines.selected(self.table(LINE_TABLES[kind]), self.exchanges, kind)
-
-        tasks = tasks_for_small_scan(self.spark, self._size_of_lines(formats))
-        return number_by_line_id(self._records(formats, chosen), tasks=tasks)
-
-    def _size(self, name: str) -> int:
-        return Location(self.spark, self.path(name)).size()
-
-    def _size_of_lines(self, formats: Sequence[str]) -> int:
-        return sum(self._size(LINE_TABLES[kind]) for kind in formats)
+        return number_by_line_id(self.selected_records(*formats))
 
     def _lines(self, source_format: str) -> DataFrame:
-        return self.spread_table(LINE_TABLES[source_format], "line_id")
+        return self.table(LINE_TABLES[source_format])
 
     def _records(self, formats: Sequence[str], read: Callable[[str], DataFrame]) -> DataFrame:
         def of_format(kind: str) -> DataFrame:

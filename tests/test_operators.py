@@ -26,7 +26,7 @@ def skewed_keys(random, size):
     return random.choices(["hot", "warm", "cold"], [30, 5, 1], k=size)
 
 
-@pytest.mark.parametrize("sizes", [(None, 0, 10), (3, 9, 2), (None, 40, 0)])
+@pytest.mark.parametrize("sizes", [(0, 10), (9, 2), (40, 0)])
 def test_row_numbers_do_not_depend_on_the_sizes_of_pieces(spark, odd_dir, sizes):
     numbered = number_by_line_id(Lake(spark, odd_dir).table("log_lines"), *sizes)
     expected = [(record.line_id, record.row_num) for record in PlainLake(odd_dir).logs]
