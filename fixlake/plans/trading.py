@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fixlake.functions.decimals import sum_of_products
 from fixlake.functions.documents import entries_at, string_at
 from fixlake.functions.times import MICROS_PER_SECOND, epoch_micros
 from fixlake.functions.values import DECIMAL, TIMESTAMP
@@ -18,12 +19,6 @@ QUOTE_LIFETIME_SECONDS = 60
 
 def daily_fill_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume, open, high, low, close and volume-weighted price per exchange, symbol and day."""
-    # Quantities below 1e11 times prices below 1e10 are summed without any loss. Spark's decimals
-    # end at 38 digits, so a day with larger values is summed in floating point.
-    exact = "try_cast(quantity AS DECIMAL(19, 8)) * try_cast(last_px AS DECIMAL(18, 8))"
-    notional = f"""coalesce(
-        IF(count({exact}) = count(*), double(try_sum({exact})), NULL),
-        sum(double(quantity) * double(last_px)))"""
     in_time_order = F.struct("transact_time", "exec_id")
     return (
         _fills(Lake(spark, data_dir).stored_messages())
@@ -35,7 +30,7 @@ def daily_fill_summary(spark: SparkSession, data_dir: str) -> DataFrame:
             F.max("last_px").alias("high_px"),
             F.min("last_px").alias("low_px"),
             F.max_by("last_px", in_time_order).alias("close_px"),
-            F.expr(f"{notional} / double(sum(quantity)) AS vwap"),
+            F.expr(f"{sum_of_products('quantity', 'last_px')} / double(sum(quantity)) AS vwap"),
         )
     )
 
