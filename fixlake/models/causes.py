@@ -8,11 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fixlake.models.damage import SIGNS, sign_indicators
-from fixlake.runtime.bounds import collect_at_most
 from fixlake.runtime.scratch import Scratch
 
-MAX_CAUSES = 100
-
 
 @dataclass(frozen=True)
 class CauseModel:
@@ -45,13 +42,15 @@ def fit_causes(labelled: DataFrame) -> CauseModel:
     """
     with Scratch(labelled.sparkSession) as scratch:
         evidence = scratch.stage(labelled.groupBy(*SIGNS, "review_cause").count()).rows
-        distinct = collect_at_most(evidence.select("review_cause").distinct(), MAX_CAUSES, "causes")
-        causes = sorted(row.review_cause for row in distinct)
+        causes = sorted(cause for (cause,) in evidence.select("review_cause").distinct().collect())
         if not causes:
             return CauseModel(causes, None)
-        label = F.array_position(F.lit(causes), F.col("review_cause")) - 1
+        # Unless it is told the number of classes, the learner refuses more than a hundred.
+        classes = {"ml_attr": {"type": "nominal", "num_vals": len(causes)}}
+        number = F.array_position(F.lit(causes), F.col("review_cause")) - 1
+        examples = _with_features(evidence).select("*", number.alias("label", metadata=classes))
         learner = DecisionTreeClassifier(weightCol="count", maxDepth=12, seed=0)
-        return CauseModel(causes, learner.fit(_with_features(evidence).withColumn("label", label)))
+        return CauseModel(causes, learner.fit(examples))
 
 
 def _with_features(rows: DataFrame) -> DataFrame:

@@ -28,6 +28,14 @@ def test_held_out_labels_teach_nothing(spark, tmp_path):
     assert [row[-3:] for row in predictions] == [("test", None, None)] * 2
 
 
+def test_any_number_of_causes_can_be_learned(spark, tmp_path):
+    causes = [f"cause {n}" for n in [*range(101), 77]]
+    rows = [("VELDRA", "a", 1, "made up", datetime(2025, 3, 1), cause) for cause in causes]
+    data_dir = write_lake(tmp_path, stored_quarantine=rows, **settings())
+    predictions = triage.quarantine_cause_classifier(spark, data_dir).collect()
+    assert [row.predicted_cause for row in predictions] == ["cause 77"] * 102
+
+
 def test_clusters_follow_the_labels_and_are_repeatable(spark, sample_dir):
     rows, again = (sorted(triage.quarantine_clusters(spark, sample_dir).collect()) for _ in "12")
     cluster_of = {(row.exchange_name, row.fix_message): row.cluster_id for row in rows}
