@@ -8,20 +8,25 @@ _JSON_STRING_BODY = r'(?:[^"\\]++|\\.)*+'
 
 
 def parse_document(json_text: str) -> str:
-    """JSON text as a VARIANT; null if it is ill-formed or has a key twice.
-
-    Spark's parser stops after the first value and overlooks what follows, so the text is parsed
-    with a marker behind it that only a single complete value leaves in second place.
-    """
+    """JSON text as a VARIANT; null if it is ill-formed or has a key twice."""
+    listed, marker = _marked(json_text)
     return let(
-        marked=f"""try_parse_json(concat('[', {json_text}, ',"end of text"]'))""",
-        result="""IF(
-            try_variant_get(marked, '$[1]', 'string') = 'end of text',
+        marked=f"try_parse_json({listed})",
+        result=f"""IF(
+            try_variant_get(marked, '$[1]', 'string') = {marker},
             try_variant_get(marked, '$[0]'),
             NULL)""",
     )
 
 
+def is_object(json_text: str) -> str:
+    """Whether a text is one well-formed JSON object, in which keys may repeat; never null."""
+    listed, marker = _marked(json_text)
+    strict = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+    complete = f"get(from_json({listed}, 'array<string>', {strict}), 1) = {marker}"
+    return rf"coalesce({json_text} RLIKE r'^\s*\{{' AND {complete}, FALSE)"
+
+
 def string_at(document: str, path: str) -> str:
     """The string under a path such as ``NoAllocs[0].AllocAccount``; null for any other value."""
     # Any value can be cast to a string, but only a string can be cast to bytes.
@@ -57,3 +62,13 @@ def json_escaped(text: str) -> str:
     """A text as it stands between the quotes of a JSON string."""
     in_array = f"to_json(array({text}))"
     return f"substr({in_array}, 3, length({in_array}) - 4)"
+
+
+def _marked(json_text: str) -> tuple[str, str]:
+    """The text in a list with a marker that only one complete value leaves in second place.
+
+    Spark's parsers stop after the first value and overlook what follows. The marker is a hash of
+    the text, so the text cannot supply it.
+    """
+    marker = f"string(xxhash64({json_text}))"
+    return f"""concat('[', {json_text}, ',"', {marker}, '"]')""", marker

@@ -4,7 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
-from fixlake.functions.documents import parse_document
+from fixlake.functions.documents import is_object
 from fixlake.functions.sql import literal
 from fixlake.functions.text import trimmed
 from fixlake.operators.columns import compute_once
@@ -93,9 +93,8 @@ def read_config_files(spark: SparkSession, pattern: str) -> DataFrame:
 
 def config_settings(configs: DataFrame) -> DataFrame:
     """One flat row of trimmed settings per config; all null if it is not a JSON object."""
-    readable = f"startswith(schema_of_variant({parse_document('config_json')}), 'OBJECT') <=> TRUE"
     parsed = compute_once(
-        configs.selectExpr("*", f"{readable} AS readable"),
+        configs.selectExpr("*", f"{is_object('config_json')} AS readable"),
         config=f"IF(readable, from_json(config_json, {literal(CONFIG_SCHEMA)}), NULL)",
     )
     return parsed.selectExpr(
