@@ -14,6 +14,8 @@ FILE_KEY = ["exchange_name", "file_path", "landed_at"]
 BLOCK_BITS = 12
 SECTION_BITS = 24
 
+_RANGE_BITS = 44
+
 
 def number_by_line_id(
     records: DataFrame, block_bits: int = BLOCK_BITS, section_bits: int = SECTION_BITS
@@ -43,8 +45,8 @@ def number_by_split(records: DataFrame, scratch: Scratch, across_files: bool = F
     """Turn the positions from :func:`with_positions` into ``row_num``, without a shuffle.
 
     A piece is one split of the scan, named by ``split_start``. The records are staged first, so
-    the files are read once and no later failure can change a number. With ``across_files`` the
-    numbers run on from one file to the next, which makes them line ids.
+    the files are read once and no later failure can change a number. With ``across_files`` no
+    two files share a number, which makes them line ids.
     """
     piece = [*(name for name in FILE_KEY if name in records.columns), "split_start"]
     scanned = scratch.stage(records).rows
@@ -83,7 +85,11 @@ def _block_offsets(blocks: DataFrame, section_bits: int) -> DataFrame:
     )
 
 
-def _rows_before(piece: list[str], across_files: bool = False) -> Column:
+def _rows_before(piece: list[str], across_files: bool) -> Column:
     *file, order = piece
-    earlier = Window.orderBy(piece) if across_files else Window.partitionBy(file).orderBy(order)
-    return F.sum("count").over(earlier) - F.col("count")
+    if not across_files:
+        return F.sum("count").over(Window.partitionBy(file).orderBy(order)) - F.col("count")
+    # Files are dealt to separate ranges of ids, so that no task sees the splits of them all.
+    own_range = F.shiftrightunsigned(F.xxhash64(*file), _RANGE_BITS + 1)
+    earlier = F.sum("count").over(Window.partitionBy(own_range).orderBy(piece)) - F.col("count")
+    return F.shiftleft(own_range, _RANGE_BITS) + earlier

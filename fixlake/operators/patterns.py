@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from fixlake.functions.text import matches_pattern
+from fixlake.runtime.scratch import keep_lookup
 
 
 def join_patterns(files: DataFrame, patterns: DataFrame) -> DataFrame:
@@ -25,7 +26,7 @@ def join_patterns(files: DataFrame, patterns: DataFrame) -> DataFrame:
     shapes = anchored.selectExpr("slashes", "length(head) AS heads", "length(tail) AS tails")
     offers = (
         files.selectExpr("*", "regexp_count(file_path, '/') AS slashes")
-        .join(shapes.distinct(), "slashes")
+        .join(keep_lookup(shapes.distinct(), "pattern-shapes"), "slashes")
         .where("length(file_path) >= greatest(heads, tails)")
         .selectExpr("*", "left(file_path, heads) AS head", "right(file_path, tails) AS tail")
     )

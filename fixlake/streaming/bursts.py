@@ -61,8 +61,12 @@ def start_session_bursts(
 
 
 def read_bursts(spark: SparkSession, table_name: str) -> DataFrame:
-    """One row per burst, however many midnights it spans."""
-    return _joined(Table(spark, table_name).read(), CONNECTION, "sum({0})")
+    """One row per burst, however many midnights it spans. Only those near one are shuffled."""
+    silence = f"INTERVAL {LONGEST_SILENCE_SECONDS} SECONDS"
+    near_midnight = F.expr(f"date(first_time - {silence}) < date(last_time + {silence})")
+    daily = Table(spark, table_name).read()
+    joined = _joined(daily.where(near_midnight), CONNECTION, "sum({0})")
+    return joined.union(daily.where(~near_midnight).select(joined.columns))
 
 
 def _slots(messages: DataFrame) -> DataFrame:
