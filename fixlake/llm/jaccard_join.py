@@ -25,7 +25,9 @@ from fixlake.llm.tiles import Side, Tile, map_tiles
 from fixlake.llm.words import shingle_sets
 from fixlake.runtime.scratch import Scratch, keep, keep_lookup
 
-_SUMMARY = "n_shingles bigint, spare bigint, digest_high bigint, digest_low bigint"
+_SUMMARY = """
+    n_shingles bigint, spare bigint, lowest_band int, highest_band int,
+    digest_high bigint, digest_low bigint"""
 _DIGEST = ["digest_high", "digest_low"]
 
 
@@ -57,13 +59,12 @@ def similar_documents(
         classes = linkable.groupBy(*_DIGEST, "n_shingles", "spare").agg(
             F.min("doc_id").alias("first"), F.count("*").alias("copies")
         )
-        classes = scratch.stage(classes, "zeroifnull(sum(n_shingles * copies)) AS n_shingles")
-        firsts = classes.rows.groupBy(F.col("first").alias("doc_id")).agg(
+        classes = scratch.stage(classes).rows
+        firsts = classes.groupBy(F.col("first").alias("doc_id")).agg(
             F.sum("n_shingles").alias("n_shingles"), F.min("spare").alias("spare")
         )
         texts = texts.dropna(subset="doc_id")
-        total = classes.facts["n_shingles"]
-        members = find_neighbourhoods(texts, firsts, total, width, scheme, routing, scratch)
+        members = find_neighbourhoods(texts, firsts, linkable, width, scheme, routing, scratch)
 
         members = scratch.stage(members).rows
         centres = scratch.stage_lookup(_centres(members, scratch)).rows
@@ -78,7 +79,7 @@ def similar_documents(
         unsettled = _unsettled(members.join(hopeful, "doc_id", "left_semi"), scratch)
         rest = _compare_in_tiles(sets, unsettled, scheme.threshold, tile_rows, tile_shingles)
 
-        copies = linkable.join(classes.rows.where("copies > 1"), _DIGEST).select("doc_id", "first")
+        copies = linkable.join(classes.where("copies > 1"), _DIGEST).select("doc_id", "first")
         links = copies.union(stars).union(rest)
         components = keep(connected_components(links, scratch), "text-components")
     return summary.join(components, F.col("doc_id") == F.col("node"), "left").select(
@@ -96,7 +97,7 @@ def drop_near_duplicates(documents: DataFrame, **options) -> DataFrame:
 def _summarise(width: int, scheme: PartEnum, texts: pa.Array) -> list[np.ndarray]:
     shingles, sizes = shingle_sets(texts, width)
     digests = (arrays.sums(each, sizes) for each in (shingles, arrays.scrambled(shingles)))
-    return [sizes, scheme.spare(sizes), *(digest.view(np.int64) for digest in digests)]
+    return [sizes, scheme.spare(sizes), *scheme.bands(sizes), *(d.view(np.int64) for d in digests)]
 
 
 def _as_sets(width: int, texts: pa.Array) -> list[pa.Array]:

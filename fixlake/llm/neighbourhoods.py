@@ -1,11 +1,10 @@
 """Joining documents on their signatures, without listing pairs.
 
 The smallest id that has a signature is its *pivot*. A *neighbourhood* is all documents that have
-signatures with the same pivot, in even or in odd bands. Similar documents share hundreds of
-signatures but few pivots, so neighbourhoods say as much as the signatures in far fewer rows.
+signatures with the same pivot in one band. Similar documents share hundreds of signatures but few
+pivots, so neighbourhoods say as much as the signatures in far fewer rows.
 """
 
-import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -24,19 +23,21 @@ from fixlake.llm.sharing import share
 from fixlake.llm.words import shingle_sets
 from fixlake.runtime.scratch import Scratch
 
-NEIGHBOURHOOD = ["pivot", "odd_band"]
+NEIGHBOURHOOD = ["pivot", "band"]
+
+_BANDS = 32
 
 
 @dataclass(frozen=True)
 class Routing:
     """How signatures are dealt to tasks. It decides where work is done, and never a result.
 
-    There is one shard per ``shard_shingles`` shingles. A signature is *hot* if it turns up
-    ``hot_hits`` times among one in ``probe_one_in`` documents. The ``hot_signatures`` hottest get
-    their pivot from that probe, so their documents can be spread over all shards.
+    A band has one shard per ``shard_shingles`` shingles, and at least one per core. A signature is
+    *hot* if it turns up ``hot_hits`` times among one in ``probe_one_in`` documents. The hottest
+    ``hot_signatures`` get their pivot from that probe, so their documents can go to any shard.
     """
 
-    shard_shingles: int = 3_000_000
+    shard_shingles: int = 4_000_000
     probe_one_in: int = 128
     hot_hits: int = 8
     hot_signatures: int = 1_000_000
@@ -45,7 +46,7 @@ class Routing:
 def find_neighbourhoods(
     documents: DataFrame,
     wanted: DataFrame,
-    n_shingles: int,
+    sizes: DataFrame,
     width: int,
     scheme: PartEnum,
     routing: Routing,
@@ -57,24 +58,25 @@ def find_neighbourhoods(
     largest ones for as long as its ``spare`` signatures last, which removes those that only
     boilerplate holds together. All rank neighbourhoods alike, so two similar documents both stay
     in the smallest that they share. The more signatures a document has in common with others, the
-    higher is its centrality.
+    higher is its centrality. ``sizes`` has the ``n_shingles``, ``lowest_band`` and ``highest_band``
+    of every document.
     """
     sign = partial(_sign, width, scheme)
     hot = share(documents.sparkSession, _hot_pivots(documents, sign, routing))
-    shards = max(math.ceil(n_shingles / routing.shard_shingles), 1)
     dealt = texts_of(documents).mapInArrow(
-        partial(_deal, sign, hot, shards), "shard int, doc_id bigint, signatures array<int>"
+        partial(_deal, sign, hot, _shards_by_band(sizes, routing)),
+        "band int, shard int, doc_id bigint, signatures array<int>",
     )
-    met = dealt.groupBy("shard").applyInArrow(
+    met = dealt.groupBy("band", "shard").applyInArrow(
         lambda shard: _meet(hot.value, shard),
-        "doc_id bigint, pivot bigint, odd_band boolean, signatures bigint",
+        "doc_id bigint, pivot bigint, signatures bigint, band int",
     )
     ties = met.groupBy("doc_id", *NEIGHBOURHOOD).agg(F.sum("signatures").alias("signatures"))
     ties = scratch.stage(ties.join(wanted, "doc_id")).rows
     sizes = ties.groupBy(*NEIGHBOURHOOD).agg(F.count("*").alias("members"))
 
     own = Window.partitionBy("doc_id")
-    largest_first = Window.partitionBy("doc_id", "odd_band").orderBy(F.desc("members"), "pivot")
+    largest_first = Window.partitionBy("doc_id", "band").orderBy(F.desc("members"), "pivot")
     return (
         ties.join(scratch.stage(sizes.where("members > 1")).rows, NEIGHBOURHOOD)
         .withColumn("centrality", F.sum(F.col("signatures") * F.col("members")).over(own))
@@ -85,16 +87,24 @@ def find_neighbourhoods(
 
 
 def _sign(width: int, scheme: PartEnum, texts: pa.Array) -> tuple[np.ndarray, ...]:
-    """Rows and their signatures, as the half that is sent and the half that picks the shard."""
-    rows, signatures = scheme.signatures(*shingle_sets(texts, width))
-    return rows, signatures.astype(np.int32), signatures >> 32
+    return scheme.signatures(*shingle_sets(texts, width))
+
+
+def _shards_by_band(sizes: DataFrame, routing: Routing) -> np.ndarray:
+    banded = sizes.withColumn("band", F.explode(F.sequence("lowest_band", "highest_band")))
+    needed = banded.groupBy("band").agg(F.ceil(F.sum("n_shingles") / routing.shard_shingles))
+    shards = np.ones(_BANDS, np.uint64)
+    for band, count in needed.collect():
+        shards[band] = count
+    return np.maximum(shards, sizes.sparkSession.sparkContext.defaultParallelism)
 
 
 def _hot_pivots(documents: DataFrame, sign, routing: Routing) -> pd.Series:
     def listed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches):
-            rows, signatures, _ = sign(batch["text"])
-            yield pa.record_batch({"signature": signatures, "doc_id": batch["doc_id"].take(rows)})
+            rows, _, bits = sign(batch["text"])
+            ids = batch["doc_id"].take(rows)
+            yield pa.record_batch({"signature": bits.astype(np.int32), "doc_id": ids})
 
     probe = documents.where(F.pmod(F.xxhash64("doc_id"), F.lit(routing.probe_one_in)) == 0)
     hottest = (
@@ -110,25 +120,30 @@ def _hot_pivots(documents: DataFrame, sign, routing: Routing) -> pd.Series:
     return pd.Series(np.array(hottest["pivot"]), np.array(hottest["signature"], np.int64))
 
 
-def _deal(sign, hot: Broadcast, shards: int, batches: Iterable[pa.RecordBatch]) -> Iterator:
-    """One row per document and shard, with the document's signatures for that shard."""
+def _deal(sign, hot: Broadcast, shards: np.ndarray, batches: Iterable[pa.RecordBatch]) -> Iterator:
+    """One row per document and shard. Half of a signature's bits pick the shard; half are sent."""
     for batch in bounded(batches):
-        rows, signatures, homes = sign(batch["text"])
-        ids = np.asarray(batch["doc_id"])
+        rows, bands, bits = sign(batch["text"])
+        ids, signatures, homes = np.asarray(batch["doc_id"]), bits.astype(np.int32), bits >> 32
         spread = hot.value.index.get_indexer(signatures.astype(np.int64)) >= 0
         homes[spread] = arrays.scrambled(ids[rows[spread]])
-        addresses = (homes % shards).astype(np.int64) * len(ids) + rows
+        homes = (homes % shards[bands]).astype(np.int32)
+        addresses = (rows * _BANDS + bands) << 32 | homes
         order = np.argsort(addresses)
         starts, lengths = arrays.runs(addresses[order])
-        shard, row = np.divmod(addresses[order[starts]], len(ids))
-        lists = arrays.to_lists(signatures[order], lengths)
+        first = order[starts]
         yield pa.record_batch(
-            {"shard": shard.astype(np.int32), "doc_id": ids[row], "signatures": lists}
+            {
+                "band": bands[first].astype(np.int32),
+                "shard": homes[first],
+                "doc_id": ids[rows[first]],
+                "signatures": arrays.to_lists(signatures[order], lengths),
+            }
         )
 
 
 def _meet(hot: pd.Series, shard: pa.Table) -> pa.Table:
-    """For each document and neighbourhood, the signatures in this shard that tie them."""
+    """For each document and pivot, the signatures in this shard that tie them."""
     signatures, lengths = arrays.from_lists(shard["signatures"])
     ids, rows = np.unique(shard["doc_id"], return_inverse=True)
     postings = signatures.astype(np.int64) << 32
@@ -143,6 +158,7 @@ def _meet(hot: pd.Series, shard: pa.Table) -> pa.Table:
     starts, sizes = arrays.runs(signatures)
     pivots, listed = holders[starts], hot.index.get_indexer(signatures[starts])
     pivots[listed >= 0] = hot.to_numpy()[listed[listed >= 0]]
-    ties = {"doc_id": holders, "pivot": np.repeat(pivots, sizes), "odd_band": signatures & 1 > 0}
-    counted = pa.table(ties).group_by(list(ties), use_threads=False).aggregate([([], "count_all")])
-    return counted.rename_columns({"count_all": "signatures"})
+    ties = pa.table({"doc_id": holders, "pivot": np.repeat(pivots, sizes)})
+    counted = ties.group_by(ties.column_names, use_threads=False).aggregate([([], "count_all")])
+    band = pa.repeat(shard["band"][0], len(counted))
+    return counted.rename_columns({"count_all": "signatures"}).append_column("band", band)

@@ -37,16 +37,22 @@ class PartEnum:
         """The size of the largest such set, which is also the one that differs most."""
         return sizes * self.threshold.denominator // self.threshold.numerator
 
+    def bands(self, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each set's lowest and highest band: the bits in its smallest partner's size and its own."""
+        return np.frexp(self.smallest_partner(sizes))[1], np.frexp(sizes)[1]
+
     def spare(self, sizes: np.ndarray) -> np.ndarray:
         """How many of its signatures in a band a set may ignore and still meet every partner."""
         return self.smallest_partner(sizes) // self.elements_per_spare
 
-    def signatures(self, elements: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs of a set and a 64-bit signature, whose lowest bit is that of its band.
+    def signatures(self, elements: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The set, the band and the 64 bits of every signature.
 
         ``elements`` holds the sets end to end, each in ascending order.
         """
-        sets, bands = self._bands(sizes)
+        lowest, highest = self.bands(sizes)
+        spanned = np.where(sizes > 0, highest - lowest + 1, 0)
+        sets, bands = arrays.owners(spanned), arrays.ranges(lowest, spanned)
         covered = np.array(list(combinations(range(self.parts), self.parts - self.left_out)))
         groups = -(-self._needed(self.largest_partner((1 << bands) - 1)) // len(covered))
 
@@ -64,13 +70,7 @@ class PartEnum:
         places = chosen - np.repeat(arrays.offsets(offered)[:-1], taken)
         bands = np.repeat(bands, taken)
         hashes = of_subsets(contents)[chosen] + arrays.scrambled(places << 8 | bands)
-        return np.repeat(sets, taken), hashes >> 1 << 1 | (bands & 1).astype(np.uint64)
-
-    def _bands(self, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs of a set and a band: the number of bits in its own size or a smaller partner's."""
-        lowest, highest = (np.frexp(each)[1] for each in (self.smallest_partner(sizes), sizes))
-        counts = np.where(sizes > 0, highest - lowest + 1, 0)
-        return arrays.owners(counts), arrays.ranges(lowest, counts)
+        return np.repeat(sets, taken), bands, hashes
 
     def _needed(self, sizes: np.ndarray) -> np.ndarray:
         spoiled = (self.largest_partner(sizes) - sizes) * comb(self.parts - 1, self.left_out)
