@@ -15,11 +15,19 @@ from fixlake.llm import arrays
 BATCH_BYTES = 2 * 1024 * 1024
 BATCH_ROWS = 2048
 
+_TRANSFER_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 TextFunction = Callable[[pa.Array], Sequence]
 
 
 def texts_of(documents: DataFrame) -> DataFrame:
-    """``doc_id`` and ``text``, with a null text as the empty one and broken UTF-8 as U+FFFD."""
+    """``doc_id`` and ``text``, with a null text as the empty one and broken UTF-8 as U+FFFD.
+
+    Spark would hand Python 10,000 texts at a time, and both sides buffer those several times over.
+    So a session that sets no bound of its own on the bytes of a batch is given a smaller one.
+    """
+    settings = documents.sparkSession.conf
+    settings.set(_TRANSFER_SETTING, settings.get(_TRANSFER_SETTING, str(2 * BATCH_BYTES)))
     return documents.select("doc_id", F.make_valid_utf8(F.ifnull("text", F.lit(""))).alias("text"))
 
 
