@@ -4,8 +4,6 @@ An n-gram is one integer with a digit of ``bits`` bits per symbol, the last word
 order counts occurrences; each lower one counts the distinct symbols that an n-gram follows.
 """
 
-from collections.abc import Sequence
-
 import numpy as np
 
 from fixlake.llm import arrays
@@ -37,15 +35,6 @@ def continuations(grams: np.ndarray, order: int, bits: int) -> tuple[np.ndarray,
     return np.unique(grams & ((1 << order * bits) - 1), return_counts=True)
 
 
-def total_counts(parts: Sequence[Sequence[np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-    """Add up pairs of n-grams and counts into one pair, sorted by n-gram."""
-    nothing = np.zeros(0, np.int64)
-    grams, counts = (np.concatenate([nothing, *(part[n] for part in parts)]) for n in (0, 1))
-    order = np.argsort(grams)
-    starts, lengths = arrays.runs(grams[order])
-    return grams[order[starts]], arrays.sums(counts[order], lengths)
-
-
 class Order:
     """The sorted n-grams of one order. Of each context it must hold all of them or none."""
 

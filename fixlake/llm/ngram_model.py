@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from fixlake.llm import arrays, kneser_ney
 from fixlake.llm.alphabet import FIRST_WORD, START, STUTTER, Alphabet
 from fixlake.llm.batches import BATCH_ROWS, bounded, texts_of
-from fixlake.llm.packing import by_shard, pack, unpack
+from fixlake.llm.packing import add_up, by_shard, pack, unpack
 from fixlake.llm.sharing import share
 from fixlake.llm.words import WORD
 from fixlake.runtime.scratch import Scratch, keep
@@ -30,6 +30,7 @@ from fixlake.runtime.scratch import Scratch, keep
 LONGEST_KNOWN_WORD = 64
 
 _ROW_BITS = (BATCH_ROWS - 1).bit_length()
+_UNITS_PER_NAT = 1e6
 _NO_ID = -(2**63)
 _PIECES = "shard int, piece binary"
 _COUNTS = "shard int, piece binary, gram_order int, tally array<bigint>"
@@ -112,7 +113,7 @@ def train_ngram_model(
 
     shared = share(trusted.sparkSession, layout)
     pieces = texts.mapInArrow(partial(_count_batches, shared), _PIECES)
-    gathered = pieces.repartition("shard").sortWithinPartitions("shard")
+    gathered = pieces.repartitionById(shards, "shard").sortWithinPartitions("shard")
     stored = keep(gathered.mapInArrow(partial(_count_shards, shared), _COUNTS), "ngram-counts")
 
     tallies = np.zeros((order + 1, len(alphabet)), np.int64)
@@ -130,24 +131,30 @@ def perplexities(documents: DataFrame, model: NgramModel, task_size: float = 4.0
     Rows that share an id, null included, are scored as one document. Each shard is copied to as
     many tasks as it takes for one to score about ``task_size`` times the text it was counted from.
     """
-    slices = max(math.ceil(documents.count() / max(model.n_documents, BATCH_ROWS) / task_size), 1)
-    spark = documents.sparkSession
+    spark, shards = documents.sparkSession, model.layout.shards
+    larger = documents.count() / max(model.n_documents, BATCH_ROWS)
+    slices = math.ceil(max(larger / task_size, spark.sparkContext.defaultParallelism / shards))
     layout = share(spark, model.layout)
     texts = texts_of(documents).withColumn("doc_id", F.ifnull("doc_id", F.lit(_NO_ID)))
-    asked = texts.mapInArrow(partial(_ask, layout), _PIECES).withColumns(
-        {"gram_order": F.lit(0), "slice": F.spark_partition_id() % slices}
+    asked = (
+        texts.mapInArrow(partial(_ask, layout), _PIECES)
+        .withColumn("origin", F.spark_partition_id())
+        .withColumn("slice", F.col("origin") % slices)
     )
     counts = model.counts.withColumn("slice", F.explode(F.sequence(F.lit(0), F.lit(slices - 1))))
     answer = partial(_answer, layout, model.discounts, share(spark, model.unigrams))
-    parts = (
-        counts.unionByName(asked)
-        .repartition("shard", "slice")
-        .sortWithinPartitions("shard", "slice", F.desc("gram_order"))
-        .mapInArrow(answer, "doc_id bigint, n_words int, surprisal float")
+    totals = (
+        counts.unionByName(asked, allowMissingColumns=True)
+        .repartitionById(shards * slices, F.col("shard") * slices + F.col("slice"))
+        .sortWithinPartitions("shard", "slice", F.asc_nulls_last("gram_order"))
+        .mapInArrow(answer, "origin int, piece binary")
+        .repartition("origin")
+        .sortWithinPartitions("origin")
+        .mapInArrow(_gather, "doc_id bigint, n_words bigint, surprisal bigint")
     )
-    return parts.groupBy(F.nullif("doc_id", F.lit(_NO_ID)).alias("doc_id")).agg(
+    return totals.groupBy(F.nullif("doc_id", F.lit(_NO_ID)).alias("doc_id")).agg(
         F.sum("n_words").alias("n_words"),
-        F.exp(F.sum("surprisal") / F.sum("n_words")).alias("perplexity"),
+        F.exp(F.sum("surprisal") / F.sum("n_words") / _UNITS_PER_NAT).alias("perplexity"),
     )
 
 
@@ -188,12 +195,7 @@ def _count_shards(shared: Broadcast, batches: Batches) -> Iterator[pa.RecordBatc
     """
     layout = shared.value
     for _, rows in groupby(_rows(batches), itemgetter("shard")):
-        parts = []
-        for row in rows:
-            parts.append(unpack(row["piece"]))
-            if sum(len(grams) for grams, _ in parts) > 2 * len(parts[0][0]):
-                parts = [kneser_ney.total_counts(parts)]
-        grams, counts = kneser_ney.total_counts(parts)
+        grams, counts = add_up(row["piece"] for row in rows)
         for order in range(layout.order, 1, -1):
             copies, shards = layout.copies_of(grams, order)
             packed = {to: pack(grams[copies[at]], counts[copies[at]]) for to, at in by_shard(shards)}
@@ -229,22 +231,35 @@ def _answer(
 ) -> Iterator[pa.RecordBatch]:
     """Join a shard's counts, which come first, with the stream of n-grams that ask for them."""
     layout = shared.value
-    for _, rows in groupby(_rows(batches), itemgetter("shard", "slice")):
-        parts, orders = defaultdict(list), {}
-        for row in rows:
-            if row["gram_order"]:
-                parts[row["gram_order"]].append(unpack(row["piece"]))
+    for _, of_shard in groupby(_rows(batches), itemgetter("shard", "slice")):
+        orders = {}
+        for order, rows in groupby(of_shard, itemgetter("gram_order")):
+            if order:
+                counted = add_up(row["piece"] for row in rows)
+                orders[order] = kneser_ney.Order(*counted, discounts[order], layout.bits)
                 continue
-            grams, counts, documents, ids = unpack(row["piece"])
-            probabilities = unigrams.value[layout.ending(grams, 1)]
-            for order in range(2, layout.order + 1):
-                if order not in orders:
-                    known = kneser_ney.total_counts(parts.pop(order, []))
-                    orders[order] = kneser_ney.Order(*known, discounts[order], layout.bits)
-                probabilities = orders[order].interpolate(layout.ending(grams, order), probabilities)
-            words = np.bincount(documents, counts).astype(np.int32)
-            surprisal = np.bincount(documents, -counts * np.log(probabilities)).astype(np.float32)
-            yield pa.record_batch({"doc_id": ids, "n_words": words, "surprisal": surprisal})
+            for row in rows:
+                scored = _score(layout, orders, unigrams.value, row["piece"])
+                yield _pieces({row["origin"]: scored}).rename_columns(["origin", "piece"])
+
+
+def _score(
+    layout: Layout, orders: dict[int, kneser_ney.Order], unigrams: np.ndarray, asked: bytes
+) -> bytes:
+    """The words and surprisal of each document, in whole numbers that add up in any order."""
+    grams, counts, documents, ids = unpack(asked)
+    probabilities = unigrams[layout.ending(grams, 1)]
+    for order, known in orders.items():
+        probabilities = known.interpolate(layout.ending(grams, order), probabilities)
+    surprisal = counts * np.rint(-np.log(probabilities) * _UNITS_PER_NAT)
+    return pack(ids, np.bincount(documents, counts), np.bincount(documents, surprisal))
+
+
+def _gather(batches: Batches) -> Iterator[pa.RecordBatch]:
+    """Add up the answers of all shards for the documents of each partition that asked."""
+    for _, rows in groupby(_rows(batches), itemgetter("origin")):
+        totals = add_up(row["piece"] for row in rows)
+        yield pa.record_batch(totals, ["doc_id", "n_words", "surprisal"])
 
 
 def _rows(batches: Batches) -> Iterator[dict]:

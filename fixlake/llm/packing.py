@@ -1,6 +1,6 @@
 """Compressing columns of integers, so that a batch crosses a shuffle as a few small rows."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import zstandard
@@ -8,9 +8,9 @@ import zstandard
 from fixlake.llm import arrays
 
 
-def pack(ascending: np.ndarray, *others: np.ndarray) -> bytes:
+def pack(first: np.ndarray, *others: np.ndarray) -> bytes:
     """Compress columns of any lengths, the first by its differences, byte position by position."""
-    columns = [np.diff(ascending, prepend=0), *others]
+    columns = [np.diff(first, prepend=0), *others]
     compressor = zstandard.ZstdCompressor(level=1).compressobj()
     chunks = [compressor.compress(np.array([len(columns), *map(len, columns)], "<i8").tobytes())]
     for column in columns:
@@ -31,8 +31,29 @@ def unpack(packed: bytes) -> list[np.ndarray]:
     return [np.cumsum(first), *others]
 
 
+def add_up(pieces: Iterable[bytes]) -> list[np.ndarray]:
+    """The distinct values of the pieces' first column in order, with the sums of the others.
+
+    Pieces are merged whenever they outgrow the total, so memory follows the distinct values.
+    """
+    parts, waiting = [], 0
+    for piece in pieces:
+        parts.append(unpack(piece))
+        waiting += len(parts[-1][0])
+        if waiting > len(parts[0][0]):
+            parts, waiting = [_merged(parts)], 0
+    return _merged(parts)
+
+
 def by_shard(shards: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     """Each shard that occurs, with the places where it does in ascending order."""
     placed = np.sort(shards.astype(np.int64) << 32 | np.arange(len(shards)))
     for start, length in zip(*arrays.runs(placed >> 32)):
         yield int(placed[start] >> 32), placed[start : start + length] & 0xFFFFFFFF
+
+
+def _merged(parts: list[list[np.ndarray]]) -> list[np.ndarray]:
+    keys, *others = map(np.concatenate, zip(*parts))
+    order = np.argsort(keys, kind="stable")
+    starts, lengths = arrays.runs(keys[order])
+    return [keys[order[starts]], *(arrays.sums(column[order], lengths) for column in others)]
