@@ -3,21 +3,29 @@
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from dataclasses import fields
+from dataclasses import fields, replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fixlake.dictionary.files import OK, checked_files
-from fixlake.dictionary.protocols import Protocols
+from fixlake.functions.sql import is_in
 from fixlake.jobs.compaction import compact_messages
-from fixlake.jobs.daily import Schedule, catch_up
-from fixlake.jobs.load import LoadRefused, for_each_exchange, load_all_files, run_load
+from fixlake.jobs.configure import latest_configs, write_config_files
+from fixlake.jobs.daily import catch_up
+from fixlake.jobs.load import (
+    LoadRefused,
+    for_each_exchange,
+    load_all_files,
+    load_archives,
+    run_load,
+)
 from fixlake.jobs.order_state import merge_reports
 from fixlake.jobs.redelivery import merge_records, reload_files
 from fixlake.jobs.replay import replay_quarantine
 from fixlake.jobs.report import FAILED, UPDATED, LoadReport
 from fixlake.jobs.resume import resume_load
+from fixlake.jobs.rollout import roll_out_revisions
 from fixlake.jobs.snapshot import snapshot_lake
 from fixlake.operators.numbering import number_by_split
 from fixlake.plans import find_queries
@@ -27,16 +35,13 @@ from fixlake.sinks.outcomes import OutcomeTables
 from fixlake.sinks.tables import Table
 from fixlake.sources.configs import ExchangeConfig, collect_configs, read_config_files
 from fixlake.sources.exchanges import Exchanges, load_exchanges, read_dictionary_files
-from fixlake.sources.files import read_files
+from fixlake.sources.files import HiddenFiles, read_files
 from fixlake.sources.lake import Lake
 from fixlake.sources.requests import RunRequest
 from fixlake.streaming import bursts, orders, traffic
 from fixlake.streaming.ingest import start_ingest
 from fixlake.streaming.runner import StreamOptions
 
-logger = logging.getLogger(__name__)
-
-_CATALOG_SETTING = "spark.sql.catalogImplementation"
 _UPDATES = {"missing": resume_load, "merge": merge_records, "reload": reload_files}
 _MONITORS = {
     "message-rates": traffic.start_message_rates,
@@ -54,12 +59,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("fixlake").setLevel(logging.INFO)
     spark = get_session(options.master, dict(setting.split("=", 1) for setting in options.conf))
-    forgetful = spark.conf.get(_CATALOG_SETTING) == "in-memory"
-    if forgetful and options.command not in (check_dictionaries, query):
-        logger.warning("later runs will not know these tables unless %s is hive", _CATALOG_SETTING)
     try:
         return options.command(spark, options) or 0
-    except LoadRefused as refusal:
+    except (LoadRefused, HiddenFiles) as refusal:
         print(refusal)
         return 2
 
@@ -67,7 +69,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
 def load(spark: SparkSession, options: Namespace) -> int:
     """Load one exchange's files, given the ten run parameters."""
     request = RunRequest(**{each.name: getattr(options, each.name) for each in fields(RunRequest)})
-    return _show([run_load(spark, request)])
+    further = {name: getattr(options, name) for name in ("delimiter", "table_location")}
+    return _show([run_load(spark, request, **further)])
 
 
 def load_all(spark: SparkSession, options: Namespace) -> int:
@@ -77,23 +80,28 @@ def load_all(spark: SparkSession, options: Namespace) -> int:
 
 def update(spark: SparkSession, options: Namespace) -> int:
     """Load without doubling rows: add what is missing, merge by row, or reload by file."""
+    exchanges = _exchanges(spark, options)
 
-    def job(records: DataFrame, protocols: Protocols, tables: OutcomeTables) -> str:
-        return f"{_UPDATES[options.how](records, protocols, tables)} rows written"
+    def job(records: DataFrame, config: ExchangeConfig) -> str:
+        tables = OutcomeTables.of(spark, config)
+        return f"{_UPDATES[options.how](records, exchanges.protocols, tables)} rows written"
 
-    return _update_each(spark, options, job)
+    return _update_each(spark, exchanges, options.landed_since, job)
 
 
 def daily(spark: SparkSession, options: Namespace) -> int:
-    """Catch up the daily runs, logging each file in the table <target table>_runs."""
-    schedule = Schedule(options.hour, options.time_zone)
+    """Catch up each exchange's daily runs, logging each file in the table <target table>_runs."""
+    exchanges = _exchanges(spark, options)
+    given = {name: value for name in ("cron", "time_zone") if (value := getattr(options, name))}
 
-    def job(records: DataFrame, protocols: Protocols, tables: OutcomeTables) -> str:
-        run_log = Table(spark, f"{tables.parsed.name}_runs")
-        files = catch_up(records, protocols, tables, run_log, options.until, schedule)
+    def job(records: DataFrame, config: ExchangeConfig) -> str:
+        schedules = {config.exchange_name: replace(config.schedule, **given)}
+        tables = OutcomeTables.of(spark, config)
+        run_log = tables.parsed.beside("runs")
+        files = catch_up(records, exchanges.protocols, tables, run_log, options.until, schedules)
         return f"{files} new files"
 
-    return _update_each(spark, options, job)
+    return _update_each(spark, exchanges, options.landed_since, job)
 
 
 def stream(spark: SparkSession, options: Namespace) -> None:
@@ -115,6 +123,29 @@ def replay(spark: SparkSession, options: Namespace) -> None:
         outcomes.groupBy("exchange_name", "outcome").count().show(truncate=False)
 
 
+def roll_out(spark: SparkSession, options: Namespace) -> None:
+    """Parse both tables again under the dictionary revisions, moving rows in both directions."""
+    exchanges = _exchanges(spark, options)
+    for tables, _ in _by_tables(spark, exchanges):
+        changes = roll_out_revisions(tables, exchanges)
+        changes.groupBy("exchange_name", "change").count().show(truncate=False)
+
+
+def backfill(spark: SparkSession, options: Namespace) -> None:
+    """Append a lake's archived logs to the tables of their exchanges."""
+    lake = Lake(spark, options.data_dir)
+    for tables, configs in _by_tables(spark, lake.exchanges):
+        own = is_in("exchange_name", [config.exchange_name for config in configs])
+        _show(load_archives(lake.table("log_blobs").where(own), lake.exchanges, tables))
+
+
+def configure(spark: SparkSession, options: Namespace) -> None:
+    """Save each exchange's latest accepted run request in a lake as a config, if it has none."""
+    configs = latest_configs(Lake(spark, options.data_dir).table("run_requests"))
+    for path in write_config_files(configs, options.folder):
+        print(path)
+
+
 def check_dictionaries(spark: SparkSession, options: Namespace) -> int:
     """Say whether each dictionary file loads, and why not."""
     checked = checked_files(read_dictionary_files(spark, options.paths))
@@ -183,14 +214,21 @@ def _parser() -> ArgumentParser:
     argument = add(load, configured=False)
     for parameter in fields(RunRequest):
         argument(f"--{parameter.name.replace('_', '-')}")
+    argument("--delimiter", help="what stands for SOH in lines that have none, such as '|'")
+    argument("--table-location", help="the folder of the tables, if not in the warehouse")
     add(load_all)
     add(update)("--how", choices=_UPDATES, default="missing")
     argument = add(daily)
     argument("--until", type=date.fromisoformat, required=True, help="the date of the last run")
-    argument("--hour", type=int, default=Schedule.hour)
-    argument("--time-zone", default=Schedule.time_zone)
+    argument("--cron", help="'MINUTE HOUR * * *', in place of the configured schedules")
+    argument("--time-zone", help="in place of the configured ones")
     add(stream)
     add(replay)
+    add(roll_out)
+    add(backfill, configured=False)("data_dir")
+    argument = add(configure, configured=False)
+    argument("data_dir")
+    argument("folder")
     add(check_dictionaries, configured=False)("paths", nargs="+")
     add(snapshot)("data_dir")
     add(monitor, configured=False)("--name", choices=_MONITORS, required=True)
@@ -220,18 +258,16 @@ def _by_tables(
 
 def _update_each(
     spark: SparkSession,
-    options: Namespace,
-    job: Callable[[DataFrame, Protocols, OutcomeTables], str],
+    exchanges: Exchanges,
+    landed_since: date | None,
+    job: Callable[[DataFrame, ExchangeConfig], str],
 ) -> int:
-    exchanges = _exchanges(spark, options)
-
     def run(config: ExchangeConfig) -> LoadReport:
         records = read_files(spark, [config])
-        if options.landed_since:
-            records = records.where(f"landed_at >= TIMESTAMP_NTZ '{options.landed_since}'")
-        tables = OutcomeTables.of(spark, config)
+        if landed_since:
+            records = records.where(f"landed_at >= TIMESTAMP_NTZ '{landed_since}'")
         with Scratch(spark) as scratch:
-            done = job(number_by_split(records, scratch), exchanges.protocols, tables)
+            done = job(number_by_split(records, scratch).rows, config)
         return LoadReport(config.exchange_name, UPDATED, done)
 
     return _show(for_each_exchange(spark, exchanges, run))
@@ -239,5 +275,6 @@ def _update_each(
 
 def _show(reports: Sequence[LoadReport]) -> int:
     for report in reports:
-        print(report.describe())
+        for line in report.lines():
+            print(line)
     return int(any(report.status == FAILED for report in reports))

@@ -2,8 +2,6 @@
 
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field, replace
-from functools import cached_property
-from threading import Lock
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -12,8 +10,10 @@ from pyspark.sql import functions as F
 from fixlake.dictionary.files import OK, expanded_files
 from fixlake.dictionary.rules import type_rules
 from fixlake.functions.sql import is_in, literal, switch
+from fixlake.functions.wire import SOH
 from fixlake.runtime.bounds import broadcast_within_limit, lookup_table
 from fixlake.runtime.scratch import keep
+from fixlake.runtime.session import once_per_session
 
 TYPE_KEY = ["exchange_name", "msg_type"]
 MEMBER_KEY = [*TYPE_KEY, "tag"]
@@ -41,8 +41,17 @@ class DictionaryFile(NamedTuple):
 def store_dictionaries(
     files: DataFrame, paths: Iterable[str]
 ) -> tuple[DataFrame, dict[str, DictionaryFile]]:
-    """Check and expand the files at the given paths once; give the table and a summary of each."""
-    stored = keep(expanded_files(files.where(is_in("dict_path", sorted(paths)))), "dictionaries")
+    """Check and expand the files at the given paths; give the table and a summary of each.
+
+    A session does so only once for as long as the files stay the same.
+    """
+    wanted = files.where(is_in("dict_path", sorted(paths)))
+    contents = frozenset(wanted.select("dict_path", F.sha2("file_bytes", 256)).collect())
+    return once_per_session(files.sparkSession, contents, lambda: _stored(wanted))
+
+
+def _stored(files: DataFrame) -> tuple[DataFrame, dict[str, DictionaryFile]]:
+    stored = keep(expanded_files(files), "dictionaries")
     summaries = stored.selectExpr(
         "dict_path",
         "status",
@@ -63,11 +72,12 @@ class Protocols:
     Attributes:
         stored: the expanded files, from :func:`store_dictionaries`.
         files: by exchange name, its single dictionary or its transport and application pair.
+        delimiters: by exchange name, what its logs may have in place of SOH.
     """
 
     stored: DataFrame
     files: Mapping[str, tuple[DictionaryFile, ...]]
-    _lock: Lock = field(default_factory=Lock, repr=False)
+    delimiters: Mapping[str, str] = field(default_factory=dict)
 
     @property
     def exchange_names(self) -> list[str]:
@@ -96,6 +106,14 @@ class Protocols:
         versions = {name: literal(files[0].version) for name, files in self.files.items()}
         return switch(exchange_name, versions, "string(NULL)")
 
+    def with_soh(self, message: str, exchange_name: str = "exchange_name") -> str:
+        """The expression for a message with its exchange's delimiter as SOH, if it has no SOH."""
+        restored = {
+            name: f"IF(contains({message}, {SOH}), {message}, replace({message}, {text}, {SOH}))"
+            for name, text in zip(self.delimiters, map(literal, self.delimiters.values()))
+        }
+        return switch(exchange_name, restored, message)
+
     def lookup(self, rows: DataFrame) -> DataFrame:
         """One of the tables below as the small side of a join, broadcast if their size allows."""
         return broadcast_within_limit(rows, self.size)
@@ -142,8 +160,12 @@ class Protocols:
 
     def rules(self) -> DataFrame:
         """What messages are checked against, per exchange and type. It is worked out only once."""
-        with self._lock:
-            return self._stored_rules
+        digests = tuple((name, *(f.digest for f in files)) for name, files in self.files.items())
+
+        def store() -> DataFrame:
+            return keep(type_rules(self.message_types(), *TYPE_KEY), "rules")
+
+        return once_per_session(self.stored.sparkSession, digests, store)
 
     def member_fields(self) -> DataFrame:
         """One row per exchange, message type and distinct tag, described by its first place.
@@ -183,7 +205,3 @@ class Protocols:
             .where("array_position(codes.code, listed.code) = place + 1")
             .selectExpr(*FIELD_KEY, "listed.code AS value", "listed.description")
         )
-
-    @cached_property
-    def _stored_rules(self) -> DataFrame:
-        return keep(type_rules(self.message_types(), *TYPE_KEY), "rules")

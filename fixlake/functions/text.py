@@ -65,8 +65,12 @@ def csv_cell(line: str, index: int) -> str:
 
 def csv_unquoted(cell: str) -> str:
     """The text of a cell: no enclosing quotes, and no backslash before a quote inside them."""
-    inside = f"regexp_replace({cell}, {literal(_CSV_QUOTED)}, '$1')"
-    return rf"""IF(startswith({cell}, '"'), replace({inside}, '\\"', '"'), {cell})"""
+    quoted = literal(_CSV_QUOTED)
+    inside = rf"""replace(regexp_extract({cell}, {quoted}), '\\"', '"')"""
+    return rf"""CASE
+        WHEN NOT startswith({cell}, '"') THEN {cell}
+        WHEN NOT contains({cell}, '\\"') THEN regexp_replace({cell}, {quoted}, '$1')
+        ELSE concat({inside}, regexp_replace({cell}, {quoted}, '')) END"""
 
 
 def has_byte_order_mark(content: str) -> str:

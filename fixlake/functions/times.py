@@ -1,6 +1,8 @@
 """Arithmetic on zone-less UTC timestamps that never consults the session's time zone."""
 
 MICROS_PER_SECOND = 1_000_000
+SECONDS_PER_HOUR = 3_600
+SECONDS_PER_DAY = 86_400
 
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 _FIRST_MONDAY = "DATE '0001-01-01'"
@@ -12,6 +14,11 @@ def epoch_micros(timestamp: str) -> str:
     return f"CAST({seconds} * {MICROS_PER_SECOND} AS BIGINT)"
 
 
+def epoch_seconds(timestamp: str) -> str:
+    """Whole seconds from 1970. Unlike a zone-less timestamp, they let a Parquet scan skip rows."""
+    return f"bigint(floor(CAST({timestamp} - {_EPOCH} AS DECIMAL(18, 6))))"
+
+
 def from_epoch_micros(micros: str) -> str:
     """The zone-less timestamp that lies ``micros`` after 1970."""
     return f"timestampadd(MICROSECOND, {micros}, {_EPOCH})"

@@ -3,7 +3,7 @@
 Starting the job on time is a scheduler's task. This module only says which run a file belongs to.
 """
 
-from dataclasses import dataclass
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, Window
@@ -12,26 +12,47 @@ from pyspark.sql.types import StructType
 
 from fixlake.dictionary.protocols import Protocols
 from fixlake.functions.sql import literal, percent
+from fixlake.functions.times import MICROS_PER_SECOND, epoch_micros
 from fixlake.jobs.resume import resume_load
 from fixlake.runtime.scratch import Scratch
 from fixlake.sinks.outcomes import FILE, PARSED, QUARANTINED, OutcomeTables
 from fixlake.sinks.tables import Table
+from fixlake.sources.schedules import Schedule, by_exchange
 
 RUN_LOG_SCHEMA = """
     run_date date, exchange_name string, file_path string, parsed bigint, quarantined bigint"""
 
 
-@dataclass(frozen=True)
-class Schedule:
-    """A run is due every day at a full hour of local time."""
+def with_run_dates(files: DataFrame, schedules: Mapping[str, Schedule]) -> DataFrame:
+    """Add ``run_date``: the local date of the exchange's first run at or after ``landed_at``."""
+    run_date = by_exchange(schedules, lambda schedule: schedule.run_date("landed_at"))
+    return files.withColumn("run_date", F.expr(run_date))
 
-    hour: int = 6
-    time_zone: str = "America/Chicago"
 
-    def run_date(self, landed_at: str) -> str:
-        """The expression for the local date of the first run at or after a UTC time."""
-        local = f"convert_timezone('UTC', {literal(self.time_zone)}, {landed_at})"
-        return f"date({local} + INTERVAL {24 - self.hour} HOURS - INTERVAL 1 MICROSECOND)"
+def run_calendar(lines: DataFrame, schedules: Mapping[str, Schedule]) -> DataFrame:
+    """Each exchange's runs from its first with files to its last, and what each finds waiting."""
+    files = with_run_dates(lines.groupBy(*FILE, "landed_at").count(), schedules)
+    runs = files.groupBy("exchange_name", F.col("run_date").alias("busy_date")).agg(
+        F.count("*").alias("files"),
+        F.sum("count").alias("line_count"),
+        F.min("landed_at").alias("first_landed_at"),
+    )
+    following = F.lead("busy_date").over(Window.partitionBy("exchange_name").orderBy("busy_date"))
+    wait = f"{epoch_micros('run_at')} - {epoch_micros('first_landed_at')}"
+    return (
+        runs.withColumn("idle_days", F.zeroifnull(F.datediff(following, "busy_date") - 1))
+        .selectExpr("*", "explode(sequence(0, idle_days)) AS later")
+        .selectExpr("*", "date_add(busy_date, later) AS run_date")
+        .selectExpr(
+            "exchange_name",
+            "run_date",
+            f"{by_exchange(schedules, lambda each: literal(each.time_zone))} AS time_zone",
+            f"{by_exchange(schedules, lambda each: each.run_at('run_date'))} AS run_at",
+            "IF(later = 0, files, 0) AS files",
+            "IF(later = 0, line_count, 0) AS line_count",
+            f"IF(later = 0, ({wait}) DIV {MICROS_PER_SECOND}, NULL) AS max_wait",
+        )
+    )
 
 
 def catch_up(
@@ -40,7 +61,7 @@ def catch_up(
     tables: OutcomeTables,
     run_log: Table,
     until: date,
-    schedule: Schedule = Schedule(),
+    schedules: Mapping[str, Schedule] | None = None,
 ) -> int:
     """Serve all runs up to the date ``until`` together, and return the number of new files.
 
@@ -49,12 +70,8 @@ def catch_up(
     """
     tables.prepare()
     run_log.prepare(StructType.fromDDL(RUN_LOG_SCHEMA))
-    due = (
-        records.select(*FILE, "landed_at")
-        .distinct()
-        .selectExpr("*", f"{schedule.run_date('landed_at')} AS run_date")
-        .where(F.col("run_date") <= until)
-    )
+    files = with_run_dates(records.select(*FILE, "landed_at").distinct(), schedules or {})
+    due = files.where(F.col("run_date") <= until)
     with Scratch(records.sparkSession) as scratch:
         unlogged = due.join(run_log.read(), FILE, "anti")
         new = scratch.stage_lookup(unlogged, "string(date(min(landed_at))) AS since")
@@ -62,7 +79,7 @@ def catch_up(
             return 0
         since, runs = date.fromisoformat(new.facts["since"]), new.rows.select(*FILE, "run_date")
         recent = f"landed_at >= TIMESTAMP_NTZ '{since}'"
-        resume_load(records.where(recent).join(runs, FILE, "semi"), protocols, tables, since)
+        resume_load(records.where(recent).join(runs, FILE, "semi"), protocols, tables)
         run_log.append(
             tables.read()
             .where(F.col("landed_date") >= since)

@@ -5,14 +5,16 @@ ways of running again without doubling rows.
 """
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fixlake.dictionary.protocols import Protocols
+from fixlake.functions.sql import is_in
 from fixlake.jobs.report import FAILED, LOADED, LoadReport
 from fixlake.operators.decode import decode_to_json
 from fixlake.operators.numbering import number_by_split
@@ -20,6 +22,7 @@ from fixlake.runtime.parallel import concurrently
 from fixlake.runtime.scratch import Scratch
 from fixlake.runtime.storage import Location
 from fixlake.sinks.outcomes import PARSED, QUARANTINED, OutcomeTables, new_run_id
+from fixlake.sources.archives import archived_records
 from fixlake.sources.configs import ExchangeConfig
 from fixlake.sources.exchanges import NO_FILES, Exchanges, load_exchanges
 from fixlake.sources.files import has_landing_folder, read_files
@@ -36,6 +39,13 @@ class CountMismatch(RuntimeError):
     """The tables do not hold as many rows as there were records."""
 
 
+class Read(NamedTuple):
+    """How many files of an exchange a load has read, and how many records in them."""
+
+    files: int
+    total: int
+
+
 def run_load(
     spark: SparkSession,
     request: RunRequest,
@@ -45,7 +55,7 @@ def run_load(
     """Load one exchange's files, given the ten run parameters.
 
     Dictionaries come from the table ``dictionary_files`` if given, and else from their paths.
-    ``further_settings`` are fields of :class:`ExchangeConfig`, such as ``file_glob_pattern``.
+    ``further_settings`` are fields of :class:`ExchangeConfig`, such as ``delimiter``.
     """
     config = replace(_requested_config(spark, request), **further_settings)
     exchanges = load_exchanges(spark, [config], dictionary_files)
@@ -58,9 +68,10 @@ def load_files(spark: SparkSession, config: ExchangeConfig, protocols: Protocols
     """Load the landed files of a live exchange: one scan, one decode and no shuffle of messages."""
     if not has_landing_folder(spark, config):
         return LoadReport(config.exchange_name, NO_FILES)
-    decoded = decode_to_json(read_files(spark, [config]), protocols)
     with Scratch(spark) as scratch:
-        return _write_and_check(number_by_split(decoded, scratch), config)
+        decoded = number_by_split(decode_to_json(read_files(spark, [config]), protocols), scratch)
+        read = Read(decoded.facts["files"], decoded.size)
+        return _write_own(decoded.rows, read, config, OutcomeTables.of(spark, config))
 
 
 def load_all_files(spark: SparkSession, exchanges: Exchanges) -> list[LoadReport]:
@@ -78,20 +89,34 @@ def load_records(records: DataFrame, exchanges: Exchanges) -> list[LoadReport]:
     with Scratch(spark) as scratch:
         decoded = decode_to_json(records, exchanges.protocols)
         staged = scratch.stage(decoded, partitioned_by=["exchange_name"]).rows
+        counts = _read_by_exchange(staged)
 
         def write(config: ExchangeConfig) -> LoadReport:
             own = staged.where(F.col("exchange_name") == config.exchange_name)
-            return _write_and_check(own, config)
+            read = counts.get(config.exchange_name, Read(0, 0))
+            return _write_own(own, read, config, OutcomeTables.of(spark, config).gathering())
 
         return for_each_exchange(spark, exchanges, write)
 
 
-def load_shared(records: DataFrame, protocols: Protocols, tables: OutcomeTables) -> int:
-    """Append numbered records of many exchanges to one pair of tables; return their number."""
-    with Scratch(records.sparkSession) as scratch:
-        decoded = scratch.stage(decode_to_json(records, protocols))
-        tables.append(decoded.rows, new_run_id())
-        return decoded.size
+def load_shared(
+    records: DataFrame, protocols: Protocols, tables: OutcomeTables
+) -> list[LoadReport]:
+    """Append numbered records of many exchanges to one pair of tables, with a report for each."""
+    return _append_shared(decode_to_json(records, protocols), tables)
+
+
+def load_archives(blobs: DataFrame, exchanges: Exchanges, tables: OutcomeTables) -> list[LoadReport]:
+    """Append all archived logs of the live exchanges, in few files however small the logs are.
+
+    A line with bytes that its exchange's encoding does not allow is quarantined as UNDECODABLE.
+    """
+    records = archived_records(blobs.where(exchanges.protocols.covers()), exchanges.live)
+    verdict = {"fault": "UNDECODABLE", "detail": "some bytes are not of the encoding"}
+    decoded = decode_to_json(records.drop("as_sent"), exchanges.protocols).withColumns(
+        {name: F.when(F.col("lossy"), text).otherwise(F.col(name)) for name, text in verdict.items()}
+    )
+    return _append_shared(decoded, tables)
 
 
 def for_each_exchange(
@@ -145,30 +170,51 @@ def _requested_config(spark: SparkSession, request: RunRequest) -> ExchangeConfi
     )
 
 
-def _write_and_check(decoded: DataFrame, config: ExchangeConfig) -> LoadReport:
-    name = config.exchange_name
-    ((files, total),) = decoded.selectExpr("count(DISTINCT file_path)", "count(*)").collect()
-    if not total:
+def _append_shared(decoded: DataFrame, tables: OutcomeTables) -> list[LoadReport]:
+    with Scratch(decoded.sparkSession) as scratch:
+        staged, run_id = scratch.stage(decoded).rows, new_run_id()
+        tables.gathering().append(staged, run_id)
+        return _checked(tables, run_id, _read_by_exchange(staged))
+
+
+def _write_own(
+    decoded: DataFrame, read: Read, config: ExchangeConfig, tables: OutcomeTables
+) -> LoadReport:
+    name, run_id = config.exchange_name, new_run_id()
+    if not read.total:
         return LoadReport(name, NO_FILES)
-    tables, run_id = OutcomeTables.of(decoded.sparkSession, config), new_run_id()
     if config.write_mode == "overwrite":
         tables.prepare()
         if not tables.read().where(F.col("exchange_name") != name).isEmpty():
             raise LoadRefused(f"{name}: overwriting would remove the rows of other exchanges")
-        tables.truncate()
-    tables.append(decoded, run_id)
-    (counts,) = (
-        tables.read_exchange(name)
-        .selectExpr(
-            f"count_if(outcome = '{PARSED}' AND run_id = '{run_id}') AS parsed",
-            f"count_if(outcome = '{QUARANTINED}' AND run_id = '{run_id}') AS quarantined",
-            f"count_if(outcome = '{PARSED}') AS table_parsed",
-            f"count_if(outcome = '{QUARANTINED}') AS table_quarantined",
-        )
-        .collect()
-    )
-    if (written := counts.parsed + counts.quarantined) != total:
-        raise CountMismatch(f"{name}: read {total} records but wrote {written} rows")
-    return LoadReport(
-        name, LOADED, files=files, total=total, run_id=run_id, tables=tables, **counts.asDict()
-    )
+        tables.overwrite(decoded, run_id)
+    else:
+        tables.append(decoded, run_id)
+    return _checked(tables, run_id, {name: read})[0]
+
+
+def _read_by_exchange(records: DataFrame) -> dict[str, Read]:
+    counts = records.groupBy("exchange_name").agg(F.count_distinct("file_path"), F.count("*"))
+    return {name: Read(files, total) for name, files, total in counts.collect()}
+
+
+def _checked(tables: OutcomeTables, run_id: str, read: Mapping[str, Read]) -> list[LoadReport]:
+    """Read the counts of some exchanges back, and hold this run's against what was read."""
+    counts = {
+        "parsed": f"outcome = '{PARSED}' AND run_id = '{run_id}'",
+        "quarantined": f"outcome = '{QUARANTINED}' AND run_id = '{run_id}'",
+        "table_parsed": f"outcome = '{PARSED}'",
+        "table_quarantined": f"outcome = '{QUARANTINED}'",
+    }
+    by_exchange = tables.read().where(is_in("exchange_name", read)).groupBy("exchange_name")
+    rows = by_exchange.agg(*(F.count_if(F.expr(test)) for test in counts.values())).collect()
+    stored = {name: dict(zip(counts, numbers)) for name, *numbers in rows}
+    reports = [
+        LoadReport(name, LOADED, None, *read[name], run_id=run_id, tables=tables, **numbers)
+        for name, numbers in sorted((dict.fromkeys(read, {}) | stored).items())
+    ]
+    for report in reports:
+        if (written := report.parsed + report.quarantined) != report.total:
+            counted = f"read {report.total} records but wrote {written} rows"
+            raise CountMismatch(f"{report.exchange_name}: {counted}")
+    return reports

@@ -5,11 +5,12 @@ from pyspark.sql import SparkSession
 from fixlake.operators.numbering import number_by_split
 from fixlake.runtime.scratch import Scratch
 from fixlake.sinks.tables import Table
+from fixlake.sources.configs import Mirror
 from fixlake.sources.files import read_log_tree
 
 
-def land_text_logs(spark: SparkSession, folder: str, table: Table) -> None:
-    """Append every line of every file below ``folder`` with its path, name and row number."""
+def land_text_logs(spark: SparkSession, tree: Mirror, table: Table) -> None:
+    """Append every line of every file in a folder with its path, name and row number."""
     with Scratch(spark) as scratch:
-        lines = number_by_split(read_log_tree(spark, folder), scratch)
+        lines = number_by_split(read_log_tree(spark, tree), scratch).rows
         table.append(lines.select("file_path", "row_num", "file_name", "fix_message"))

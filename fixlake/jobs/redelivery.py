@@ -1,7 +1,8 @@
 """Two ways of loading files that may come again under the same name: row by row, or whole.
 
 In both, the delivery that landed last wins, ties going to the greatest path. The order of runs
-therefore does not matter, and a run that failed half-way is repaired by running it again.
+therefore does not matter, and a run that failed half-way is repaired by running it again. Rows
+are removed only once those that supersede them are stored.
 
 A delivery holds the rows from 1 to its length. So the lengths alone say which of its rows later
 deliveries have superseded, and the merge is planned on one row per file. No message is shuffled
@@ -14,7 +15,8 @@ from pyspark.sql import functions as F
 from fixlake.dictionary.protocols import Protocols
 from fixlake.operators.decode import decode_to_json
 from fixlake.runtime.scratch import Scratch
-from fixlake.sinks.outcomes import FILE, OutcomeTables, new_run_id
+from fixlake.sinks.ledger import near_deliveries
+from fixlake.sinks.outcomes import DELIVERY, FILE, OutcomeTables, new_run_id
 
 _ALL_ROWS = 2**63 - 1
 
@@ -43,31 +45,38 @@ def _load_deliveries(
     """``reach`` is the last row number that a delivery takes away from earlier ones."""
     tables.prepare()
     with Scratch(records.sparkSession) as scratch:
-        changes = _changes(_deliveries(records, tables.read()), reach)
-        plan = scratch.stage_lookup(changes, "bool_or(loading) loading", "bool_or(losing) losing")
-        decoded = None
+        arriving = scratch.stage(records.groupBy(DELIVERY).agg(F.count("*").alias("length"))).rows
+        stored = tables.read().where(near_deliveries(tables, arriving))
+        plan = scratch.stage_lookup(
+            _changes(_deliveries(arriving, stored), reach),
+            "bool_or(loading) AS loading",
+            "bool_or(loading AND losing) AS remnants",
+            "bool_or(losing AND NOT loading) AS superseded",
+        )
+        written = 0
         if plan.facts["loading"]:
             wanted = plan.rows.where("loading").select(*FILE, "superseded")
             winners = records.join(wanted, FILE).where("row_num > superseded")
             decoded = scratch.stage(decode_to_json(winners, protocols))
-        if plan.facts["losing"]:
-            tables.delete_first_rows(plan.rows.where("losing"))
-        if decoded is None:
-            return 0
-        tables.append(decoded.rows, new_run_id())
-        return decoded.size
-
-
-def _deliveries(records: DataFrame, stored: DataFrame) -> DataFrame:
-    """One row per file that arrives or has rows in the tables, of which only the keys are read."""
-    delivery = [*FILE, "file_name", "landed_at"]
-    rows = stored.select(*delivery, "row_num").union(records.select(*delivery, F.lit(None)))
-    return rows.groupBy(delivery).agg(
-        F.expr("count(*) > count(row_num) AS arriving"),
+            if plan.facts["remnants"]:
+                tables.delete_first_rows(plan.rows.where("loading AND losing"))
+            tables.gathering().append(decoded.rows, new_run_id())
+            written = decoded.size
+        if plan.facts["superseded"]:
+            tables.delete_first_rows(plan.rows.where("losing AND NOT loading"))
+        return written
+
+
+def _deliveries(arriving: DataFrame, stored: DataFrame) -> DataFrame:
+    """One row per file that arrives, or has rows in the tables under an arriving name."""
+    rows = stored.select(*DELIVERY, "row_num").unionByName(arriving, allowMissingColumns=True)
+    deliveries = rows.groupBy(DELIVERY).agg(
+        F.expr("count(length) > 0 AS arriving"),
         F.expr("count(row_num) AS stored_rows"),
         F.expr("min(row_num) AS first_stored"),
-        F.expr("greatest(max(row_num), count(*) - count(row_num)) AS last_row"),
+        F.expr("greatest(max(row_num), max(length)) AS last_row"),
     )
+    return deliveries.join(arriving, ["exchange_name", "file_name"], "semi")
 
 
 def _changes(deliveries: DataFrame, reach: Column) -> DataFrame:

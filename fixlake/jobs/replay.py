@@ -25,13 +25,13 @@ def replay_quarantine(tables: OutcomeTables, protocols: Protocols) -> DataFrame:
     tables.prepare()
     quarantined = tables.read_quarantine()
     judged = keep(_judge(quarantined, tables.read_parsed(), protocols), "replay")
-    tables.parsed.append(parsed_rows(judged.where("outcome = 'RECOVERED'"), new_run_id()))
+    recovered = parsed_rows(judged.where("outcome = 'RECOVERED'"), new_run_id())
+    tables.parsed.append(tables.parsed.well_sized(recovered))
     staying = judged.where("outcome IN ('NOT_LIVE', 'KEPT')").withColumn(
         "fix_message", F.col("original")
     )
     remaining = with_stored_names(staying.select(quarantined.columns))
-    everywhere = tables.quarantine.partitions_of(tables.quarantine.read())
-    tables.quarantine.rewrite(everywhere, lambda _: tables.quarantine.well_sized(remaining))
+    tables.quarantine.overwrite(tables.quarantine.well_sized(remaining))
     return judged.select(*RECORD_KEY, "fix_message", "outcome", "fault")
 
 

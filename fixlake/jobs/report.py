@@ -1,5 +1,6 @@
 """What a load did for one exchange."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from decimal import ROUND_HALF_UP, Decimal
 
@@ -7,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fixlake.runtime.bounds import local_table
-from fixlake.runtime.parallel import concurrently
 from fixlake.sinks.outcomes import OutcomeTables
 
 LOADED = "LOADED"
@@ -57,27 +57,31 @@ class LoadReport:
         rows = self._of_run(self.tables.read_quarantine())
         return rows.select("file_name", "row_num", "fault", "fix_message").limit(SAMPLE_SIZE)
 
-    def describe(self, files_shown: int = 20) -> str:
-        """The report as text for a person, with the first files and a sample of each table."""
+    @property
+    def headline(self) -> str:
+        """The outcome in one line."""
         if self.status != LOADED:
             detail = f" ({self.detail})" if self.detail else ""
             return f"{self.exchange_name}: {self.status}{detail}"
-        listings = {
-            "records per file": self.records_per_file().limit(files_shown),
-            "parsed sample": self.parsed_sample(),
-            "quarantine sample": self.quarantine_sample(),
-        }
-        lines = [
+        return (
             f"{self.exchange_name}: {self.total} records in {self.files} files,"
-            f" {self.parsed} parsed ({self.success_rate}%), {self.quarantined} quarantined",
-            f"  {self.tables.parsed.name} now holds {self.table_parsed} of its rows",
-            f"  {self.tables.quarantine.name} now holds {self.table_quarantined} of its rows",
-        ]
-        spark = self.tables.parsed.spark
-        fetched = concurrently(spark, lambda rows: rows.collect(), listings.values())
-        for title, rows in zip(listings, fetched):
-            lines += [f"  {title}:", *(f"    {tuple(row)}" for row in rows)]
-        return "\n".join(lines)
+            f" {self.parsed} parsed ({self.success_rate}%), {self.quarantined} quarantined;"
+            f" it now has {self.table_parsed} rows in {self.tables.parsed.name}"
+            f" and {self.table_quarantined} in {self.tables.quarantine.name}"
+        )
+
+    def lines(self) -> Iterator[str]:
+        """The report for a person: every file, fetched as it is shown, and samples of the tables."""
+        yield self.headline
+        if self.status == LOADED:
+            listings = {
+                "records per file": self.records_per_file().toLocalIterator(),
+                "parsed sample": self.parsed_sample().collect(),
+                "quarantine sample": self.quarantine_sample().collect(),
+            }
+            for title, rows in listings.items():
+                yield f"  {title}:"
+                yield from (f"    {tuple(row)}" for row in rows)
 
     def _of_run(self, rows: DataFrame) -> DataFrame:
         return rows.where(F.col("run_id") == self.run_id)
@@ -85,7 +89,7 @@ class LoadReport:
 
 def raise_failures(reports: list[LoadReport]) -> list[LoadReport]:
     """The reports, or an error if any load broke down. Refused exchanges are not failures."""
-    if failures := [report.describe() for report in reports if report.status == FAILED]:
+    if failures := [report.headline for report in reports if report.status == FAILED]:
         raise RuntimeError("; ".join(failures))
     return reports
 

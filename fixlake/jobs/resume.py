@@ -1,7 +1,5 @@
 """A load that can be started again after any failure, and then adds only what is missing."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,26 +7,26 @@ from fixlake.dictionary.protocols import Protocols
 from fixlake.jobs.load import CountMismatch
 from fixlake.operators.decode import decode_to_json
 from fixlake.runtime.scratch import Scratch
-from fixlake.sinks.outcomes import FILE, RECORD, OutcomeTables, new_run_id
+from fixlake.sinks.ledger import near_deliveries
+from fixlake.sinks.outcomes import DELIVERY, FILE, RECORD, OutcomeTables, new_run_id
 
 
-def resume_load(
-    records: DataFrame, protocols: Protocols, tables: OutcomeTables, since: date | None = None
-) -> int:
+def resume_load(records: DataFrame, protocols: Protocols, tables: OutcomeTables) -> int:
     """Append the numbered records that neither table holds yet, and return how many they were.
 
-    The tables are the only state. Counts per file show where work is left, so the messages of
-    finished files are neither shuffled nor decoded. ``since`` promises that no record landed before
-    that day, which spares reading the older parts of the tables.
+    The tables are the only state, and of them only the days of these files are read. Counts per
+    file show where work is left, so the messages of finished files are neither shuffled nor
+    decoded.
     """
 
     def stored() -> DataFrame:
-        rows = tables.read()
-        return (rows.where(F.col("landed_date") >= since) if since else rows).select(RECORD)
+        return tables.read().where(near).select(RECORD)
 
     tables.prepare()
     with Scratch(records.sparkSession) as scratch:
-        counts = _counts(records.select(*FILE, F.lit(1).alias("records")), stored())
+        files = scratch.stage(records.groupBy(DELIVERY).agg(F.count("*").alias("records"))).rows
+        near = near_deliveries(tables, files)
+        counts = _counts(files.select(*FILE, "records"), stored())
         unfinished = scratch.stage_lookup(counts.where("stored < records"), "sum(stored) AS stored")
         if not unfinished.size:
             return 0
@@ -36,7 +34,7 @@ def resume_load(
         if unfinished.facts["stored"]:
             missing = missing.join(stored().join(unfinished.rows, FILE, "semi"), RECORD, "anti")
         decoded = scratch.stage(decode_to_json(missing, protocols))
-        tables.append(decoded.rows, new_run_id())
+        tables.gathering().append(decoded.rows, new_run_id())
         counts = _counts(unfinished.rows.drop("stored"), stored())
         if file := counts.where("stored != records").first():
             raise CountMismatch(f"{file.file_path}: {file.records} records but {file.stored} rows")

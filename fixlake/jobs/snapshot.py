@@ -12,15 +12,15 @@ from fixlake.runtime.scratch import Scratch
 from fixlake.sinks.outcomes import OutcomeTables
 from fixlake.sources.configs import TEXT, read_config_files
 from fixlake.sources.exchanges import dictionary_paths, read_dictionary_files
-from fixlake.sources.files import read_files
+from fixlake.sources.files import read_visible_files, refuse_hidden_files
 from fixlake.sources.lake import LINE_TABLES, SCHEMAS, Lake
 
 
 def snapshot_lake(spark: SparkSession, config_pattern: str, data_dir: str) -> Lake:
     """Write a new lake from the JSON configs that match a pattern and from all that they name.
 
-    It holds every file in an exchange's landing folders, whatever its name, and also those of
-    exchanges whose dictionaries do not load: the reports are there to look into both.
+    It holds every visible file in an exchange's landing folders, selected or not, and also those
+    of exchanges whose dictionaries do not load: the reports are there to look into both.
     """
     lake = Lake(spark, data_dir)
     for name, schema in SCHEMAS.items():
@@ -39,6 +39,8 @@ def snapshot_lake(spark: SparkSession, config_pattern: str, data_dir: str) -> La
 
 
 def _append_lines(lake: Lake, source_format: str) -> None:
+    configs = [c for c in lake.configs if c.source_path and c.source_format == source_format]
+    refuse_hidden_files(lake.spark, configs)
     whole_folders = [
         replace(
             config,
@@ -46,10 +48,10 @@ def _append_lines(lake: Lake, source_format: str) -> None:
             source_path=config.source_path[: config.source_path.rfind("/") + 1] + "*",
             file_glob_pattern=None,
         )
-        for config in lake.configs
-        if config.source_path and config.source_format == source_format
+        for config in configs
     ]
     with Scratch(lake.spark) as scratch:
-        lines = number_by_split(read_files(lake.spark, whole_folders), scratch, across_files=True)
+        landed = read_visible_files(lake.spark, whole_folders)
+        lines = number_by_split(landed, scratch, across_files=True).rows
         renamed = lines.withColumnsRenamed({"row_num": "line_id", "fix_message": "line_text"})
         lake.append(LINE_TABLES[source_format], renamed)

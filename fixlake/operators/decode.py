@@ -66,11 +66,13 @@ def decode(records: DataFrame, protocols: Protocols, *renderings: str) -> DataFr
     Adds ``fault`` and ``detail``, both null for a valid message, and ``msg_type``, null unless the
     frame is sound. The names from :mod:`fixlake.functions.renderings` become columns too, null for
     an invalid message. No record is dropped: without dictionaries every message type is unknown.
-    Length and checksum are taken in UTF-8, or in the records' ``encoding`` if they have one.
+    Length and checksum are taken in UTF-8, or in the records' ``encoding`` if they have one. A
+    message in its exchange's own delimiter comes back with SOH.
     """
     version, as_sent = protocols.expected_version(), "fix_message"
     if "encoding" in records.columns:
-        as_sent = "IF(encoding = 'UTF-8', fix_message, string(encode(fix_message, encoding)))"
+        as_sent = "IF(encoding != 'UTF-8', string(encode(fix_message, encoding)), fix_message)"
+    records = records.withColumn("fix_message", F.expr(protocols.with_soh("fix_message")))
     framed = compute_once(
         with_checksum(records, as_sent),
         frame_problem=wire.frame_problem(as_sent, "actual_checksum", version),
@@ -84,8 +86,9 @@ def decode(records: DataFrame, protocols: Protocols, *renderings: str) -> DataFr
 
 
 def decode_to_json(records: DataFrame, protocols: Protocols) -> DataFrame:
-    """Like :func:`decode`, with the JSON form of each valid message in ``json_data``."""
-    return decode(records, protocols, JSON)
+    """Like :func:`decode`, with the JSON form in ``json_data`` beside the message as logged."""
+    decoded = decode(records.withColumn("as_logged", F.col("fix_message")), protocols, JSON)
+    return decoded.withColumn("fix_message", F.col("as_logged")).drop("as_logged")
 
 
 def valid(records: DataFrame, protocols: Protocols, *renderings: str) -> DataFrame:

@@ -7,7 +7,7 @@ before it. Only that running sum, over one small row per piece, is done per file
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fixlake.runtime.scratch import Scratch
+from fixlake.runtime.scratch import Scratch, Staged
 
 # The path alone identifies a file. Naming the rest lets filters on them pass below the numbering.
 FILE_KEY = ["exchange_name", "file_path", "landed_at"]
@@ -41,23 +41,25 @@ def with_positions(records: DataFrame) -> DataFrame:
     return records.withColumn("position", F.monotonically_increasing_id())
 
 
-def number_by_split(records: DataFrame, scratch: Scratch, across_files: bool = False) -> DataFrame:
+def number_by_split(records: DataFrame, scratch: Scratch, across_files: bool = False) -> Staged:
     """Turn the positions from :func:`with_positions` into ``row_num``, without a shuffle.
 
     A piece is one split of the scan, named by ``split_start``. The records are staged first, so
     the files are read once and no later failure can change a number. With ``across_files`` no
-    two files share a number, which makes them line ids.
+    two files share a number, which makes them line ids; without, the facts count the ``files``.
     """
     piece = [*(name for name in FILE_KEY if name in records.columns), "split_start"]
-    scanned = scratch.stage(records).rows
-    splits = scanned.groupBy(piece).agg(
+    scanned = scratch.stage(records)
+    splits = scanned.rows.groupBy(piece).agg(
         F.count("*").alias("count"), F.min("position").alias("first_position")
     )
-    shift = _rows_before(piece, across_files) - F.col("first_position") + 1
-    shifts = scratch.stage_lookup(splits.select(*piece, shift.alias("shift"))).rows
-    return scanned.join(shifts, piece, "left").selectExpr(
-        "* EXCEPT (split_start, position, shift)", "position + shift AS row_num"
+    placed = splits.withColumn("before", _rows_before(piece, across_files)).drop("count")
+    shifts = scratch.stage_lookup(placed, "count_if(before = 0) AS files")
+    numbered = scanned.rows.join(shifts.rows, piece, "left").selectExpr(
+        "* EXCEPT (split_start, position, first_position, before)",
+        "position - first_position + before + 1 AS row_num",
     )
+    return Staged(numbered, shifts.facts | scanned.facts)
 
 
 def first_rows(records: DataFrame, count: int) -> DataFrame:

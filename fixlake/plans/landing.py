@@ -1,15 +1,25 @@
 """What has landed: files, their records and their redeliveries."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fixlake.functions.text import file_name
+from fixlake.jobs.daily import run_calendar
 from fixlake.operators.numbering import FILE_KEY, number_by_line_id
 from fixlake.runtime.scratch import keep_lookup
 from fixlake.sources.archives import archived_lines
 from fixlake.sources.configs import CSV, TEXT
 from fixlake.sources.lake import LINE_TABLES, Lake
 from fixlake.sources.lines import csv_records, filled_lines, selection_status
+from fixlake.sources.schedules import Schedule
+
+SCHEDULE_OVERRIDES = {
+    "OSTREL": Schedule("30 2 * * *", "America/New_York"),
+    "KIRMEX": Schedule("0 8 * * *", "Asia/Tokyo"),
+    "MARVOX": Schedule("0 11 * * *", "Europe/London"),
+}
 
 
 def source_file_selection(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,6 +70,18 @@ def file_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def exchange_run_calendar(
+    spark: SparkSession, data_dir: str, overrides: Mapping[str, Schedule] = SCHEDULE_OVERRIDES
+) -> DataFrame:
+    """The selected files that each scheduled run finds, by the exchange's own clock.
+
+    Runs that find nothing are listed too. ``overrides`` replace the configured schedules.
+    """
+    lake = Lake(spark, data_dir)
+    schedules = {config.exchange_name: config.schedule for config in lake.configs} | dict(overrides)
+    return run_calendar(lake.selected_lines(TEXT).union(lake.selected_lines(CSV)), schedules)
+
+
 def redelivered_file_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each redelivered log with the delivery before it, line by line.
 

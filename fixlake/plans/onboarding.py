@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from fixlake.dictionary.files import OK, checked_files
 from fixlake.functions.sql import literal, percent, switch
 from fixlake.functions.text import csv_cells
+from fixlake.jobs.configure import latest_configs
 from fixlake.operators.decode import decode
-from fixlake.operators.latest import greatest_per_key
 from fixlake.operators.numbering import first_rows
 from fixlake.operators.patterns import join_patterns
 from fixlake.runtime.bounds import local_table
@@ -15,7 +15,7 @@ from fixlake.sources.configs import CSV, DEFAULT_CSV_COLUMN, TEXT, config_settin
 from fixlake.sources.exchanges import BAD_CONFIG, BAD_DICTIONARY, NO_FILES
 from fixlake.sources.lake import Lake
 from fixlake.sources.lines import filled_lines
-from fixlake.sources.requests import as_configs, check_requests
+from fixlake.sources.requests import check_requests
 
 READY_SUCCESS_RATE = 90
 
@@ -54,11 +54,7 @@ def run_request_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def config_generation(spark: SparkSession, data_dir: str) -> DataFrame:
     """A JSON config for each exchange from its latest accepted run request, for scheduling it."""
-    accepted = check_requests(Lake(spark, data_dir).table("run_requests")).where("size(errors) = 0")
-    latest = greatest_per_key(
-        accepted, ["exchange_name"], ["requested_at", "request_id"], F.count("*").alias("requests")
-    )
-    return as_configs(latest).select("exchange_name", "request_id", "requests", "config_json")
+    return latest_configs(Lake(spark, data_dir).table("run_requests"))
 
 
 def run_request_preflight(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,10 +1,11 @@
 """Intermediate results that outlive the loss of an executor."""
 
 import tempfile
-import threading
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cache
+from pathlib import Path
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -16,7 +17,6 @@ from fixlake.runtime.storage import PARQUET_OPTIONS, Location
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _BYTES = "coalesce(sum(octet_length(to_json(struct(*)))), 0) AS bytes"
-_root_lock = threading.Lock()
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -25,19 +25,18 @@ def shared_root(spark: SparkSession) -> str:
     Only a single-machine session may leave it unset, and then gets a temporary one.
     """
     context = spark.sparkContext
-    with _root_lock:
-        if root := spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir():
-            return root.rstrip("/")
-        if not context.master.startswith("local"):
-            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="fixlake-"))
-        return context.getCheckpointDir()
+    if root := spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir():
+        return root.rstrip("/")
+    if not context.master.startswith("local"):
+        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
+    return _local_root()
 
 
 def new_folder(spark: SparkSession, purpose: str) -> Location:
-    """Make an empty folder with an unused name below the shared root."""
+    """Make an empty folder with an unused name below the shared root, to go when Spark ends."""
     folder = Location(spark, f"{shared_root(spark)}/{purpose}-{uuid.uuid4().hex}")
-    folder.file_system.mkdirs(folder.path)
+    folder.make_folder()
+    folder.file_system.deleteOnExit(folder.path)
     return folder
 
 
@@ -65,6 +64,7 @@ class Scratch:
 
     def __exit__(self, *_) -> None:
         self._folder.file_system.delete(self._folder.path, True)
+        self._folder.file_system.cancelDeleteOnExit(self._folder.path)
 
     def stage(self, rows: DataFrame, *facts: str, partitioned_by: Sequence[str] = ()) -> Staged:
         """Write ``rows`` out, so that they no longer depend on the tables they came from.
@@ -83,8 +83,8 @@ class Scratch:
 
 
 def keep(rows: DataFrame, purpose: str) -> DataFrame:
-    """Write a result to a new shared folder, where it stays for the caller to read."""
-    return _written(rows, f"{shared_root(rows.sparkSession)}/{purpose}-{uuid.uuid4().hex}")
+    """Write a result to a new shared folder, where the caller can read it until Spark ends."""
+    return _written(rows, f"{new_folder(rows.sparkSession, purpose)}/rows")
 
 
 def keep_lookup(rows: DataFrame, purpose: str) -> DataFrame:
@@ -94,6 +94,11 @@ def keep_lookup(rows: DataFrame, purpose: str) -> DataFrame:
     return broadcast_within_limit(stored, seen.get["bytes"])
 
 
+@cache
+def _local_root() -> str:
+    return Path(tempfile.mkdtemp(prefix="fixlake-")).as_uri()
+
+
 def _written(rows: DataFrame, path: str, *partition_columns: str) -> DataFrame:
     rows.write.options(**PARQUET_OPTIONS).partitionBy(*partition_columns).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

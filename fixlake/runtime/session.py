@@ -1,8 +1,9 @@
-"""Getting a Spark session, and adjusting it for the length of one job."""
+"""Getting a Spark session, adjusting it for one job, and doing things once in it."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Hashable, Iterator
 from contextlib import ExitStack, contextmanager
 from threading import RLock
+from typing import TypeVar
 
 from pyspark.sql import SparkSession
 
@@ -13,6 +14,10 @@ _DEFAULTS = {
 }
 
 _setting_locks = {}
+_remembered = {}
+_remembering = RLock()
+
+Result = TypeVar("Result")
 
 
 def get_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
@@ -36,3 +41,11 @@ def adjusted(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
                 undo.callback(spark.conf.set, name, earlier)
             spark.conf.set(name, value)
         yield
+
+
+def once_per_session(spark: SparkSession, key: Hashable, make: Callable[[], Result]) -> Result:
+    """What ``make`` gave when the session first asked for ``key``, which must cover its inputs."""
+    with _remembering:
+        if (spark, key) not in _remembered:
+            _remembered[spark, key] = make()
+        return _remembered[spark, key]

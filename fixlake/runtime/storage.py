@@ -9,6 +9,8 @@ from pyspark.sql import SparkSession
 # field would more than double the time of a write.
 PARQUET_OPTIONS = {"compression": "zstd", "spark.sql.variant.inferShreddingSchema": "false"}
 
+_HIDDEN_NAMES = "{_*,.*,*._COPYING_}"
+
 
 def as_glob(pattern: str) -> str:
     """A Hadoop glob in which only ``*`` and ``?`` keep a special meaning."""
@@ -24,6 +26,7 @@ class Location:
     """A fully qualified Hadoop path and the file system that it lies on."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
         given = spark._jvm.org.apache.hadoop.fs.Path(path)
         self.file_system = given.getFileSystem(spark._jsc.hadoopConfiguration())
         self.path = self.file_system.makeQualified(given)
@@ -55,4 +58,35 @@ class Location:
 
     def matches_anything(self) -> bool:
         """Whether the path, taken as a glob, names at least one file or folder."""
-        return bool(self.file_system.globStatus(self.path))
+        return bool(self._glob(self.path))
+
+    def matches(self) -> list[str]:
+        """All that the path, taken as a glob, names, in order."""
+        return sorted(each.getPath().toString() for each in self._glob(self.path))
+
+    def hidden_content(self, any_depth: bool) -> list[str]:
+        """In the folders that the glob names, all that holds data but is hidden from Spark."""
+        hadoop = self._spark._jvm.org.apache.hadoop.fs
+        if any_depth:
+            found, level = [], self.path
+            while self._glob(level):
+                found += self._glob(hadoop.Path(level, _HIDDEN_NAMES))
+                level = hadoop.Path(level, "*")
+        else:
+            folders = hadoop.FileUtil.stat2Paths(self._glob(self.path) or None)
+            names = hadoop.GlobFilter(_HIDDEN_NAMES)
+            found = self.file_system.listStatus(folders, names) if folders else []
+        paths = (each.getPath() for each in found)
+        return [p.toString() for p in paths if self.file_system.getContentSummary(p).getLength()]
+
+    def make_folder(self) -> None:
+        """Make the folder, and those above it."""
+        self.file_system.mkdirs(self.path)
+
+    def move_to(self, target: "Location") -> None:
+        """Give the file a name that is not taken."""
+        if target.is_file() or not self.file_system.rename(self.path, target.path):
+            raise OSError(f"{self} could not be moved to {target}")
+
+    def _glob(self, pattern):
+        return self.file_system.globStatus(pattern) or []

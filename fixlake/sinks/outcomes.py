@@ -2,7 +2,7 @@
 
 import uuid
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from fixlake.functions.sql import literal
 from fixlake.sinks.tables import Table
-from fixlake.sources.configs import ExchangeConfig
+from fixlake.sources.configs import UTF8, ExchangeConfig
 
 PARSED = "parsed"
 QUARANTINED = "quarantined"
@@ -18,8 +18,9 @@ QUARANTINED = "quarantined"
 # What identifies a landed file, and a record in it. Redeliveries share a name but not a path.
 FILE = ["exchange_name", "file_path"]
 RECORD = [*FILE, "row_num"]
+DELIVERY = [*FILE, "file_name", "landed_at"]
 
-_LINEAGE = "filePath string, landedAt timestamp_ntz, landedDate date, runId string"
+_LINEAGE = "filePath string, landedAt timestamp_ntz, landedDate date, runId string, encoding string"
 PARSED_SCHEMA = f"""
     fixMessage string, jsonData string, fixVariant variant, fileName string, rowNumber bigint,
     exchange string, parsedAt timestamp, {_LINEAGE}"""
@@ -60,49 +61,62 @@ class OutcomeTables:
     """Valid messages go to ``parsed`` and all others to ``quarantine``.
 
     The writing methods take numbered records that were decoded with the JSON rendering. They
-    evaluate them once for each table, so the records are best staged.
+    evaluate them once for each table, so the records are best staged. Tables that ``gathers``
+    marks shuffle the rows into few files per partition; others write them where they are.
     """
 
     parsed: Table
     quarantine: Table
+    gathers: bool = False
 
     @classmethod
     def named(
-        cls, spark: SparkSession, parsed: str, quarantine: str, partitioned_by: Sequence[str] = ()
+        cls,
+        spark: SparkSession,
+        parsed: str,
+        quarantine: str,
+        partitioned_by: Sequence[str] = (),
+        location: str | None = None,
     ) -> "OutcomeTables":
-        """Two tables by name, partitioned alike if they have to be created."""
-        columns = tuple(partitioned_by)
-        return cls(Table(spark, parsed, columns), Table(spark, quarantine, columns))
+        """Two tables by name and perhaps by folder, partitioned alike if they are created."""
+        return cls(*(Table(spark, n, tuple(partitioned_by), location) for n in (parsed, quarantine)))
 
     @classmethod
     def of(cls, spark: SparkSession, config: ExchangeConfig) -> "OutcomeTables":
         """The tables that an exchange's config names."""
         names = config.target_table, config.quarantine_table
-        return cls.named(spark, *names, config.partition_columns)
+        return cls.named(spark, *names, config.partition_columns, config.table_location)
 
     def prepare(self) -> None:
         """Make both tables readable, even if no row ever reaches one of them."""
         self.parsed.prepare(StructType.fromDDL(PARSED_SCHEMA))
         self.quarantine.prepare(StructType.fromDDL(QUARANTINE_SCHEMA))
 
+    def gathering(self) -> "OutcomeTables":
+        """The same tables, for records that no longer come file by file."""
+        return replace(self, gathers=True)
+
     def append(self, decoded: DataFrame, run_id: str) -> None:
         """Add each record to the one table it belongs in, the parsed ones first."""
-        self.parsed.append(parsed_rows(decoded, run_id))
-        self.quarantine.append(quarantine_rows(decoded, run_id))
+        parsed, quarantined = self._split(decoded, run_id)
+        self.parsed.append(parsed)
+        self.quarantine.append(quarantined)
+
+    def overwrite(self, decoded: DataFrame, run_id: str) -> None:
+        """Make the records the only rows. Neither table changes before both are written."""
+        parsed, quarantined = self._split(decoded, run_id)
+        with self.parsed.replacing(parsed):
+            self.quarantine.overwrite(quarantined)
 
     def delete_first_rows(self, files: DataFrame) -> None:
         """Remove from both tables the rows of each of the ``files`` up to number ``last_stale``."""
         stale = with_stored_names(files.withColumn("landed_date", F.to_date("landed_at")))
         condition = F.expr("""stored.exchange = stale.exchange
-            AND stored.filePath <=> stale.filePath AND stored.rowNumber <= stale.last_stale""")
+            AND stored.fileName = stale.fileName AND stored.filePath <=> stale.filePath
+            AND stored.landedAt <=> stale.landedAt AND stored.rowNumber <= stale.last_stale""")
         self.parsed.delete(stale, condition)
         self.quarantine.delete(stale, condition)
 
-    def truncate(self) -> None:
-        """Empty both tables."""
-        self.parsed.truncate()
-        self.quarantine.truncate()
-
     def read_parsed(self) -> DataFrame:
         """The parsed table under the library's column names."""
         return self.parsed.read().withColumnsRenamed(_LIBRARY_NAMES)
@@ -121,6 +135,16 @@ class OutcomeTables:
         """One exchange's rows. Tables partitioned by ``exchange`` read no other's files for it."""
         return self.read().where(F.col("exchange_name") == exchange_name)
 
+    def _split(self, decoded: DataFrame, run_id: str) -> tuple[DataFrame, DataFrame]:
+        parsed, quarantined = parsed_rows(decoded, run_id), quarantine_rows(decoded, run_id)
+        if not self.gathers:
+            return parsed, quarantined
+        self.prepare()
+        # The VARIANT is made after the shuffle, which so carries the JSON only once.
+        gathered = self.parsed.well_sized(parsed.drop("fixVariant"))
+        variant = F.try_parse_json("jsonData")
+        return gathered.withColumn("fixVariant", variant), self.quarantine.well_sized(quarantined)
+
 
 def parsed_rows(decoded: DataFrame, run_id: str) -> DataFrame:
     """The valid records as rows of the parsed table."""
@@ -139,6 +163,7 @@ def _table_rows(rows: DataFrame, run_id: str, load_time: str, schema: str) -> Da
         load_time: "current_timestamp()",
         "landed_date": "date(landed_at)",
         "run_id": literal(run_id),
+        "encoding": "encoding" if "encoding" in rows.columns else literal(UTF8),
     }
     sources = {name: _LIBRARY_NAMES.get(name, name) for name in StructType.fromDDL(schema).names}
     return rows.selectExpr(*(f"{stamps.get(s, s)} AS {name}" for name, s in sources.items()))

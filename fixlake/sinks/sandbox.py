@@ -37,7 +37,10 @@ class Sandbox:
         """An exchange's config with a pair of sandbox tables in place of the configured pair."""
         stem = f"{self.schema}.x{hashlib.sha256(config.exchange_name.encode()).hexdigest()[:16]}"
         return replace(
-            config, target_table=f"{stem}_fix_messages", quarantine_table=f"{stem}_fix_quarantine"
+            config,
+            target_table=f"{stem}_fix_messages",
+            quarantine_table=f"{stem}_fix_quarantine",
+            table_location=None,
         )
 
 
@@ -49,9 +52,11 @@ class _UnwritableTable(Table):
     def append(self, rows: DataFrame) -> None:
         raise Outage(f"rehearsed outage of {self.name}")
 
+    overwrite = append
+
 
 def with_quarantine_outage(tables: OutcomeTables) -> OutcomeTables:
     """The same tables, but a load stops between its two writes: for rehearsing recovery."""
     table = tables.quarantine
-    unwritable = _UnwritableTable(table.spark, table.name, table.partition_columns)
+    unwritable = _UnwritableTable(table.spark, table.name, table.partition_columns, table.location)
     return replace(tables, quarantine=unwritable)

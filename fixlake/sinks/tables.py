@@ -1,8 +1,9 @@
-"""Appending to a catalog table and rewriting some of its partitions, with plain Parquet."""
+"""Catalog tables of plain Parquet that outlive their session: appending and rewriting."""
 
 import json
-from collections.abc import Callable, Collection, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -10,92 +11,120 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from fixlake.functions.sql import identifier, is_in, literal
-from fixlake.runtime.bounds import collect_at_most
-from fixlake.runtime.scratch import Scratch, keep
+from fixlake.runtime.scratch import Scratch
 from fixlake.runtime.storage import PARQUET_OPTIONS
+from fixlake.sinks.homes import Definition, Home
 
-MAX_PARTITIONS_PER_WRITE = 1_000_000
+PARTITIONS_PER_WRITE = 10_000
 
 _OPTIONS = PARQUET_OPTIONS | {"partitionOverwriteMode": "dynamic"}
 
-# Each partition goes by the JSON array of its values. An unpartitioned table has one, "[]".
-Partitions = Collection[str]
-
 
 @dataclass(frozen=True)
 class Table:
     """A table by its dotted name, and the columns to partition it by if it has to be created.
 
-    One job at a time may write to a table.
+    It lies in the folder ``<name>.table`` below ``location``, by default that of its schema in the
+    warehouse. A session whose catalog does not list the table finds it there. One job at a time
+    may write to a table, and dropping it from the catalog removes its rows.
     """
 
     spark: SparkSession
     name: str
     partition_columns: tuple[str, ...] = ()
+    location: str | None = None
+
+    def beside(self, suffix: str, *partition_columns: str) -> "Table":
+        """Another table that belongs with this one."""
+        return Table(self.spark, f"{self.name}_{suffix}", partition_columns, self.location)
 
     def exists(self) -> bool:
-        """Whether the catalog knows the table."""
-        return self.spark.catalog.tableExists(self._sql_name)
+        """Whether the table is in the catalog, or in storage, from where it is then entered."""
+        if self.spark.catalog.tableExists(self._sql_name):
+            return True
+        if definition := self._home.definition():
+            self._enter(definition)
+        return definition is not None
 
     def read(self) -> DataFrame:
-        """The table as it is now, including what other sessions have written."""
-        self.spark.catalog.refreshTable(self._sql_name)
+        """The table as it is now."""
+        if self.exists():
+            self.spark.catalog.refreshTable(self._sql_name)
         return self.spark.table(self._sql_name)
 
-    def read_partitions(self, partitions: Partitions) -> DataFrame:
-        """Some partitions of the table; the files of the others are not even listed."""
-        rows = self.read().where(is_in(self._partition, partitions))
-        # Plain conditions on single columns let the catalog do most of the pruning.
-        for column, values in zip(self._partitioned_by, zip(*map(json.loads, partitions))):
-            if None not in values:
-                kind = rows.schema[column].dataType.simpleString()
-                typed = ", ".join(f"CAST({literal(value)} AS {kind})" for value in set(values))
-                rows = rows.where(f"{identifier(column)} IN ({typed})")
-        return rows
-
-    def partitions_of(self, rows: DataFrame) -> Partitions:
-        """The partitions that ``rows`` belong to."""
-        distinct = rows.select(self._partitioned_by).distinct().selectExpr(self._partition)
-        found = collect_at_most(distinct, MAX_PARTITIONS_PER_WRITE, "partitions in one write")
-        return [partition for (partition,) in found]
-
     def prepare(self, schema: StructType) -> None:
         """Create the table and its schema if absent, or add the columns that the table lacks."""
         if not self.exists():
-            self._create(schema)
+            names = {name.lower() for name in schema.names}
+            partitioning = [name for name in self.partition_columns if name.lower() in names]
+            definition = Definition(_column_list(schema), partitioning)
+            self._home.rows(definition).make_folder()
+            self._home.define(definition)
+            self._enter(definition)
             return
-        present = {name.lower() for name in self.read().columns}
+        stored = self.spark.table(self._sql_name).schema
+        present = {name.lower() for name in stored.names}
         if added := [field for field in schema if field.name.lower() not in present]:
+            if definition := self._home.definition():
+                self._home.define(replace(definition, columns=_column_list([*stored, *added])))
             self.spark.sql(f"ALTER TABLE {self._sql_name} ADD COLUMNS ({_column_list(added)})")
 
-    def append(self, rows: DataFrame) -> Partitions:
-        """Add rows, matching columns by name, and return the partitions that they went to.
-
-        New columns widen the table. No file is rewritten.
-        """
+    def append(self, rows: DataFrame) -> None:
+        """Add rows, matching columns by name. New columns widen the table; no file is rewritten."""
         self.prepare(rows.schema)
-        return self._insert(rows, overwrite=False)
+        self._insert(self._aligned(rows), overwrite=False)
 
-    def truncate(self) -> None:
-        """Remove all rows."""
-        self.spark.sql(f"TRUNCATE TABLE {self._sql_name}")
+    @contextmanager
+    def replacing(self, rows: DataFrame) -> Iterator[None]:
+        """Write rows beside the table, to take the place of all its rows after the ``with`` block.
 
-    def rewrite(self, partitions: Partitions, change: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace the rows of some partitions by what ``change`` makes of them.
-
-        The new rows must stay within those partitions, and are swapped in once all tasks have
-        succeeded. Spark lets a write read its own table only in dynamic overwrite mode, so a
+        If the write or the block fails, the table stays as it was.
+        """
+        self.prepare(rows.schema)
+        aligned = self._aligned(rows)
+        definition = Definition(_column_list(aligned.schema), self._partitioned_by)
+        new_folder = self._home.rows(definition)
+        try:
+            writer = aligned.write.options(**PARQUET_OPTIONS).partitionBy(*self._partitioned_by)
+            writer.parquet(str(new_folder))
+            yield
+        except BaseException:
+            new_folder.file_system.delete(new_folder.path, True)
+            raise
+        self._home.define(definition)
+        self.spark.sql(f"DROP TABLE {self._sql_name}")
+        self._enter(definition)
+
+    def overwrite(self, rows: DataFrame) -> None:
+        """Replace all rows, once the new ones are written. They may be read from this table."""
+        with self.replacing(rows):
+            pass
+
+    def rewrite(self, located: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the partitions that ``located`` has rows for by what ``change`` makes of them.
+
+        The partitions are worked through in batches, so ``located`` must not read this table. Of
+        the changed rows a batch takes those in its partitions, and swaps them in once all tasks
+        have succeeded. Spark lets a write read its own table only in dynamic overwrite mode, so a
         partitioned table that was created without that mode is refused rather than emptied.
         """
-        if not partitions:
-            return
-        changed = change(self.read_partitions(partitions))
-        if not self._partitioned_by:
-            # This overwrite deletes before it writes, so a full copy is made first, and stays.
-            self._insert(keep(changed, "table-copy"), overwrite=True)
-        elif emptied := set(partitions) - set(self._insert(changed, overwrite=True)):
-            specs = ", ".join(map(self._partition_spec, emptied))
-            self.spark.sql(f"ALTER TABLE {self._sql_name} DROP IF EXISTS {specs}")
+        for partitions in self._batches(located):
+            changed = self._aligned(change(self._within(self.read(), partitions)))
+            if not self._partitioned_by:
+                self.overwrite(changed)
+                continue
+            written = Observation()
+            filled = f"transform(collect_set({self._partition_values}), each -> to_json(each)) AS it"
+            self._insert(self._within(changed, partitions).observe(written, F.expr(filled)), True)
+            if emptied := set(partitions) - set(written.get["it"]):
+                specs = ", ".join(map(self._partition_spec, emptied))
+                self.spark.sql(f"ALTER TABLE {self._sql_name} DROP IF EXISTS {specs}")
+
+    def rewrite_holding(self, found: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Like :meth:`rewrite`, for the partitions of rows that were ``found`` in this table."""
+        with Scratch(self.spark) as scratch:
+            partitions = found.groupBy(*self._partitioned_by).count().where("count > 0")
+            self.rewrite(scratch.stage(partitions).rows, change)
 
     def delete(self, stale: DataFrame, condition: Column) -> None:
         """Remove the rows, aliased ``stored``, that meet ``condition`` with a row of ``stale``.
@@ -104,55 +133,89 @@ class Table:
         partitions costs a scan of the columns in the condition.
         """
 
-        def join(rows: DataFrame, how: str) -> DataFrame:
+        def join(rows: DataFrame, how: str = "anti") -> DataFrame:
             return rows.alias("stored").join(stale.alias("stale"), condition, how)
 
-        names_partitions = set(self._partitioned_by) <= set(stale.columns)
-        located = stale if names_partitions else join(self.read(), "semi")
-        self.rewrite(self.partitions_of(located), lambda rows: join(rows, "anti"))
+        if set(self._partitioned_by) <= set(stale.columns):
+            self.rewrite(stale, join)
+        else:
+            self.rewrite_holding(join(self.read(), "semi"), join)
 
     def upsert(self, changes: DataFrame, key: Sequence[str], keeping: str = "TRUE") -> None:
         """Insert or replace rows by a key that never moves between partitions.
 
         A change that fails the condition ``keeping`` only removes its key.
         """
+
+        def merged(rows: DataFrame) -> DataFrame:
+            survivors, fresh = rows.join(staged, list(key), "anti"), staged.where(keeping)
+            return self.well_sized(survivors.unionByName(fresh, allowMissingColumns=True))
+
         self.prepare(changes.schema)
         with Scratch(self.spark) as scratch:
             staged = scratch.stage(changes).rows
-            self.replace(self.partitions_of(staged), staged.select(key), staged.where(keeping))
-
-    def replace(self, partitions: Partitions, stale: DataFrame, fresh: DataFrame) -> None:
-        """Within some partitions, exchange the rows that have a key in ``stale`` for ``fresh``."""
+            self.rewrite(staged, merged)
 
-        def exchange(rows: DataFrame) -> DataFrame:
-            survivors = rows.join(stale, stale.columns, "anti")
-            return self.well_sized(survivors.unionByName(fresh, allowMissingColumns=True))
+    def well_sized(self, rows: DataFrame, *order: str) -> DataFrame:
+        """Arrange rows so that each partition gets few files, and a large one many writers.
 
-        self.rewrite(partitions, exchange)
+        With an ``order``, a search for a range of those columns can skip most of each file.
+        """
+        gathered = rows.hint("rebalance", *self._partitioned_by)
+        return gathered.sortWithinPartitions(*self._partitioned_by, *order) if order else gathered
 
-    def well_sized(self, rows: DataFrame) -> DataFrame:
-        """Arrange rows so that each partition gets few files, and a large one many writers."""
-        return rows.hint("rebalance", *self._partitioned_by)
+    @property
+    def _name_parts(self) -> list[str]:
+        return [part.strip("`") for part in self.name.split(".")]
 
     @property
     def _sql_name(self) -> str:
-        return ".".join(identifier(part.strip("`")) for part in self.name.split("."))
+        return ".".join(map(identifier, self._name_parts))
+
+    @cached_property
+    def _home(self) -> Home:
+        *namespace, name = self._name_parts
+        return Home(self.spark, f"{self.location or self._folder_of(namespace)}/{name.lower()}.table")
+
+    def _folder_of(self, namespace: list[str]) -> str:
+        catalog = self.spark.catalog
+        schema = ".".join(map(identifier, namespace or [catalog.currentDatabase()]))
+        if catalog.databaseExists(schema):
+            return catalog.getDatabase(schema).locationUri
+        return f"{self.spark.conf.get('spark.sql.warehouse.dir')}/{namespace[-1].lower()}.db"
 
     @cached_property
     def _partitioned_by(self) -> list[str]:
         """The partition columns that the table really has."""
+        self.exists()
         lines = [row[0] for row in self.spark.sql(f"DESCRIBE TABLE {self._sql_name}").collect()]
         return lines[lines.index("# col_name") + 1 :] if "# col_name" in lines else []
 
-    @property
-    def _partition(self) -> str:
-        return f"to_json({self._partition_values})"
-
     @property
     def _partition_values(self) -> str:
         texts = ", ".join(f"nullif(string({identifier(c)}), '')" for c in self._partitioned_by)
         return f"CAST(array({texts}) AS array<string>)"
 
+    def _batches(self, located: DataFrame) -> Iterator[list[str]]:
+        """Partitions, each as the JSON array of its values. An unpartitioned table has one."""
+        distinct = located.select(self._partitioned_by).distinct()
+        named, last = distinct.selectExpr(f"to_json({self._partition_values}) AS name"), ""
+        while batch := named.where(F.col("name") > last).orderBy("name").take(PARTITIONS_PER_WRITE):
+            yield [name for (name,) in batch]
+            if len(batch) < PARTITIONS_PER_WRITE:
+                return
+            (last,) = batch[-1]
+
+    def _within(self, rows: DataFrame, partitions: list[str]) -> DataFrame:
+        rows = rows.where(is_in(f"to_json({self._partition_values})", partitions))
+        # Plain conditions on single columns let the catalog do most of the pruning.
+        for column, values in zip(self._partitioned_by, zip(*map(json.loads, partitions))):
+            if None not in values:
+                kind = rows.schema[column].dataType.simpleString()
+                typed = ", ".join(f"CAST({literal(value)} AS {kind})" for value in set(values))
+                rows = rows.where(f"{identifier(column)} IN ({typed})")
+        return rows
+
     def _partition_spec(self, partition: str) -> str:
         pairs = (
             f"{identifier(column)} = {'NULL' if value is None else literal(value)}"
@@ -160,31 +223,34 @@ class Table:
         )
         return f"PARTITION ({', '.join(pairs)})"
 
-    def _create(self, schema: StructType) -> None:
+    def _enter(self, definition: Definition) -> None:
+        """List the table as a managed one, whose dropped partitions take their files with them."""
         if namespace := self._sql_name.rpartition(".")[0]:
             self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {namespace}")
-        names = {name.lower() for name in schema.names}
-        columns = ", ".join(identifier(c) for c in self.partition_columns if c.lower() in names)
+        partitioning = ", ".join(map(identifier, definition.partition_columns))
         options = ", ".join(f"{literal(name)} {literal(value)}" for name, value in _OPTIONS.items())
         self.spark.sql(f"""
-            CREATE TABLE IF NOT EXISTS {self._sql_name} ({_column_list(schema)})
-            USING parquet OPTIONS ({options})
-            {f"PARTITIONED BY ({columns})" if columns else ""}""")
-
-    def _insert(self, rows: DataFrame, overwrite: bool) -> Partitions:
+            CREATE TABLE {self._sql_name} ({definition.columns}) USING parquet OPTIONS ({options})
+            {f"PARTITIONED BY ({partitioning})" if partitioning else ""}""")
+        folder = literal(str(self._home.rows(definition)))
+        self.spark.sql(f"ALTER TABLE {self._sql_name} SET LOCATION {folder}")
+        if partitioning:
+            self.spark.sql(f"ALTER TABLE {self._sql_name} RECOVER PARTITIONS")
+
+    def _aligned(self, rows: DataFrame) -> DataFrame:
         given = {name.lower() for name in rows.columns}
-        aligned = rows.selectExpr(
+        return rows.selectExpr(
             *(
                 f"CAST({identifier(field.name) if field.name.lower() in given else 'NULL'}"
                 f" AS {field.dataType.simpleString()}) AS {identifier(field.name)}"
                 for field in self.spark.table(self._sql_name).schema
             )
         )
-        written = Observation()
-        values = f"collect_set({self._partition_values})"
-        partitions = F.expr(f"transform({values}, each -> to_json(each)) AS partitions")
-        aligned.observe(written, partitions).write.insertInto(self._sql_name, overwrite)
-        return written.get["partitions"]
+
+    def _insert(self, aligned: DataFrame, overwrite: bool) -> None:
+        # The batches of a stream have a session of their own, which may remember an older table.
+        aligned.sparkSession.catalog.refreshTable(self._sql_name)
+        aligned.write.insertInto(self._sql_name, overwrite)
 
 
 def _column_list(fields: Sequence[StructField]) -> str:

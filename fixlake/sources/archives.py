@@ -5,35 +5,44 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from fixlake.functions.sql import literal, switch
-from fixlake.functions.text import without_byte_order_mark
+from fixlake.functions.text import file_name, without_byte_order_mark
 from fixlake.operators.decode import with_intact_flag
 from fixlake.sources.configs import ExchangeConfig
 
 
-def archived_lines(blobs: DataFrame, configs: Sequence[ExchangeConfig]) -> DataFrame:
-    """Cut ``file_bytes`` into numbered lines and decode each.
+def archived_records(blobs: DataFrame, configs: Sequence[ExchangeConfig]) -> DataFrame:
+    """Cut ``file_bytes`` into numbered records, each decoded by its exchange's ``encoding``.
 
-    Length and checksum were computed by the sender over the bytes it sent, so ``intact`` is judged
-    before decoding. Latin-1 gives every byte a character of its own, which lets text functions cut
-    the bytes without changing them.
+    A record is ``lossy`` if some of its bytes became U+FFFD, and has them all in ``as_sent``.
+    Archives do not say when they landed. Latin-1 gives every byte a character of its own, which
+    lets text functions cut the bytes without changing them.
     """
     encodings = {config.exchange_name: literal(config.encoding) for config in configs}
     all_lines = r"split(regexp_replace(content, r'(?:\r\n|[\r\n])\z', ''), r'\r\n|[\r\n]')"
-    lines = (
+    return (
         blobs.selectExpr(
+            "exchange_name",
             "file_path",
             f"{switch('exchange_name', encodings, literal('UTF-8'))} AS encoding",
             f"decode({without_byte_order_mark('file_bytes')}, 'ISO-8859-1') AS content",
         )
         .where("content != ''")
-        .selectExpr("file_path", "encoding", f"posexplode({all_lines}) AS (line_index, latin_line)")
-        .selectExpr("*", "CAST(encode(latin_line, 'ISO-8859-1') AS STRING) AS fix_message")
+        .selectExpr("* EXCEPT (content)", f"posexplode({all_lines}) AS (line_index, latin_line)")
+        .selectExpr("*", "CAST(encode(latin_line, 'ISO-8859-1') AS STRING) AS as_sent")
+        .selectExpr(
+            "* EXCEPT (line_index, latin_line)",
+            f"{file_name('file_path')} AS file_name",
+            "CAST(NULL AS TIMESTAMP_NTZ) AS landed_at",
+            "line_index + 1L AS row_num",
+            "IF(encoding = 'UTF-8', make_valid_utf8(as_sent), latin_line) AS fix_message",
+            "encoding = 'UTF-8' AND NOT is_valid_utf8(as_sent) AS lossy",
+        )
     )
-    return with_intact_flag(lines).selectExpr(
-        "file_path",
-        "line_index + 1L AS row_num",
-        "encoding",
-        "IF(encoding = 'UTF-8', make_valid_utf8(fix_message), latin_line) AS fix_message",
-        "encoding = 'UTF-8' AND NOT is_valid_utf8(fix_message) AS lossy",
-        "intact",
+
+
+def archived_lines(blobs: DataFrame, configs: Sequence[ExchangeConfig]) -> DataFrame:
+    """The decoded lines, and whether each is ``intact`` in the bytes that its sender counted."""
+    names = {"fix_message": "text", "as_sent": "fix_message"}
+    return with_intact_flag(archived_records(blobs, configs).withColumnsRenamed(names)).selectExpr(
+        "file_path", "row_num", "encoding", "text AS fix_message", "lossy", "intact"
     )

@@ -9,6 +9,7 @@ from fixlake.functions.sql import literal
 from fixlake.functions.text import trimmed
 from fixlake.operators.columns import compute_once
 from fixlake.runtime.bounds import collect_at_most
+from fixlake.sources.schedules import Schedule
 
 TEXT = "text"
 CSV = "csv"
@@ -22,9 +23,10 @@ CONFIG_SCHEMA = """
     fix_protocol struct<version: string, dictionary_mode: string,
         transport_dictionary_path: string, application_dictionary_path: string>,
     source struct<format: string, path: string, csv_fix_column: string,
-        file_glob_pattern: string, encoding: string>,
+        file_glob_pattern: string, encoding: string, delimiter: string>,
     target struct<catalog: string, schema: string, table: string, quarantine_table: string,
-        write_mode: string, partition_columns: array<string>>"""
+        write_mode: string, partition_columns: array<string>, location: string>,
+    pipeline struct<schedule: struct<cron: string, timezone: string>>"""
 
 _SETTINGS = {
     "config_name": "exchange.name",
@@ -37,20 +39,38 @@ _SETTINGS = {
     "csv_fix_column": "source.csv_fix_column",
     "file_glob_pattern": "source.file_glob_pattern",
     "encoding": "source.encoding",
+    "delimiter": "source.delimiter",
     "catalog_name": "target.catalog",
     "schema_name": "target.schema",
     "parsed_name": "target.table",
     "quarantine_name": "target.quarantine_table",
     "write_mode": "target.write_mode",
+    "table_location": "target.location",
+    "cron": "pipeline.schedule.cron",
+    "time_zone": "pipeline.schedule.timezone",
 }
 
 
+@dataclass(frozen=True)
+class Mirror:
+    """A folder with copies of landed files, at any depth and perhaps under other names.
+
+    ``landed_path`` is the SQL expression that turns a copy's path below the folder, ``{}``, into
+    the path under which the file landed. Only that one is matched and shown in the loaded rows.
+    """
+
+    folder: str
+    landed_path: str = "concat('/', {})"
+
+
 @dataclass(frozen=True)
 class ExchangeConfig:
     """The settings of one exchange with defaults filled in.
 
-    ``source_root`` is a folder that ``source_path`` is looked up below, for landing areas that are
-    mounted somewhere else than the config says. It never shows in the loaded rows.
+    Attributes:
+        delimiter: what stands for SOH in lines that have none.
+        mirror: where the files are read, if not at ``source_path``.
+        table_location: the folder of the tables, if not that of their schema in the warehouse.
     """
 
     exchange_name: str
@@ -60,14 +80,17 @@ class ExchangeConfig:
     dual: bool = False
     source_format: str = TEXT
     source_path: str | None = None
-    source_root: str = ""
+    mirror: Mirror | None = None
     csv_fix_column: str = DEFAULT_CSV_COLUMN
     file_glob_pattern: str | None = None
     encoding: str = UTF8
+    delimiter: str | None = None
     target_table: str | None = None
     quarantine_table: str | None = None
     write_mode: str = "append"
     partition_columns: tuple[str, ...] = ()
+    table_location: str | None = None
+    schedule: Schedule = Schedule()
 
     @property
     def dictionary_paths(self) -> tuple[str | None, ...]:
@@ -129,8 +152,11 @@ def _config(row: Row) -> ExchangeConfig:
         csv_fix_column=row.csv_fix_column or DEFAULT_CSV_COLUMN,
         file_glob_pattern=row.file_glob_pattern,
         encoding=LATIN1 if row.encoding == LATIN1 else UTF8,
+        delimiter=row.delimiter,
         target_table=qualified(row.parsed_name),
         quarantine_table=qualified(row.quarantine_name),
         write_mode="overwrite" if row.write_mode == "overwrite" else "append",
         partition_columns=tuple(filter(None, row.partition_columns or ())),
+        table_location=row.table_location,
+        schedule=Schedule(row.cron or Schedule.cron, row.time_zone or Schedule.time_zone),
     )

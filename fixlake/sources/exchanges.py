@@ -71,7 +71,9 @@ def load_exchanges(
         if config.exchange_name not in refusals
     }
     revised = {name: tuple(map(revision_of, used)) for name, used in current.items()}
-    return Exchanges(configs, refusals, Protocols(stored, current), Protocols(stored, revised))
+    delimiters = {config.exchange_name: config.delimiter for config in configs if config.delimiter}
+    protocols = Protocols(stored, current, delimiters)
+    return Exchanges(configs, refusals, protocols, replace(protocols, files=revised))
 
 
 def dictionary_paths(configs: Sequence[ExchangeConfig]) -> set[str]:

@@ -2,37 +2,73 @@
 
 import re
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from fixlake.functions.sql import literal
-from fixlake.functions.text import csv_column_index, file_name
 from fixlake.functions.times import from_epoch_micros
 from fixlake.operators.columns import union_all
 from fixlake.operators.numbering import with_positions
 from fixlake.runtime.bounds import local_table
 from fixlake.runtime.storage import Location, as_glob, as_literal_glob
-from fixlake.sources.configs import CSV, UTF8, ExchangeConfig
-from fixlake.sources.lines import pattern_status
+from fixlake.sources.configs import CSV, LATIN1, UTF8, ExchangeConfig, Mirror
+from fixlake.sources.lines import csv_records, log_records, pattern_status
 
 _RECORD_SCHEMA = """
-    file_path string, landed_at timestamp_ntz, split_start bigint, fix_message string,
-    file_name string, exchange_name string, encoding string, position bigint"""
+    file_path string, landed_at timestamp_ntz, split_start bigint, exchange_name string,
+    encoding string, file_name string, fix_message string, position bigint"""
 
-# A backslash is special only before a quote. By default Spark would also halve doubled
-# backslashes, which would change the bytes under a message's checksum.
-_CSV_OPTIONS = {"header": "false", "mode": "PERMISSIVE", "charToEscapeQuoteEscaping": "\uffff"}
+# Hadoop's usual local file system looks for a checksum beside each file, and fails to if the name
+# has a colon.
+_LISTING = {
+    "recursiveFileLookup": "true",
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
+# Spark's CSV parser trims and unescapes cells in ways that would change the bytes under a checksum.
+# Given one character per byte, and line ends as its special characters, it leaves each record as it
+# is for the cell rule that tables of lines use too.
+_CSV_OPTIONS = {"header": "false", "sep": "\r", "quote": "\n", "escape": "\n", "comment": "\r"}
+
+
+class HiddenFiles(OSError):
+    """Files were selected that Spark's readers would pass over without a word."""
+
+
+class _Source(NamedTuple):
+    """A glob of ``folders``, and the expression that names the file at a ``path`` in them."""
+
+    folders: str
+    file_path: str
 
 
 def has_landing_folder(spark: SparkSession, config: ExchangeConfig) -> bool:
     """Whether any folder exists that the config's source path points into."""
-    return Location(spark, _folders(config)).matches_anything()
+    return Location(spark, _source(spark, config).folders).matches_anything()
+
+
+def refuse_hidden_files(spark: SparkSession, configs: Sequence[ExchangeConfig]) -> None:
+    """Raise :class:`HiddenFiles` if a config selects a file, not empty, that cannot be read.
+
+    Those are the files whose names start with ``_`` or ``.``, and unfinished copies.
+    """
+    for config in configs:
+        selected = f"{pattern_status(config)} = 'SELECTED'"
+        _refuse_hidden(spark, _source(spark, config), selected, bool(config.mirror))
 
 
 def read_files(spark: SparkSession, configs: Sequence[ExchangeConfig]) -> DataFrame:
-    """The records of the files that the configs select, ready to be numbered by split."""
+    """The records of all files that the configs select, ready to be numbered by split."""
+    refuse_hidden_files(spark, configs)
+    return read_visible_files(spark, configs)
+
+
+def read_visible_files(spark: SparkSession, configs: Sequence[ExchangeConfig]) -> DataFrame:
+    """Like :func:`read_files`, but hidden files are left out rather than refused."""
     present = [config for config in configs if has_landing_folder(spark, config)]
     if not present:
         return local_table(spark, [], _RECORD_SCHEMA)
@@ -43,6 +79,7 @@ def stream_files(
     spark: SparkSession, configs: Sequence[ExchangeConfig], max_bytes_per_batch: int | None = None
 ) -> DataFrame:
     """A stream that delivers each new file whole and once. Only its batches can have positions."""
+    refuse_hidden_files(spark, configs)
     # By default Spark would pass over a file that is dated a week before the newest one.
     options = {"maxFileAge": "36500d"}
     if max_bytes_per_batch:
@@ -51,57 +88,75 @@ def stream_files(
     return union_all(_records(spark, spark.readStream.options(**options), c) for c in in_order)
 
 
-def read_log_tree(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of all text files at any depth below a folder, with paths that start there."""
-    lines = spark.read.text(as_literal_glob(folder), recursiveFileLookup=True)
-    named = _with_lineage(lines, "make_valid_utf8(value)", Location(spark, folder), "/")
-    return with_positions(named)
+def read_log_tree(spark: SparkSession, tree: Mirror) -> DataFrame:
+    """The lines of all text files at any depth below a folder."""
+    source = _mirrored(spark, tree)
+    _refuse_hidden(spark, source, "TRUE", any_depth=True)
+    lines = spark.read.options(**_LISTING).text(source.folders)
+    return with_positions(log_records(_with_lineage(lines, "make_valid_utf8(value)", source)))
 
 
 def _records(
     spark: SparkSession, reader: DataFrameReader | DataStreamReader, config: ExchangeConfig
 ) -> DataFrame:
-    reader = reader.option("recursiveFileLookup", "true")
+    reader, source = reader.options(**_LISTING), _source(spark, config)
     if config.source_format == CSV:
-        index = csv_column_index(config.csv_fix_column)
-        schema = ", ".join(f"_c{n} string" for n in range((index or 0) + 1))
-        rows = reader.csv(_folders(config), schema, encoding=config.encoding, **_CSV_OPTIONS)
-        # Spark keeps an opening quote that ends its line, although that cell is empty.
-        message = "string(NULL)" if index is None else f"""nullif(_c{index}, '"')"""
+        rows = reader.csv(source.folders, "value string", encoding=LATIN1, **_CSV_OPTIONS)
+        content = f"encode(value, '{LATIN1}')"
     else:
-        rows = reader.text(_folders(config))
-        decoded = f"decode(binary(value), {literal(config.encoding)})"
-        message = "make_valid_utf8(value)" if config.encoding == UTF8 else decoded
-    fixed_part = re.match(r"([^*?]*/)?", config.source_path)[0]
+        rows, content = reader.text(source.folders), "binary(value)"
+    line = f"make_valid_utf8(string({content}))"
+    if config.encoding != UTF8:
+        line = f"decode({content}, {literal(config.encoding)})"
     # The patterns test file metadata only, so Spark applies them to the listing and opens no
     # file that they rule out.
-    return (
-        _with_lineage(rows, message, Location(spark, _below_root(config, fixed_part)), fixed_part)
+    lines = (
+        _with_lineage(rows, line, source)
         .where(f"{pattern_status(config)} = 'SELECTED'")
         .withColumn("exchange_name", F.lit(config.exchange_name))
         .withColumn("encoding", F.lit(config.encoding))
     )
+    return csv_records(lines, [config]) if config.source_format == CSV else log_records(lines)
 
 
-def _with_lineage(rows: DataFrame, message: str, folder: Location, shown_as: str) -> DataFrame:
-    """Name each row's file. Spark gives a percent-encoded URI; its ``folder`` is ``shown_as``."""
-    encoded = "regexp_replace(_metadata.file_path, '^[^/]*(//[^/]*)?', '')"
-    decoded = f"url_decode(replace({encoded}, '+', '%2B'))"
-    below = f"substr({decoded}, {len(folder.without_scheme().rstrip('/')) + 2})"
+def _with_lineage(rows: DataFrame, line: str, source: _Source) -> DataFrame:
+    """Name each row's file, for which Spark gives a percent-encoded URI."""
     return rows.selectExpr(
-        f"concat({literal(shown_as)}, {below}) AS file_path",
+        "url_decode(replace(_metadata.file_path, '+', '%2B')) AS path",
         f"{from_epoch_micros('unix_micros(_metadata.file_modification_time)')} AS landed_at",
         "_metadata.file_block_start AS split_start",
-        f"{message} AS fix_message",
-    ).selectExpr("*", f"{file_name('file_path')} AS file_name")
+        f"{line} AS line_text",
+    ).selectExpr(f"{source.file_path} AS file_path", "* EXCEPT (path)")
+
 
+def _refuse_hidden(spark: SparkSession, source: _Source, selected: str, any_depth: bool) -> None:
+    if hidden := Location(spark, source.folders).hidden_content(any_depth):
+        paths = local_table(spark, [(path,) for path in hidden], "path string")
+        named = paths.selectExpr("path", f"{source.file_path} AS file_path")
+        if refused := [row.path for row in named.where(selected).collect()]:
+            raise HiddenFiles(f"Spark cannot read these names; rename them: {', '.join(refused)}")
 
-def _folders(config: ExchangeConfig) -> str:
+
+def _source(spark: SparkSession, config: ExchangeConfig) -> _Source:
     """The folder part of the source path. Listing folders is far cheaper than naming each file."""
-    folders = config.source_path[: config.source_path.rfind("/") + 1]
-    # The empty choice makes it a glob, for which a stream waits if the folder does not exist yet.
-    return as_glob(_below_root(config, folders).rstrip("/")) + "{}/"
+    if config.mirror:
+        return _mirrored(spark, config.mirror)
+    folders = config.source_path[: config.source_path.rfind("/") + 1] or "."
+    fixed_part = re.match(r"([^*?]*/)?", config.source_path)[0]
+    below = _path_below(Location(spark, fixed_part or "."))
+    return _Source(_awaited(as_glob(folders)), f"concat({literal(fixed_part)}, {below})")
+
+
+def _mirrored(spark: SparkSession, mirror: Mirror) -> _Source:
+    below = _path_below(Location(spark, mirror.folder))
+    return _Source(_awaited(as_literal_glob(mirror.folder)), mirror.landed_path.format(below))
+
+
+def _path_below(folder: Location) -> str:
+    without_scheme = "regexp_replace(path, '^[^/]*(//[^/]*)?', '')"
+    return f"substr({without_scheme}, {len(folder.without_scheme().rstrip('/')) + 2})"
 
 
-def _below_root(config: ExchangeConfig, path: str) -> str:
-    return f"{config.source_root}/{path}" if config.source_root else path or "."
+def _awaited(folders: str) -> str:
+    """The empty choice makes it a glob, for which a stream waits if it matches nothing yet."""
+    return folders.rstrip("/") + "{}/"

@@ -36,11 +36,17 @@ SCHEMAS = {
 
 
 class Lake:
-    """The tables under one folder, each at ``<name>.parquet``. Timestamps are zone-less UTC."""
+    """The tables under one folder, each at ``<name>.parquet``. Timestamps are zone-less UTC.
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    ``configs`` take the place of the lake's own, if they are given.
+    """
+
+    def __init__(
+        self, spark: SparkSession, data_dir: str, configs: tuple[ExchangeConfig, ...] | None = None
+    ):
         self.spark = spark
         self._data_dir = data_dir
+        self._given_configs = configs
 
     def path(self, name: str) -> str:
         """Where a table lies."""
@@ -62,6 +68,8 @@ class Lake:
     @cached_property
     def configs(self) -> list[ExchangeConfig]:
         """The configs of all exchanges, usable or not."""
+        if self._given_configs is not None:
+            return list(self._given_configs)
         return collect_configs(self.table("exchange_configs"))
 
     @cached_property
@@ -94,11 +102,13 @@ class Lake:
         """The records of live exchanges, whether or not their files are selected."""
         return self.records(*formats).where(self.protocols.covers())
 
+    def selected_lines(self, source_format: str) -> DataFrame:
+        """All lines, blank ones included, of the files that the configs select."""
+        return lines.selected(self._lines(source_format), self.exchanges, source_format)
+
     def selected_records(self, *formats: str) -> DataFrame:
         """The records of the files that the configs select, without row numbers."""
-        return self._records(
-            formats, lambda kind: lines.selected(self._lines(kind), self.exchanges, kind)
-        )
+        return self._records(formats, self.selected_lines)
 
     def records_to_load(self, *formats: str) -> DataFrame:
         """The records of the selected files with their row numbers."""

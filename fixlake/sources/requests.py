@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, Row, SparkSession
 
 from fixlake.functions.text import trimmed
 from fixlake.runtime.bounds import local_table
-from fixlake.sources.configs import DEFAULT_CSV_COLUMN
+from fixlake.sources.configs import DEFAULT_CSV_COLUMN, UTF8
+from fixlake.sources.schedules import Schedule
 
 _RULES = {
     "NO_EXCHANGE": "exchange_name IS NULL",
@@ -25,6 +26,12 @@ _RULES = {
 # These two concern only the stated version. Parsing goes by the version of the dictionary.
 VERSION_LABEL_ERRORS = frozenset({"BAD_VERSION", "MODE_MISMATCH"})
 
+# Whether both tables of a request are named as catalog.schema.table, and differ only in the last.
+IN_ONE_SCHEMA = r"""(
+    target_table RLIKE r'^[^.]+\.[^.]+\.[^.]+\z'
+    AND quarantine_table RLIKE r'^[^.]+\.[^.]+\.[^.]+\z'
+    AND substring_index(target_table, '.', 2) = substring_index(quarantine_table, '.', 2))"""
+
 
 @dataclass(frozen=True)
 class RunRequest:
@@ -76,8 +83,7 @@ def as_configs(requests: DataFrame) -> DataFrame:
     A config has one catalog and schema for both tables. Tables that do not share them keep their
     whole names.
     """
-    shared = """size(parsed) = 3 AND size(quarantine) = 3
-        AND slice(parsed, 1, 2) = slice(quarantine, 1, 2)"""
+    shared = IN_ONE_SCHEMA
     config = f"""to_json(named_struct(
         'exchange', struct(exchange_name AS name, lower(exchange_name) AS name_lower),
         'fix_protocol', struct(
@@ -89,13 +95,18 @@ def as_configs(requests: DataFrame) -> DataFrame:
         'source', struct(
             source_format AS format,
             source_path AS path,
-            IF(source_format = 'csv', csv_fix_column, NULL) AS csv_fix_column),
+            IF(source_format = 'csv', csv_fix_column, NULL) AS csv_fix_column,
+            IF(source_format = 'text', '*.log', NULL) AS file_glob_pattern,
+            '{UTF8}' AS encoding),
         'target', named_struct(
             'catalog', IF({shared}, parsed[0], NULL),
             'schema', IF({shared}, parsed[1], NULL),
             'table', IF({shared}, parsed[2], target_table),
             'quarantine_table', IF({shared}, quarantine[2], quarantine_table),
-            'write_mode', 'append')))"""
+            'write_mode', 'append',
+            'partition_columns', array('fileName')),
+        'pipeline', named_struct(
+            'schedule', struct('{Schedule.cron}' AS cron, '{Schedule.time_zone}' AS timezone))))"""
     return requests.selectExpr(
         "*", "split(target_table, '[.]') AS parsed", "split(quarantine_table, '[.]') AS quarantine"
     ).selectExpr(*requests.columns, f"{config} AS config_json")

@@ -54,7 +54,7 @@ def start_session_bursts(
 
         with Scratch(batch.sparkSession) as scratch:
             slots = scratch.stage(_slots(batch)).rows
-            table.rewrite(table.partitions_of(slots), extended)
+            table.rewrite(slots, extended)
 
     table.prepare(StructType.fromDDL(_DAILY_BURSTS))
     return start_batches(messages, extend_bursts, options)

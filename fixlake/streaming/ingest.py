@@ -14,7 +14,7 @@ from fixlake.runtime.scratch import Scratch
 from fixlake.runtime.storage import Location
 from fixlake.sinks.outcomes import RECORD, OutcomeTables
 from fixlake.sources.configs import ExchangeConfig
-from fixlake.sources.files import stream_files
+from fixlake.sources.files import refuse_hidden_files, stream_files
 from fixlake.streaming.runner import StreamOptions, start_batches
 
 
@@ -41,8 +41,11 @@ def start_ingest(
 
     def write_batch(records: DataFrame, batch_id: int) -> None:
         run_id = f"stream-{stream_id}-{batch_id}"
+        if options.interval:
+            refuse_hidden_files(spark, configs)
         with Scratch(spark) as scratch:
-            decoded = number_by_split(decode_to_json(with_positions(records), protocols), scratch)
+            unnumbered = decode_to_json(with_positions(records), protocols)
+            decoded = number_by_split(unnumbered, scratch).rows
             if begun.is_file() and begun.read_text() == run_id:
                 written = tables.read().where(F.col("run_id") == run_id).select(RECORD)
                 decoded = decoded.join(scratch.stage(written).rows, RECORD, "anti")

@@ -1,16 +1,21 @@
 """Monitors of orders. Each takes a stream of log lines and keeps one table current."""
 
-from pyspark.sql import DataFrame
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from fixlake.functions import times
 from fixlake.functions.sql import is_in
-from fixlake.functions.times import MICROS_PER_SECOND, epoch_micros, from_epoch_micros
 from fixlake.functions.values import DECIMAL, INTEGER, TIMESTAMP
 from fixlake.operators.asof import latest_within
 from fixlake.operators.columns import read_tags
 from fixlake.operators.decode import intact_of_type
 from fixlake.operators.latest import greatest_per_key
+from fixlake.operators.spans import Spans
+from fixlake.runtime.scratch import Scratch
+from fixlake.sinks.changes import ChangeLog
 from fixlake.sinks.tables import Table
 from fixlake.sources.lines import log_records
 from fixlake.streaming.runner import StreamOptions, start_batches
@@ -21,17 +26,20 @@ ANSWER_TIMEOUT_SECONDS = 60
 # The OrdStatus codes of an order that can still trade: new, partially filled and replaced.
 WORKING_STATUSES = ("0", "1", "5")
 
+_REACH_SECONDS = CLOCK_DRIFT_SECONDS + ANSWER_TIMEOUT_SECONDS
+_WORKING = is_in("ord_status", WORKING_STATUSES)
+_ORDER = ["exchange_name", "order_id"]
 _CLIENT_ORDER = ["exchange_name", "sender", "cl_ord_id", "day"]
 
 
 def start_open_orders(lines: DataFrame, table_name: str, options: StreamOptions) -> StreamingQuery:
     """Keep the working orders, each as its latest execution report describes it.
 
-    The state remembers closed orders too, so that a late or resent report cannot reopen one. The
-    table holds only the working ones.
+    Of a closed order the state remembers only what keeps a late or resent report from reopening
+    it. A batch appends its changes; :func:`read_open_orders` nets them out, and compaction removes
+    the closed orders from the table.
     """
-    order = ["exchange_name", "order_id"]
-    state = ["event_time", "ord_status", "symbol", "order_qty", "cum_qty"]
+    details = ["symbol", "order_qty", "cum_qty"]
     reports = (
         read_tags(
             intact_of_type(log_records(lines), "8"),
@@ -46,17 +54,19 @@ def start_open_orders(lines: DataFrame, table_name: str, options: StreamOptions)
         )
         .withColumn("event_time", F.coalesce("originally_sent", "sent"))
         .dropna(subset=["order_id", "ord_status", "event_time"])
-        .select(*order, *state, "seq_num", "line_id")
+        .withColumns({name: F.when(F.expr(_WORKING), F.col(name)) for name in details})
+        .select(*_ORDER, "event_time", "ord_status", *details, "seq_num", "line_id")
     )
-    latest = greatest_per_key(reports, order, ["event_time", "seq_num", "line_id"])
-    changes = latest.select(*order, *state)
-    table = Table(lines.sparkSession, table_name, ("exchange_name",))
+    latest = greatest_per_key(reports, _ORDER, ["event_time", "seq_num", "line_id"])
+    changes = latest.drop("seq_num", "line_id")
+    log = _open_orders(lines.sparkSession, table_name)
+    log.prepare(changes.schema)
+    return start_batches(changes, partial(log.apply, compact_every=options.compact_every), options)
 
-    def apply_changes(batch: DataFrame, _: int) -> None:
-        table.upsert(batch, order, keeping=is_in("ord_status", WORKING_STATUSES))
 
-    table.prepare(changes.schema)
-    return start_batches(changes, apply_changes, options)
+def read_open_orders(spark: SparkSession, table_name: str) -> DataFrame:
+    """One row per working order."""
+    return _open_orders(spark, table_name).read()
 
 
 def start_ack_latencies(
@@ -65,26 +75,43 @@ def start_ack_latencies(
     """Keep each new order with the latency and status of its first answer, if it has one.
 
     Either may arrive days before the other, so both are kept in ``<table_name>_events`` under the
-    day of the order. A batch matches again only the client order ids that it mentions. Events that
-    a replayed batch stores twice change no result.
+    day of the order. A batch reads the events within two minutes of its own, matches again only
+    the client order ids that it mentions, and appends the results for :func:`read_ack_latencies`.
+    Events that a replayed batch stores twice change no result.
     """
-    spark = lines.sparkSession
-    latencies = Table(spark, table_name, ("day",))
-    history = Table(spark, f"{table_name}_events", ("day",))
+    log = _ack_latencies(lines.sparkSession, table_name)
+    history = log.table.beside("events", "day")
     events = _orders_and_answers(lines)
 
     def match_again(batch: DataFrame, batch_id: int) -> None:
-        days = history.append(history.well_sized(batch.withColumn("batch_id", F.lit(batch_id))))
-        of_days = history.read_partitions(days)
-        mentioned = of_days.where(F.col("batch_id") == batch_id).select(_CLIENT_ORDER).distinct()
-        related = of_days.join(mentioned, _CLIENT_ORDER, "semi")
-        latencies.replace(days, mentioned, _latencies(related))
-
-    history.prepare(events.selectExpr("*", "0L AS batch_id").schema)
-    latencies.prepare(_latencies(history.read()).schema)
+        with Scratch(batch.sparkSession) as scratch:
+            arriving = scratch.stage(batch).rows
+            history.append(history.well_sized(arriving, "exchange_name", "second"))
+            spans = Spans.covering(arriving, "second", times.SECONDS_PER_HOUR)
+            around = history.read().where(spans.seconds_within(2 * _REACH_SECONDS))
+            # Only for the orders nearer by is every possible answer among the events around.
+            complete = around.where(f"NOT is_order OR {spans.seconds_within(_REACH_SECONDS)}")
+            related = complete.join(arriving.select(_CLIENT_ORDER).distinct(), _CLIENT_ORDER, "semi")
+            log.apply(_latencies(related), batch_id, options.compact_every)
+
+    history.prepare(events.schema)
+    log.prepare(_latencies(history.read()).schema)
     return start_batches(events, match_again, options)
 
 
+def read_ack_latencies(spark: SparkSession, table_name: str) -> DataFrame:
+    """One row per order, with its answer if it has one so far."""
+    return _ack_latencies(spark, table_name).read()
+
+
+def _open_orders(spark: SparkSession, table_name: str) -> ChangeLog:
+    return ChangeLog(Table(spark, table_name, ("exchange_name",)), _ORDER, _WORKING)
+
+
+def _ack_latencies(spark: SparkSession, table_name: str) -> ChangeLog:
+    return ChangeLog(Table(spark, table_name, ("day",)), [*_CLIENT_ORDER, "order_time"])
+
+
 def _orders_and_answers(lines: DataFrame) -> DataFrame:
     """An answer near midnight may belong to an order of either day, and is listed under both."""
     messages = read_tags(
@@ -104,6 +131,7 @@ def _orders_and_answers(lines: DataFrame) -> DataFrame:
         "cl_ord_id",
         "msg_type = 'D' AS is_order",
         "sent",
+        f"{times.epoch_seconds('sent')} AS second",
         "line_id",
         "ord_status",
         f"explode({order_days}) AS day",
@@ -112,17 +140,17 @@ def _orders_and_answers(lines: DataFrame) -> DataFrame:
 
 def _latencies(events: DataFrame) -> DataFrame:
     """Times and line ids are reversed, which makes the as-of join find the earliest and least."""
-    micros, drift = epoch_micros("sent"), CLOCK_DRIFT_SECONDS * MICROS_PER_SECOND
+    micros, drift = times.epoch_micros("sent"), CLOCK_DRIFT_SECONDS * times.MICROS_PER_SECOND
     answer = f"struct(~line_id AS precedence, {micros} AS micros, ord_status)"
     moments = events.selectExpr(
         *_CLIENT_ORDER,
         f"IF(is_order, {drift}, 0) - {micros} AS at",
         f"IF(is_order, NULL, {answer}) AS match",
     )
-    reach = drift + ANSWER_TIMEOUT_SECONDS * MICROS_PER_SECOND
+    reach = _REACH_SECONDS * times.MICROS_PER_SECOND
     return latest_within(moments, _CLIENT_ORDER, reach).selectExpr(
         *_CLIENT_ORDER,
-        f"{from_epoch_micros(f'{drift} - at')} AS order_time",
+        f"{times.from_epoch_micros(f'{drift} - at')} AS order_time",
         f"match.micros - ({drift} - at) AS latency_us",
         "match.ord_status",
     )

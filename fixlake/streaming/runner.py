@@ -23,12 +23,14 @@ class StreamOptions:
 
     Without an ``interval`` it takes what has arrived and then stops, which suits scheduled runs.
     ``state_partitions`` is fixed by a checkpoint's first start; it defaults to the session's number
-    of shuffle partitions.
+    of shuffle partitions. A monitor that appends its changes compacts them once in
+    ``compact_every`` batches.
     """
 
     checkpoint: str
     interval: str | None = None
     state_partitions: int | None = None
+    compact_every: int = 100
 
 
 def start_batches(

@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from fixlake.functions.times import SECONDS_PER_HOUR, epoch_seconds
 from fixlake.functions.values import INTEGER, TIMESTAMP
 from fixlake.operators.columns import read_tags
 from fixlake.operators.decode import FAULTS, decode, intact
 from fixlake.operators.latest import least_per_key
+from fixlake.operators.spans import Spans
 from fixlake.runtime.scratch import Scratch
 from fixlake.sinks.tables import Table
 from fixlake.sources.configs import TEXT
@@ -63,7 +65,8 @@ def start_resend_dedup(lines: DataFrame, table_name: str, options: StreamOptions
     """Append each message once, however often resends and redeliveries bring it.
 
     The table itself is the memory of what was seen, so no state store grows with every message.
-    All copies share the day they were first sent, and a batch looks only at those days.
+    All copies share the time they were first sent, and files are sorted by it, so a batch reads
+    only the stretches of time that it brings itself.
     """
     identity = [*CONNECTION, "seq_num", "msg_type", "first_sent"]
     table = Table(lines.sparkSession, table_name, ("day",))
@@ -79,13 +82,15 @@ def start_resend_dedup(lines: DataFrame, table_name: str, options: StreamOptions
         .withColumn("first_sent", F.coalesce("originally_sent", "sent"))
         .dropna(subset=identity)
         .selectExpr(*identity, "line_id", "fix_message", "date(first_sent) AS day")
+        .withColumn("second", F.expr(epoch_seconds("first_sent")))
     )
 
     def append_unseen(batch: DataFrame, _: int) -> None:
         with Scratch(batch.sparkSession) as scratch:
             firsts = scratch.stage(least_per_key(batch, identity, ["line_id"])).rows
-            seen = table.read_partitions(table.partitions_of(firsts))
-            table.append(table.well_sized(firsts.join(seen, identity, "anti")))
+            spans = Spans.covering(firsts, "second", SECONDS_PER_HOUR)
+            unseen = firsts.join(table.read().where(spans.seconds_within(0)), identity, "anti")
+            table.append(table.well_sized(unseen, "exchange_name", "second"))
 
     table.prepare(messages.schema)
     return start_batches(messages, append_unseen, options)
