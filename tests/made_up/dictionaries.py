@@ -67,7 +67,7 @@ def dictionary_files():
         "FIX.4.4",
         {"0": "Text! Novelty", "D": _BUSINESS["D"] + " Novelty", "8": _BUSINESS["8"], "Z": "Text"},
         fields=_FIELDS.replace("AvgPx:PRICE", "AvgPx:STRING") + " 7001:Novelty:STRING",
-    )
+    ).replace('name="Account"', 'name="Client"')
     renamed = _FIELDS.replace("SenderSubID:STRING", "Trader:INT")
     application = dictionary_xml("FIX.5.0", _BUSINESS | {"0": "Trader! Edge"}, "", renamed)
     deep = {f"Level{n}": f"@Level{n + 1}!" for n in range(40)} | {"Level40": "Text!"}

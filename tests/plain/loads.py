@@ -4,7 +4,8 @@ from datetime import UTC, datetime, time, timedelta
 from zoneinfo import ZoneInfo
 
 from tests.plain import wire
-from tests.plain.lake import grouped
+from tests.plain.lake import document, grouped
+from tests.plain.protocol import Protocol
 
 
 def ingest_shared_tables(lake):
@@ -82,6 +83,81 @@ def quarantine_replay(lake):
             yield *key, message, "KEPT" if fault else "RECOVERED", fault
 
 
+def ingest_delimited_logs(lake):
+    delimiters = {"VELDRA": "|", "OSTREL": "|", "KIRMEX": "|", "TUNDEL": "\\x01"}
+    for r in selected_logs(lake):
+        delimiter = wire.SOH if wire.SOH in r.message else delimiters.get(r.exchange_name, wire.SOH)
+        fault, parsed = r.protocol.parse(r.message.replace(delimiter, wire.SOH))
+        verdict = _outcome(fault), fault, *_type_and_text(parsed)
+        yield r.file_path, r.row_num, r.exchange_name, r.message, *verdict
+
+
+def ingest_into_existing_tables(lake):
+    def msg_type(parsed):
+        found = parsed.get("MsgType") if isinstance(parsed, dict) else None
+        return found if isinstance(found, str) else None
+
+    rows = [(r, "parsed", 1, document(r.json_data)) for r in lake.rows("stored_messages")]
+    rows += [(r, "quarantined", 1, None) for r in lake.rows("stored_quarantine")]
+    rows += [(r, r.outcome, 0, r.document) for r in lake.selected]
+    for key, own in grouped(rows, lambda row: (*record_key(row[0])[:2], row[1])):
+        records, _, old, documents = zip(*own)
+        types = set(map(msg_type, documents)) - {None}
+        yield *key, sum(old), len(old) - sum(old), max(r.row_num for r in records), len(types)
+
+
+def onboard_from_requests(lake):
+    modes, chosen = {"4.0": "single", "4.2": "single", "4.4": "single", "5.0SP2": "dual"}, {}
+    for r in sorted(lake.rows("run_requests"), key=lambda r: (r.requested_at, r.request_id)):
+        typed = zip((r.fix_version, r.dictionary_mode, r.source_format), ("4.4", "single", "text"))
+        version, mode, kind = (default if value is None else value for value, default in typed)
+        paths = [r.transport_dict_path, r.application_dict_path][: 1 + (mode == "dual")]
+        name, pattern, *paths = map(wire.trimmed, [r.exchange_name, r.source_path, *paths])
+        one, other = ((wire.trimmed(t) or "").split(".") for t in (r.target_table, r.quarantine_table))
+        named = len(one) == len(other) == 3 and one[:2] == other[:2] and all(one + other)
+        if named and modes.get(version) == mode and kind in ("text", "csv"):
+            if all([name, pattern, *paths]):
+                chosen[name.upper()] = r.request_id, kind, pattern, paths
+    for name, (request_id, kind, pattern, paths) in chosen.items():
+        status, faults = "BAD_DICTIONARY", []
+        if all(path in lake.dictionaries for path in paths):
+            protocol = Protocol(paths, [lake.dictionaries[path] for path in paths])
+            faults = [
+                bool(protocol.parse(r.message).fault)
+                for r in lake.records
+                if (r.exchange_name, r.format) == (name, kind) and wire.matches(pattern, r.file_path)
+                if kind == "csv" or r.file_name.endswith(".log")
+            ]
+            status = "LOADED" if faults else "NO_FILES"
+        file = f"configs/{name.lower()}-config.json"
+        yield name, request_id, file, status, faults.count(False), faults.count(True)
+
+
+def archive_backfill(lake):
+    for blob in lake.rows("log_blobs"):
+        protocol = lake.protocols.get(blob.exchange_name)
+        latin = lake.config(blob.exchange_name).get("source", "encoding") == "ISO-8859-1"
+        encoding = "latin-1" if latin else "utf-8"
+        lines = blob.file_bytes.removeprefix(b"\xef\xbb\xbf").splitlines() if protocol else []
+        for number, line in enumerate(lines, start=1):
+            text = line.decode(encoding, "replace")
+            lossy = text.encode(encoding) != line
+            fault, parsed = ("UNDECODABLE", None) if lossy else protocol.parse(text, encoding)
+            verdict = fault, _outcome(fault), *_type_and_text(parsed)
+            yield blob.file_path, number, blob.exchange_name, text, *verdict
+
+
+def dictionary_rollout(lake):
+    for r in selected_logs(lake):
+        fault, parsed = lake.revised[r.exchange_name].parse(r.message)
+        if bool(fault) == bool(r.fault):
+            change = "UNCHANGED" if parsed == r.document else "REWRITTEN"
+        else:
+            change = "REJECTED" if fault else "RECOVERED"
+        names = parsed and sorted(parsed)
+        yield r.file_path, r.row_num, r.exchange_name, _outcome(fault), parsed, names, change
+
+
 def record_key(row):
     return row.exchange_name, row.file_name, row.row_num
 
@@ -97,3 +173,11 @@ def outcome_counts(records):
 
 def _delivery(record):
     return record.landed_at, record.file_path
+
+
+def _outcome(fault):
+    return "quarantined" if fault else "parsed"
+
+
+def _type_and_text(parsed):
+    return map((parsed or {}).get, ("MsgType", "Text"))

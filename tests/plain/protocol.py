@@ -90,8 +90,8 @@ class Protocol:
     def required(self, msg_type):
         return {member.field.tag for member in self.members[msg_type] if member.required}
 
-    def parse(self, text):
-        if fault := wire.frame_fault(text, self.version):
+    def parse(self, text, encoding="utf-8"):
+        if fault := wire.frame_fault(text, self.version, encoding):
             return Parsed(fault)
         msg_type, pairs = wire.tag(text, 35), wire.fields(text)
         if msg_type not in self.types:

@@ -1,11 +1,17 @@
 """The command line, from real files to catalog tables."""
 
+import subprocess
+import sys
+from datetime import datetime
+
 import pytest
 
 from fixlake.cli import main
 from fixlake.plans.audits import load_reconciliation
+from fixlake.sinks.outcomes import OutcomeTables
 from tests.comparing import assert_same_rows
 from tests.made_up.files import Site, heartbeat
+from tests.made_up.lake import write_lake
 from tests.plain.wire import SOH
 
 LINES = [heartbeat("één"), "", heartbeat("two").replace(SOH, "|")]
@@ -104,6 +110,79 @@ def test_the_commands_work_on_each_others_tables(spark, site):
         assert spark.table(f"{site.schema}.of_{rows}").count() == rows
 
 
+def test_a_new_process_carries_on_where_the_last_one_ended(spark, site, pytestconfig):
+    site.configure("A", {"schema": "lasting", "partition_columns": ["landedDate"]})
+    settings = {
+        "spark.sql.warehouse.dir": site.folder / "warehouse",
+        "spark.checkpoint.dir": site.folder / "shared",
+        "spark.sql.shuffle.partitions": 2,
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m",
+    }
+    session = ["--master=local[2]", *(f"--conf={name}={value}" for name, value in settings.items())]
+    commands = [
+        ["stream", site.configs, f"--checkpoint={site.folder}/progress"],
+        ["update", site.configs, "--how=merge"],
+        ["daily", site.configs, "--until=2999-01-01"],
+    ]
+    for day in "12":
+        site.land(f"A/{day}.log", LINES)
+        site.land(f"{day}/by_hand_{day}.log", LINES)
+        by_hand = ["load", "--exchange-name=A", f"--transport-dict-path={site.dictionary}"]
+        by_hand += [f"--source-path={site.folder}/{day}", "--target-table=lasting.a_messages"]
+        by_hand += ["--quarantine-table=lasting.a_quarantine"]
+        calls = [session + command for command in [by_hand, *commands]]
+        script = f"import sys; from fixlake.cli import main; sys.exit(max(map(main, {calls})))"
+        subprocess.run([sys.executable, "-c", script], cwd=pytestconfig.rootpath, check=True)
+    names = f"{site.schema}.a_messages", f"{site.schema}.a_quarantine"
+    tables = OutcomeTables.named(spark, *names, location=f"{site.folder}/warehouse/lasting.db")
+    files = ["1.log", "2.log", "by_hand_1.log", "by_hand_2.log"]
+    assert_same_rows(tables.read().groupBy("file_name").count(), [(name, 3) for name in files])
+    assert tables.parsed.beside("runs").read().count() == 2
+
+
+def test_a_load_with_a_delimiter_parses_pipes_and_reports_every_file(spark, site, capsys):
+    for number in range(30):
+        site.land(f"in/{number}.log", LINES)
+    assert load(site, "--delimiter", "|") == 0
+    assert capsys.readouterr().out.count(".log', 3)\n") == 30
+    parsed = spark.table(f"{site.schema}_new.messages").where("fileName = '0.log'")
+    texts = parsed.selectExpr("fixMessage", "fixVariant:Text::string")
+    assert_same_rows(texts, [(LINES[0], "één"), (LINES[2], "two")])
+
+
+def test_replay_remembers_the_encoding_of_the_file(spark, site):
+    site.configure("LATIN", encoding="ISO-8859-1")
+    site.land("LATIN/a.log", [heartbeat("déjà", encoding="latin-1").replace(SOH, "|")], "latin-1")
+    assert main(["load-all", site.configs]) == main(["replay", site.configs]) == 0
+    texts = spark.table(f"{site.schema}.latin_messages").selectExpr("fixVariant:Text::string")
+    assert_same_rows(texts, [("déjà",)])
+
+
+def test_saved_configs_drive_a_load_and_are_not_overwritten(spark, site, capsys):
+    site.land("in/a.log", LINES)
+    tables = [f"spark_catalog.{site.schema}.{name}" for name in ("messages", "quarantine")]
+    typed = "_a/b", None, None, str(site.dictionary), None, None, f"{site.folder}/in/*", None
+    lake = write_lake(site.folder, run_requests=[(1, datetime(2025, 3, 1), *typed, *tables)])
+    for _ in range(2):
+        assert main(["configure", lake, str(site.folder)]) == 0
+    assert capsys.readouterr().out.count("%5Fa%2Fb-config.json") == 1
+    assert main(["load-all", site.configs]) == main(["roll-out", site.configs]) == 0
+    assert_same_rows(spark.table(tables[0]).select("exchange", "fileName"), [("_A/B", "a.log")])
+
+
+def test_backfill_appends_archives_to_the_configured_tables(spark, site):
+    site.configure("A")
+    lake = write_lake(
+        site.folder,
+        exchange_configs=[("A", (site.folder / "A.json").read_text())],
+        dictionary_files=[(str(site.dictionary), site.dictionary.read_bytes())],
+        log_blobs=[("/old.log", "A", LINES[0].encode() + b"\r\xff")],
+    )
+    assert main(["backfill", lake]) == 0
+    quarantined = spark.table(f"{site.schema}.a_quarantine").select("rowNumber", "fault")
+    assert_same_rows(quarantined, [(2, "UNDECODABLE")])
+
+
 def test_check_dictionaries(spark, site, capsys):
     assert main(["check-dictionaries", str(site.dictionary)]) == 0
     assert main(["check-dictionaries", str(site.dictionary), __file__, "/made/up.xml"]) == 1

@@ -1,5 +1,6 @@
 """The writing jobs: repeated, reordered and interrupted."""
 
+import json
 from datetime import date
 
 import pytest
@@ -7,13 +8,20 @@ import pytest
 from fixlake.jobs.compaction import compact_messages
 from fixlake.jobs.daily import catch_up, run_history
 from fixlake.jobs.exports import import_exports
+from fixlake.jobs.load import load_shared
+from fixlake.jobs.order_state import merge_reports
 from fixlake.jobs.redelivery import merge_records, reload_files
 from fixlake.jobs.replay import replay_quarantine
+from fixlake.jobs.rollout import roll_out_revisions
+from fixlake.operators.decode import decode_to_json
 from fixlake.runtime import bounds
+from fixlake.sinks.ledger import near_deliveries
 from fixlake.sinks.sandbox import Outage, with_quarantine_outage
+from fixlake.sinks.tables import Table
 from fixlake.sources.lake import RECORD_KEY, Lake
 from tests.comparing import assert_same_rows
 from tests.made_up.files import delivery, heartbeat
+from tests.plain.wire import framed
 
 GOOD, BAD = heartbeat("fine"), "made-up noise"
 
@@ -22,6 +30,10 @@ def stored(tables):
     return tables.read().selectExpr("file_name", "row_num", "day(landed_at)", "outcome")
 
 
+def fail(*_):
+    raise Outage
+
+
 @pytest.mark.parametrize("days", [(1, 2, 3), (3, 1, 2)])
 def test_merge_does_not_depend_on_the_order_of_runs(spark, exchanges, sandbox, days):
     texts = {1: [GOOD, BAD, GOOD, GOOD], 2: [GOOD, GOOD, BAD], 3: [BAD]}
@@ -93,3 +105,74 @@ def test_compacting_again_drops_nothing(spark, odd_dir, sandbox):
     assert len(once.read().inputFiles()) == once.read().select("exchange_name").distinct().count()
     with pytest.raises(ValueError, match="exists already"):
         compact_messages(once.read(), twice)
+
+
+def test_a_failed_overwrite_leaves_both_tables_as_they_were(spark, exchanges, sandbox):
+    tables = sandbox.outcome_tables("landedDate")
+    load_shared(delivery(spark, 1, "a", [GOOD, BAD]), exchanges.protocols, tables)
+    newer = decode_to_json(delivery(spark, 2, "b", [GOOD]), exchanges.protocols)
+    with pytest.raises(Outage):
+        with_quarantine_outage(tables).overwrite(newer, "failed")
+    assert_same_rows(stored(tables), [("a", 1, 1, "parsed"), ("a", 2, 1, "quarantined")])
+    tables.overwrite(newer, "second")
+    assert_same_rows(stored(tables), [("b", 1, 2, "parsed")])
+
+
+def test_scattered_records_make_one_file_per_partition(spark, exchanges, sandbox):
+    tables = sandbox.outcome_tables("landedDate")
+    records = delivery(spark, 1, "a", [GOOD, BAD] * 50).union(delivery(spark, 2, "a", [GOOD] * 50))
+    (report,) = load_shared(records.repartition(8), exchanges.protocols, tables)
+    assert (report.files, report.parsed, report.quarantined) == (2, 100, 50)
+    assert len(tables.read().inputFiles()) == 3
+
+
+def test_a_merge_looks_only_at_the_days_of_its_file_names(spark, exchanges, sandbox):
+    tables = sandbox.outcome_tables("landedDate")
+    for day, name in enumerate("aba", start=1):
+        load_shared(delivery(spark, day, name, [GOOD]), exchanges.protocols, tables)
+        near = near_deliveries(tables, delivery(spark, 9, "a", [GOOD]))
+    assert_same_rows(tables.read().where(near).selectExpr("day(landed_at)"), [(1,), (3,)])
+    assert tables.parsed.beside("ledger").read().count() == 3
+
+
+def test_an_interrupted_order_merge_loses_no_order(spark, sandbox, monkeypatch):
+    def merge(sent):
+        text = json.dumps({"MsgType": "8", "OrderID": "O1", "SendingTime": sent})
+        columns = "exchange_name string, json_data string"
+        return merge_reports(bounds.local_table(spark, [("X", text)], columns), orders)
+
+    orders = sandbox.table("orders", "event_date")
+    assert merge("20250303-10:00:00") == 1
+    with monkeypatch.context() as patch, pytest.raises(Outage):
+        patch.setattr(Table, "delete", fail)
+        merge("20250304-10:00:00")
+    assert orders.read().count() == 2 and merge("20250304-10:00:00") == 0
+    assert_same_rows(orders.read().select("event_date"), [(date(2025, 3, 4),)])
+
+
+def test_an_interrupted_rollout_is_finished_by_the_next(spark, exchanges, sandbox, monkeypatch):
+    def message(msg_type, *body):
+        header = [(35, msg_type), (49, "A"), (56, "B"), (34, 1), (52, "20250303-10:00:00")]
+        return framed("FIX.4.4", [*header, *body])
+
+    def interrupted_at(failing):
+        def overwrite(table, rows, original=Table.overwrite):
+            (fail if table == failing else original)(table, rows)
+
+        with monkeypatch.context() as patch, pytest.raises(Outage):
+            patch.setattr(Table, "overwrite", overwrite)
+            roll_out_revisions(tables, exchanges)
+        assert tables.read().select("row_num").distinct().count() == 5
+
+    order, tables = message("D", (11, "C"), (55, "S"), (54, 1), (1, "K")), sandbox.outcome_tables()
+    texts = [GOOD, BAD, message("0"), message("Z"), order]
+    load_shared(delivery(spark, 1, "a", texts), exchanges.protocols, tables)
+    interrupted_at(tables.parsed)
+    interrupted_at(tables.quarantine)
+    roll_out_revisions(tables, exchanges)
+    rows = tables.read().selectExpr("row_num", "outcome", "coalesce(fault, document:Client::string)")
+    quarantined = [(2, "quarantined", "MALFORMED_PAIR"), (3, "quarantined", "MISSING_REQUIRED")]
+    assert_same_rows(rows, [(1, "parsed", None), *quarantined, (4, "parsed", None), (5, "parsed", "K")])
+    files = set(rows.inputFiles())
+    assert roll_out_revisions(tables, exchanges).isEmpty()
+    assert set(tables.read().inputFiles()) == files

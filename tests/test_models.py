@@ -68,6 +68,13 @@ def test_planted_changes_of_a_feed_are_flagged(spark, tmp_path):
     assert flagged == {name: name for name in ("size", "message mix", "faults")}
 
 
+def test_a_draft_lists_the_tags_of_exchanges_that_are_not_live(spark, tmp_path):
+    lines = [(n, name, name, datetime(2025, 3, 1), heartbeat("x")) for n, name in enumerate(["VELDRA", "NEW"])]
+    draft = dictionaries.dictionary_inference(spark, write_lake(tmp_path, log_lines=lines, **settings()))
+    expected = [("NEW", "0", tag) for tag in "8 9 35 49 56 34 52 58 10".split()]
+    assert_same_rows(draft.select("exchange_name", "msg_type", "tag"), expected)
+
+
 def test_drafted_dictionaries_parse_logs_that_they_have_not_seen(spark, sample_dir, tmp_path):
     lake = PlainLake(sample_dir)
     logs = [r for r in lake.logs if r.exchange_name in ("VELDRA", "KIRMEX", "OSTREL")]

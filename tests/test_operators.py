@@ -15,6 +15,7 @@ from fixlake.operators.sampling import sample_per_exchange
 from fixlake.runtime.bounds import local_table
 from fixlake.runtime.scratch import Scratch
 from fixlake.runtime.session import adjusted
+from fixlake.sources.configs import Mirror
 from fixlake.sources.files import read_log_tree
 from fixlake.sources.lake import Lake
 from tests.comparing import assert_same_rows
@@ -40,9 +41,10 @@ def test_row_numbers_do_not_depend_on_how_files_are_split(spark, tmp_path, split
     (tmp_path / "packed.log.gz").write_bytes(gzip.compress("\n".join(lines).encode()))
     splitting = {"spark.sql.files.maxPartitionBytes": split_bytes}
     with adjusted(spark, splitting), Scratch(spark) as scratch:
-        numbered = number_by_split(read_log_tree(spark, str(tmp_path)), scratch)
+        numbered = number_by_split(read_log_tree(spark, Mirror(str(tmp_path))), scratch)
         expected = [(path.name, *row) for path in tmp_path.iterdir() for row in enumerate(lines, 1)]
-        assert_same_rows(numbered.select("file_name", "row_num", "fix_message"), expected)
+        assert numbered.facts["files"] == 2
+        assert_same_rows(numbered.rows.select("file_name", "row_num", "fix_message"), expected)
 
 
 def test_latest_within(spark):

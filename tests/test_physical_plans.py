@@ -40,7 +40,7 @@ def test_files_are_numbered_without_a_shuffle_and_others_stay_shut(spark, tmp_pa
     (tmp_path / "b.gz").write_text("made up, and an error to any reader of compressed files")
     records = read_files(spark, [ExchangeConfig("A", source_path=f"{tmp_path}/*.log")])
     with Scratch(spark) as scratch:
-        numbered = number_by_split(records, scratch)
+        numbered = number_by_split(records, scratch).rows
         assert "hashpartitioning" not in plan_of(numbered) and numbered.count() == 2
 
 

@@ -1,6 +1,8 @@
 """Every query with a fixed result, against the brute-force model or against its DuckDB SQL."""
 
+import re
 from functools import cache
+from pathlib import Path
 
 import pytest
 
@@ -61,7 +63,16 @@ def test_report_matches_its_sql(spark, data_dir, name):
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if hasattr(loads, name)])
 def test_rehearsal_matches_the_model(spark, odd_dir, name):
-    assert_same_rows(QUERIES[name](spark, odd_dir), getattr(loads, name)(PlainLake(odd_dir)))
+    expected = getattr(loads, name)(PlainLake(odd_dir))
+    assert_same_rows(QUERIES[name](spark, odd_dir), expected, ["json_data"])
+
+
+def test_every_query_has_a_model_or_a_test_of_its_own():
+    tests = "".join(file.read_text() for file in Path(__file__).parent.glob("test_*.py"))
+    for name, query in QUERIES.items():
+        module = query.__module__.rpartition(".")[2]
+        called = re.search(rf'\b{module}\.{name}\b|QUERIES\["{name}"\]', tests)
+        assert called or hasattr(reports, name) or hasattr(loads, name), name
 
 
 def test_summary_of_an_empty_lake_is_one_row_of_zeros(spark, empty_dir):

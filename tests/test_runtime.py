@@ -10,6 +10,7 @@ from fixlake.runtime.bounds import TooLarge, collect_at_most
 from fixlake.runtime.parallel import concurrently
 from fixlake.runtime.scratch import CHECKPOINT_SETTING, Scratch, keep, shared_root
 from fixlake.runtime.session import adjusted
+from fixlake.sources.lake import Lake
 
 
 def files_of(rows):
@@ -26,6 +27,13 @@ def test_scratch_lies_in_the_shared_folder_and_removes_only_its_own(spark):
     assert all(file.exists() for file in kept) and not any(file.exists() for file in own)
 
 
+def test_loading_the_same_dictionaries_again_stores_nothing(spark, odd_dir, exchanges):
+    exchanges.protocols.rules()
+    folders = set(Path(shared_root(spark)).iterdir())
+    assert Lake(spark, odd_dir).protocols.rules().count() > 0
+    assert set(Path(shared_root(spark)).iterdir()) == folders
+
+
 def test_a_cluster_must_name_its_shared_folder(spark, monkeypatch):
     monkeypatch.setattr(type(spark.conf), "get", lambda *_: None)
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)

@@ -42,6 +42,10 @@ def monitor(spark, sandbox, tmp_path):
     return feed
 
 
+def order(cl_ord_id, sent="20250303-23:59:30"):
+    return framed("FIX.4.4", [(35, "D"), (49, "A"), (56, "B"), (11, cl_ord_id), (52, sent)])
+
+
 def report(order_id, status, sent, *further):
     parties = [(49, "B"), (56, "A"), (11, order_id), (37, order_id)]
     return framed("FIX.4.4", [(35, "8"), *parties, (39, status), (52, sent), *further])
@@ -96,7 +100,7 @@ def test_a_late_message_joins_bursts_across_midnight(spark, monitor):
     assert_same_rows(bursts.read_bursts(spark, table.name).select("messages"), [(3,), (1,)])
 
 
-def test_an_older_report_does_not_reopen_an_order(monitor):
+def test_an_older_report_does_not_reopen_an_order(spark, monitor):
     table = monitor(
         orders.start_open_orders,
         [report("O1", "2", "20250303-10:00:02"), report("O2", "0", "20250303-10:00:00")],
@@ -106,14 +110,10 @@ def test_an_older_report_does_not_reopen_an_order(monitor):
             report("O3", "1", "20250303-10:00:01"),
         ],
     )
-    assert_same_rows(table.read().select("order_id"), [("O3",)])
+    assert_same_rows(orders.read_open_orders(spark, table.name).select("order_id"), [("O3",)])
 
 
-def test_an_answer_may_arrive_before_its_order(monitor):
-    def order(cl_ord_id):
-        body = [(35, "D"), (49, "A"), (56, "B"), (11, cl_ord_id), (52, "20250303-23:59:30")]
-        return framed("FIX.4.4", body)
-
+def test_an_answer_may_arrive_before_its_order(spark, monitor):
     table = monitor(
         orders.start_ack_latencies,
         [report("O1", "0", "20250304-00:00:30"), order("O2"), order("O3")],
@@ -124,4 +124,22 @@ def test_an_answer_may_arrive_before_its_order(monitor):
         ],
     )
     expected = [("O1", 60_000_000, "0"), ("O2", -1_000_000, "8"), ("O3", None, None)]
-    assert_same_rows(table.read().select("cl_ord_id", "latency_us", "ord_status"), expected)
+    latencies = orders.read_ack_latencies(spark, table.name)
+    assert_same_rows(latencies.select("cl_ord_id", "latency_us", "ord_status"), expected)
+
+
+def test_a_reused_order_id_leaves_earlier_answers_alone(spark, monitor):
+    earlier = [order("O1", "20250303-10:00:00"), report("O1", "0", "20250303-09:59:59")]
+    table = monitor(orders.start_ack_latencies, earlier, [order("O1", "20250303-10:02:02")])
+    latencies = orders.read_ack_latencies(spark, table.name)
+    assert_same_rows(latencies.select("latency_us"), [(-1_000_000,), (None,)])
+
+
+@pytest.mark.parametrize(
+    "start", [orders.start_open_orders, orders.start_ack_latencies, traffic.start_resend_dedup]
+)
+def test_one_more_line_rewrites_no_file_of_a_busy_day(monitor, start):
+    sent = "20250303-23:59:30"
+    day = [text for n in range(1000) for text in (order(n), report(n, "0", sent, (34, n)))]
+    stored = set(monitor(start, day).read().inputFiles())
+    assert stored < set(monitor(start, [report(7, "2", sent, (34, 1000))]).read().inputFiles())
