@@ -75,13 +75,18 @@ def byte_bpe_round_trip(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """The number of tokens of every document, with digests of its ids and of their decoding."""
+    return tokenized(read_table(spark, data_dir, "documents"), tokenizer_dir).drop("ids")
+
+
+def tokenized(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The columns of :func:`byte_bpe_round_trip` for any documents, and the ``ids`` themselves."""
     vocabulary = byte_bpe.read_ranks(tokenizer_file(BYTE_RANKS, tokenizer_dir))
-    coded = byte_bpe.encode_and_decode(read_table(spark, data_dir, "documents"), vocabulary)
-    return coded.select(
+    return byte_bpe.encode_and_decode(documents, vocabulary).select(
         "doc_id",
         F.array_size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
+        "ids",
     )
 
 
