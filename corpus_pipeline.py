@@ -8,12 +8,11 @@ four return the columns that they were given, whatever those are, and an empty t
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fixlake.llm import byte_bpe, mixing
+from fixlake.llm import mixing
 from fixlake.llm.jaccard_join import drop_near_duplicates
 from fixlake.llm.line_dedup import drop_repeated_lines
-from fixlake.llm.piece_models import tokenizer_file
 from fixlake.llm.quality import drop_low_quality
-from fixlake.llm.queries import BYTE_RANKS, MIX, WEIGHT_CYCLE, read_table, trusted_ids
+from fixlake.llm.queries import MIX, WEIGHT_CYCLE, read_table, tokenized, trusted_ids
 from fixlake.runtime.scratch import keep
 
 
@@ -51,9 +50,11 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """``doc_id``, token ``ids`` and ``n_tokens`` of every row, repeats included; none for null."""
-    encoded = byte_bpe.encode(docs, byte_bpe.read_ranks(tokenizer_file(BYTE_RANKS)))
-    return encoded.withColumn("n_tokens", F.array_size("ids").cast("long"))
+    """The token ``ids`` of every row, repeats included, with the digest of what they decode to.
+
+    A null text has no ids.
+    """
+    return tokenized(docs)
 
 
 STAGES = [
