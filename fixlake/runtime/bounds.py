@@ -9,6 +9,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 MAX_BROADCAST_BYTES = 256 * 1024 * 1024
+MAX_BROADCAST_SHARE_OF_HEAP = 1 / 16
 
 
 class TooLarge(RuntimeError):
@@ -24,8 +25,13 @@ def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:
 
 
 def broadcast_within_limit(rows: DataFrame, size: int) -> DataFrame:
-    """Mark ``rows`` of at most ``size`` bytes for broadcast if they fit, and else for a shuffle."""
-    return F.broadcast(rows) if size <= MAX_BROADCAST_BYTES else rows.hint("merge")
+    """Mark ``rows`` of at most ``size`` bytes for broadcast if they fit, and else for a shuffle.
+
+    Building a broadcast takes several times its size, so a small heap lowers the limit.
+    """
+    heap = rows.sparkSession._jvm.java.lang.Runtime.getRuntime().maxMemory()
+    fits = size <= min(MAX_BROADCAST_BYTES, heap * MAX_BROADCAST_SHARE_OF_HEAP)
+    return F.broadcast(rows) if fits else rows.hint("merge")
 
 
 def local_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
