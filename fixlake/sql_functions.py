@@ -10,7 +10,7 @@ from fixlake.dictionary.protocols import TYPE_KEY, Protocols
 from fixlake.functions import content, wire
 from fixlake.functions.checksum import framed_checksum
 from fixlake.functions.renderings import json_form
-from fixlake.functions.sql import let, literal
+from fixlake.functions.sql import let, literal, switch
 from fixlake.runtime.bounds import MAX_BROADCAST_BYTES, TooLarge
 from fixlake.runtime.parallel import concurrently
 
@@ -24,9 +24,10 @@ def parser_name(exchange_name: str) -> str:
 
 
 def register_parsers(spark: SparkSession, protocols: Protocols) -> None:
-    """Give the session one function per exchange from a message to its JSON form, or to null.
+    """Give the session functions from a message to its JSON form, or to null if it is invalid.
 
-    A function cannot join, so it carries the rules of its exchange as a constant.
+    ``parse_fix(exchange_name, message)`` serves all exchanges, and each has its own
+    :func:`parser_name` as well. A function cannot join, so it carries its rules as a constant.
     """
     if protocols.size > MAX_BROADCAST_BYTES:
         raise TooLarge("the dictionaries do not fit into functions; register fewer exchanges")
@@ -34,17 +35,23 @@ def register_parsers(spark: SparkSession, protocols: Protocols) -> None:
     columns = [name for name in rules.columns if name not in TYPE_KEY]
     by_type = F.map_from_entries(F.collect_list(F.struct("msg_type", F.struct(columns))))
     exchanges = rules.groupBy("exchange_name").agg(by_type.alias("by_type"))
-    schema = literal(exchanges.schema["by_type"].dataType.simpleString())
-    constants = dict(exchanges.select("exchange_name", F.to_json("by_type")).collect())
+    schema = exchanges.schema["by_type"].dataType.simpleString()
+    texts = dict(exchanges.select("exchange_name", F.to_json("by_type")).collect())
+    constants = {name: f"from_json({literal(text)}, '{schema}')" for name, text in texts.items()}
     spark.udf.register("fix_checksum", framed_checksum)
 
-    def register(name: str) -> None:
-        constant = f"from_json({literal(constants.get(name, '{}'))}, {schema})"
-        body = _parser(protocols.expected_version(literal(name)), constant, columns)
-        signature = f"{parser_name(name)}(message STRING) RETURNS STRING"
-        spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {signature} RETURN {body}")
+    def register(name: str | None) -> None:
+        signature, exchange, own = "parse_fix(exchange_name STRING, ", "exchange_name", constants
+        if name is not None:
+            signature, exchange = f"{parser_name(name)}(", literal(name)
+            own = {each: constants[each] for each in constants.keys() & {name}}
+        rules_by_type = switch(exchange, own, f"CAST(NULL AS {schema})")
+        body = _parser(protocols.expected_version(exchange), rules_by_type, columns)
+        spark.sql(f"""
+            CREATE OR REPLACE TEMPORARY FUNCTION {signature}message STRING) RETURNS STRING
+            RETURN {body}""")
 
-    concurrently(spark, register, protocols.exchange_names)
+    concurrently(spark, register, [None, *protocols.exchange_names])
 
 
 def register_field_splitter(spark: SparkSession) -> None:
@@ -59,8 +66,8 @@ def register_field_splitter(spark: SparkSession) -> None:
 def _parser(version: str, rules_by_type: str, rule_columns: list[str]) -> str:
     checksum = f"fix_checksum(message, {wire.covered_size('message')})"
     examined = content.examine("message", json_data=json_form("message"))
-    columns = {name: f"rules.{name}" for name in rule_columns}
-    json_data = let(**columns, result=f"{examined}.json_data")
+    # Naming each rule by a binding of its own would cost Spark a pass of analysis per name.
+    json_data = re.sub(rf"\b({'|'.join(rule_columns)})\b", r"rules.\1", f"{examined}.json_data")
     if_defined = let(
         rules=f"{rules_by_type}[{wire.msg_type('message')}]",
         result=f"IF(rules IS NULL, NULL, {json_data})",
