@@ -106,7 +106,9 @@ def load_shared(
     return _append_shared(decode_to_json(records, protocols), tables)
 
 
-def load_archives(blobs: DataFrame, exchanges: Exchanges, tables: OutcomeTables) -> list[LoadReport]:
+def load_archives(
+    blobs: DataFrame, exchanges: Exchanges, tables: OutcomeTables
+) -> list[LoadReport]:
     """Append all archived logs of the live exchanges, in few files however small the logs are.
 
     A line with bytes that its exchange's encoding does not allow is quarantined as UNDECODABLE.
@@ -114,7 +116,7 @@ def load_archives(blobs: DataFrame, exchanges: Exchanges, tables: OutcomeTables)
     records = archived_records(blobs.where(exchanges.protocols.covers()), exchanges.live)
     verdict = {"fault": "UNDECODABLE", "detail": "some bytes are not of the encoding"}
     decoded = decode_to_json(records.drop("as_sent"), exchanges.protocols).withColumns(
-        {name: F.when(F.col("lossy"), text).otherwise(F.col(name)) for name, text in verdict.items()}
+        {key: F.when(F.col("lossy"), text).otherwise(F.col(key)) for key, text in verdict.items()}
     )
     return _append_shared(decoded, tables)
 

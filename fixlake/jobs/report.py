@@ -71,7 +71,7 @@ class LoadReport:
         )
 
     def lines(self) -> Iterator[str]:
-        """The report for a person: every file, fetched as it is shown, and samples of the tables."""
+        """The report for a person: every file, fetched as it is shown, and some sample rows."""
         yield self.headline
         if self.status == LOADED:
             listings = {

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fixlake.operators.decode import decode_to_json
 from fixlake.runtime.scratch import Scratch, keep
-from fixlake.sinks.outcomes import PARSED, QUARANTINED, RECORD, OutcomeTables, with_stored_names
+from fixlake.sinks.outcomes import QUARANTINED, RECORD, OutcomeTables, with_stored_names
 from fixlake.sinks.tables import Table
 from fixlake.sources.exchanges import Exchanges
 

@@ -28,7 +28,7 @@ class ChangeLog:
         self.table.prepare(StructType(list(schema)).add("batch_id", "long"))
 
     def apply(self, changes: DataFrame, batch_id: int, compact_every: int) -> None:
-        """Append a batch, which may be a repeat, and after every so many compact what they touched."""
+        """Append a batch, perhaps again, and after every so many compact what they touched."""
         self.table.append(self.table.well_sized(changes.withColumn("batch_id", F.lit(batch_id))))
         if (batch_id + 1) % compact_every == 0:
             recent = self.table.read().where(F.col("batch_id") > batch_id - compact_every)

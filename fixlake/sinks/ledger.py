@@ -37,10 +37,10 @@ def _up_to_date(tables: OutcomeTables) -> Table:
     ledger = tables.parsed.beside("ledger")
     ledger.prepare(StructType.fromDDL(_SCHEMA))
     known = ledger.read()
-    (latest,) = known.selectExpr("zeroifnull(max(written_at))").first()
+    (since,) = known.selectExpr(f"zeroifnull(max(written_at)) - {CLOCK_DRIFT_SECONDS}").first()
     written_at = "unix_seconds(_metadata.file_modification_time) AS written_at"
     recent = union_all(
-        rows.selectExpr(*_DELIVERY, written_at).where(f"written_at > {latest - CLOCK_DRIFT_SECONDS}")
+        rows.selectExpr(*_DELIVERY, written_at).where(f"written_at > {since}")
         for rows in (tables.read_parsed(), tables.read_quarantine())
     )
     found = recent.dropna().groupBy(_DELIVERY).agg(F.max("written_at").alias("written_at"))

@@ -79,7 +79,8 @@ class OutcomeTables:
         location: str | None = None,
     ) -> "OutcomeTables":
         """Two tables by name and perhaps by folder, partitioned alike if they are created."""
-        return cls(*(Table(spark, n, tuple(partitioned_by), location) for n in (parsed, quarantine)))
+        columns = tuple(partitioned_by)
+        return cls(*(Table(spark, name, columns, location) for name in (parsed, quarantine)))
 
     @classmethod
     def of(cls, spark: SparkSession, config: ExchangeConfig) -> "OutcomeTables":

@@ -114,9 +114,10 @@ class Table:
                 self.overwrite(changed)
                 continue
             written = Observation()
-            filled = f"transform(collect_set({self._partition_values}), each -> to_json(each)) AS it"
-            self._insert(self._within(changed, partitions).observe(written, F.expr(filled)), True)
-            if emptied := set(partitions) - set(written.get["it"]):
+            filled = f"transform(collect_set({self._partition_values}), it -> to_json(it)) filled"
+            observed = self._within(changed, partitions).observe(written, F.expr(filled))
+            self._insert(observed, overwrite=True)
+            if emptied := set(partitions) - set(written.get["filled"]):
                 specs = ", ".join(map(self._partition_spec, emptied))
                 self.spark.sql(f"ALTER TABLE {self._sql_name} DROP IF EXISTS {specs}")
 
@@ -175,7 +176,8 @@ class Table:
     @cached_property
     def _home(self) -> Home:
         *namespace, name = self._name_parts
-        return Home(self.spark, f"{self.location or self._folder_of(namespace)}/{name.lower()}.table")
+        folder = self.location or self._folder_of(namespace)
+        return Home(self.spark, f"{folder}/{name.lower()}.table")
 
     def _folder_of(self, namespace: list[str]) -> str:
         catalog = self.spark.catalog

@@ -91,7 +91,8 @@ def start_ack_latencies(
             around = history.read().where(spans.seconds_within(2 * _REACH_SECONDS))
             # Only for the orders nearer by is every possible answer among the events around.
             complete = around.where(f"NOT is_order OR {spans.seconds_within(_REACH_SECONDS)}")
-            related = complete.join(arriving.select(_CLIENT_ORDER).distinct(), _CLIENT_ORDER, "semi")
+            mentioned = arriving.select(_CLIENT_ORDER).distinct()
+            related = complete.join(mentioned, _CLIENT_ORDER, "semi")
             log.apply(_latencies(related), batch_id, options.compact_every)
 
     history.prepare(events.schema)

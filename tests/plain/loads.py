@@ -113,7 +113,8 @@ def onboard_from_requests(lake):
         version, mode, kind = (default if value is None else value for value, default in typed)
         paths = [r.transport_dict_path, r.application_dict_path][: 1 + (mode == "dual")]
         name, pattern, *paths = map(wire.trimmed, [r.exchange_name, r.source_path, *paths])
-        one, other = ((wire.trimmed(t) or "").split(".") for t in (r.target_table, r.quarantine_table))
+        tables = r.target_table, r.quarantine_table
+        one, other = ((wire.trimmed(table) or "").split(".") for table in tables)
         named = len(one) == len(other) == 3 and one[:2] == other[:2] and all(one + other)
         if named and modes.get(version) == mode and kind in ("text", "csv"):
             if all([name, pattern, *paths]):
@@ -125,7 +126,8 @@ def onboard_from_requests(lake):
             faults = [
                 bool(protocol.parse(r.message).fault)
                 for r in lake.records
-                if (r.exchange_name, r.format) == (name, kind) and wire.matches(pattern, r.file_path)
+                if (r.exchange_name, r.format) == (name, kind)
+                if wire.matches(pattern, r.file_path)
                 if kind == "csv" or r.file_name.endswith(".log")
             ]
             status = "LOADED" if faults else "NO_FILES"

@@ -121,5 +121,7 @@ def test_sql_functions_parse_and_split(spark, exchanges):
     parsed = spark.sql(f"SELECT text FROM {{t}} WHERE {parser_name('VELDRA')}(text) > ''", t=texts)
     assert_same_rows(parsed, [(text,) for text, fault, _ in VERDICTS if not fault])
     assert texts.where(f"{parser_name('BARE')}(text) IS NOT NULL").isEmpty()
+    same = f"parse_fix('VELDRA', text) <=> {parser_name('VELDRA')}(text)"
+    assert texts.where(f"NOT {same} OR parse_fix(text, text) IS NOT NULL").isEmpty()
     split = spark.sql("SELECT * FROM fix_fields(concat('58=a=b', chr(1), chr(1), 'x'))")
     assert_same_rows(split, [(1, "58", "a=b"), (2, None, "x")])

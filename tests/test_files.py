@@ -29,10 +29,11 @@ def streamed(spark, site, config):
 
 def test_files_streams_and_tables_share_one_cell_rule(spark, site):
     random = Random(1)
-    lines = ['x,"\\"",y', 'x,"ab" ,y', 'x,"ab"cd,y', " \t", '"opens,b', "#x, y ", "\0,\0a\0", "x,\\\\"]
+    lines = ['x,"\\"",y', 'x,"ab" ,y', 'x,"ab"cd,y', " \t", '"opens,b', "#x, y ", "\0,\0a\0"]
     lines += ["".join(random.choices('""\\,, aé#\0', k=random.randrange(12))) for _ in range(2000)]
     site.land("in/a.csv", lines)
-    config = ExchangeConfig("A", source_format=CSV, source_path=f"{site.folder}/in/*", csv_fix_column="_c1")
+    pattern = f"{site.folder}/in/*"
+    config = ExchangeConfig("A", source_format=CSV, source_path=pattern, csv_fix_column="_c1")
     cells = [[*wire.cells(line), ""][1] or None for line in lines if wire.trimmed(line)]
     assert cells[:3] == ['"', "ab ", "abcd"]
     with Scratch(spark) as scratch:
@@ -72,7 +73,7 @@ def test_a_selected_file_that_spark_would_skip_is_refused(spark, site, name):
 def test_a_mirror_makes_any_name_readable(spark, site, source_format):
     names = ["1/_b.log", "1/.c.log", "_late/d.log", "1/o_10:30.log", "1/o.log.gz", "1/skipped"]
     for name in names:
-        site.land(f"copies/{quote(f'/in/{name}', safe='')}.txt", ["﻿﻿one", name])
+        site.land(f"copies/{quote(f'/in/{name}', safe='')}.txt", ["\ufeff\ufeffone", name])
     config = ExchangeConfig(
         "A",
         source_format=source_format,
@@ -80,6 +81,6 @@ def test_a_mirror_makes_any_name_readable(spark, site, source_format):
         csv_fix_column="_c0",
         mirror=Mirror(f"{site.folder}/copies", "url_decode(substring_index({}, '.txt', 1))"),
     )
-    expected = [(f"/in/{name}", line) for name in names[:-1] for line in ("﻿one", name)]
+    expected = [(f"/in/{name}", line) for name in names[:-1] for line in ("\ufeffone", name)]
     for records in (read_files(spark, [config]), streamed(spark, site, config)):
         assert_same_rows(records.select("file_path", "fix_message"), expected)

@@ -170,9 +170,10 @@ def test_an_interrupted_rollout_is_finished_by_the_next(spark, exchanges, sandbo
     interrupted_at(tables.parsed)
     interrupted_at(tables.quarantine)
     roll_out_revisions(tables, exchanges)
-    rows = tables.read().selectExpr("row_num", "outcome", "coalesce(fault, document:Client::string)")
+    rows = tables.read().selectExpr("row_num", "outcome", "ifnull(fault, document:Client::string)")
     quarantined = [(2, "quarantined", "MALFORMED_PAIR"), (3, "quarantined", "MISSING_REQUIRED")]
-    assert_same_rows(rows, [(1, "parsed", None), *quarantined, (4, "parsed", None), (5, "parsed", "K")])
+    parsed = [(1, "parsed", None), (4, "parsed", None), (5, "parsed", "K")]
+    assert_same_rows(rows, parsed + quarantined)
     files = set(rows.inputFiles())
     assert roll_out_revisions(tables, exchanges).isEmpty()
     assert set(tables.read().inputFiles()) == files

@@ -69,8 +69,10 @@ def test_planted_changes_of_a_feed_are_flagged(spark, tmp_path):
 
 
 def test_a_draft_lists_the_tags_of_exchanges_that_are_not_live(spark, tmp_path):
-    lines = [(n, name, name, datetime(2025, 3, 1), heartbeat("x")) for n, name in enumerate(["VELDRA", "NEW"])]
-    draft = dictionaries.dictionary_inference(spark, write_lake(tmp_path, log_lines=lines, **settings()))
+    landed = datetime(2025, 3, 1), heartbeat("x")
+    lines = [(n, name, name, *landed) for n, name in enumerate(["VELDRA", "NEW"])]
+    data_dir = write_lake(tmp_path, log_lines=lines, **settings())
+    draft = dictionaries.dictionary_inference(spark, data_dir)
     expected = [("NEW", "0", tag) for tag in "8 9 35 49 56 34 52 58 10".split()]
     assert_same_rows(draft.select("exchange_name", "msg_type", "tag"), expected)
 

@@ -97,7 +97,8 @@ def test_missing_session_days(check):
     days = ["0228", "0303", "0306", "0306", "0308", "0311"]
     lines = logged(*(message(f"35=0|49=A|56=B|52=2025{day}-10:00:00") for day in days))
     runs = [(TUESDAY, date(2025, 3, 5), 2, 1), (date(2025, 3, 7), date(2025, 3, 10), 2, 2)]
-    check(audits.missing_session_days, [("VELDRA", "A", "B", *run) for run in runs], log_lines=lines)
+    expected = [("VELDRA", "A", "B", *run) for run in runs]
+    check(audits.missing_session_days, expected, log_lines=lines)
 
 
 def test_drop_copy_reconciliation(check):
@@ -168,7 +169,10 @@ def test_exchange_run_calendar_where_the_clocks_change(check):
         ("VELDRA", datetime(2025, 3, 10, 6, 30, 0, 1)),
         ("LATIN", datetime(2025, 11, 2, 6, 0)),
     ]
-    lines = [(n, x, f"/landing/{x.lower()}/{n}/a.log", at, "") for n, (x, at) in enumerate(landings)]
+    lines = [
+        (n, name, f"/landing/{name.lower()}/{n}/a.log", at, "")
+        for n, (name, at) in enumerate(landings)
+    ]
     runs = [
         ("VELDRA", datetime(2025, 3, 9, 7, 30), 1, 1, 0),
         ("VELDRA", datetime(2025, 3, 10, 6, 30), 0, 0, None),
@@ -185,7 +189,8 @@ def test_exchange_run_calendar_where_the_clocks_change(check):
 
 def test_stored_table_compaction(check):
     versions = [('{"MsgType":"Z"}', EARLY), ('{"MsgType":"A"}', LATE), ('{"MsgType":"B"}', LATE)]
-    rows = [("X", "a", 1, *each) for each in versions] + [("X", "a", 2, '{"MsgType":"A"', EARLY)] * 2
+    rows = [("X", "a", 1, *each) for each in versions]
+    rows += [("X", "a", 2, '{"MsgType":"A"', EARLY)] * 2
     expected = [
         ("X", "a", 1, LATE, '{"MsgType":"B"}', 3, "B"),
         ("X", "a", 2, EARLY, '{"MsgType":"A"', 2, None),
@@ -244,7 +249,8 @@ def test_delimiter_repair(check):
     lines = logged(SHORTEST, SHORTEST.replace("|", "\\x01"), "a\\x01|", f"{SOH}|", f"{SHORTEST} ")
     whole = SHORTEST.replace("|", SOH)
     expected = [(1, "pipe", whole, True), (2, "spelled", whole, True)]
-    check(messages.delimiter_repair, [*expected, (3, "pipe", f"a\\x01{SOH}", False)], log_lines=lines)
+    expected += [(3, "pipe", f"a\\x01{SOH}", False)]
+    check(messages.delimiter_repair, expected, log_lines=lines)
 
 
 def test_run_request_validation(check):
