@@ -52,7 +52,7 @@ def apply_bitmaps(documents: DataFrame, bitmaps: DataFrame) -> DataFrame:
 def drop_repeated_lines(documents: DataFrame, **options) -> DataFrame:
     """All rows and columns of ``documents``, without the lines that :func:`keep_bitmaps` drops."""
     applied = _applied(documents, keep_bitmaps(documents, **options))
-    return applied.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
+    return applied.withColumn("row", F.col("row").withField("text", F.col("text"))).select("row.*")
 
 
 def _hashed_lines(documents: DataFrame, min_length: int) -> DataFrame:

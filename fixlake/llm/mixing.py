@@ -21,7 +21,7 @@ _REMAINDER = "target - passes * source_size"
 
 
 def cyclic_weights(documents: DataFrame, cycle: Sequence[float]) -> DataFrame:
-    """``source`` and ``weight``: the sources, by code point and null last, take turns at a cycle."""
+    """``source`` and ``weight``: by code point and null last, sources take turns at a cycle."""
     turn = (F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1) % len(cycle)
     weight = F.lit([float(weight) for weight in cycle])[turn]
     return documents.select("source").distinct().withColumn("weight", weight)

@@ -6,7 +6,6 @@ partial sum per document. Only tables with one entry per symbol are broadcast.
 """
 
 import math
-from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -198,7 +197,8 @@ def _count_shards(shared: Broadcast, batches: Batches) -> Iterator[pa.RecordBatc
         grams, counts = add_up(row["piece"] for row in rows)
         for order in range(layout.order, 1, -1):
             copies, shards = layout.copies_of(grams, order)
-            packed = {to: pack(grams[copies[at]], counts[copies[at]]) for to, at in by_shard(shards)}
+            shares = ((shard, copies[at]) for shard, at in by_shard(shards))
+            packed = {shard: pack(grams[own], counts[own]) for shard, own in shares}
             yield _count_rows(packed, order, kneser_ney.counts_of_counts(counts))
             grams, counts = kneser_ney.continuations(grams, order - 1, layout.bits)
         yield _count_rows({}, 1, np.bincount(grams, counts).astype(np.int64))

@@ -38,7 +38,7 @@ class PartEnum:
         return sizes * self.threshold.denominator // self.threshold.numerator
 
     def bands(self, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each set's lowest and highest band: the bits in its smallest partner's size and its own."""
+        """A set's first and last band: the bits in its smallest partner's size, and in its own."""
         return np.frexp(self.smallest_partner(sizes))[1], np.frexp(sizes)[1]
 
     def spare(self, sizes: np.ndarray) -> np.ndarray:

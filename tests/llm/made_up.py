@@ -24,9 +24,9 @@ ODD_TEXTS = [
     "  two  Words ",
     "it's <s> </s> <unk> <0x41> <|endoftext|> I'LL",
     "1234567890 3.14\r\n);\r\n",
-    "ÉCOLE école İstanbul straße x y\x85z\x1c\x1f",
+    "ÉCOLE école İstanbul straße\u00a0x\u2003y\x85z\x1c\x1f",
     "▁marked▁▁ ▁ spaces▁",
-    "日本語のテキスト、空白なし。😀👩‍👩‍👧 𐍈�﻿\x00\x01",
+    "日本語のテキスト、空白なし。😀👩\u200d👩\u200d👧 𐍈\ufffd\ufeff\x00\x01",
 ]
 
 

@@ -40,7 +40,8 @@ def test_gradients_match_finite_differences():
         return -np.log(probabilities).mean()
 
     for name, gradient in zip(names, network.gradients(windows, classes)):
-        weights, at = getattr(network, name), np.unravel_index(abs(gradient).argmax(), gradient.shape)
+        weights = getattr(network, name)
+        at = np.unravel_index(abs(gradient).argmax(), gradient.shape)
         slope = (loss(weights, at, 1e-3) - loss(weights, at, -1e-3)) / 2e-3
         assert gradient[at] == pytest.approx(slope, rel=0.01), name
 

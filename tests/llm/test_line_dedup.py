@@ -19,14 +19,15 @@ def brute_force(rows, min_documents, min_length):
     for doc_id, text in rows:
         for line in (text or "").split("\n"):
             holders[key(line)].add(doc_id)
-    dropped = {k for k, ids in holders.items() if len(ids) >= min_documents and len(k) >= min_length}
+    frequent = [each for each, ids in holders.items() if len(ids) >= min_documents]
+    dropped = {each for each in frequent if len(each) >= min_length}
     for doc_id, text in rows:
         lines = (text or "").split("\n")
         kept = [line for line in lines if key(line) not in dropped]
         yield doc_id, len(lines), len(lines) - len(kept), text and "\n".join(kept)
 
 
-@pytest.mark.parametrize(("min_length", "broadcast_limit"), [(1, bounds.MAX_BROADCAST_BYTES), (2, -1)])
+@pytest.mark.parametrize(("min_length", "broadcast_limit"), [(1, 2**28), (2, -1)])
 def test_odd_and_long_rows_match_brute_force(spark, monkeypatch, min_length, broadcast_limit):
     monkeypatch.setattr(bounds, "MAX_BROADCAST_BYTES", broadcast_limit)
     random = Random(1)

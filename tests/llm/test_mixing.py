@@ -23,7 +23,8 @@ def shared_out(sizes, weights, budget, repeats):
     while True:
         rest = budget * sum(sizes.values()) - repeats * sum(sizes[source] for source in full)
         weight = sum(weights[source] for source in sizes if source not in full)
-        targets = {s: repeats * sizes[s] if s in full else rest * weights[s] / weight for s in sizes}
+        targets = {source: rest * weights[source] / weight for source in sizes.keys() - full}
+        targets |= {source: repeats * sizes[source] for source in full}
         if not (over := {source for source in sizes if targets[source] > repeats * sizes[source]}):
             return targets
         full |= over
@@ -50,7 +51,8 @@ def test_sources_come_as_near_to_their_targets_as_whole_documents_can(spark, bud
 
 def test_mixes_are_nested_and_do_not_depend_on_partitioning(spark):
     table = documents(spark, skewed_rows()).where("doc_id >= 100")
-    weights = local_table(spark, [("hot", 1.0), ("B", 1.0), ("z", 0.0)], "source string, weight double")
+    given = [("hot", 1.0), ("B", 1.0), ("z", 0.0)]
+    weights = local_table(spark, given, "source string, weight double")
     plan = plan_mix(table, weights, 0.5, 3).collect()
     mixed = mix_sources(table.repartition(7), weights, 0.5, 3)
     smaller = mix_sources(table, weights, 0.2, 3).select("doc_id")

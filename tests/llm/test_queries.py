@@ -29,7 +29,8 @@ def sha256(text):
 
 
 def write_corpus(spark, folder, rows, trusted):
-    labels = local_table(spark, [(n, 1, None) for n in trusted], "doc_id long, quality int, toxic int")
+    columns = "doc_id long, quality int, toxic int"
+    labels = local_table(spark, [(n, 1, None) for n in trusted], columns)
     labels.write.parquet(f"{folder}/labels.parquet")
     table = documents(spark, rows).selectExpr("*", "bigint(length(text)) AS n_chars")
     table.write.parquet(f"{folder}/documents.parquet")
@@ -67,7 +68,8 @@ def test_languages_of_held_out_documents(spark, sample_dir):
 
 
 def test_recall_of_embedding_neighbours(spark, sample_dir):
-    vectors = np.array([v for _, v in sorted(column(sample_dir, "embeddings", "embedding").items())])
+    by_id = column(sample_dir, "embeddings", "embedding")
+    vectors = np.array([by_id[n] for n in range(len(by_id))])
     scores = vectors @ vectors.T
     np.fill_diagonal(scores, -np.inf)
     true = {(q, n) for q in range(0, len(vectors), 20) for n in np.argsort(-scores[q])[:20]}
@@ -103,7 +105,7 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     prose = Prose()
     texts, footer = {n: prose.text(12) for n in range(100, 300)}, prose.text(1)
     sources = {n: "ab"[n % 2] for n in texts}
-    rows = [(n, f"{text}\n{footer}" if n % 3 else text, "ka", sources[n]) for n, text in texts.items()]
+    rows = [(n, f"{t}\n{footer}" if n % 3 else t, "ka", sources[n]) for n, t in texts.items()]
     rows += [(400, "BUY!! NOW!! " * 50, "ka", "a"), (401, f"{texts[100]} {footer}", "ka", "a")]
     encoded = corpus_pipeline.run(spark, write_corpus(spark, tmp_path, rows + odd_rows(), texts))
     vocabulary = byte_bpe.read_ranks(tokenizer_file(queries.BYTE_RANKS))

@@ -8,7 +8,11 @@ from tests.comparing import assert_same_rows
 from tests.llm.made_up import documents, odd_rows
 
 ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Z0-9+/_.=-]+)"""
-RULES = [("assign", ASSIGNMENT, 2, 12), ("access", "AKIA[A-Z0-9]+", 0, 18), ("hex", "[0-9a-f]+", 0, 16)]
+RULES = [
+    ("assign", ASSIGNMENT, 2, 12),
+    ("access", "AKIA[A-Z0-9]+", 0, 18),
+    ("hex", "[0-9a-f]+", 0, 16),
+]
 HEX, OPAQUE = "9f86d081884c7d659a2f", "zq7Lm2Xw9Rt4Yb8Nc3Vk6Hj5Gd"
 
 

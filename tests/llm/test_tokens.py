@@ -110,7 +110,8 @@ def test_ids_around_every_common_character_with_little_memory(name, monkeypatch)
 def test_a_token_that_no_merge_reaches_is_still_used(tmp_path):
     path = write_ranks(tmp_path / "ranks", [*(bytes([n]) for n in range(256)), b"ab", b"xyz"])
     ids = byte_bpe.Encoder(byte_bpe.read_ranks(path)).encode(pa.array(["xyz,abxyz"]))
-    assert ids.to_pylist() == [library_encoder(path)("xyz,abxyz")] == [[257, 44, 256, 120, 121, 122]]
+    assert ids.to_pylist() == [library_encoder(path)("xyz,abxyz")]
+    assert ids.to_pylist() == [[257, 44, 256, 120, 121, 122]]
 
 
 def test_ranks_must_cover_every_byte(tmp_path):
@@ -125,5 +126,6 @@ def test_unknown_ids_decode_to_null(spark, vocabulary):
 
 
 def test_an_empty_table_has_no_tokens(spark, vocabulary):
-    assert not token_counts.count_tokens(documents(spark, []), tokenizer_file(PIECE_MODEL)).collect()
-    assert not byte_bpe.encode_and_decode(documents(spark, []), vocabulary).collect()
+    nothing = documents(spark, [])
+    assert not token_counts.count_tokens(nothing, tokenizer_file(PIECE_MODEL)).collect()
+    assert not byte_bpe.encode_and_decode(nothing, vocabulary).collect()
