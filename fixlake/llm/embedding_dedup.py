@@ -1,12 +1,18 @@
-"""Grouping embeddings that are nearly the same, by a join on the filters that they pass."""
+"""Grouping embeddings that are nearly the same, by a join on the filters that they pass.
 
+The vectors that pass one filter are a *bucket*, within which cosines are verified. A crowd of near
+copies would make that quadratic, so it is given a *core*: the vectors within half the allowed
+angle of its mean. Any two of those link, and need only be counted.
+"""
+
+import math
 from collections.abc import Iterable, Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -16,7 +22,11 @@ from fixlake.llm.tiles import Side, Tile, map_tiles
 from fixlake.llm.vectors import as_matrix, unit_rows, usable_vectors
 from fixlake.runtime.scratch import Scratch, keep
 
+CROWD = 32
+
+_ROUNDING = 1e-9
 _BUCKET = ["label", "dimension", "filter"]
+_CORE = ["label", "dimension", "core"]
 
 
 def near_duplicate_vectors(
@@ -39,15 +49,10 @@ def near_duplicate_vectors(
         first = F.min("vec_id").alias("vec_id")
         distinct = scratch.stage(equal.agg(first, F.count("*").alias("copies"))).rows
 
-        whole_bucket = Side(F.lit(True), F.col("size") / tile_rows)
-        found = map_tiles(
-            _buckets(distinct, codes, scratch),
-            _BUCKET,
-            (whole_bucket, whole_bucket),
-            ["vec_id", "embedding", "copies", "earlier"],
-            partial(_verify, min_cosine),
-            "node bigint, root bigint, links bigint",
-        )
+        shared = _shared_filters(distinct, codes, scratch)
+        cores = scratch.stage(_cores(distinct, shared, min_cosine, scratch)).rows
+        verified = _verify_buckets(distinct, shared, cores, min_cosine, tile_rows, scratch)
+        found = verified.union(_links_within(cores, scratch))
         found = scratch.stage(found.groupBy("node", "root").agg(F.sum("links").alias("links"))).rows
         classes = (
             distinct.select("digest", F.col("vec_id").alias("node"), "copies")
@@ -75,23 +80,14 @@ def near_duplicate_vectors(
     )
 
 
-def _buckets(vectors: DataFrame, codes: Codes, scratch: Scratch) -> DataFrame:
-    """A copy of each vector per filter that it shares, with the ``earlier`` ones that it shares.
-
-    Filters are counted by themselves first, so no vector travels to a bucket where it is alone.
-    """
+def _shared_filters(vectors: DataFrame, codes: Codes, scratch: Scratch) -> DataFrame:
+    """The ids in each bucket with its ``size``, if that is above 1. No vector is shuffled."""
     keys = vectors.select("vec_id", "label", "dimension")
     schema = StructType(list(keys.schema)).add("filter", "long")
     decoded = vectors.select(*keys.columns, "embedding").mapInArrow(partial(_decode, codes), schema)
     passed = scratch.stage(decoded).rows
     sizes = passed.groupBy(*_BUCKET).agg(F.count("*").alias("size"))
-    shared = passed.join(scratch.stage(sizes.where("size > 1")).rows, _BUCKET)
-    in_order = F.sort_array(F.collect_list(F.struct("filter", "size"))).alias("buckets")
-    return (
-        vectors.join(shared.groupBy("vec_id").agg(in_order), "vec_id")
-        .select("*", F.posexplode("buckets").alias("place", "bucket"))
-        .select("*", "bucket.*", F.slice("buckets.filter", 1, F.col("place")).alias("earlier"))
-    )
+    return scratch.stage(passed.join(scratch.stage(sizes.where("size > 1")).rows, _BUCKET)).rows
 
 
 def _decode(codes: Codes, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -102,17 +98,88 @@ def _decode(codes: Codes, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Reco
                 filters = {dimension: CapFilters(codes, dimension)}
             part = batch.filter(pc.equal(batch["dimension"], dimension))
             rows, passed = filters[dimension].passed_by(unit_rows(as_matrix(part["embedding"])))
-            yield part.drop_columns("embedding").take(rows).append_column("filter", pa.array(passed))
+            keys = part.drop_columns("embedding").take(rows)
+            yield keys.append_column("filter", pa.array(passed))
+
+
+def _cores(vectors: DataFrame, shared: DataFrame, min_cosine: float, scratch: Scratch) -> DataFrame:
+    """The vectors that lie in a ``core``, which is named after their most crowded filter."""
+    largest = F.max(F.struct("size", "filter"))["filter"].alias("core")
+    crowds = shared.where(F.col("size") > CROWD).groupBy("vec_id").agg(largest)
+    crowded = vectors.join(scratch.stage_lookup(crowds).rows, "vec_id")
+    components = crowded.select(*_CORE, F.posexplode("embedding"))
+    totals = components.groupBy(*_CORE, "pos").agg(F.sum("col").alias("total"))
+    mean = F.sort_array(F.collect_list(F.struct("pos", "total")))["total"].alias("mean")
+    means = scratch.stage(totals.groupBy(*_CORE).agg(mean)).rows
+    lengths = F.sqrt(_product("embedding", "embedding") * _product("mean", "mean"))
+    cosine = F.nanvl(F.try_divide(_product("embedding", "mean"), lengths), F.lit(0.0))
+    inside = cosine > math.cos(math.acos(min_cosine) / 2) + _ROUNDING
+    return crowded.join(means, _CORE).where(inside).select("vec_id", *_CORE, "copies")
+
+
+def _product(one: str, other: str) -> Column:
+    terms = F.zip_with(one, other, lambda a, b: a.cast("double") * b)
+    return F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
+
+
+def _links_within(cores: DataFrame, scratch: Scratch) -> DataFrame:
+    totals = cores.groupBy(*_CORE).agg(F.min("vec_id").alias("root"), F.sum("copies").alias("all"))
+    members = cores.join(scratch.stage(totals).rows, _CORE)
+    return members.select("vec_id", "root", F.col("all") - F.col("copies"))
+
+
+def _verify_buckets(
+    vectors: DataFrame,
+    shared: DataFrame,
+    cores: DataFrame,
+    min_cosine: float,
+    tile_rows: int,
+    scratch: Scratch,
+) -> DataFrame:
+    """Compare the vectors outside each bucket's main core with the whole bucket."""
+    members = shared.join(cores.select("vec_id", "core"), "vec_id", "left")
+    parts = members.dropna(subset="core").groupBy(*_BUCKET, "core").count()
+    mains = parts.groupBy(*_BUCKET).agg(F.max(F.struct("count", "core")).alias("main"))
+    unsettled = (
+        members.join(scratch.stage(mains).rows, _BUCKET, "left")
+        .withColumn("outsiders", F.col("size") - F.zeroifnull("main.count"))
+        .withColumn("outside", F.expr("(core = main.core) IS NOT TRUE"))
+        .where("outsiders > 0")
+    )
+    in_order = F.sort_array(F.collect_list(F.struct("filter", "size", "outsiders", "outside")))
+    copies = (
+        vectors.join(unsettled.groupBy("vec_id", "core").agg(in_order.alias("buckets")), "vec_id")
+        .select("*", F.posexplode("buckets").alias("place", "bucket"))
+        .select("*", "bucket.*", F.slice("buckets.filter", 1, F.col("place")).alias("earlier"))
+    )
+    return map_tiles(
+        copies,
+        _BUCKET,
+        (
+            Side(F.col("outside"), F.col("outsiders") / tile_rows),
+            Side(F.lit(True), F.col("size") / tile_rows),
+        ),
+        ["vec_id", "embedding", "copies", "core", "outside", "earlier"],
+        partial(_verify, min_cosine),
+        "node bigint, root bigint, links bigint",
+    )
 
 
 def _verify(min_cosine: float, tile: Tile) -> Iterator[tuple]:
     """Count links and span them by stars. A pair counts in the first filter that it shares."""
-    ids, copies = np.asarray(tile.rows["vec_id"]), np.asarray(tile.rows["copies"])
-    units = unit_rows(as_matrix(tile.rows["embedding"]))
+    ids, units = np.asarray(tile.rows["vec_id"]), unit_rows(as_matrix(tile.rows["embedding"]))
     left, right = ids[tile.left], ids[tile.right]
     linked = (units[tile.left] @ units[tile.right].T >= min_cosine) & (left[:, None] != right)
-    if linked.any() and (linked := linked & (tile.overlaps("earlier") == 0)).any():
-        nodes, roots = np.append(left, right), smallest_reachable(linked, left, right)
-        links = np.pad(linked @ copies[tile.right], (0, len(right)))
-        telling = (links > 0) | (roots != nodes)
-        yield nodes[telling], roots[telling], links[telling]
+    if not linked.any():
+        return
+    cores = np.asarray(tile.rows["core"].fill_null(-1))
+    linked &= (cores[tile.left, None] != cores[tile.right]) | (cores[tile.right] < 0)
+    linked &= tile.overlaps("earlier") == 0
+    if not linked.any():
+        return
+    # A vector of the main core is never on the left, so its links are counted from the right.
+    copies, inside = np.asarray(tile.rows["copies"]), ~np.asarray(tile.rows["outside"])
+    links = np.append(linked @ copies[tile.right], copies[tile.left] @ linked * inside[tile.right])
+    nodes, roots = np.append(left, right), smallest_reachable(linked, left, right)
+    telling = (links > 0) | (roots != nodes)
+    yield nodes[telling], roots[telling], links[telling]

@@ -91,7 +91,9 @@ def test_links_and_groups_match_brute_force(spark, tile_rows):
     chain = [bases[:1]]
     for _ in range(25):
         chain.append(at_cosine(random, chain[-1], 0.955))
-    crowd = at_cosine(random, bases[[1] * 120], 0.99)
+    tight, loose = (at_cosine(random, bases[[1] * 70], cosine) for cosine in (0.99, 0.98))
+    beside = at_cosine(random, at_cosine(random, bases[1:2], 0.96)[[0] * 50], 0.999)
+    crowd = np.vstack([tight, tight[:5], loose, beside])
     parts = [bases, at_cosine(random, bases, 0.92), bases[:30], 3 * bases[:9], crowd, *chain]
     vectors = as_stored(random.permutation(np.vstack(parts)))
     labels, units = random.choice([0, 1], len(vectors), p=[0.9, 0.1]), unit_rows(vectors)
