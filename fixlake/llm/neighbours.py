@@ -95,46 +95,53 @@ class PrefixForest:
     def search(
         self, query: np.ndarray, strings: np.ndarray, barred: np.ndarray, k: int, recall: float
     ) -> tuple[np.ndarray, np.ndarray]:
-        """The best ``k`` rows found that are not ``barred``, and their scores."""
-        seen = barred.copy()
-        best, scores = np.zeros(0, np.int64), np.zeros(0)
-        for depth, reached in self._ascend(strings):
+        """The best ``k`` rows found that are not ``barred``, and their scores.
+
+        The descent is a binary search, after which a tree's longest match lies next to the query's
+        place. All trees then ascend together: to where enough of them gain a row, and at least
+        half-way to the depth at which the rows found so far would let the search end.
+        """
+        seen, best, scores = barred.copy(), np.zeros(0, np.int64), np.zeros(0)
+        low = high = self._strings.searchsorted(strings)
+        depth = HASH_BITS
+        while True:
+            depth = min(depth, self._next_match(strings, low, high, k - len(best)))
+            width = 1 << HASH_BITS - depth
+            first = strings & -width
+            start, end = self._strings.searchsorted(np.column_stack([first, first + width])).T
+            gained = arrays.ranges(np.append(start, high), np.append(low - start, end - high))
+            low, high, reached = start, end, self._rows[gained]
+
             fresh = np.sort(reached[~seen[reached]])
             fresh = fresh[arrays.runs(fresh)[0]]
             seen[fresh] = True
-            products = np.einsum("ij,j->i", self._vectors.take(fresh, axis=0), query)
+            products = self._products(query, fresh)
             promising = products >= (scores[-1] if len(best) == k else -np.inf)
             best, scores = np.append(best, fresh[promising]), np.append(scores, products[promising])
             order = np.lexsort((best, -scores))[:k]
             best, scores = best[order], scores[order]
-            if len(best) == k and self._chance_to_meet(query, scores[-1], depth) >= recall:
-                break
-            if seen.all():
-                break
-        return best, scores
 
-    def _ascend(self, strings: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        """Falling prefix lengths, each with the rows that it adds in any of the trees.
+            enough = self._safe_depth(query, scores[-1], recall) if len(best) == k else None
+            if depth <= (enough or 0):
+                return best, scores
+            depth = depth - 1 if enough is None else (depth + enough) // 2
 
-        The descent is a binary search, after which the longest match lies next to the query's
-        place. All trees then rise together to the next depth at which one of them gains a row.
-        """
-        low = high = self._strings.searchsorted(strings)
-        while True:
-            nearest = np.minimum(self._strings[low - 1] ^ strings, self._strings[high] ^ strings)
-            if (cut := int(nearest.min()).bit_length()) > HASH_BITS:
-                return
-            first = strings >> cut << cut
-            start, end = self._strings.searchsorted([first, first + (1 << cut)])
-            gained = arrays.ranges(np.append(start, high), np.append(low - start, end - high))
-            yield HASH_BITS - cut, self._rows[gained]
-            low, high = start, end
+    def _next_match(self, strings: np.ndarray, low: np.ndarray, high: np.ndarray, n: int) -> int:
+        """The longest prefix that the query shares with a further row in more than ``n`` trees."""
+        nearest = np.minimum(self._strings[low - 1] ^ strings, self._strings[high] ^ strings)
+        return max(HASH_BITS - int(np.sort(nearest)[: n + 1][-1]).bit_length(), 0)
+
+    def _products(self, query: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """Equal vectors get equal products here, which a matrix routine would not promise."""
+        parts = (rows[at : at + _ROWS_AT_ONCE] for at in range(0, len(rows) + 1, _ROWS_AT_ONCE))
+        return np.concatenate([np.einsum("ij,j", self._vectors.take(p, 0), query) for p in parts])
 
-    def _chance_to_meet(self, query: np.ndarray, score: float, depth: int) -> float:
-        """How likely a vector with this score shares ``depth`` bits with the query in some tree."""
+    def _safe_depth(self, query: np.ndarray, score: float, recall: float) -> int:
+        """The longest prefix that a vector of this score shares in some tree, surely enough."""
         cosine = score / self._longest / math.hypot(*query)
         same_bit = 1 - math.acos(min(max(cosine, -1), 1)) / math.pi
-        return 1 - (1 - same_bit**depth) ** self._trees
+        missed = (1 - same_bit ** np.arange(1, HASH_BITS + 1)) ** self._trees
+        return int((missed <= 1 - recall).sum())
 
     def _hash(self, points: np.ndarray) -> np.ndarray:
         strings = np.zeros((self._trees, len(points), 8), np.uint8)
