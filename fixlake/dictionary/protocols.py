@@ -12,8 +12,7 @@ from fixlake.dictionary.rules import type_rules
 from fixlake.functions.sql import is_in, literal, switch
 from fixlake.functions.wire import SOH
 from fixlake.runtime.bounds import broadcast_within_limit, lookup_table
-from fixlake.runtime.scratch import keep
-from fixlake.runtime.session import once_per_session
+from fixlake.runtime.scratch import keep_once
 
 TYPE_KEY = ["exchange_name", "msg_type"]
 MEMBER_KEY = [*TYPE_KEY, "tag"]
@@ -47,11 +46,7 @@ def store_dictionaries(
     """
     wanted = files.where(is_in("dict_path", sorted(paths)))
     contents = frozenset(wanted.select("dict_path", F.sha2("file_bytes", 256)).collect())
-    return once_per_session(files.sparkSession, contents, lambda: _stored(wanted))
-
-
-def _stored(files: DataFrame) -> tuple[DataFrame, dict[str, DictionaryFile]]:
-    stored = keep(expanded_files(files), "dictionaries")
+    stored = keep_once(files.sparkSession, contents, lambda: expanded_files(wanted), "dictionaries")
     summaries = stored.selectExpr(
         "dict_path",
         "status",
@@ -162,10 +157,10 @@ class Protocols:
         """What messages are checked against, per exchange and type. It is worked out only once."""
         digests = tuple((name, *(f.digest for f in files)) for name, files in self.files.items())
 
-        def store() -> DataFrame:
-            return keep(type_rules(self.message_types(), *TYPE_KEY), "rules")
+        def work_out() -> DataFrame:
+            return type_rules(self.message_types(), *TYPE_KEY)
 
-        return once_per_session(self.stored.sparkSession, digests, store)
+        return keep_once(self.stored.sparkSession, digests, work_out, "rules")
 
     def member_fields(self) -> DataFrame:
         """One row per exchange, message type and distinct tag, described by its first place.

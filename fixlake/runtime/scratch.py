@@ -2,10 +2,11 @@
 
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Hashable, Sequence
 from dataclasses import dataclass
 from functools import cache
 from pathlib import Path
+from threading import Lock
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -17,6 +18,8 @@ from fixlake.runtime.storage import PARQUET_OPTIONS, Location
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _BYTES = "coalesce(sum(octet_length(to_json(struct(*)))), 0) AS bytes"
+_kept_by_key = {}
+_keeping = Lock()
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -87,6 +90,19 @@ def keep(rows: DataFrame, purpose: str) -> DataFrame:
     return _written(rows, f"{new_folder(rows.sparkSession, purpose)}/rows")
 
 
+def keep_once(
+    spark: SparkSession, key: Hashable, make: Callable[[], DataFrame], purpose: str
+) -> DataFrame:
+    """Like :func:`keep`, but a session reuses what it kept under ``key`` while that is there."""
+    with _keeping:
+        folder, rows = _kept_by_key.get((spark, purpose, key), (None, None))
+        if folder is None or not folder.is_folder():
+            folder = Location(spark, f"{new_folder(spark, purpose)}/rows")
+            rows = _written(make(), str(folder))
+            _kept_by_key[spark, purpose, key] = folder, rows
+        return rows
+
+
 def keep_lookup(rows: DataFrame, purpose: str) -> DataFrame:
     """Like :func:`keep` for the small side of a join, which is broadcast if it fits."""
     seen = Observation()

@@ -1,5 +1,6 @@
 """Shared scratch space, size checks and session settings."""
 
+import shutil
 import time
 from pathlib import Path
 from urllib.parse import urlparse
@@ -8,7 +9,7 @@ import pytest
 
 from fixlake.runtime.bounds import TooLarge, collect_at_most
 from fixlake.runtime.parallel import concurrently
-from fixlake.runtime.scratch import CHECKPOINT_SETTING, Scratch, keep, shared_root
+from fixlake.runtime.scratch import CHECKPOINT_SETTING, Scratch, keep, keep_once, shared_root
 from fixlake.runtime.session import adjusted
 from fixlake.sources.lake import Lake
 
@@ -34,6 +35,14 @@ def test_loading_the_same_dictionaries_again_stores_nothing(spark, odd_dir, exch
     assert set(Path(shared_root(spark)).iterdir()) == folders
 
 
+def test_what_was_kept_once_is_made_again_after_it_expired(spark):
+    def kept():
+        return keep_once(spark, "key", lambda: spark.range(3), "test")
+
+    shutil.rmtree(files_of(kept())[0].parent)
+    assert kept().count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder(spark, monkeypatch):
     monkeypatch.setattr(type(spark.conf), "get", lambda *_: None)
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
