@@ -11,6 +11,7 @@ import pytest
 
 import corpus_pipeline
 from fixlake.llm import byte_bpe, queries, queries_sql
+from fixlake.llm.__main__ import main
 from fixlake.llm.piece_models import tokenizer_file
 from fixlake.runtime.bounds import local_table
 from tests.comparing import assert_same_rows
@@ -101,6 +102,13 @@ def test_the_token_limit_is_exclusive(spark, tmp_path):
     assert_same_rows(counted, [(4096, 8191, 4096, False), (4097, 8193, 4097, True)])
 
 
+def test_the_command_line_writes_a_mix(spark, tmp_path):
+    rows = [(1, "a b c d", None, "first"), (2, "a b c d", None, "second")]
+    main(["source_mix", write_corpus(spark, tmp_path, rows, []), f"{tmp_path}/mix"])
+    expected = [(1, 4, 4, 8.0, 8, "first", 2), (2, 4, 4, 4.0, 4, "second", 1)]
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/mix"), expected)
+
+
 def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     prose = Prose()
     texts, footer = {n: prose.text(12) for n in range(100, 300)}, prose.text(1)
