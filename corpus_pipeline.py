@@ -5,6 +5,8 @@ Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the corpus folde
 four return the columns that they were given, whatever those are, and an empty table stays empty.
 """
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from fixlake.llm.line_dedup import drop_repeated_lines
 from fixlake.llm.quality import drop_low_quality
 from fixlake.llm.queries import MIX, WEIGHT_CYCLE, read_table, tokenized, trusted_ids
 from fixlake.runtime.scratch import keep
+from fixlake.runtime.session import get_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -73,3 +76,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in earlier:
         docs = keep(stage(spark, docs, sf_dir), name)
     return last(spark, docs, sf_dir)
+
+
+if __name__ == "__main__":
+    if len(sys.argv) != 3:
+        sys.exit("usage: corpus_pipeline.py CORPUS_FOLDER OUTPUT_FOLDER")
+    run(get_session(), sys.argv[1]).write.parquet(sys.argv[2])
