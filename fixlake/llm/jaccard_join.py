@@ -70,7 +70,7 @@ def similar_documents(
         centres = scratch.stage_lookup(_centres(members, scratch)).rows
         candidates = texts.join(centres, "doc_id", "left_semi")
         sets = map_texts(candidates, lambda: partial(_as_sets, width), "shingles array<bigint>")
-        sets = scratch.stage(sets.join(centres, "doc_id")).rows
+        sets = scratch.stage(sets.distinct().join(centres, "doc_id")).rows
         stars = scratch.stage_lookup(_stars(sets, scheme.threshold, scratch)).rows
 
         members = members.join(stars, "doc_id", "left").withColumn("star", F.nvl("star", "doc_id"))
@@ -133,7 +133,7 @@ def _stars(sets: DataFrame, threshold: Fraction, scratch: Scratch) -> DataFrame:
         F.inline(F.array(F.struct(*(F.array_size(each).cast("long") for each in sizes)))),
     )
     linked = _similar(*map(F.col, measured.columns[2:]), threshold)
-    return measured.where(linked).select("doc_id", "star").distinct()
+    return measured.where(linked).select("doc_id", "star")
 
 
 def _unsettled(members: DataFrame, scratch: Scratch) -> DataFrame:

@@ -12,7 +12,7 @@ from functools import partial
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import Broadcast
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -106,7 +106,7 @@ def _hot_pivots(documents: DataFrame, sign, routing: Routing) -> pd.Series:
             ids = batch["doc_id"].take(rows)
             yield pa.record_batch({"signature": bits.astype(np.int32), "doc_id": ids})
 
-    probe = documents.where(F.pmod(F.xxhash64("doc_id"), F.lit(routing.probe_one_in)) == 0)
+    probe = documents.where(F.monotonically_increasing_id() % routing.probe_one_in == 0)
     hottest = (
         texts_of(probe)
         .mapInArrow(listed, "signature int, doc_id bigint")
@@ -126,7 +126,7 @@ def _deal(sign, hot: Broadcast, shards: np.ndarray, batches: Iterable[pa.RecordB
         rows, bands, bits = sign(batch["text"])
         ids, signatures, homes = np.asarray(batch["doc_id"]), bits.astype(np.int32), bits >> 32
         spread = hot.value.index.get_indexer(signatures.astype(np.int64)) >= 0
-        homes[spread] = arrays.scrambled(ids[rows[spread]])
+        homes[spread] = arrays.scrambled(ids[rows[spread]] ^ TaskContext.get().partitionId())
         homes = (homes % shards[bands]).astype(np.int32)
         addresses = (rows * _BANDS + bands) << 32 | homes
         order = np.argsort(addresses)
