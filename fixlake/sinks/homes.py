@@ -1,6 +1,7 @@
 """The folder in which a table lies, with all that a new session needs to find it again."""
 
 import json
+import re
 import uuid
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field
@@ -18,6 +19,11 @@ class Definition:
     partition_columns: Sequence[str]
     rows: str = field(default_factory=lambda: f"rows-{uuid.uuid4().hex}")
 
+    def __post_init__(self):
+        # Spark removes the subfolder with the table, so it must be one that was made for rows.
+        if not re.fullmatch("rows-[0-9a-f]{32}", self.rows):
+            raise ValueError(f"{self.rows!r} is not the name of a folder of rows")
+
 
 @dataclass(frozen=True)
 class Home:
