@@ -5,7 +5,7 @@ signatures with the same pivot in one band. Similar documents share hundreds of
 pivots, so neighbourhoods say as much as the signatures in far fewer rows.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -27,6 +27,8 @@ NEIGHBOURHOOD = ["pivot", "band"]
 
 _BANDS = 32
 
+Sign = Callable[[pa.Array], tuple[np.ndarray, ...]]
+
 
 @dataclass(frozen=True)
 class Routing:
@@ -73,12 +75,12 @@ def find_neighbourhoods(
     )
     ties = met.groupBy("doc_id", *NEIGHBOURHOOD).agg(F.sum("signatures").alias("signatures"))
     ties = scratch.stage(ties.join(wanted, "doc_id")).rows
-    sizes = ties.groupBy(*NEIGHBOURHOOD).agg(F.count("*").alias("members"))
+    counted = ties.groupBy(*NEIGHBOURHOOD).agg(F.count("*").alias("members"))
 
     own = Window.partitionBy("doc_id")
     largest_first = Window.partitionBy("doc_id", "band").orderBy(F.desc("members"), "pivot")
     return (
-        ties.join(scratch.stage(sizes.where("members > 1")).rows, NEIGHBOURHOOD)
+        ties.join(scratch.stage(counted.where("members > 1")).rows, NEIGHBOURHOOD)
         .withColumn("centrality", F.sum(F.col("signatures") * F.col("members")).over(own))
         .withColumn("ignored", F.sum("signatures").over(largest_first))
         .where("ignored > spare")
@@ -99,7 +101,7 @@ def _shards_by_band(sizes: DataFrame, routing: Routing) -> np.ndarray:
     return np.maximum(shards, sizes.sparkSession.sparkContext.defaultParallelism)
 
 
-def _hot_pivots(documents: DataFrame, sign, routing: Routing) -> pd.Series:
+def _hot_pivots(documents: DataFrame, sign: Sign, routing: Routing) -> pd.Series:
     def listed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches):
             rows, _, bits = sign(batch["text"])
@@ -120,7 +122,9 @@ def _hot_pivots(documents: DataFrame, sign, routing: Routing) -> pd.Series:
     return pd.Series(np.array(hottest["pivot"]), np.array(hottest["signature"], np.int64))
 
 
-def _deal(sign, hot: Broadcast, shards: np.ndarray, batches: Iterable[pa.RecordBatch]) -> Iterator:
+def _deal(
+    sign: Sign, hot: Broadcast, shards: np.ndarray, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """One row per document and shard. Half of a signature's bits pick the shard; half are sent."""
     for batch in bounded(batches):
         rows, bands, bits = sign(batch["text"])
