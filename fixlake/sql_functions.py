@@ -40,18 +40,16 @@ def register_parsers(spark: SparkSession, protocols: Protocols) -> None:
     constants = {name: f"from_json({literal(text)}, '{schema}')" for name, text in texts.items()}
     spark.udf.register("fix_checksum", framed_checksum)
 
-    def register(name: str | None) -> None:
-        signature, exchange, own = "parse_fix(exchange_name STRING, ", "exchange_name", constants
-        if name is not None:
-            signature, exchange = f"{parser_name(name)}(", literal(name)
-            own = {each: constants[each] for each in constants.keys() & {name}}
+    def definition(signature: str, exchange: str, names: list[str]) -> str:
+        own = {name: constants[name] for name in names if name in constants}
         rules_by_type = switch(exchange, own, f"CAST(NULL AS {schema})")
         body = _parser(protocols.expected_version(exchange), rules_by_type, columns)
-        spark.sql(f"""
-            CREATE OR REPLACE TEMPORARY FUNCTION {signature}message STRING) RETURNS STRING
-            RETURN {body}""")
+        return f"CREATE OR REPLACE TEMPORARY FUNCTION {signature} RETURNS STRING RETURN {body}"
 
-    concurrently(spark, register, [None, *protocols.exchange_names])
+    names = protocols.exchange_names
+    general = definition("parse_fix(exchange_name STRING, message STRING)", "exchange_name", names)
+    named = [definition(f"{parser_name(n)}(message STRING)", literal(n), [n]) for n in names]
+    concurrently(spark, lambda statement: spark.sql(statement), [general, *named])
 
 
 def register_field_splitter(spark: SparkSession) -> None:
