@@ -76,7 +76,8 @@ def similar_documents(
         members = members.join(stars, "doc_id", "left").withColumn("star", F.nvl("star", "doc_id"))
         unsettled = _unsettled(members, scratch)
         hopeful = _hopeful(sets, unsettled, scheme.threshold, scratch)
-        unsettled = _unsettled(members.join(hopeful, "doc_id", "left_semi"), scratch)
+        remaining = unsettled.select(members.columns).join(hopeful, "doc_id", "left_semi")
+        unsettled = _unsettled(remaining, scratch)
         rest = _compare_in_tiles(sets, unsettled, scheme.threshold, tile_rows, tile_shingles)
 
         copies = linkable.join(classes.where("copies > 1"), _DIGEST).select("doc_id", "first")
