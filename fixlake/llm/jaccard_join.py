@@ -76,8 +76,7 @@ def similar_documents(
         members = members.join(stars, "doc_id", "left").withColumn("star", F.nvl("star", "doc_id"))
         unsettled = _unsettled(members, scratch)
         hopeful = _hopeful(sets, unsettled, scheme.threshold, scratch)
-        remaining = unsettled.select(members.columns).join(hopeful, "doc_id", "left_semi")
-        unsettled = _unsettled(remaining, scratch)
+        unsettled = _unsettled(_merged(unsettled.join(hopeful, "doc_id", "left_semi")), scratch)
         rest = _compare_in_tiles(sets, unsettled, scheme.threshold, tile_rows, tile_shingles)
 
         copies = linkable.join(classes.where("copies > 1"), _DIGEST).select("doc_id", "first")
@@ -151,6 +150,12 @@ def _unsettled(members: DataFrame, scratch: Scratch) -> DataFrame:
     return scratch.stage_lookup(members.join(divided, NEIGHBOURHOOD)).rows
 
 
+def _merged(unsettled: DataFrame) -> DataFrame:
+    """Unite the neighbourhoods around one main star, so that a set travels to them only once."""
+    pivot = F.col("main.star").alias("pivot")
+    return unsettled.select("doc_id", "n_shingles", "star", pivot, "band").distinct()
+
+
 def _hopeful(
     sets: DataFrame, unsettled: DataFrame, threshold: Fraction, scratch: Scratch
 ) -> DataFrame:
