@@ -3,8 +3,8 @@
 Each byte is mapped to a character of its own, and each token becomes a piece of such characters
 whose score is its negative rank. Merging by best score is then merging by lowest rank.
 
-What counts as a letter or digit follows the Unicode version of the ``regex`` package. A tokenizer
-with older tables cuts differently around the characters that were added since.
+The split pattern is matched by the engine of the ``tokenizers`` package, which agrees with tiktoken
+on what is a letter, a digit or white space. Engines of another Unicode version cut differently.
 """
 
 import base64
@@ -16,11 +16,11 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructType
 from sentencepiece import SentencePieceProcessor
+from tokenizers import Regex, pre_tokenizers
 
 from fixlake.llm import arrays
 from fixlake.llm.batches import TextFunction, map_texts
@@ -104,7 +104,7 @@ class Encoder(dict):
 
     def __init__(self, vocabulary: Vocabulary):
         self._model = SentencePieceProcessor(model_proto=vocabulary.model)
-        self._pre_tokens = regex.compile(vocabulary.pattern).findall
+        self._splitter = pre_tokenizers.Split(Regex(vocabulary.pattern), "removed", invert=True)
         self._characters = 0
 
     def __missing__(self, pre_token: str) -> bytes:
@@ -124,6 +124,9 @@ class Encoder(dict):
         ids = np.frombuffer(b"".join(packed), np.int32)
         return arrays.to_lists(ids, np.array([len(text) // ids.itemsize for text in packed]))
 
+    def _pre_tokens(self, text: str) -> list[str]:
+        return [match for match, _ in self._splitter.pre_tokenize_str(text)]
+
 
 class Decoder:
     """Holds the model's pieces, mapped back to bytes."""

@@ -1,7 +1,6 @@
 """Counting, encoding and decoding tokens, against the tokenizers' own libraries."""
 
 import base64
-import unicodedata
 from random import Random
 
 import numpy as np
@@ -99,9 +98,8 @@ def test_round_trip_of_odd_and_long_rows(spark, vocabulary):
 @pytest.mark.parametrize("name", [BYTE_RANKS, "byte_bpe_50k.tiktoken"])
 def test_ids_around_every_common_character_with_little_memory(name, monkeypatch):
     monkeypatch.setattr(byte_bpe, "REMEMBERED_CHARACTERS", 5000)
-    characters = map(chr, [*range(0x3100), *range(0x1F300, 0x1F700)])
-    assigned = [each for each in characters if unicodedata.category(each) != "Cn"]
-    texts = [f"a{c}1 {c}{c} . {c}'s" for c in assigned]
+    code_points = [*range(0x3100), *range(0x1F300, 0x1F700), *range(0xE000, 0x34000, 23)]
+    texts = [f"a{c}1 {c}{c} . {c}'s" for c in map(chr, code_points)]
     encoder = byte_bpe.Encoder(byte_bpe.read_ranks(tokenizer_file(name)))
     ids = encoder.encode(pa.array(texts)).to_pylist()
     assert ids == [*map(library_encoder(tokenizer_file(name)), texts)] and len(encoder) <= 5001
