@@ -7,7 +7,7 @@ from 1, and all else is read from arrays by place.
 
 from pyspark.sql import DataFrame
 
-from fixlake.functions.documents import json_escaped
+from fixlake.functions.renderings import json_template
 from fixlake.functions.sql import is_in, matches
 from fixlake.functions.values import FORMS
 from fixlake.functions.wire import TAG_PATTERN
@@ -23,6 +23,8 @@ _SLOTS = """transform(members, (member, at) -> struct(
     IF(member.is_count, concat_ws('/', member.groups.tag, member.field.tag, ''), NULL) AS counts,
     at > 0 AND size(member.groups) > size(members[at - 1].groups) AS opens_entry))"""
 
+_GROUPED = "slot.depth > 0 OR slot.counts IS NOT NULL"
+
 _INNERMOST_FIRST = """array_sort(member_slots, (a, b) ->
     2 * (b.depth - a.depth) + int(a.counts IS NULL) - int(b.counts IS NULL))"""
 
@@ -31,9 +33,10 @@ def type_rules(types: DataFrame, *key: str) -> DataFrame:
     """Turn the ``members`` of each message type into the columns that the content checks read.
 
     * ``member_tags``: the tags of all members, joined by commas;
-    * ``member_names``, ``member_keys``: each one's name, plain and as the start of a JSON pair;
+    * ``member_names``, ``member_templates``: each one's name, and its JSON pair but for the value;
     * ``member_forms``: the number of its form from 1, null for free text;
     * ``member_slots``: its standing among the groups;
+    * ``member_outermost``, ``member_grouped``: whether it is in no group; in one or counts one;
     * ``required_places``, ``group_places``: those that must be sent, or have to do with groups;
     * ``contested_slots``: the slots of tags that have several different ones, innermost first.
     """
@@ -50,16 +53,18 @@ def type_rules(types: DataFrame, *key: str) -> DataFrame:
         f"WHEN {is_in('fix_type', form.fix_types)} THEN {number}"
         for number, form in enumerate(FORMS, start=1)
     )
-    json_key = f"""concat('"', {json_escaped("name")}, '":')"""
+    first_name = "get(members, find_in_set(slot.tag, member_tags) - 1).field.name"
     required = "filter(members, member -> member.required).field.tag"
-    grouped = "filter(member_slots, slot -> slot.depth > 0 OR slot.counts IS NOT NULL).tag"
+    grouped = f"filter(member_slots, slot -> {_GROUPED}).tag"
     return compute_once(indexed, shared=f"filter(member_slots, slot -> {differs}).tag").selectExpr(
         *key,
         "member_tags",
         "members.field.name AS member_names",
-        f"transform(members.field.name, name -> {json_key}) AS member_keys",
+        f"transform(member_slots, slot -> {json_template(first_name, 'slot')}) AS member_templates",
         f"transform(members.field.fix_type, fix_type -> CASE {forms} END) AS member_forms",
         "member_slots",
+        "transform(member_slots, slot -> slot.depth = 0) AS member_outermost",
+        f"transform(member_slots, slot -> {_GROUPED}) AS member_grouped",
         f"{_places(required)} AS required_places",
         f"{_places(grouped)} AS group_places",
         f"filter({_INNERMOST_FIRST}, slot -> array_contains(shared, slot.tag)) AS contested_slots",

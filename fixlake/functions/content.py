@@ -1,18 +1,21 @@
 """Checking the fields of a framed message against the members of its type.
 
-The expressions read the columns of :func:`fixlake.dictionary.rules.type_rules` and three arrays
-that :func:`examine` binds, each with one element per field:
+The expressions read the columns of :func:`fixlake.dictionary.rules.type_rules` and four arrays
+that :func:`examine` binds:
 
 * ``fields``: the ``tag=value`` texts;
-* ``places``: each one's place among the members, 0 if it has none;
-* ``slots``: each one's standing among the groups. This array is null for a message without
-  groups, which is the usual kind and takes a much shorter way.
+* ``places``: each one's first place among the members, 0 if it has none;
+* ``settled``: the place that each takes in this message, which differs if its tag has several;
+* ``slots``: the standing of just the count fields and the fields inside groups, each with its index
+  ``field_at``. This array is null for a message without groups, which is the usual kind.
 """
 
 from fixlake.functions import wire
 from fixlake.functions.sql import first_repeated, let, matches
 from fixlake.functions.values import FORMS, INTEGER
 
+_GROUPED = "arrays_overlap(places, group_places) AND NOT array_contains(places, 0)"
+
 
 def examine(message: str, **renderings: str) -> str:
     """A struct of the first ``problem``, as ``FAULT: explanation``, or else of the renderings.
@@ -26,7 +29,8 @@ def examine(message: str, **renderings: str) -> str:
     return let(
         fields=wire.framed_fields(message),
         places=f"transform(fields, field -> find_in_set({wire.tag_of('field')}, member_tags))",
-        slots=_slots(),
+        settled=f"IF(size(contested_slots) > 0 AND {_GROUPED}, {_settled_places()}, places)",
+        slots=f"IF({_GROUPED}, {_slots()}, NULL)",
         problem=f"""coalesce(
             concat('UNKNOWN_TAG: tag ', {_unknown_tag()}, ' is not a member of the type'),
             concat('BAD_STRUCTURE: ', IF(slots IS NULL, {_repeated("places")}, {_group_flaw()})),
@@ -37,12 +41,17 @@ def examine(message: str, **renderings: str) -> str:
 
 
 def _slots() -> str:
-    settled = f"IF(size(contested_slots) = 0, places, {_settled_places()})"
     # A struct that was built here is much quicker to read than one inside the joined row.
-    copied = f"""transform(transform({settled}, place -> element_at(member_slots, place)), slot ->
-        struct(slot.tag, slot.depth, slot.within, slot.counts, slot.opens_entry))"""
-    grouped = "arrays_overlap(places, group_places) AND NOT array_contains(places, 0)"
-    return f"IF({grouped}, {copied}, NULL)"
+    return let(
+        indices="""filter(
+            sequence(0, size(fields) - 1), at -> element_at(member_grouped, settled[at]))""",
+        result="""zip_with(
+            indices,
+            transform(indices, at -> element_at(member_slots, settled[at])),
+            (at, slot) -> struct(
+                at AS field_at, slot.tag, slot.depth, slot.within, slot.counts, slot.opens_entry)
+        )""",
+    )
 
 
 def _settled_places() -> str:
@@ -81,8 +90,9 @@ def _twice(tag: str) -> str:
 
 def _group_flaw() -> str:
     """Once every field is known to stand where it may, each group can be checked on its own."""
-    strays = f"filter(slots, (slot, at) -> NOT {_may_follow('slot', 'get(slots, at - 1)')})"
-    outermost = "filter(places, (place, at) -> slots[at].depth = 0)"
+    previous = "get(member_slots, get(settled, slot.field_at - 1) - 1)"
+    strays = f"filter(slots, slot -> NOT {_may_follow('slot', previous)})"
+    outermost = "filter(settled, place -> element_at(member_outermost, place))"
     return f"""coalesce(
         concat('tag ', get({strays}, 0).tag, ' stands outside the entries of its group'),
         {let(outermost=outermost, result=_repeated("outermost"))},
@@ -101,8 +111,8 @@ def _repeated_in_entry() -> str:
 
 def _wrong_count() -> str:
     """Each count field of the group at ``path`` makes entries due, and each entry pays one off."""
-    steps = f"""array_compact(zip_with(slots, fields, (slot, field) -> CASE
-        WHEN slot.counts = path THEN {wire.value_of("field")}
+    steps = f"""array_compact(transform(slots, slot -> CASE
+        WHEN slot.counts = path THEN {wire.value_of("fields[slot.field_at]")}
         WHEN slot.opens_entry AND slot.within = path THEN '' END))"""
     due = f"""aggregate({steps}, 0L, (due, stated) ->
         CASE WHEN stated = '' THEN due - 1 WHEN due = 0 THEN {INTEGER.read("stated")} END)"""

@@ -5,12 +5,14 @@ These are expressions for :func:`fixlake.functions.content.examine`, whose array
 
 from fixlake.functions import wire
 from fixlake.functions.documents import json_escaped, needs_escaping
+from fixlake.functions.sql import literal
 
 JSON = "json_data"
 JSON_COUNTS = "json_counts"
 GROUP_FIELDS = "group_fields"
 
-_VALUE = wire.value_of("field")
+# Marks in unfinished JSON. No name or value holds them, as JSON escapes all control characters.
+_HOLE, _SAME_ENTRY, _NEW_ENTRY = "\x02", "\x03", "\x04"
 
 
 def by_name(message: str) -> dict[str, str]:
@@ -18,55 +20,64 @@ def by_name(message: str) -> dict[str, str]:
     return {JSON: json_form(message), JSON_COUNTS: json_counts(), GROUP_FIELDS: group_fields()}
 
 
+def json_template(name: str, slot: str) -> str:
+    """A member's JSON pair with a hole for the value, which does not depend on its neighbours.
+
+    It starts with a mark for each group around it, and ends by closing them all. A count field
+    has an empty array and no hole.
+    """
+    opens = f"int({slot}.opens_entry)"
+    return f"""concat(
+        repeat({literal(_SAME_ENTRY)}, {slot}.depth - {opens}),
+        repeat({literal(_NEW_ENTRY)}, {opens}),
+        '"', {json_escaped(name)}, '":',
+        IF({slot}.counts IS NULL, concat('"', {literal(_HOLE)}, '"'), '[]'),
+        repeat('}}]', {slot}.depth))"""
+
+
 def json_form(message: str) -> str:
-    """A JSON object from names to unchanged values, with each group as an array of objects."""
+    """A JSON object from names to unchanged values, with each group as an array of objects.
+
+    The fields' templates are filled and joined. Then, level by level, each mark takes back the
+    closing of the group that its field continues.
+    """
     escaped = f"transform(fields, field -> {json_escaped('field')})"
-    return _json_of(f"IF({needs_escaping(message)}, {escaped}, fields)")
+    pairs = f"""zip_with(
+        settled,
+        IF({needs_escaping(message)}, {escaped}, fields),
+        (place, field) -> replace(
+            element_at(member_templates, place), {literal(_HOLE)}, {wire.value_of("field")}))"""
+    reopened = _replaced("joined", "}]," + _SAME_ENTRY, ",")
+    entered = _replaced(_replaced("joined", "}]," + _NEW_ENTRY, "},{"), "[]," + _NEW_ENTRY, "[{")
+    return f"""aggregate(
+        coalesce(array_remove(array_distinct(slots.depth), 0), array()),
+        concat('{{', array_join({pairs}, ','), '}}'),
+        (joined, level) -> {reopened},
+        joined -> IF(slots IS NULL, joined, {entered}))"""
 
 
 def json_counts() -> str:
     """The numbers of outer keys, of entries and of values in the JSON form."""
 
-    def count(condition: str, without_groups: str) -> str:
-        return f"IF(slots IS NULL, {without_groups}, size(filter(slots, slot -> {condition})))"
+    def count(condition: str) -> str:
+        return f"IF(slots IS NULL, 0, size(filter(slots, slot -> {condition})))"
 
     return f"""struct(
-        {count("slot.depth = 0", "size(fields)")} AS top_keys,
-        {count("slot.opens_entry", "0")} AS entries,
-        {count("slot.counts IS NULL", "size(fields)")} AS leaves)"""
+        size(fields) - {count("slot.depth > 0")} AS top_keys,
+        {count("slot.opens_entry")} AS entries,
+        size(fields) - {count("slot.counts IS NOT NULL")} AS leaves)"""
 
 
 def group_fields() -> str:
     """The count fields and the fields inside groups, in order; null if there is no entry."""
-    described = f"""transform(fields, (field, at) -> IF(
-        slots[at].depth > 0 OR slots[at].counts IS NOT NULL,
-        struct(
-            element_at(member_names, places[at]) AS name,
-            {_VALUE} AS value,
-            slots[at].depth,
-            slots[at].opens_entry,
-            slots[at].counts IS NOT NULL AS is_count),
-        NULL))"""
-    return f"IF(array_contains(slots.opens_entry, TRUE), array_compact({described}), NULL)"
-
-
-def _json_of(escaped_fields: str) -> str:
-    pairs = f"""zip_with(places, {escaped_fields}, (place, field) ->
-        concat(element_at(member_keys, place), '"', {_VALUE}))"""
-    key = "element_at(member_keys, places[at])"
-    pieces = f"""transform({escaped_fields}, (field, at) -> CASE
-        WHEN slots[at].counts IS NULL THEN concat({key}, '"', {_VALUE}, '"', {_json_after("at")})
-        WHEN get(slots, at + 1).depth > slots[at].depth THEN concat({key}, '[{{')
-        ELSE concat({key}, '[]', {_json_after("at")}) END)"""
-    return f"""IF(
-        slots IS NULL,
-        concat('{{', array_join({pairs}, '",'), '"}}'),
-        concat('{{', array_join({pieces}, '')))"""
-
-
-def _json_after(at: str) -> str:
-    """The brackets and commas from the end of a field's value to the next key, or to the end."""
-    slot, following = f"slots[{at}]", f"get(slots, {at} + 1)"
-    separator = f"IF({following} IS NULL, '}}', IF({following}.opens_entry, '}},{{', ','))"
-    levels_left = f"{slot}.depth - coalesce({following}.depth, 0)"
-    return f"IF({levels_left} = 0, {separator}, concat(repeat('}}]', {levels_left}), {separator}))"
+    described = f"""transform(slots, slot -> struct(
+        element_at(member_names, places[slot.field_at]) AS name,
+        {wire.value_of("fields[slot.field_at]")} AS value,
+        slot.depth,
+        slot.opens_entry,
+        slot.counts IS NOT NULL AS is_count))"""
+    return f"IF(array_contains(slots.opens_entry, TRUE), {described}, NULL)"
+
+
+def _replaced(text: str, old: str, new: str) -> str:
+    return f"replace({text}, {literal(old)}, {literal(new)})"

@@ -79,6 +79,17 @@ def test_json_nests_groups_and_keeps_values(spark, exchanges):
     ]
 
 
+def test_values_that_look_like_json_structure_stay_values(spark, exchanges):
+    value = "}],\x03[],\x04}],\x04\x02"
+    text = order(f"58={value}|453=2|448={value}|802=2|523={value}|523=t|448=Q|802=1|523=u")
+    document = json.loads(decoded(spark, exchanges, [text]).first().json_data)
+    assert document["Text"] == value
+    assert document["NoPartyIDs"] == [
+        {"PartyID": value, "NoPartySubIDs": [{"PartySubID": value}, {"PartySubID": "t"}]},
+        {"PartyID": "Q", "NoPartySubIDs": [{"PartySubID": "u"}]},
+    ]
+
+
 def test_very_long_messages_are_read_to_their_end(spark, exchanges):
     entries = "|79=X|80=1" * 20_000
     texts = [order(f"78=20000{entries}"), order(f"78=20000{entries}|80=2"), f"1=x{SOH}" * 50_000]
