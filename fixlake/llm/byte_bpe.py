@@ -8,9 +8,10 @@ on what is a letter, a digit or white space. Engines of another Unicode version
 """
 
 import base64
-from array import array
+import string
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -20,7 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructType
 from sentencepiece import SentencePieceProcessor
-from tokenizers import Regex, pre_tokenizers
+from tokenizers import Regex
+from tokenizers.pre_tokenizers import Split
 
 from fixlake.llm import arrays
 from fixlake.llm.batches import TextFunction, map_texts
@@ -31,9 +33,18 @@ from fixlake.llm.sharing import share
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 REMEMBERED_CHARACTERS = 2_000_000
 
+_ONE_WORD = r"^ ?\pL+$"
+_PRE_TOKENS_PER_CALL = 32
+
 # Byte b is written as the character U+0100 + b, none of which sentencepiece treats specially.
-_TO_CHARACTERS = {byte: 0x100 + byte for byte in range(256)}
-_TO_BYTES = {character: byte for byte, character in _TO_CHARACTERS.items()}
+_FIRST_CHARACTER = 0x100
+_TO_CHARACTERS = {byte: _FIRST_CHARACTER + byte for byte in range(256)}
+
+# Classes of ASCII bytes, and the bytes with which any white space starts in UTF-8.
+_LETTERS_AND_DIGITS = (string.ascii_letters + string.digits).encode()
+_SIGNS = string.punctuation.encode()
+_WHITE_SPACE = string.whitespace.encode()
+_OPENING_WHITE_SPACE = _WHITE_SPACE + b"\xc2\xe1\xe2\xe3"
 
 
 @dataclass(frozen=True)
@@ -99,42 +110,70 @@ def encode_and_decode(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame
     return map_texts(documents, prepare, "ids array<int>, decoded binary")
 
 
-class Encoder(dict):
-    """Maps pre-tokens to their packed ids, and remembers a bounded number of them."""
+class Encoder:
+    """Encodes batches of texts, each distinct stretch of about a word only once.
+
+    The ids of the stretches that came first are remembered, up to a bound. Frequent words come
+    early, so they are among them.
+    """
 
     def __init__(self, vocabulary: Vocabulary):
         self._model = SentencePieceProcessor(model_proto=vocabulary.model)
-        self._splitter = pre_tokenizers.Split(Regex(vocabulary.pattern), "removed", invert=True)
-        self._characters = 0
-
-    def __missing__(self, pre_token: str) -> bytes:
-        if self._characters > REMEMBERED_CHARACTERS:
-            self.clear()
-            self._characters = 0
-        self._characters += len(pre_token)
-        piece = _as_piece(pre_token.encode())
-        # A pre-token that is a token stays whole, even if no order of merges would reach it.
-        whole = self._model.piece_to_id(piece)
-        ids = self._model.encode(piece) if self._model.is_unknown(whole) else [whole]
-        return self.setdefault(pre_token, array("i", ids).tobytes())
+        self._tokens = _tokens_of(self._model)
+        self._splitter = Split(Regex(vocabulary.pattern), "removed", invert=True)
+        self._usual_pattern = vocabulary.pattern == SPLIT_PATTERN
+        self._known = pa.array([], pa.large_string())
+        self._known_ids = pa.array([], pa.list_(pa.int32()))
+
+    def __len__(self) -> int:
+        return len(self._known)
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The list of ids of each text."""
-        packed = [b"".join(map(self.__getitem__, self._pre_tokens(t))) for t in texts.to_pylist()]
-        ids = np.frombuffer(b"".join(packed), np.int32)
-        return arrays.to_lists(ids, np.array([len(text) // ids.itemsize for text in packed]))
-
-    def _pre_tokens(self, text: str) -> list[str]:
-        return [match for match, _ in self._splitter.pre_tokenize_str(text)]
+        if not self._usual_pattern:
+            return self._encode_each(texts, np.zeros(len(texts), bool))
+        stretches, counts = _stretches(texts)
+        coded = pa.concat_arrays([self._known, stretches]).dictionary_encode()
+        new, indices = coded.dictionary[len(self) :], coded.indices[len(self) :]
+        are_words = np.asarray(pc.match_substring_regex(new, _ONE_WORD))
+        ids = pa.concat_arrays([self._known_ids, self._encode_each(new, are_words)])
+        kept = np.cumsum(pc.utf8_length(coded.dictionary)).searchsorted(REMEMBERED_CHARACTERS)
+        self._known, self._known_ids = coded.dictionary[:kept], ids[:kept]
+        return _joined(ids.take(indices), counts)
+
+    def _encode_each(self, stretches: pa.Array, are_words: np.ndarray) -> pa.Array:
+        lists = self._pre_tokens(stretches, are_words)
+        pre_tokens = lists.flatten().cast(pa.large_binary())
+        # A pre-token that is a token stays whole, even if no order of merges would reach it.
+        whole = pc.index_in(pre_tokens, self._tokens)
+        ids = pc.if_else(whole.is_valid(), _each_alone(whole), self._merged(pre_tokens))
+        return _joined(ids, np.asarray(lists.value_lengths()))
+
+    def _pre_tokens(self, stretches: pa.Array, are_words: np.ndarray) -> pa.Array:
+        """The matches of the pattern in each stretch. A word is one match, and needs no search."""
+        found = map(self._splitter.pre_tokenize_str, stretches.filter(~are_words).to_pylist())
+        words = _each_alone(stretches)
+        others = pa.array([[match for match, _ in matches] for matches in found], words.type)
+        chosen = np.where(are_words, np.arange(len(words)), len(words) + np.cumsum(~are_words) - 1)
+        return pa.concat_arrays([words, others]).take(chosen)
+
+    def _merged(self, pre_tokens: pa.Array) -> pa.Array:
+        """Several pre-tokens share a call, each ended by a character that merges with nothing."""
+        data, bounds = _bytes_of(pre_tokens)
+        characters = np.frombuffer(data, np.uint8).astype("<u2") + _FIRST_CHARACTER
+        text = np.insert(characters, bounds[1:], ord("|")).tobytes().decode("utf-16-le")
+        starts = (bounds + np.arange(len(bounds)))[:-1:_PRE_TOKENS_PER_CALL].tolist()
+        parts = (self._model.encode(text[a:b]) for a, b in pairwise([*starts, len(text)]))
+        ids = np.fromiter(chain.from_iterable(parts), np.int32)
+        ends = ids == self._model.unk_id()
+        return arrays.to_lists(ids[~ends], np.diff(np.flatnonzero(ends), prepend=-1) - 1)
 
 
 class Decoder:
     """Holds the model's pieces, mapped back to bytes."""
 
     def __init__(self, vocabulary: Vocabulary):
-        model = SentencePieceProcessor(model_proto=vocabulary.model)
-        pieces = model.id_to_piece(list(range(model.unk_id())))
-        self._tokens = pa.array([piece.translate(_TO_BYTES).encode("latin-1") for piece in pieces])
+        self._tokens = _tokens_of(SentencePieceProcessor(model_proto=vocabulary.model))
 
     def decode(self, lists: pa.Array) -> pa.Array:
         """The bytes of each list of ids."""
@@ -146,5 +185,53 @@ class Decoder:
         return pc.if_else(lists.is_valid(), joined, None)
 
 
+def _stretches(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Texts cut into stretches of about a word, end to end, and the number of them in each text.
+
+    Whatever else surrounds it, a match of :data:`SPLIT_PATTERN` starts at the last white space
+    before a visible character, and at a sign or white space after a letter or digit. The cuts are
+    those of such places that single bytes give away.
+    """
+    data, bounds = _bytes_of(texts)
+
+    def among(choices: bytes) -> np.ndarray:
+        return np.frombuffer(data.translate(bytes(byte in choices for byte in range(256))), bool)
+
+    cuts = np.zeros(len(data) + 1, bool)
+    cuts[:-2] = among(_WHITE_SPACE)[:-1] & ~among(_OPENING_WHITE_SPACE)[1:]
+    # What follows the last byte of a text belongs to the next one.
+    cuts[bounds[1:] - 1] = False
+    cuts[1:-1] |= among(_LETTERS_AND_DIGITS)[:-1] & among(_SIGNS + _WHITE_SPACE)[1:]
+    cuts[bounds] = True
+    starts = np.flatnonzero(cuts)
+    buffers = pa.py_buffer(starts), pa.py_buffer(data)
+    stretches = pa.LargeStringArray.from_buffers(len(starts) - 1, *buffers)
+    return stretches, np.diff(starts.searchsorted(bounds))
+
+
+def _bytes_of(texts: pa.Array) -> tuple[bytes, np.ndarray]:
+    """The bytes of all texts end to end, with where each starts and then where the last ends."""
+    texts = texts.cast(pa.large_binary())
+    _, offset_buffer, byte_buffer = texts.buffers()
+    offsets = np.frombuffer(offset_buffer, np.int64, len(texts) + 1, 8 * texts.offset)
+    return bytes((byte_buffer or b"")[offsets[0] : offsets[-1]]), offsets - offsets[0]
+
+
+def _each_alone(values: pa.Array) -> pa.Array:
+    return arrays.to_lists(values, np.ones(len(values), int))
+
+
+def _joined(lists: pa.Array, counts: np.ndarray) -> pa.Array:
+    """One list for each count, made of so many consecutive ones."""
+    values, lengths = arrays.from_lists(lists)
+    return arrays.to_lists(values, arrays.sums(lengths, counts))
+
+
+def _tokens_of(model: SentencePieceProcessor) -> pa.Array:
+    """The bytes of each piece, by id: the low byte of each of its characters."""
+    pieces = model.id_to_piece(list(range(model.unk_id())))
+    return pa.array([piece.encode("utf-16-le")[::2] for piece in pieces])
+
+
 def _as_piece(token: bytes) -> str:
     return token.decode("latin-1").translate(_TO_CHARACTERS)

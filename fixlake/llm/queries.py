@@ -81,10 +81,11 @@ def byte_bpe_round_trip(
 def tokenized(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """The columns of :func:`byte_bpe_round_trip` for any documents, and the ``ids`` themselves."""
     vocabulary = byte_bpe.read_ranks(tokenizer_file(BYTE_RANKS, tokenizer_dir))
+    bracketed = F.to_json("ids").cast("binary")
     return byte_bpe.encode_and_decode(documents, vocabulary).select(
         "doc_id",
         F.array_size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2(F.substring(bracketed, 2, F.length(bracketed) - 2), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
         "ids",
     )

@@ -105,6 +105,24 @@ def test_ids_around_every_common_character_with_little_memory(name, monkeypatch)
     assert ids == [*map(library_encoder(tokenizer_file(name)), texts)] and len(encoder) <= 5001
 
 
+def test_cutting_a_batch_into_stretches_changes_no_id(vocabulary):
+    random, encode = Random(3), library_encoder(tokenizer_file(BYTE_RANKS))
+    alphabet = "    \n\n\t\r\v\x1c\x85\xa0\u1680\u2003\u3000''stre10.-é語の—\x00"
+    texts = ["".join(random.choices(alphabet, k=random.randrange(12))) for _ in range(20_000)]
+    encoder = byte_bpe.Encoder(vocabulary)
+    for start, size in [(0, 20_000), (77, 100), (5, 0)]:
+        ids = encoder.encode(pa.array(texts).slice(start, size))
+        assert ids.to_pylist() == [*map(encode, texts[start : start + size])]
+    for few in ([""], ["", ""], [" "], ["", "\n\n", "a"]):
+        assert encoder.encode(pa.array(few)).to_pylist() == [*map(encode, few)]
+
+
+def test_another_pattern_sees_whole_texts(tmp_path):
+    path = write_ranks(tmp_path / "ranks", [*(bytes([n]) for n in range(256)), b"a "])
+    encoder = byte_bpe.Encoder(byte_bpe.read_ranks(path, r"\S+ ?|\s"))
+    assert encoder.encode(pa.array(["a a", ""])).to_pylist() == [[256, 97], []]
+
+
 def test_a_token_that_no_merge_reaches_is_still_used(tmp_path):
     path = write_ranks(tmp_path / "ranks", [*(bytes([n]) for n in range(256)), b"ab", b"xyz"])
     ids = byte_bpe.Encoder(byte_bpe.read_ranks(path)).encode(pa.array(["xyz,abxyz"]))
