@@ -1,64 +1,70 @@
-"""The symbols in which a language model reads text: frequent words, and shapes for all others."""
+"""How a language model reads text: every word as a 64-bit hash, and its spelling byte by byte."""
 
-import string
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+from xxhash import xxh3_64_intdigest
 
 from fixlake.llm import arrays
 from fixlake.llm.words import split_words
 
-# The symbol before a text's first word, and that of a word which is said a third time in a row.
-START, STUTTER = 0, 1
+# What stands before a text's first word, and for a word which is said a third time in a row.
+# Being white space, neither can be mistaken for a word.
+START, STUTTER = b"\n", b"\t"
 
-_LENGTHS = (4, 8, 14, 25)
-_SHAPES = (6, 6, len(_LENGTHS) + 1)
-_FIRST_SHAPE = 2
-FIRST_WORD = _FIRST_SHAPE + int(np.prod(_SHAPES))
+_SPACE = ord(" ")
+
+
+def read(texts: pa.Array, stutters: bool) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+    """The distinct spellings, every word as an index into them, and the words per text.
+
+    Third and later repeats of a word are read as :data:`STUTTER`, or else left out.
+    """
+    distinct, words, lengths = split_words(texts)
+    spellings = [*distinct.cast(pa.large_binary()).to_pylist(), STUTTER]
+    repeated = (words == np.roll(words, 1)) & (words == np.roll(words, 2))
+    repeated &= arrays.ranges(0, lengths) >= 2
+    if stutters:
+        return spellings, np.where(repeated, len(distinct), words), lengths
+    return spellings, words[~repeated], arrays.sums(~repeated, lengths)
+
+
+def hashes(spellings: list[bytes]) -> np.ndarray:
+    """The hash of each word."""
+    return np.fromiter(map(xxh3_64_intdigest, spellings), np.uint64, len(spellings)).view(np.int64)
+
+
+def byte_triples(spellings: list[bytes]) -> np.ndarray:
+    """Each byte of the words with the two before it. Two spaces start a word, and one ends it."""
+    spelled = np.frombuffer(b" ".join([b" ", *spellings, b""]), np.uint8).astype(np.int32)
+    first = np.where(spelled[1:-1] == _SPACE, _SPACE, spelled[:-2])
+    return first << 16 | spelled[1:-1] << 8 | spelled[2:]
 
 
 @dataclass(frozen=True)
-class Alphabet:
-    """The words that are symbols of their own."""
-
-    words: pa.Array
-
-    def __len__(self) -> int:
-        return FIRST_WORD + len(self.words)
-
-    def symbols_of(self, words: pa.Array) -> np.ndarray:
-        """The symbol of each word, taken by itself."""
-        known = np.asarray(pc.index_in(words, self.words).fill_null(-1), np.int64)
-        return np.where(known < 0, _FIRST_SHAPE + _shapes(words), FIRST_WORD + known)
-
-    def read(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """One symbol per word of the texts, and the number of words in each."""
-        distinct, words, lengths = split_words(texts)
-        symbols = self.symbols_of(distinct)[words]
-        repeated = (words == np.roll(words, 1)) & (words == np.roll(words, 2))
-        symbols[repeated & (arrays.ranges(0, lengths) >= 2)] = STUTTER
-        return symbols, lengths
-
-
-def _shapes(words: pa.Array) -> np.ndarray:
-    """Class words by their kind of characters, by the signs that end them and by their length."""
-    stems = pc.ascii_rtrim(words, string.punctuation)
-    length = np.asarray(pc.utf8_length(stems))
-    signs = np.asarray(pc.binary_length(words)) - np.asarray(pc.binary_length(stems))
-    kind = _first_that_holds(
-        length == 0,
-        pc.utf8_is_digit(stems),
-        pc.invert(pc.utf8_is_alpha(stems)),
-        pc.utf8_is_title(stems),
-        pc.utf8_is_upper(stems),
-    )
-    ending = _first_that_holds(
-        signs == 0, signs == 2, signs > 2, pc.ends_with(words, "."), pc.ends_with(words, ",")
-    )
-    return np.ravel_multi_index((kind, ending, np.digitize(length, _LENGTHS)), _SHAPES)
-
-
-def _first_that_holds(*conditions) -> np.ndarray:
-    return np.select(list(map(np.asarray, conditions)), range(len(conditions)), len(conditions))
+class Spelling:
+    """A distribution over all words: each byte's ``nats``, in ``rows`` by the two before it."""
+
+    rows: np.ndarray
+    nats: np.ndarray
+
+    @classmethod
+    def from_counts(cls, triples: np.ndarray, counts: np.ndarray) -> "Spelling":
+        """Back off from distinct triples to pairs as Witten and Bell do, and add one to those."""
+        pairs = np.bincount(triples & 0xFFFF, counts, 256 * 256).reshape(256, 256) + 1
+        after_one = pairs / pairs.sum(axis=1, keepdims=True)
+        contexts, context = np.unique(triples >> 8, return_inverse=True)
+        after_two = np.zeros((len(contexts), 256))
+        after_two[context, triples & 0xFF] = counts
+        after_two += np.count_nonzero(after_two, axis=1, keepdims=True) * after_one[contexts & 0xFF]
+        after_two /= after_two.sum(axis=1, keepdims=True)
+        rows = np.arange(256 * 256) & 0xFF
+        rows[contexts] = 256 + np.arange(len(contexts))
+        return cls(rows, -np.log(np.concatenate([after_one, after_two])))
+
+    def surprisals(self, spellings: list[bytes]) -> np.ndarray:
+        """The nats that it costs to spell each word, its end included."""
+        triples = byte_triples(spellings)
+        starts = arrays.offsets(np.fromiter(map(len, spellings), np.int64) + 1)[:-1]
+        return np.add.reduceat(self.nats[self.rows[triples >> 8], triples & 0xFF], starts)

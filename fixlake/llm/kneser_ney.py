@@ -1,13 +1,12 @@
 """Interpolated modified Kneser-Ney smoothing (Chen and Goodman, 1998) over a shard of counts.
 
-An n-gram is one integer with a digit of ``bits`` bits per symbol, the last word lowest. The highest
-order counts occurrences; each lower one counts the distinct symbols that an n-gram follows.
+The highest order counts occurrences; each lower one counts the distinct words that an n-gram
+follows. An n-gram's probability is its own share, plus what its context passes down times the
+probability that the next lower order gives it.
 """
 
 import numpy as np
 
-from fixlake.llm import arrays
-
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
 
@@ -30,31 +29,17 @@ def estimate_discounts(having: np.ndarray) -> np.ndarray:
     return np.array([0, *FALLBACK_DISCOUNTS])
 
 
-def continuations(grams: np.ndarray, order: int, bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """The n-grams of ``order`` that end the distinct longer ``grams``, and how many each ends."""
-    return np.unique(grams & ((1 << order * bits) - 1), return_counts=True)
-
-
-class Order:
-    """The sorted n-grams of one order. Of each context it must hold all of them or none."""
-
-    def __init__(self, grams: np.ndarray, counts: np.ndarray, discounts: np.ndarray, bits: int):
-        starts, lengths = arrays.runs(grams >> bits)
-        totals = arrays.sums(counts, lengths)
-        taken = discounts[np.minimum(counts, 3)]
-        self._bits = bits
-        self._grams, self._contexts = grams, grams[starts] >> bits
-        self._own_shares = (counts - taken) / np.repeat(totals, lengths)
-        self._passed_down = np.add.reduceat(taken, starts) / totals
-
-    def interpolate(self, grams: np.ndarray, lower: np.ndarray | float) -> np.ndarray:
-        """The probabilities of n-grams, from those that the next ``lower`` order gives them."""
-        passed_down = _look_up(self._contexts, self._passed_down, grams >> self._bits, 1.0)
-        return _look_up(self._grams, self._own_shares, grams, 0.0) + passed_down * lower
+def shares(
+    contexts: np.ndarray, counts: np.ndarray, discounts: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each n-gram's own share, and what its context passes down. No context may be incomplete."""
+    _, context = np.unique(contexts, return_inverse=True)
+    taken = discounts[np.minimum(counts, 3)]
+    totals = np.bincount(context, counts)[context]
+    return (counts - taken) / totals, np.bincount(context, taken)[context] / totals
 
 
-def _look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, absent: float) -> np.ndarray:
-    if not len(keys):
-        return np.full(len(wanted), absent)
-    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return np.where(keys[at] == wanted, values[at], absent)
+def passed_down_by_all(having: np.ndarray, n_grams: int, total: int) -> float:
+    """What a context of ``n_grams`` passes down, from :func:`counts_of_counts` and their total."""
+    taken = estimate_discounts(having)[1:] @ [*having[:2], n_grams - having[:2].sum()]
+    return taken / total if total else 1.0

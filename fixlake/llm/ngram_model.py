@@ -1,14 +1,16 @@
-"""A Kneser-Ney word model whose counts stay in shards, and perplexities by a join with them.
+"""A Kneser-Ney word model that stays in shards, and perplexities by a join with them.
 
-No machine ever holds the model. Batches of text count their n-grams and send them, packed, to
-shards. In training a shard adds them up; in scoring it meets the stored counts and sends back one
-partial sum per document. Only tables with one entry per symbol are broadcast.
+No machine ever holds the model or its vocabulary. Every n-gram, single words included, lies in the
+shard of its 64-bit hash. A word's surprisal is a sum: the cost of its spelling, what each known
+context before it charges for backing off, and a correction by each known n-gram that it ends. So
+batches of text send their n-grams, packed, to the shards, and each sends back one partial sum per
+document. Only the spelling model, whose size is bounded, is broadcast.
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from itertools import groupby
 from operator import itemgetter
 
@@ -18,135 +20,129 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fixlake.llm import arrays, kneser_ney
-from fixlake.llm.alphabet import FIRST_WORD, START, STUTTER, Alphabet
+from fixlake.llm import alphabet, arrays, kneser_ney
 from fixlake.llm.batches import BATCH_ROWS, bounded, texts_of
 from fixlake.llm.packing import add_up, by_shard, pack, unpack
 from fixlake.llm.sharing import share
 from fixlake.llm.words import WORD
 from fixlake.runtime.scratch import Scratch, keep
+from fixlake.runtime.session import adjusted
 
-LONGEST_KNOWN_WORD = 64
-
-_ROW_BITS = (BATCH_ROWS - 1).bit_length()
 _UNITS_PER_NAT = 1e6
 _NO_ID = -(2**63)
-_PIECES = "shard int, piece binary"
-_COUNTS = "shard int, piece binary, gram_order int, tally array<bigint>"
+_GRAMS_PER_ROW = 2**18
+_PASSES = 4
+_PIECES = "shard int, role int, piece binary"
+_COUNTS = "piece binary, tally array<bigint>"
+_TALLIES = {f"tally_{n}": f"coalesce(sum(tally[{n}]), 0) AS tally_{n}" for n in range(6)}
+
+# Every step is stored, so Spark may free its shuffle as soon as it ends.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+# The roles of pieces, in the order in which a shard reads them: tables before what asks for them.
+_SURPRISALS, _CORRECTIONS, _BACK_OFFS, _QUESTIONS, _ANSWERS = range(5)
 
 Batches = Iterable[pa.RecordBatch]
 
 
 @dataclass(frozen=True)
-class Layout:
-    """How texts become n-grams, and in which shard each n-gram is scored.
-
-    The symbols share out the shards by their frequency, with ``borders`` between them. An n-gram
-    lies in the share of its last but one symbol, at a place that the symbol before decides. So it
-    finds all its contexts in one shard, and even the most frequent word is spread over many.
-    """
+class NgramModel:
+    """Packed ``weights`` of all n-grams, and the nats for the last back-off, to ``spelling``."""
 
-    alphabet: Alphabet
     order: int
-    bits: int
     shards: int
-    borders: np.ndarray
-
-    def grams(self, texts: pa.Array, stutters: bool) -> tuple[np.ndarray, np.ndarray]:
-        """The n-gram that ends at each word, and the text that it is in."""
-        symbols, lengths = self.alphabet.read(texts)
-        if not stutters:
-            symbols, lengths = symbols[symbols != STUTTER], arrays.sums(symbols != STUTTER, lengths)
-        places = arrays.ranges(0, lengths)
-        grams = symbols.copy()
-        for back in range(1, self.order):
-            grams |= np.where(places < back, START, np.roll(symbols, back)) << back * self.bits
-        return grams, arrays.owners(lengths)
-
-    def ending(self, grams: np.ndarray, order: int) -> np.ndarray:
-        """The last ``order`` symbols of each n-gram."""
-        return grams & ((1 << order * self.bits) - 1)
-
-    def shard_of(self, grams: np.ndarray) -> np.ndarray:
-        """The shard in which each n-gram is scored."""
-        context = self.ending(grams >> self.bits, 2)
-        previous = self.ending(context, 1)
-        place = (arrays.scrambled(context) >> 32) / 2**32
-        return (self.borders[previous] + place * np.diff(self.borders)[previous]).astype(np.int64)
-
-    def copies_of(self, grams: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
-        """Indices of n-grams and the shards that need them: of a bigram, its first word's all."""
-        if order > 2 or self.order == 2:
-            return np.arange(len(grams)), self.shard_of(grams)
-        first, last = (self.borders[(grams >> self.bits) + n].astype(np.int64) for n in (0, 1))
-        return arrays.owners(last - first + 1), arrays.ranges(first, last - first + 1)
+    weights: DataFrame
+    spelling: alphabet.Spelling
+    last_back_off: float
+    n_documents: int
 
 
 @dataclass(frozen=True)
-class NgramModel:
-    """Packed ``counts`` of the orders from 2, their ``discounts``, and unigram probabilities."""
+class _Tally:
+    """The counts of counts of one order over all shards, its distinct n-grams and their total."""
 
-    layout: Layout
-    counts: DataFrame
-    discounts: dict[int, np.ndarray]
-    unigrams: np.ndarray
-    n_documents: int
+    having: np.ndarray
+    n_grams: int
+    total: int
+
+    def passed_down(self) -> float:
+        return kneser_ney.passed_down_by_all(self.having, self.n_grams, self.total)
+
+    def shares(self, words: list[np.ndarray], counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """As :func:`kneser_ney.shares`. The one context of single words spans all shards."""
+        discounts = kneser_ney.estimate_discounts(self.having)
+        if len(words) > 1:
+            return kneser_ney.shares(_keys(words[1:]), counts, discounts)
+        own = (counts - discounts[np.minimum(counts, 3)]) / self.total
+        return own, np.full(len(own), self.passed_down())
 
 
 def train_ngram_model(
-    trusted: DataFrame, order: int = 3, symbols: int = 8192, shard_words: int = 2_000_000
+    trusted: DataFrame, order: int = 3, *, shard_words: int = 2_000_000
 ) -> NgramModel:
     """Count every n-gram of every ``trusted`` text, in one shard per ``shard_words`` words.
 
-    The most frequent words fill an alphabet of ``symbols``; each other word counts as its shape.
-    Stutters are left out, so that the model finds them as unlikely as anything it never saw.
+    Every word counts as itself, however rare or long. Single words back off to their spelling,
+    which is learnt from the distinct trusted words. Stutters are left out, so that the model finds
+    them as unlikely as a sign it never saw.
     """
-    bits = (symbols - 1).bit_length()
-    if order < 2 or symbols < FIRST_WORD or order * bits + _ROW_BITS > 63:
-        raise ValueError(f"no model of order {order} can have {symbols} symbols")
-    texts = texts_of(trusted).select("text")
-    alphabet, frequencies = _learn_alphabet(texts, symbols - FIRST_WORD)
-    shards = math.ceil((frequencies.sum() + 1) / shard_words)
-    borders = arrays.offsets(frequencies) / (frequencies.sum() + 1) * shards
-    layout = Layout(alphabet, order, bits, shards, borders)
-
-    shared = share(trusted.sparkSession, layout)
-    pieces = texts.mapInArrow(partial(_count_batches, shared), _PIECES)
-    gathered = pieces.repartitionById(shards, "shard").sortWithinPartitions("shard")
-    stored = keep(gathered.mapInArrow(partial(_count_shards, shared), _COUNTS), "ngram-counts")
-
-    tallies = np.zeros((order + 1, len(alphabet)), np.int64)
-    entries = stored.select("gram_order", F.posexplode("tally"))
-    for gram_order, place, total in entries.groupBy("gram_order", "pos").sum("col").collect():
-        tallies[gram_order, place] = total
-    discounts = {n: kneser_ney.estimate_discounts(tallies[n, :4]) for n in range(2, order + 1)}
-    counts = stored.dropna(subset="shard").drop("tally")
-    return NgramModel(layout, counts, discounts, _unigrams(tallies[1], bits), trusted.count())
-
-
-def perplexities(documents: DataFrame, model: NgramModel, task_size: float = 4.0) -> DataFrame:
+    if order < 2:
+        raise ValueError(f"no model can have the order {order}")
+    spark, texts = trusted.sparkSession, texts_of(trusted).select("text")
+    words = texts.select(F.explode(F.regexp_extract_all("text", F.lit(WORD), 0)).alias("text"))
+    with adjusted(spark, _FREE_SHUFFLES), Scratch(spark) as scratch:
+        counted = words.groupBy("text").count()
+        vocabulary = scratch.stage(counted, "coalesce(sum(count), 0) AS words")
+        shards = vocabulary.facts["words"] // shard_words + 1
+        spellings = vocabulary.rows.select(F.col("text").cast("binary"))
+        spelling = _learn_spelling(spellings)
+        spelled = spellings.mapInArrow(partial(_spell, share(spark, spelling), shards), _PIECES)
+        pieces = texts.mapInArrow(partial(_count_batches, order, shards), _PIECES)
+        stored, unigrams = _learn_orders(pieces, spelled, order, shards)
+    weights = reduce(DataFrame.union, stored).where(F.col("role") != _SURPRISALS)
+    last_back_off = -math.log(unigrams.passed_down())
+    return NgramModel(order, shards, weights, spelling, last_back_off, trusted.count())
+
+
+def perplexities(
+    documents: DataFrame, model: NgramModel, task_size: float = 4.0, passes: int | None = None
+) -> DataFrame:
     """``doc_id``, ``n_words`` and ``perplexity`` of each document that has words.
 
-    Rows that share an id, null included, are scored as one document. Each shard is copied to as
-    many tasks as it takes for one to score about ``task_size`` times the text it was counted from.
+    Rows that share an id, null included, are scored as one document. A perplexity beyond the range
+    of a double, as of a text that is one very long unknown word, is infinite.
+
+    The documents are dealt to ``passes``, by default up to four, and only one pass has its n-grams
+    on disk at a time. Each shard is copied to as many tasks as it takes for one to score at most
+    about ``task_size`` times the text it was counted from.
     """
-    spark, shards = documents.sparkSession, model.layout.shards
-    larger = documents.count() / max(model.n_documents, BATCH_ROWS)
-    slices = math.ceil(max(larger / task_size, spark.sparkContext.defaultParallelism / shards))
-    layout = share(spark, model.layout)
+    spark, n_documents = documents.sparkSession, documents.count()
+    cores = spark.sparkContext.defaultParallelism
+    passes = passes or min(n_documents // (cores * BATCH_ROWS) + 1, _PASSES)
+    larger = n_documents / passes / max(model.n_documents, BATCH_ROWS)
+    slices = math.ceil(max(larger / task_size, cores / passes / model.shards))
+    spelling = share(spark, model.spelling)
     texts = texts_of(documents).withColumn("doc_id", F.ifnull("doc_id", F.lit(_NO_ID)))
+    dealt = (texts.where(F.pmod(F.hash("doc_id"), F.lit(passes)) == n) for n in range(passes))
+    with adjusted(spark, _FREE_SHUFFLES):
+        scored = [keep(_score_pass(each, model, spelling, slices), "scores") for each in dealt]
+    return reduce(DataFrame.union, scored)
+
+
+def _score_pass(texts: DataFrame, model: NgramModel, spelling: Broadcast, slices: int) -> DataFrame:
+    shards = model.shards
+    ask = partial(_ask, spelling, model.last_back_off, model.order, shards)
     asked = (
-        texts.mapInArrow(partial(_ask, layout), _PIECES)
+        texts.mapInArrow(ask, _PIECES)
         .withColumn("origin", F.spark_partition_id())
         .withColumn("slice", F.col("origin") % slices)
     )
-    counts = model.counts.withColumn("slice", F.explode(F.sequence(F.lit(0), F.lit(slices - 1))))
-    answer = partial(_answer, layout, model.discounts, share(spark, model.unigrams))
+    weights = model.weights.withColumn("slice", F.explode(F.sequence(F.lit(0), F.lit(slices - 1))))
     totals = (
-        counts.unionByName(asked, allowMissingColumns=True)
+        weights.unionByName(asked, allowMissingColumns=True)
         .repartitionById(shards * slices, F.col("shard") * slices + F.col("slice"))
-        .sortWithinPartitions("shard", "slice", F.asc_nulls_last("gram_order"))
-        .mapInArrow(answer, "origin int, piece binary")
+        .sortWithinPartitions("shard", "slice", "role")
+        .mapInArrow(_answer, "origin int, piece binary")
         .repartition("origin")
         .sortWithinPartitions("origin")
         .mapInArrow(_gather, "doc_id bigint, n_words bigint, surprisal bigint")
@@ -157,102 +153,169 @@ def perplexities(documents: DataFrame, model: NgramModel, task_size: float = 4.0
     )
 
 
-def _learn_alphabet(texts: DataFrame, n_words: int) -> tuple[Alphabet, np.ndarray]:
-    """An alphabet with the most frequent words, and how often each of its symbols occurs."""
-    words = texts.select(F.explode(F.regexp_extract_all("text", F.lit(WORD), 0)).alias("word"))
-    with Scratch(texts.sparkSession) as scratch:
-        counted = scratch.stage(words.groupBy("word").count()).rows
-        recurring = counted.where((F.col("count") > 1) & (F.length("word") <= LONGEST_KNOWN_WORD))
-        frequent = recurring.orderBy(F.desc("count"), "word").limit(n_words).collect()
-        alphabet = Alphabet(pa.array([row.word for row in frequent], pa.string()))
-
-        def as_symbols(batches: Batches) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                yield batch.set_column(0, "symbol", pa.array(alphabet.symbols_of(batch["word"])))
+def _learn_spelling(spellings: DataFrame) -> alphabet.Spelling:
+    def count_triples(batches: Batches) -> Iterator[pa.RecordBatch]:
+        for batch in bounded(batches):
+            triples = alphabet.byte_triples(batch["text"].to_pylist())
+            yield pa.record_batch([*np.unique(triples, return_counts=True)], ["triple", "count"])
+
+    counts = spellings.mapInArrow(count_triples, "triple int, count bigint")
+    totals = counts.groupBy("triple").sum("count").toArrow()
+    return alphabet.Spelling.from_counts(*map(np.asarray, totals.columns))
+
+
+def _learn_orders(
+    pieces: DataFrame, spelled: DataFrame, order: int, shards: int, highest: bool = True
+) -> tuple[list[DataFrame], _Tally]:
+    """The stored tables of each order up to that of the ``pieces``, and the tally of order 1."""
+    with Scratch(pieces.sparkSession) as scratch:
+        added = _in_shards(pieces, shards).mapInArrow(partial(_count_shards, order), _COUNTS)
+        staged = scratch.stage(added, *_TALLIES.values())
+        *having, n_grams, total = (staged.facts[name] for name in _TALLIES)
+        counts, tally = staged.rows.select("piece"), _Tally(np.array(having), n_grams, total)
+
+        stored, unigrams, lower = [], tally, spelled
+        if order > 1:
+            shorter = counts.mapInArrow(partial(_count_continuations, shards), _PIECES)
+            stored, unigrams = _learn_orders(shorter, spelled, order - 1, shards, highest=False)
+            lower = stored[-1].where(F.col("role") == _SURPRISALS)
+        asked = counts.mapInArrow(partial(_ask_lower, tally, shards), _PIECES)
+        met = _in_shards(lower.union(asked), shards)
+        found = met.mapInArrow(partial(_interpolate, highest, shards), _PIECES)
+        if order > 1:
+            found = found.union(counts.mapInArrow(partial(_back_offs, tally, shards), _PIECES))
+        return [*stored, keep(found, "ngram-weights")], unigrams
+
+
+def _count_batches(order: int, shards: int, batches: Batches) -> Iterator[pa.RecordBatch]:
+    for batch in bounded(batches):
+        spellings, words, lengths = alphabet.read(batch["text"], stutters=False)
+        yield _counted(_grams(alphabet.hashes(spellings)[words], lengths, order), shards)
 
-        by_symbol = counted.mapInArrow(as_symbols, "symbol bigint, count bigint").groupBy("symbol")
-        frequencies = np.zeros(len(alphabet), np.int64)
-        for symbol, total in by_symbol.sum("count").collect():
-            frequencies[symbol] = total
-    return alphabet, frequencies
 
+def _count_continuations(shards: int, batches: Batches) -> Iterator[pa.RecordBatch]:
+    for row in _rows(batches):
+        words, _ = _words_and_counts(unpack(row["piece"]))
+        yield _counted(words[:-1], shards)
 
-def _count_batches(shared: Broadcast, batches: Batches) -> Iterator[pa.RecordBatch]:
-    """Send counts to shards by their last two words, which keeps all continuations together."""
-    layout = shared.value
-    for batch in bounded(batches):
-        grams, _ = layout.grams(batch["text"], stutters=False)
-        grams, counts = np.unique(grams, return_counts=True)
-        shards = arrays.scrambled(layout.ending(grams, 2)) % layout.shards
-        yield _pieces({shard: pack(grams[at], counts[at]) for shard, at in by_shard(shards)})
 
+def _counted(words: list[np.ndarray], shards: int) -> pa.RecordBatch:
+    """Send counts to shards by their context. An n-gram's key stands in for its earliest word."""
+    keys, first, counts = np.unique(_keys(words), return_index=True, return_counts=True)
+    words = [column[first] for column in words]
+    columns = [keys, *words[:-1], counts]
+    homes = by_shard(_shard_of(_keys(words[1:] or words), shards))
+    return _pieces(_QUESTIONS, {shard: pack(*(c[at] for c in columns)) for shard, at in homes})
 
-def _count_shards(shared: Broadcast, batches: Batches) -> Iterator[pa.RecordBatch]:
-    """Finish the counts of every order, cut up for scoring, with a tally per order.
 
-    The tally of order 1 has a count per symbol; the others are counts of counts.
-    """
-    layout = shared.value
+def _count_shards(order: int, batches: Batches) -> Iterator[pa.RecordBatch]:
+    """Finish the counts of one order, in rows that hold whole contexts and tally them."""
     for _, rows in groupby(_rows(batches), itemgetter("shard")):
-        grams, counts = add_up(row["piece"] for row in rows)
-        for order in range(layout.order, 1, -1):
-            copies, shards = layout.copies_of(grams, order)
-            shares = ((shard, copies[at]) for shard, at in by_shard(shards))
-            packed = {shard: pack(grams[own], counts[own]) for shard, own in shares}
-            yield _count_rows(packed, order, kneser_ney.counts_of_counts(counts))
-            grams, counts = kneser_ney.continuations(grams, order - 1, layout.bits)
-        yield _count_rows({}, 1, np.bincount(grams, counts).astype(np.int64))
-
-
-def _unigrams(counts: np.ndarray, bits: int) -> np.ndarray:
-    seen = np.flatnonzero(counts)
-    discounts = kneser_ney.estimate_discounts(kneser_ney.counts_of_counts(counts))
-    lowest = kneser_ney.Order(seen, counts[seen], discounts, bits)
-    return lowest.interpolate(np.arange(len(counts)), 1 / len(counts))
-
-
-def _ask(shared: Broadcast, batches: Batches) -> Iterator[pa.RecordBatch]:
-    """Tell each shard how often each document of a batch has each of the shard's n-grams."""
-    layout = shared.value
-    for batch in bounded(batches):
-        grams, rows = layout.grams(batch["text"], stutters=True)
-        postings, counts = np.unique(grams << _ROW_BITS | rows, return_counts=True)
-        grams, rows = np.divmod(postings, 1 << _ROW_BITS)
-        ids, packed = np.asarray(batch["doc_id"]), {}
-        for shard, at in by_shard(layout.shard_of(grams)):
-            present = np.bincount(rows[at], minlength=len(ids)) > 0
-            renumbered = (np.cumsum(present) - 1)[rows[at]]
-            packed[shard] = pack(grams[at], counts[at], renumbered, ids[present])
-        yield _pieces(packed)
-
-
-def _answer(
-    shared: Broadcast, discounts: dict[int, np.ndarray], unigrams: Broadcast, batches: Batches
+        columns = add_up((row["piece"] for row in rows), labels=order - 1)
+        words, counts = _words_and_counts(columns)
+        for _, at in by_shard(_keys(words[1:] or words) % math.ceil(len(counts) / _GRAMS_PER_ROW)):
+            tally = np.array([*kneser_ney.counts_of_counts(counts[at]), len(at), counts[at].sum()])
+            yield pa.record_batch({"piece": [pack(*(c[at] for c in columns))], "tally": [tally]})
+
+
+def _spell(spelling: Broadcast, shards: int, batches: Batches) -> Iterator[pa.RecordBatch]:
+    """The order below single words: the surprisal of each known word by its spelling alone."""
+    for batch in batches:
+        spellings = batch["text"].to_pylist()
+        surprisals = _units(spelling.value.surprisals(spellings))
+        yield _by_key(_SURPRISALS, shards, _keys([alphabet.hashes(spellings)]), surprisals)
+
+
+def _ask_lower(tally: _Tally, shards: int, batches: Batches) -> Iterator[pa.RecordBatch]:
+    """Send each n-gram with its shares to where the next lower order knows its ending."""
+    for row in _rows(batches):
+        words, counts = _words_and_counts(unpack(row["piece"]))
+        own, back_offs = (_units(-np.log(each)) for each in tally.shares(words, counts))
+        yield _by_key(_QUESTIONS, shards, _keys(words[:-1] or words), _keys(words), own, back_offs)
+
+
+def _interpolate(highest: bool, shards: int, batches: Batches) -> Iterator[pa.RecordBatch]:
+    """How far each n-gram's surprisal is from that of backing off; for the next order, itself."""
+    for _, of_shard in groupby(_rows(batches), itemgetter("shard")):
+        rows = list(of_shard)
+        asked = [row["piece"] for row in rows if row["role"] == _QUESTIONS]
+        if not asked:
+            continue
+        lower = add_up(row["piece"] for row in rows if row["role"] == _SURPRISALS)
+        endings, keys, own, back_offs = map(np.concatenate, zip(*map(unpack, asked)))
+        backed_off = back_offs + _look_up(lower, endings)
+        surprisals = _units(-np.logaddexp(-own / _UNITS_PER_NAT, -backed_off / _UNITS_PER_NAT))
+        yield _by_key(_CORRECTIONS, shards, keys, surprisals - backed_off)
+        if not highest:
+            yield _by_key(_SURPRISALS, shards, keys, surprisals)
+
+
+def _back_offs(tally: _Tally, shards: int, batches: Batches) -> Iterator[pa.RecordBatch]:
+    """What each context charges for backing off."""
+    for row in _rows(batches):
+        words, counts = _words_and_counts(unpack(row["piece"]))
+        contexts, first = np.unique(_keys(words[1:]), return_index=True)
+        _, passed_down = tally.shares(words, counts)
+        yield _by_key(_BACK_OFFS, shards, contexts, _units(-np.log(passed_down[first])))
+
+
+def _ask(
+    spelling: Broadcast, last_back_off: float, order: int, shards: int, batches: Batches
 ) -> Iterator[pa.RecordBatch]:
-    """Join a shard's counts, which come first, with the stream of n-grams that ask for them."""
-    layout = shared.value
+    """Charge a batch's documents for their spelling, and ask the shards about their n-grams."""
+    for batch in bounded(batches):
+        spellings, words, lengths = alphabet.read(batch["text"], stutters=True)
+        ids, lengths = np.asarray(batch["doc_id"])[lengths > 0], lengths[lengths > 0]
+        if not len(ids):
+            continue
+        costs = _units(spelling.value.surprisals(spellings) + last_back_off)
+        spelled = pack(ids, lengths, arrays.sums(costs[words], lengths))
+        yield _pieces(_ANSWERS, {int(arrays.scrambled(ids)[0]) % shards: spelled})
+
+        # The start of a text ends no known n-gram, but is the context of the first word.
+        start, firsts = alphabet.hashes([alphabet.START]), arrays.offsets(lengths)[:-1]
+        started = np.insert(alphabet.hashes(spellings)[words], firsts, start)
+        yield _questions(_grams(started, lengths + 1, order), lengths + 1, ids, shards)
+
+
+def _questions(
+    words: list[np.ndarray], lengths: np.ndarray, ids: np.ndarray, shards: int
+) -> pa.RecordBatch:
+    """The n-grams of all orders, with each occurrence's document and whether a word follows it."""
+    owners, followed = arrays.owners(lengths), np.ones(len(words[0]), bool)
+    followed[arrays.offsets(lengths)[1:] - 1] = False
+    keys = np.concatenate([_keys(words[: n + 1]) for n in range(len(words))])
+    ranked, packed = np.argsort(keys), {}
+    keys, places = keys[ranked], ranked % len(owners)
+    for shard, at in by_shard(_shard_of(keys, shards)):
+        starts, repeats = arrays.runs(keys[at])
+        rows = owners[places[at]]
+        present = np.bincount(rows, minlength=len(ids)) > 0
+        rows = (np.cumsum(present) - 1)[rows]
+        packed[shard] = pack(keys[at[starts]], repeats, rows, followed[places[at]], ids[present])
+    return _pieces(_QUESTIONS, packed)
+
+
+def _answer(batches: Batches) -> Iterator[pa.RecordBatch]:
+    """Join a shard's weights, which come first, with the stream of n-grams that ask for them."""
     for _, of_shard in groupby(_rows(batches), itemgetter("shard", "slice")):
-        orders = {}
-        for order, rows in groupby(of_shard, itemgetter("gram_order")):
-            if order:
-                counted = add_up(row["piece"] for row in rows)
-                orders[order] = kneser_ney.Order(*counted, discounts[order], layout.bits)
+        weights = {}
+        for role, rows in groupby(of_shard, itemgetter("role")):
+            if role < _QUESTIONS:
+                weights[role] = add_up(row["piece"] for row in rows)
                 continue
             for row in rows:
-                scored = _score(layout, orders, unigrams.value, row["piece"])
-                yield _pieces({row["origin"]: scored}).rename_columns(["origin", "piece"])
+                scored = _score(weights, row["piece"]) if role == _QUESTIONS else row["piece"]
+                origin = pa.array([row["origin"]], pa.int32())
+                yield pa.record_batch({"origin": origin, "piece": [scored]})
 
 
-def _score(
-    layout: Layout, orders: dict[int, kneser_ney.Order], unigrams: np.ndarray, asked: bytes
-) -> bytes:
-    """The words and surprisal of each document, in whole numbers that add up in any order."""
-    grams, counts, documents, ids = unpack(asked)
-    probabilities = unigrams[layout.ending(grams, 1)]
-    for order, known in orders.items():
-        probabilities = known.interpolate(layout.ending(grams, order), probabilities)
-    surprisal = counts * np.rint(-np.log(probabilities) * _UNITS_PER_NAT)
-    return pack(ids, np.bincount(documents, counts), np.bincount(documents, surprisal))
+def _score(weights: dict[int, list[np.ndarray]], asked: bytes) -> bytes:
+    """A shard's part of each document's surprisal, in whole numbers that add up in any order."""
+    keys, repeats, documents, followed, ids = unpack(asked)
+    corrections = np.repeat(_look_up(weights.get(_CORRECTIONS), keys), repeats)
+    back_offs = np.repeat(_look_up(weights.get(_BACK_OFFS), keys), repeats)
+    return pack(ids, np.zeros_like(ids), np.bincount(documents, corrections + followed * back_offs))
 
 
 def _gather(batches: Batches) -> Iterator[pa.RecordBatch]:
@@ -262,17 +325,55 @@ def _gather(batches: Batches) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch(totals, ["doc_id", "n_words", "surprisal"])
 
 
+def _grams(hashes: np.ndarray, lengths: np.ndarray, order: int) -> list[np.ndarray]:
+    """The n-gram that ends at each word, as a column of hashes per word, the last word first."""
+    places, start = arrays.ranges(0, lengths), alphabet.hashes([alphabet.START])
+    return [np.where(places < back, start, np.roll(hashes, back)) for back in range(order)]
+
+
+def _keys(words: Sequence[np.ndarray]) -> np.ndarray:
+    """The hash of each n-gram."""
+    return reduce(lambda later, word: arrays.scrambled(later).view(np.int64) ^ word, words)
+
+
+def _words_and_counts(columns: list[np.ndarray]) -> tuple[list[np.ndarray], np.ndarray]:
+    """Undo :func:`_counted`: hashing the key in place of the earliest word gives that word back."""
+    keys, *later, counts = columns
+    return [*later, _keys([*later, keys])], counts
+
+
+def _shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
+    """Shards own ranges of keys, so that sorted keys have small differences to pack."""
+    return ((keys >> 32) + 2**31) * shards >> 32
+
+
+def _look_up(table: list[np.ndarray] | None, wanted: np.ndarray) -> np.ndarray:
+    if table is None:
+        return np.zeros_like(wanted)
+    keys, values = table
+    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    return np.where(keys[at] == wanted, values[at], 0)
+
+
+def _units(nats: np.ndarray) -> np.ndarray:
+    return np.rint(nats * _UNITS_PER_NAT).astype(np.int64)
+
+
+def _in_shards(pieces: DataFrame, shards: int) -> DataFrame:
+    return pieces.repartitionById(shards, "shard").sortWithinPartitions("shard", "role")
+
+
 def _rows(batches: Batches) -> Iterator[dict]:
     return (batch.slice(n, 1).to_pylist()[0] for batch in batches for n in range(len(batch)))
 
 
-def _pieces(packed: dict[int | None, bytes | None]) -> pa.RecordBatch:
-    shards, pieces = pa.array(packed.keys(), pa.int32()), pa.array(packed.values(), pa.binary())
-    return pa.record_batch({"shard": shards, "piece": pieces})
+def _by_key(role: int, shards: int, keys: np.ndarray, *others: np.ndarray) -> pa.RecordBatch:
+    ranked = np.argsort(keys)
+    homes = ((shard, ranked[at]) for shard, at in by_shard(_shard_of(keys[ranked], shards)))
+    return _pieces(role, {shard: pack(*(c[at] for c in (keys, *others))) for shard, at in homes})
 
 
-def _count_rows(packed: dict[int, bytes], order: int, tally: np.ndarray) -> pa.RecordBatch:
-    rows = _pieces(packed | {None: None})
-    tallies = pa.array([*[None] * len(packed), tally], pa.list_(pa.int64()))
-    orders = pa.array([order] * len(rows), pa.int32())
-    return rows.append_column("gram_order", orders).append_column("tally", tallies)
+def _pieces(role: int, packed: dict[int, bytes]) -> pa.RecordBatch:
+    shards, pieces = pa.array(packed.keys(), pa.int32()), pa.array(packed.values(), pa.binary())
+    roles = pa.array([role] * len(packed), pa.int32())
+    return pa.record_batch({"shard": shards, "role": roles, "piece": pieces})

@@ -31,9 +31,10 @@ def unpack(packed: bytes) -> list[np.ndarray]:
     return [np.cumsum(first), *others]
 
 
-def add_up(pieces: Iterable[bytes]) -> list[np.ndarray]:
+def add_up(pieces: Iterable[bytes], labels: int = 0) -> list[np.ndarray]:
     """The distinct values of the pieces' first column in order, with the sums of the others.
 
+    The next ``labels`` columns depend on the first alone, and are carried along without summing.
     Pieces are merged whenever they outgrow the total, so memory follows the distinct values.
     """
     parts, waiting = [], 0
@@ -41,8 +42,8 @@ def add_up(pieces: Iterable[bytes]) -> list[np.ndarray]:
         parts.append(unpack(piece))
         waiting += len(parts[-1][0])
         if waiting > len(parts[0][0]):
-            parts, waiting = [_merged(parts)], 0
-    return _merged(parts)
+            parts, waiting = [_merged(parts, labels)], 0
+    return _merged(parts, labels)
 
 
 def by_shard(shards: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
@@ -52,8 +53,9 @@ def by_shard(shards: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         yield int(placed[start] >> 32), placed[start : start + length] & 0xFFFFFFFF
 
 
-def _merged(parts: list[list[np.ndarray]]) -> list[np.ndarray]:
+def _merged(parts: list[list[np.ndarray]], labels: int) -> list[np.ndarray]:
     keys, *others = map(np.concatenate, zip(*parts))
     order = np.argsort(keys, kind="stable")
     starts, lengths = arrays.runs(keys[order])
-    return [keys[order[starts]], *(arrays.sums(column[order], lengths) for column in others)]
+    carried = [column[order[starts]] for column in (keys, *others[:labels])]
+    return [*carried, *(arrays.sums(column[order], lengths) for column in others[labels:])]

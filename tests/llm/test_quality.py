@@ -1,14 +1,14 @@
 """The sharded language model against the textbook recursion, and its verdicts on planted junk."""
 
 import math
+import string
 from collections import Counter, defaultdict
 
 import numpy as np
-import pyarrow as pa
 import pytest
 
 from fixlake.llm import kneser_ney
-from fixlake.llm.alphabet import FIRST_WORD, START, STUTTER, Alphabet
+from fixlake.llm.alphabet import START, STUTTER
 from fixlake.llm.ngram_model import perplexities, train_ngram_model
 from fixlake.llm.packing import pack, unpack
 from fixlake.llm.quality import classify_quality, drop_low_quality
@@ -17,10 +17,15 @@ from tests.llm.made_up import ODD_TEXTS, Prose, documents, odd_rows
 
 
 class TextbookModel:
-    def __init__(self, texts, alphabet, order):
-        self.alphabet, self.order = alphabet, order
+    def __init__(self, texts, order):
+        self.order = order
         self.followers, self.discounts = defaultdict(dict), {}
         counts = Counter(gram for text in texts for gram in self.grams(text, {STUTTER}))
+        self.words = {gram[-1] for gram in counts}
+        self.next_bytes = defaultdict(Counter)
+        for before, byte in (step for word in self.words for step in self.steps(word)):
+            self.next_bytes[before][byte] += 1
+            self.next_bytes[before[1:]][byte] += 1
         for length in range(order, 0, -1):
             for gram, count in counts.items():
                 self.followers[gram[:-1]][gram[-1]] = count
@@ -36,14 +41,27 @@ class TextbookModel:
         return [0, *kneser_ney.FALLBACK_DISCOUNTS]
 
     def grams(self, text, without=()):
-        symbols, _ = self.alphabet.read(pa.array([text]))
-        padded = [START] * (self.order - 1) + [s for s in symbols.tolist() if s not in without]
+        words = text.encode().split()
+        read = [STUTTER if words[max(n - 2, 0) : n] == [w, w] else w for n, w in enumerate(words)]
+        padded = [START] * (self.order - 1) + [word for word in read if word not in without]
         return list(zip(*(padded[n:] for n in range(self.order))))
 
+    @staticmethod
+    def steps(word):
+        padded = b"  " + word + b" "
+        return [(padded[n - 2 : n], padded[n]) for n in range(2, len(padded))]
+
+    def byte_probability(self, before, byte):
+        pairs, seen = self.next_bytes[before[1:]], self.next_bytes[before]
+        lower = (pairs[byte] + 1) / (pairs.total() + 256)
+        return (seen[byte] + len(seen) * lower) / (seen.total() + len(seen)) if seen else lower
+
+    def spelled(self, word):
+        return math.prod(self.byte_probability(*step) for step in self.steps(word))
+
     def probability(self, gram):
-        if not gram:
-            return 1 / len(self.alphabet)
-        lower, seen = self.probability(gram[1:]), self.followers[gram[:-1]]
+        lower = self.probability(gram[1:]) if gram[1:] else self.spelled(gram[0])
+        seen = self.followers[gram[:-1]]
         taken = {word: self.discounts[len(gram)][min(count, 3)] for word, count in seen.items()}
         own = seen.get(gram[-1], 0) - taken.get(gram[-1], 0)
         return (own + sum(taken.values()) * lower) / sum(seen.values()) if seen else lower
@@ -68,22 +86,62 @@ def test_perplexities_do_not_depend_on_the_shards(spark, order, shard_words):
     trusted = [prose.text() for _ in range(80)]
     texts = [*trusted[:3], *(prose.text(3) for _ in range(10)), *junk(prose), *ODD_TEXTS]
     table = documents(spark, [*enumerate(trusted), (None, None)])
-    model = train_ngram_model(table, order, FIRST_WORD + 60, shard_words)
-    textbook = TextbookModel(trusted, model.layout.alphabet, order)
+    model = train_ngram_model(table, order, shard_words=shard_words)
+    textbook = TextbookModel(trusted, order)
     scored = perplexities(documents(spark, enumerate(texts)), model, task_size=0.005).collect()
     worded = {n: text for n, text in enumerate(texts) if text and text.strip()}
     expected = {n: textbook.perplexity(text) for n, text in worded.items()}
     assert {row.doc_id: row.perplexity for row in scored} == pytest.approx(expected, rel=1e-5)
     assert all(row.n_words == len(worded[row.doc_id].encode().split()) for row in scored)
     context = textbook.grams(trusted[0])[5][:-1]
-    total = sum(textbook.probability((*context, word)) for word in range(len(textbook.alphabet)))
-    assert total == pytest.approx(1) == model.unigrams.sum()
+    known = sum(textbook.probability((*context, word)) for word in textbook.words)
+    passed_down = textbook.probability((*context, b"new")) / textbook.spelled(b"new")
+    unknown = 1 - sum(map(textbook.spelled, textbook.words))
+    assert known + passed_down * unknown == pytest.approx(1)
+    assert np.exp(-model.spelling.nats).sum(axis=1) == pytest.approx(1)
+
+
+def test_perplexities_do_not_depend_on_the_passes(spark):
+    prose = Prose()
+    table = documents(spark, odd_rows(*(prose.text() for _ in range(20))))
+    model = train_ngram_model(table)
+    assert_same_rows(perplexities(table, model, passes=3), perplexities(table, model).collect())
+
+
+def rich_prose():
+    """A writer of some 20,000 made-up words, and texts that use each of them once."""
+    prose, syllables = Prose(), "ka lo mi ne su ta ri po".split()
+    rare = sorted({"".join(prose.random.choices(syllables, k=5)) for _ in range(30_000)})
+    prose.random.shuffle(rare)
+    return prose, [f"{prose.text(4)} {' '.join(rare[n::400])}" for n in range(400)]
+
+
+def test_the_rarest_trusted_words_are_told_from_unseen_ones(spark):
+    _, trusted = rich_prose()
+    model = train_ngram_model(documents(spark, enumerate(trusted * 2)), shard_words=20_000)
+    words = sorted({word for text in trusted for word in text.split() if len(word) == 10})
+    unseen = min({word[:8] + "ka" for word in words} - set(words))
+    scored = perplexities(documents(spark, enumerate([unseen, *words])), model).collect()
+    found = {row.doc_id: row.perplexity for row in scored}
+    assert len(found) == len(words) + 1 > 19_000
+    assert found.pop(0) > max(found.values())
+
+
+def test_random_lower_case_words_are_rejected(spark):
+    prose, good = rich_prose()
+    # Gibberish made up for the test, as long as the rare trusted words.
+    words = ["".join(prose.random.choices(string.ascii_lowercase, k=10)) for _ in range(800)]
+    table = documents(spark, enumerate([*good, *(" ".join(words[n::10]) for n in range(10))]))
+    verdicts = classify_quality(table, spark.range(300).toDF("doc_id")).collect()
+    assert sorted(row.doc_id for row in verdicts if row.kept) == [*range(len(good))]
 
 
-def test_rare_words_are_read_by_their_shape():
-    read, _ = Alphabet(pa.array(["the"])).read(pa.array(["the cat dog Cat cat. 123 the the the"]))
-    assert read[0] == read[6] == read[7] == FIRST_WORD and read[8] == STUTTER
-    assert read[1] == read[2] and len({*read[2:6]}) == 4
+def test_a_word_of_any_length_is_scored(spark):
+    prose, known = Prose(), "ka" * 5000
+    trusted = [f"{prose.text()} {known}" for _ in range(40)]
+    table = documents(spark, enumerate([*trusted, "x" * 10_000]))
+    verdicts = classify_quality(table, spark.range(40).toDF("doc_id")).collect()
+    assert [(row.doc_id, row.perplexity) for row in verdicts if not row.kept] == [(40, math.inf)]
 
 
 def test_packed_columns_come_back_whole():
