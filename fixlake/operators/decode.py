@@ -4,13 +4,14 @@ Messages meet their dictionary in a broadcast join and are otherwise handled row
 here shuffles them and all of it runs on streams. No message raises an error, however damaged.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fixlake.dictionary.protocols import TYPE_KEY, Protocols
 from fixlake.functions import content, wire
+from fixlake.functions.bulk import vouched
 from fixlake.functions.checksum import framed_checksum
-from fixlake.functions.renderings import JSON, by_name
+from fixlake.functions.renderings import JSON, by_name, filled_json
 from fixlake.functions.sql import code_of, detail_of, is_in
 from fixlake.operators.columns import compute_once, unpack_once
 
@@ -32,8 +33,7 @@ FAULTS = (
 
 def with_checksum(records: DataFrame, message: str = "fix_message") -> DataFrame:
     """Add the ``actual_checksum`` of each message; null if it is not framed."""
-    checksum = framed_checksum(F.expr(message), F.expr(wire.covered_size(message)))
-    return compute_once(records.withColumn("sum", checksum), actual_checksum="sum").drop("sum")
+    return _from_python(records, actual_checksum=_checksum(message))
 
 
 def with_intact_flag(records: DataFrame) -> DataFrame:
@@ -73,13 +73,16 @@ def decode(records: DataFrame, protocols: Protocols, *renderings: str) -> DataFr
     if "encoding" in records.columns:
         as_sent = "IF(encoding != 'UTF-8', string(encode(fix_message, encoding)), fix_message)"
     records = records.withColumn("fix_message", F.expr(protocols.with_soh("fix_message")))
+    calls = {"actual_checksum": _checksum(as_sent)}
+    if renderings == (JSON,) and (members := protocols.shared_members()):
+        calls["voucher"] = vouched(members, "exchange_name", "fix_message")
     framed = compute_once(
-        with_checksum(records, as_sent),
+        _from_python(records, **calls),
         frame_problem=wire.frame_problem(as_sent, "actual_checksum", version),
     ).selectExpr("*", f"IF(frame_problem IS NULL, {wire.msg_type('fix_message')}, NULL) msg_type")
     problem = "coalesce(frame_problem, problem)"
-    return check_content(framed, protocols, *renderings).selectExpr(
-        "* EXCEPT (actual_checksum, frame_problem, problem)",
+    return check_content(framed, protocols, *renderings, vouchers="voucher" in calls).selectExpr(
+        f"* EXCEPT ({', '.join(calls)}, frame_problem, problem)",
         f"{code_of(problem)} AS fault",
         f"{detail_of(problem)} AS detail",
     )
@@ -96,14 +99,34 @@ def valid(records: DataFrame, protocols: Protocols, *renderings: str) -> DataFra
     return decode(records, protocols, *renderings).where("fault IS NULL").drop("fault", "detail")
 
 
-def check_content(messages: DataFrame, protocols: Protocols, *renderings: str) -> DataFrame:
-    """Add the first ``problem`` with the content of each framed message, and its renderings."""
+def check_content(
+    messages: DataFrame, protocols: Protocols, *renderings: str, vouchers: bool = False
+) -> DataFrame:
+    """Add the first ``problem`` with the content of each framed message, and its renderings.
+
+    With ``vouchers``, which serve JSON alone, a message that has a ``voucher`` is only rendered.
+    """
     ruled = messages.join(protocols.lookup(protocols.rules()), TYPE_KEY, "left")
     expressions = {name: by_name("fix_message")[name] for name in renderings}
     in_full = content.examine("fix_message", **expressions)
+    if vouchers:
+        json = filled_json("voucher.places", wire.framed_fields("fix_message"), "voucher.depth")
+        accepted = f"struct(string(NULL) AS problem, {json} AS {JSON})"
+        in_full = f"IF(voucher IS NULL, {in_full}, {accepted})"
     examined = unpack_once(
         ruled.selectExpr("*", "member_tags IS NOT NULL AS defined"), f"IF(defined, {in_full}, NULL)"
     )
     unknown = "concat('UNKNOWN_MSGTYPE: no dictionary defines ', msg_type)"
     problem = F.expr(f"IF(defined, problem, {unknown}) AS problem")
     return examined.select(*messages.columns, problem, *renderings)
+
+
+def _checksum(message: str) -> Column:
+    return framed_checksum(F.expr(message), F.expr(wire.covered_size(message)))
+
+
+def _from_python(records: DataFrame, **calls: Column) -> DataFrame:
+    """Add the results of Arrow functions, all from one trip of each batch to Python."""
+    interim = {name: f"{name}_call" for name in calls}
+    called = records.withColumns({interim[name]: call for name, call in calls.items()})
+    return compute_once(called, **interim).drop(*interim.values())
