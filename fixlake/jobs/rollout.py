@@ -1,6 +1,6 @@
 """Bringing loaded tables in line with revised dictionaries, from their stored raw messages."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fixlake.operators.decode import decode_to_json
@@ -30,10 +30,14 @@ def roll_out_revisions(tables: OutcomeTables, exchanges: Exchanges) -> DataFrame
     names = [name for name, files in revised.files.items() if files != current.files[name]]
     concerned = F.col("exchange").isin(names) & F.isnotnull("fixMessage")
 
-    def restore(table: Table, located: DataFrame, rows: DataFrame) -> None:
+    def restore(table: Table, located: DataFrame, rows: DataFrame, **derived: Column) -> None:
+        """The ``derived`` columns of the rows are made after the shuffle, which is spared them."""
+
         def merged(stored: DataFrame) -> DataFrame:
-            own = with_stored_names(rows).select(stored.columns)
-            return table.well_sized(stored.where(~concerned).unionByName(own))
+            own = with_stored_names(rows).select([c for c in stored.columns if c not in derived])
+            both = stored.where(~concerned).unionByName(own, allowMissingColumns=True)
+            filled = {c: F.when(concerned, new).otherwise(F.col(c)) for c, new in derived.items()}
+            return table.well_sized(both).withColumns(filled)
 
         table.rewrite(with_stored_names(located), merged)
 
@@ -42,7 +46,7 @@ def roll_out_revisions(tables: OutcomeTables, exchanges: Exchanges) -> DataFrame
     earlier = stored.withColumnsRenamed({"json_data": "old_json", "fault": "old_fault"})
     decoded = decode_to_json(earlier.drop("document", "detail"), revised.only(names))
     with Scratch(stored.sparkSession) as scratch:
-        judged = scratch.stage(decoded.withColumn("change", F.expr(_CHANGE))).rows
+        judged = scratch.stage(decoded.withColumn("change", F.expr(_CHANGE)).drop("old_json")).rows
         changed = judged.where("change != 'UNCHANGED'")
         rows = _stamped(_without_finished_moves(judged, scratch))
         valid, invalid = rows.where("fault IS NULL"), rows.where("fault IS NOT NULL")
@@ -50,7 +54,7 @@ def roll_out_revisions(tables: OutcomeTables, exchanges: Exchanges) -> DataFrame
         if not rejected.isEmpty():
             columns = tables.quarantine.read().columns
             tables.quarantine.append(tables.quarantine.well_sized(rejected.select(columns)))
-        restore(tables.parsed, changed, valid.withColumn("document", F.try_parse_json("json_data")))
+        restore(tables.parsed, changed, valid, fixVariant=F.try_parse_json("jsonData"))
         outdated = judged.where(f"outcome = '{QUARANTINED}' AND (fault = old_fault) IS NOT TRUE")
         restore(tables.quarantine, outdated, invalid)
         return keep(changed.select(*RECORD, "change"), "rollout")

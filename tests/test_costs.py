@@ -1,8 +1,10 @@
 """Work that the jobs must spare themselves to keep up with large tables. All logs are made up."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from fixlake.functions import bulk, content
+from fixlake.functions.documents import keys_of
 from fixlake.jobs.compaction import compact_messages
 from fixlake.operators.decode import decode_to_json
 from fixlake.runtime.bounds import local_table
@@ -50,3 +52,17 @@ def test_no_faulty_content_is_vouched_for_in_any_slice(spark, exchanges):
     voucher = bulk.vouched(exchanges.protocols.shared_members(), "exchange_name", "fix_message")
     rows = numbered(spark, texts).coalesce(1).select("number", voucher).collect()
     assert [number for number, found in rows if found] == [*range(1, len(texts), 2)]
+
+
+def test_one_file_of_a_table_can_be_read_by_several_tasks(spark, sandbox):
+    table = sandbox.table("wide")
+    table.append(spark.range(400_000, numPartitions=1).selectExpr("sha2(string(id), 512) AS text"))
+    (path,) = table.read().inputFiles()
+    assert pq.read_metadata(path).num_row_groups > 1
+
+
+def test_outer_keys_come_straight_from_the_variant(spark):
+    texts = ['{"b": "1", "é": [{"c": "2"}], "A": []}', "{}", "[1]", None]
+    rows = local_table(spark, [(text,) for text in texts], "text string")
+    keys = rows.selectExpr(keys_of("try_parse_json(text)")).collect()
+    assert [found for (found,) in keys] == [["A", "b", "é"], [], None, None]
