@@ -9,6 +9,7 @@ from fixlake.functions import bulk, content
 from fixlake.functions.documents import keys_of
 from fixlake.jobs.compaction import compact_messages
 from fixlake.jobs.load import load_records, load_shared
+from fixlake.jobs.redelivery import merge_records
 from fixlake.operators.decode import decode_to_json
 from fixlake.runtime.bounds import local_table
 from fixlake.sinks.tables import Table
@@ -90,3 +91,8 @@ def test_a_load_gathers_only_partitions(spark, exchanges, sandbox, gathered, col
     reports = load_records(delivery(spark, 1, "a", [heartbeat("fine"), "noise"]), own)
     assert [(each.parsed, each.quarantined) for each in reports if each.total] == [(1, 1)]
     assert len(gathered) == shuffles
+
+
+def test_a_merge_checks_in_bulk(spark, exchanges, sandbox, only_in_bulk):
+    records = delivery(spark, 1, "a", [order()])
+    assert merge_records(records, exchanges.protocols, sandbox.outcome_tables("landedDate")) == 1
