@@ -37,6 +37,16 @@ class Spans:
         exchanges = F.array_distinct(F.flatten(F.collect_set("exchanges")))
         return cls(spans.groupBy("span").agg(F.min("low"), F.max("high"), exchanges).collect())
 
+    def bridged(self, gap: int) -> "Spans":
+        """Ranges at most ``gap`` apart as one, so that a scan tests each row against fewer."""
+        merged = []
+        for span, low, high, exchanges in sorted(self.ranges):
+            if merged and low - merged[-1][2] <= gap:
+                span, low, _, earlier = merged.pop()
+                exchanges = sorted({*earlier, *exchanges})
+            merged.append(Row(span, low, high, exchanges))
+        return Spans(merged)
+
     def condition(self, between: Callable[[int, int], str]) -> str:
         """Whether a row is of a range's exchanges and lies ``between`` its ends."""
         tests = [

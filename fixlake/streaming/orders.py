@@ -87,7 +87,8 @@ def start_ack_latencies(
         with Scratch(batch.sparkSession) as scratch:
             arriving = scratch.stage(batch).rows
             history.append(history.well_sized(arriving, "exchange_name", "second"))
-            spans = Spans.covering(arriving, "second", times.SECONDS_PER_HOUR)
+            hours = Spans.covering(arriving, "second", times.SECONDS_PER_HOUR)
+            spans = hours.bridged(times.SECONDS_PER_HOUR)
             around = history.read().where(spans.seconds_within(2 * _REACH_SECONDS))
             # Only for the orders nearer by is every possible answer among the events around.
             complete = around.where(f"NOT is_order OR {spans.seconds_within(_REACH_SECONDS)}")

@@ -11,6 +11,7 @@ from fixlake.jobs.compaction import compact_messages
 from fixlake.jobs.load import load_records, load_shared
 from fixlake.jobs.redelivery import merge_records
 from fixlake.operators.decode import decode_to_json
+from fixlake.operators.spans import Spans
 from fixlake.runtime.bounds import local_table
 from fixlake.sinks.tables import Table
 from fixlake.sources.configs import ExchangeConfig
@@ -108,3 +109,10 @@ def test_a_stream_checks_in_bulk(spark, exchanges, sandbox, tmp_path, only_in_bu
     tables, options = sandbox.outcome_tables(), StreamOptions(str(tmp_path / "progress"))
     start_ingest(spark, configs, exchanges.protocols, tables, options).awaitTermination()
     assert tables.read_parsed().count() == 1
+
+
+def test_hours_of_unbroken_traffic_are_one_range(spark):
+    rows = [("A", 10), ("B", 3_600), ("A", 7_200), ("A", 90_000)]
+    events = local_table(spark, rows, "exchange_name string, second bigint")
+    spans = Spans.covering(events, "second", 3_600).bridged(3_600)
+    assert [each[1:] for each in spans.ranges] == [(10, 7_200, ["A", "B"]), (90_000, 90_000, ["A"])]
