@@ -116,3 +116,8 @@ def test_hours_of_unbroken_traffic_are_one_range(spark):
     events = local_table(spark, rows, "exchange_name string, second bigint")
     spans = Spans.covering(events, "second", 3_600).bridged(3_600)
     assert [each[1:] for each in spans.ranges] == [(10, 7_200, ["A", "B"]), (90_000, 90_000, ["A"])]
+
+
+def test_a_load_into_shared_tables_checks_in_bulk(spark, exchanges, sandbox, only_in_bulk):
+    records, tables = delivery(spark, 1, "a", [order()]), sandbox.outcome_tables("landedDate")
+    assert [each.parsed for each in load_shared(records, exchanges.protocols, tables)] == [1]
