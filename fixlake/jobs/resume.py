@@ -34,7 +34,7 @@ def resume_load(records: DataFrame, protocols: Protocols, tables: OutcomeTables)
         if unfinished.facts["stored"]:
             missing = missing.join(stored().join(unfinished.rows, FILE, "semi"), RECORD, "anti")
         decoded = scratch.stage(decode_to_json(missing, protocols))
-        tables.gathering().append(decoded.rows, new_run_id())
+        tables.gathering_partitions().append(decoded.rows, new_run_id())
         counts = _counts(unfinished.rows.drop("stored"), stored())
         if file := counts.where("stored != records").first():
             raise CountMismatch(f"{file.file_path}: {file.records} records but {file.stored} rows")

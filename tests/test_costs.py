@@ -10,6 +10,7 @@ from fixlake.functions.documents import keys_of
 from fixlake.jobs.compaction import compact_messages
 from fixlake.jobs.load import load_records, load_shared
 from fixlake.jobs.redelivery import merge_records
+from fixlake.jobs.resume import resume_load
 from fixlake.operators.decode import decode_to_json
 from fixlake.operators.spans import Spans
 from fixlake.runtime.bounds import local_table
@@ -121,3 +122,9 @@ def test_hours_of_unbroken_traffic_are_one_range(spark):
 def test_a_load_into_shared_tables_checks_in_bulk(spark, exchanges, sandbox, only_in_bulk):
     records, tables = delivery(spark, 1, "a", [order()]), sandbox.outcome_tables("landedDate")
     assert [each.parsed for each in load_shared(records, exchanges.protocols, tables)] == [1]
+
+
+def test_a_restart_gathers_nothing_without_partitions(spark, exchanges, sandbox, gathered):
+    records = delivery(spark, 1, "a", [heartbeat("fine"), "noise"])
+    assert resume_load(records, exchanges.protocols, sandbox.outcome_tables()) == 2
+    assert not gathered
