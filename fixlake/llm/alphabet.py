@@ -22,7 +22,7 @@ def read(texts: pa.Array, stutters: bool) -> tuple[list[bytes], np.ndarray, np.n
     Third and later repeats of a word are read as :data:`STUTTER`, or else left out.
     """
     distinct, words, lengths = split_words(texts)
-    spellings = [*distinct.cast(pa.large_binary()).to_pylist(), STUTTER]
+    spellings = [*as_bytes(distinct), STUTTER]
     repeated = (words == np.roll(words, 1)) & (words == np.roll(words, 2))
     repeated &= arrays.ranges(0, lengths) >= 2
     if stutters:
@@ -30,6 +30,11 @@ def read(texts: pa.Array, stutters: bool) -> tuple[list[bytes], np.ndarray, np.n
     return spellings, words[~repeated], arrays.sums(~repeated, lengths)
 
 
+def as_bytes(words: pa.Array) -> list[bytes]:
+    """The spelling of each word. Going through NumPy spares making an Arrow scalar of each."""
+    return words.cast(pa.large_binary()).to_numpy(zero_copy_only=False).tolist()
+
+
 def hashes(spellings: list[bytes]) -> np.ndarray:
     """The hash of each word."""
     return np.fromiter(map(xxh3_64_intdigest, spellings), np.uint64, len(spellings)).view(np.int64)

@@ -1,5 +1,8 @@
 """NumPy helpers for ragged arrays: the values of many rows end to end, and each row's length."""
 
+from collections.abc import Sequence
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -42,6 +45,11 @@ def scrambled(values: np.ndarray) -> np.ndarray:
     return bits ^ bits >> 31
 
 
+def combined(columns: Sequence[np.ndarray]) -> np.ndarray:
+    """A 64-bit key for each row of some integer columns. A single column is its own key."""
+    return reduce(lambda keys, column: scrambled(keys).view(np.int64) ^ column, columns)
+
+
 def from_lists(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The values and the lengths of an Arrow list column without nulls."""
     lengths = np.asarray(pc.list_value_length(lists), np.int64)

@@ -29,14 +29,25 @@ def estimate_discounts(having: np.ndarray) -> np.ndarray:
     return np.array([0, *FALLBACK_DISCOUNTS])
 
 
-def shares(
-    contexts: np.ndarray, counts: np.ndarray, discounts: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Each n-gram's own share, and what its context passes down. No context may be incomplete."""
-    _, context = np.unique(contexts, return_inverse=True)
-    taken = discounts[np.minimum(counts, 3)]
-    totals = np.bincount(context, counts)[context]
-    return (counts - taken) / totals, np.bincount(context, taken)[context] / totals
+def context_totals(contexts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Four rows over contexts numbered from 0: the total, and how many counts are 1, 2 and more.
+
+    The totals of the parts of a context add up to those of the whole.
+    """
+    totals = np.empty((4, contexts.max(initial=-1) + 1), np.int64)
+    for row, summed in zip(totals, (counts, counts == 1, counts == 2, counts > 2)):
+        row[:] = np.bincount(contexts, summed)
+    return totals
+
+
+def own_shares(counts: np.ndarray, totals: np.ndarray | int, discounts: np.ndarray) -> np.ndarray:
+    """Each n-gram's own share of the total of its context."""
+    return (counts - discounts[np.minimum(counts, 3)]) / totals
+
+
+def passed_down(totals: np.ndarray, discounts: np.ndarray) -> np.ndarray:
+    """What each context passes down, from its :func:`context_totals`."""
+    return sum(discounts[count] * totals[count] for count in (1, 2, 3)) / totals[0]
 
 
 def passed_down_by_all(having: np.ndarray, n_grams: int, total: int) -> float:

@@ -1,61 +1,73 @@
 """Compressing columns of integers, so that a batch crosses a shuffle as a few small rows."""
 
 from collections.abc import Iterable, Iterator
+from io import BytesIO
 
 import numpy as np
 import zstandard
 
 from fixlake.llm import arrays
 
+# Values from 0 up to this one, which marks the place of any other, take two bytes at most.
+WIDE = 2**16 - 1
+
 
 def pack(first: np.ndarray, *others: np.ndarray) -> bytes:
     """Compress columns of any lengths, the first by its differences, byte position by position."""
-    columns = [np.diff(first, prepend=0), *others]
+    parts = []
+    for column in (np.diff(first, prepend=0), *others):
+        values = column.astype("<u8")
+        parts += [np.minimum(values, WIDE).astype("<u2"), values[values >= WIDE]]
     compressor = zstandard.ZstdCompressor(level=1).compressobj()
-    chunks = [compressor.compress(np.array([len(columns), *map(len, columns)], "<i8").tobytes())]
-    for column in columns:
-        for plane in column.astype("<i8").view(np.uint8).reshape(-1, 8).T:
-            chunks.append(compressor.compress(plane.tobytes()))
+    chunks = [compressor.compress(np.array([len(parts), *map(len, parts)], "<i8").tobytes())]
+    for part in filter(len, parts):
+        for plane in part.view(np.uint8).reshape(-1, part.itemsize).T:
+            chunks.append(compressor.compress(plane.copy()))
             chunks.append(compressor.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK))
     return b"".join([*chunks, compressor.flush()])
 
 
 def unpack(packed: bytes) -> list[np.ndarray]:
     """The columns that :func:`pack` was given."""
-    data = zstandard.ZstdDecompressor().decompressobj().decompress(packed)
-    header = np.frombuffer(data, "<i8")
-    lengths = header[1 : 1 + header[0]]
-    body = np.frombuffer(data, np.uint8, offset=8 * (1 + len(lengths)))
-    parts = np.split(body, 8 * arrays.offsets(lengths)[1:-1])
-    first, *others = (np.frombuffer(part.reshape(8, -1).T.tobytes(), "<i8") for part in parts)
-    return [np.cumsum(first), *others]
+    data = BytesIO(zstandard.ZstdDecompressor().decompressobj().decompress(packed))
+    lengths = np.frombuffer(data.read(8 * int.from_bytes(data.read(8), "little")), "<i8")
+    columns = []
+    for n_values, n_wide in lengths.reshape(-1, 2):
+        low, high = np.frombuffer(data.read(2 * n_values), np.uint8).reshape(2, -1)
+        wide = np.frombuffer(data.read(8 * n_wide), np.uint8).reshape(8, -1)
+        column = high.astype(np.int64) << 8 | low
+        column[column == WIDE] = np.stack(wide, axis=1).view("<i8").ravel()
+        columns.append(column)
+    return [np.cumsum(columns[0]), *columns[1:]]
 
 
-def add_up(pieces: Iterable[bytes], labels: int = 0) -> list[np.ndarray]:
-    """The distinct values of the pieces' first column in order, with the sums of the others.
+def add_up(pieces: Iterable[bytes], width: int = 1) -> list[np.ndarray]:
+    """The distinct rows of the pieces' first ``width`` columns, with the sums of the others.
 
-    The next ``labels`` columns depend on the first alone, and are carried along without summing.
-    Pieces are merged whenever they outgrow the total, so memory follows the distinct values.
+    The values of a single such column come in order. Pieces are merged whenever they outgrow the
+    total, so memory follows the distinct rows.
     """
     parts, waiting = [], 0
     for piece in pieces:
         parts.append(unpack(piece))
         waiting += len(parts[-1][0])
         if waiting > len(parts[0][0]):
-            parts, waiting = [_merged(parts, labels)], 0
-    return _merged(parts, labels)
+            parts, waiting = [_merged(parts, width)], 0
+    return _merged(parts, width)
 
 
 def by_shard(shards: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     """Each shard that occurs, with the places where it does in ascending order."""
-    placed = np.sort(shards.astype(np.int64) << 32 | np.arange(len(shards)))
-    for start, length in zip(*arrays.runs(placed >> 32)):
-        yield int(placed[start] >> 32), placed[start : start + length] & 0xFFFFFFFF
+    # NumPy sorts narrow integers by radix, in linear time.
+    placed = np.argsort(shards.astype(np.min_scalar_type(shards.max(initial=0))), kind="stable")
+    for start, length in zip(*arrays.runs(shards[placed])):
+        yield int(shards[placed[start]]), placed[start : start + length]
 
 
-def _merged(parts: list[list[np.ndarray]], labels: int) -> list[np.ndarray]:
-    keys, *others = map(np.concatenate, zip(*parts))
-    order = np.argsort(keys, kind="stable")
+def _merged(parts: list[list[np.ndarray]], width: int) -> list[np.ndarray]:
+    columns = [*map(np.concatenate, zip(*parts))]
+    keys = arrays.combined(columns[:width])
+    order = np.argsort(keys)
     starts, lengths = arrays.runs(keys[order])
-    carried = [column[order[starts]] for column in (keys, *others[:labels])]
-    return [*carried, *(arrays.sums(column[order], lengths) for column in others[labels:])]
+    carried = [column[order[starts]] for column in columns[:width]]
+    return [*carried, *(arrays.sums(column[order], lengths) for column in columns[width:])]

@@ -7,11 +7,12 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from fixlake.llm import kneser_ney
+from fixlake.llm import kneser_ney, ngram_model
 from fixlake.llm.alphabet import START, STUTTER
 from fixlake.llm.ngram_model import perplexities, train_ngram_model
 from fixlake.llm.packing import pack, unpack
 from fixlake.llm.quality import classify_quality, drop_low_quality
+from fixlake.runtime import scratch
 from tests.comparing import assert_same_rows
 from tests.llm.made_up import ODD_TEXTS, Prose, documents, odd_rows
 
@@ -127,6 +128,34 @@ def test_the_rarest_trusted_words_are_told_from_unseen_ones(spark):
     assert found.pop(0) > max(found.values())
 
 
+def test_a_model_takes_few_bytes_of_disk_a_word(spark, tmp_path, monkeypatch):
+    _, trusted = rich_prose()
+    monkeypatch.setattr(scratch, "shared_root", lambda _: str(tmp_path))
+    train_ngram_model(documents(spark, enumerate(trusted)))
+    stored = sum(path.stat().st_size for path in tmp_path.rglob("*.parquet"))
+    assert 0 < stored < 10 * sum(len(text.split()) for text in trusted)
+
+
+def test_perplexities_do_not_depend_on_which_words_have_short_codes(spark, monkeypatch):
+    _, texts = rich_prose()
+    table = documents(spark, enumerate(texts[:60]))
+
+    def scores():
+        return perplexities(table, train_ngram_model(table.where("doc_id < 40"), shard_words=900))
+
+    expected = scores().collect()
+    monkeypatch.setattr(ngram_model, "WIDE", 4)
+    assert_same_rows(scores(), expected)
+
+
+def test_what_follows_a_very_common_word_is_spread_over_the_shards(spark):
+    texts = [" ".join(f"the w{text}x{n}" for n in range(100)) for text in range(40)]
+    model = train_ngram_model(documents(spark, enumerate(texts)), shard_words=2000)
+    counted = model.tables.where(f"role = {ngram_model._COUNTS}").collect()
+    sizes = [len(unpack(row.piece)[0]) for row in counted]
+    assert sum(sizes) == 8000 - 39 and max(sizes) <= 2000
+
+
 def test_random_lower_case_words_are_rejected(spark):
     prose, good = rich_prose()
     # Gibberish made up for the test, as long as the rare trusted words.
