@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from fixlake.dictionary.protocols import Protocols
 from fixlake.operators.decode import decode_to_json
 from fixlake.runtime.scratch import Scratch
+from fixlake.runtime.session import short_tasks
 from fixlake.sinks.ledger import near_deliveries
 from fixlake.sinks.outcomes import DELIVERY, FILE, OutcomeTables, new_run_id
 
@@ -57,7 +58,8 @@ def _load_deliveries(
         if plan.facts["loading"]:
             wanted = plan.rows.where("loading").select(*FILE, "superseded")
             winners = records.join(wanted, FILE).where("row_num > superseded")
-            decoded = scratch.stage(decode_to_json(winners, protocols))
+            with short_tasks(records.sparkSession):
+                decoded = scratch.stage(decode_to_json(winners, protocols))
             if plan.facts["remnants"]:
                 tables.delete_first_rows(plan.rows.where("loading AND losing"))
             tables.gathering().append(decoded.rows, new_run_id())

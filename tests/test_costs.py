@@ -13,6 +13,8 @@ from fixlake.jobs.redelivery import merge_records
 from fixlake.jobs.resume import resume_load
 from fixlake.operators.decode import decode_to_json
 from fixlake.operators.spans import Spans
+from fixlake.plans import loads
+from fixlake.runtime import session
 from fixlake.runtime.bounds import local_table
 from fixlake.sinks.tables import Table
 from fixlake.sources.configs import ExchangeConfig
@@ -128,3 +130,22 @@ def test_a_restart_gathers_nothing_without_partitions(spark, exchanges, sandbox,
     records = delivery(spark, 1, "a", [heartbeat("fine"), "noise"])
     assert resume_load(records, exchanges.protocols, sandbox.outcome_tables()) == 2
     assert not gathered
+
+
+def test_successive_merges_do_not_go_back_to_the_lines(spark, odd_dir, monkeypatch):
+    runs = []
+
+    def noted(records, _, tables):
+        tables.prepare()
+        runs.append([path for path in records.inputFiles() if "_lines.parquet" in path])
+
+    monkeypatch.setattr(loads, "merge_records", noted)
+    loads.ingest_merge_upsert(spark, odd_dir)
+    assert runs == [[]] * 4
+
+
+def test_short_tasks_leave_the_sessions_own_sizes_alone(spark):
+    files, shuffles = session._TASK_SIZES
+    with session.adjusted(spark, {files: "1g"}), session.short_tasks(spark):
+        assert [*map(spark.conf.get, (files, shuffles))] == ["1g", str(session.TASK_BYTES)]
+    assert spark.conf.get(shuffles, None) is None
