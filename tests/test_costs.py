@@ -16,6 +16,7 @@ from fixlake.operators.spans import Spans
 from fixlake.plans import loads
 from fixlake.runtime import session
 from fixlake.runtime.bounds import local_table
+from fixlake.runtime.scratch import keep
 from fixlake.sinks.tables import Table
 from fixlake.sources.configs import ExchangeConfig
 from fixlake.sources.lake import Lake
@@ -149,3 +150,12 @@ def test_short_tasks_leave_the_sessions_own_sizes_alone(spark):
     with session.adjusted(spark, {files: "1g"}), session.short_tasks(spark):
         assert [*map(spark.conf.get, (files, shuffles))] == ["1g", str(session.TASK_BYTES)]
     assert spark.conf.get(shuffles, None) is None
+
+
+def test_a_shared_load_decodes_in_more_tasks_than_cores(spark, exchanges, sandbox, monkeypatch):
+    monkeypatch.setattr(session, "TASK_BYTES", 100_000, raising=False)
+    stored = keep(delivery(spark, 1, "a", [order()] * 120).repartition(12), "records")
+    records = stored.selectExpr("* EXCEPT (file_name)", "string(spark_partition_id()) AS file_name")
+    tables = sandbox.outcome_tables("landedDate")
+    load_shared(records, exchanges.protocols, tables)
+    assert tables.read_parsed().select("file_name").distinct().count() == 12
