@@ -30,7 +30,7 @@ from fixlake.jobs.snapshot import snapshot_lake
 from fixlake.operators.numbering import number_by_split
 from fixlake.plans import find_queries
 from fixlake.runtime.scratch import Scratch
-from fixlake.runtime.session import get_session
+from fixlake.runtime.session import get_session, short_tasks
 from fixlake.sinks.outcomes import OutcomeTables
 from fixlake.sinks.tables import Table
 from fixlake.sources.configs import ExchangeConfig, collect_configs, read_config_files
@@ -108,11 +108,12 @@ def stream(spark: SparkSession, options: Namespace) -> None:
     """Load only new files, with one stream for each pair of tables."""
     exchanges = _exchanges(spark, options)
     queries = []
-    for tables, configs in _by_tables(spark, exchanges):
-        settings = StreamOptions(f"{options.checkpoint}/{tables.parsed.name}", options.interval)
-        queries.append(start_ingest(spark, configs, exchanges.protocols, tables, settings))
-    while queries:
-        queries = [query for query in queries if not query.awaitTermination(timeout=1)]
+    with short_tasks(spark):
+        for tables, configs in _by_tables(spark, exchanges):
+            settings = StreamOptions(f"{options.checkpoint}/{tables.parsed.name}", options.interval)
+            queries.append(start_ingest(spark, configs, exchanges.protocols, tables, settings))
+        while queries:
+            queries = [query for query in queries if not query.awaitTermination(timeout=1)]
 
 
 def replay(spark: SparkSession, options: Namespace) -> None:

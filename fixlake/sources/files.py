@@ -120,9 +120,13 @@ def _records(
 
 
 def _with_lineage(rows: DataFrame, line: str, source: _Source) -> DataFrame:
-    """Name each row's file, for which Spark gives a percent-encoded URI."""
+    """Name each row's file, for which Spark gives a percent-encoded URI.
+
+    The name is worked out for every row, and again in each pattern, so usual URIs take shortcuts.
+    """
+    uri = "_metadata.file_path"
     return rows.selectExpr(
-        "url_decode(replace(_metadata.file_path, '+', '%2B')) AS path",
+        f"IF(contains({uri}, '%'), url_decode(replace({uri}, '+', '%2B')), {uri}) AS path",
         f"{from_epoch_micros('unix_micros(_metadata.file_modification_time)')} AS landed_at",
         "_metadata.file_block_start AS split_start",
         f"{line} AS line_text",
@@ -154,7 +158,10 @@ def _mirrored(spark: SparkSession, mirror: Mirror) -> _Source:
 
 def _path_below(folder: Location) -> str:
     without_scheme = "regexp_replace(path, '^[^/]*(//[^/]*)?', '')"
-    return f"substr({without_scheme}, {len(folder.without_scheme().rstrip('/')) + 2})"
+    in_general = f"substr({without_scheme}, {len(folder.without_scheme().rstrip('/')) + 2})"
+    prefix = f"{str(folder).rstrip('/')}/"
+    after_prefix = f"string(substr(binary(path), {len(prefix.encode()) + 1}))"
+    return f"IF(startswith(path, {literal(prefix)}), {after_prefix}, {in_general})"
 
 
 def _awaited(folders: str) -> str:

@@ -11,6 +11,7 @@ from fixlake.dictionary.protocols import Protocols
 from fixlake.operators.decode import decode_to_json
 from fixlake.operators.numbering import number_by_split, with_positions
 from fixlake.runtime.scratch import Scratch
+from fixlake.runtime.session import short_tasks
 from fixlake.runtime.storage import Location
 from fixlake.sinks.outcomes import RECORD, OutcomeTables
 from fixlake.sources.configs import ExchangeConfig
@@ -54,3 +55,12 @@ def start_ingest(
             tables.append(decoded, run_id)
 
     return start_batches(stream_files(spark, configs, max_bytes_per_batch), write_batch, options)
+
+
+def run_ingest(spark: SparkSession, *arguments, **options) -> None:
+    """Run :func:`start_ingest` until the stream ends, sharing long files among many tasks.
+
+    Each batch is split by the settings that the session has at that time, so they are held here.
+    """
+    with short_tasks(spark):
+        start_ingest(spark, *arguments, **options).awaitTermination()
