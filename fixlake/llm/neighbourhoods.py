@@ -21,6 +21,7 @@ from fixlake.llm.batches import bounded, texts_of
 from fixlake.llm.partenum import PartEnum
 from fixlake.llm.sharing import share
 from fixlake.llm.words import shingle_sets
+from fixlake.llm.workers import borrowed_memory, map_batches
 from fixlake.runtime.scratch import Scratch
 
 NEIGHBOURHOOD = ["pivot", "band"]
@@ -65,13 +66,18 @@ def find_neighbourhoods(
     """
     sign = partial(_sign, width, scheme)
     hot = share(documents.sparkSession, _hot_pivots(documents, sign, routing))
-    dealt = texts_of(documents).mapInArrow(
+
+    def meet(shard: pa.Table) -> pa.Table:
+        with borrowed_memory():
+            return _meet(hot.value, shard)
+
+    dealt = map_batches(
+        texts_of(documents),
         partial(_deal, sign, hot, _shards_by_band(sizes, routing)),
         "band int, shard int, doc_id bigint, signatures array<int>",
     )
     met = dealt.groupBy("band", "shard").applyInArrow(
-        lambda shard: _meet(hot.value, shard),
-        "doc_id bigint, pivot bigint, signatures bigint, band int",
+        meet, "doc_id bigint, pivot bigint, signatures bigint, band int"
     )
     ties = met.groupBy("doc_id", *NEIGHBOURHOOD).agg(F.sum("signatures").alias("signatures"))
     ties = scratch.stage(ties.join(wanted, "doc_id")).rows
@@ -110,8 +116,7 @@ def _hot_pivots(documents: DataFrame, sign: Sign, routing: Routing) -> pd.Series
 
     probe = documents.where(F.monotonically_increasing_id() % routing.probe_one_in == 0)
     hottest = (
-        texts_of(probe)
-        .mapInArrow(listed, "signature int, doc_id bigint")
+        map_batches(texts_of(probe), listed, "signature int, doc_id bigint")
         .groupBy("signature")
         .agg(F.count("*").alias("hits"), F.min("doc_id").alias("pivot"))
         .where(F.col("hits") >= routing.hot_hits)

@@ -5,8 +5,9 @@ one, which they share with their contexts and their shorter endings. After a ver
 are *spread* over the shards by their last word too, so only their contexts' totals span shards.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -60,10 +61,16 @@ class Level:
         self.order, self.words, self.counts = len(words), words, counts
         self.endings, self.ending = distinct(words[:-1])
 
-    def contexts(self) -> tuple[Columns, np.ndarray, np.ndarray]:
-        """The distinct contexts, the place of each n-gram's, and their totals within the shard."""
-        contexts, context = distinct(self.words[1:])
-        return contexts, context, kneser_ney.context_totals(context, self.counts)
+    def contexts(self) -> Iterator[tuple[slice, Columns, np.ndarray, np.ndarray]]:
+        """Blocks of n-grams, with their contexts, the place of each n-gram's, and their totals.
+
+        The counts must be :func:`in_stored_order`, so that no context is in two blocks.
+        """
+        before = self.words[1].astype(np.int32)
+        starts = np.unique(np.searchsorted(before, before[::_AT_ONCE]))
+        for block in (slice(*ends) for ends in pairwise([*starts, len(before)])):
+            contexts, context = distinct([column[block] for column in self.words[1:]])
+            yield block, contexts, context, kneser_ney.context_totals(context, self.counts[block])
 
     @classmethod
     def all_of(cls, counted: Columns) -> list["Level"]:
@@ -115,15 +122,7 @@ class Weights:
         surprisals, _ = smoothing.single_words(*lent_words[1:])
         levels = Level.all_of(counted)
         while levels:
-            level = levels.pop(0)
-            back_offs, own, backed_off = self._shares(level, lent_contexts)
-            backed_off += surprisals[level.ending]
-            surprisals, corrections = _interpolated(own, backed_off)
-            self._orders[level.order] = (
-                _Lookup(arrays.combined(level.words), corrections),
-                back_offs,
-                _Lookup(contexts[0], smoothing.back_offs(np.array(contexts[1:]), level.order)),
-            )
+            surprisals = self._add(levels.pop(0), surprisals, contexts, lent_contexts)
 
     def costs(self, words: Columns, followed: np.ndarray) -> np.ndarray:
         """Each n-gram's part of the surprisal of a text that has the start's code at both ends.
@@ -139,15 +138,28 @@ class Weights:
             costs[leading] += spread_back_offs[[each[leading] for each in words[: order - 1]]]
         return costs
 
-    def _shares(self, level: Level, lent: Columns) -> tuple["_Lookup", np.ndarray, np.ndarray]:
-        """What contexts that are not spread charge, and each n-gram's own share and back-off."""
-        contexts, context, totals = level.contexts()
-        spread, discounts = self._layout.spreads(contexts[0]), self._smoothing.discounts
-        totals[:, spread] = [column[lent[0] >> 32 == level.order] for column in lent[1:]]
-        back_offs = self._smoothing.back_offs(totals, level.order)
-        gathered = _Lookup(arrays.combined(contexts)[~spread], back_offs[~spread])
-        own = kneser_ney.own_shares(level.counts, totals[0, context], discounts[level.order])
-        return gathered, own, back_offs[context]
+    def _add(self, level: Level, lower: np.ndarray, kept: Columns, lent: Columns) -> np.ndarray:
+        """Note an order's weights and return its surprisals, given those of the ``lower`` one."""
+        smoothing, order = self._smoothing, level.order
+        lent_totals = np.array([column[lent[0] >> 32 == order] for column in lent[1:]])
+        keys, surprisals, corrections = (np.empty(len(level.counts), np.int64) for _ in range(3))
+        gathered = [np.zeros((2, 0), np.int64)]
+        for block, contexts, context, totals in level.contexts():
+            spread = self._layout.spreads(contexts[0])
+            totals[:, spread], lent_totals = np.hsplit(lent_totals, [spread.sum()])
+            back_offs = smoothing.back_offs(totals, order)
+            gathered.append((arrays.combined(contexts)[~spread], back_offs[~spread]))
+            counts, discounts = level.counts[block], smoothing.discounts[order]
+            own = kneser_ney.own_shares(counts, totals[0, context], discounts)
+            backed_off = back_offs[context] + lower[level.ending[block]]
+            surprisals[block], corrections[block] = _interpolated(own, backed_off)
+            keys[block] = arrays.combined([column[block] for column in level.words])
+        self._orders[order] = (
+            _Lookup(keys, corrections),
+            _Lookup(*map(np.concatenate, zip(*gathered))),
+            _Lookup(kept[0], smoothing.back_offs(np.array(kept[1:]), order)),
+        )
+        return surprisals
 
 
 def count(words: Columns) -> list[np.ndarray]:
@@ -157,6 +169,12 @@ def count(words: Columns) -> list[np.ndarray]:
     return [column[ranked] for column in (before, last, *earlier, np.bincount(places))]
 
 
+def in_stored_order(counted: Columns) -> Iterator[np.ndarray]:
+    """Sort :func:`count`'s columns by the low 32 bits of the first, and then of the second."""
+    ranked = np.argsort(counted[0] << 32 | counted[1] & 0xFFFFFFFF)
+    return (column[ranked] for column in counted)
+
+
 def distinct(words: Columns) -> tuple[list[np.ndarray], np.ndarray]:
     """The distinct n-grams in order of appearance, and the place of each n-gram among them."""
     places, keys = pd.factorize(arrays.combined(words))
@@ -183,7 +201,8 @@ class _Lookup:
     """Values by n-gram; 0 for an unknown one."""
 
     def __init__(self, keys: np.ndarray, values: np.ndarray):
-        self._keys, self._values = pd.Index(keys, copy=False), np.append(values, 0)
+        self._keys, self._values = pd.Index(keys, copy=False), values
 
     def __getitem__(self, words: Columns) -> np.ndarray:
-        return self._values[self._keys.get_indexer(arrays.combined(words))]
+        places = self._keys.get_indexer(arrays.combined(words))
+        return pd.api.extensions.take(self._values, places, allow_fill=True, fill_value=0)

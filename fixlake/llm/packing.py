@@ -65,9 +65,11 @@ def by_shard(shards: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
 
 
 def _merged(parts: list[list[np.ndarray]], width: int) -> list[np.ndarray]:
+    """Merge the ``parts`` and empty their list, letting go of each column once it is copied."""
     columns = [*map(np.concatenate, zip(*parts))]
+    parts.clear()
     keys = arrays.combined(columns[:width])
     order = np.argsort(keys)
     starts, lengths = arrays.runs(keys[order])
-    carried = [column[order[starts]] for column in columns[:width]]
-    return [*carried, *(arrays.sums(column[order], lengths) for column in columns[width:])]
+    carried = [columns.pop(0)[order[starts]] for _ in range(width)]
+    return [*carried, *(arrays.sums(column[order], lengths) for column in columns)]

@@ -15,6 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from fixlake.llm import arrays
+from fixlake.llm.workers import map_batches
 
 _OUTPUT_ROWS = 10_000
 _VALUES_AT_ONCE = 4096
@@ -99,7 +100,7 @@ def map_tiles(
         if parts:
             yield gathered(parts)
 
-    return ordered.mapInArrow(run, schema)
+    return map_batches(ordered, run, schema)
 
 
 def _whole_tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from fixlake.llm import kneser_ney, ngram_model
+from fixlake.llm import kneser_ney, ngram_model, ngram_shard
 from fixlake.llm.alphabet import START, STUTTER
 from fixlake.llm.ngram_model import perplexities, train_ngram_model
 from fixlake.llm.packing import pack, unpack
@@ -148,6 +148,21 @@ def test_perplexities_do_not_depend_on_which_words_have_short_codes(spark, monke
     assert_same_rows(scores(), expected)
 
 
+def test_perplexities_do_not_depend_on_the_blocks_of_a_shard(spark, monkeypatch):
+    monkeypatch.setattr(ngram_shard, "_AT_ONCE", 7)
+    monkeypatch.setattr(ngram_model, "_FREQUENT_SHARE", 0.005)
+    prose = Prose()
+    texts = [prose.text() for _ in range(40)]
+    table = documents(spark, enumerate(texts))
+
+    def scored():
+        return perplexities(table, train_ngram_model(table.where("doc_id < 30"), shard_words=900))
+
+    in_blocks = scored().collect()
+    monkeypatch.undo()
+    assert sorted(in_blocks) == sorted(scored().collect())
+
+
 def test_what_follows_a_very_common_word_is_spread_over_the_shards(spark):
     texts = [" ".join(f"the w{text}x{n}" for n in range(100)) for text in range(40)]
     model = train_ngram_model(documents(spark, enumerate(texts)), shard_words=2000)
