dictionary_rollout: stop sorting whole messages

Symptom: The rollout spills to disk once a task's rows no longer fit its memory.
Evidence: Both writes of the parsed table sorted message, JSON and VARIANT only to group them by exchange, holding 120 and 172 MB in a task on 0.05 GB. With too many changes for a broadcast, the last join sorted all rows again.
Fix: Shared loads and rollouts write their partitions side by side, as compaction does. The changes are joined by hash, about 16 MB of them in a task at most, and the VARIANT is reduced to its keys before that join.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2566 -> 2448 s, shuffle 5.21 -> 8.24 GB, spill 0.00 -> 0.00 GB, read 7.16 -> 7.16 GB, longest task 52 -> 45 s, peak JVM execution memory of a task 889 -> 151 MB; at 6 GB of input CPU 11886 -> 11300 s, shuffle 53.41 -> 50.20 GB, spill 21.95 -> 0.06 GB, read 42.69 -> 42.50 GB, longest task 57 -> 58 s, peak JVM execution memory of a task 1275 -> 944 MB; with hot keys, at 1 GB of input CPU 2191 -> 2190 s, shuffle 4.44 -> 6.99 GB, spill 0.00 -> 0.00 GB, read 6.13 -> 6.14 GB, longest task 44 -> 42 s, peak JVM execution memory of a task 956 -> 173 MB.

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from fixlake.jobs.load import CountMismatch
 from fixlake.operators.columns import with_documents
 from fixlake.operators.latest import greatest_per_key
-from fixlake.runtime.session import adjusted
+from fixlake.runtime.session import UNSORTED_WRITE, adjusted
 from fixlake.sinks.tables import Table
 from fixlake.sources.lake import RECORD_KEY
 
@@ -14,10 +14,6 @@ from fixlake.sources.lake import RECORD_KEY
 # file comes to about 0.7 of those, so this aims at the middle of 128 to 256 MB.
 _FILE_SIZING = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m"}
 
-# A task writes its few partitions side by side. It would otherwise hold all its rows, unpacked and
-# with their VARIANT, only to sort them by partition.
-_UNSORTED_WRITE = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
-
 # Far more than there are exchanges, so that two seldom have to share a writing task.
 _SHUFFLE_PARTITIONS = 1024
 
@@ -37,7 +33,7 @@ def compact_messages(messages: DataFrame, target: Table) -> None:
         F.count("*").alias("copies"),
     )
     gathered = kept.hint("rebalance", _SHUFFLE_PARTITIONS, *target.partition_columns)
-    with adjusted(messages.sparkSession, _FILE_SIZING | _UNSORTED_WRITE):
+    with adjusted(messages.sparkSession, _FILE_SIZING | UNSORTED_WRITE):
         target.append(with_documents(gathered))
     if lost := messages.select(RECORD_KEY).join(target.read(), RECORD_KEY, "anti").first():
         raise CountMismatch(f"{target.name} lacks the record {tuple(lost)}")

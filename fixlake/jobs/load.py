@@ -20,7 +20,7 @@ from fixlake.operators.decode import decode_to_json
 from fixlake.operators.numbering import number_by_split
 from fixlake.runtime.parallel import concurrently
 from fixlake.runtime.scratch import Scratch
-from fixlake.runtime.session import adjusted, short_tasks
+from fixlake.runtime.session import UNSORTED_WRITE, adjusted, short_tasks
 from fixlake.runtime.storage import PARQUET_OPTIONS, Location
 from fixlake.sinks.outcomes import PARSED, QUARANTINED, OutcomeTables, new_run_id
 from fixlake.sources.archives import archived_records
@@ -199,7 +199,8 @@ def _append_shared(decoded: DataFrame, tables: OutcomeTables) -> list[LoadReport
     with Scratch(decoded.sparkSession) as scratch:
         with short_tasks(decoded.sparkSession):
             staged, run_id = scratch.stage(decoded).rows, new_run_id()
-        tables.gathering().append(staged, run_id)
+        with adjusted(decoded.sparkSession, UNSORTED_WRITE):
+            tables.gathering().append(staged, run_id)
         return _checked(tables, run_id, _read_by_exchange(staged))
 
 

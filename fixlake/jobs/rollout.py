@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from fixlake.operators.decode import decode_to_json
 from fixlake.runtime.scratch import Scratch, keep
+from fixlake.runtime.session import UNSORTED_WRITE, adjusted
 from fixlake.sinks.outcomes import QUARANTINED, RECORD, OutcomeTables, with_stored_names
 from fixlake.sinks.tables import Table
 from fixlake.sources.exchanges import Exchanges
@@ -45,7 +46,7 @@ def roll_out_revisions(tables: OutcomeTables, exchanges: Exchanges) -> DataFrame
     stored = tables.read().where(F.col("exchange_name").isin(names)).dropna(subset="fix_message")
     earlier = stored.withColumnsRenamed({"json_data": "old_json", "fault": "old_fault"})
     decoded = decode_to_json(earlier.drop("document", "detail"), revised.only(names))
-    with Scratch(stored.sparkSession) as scratch:
+    with Scratch(stored.sparkSession) as scratch, adjusted(stored.sparkSession, UNSORTED_WRITE):
         judged = scratch.stage(decoded.withColumn("change", F.expr(_CHANGE)).drop("old_json")).rows
         changed = judged.where("change != 'UNCHANGED'")
         rows = _stamped(_without_finished_moves(judged, scratch))

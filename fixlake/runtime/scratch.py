@@ -1,5 +1,6 @@
 """Intermediate results that outlive the loss of an executor."""
 
+import math
 import tempfile
 import uuid
 from collections.abc import Callable, Hashable, Sequence
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from fixlake.runtime.bounds import broadcast_within_limit
+from fixlake.runtime.session import TASK_BYTES
 from fixlake.runtime.storage import PARQUET_OPTIONS, Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -110,6 +112,16 @@ def keep_lookup(rows: DataFrame, purpose: str) -> DataFrame:
     return broadcast_within_limit(stored, seen.get["bytes"])
 
 
+def hashed_lookup(kept: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Kept rows with a unique ``key``, as the small side of a join that sorts neither side.
+
+    However many they are, a task holds about ``TASK_BYTES`` of them at most: all by broadcast if
+    that is enough, and else its own part of the keys.
+    """
+    parts = math.ceil(kept.selectExpr(_BYTES).first().bytes / TASK_BYTES)
+    return F.broadcast(kept) if parts <= 1 else kept.repartition(parts, *key).hint("shuffle_hash")
+
+
 @cache
 def _local_root() -> str:
     return Path(tempfile.mkdtemp(prefix="fixlake-")).as_uri()

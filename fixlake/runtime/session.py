@@ -14,6 +14,10 @@ _DEFAULTS = {
 
 TASK_BYTES = 16 * 1024 * 1024
 
+# A task writes its few partitions side by side. It would otherwise hold all its rows, unpacked and
+# with their VARIANT, only to sort them by partition.
+UNSORTED_WRITE = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
+
 _TASK_SIZES = "spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 _setting_locks = {}
 

@@ -17,7 +17,7 @@ from fixlake.operators.columns import union_all
 from fixlake.operators.decode import decode_to_json
 from fixlake.operators.spans import Spans
 from fixlake.plans import loads
-from fixlake.runtime import session
+from fixlake.runtime import scratch, session
 from fixlake.runtime.bounds import local_table
 from fixlake.runtime.scratch import keep
 from fixlake.sinks.sandbox import Sandbox
@@ -165,6 +165,40 @@ def test_gathering_before_decoding_gives_the_same_tables(spark, exchanges, colum
     assert len(early.tables.read().inputFiles()) == 4
 
 
+def test_a_rollout_with_many_changes_sorts_no_messages(
+    spark, odd_dir, parsed_writes, monkeypatch, capsys
+):
+    monkeypatch.setattr(scratch, "TASK_BYTES", 1000, raising=False)
+    with session.adjusted(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        rows = loads.dictionary_rollout(spark, odd_dir)
+        rows.explain()
+        assert_same_rows(rows, plain_loads.dictionary_rollout(PlainLake(odd_dir)), ["json_data"])
+    load, rewrite, report = *parsed_writes, capsys.readouterr().out
+    assert "Sort" not in load and "Sort" not in rewrite
+    assert "Sort" not in report and "ShuffledHashJoin" in report
+
+
+def test_more_partitions_than_open_writers_still_get_one_file_each(spark, exchanges, sandbox):
+    many = delivery(spark, 3, "c", [heartbeat("fine")] * 40).withColumn(
+        "file_name", F.expr("string(row_num % 20)")
+    )
+    tables = sandbox.outcome_tables("fileName")
+    (report,) = load_shared(odd_records(spark).union(many), exchanges.protocols, tables)
+    assert (report.parsed, report.quarantined) == (65, 75)
+    assert len(tables.read().inputFiles()) == 24
+
+
+@pytest.mark.parametrize("size", [0, 10, 5000])
+def test_a_hashed_lookup_grows_in_parts_and_joins_alike(spark, monkeypatch, size):
+    monkeypatch.setattr(scratch, "TASK_BYTES", 5000)
+    large = spark.range(6000).selectExpr("nullif(id % 5500, 3) AS key")
+    small = keep(spark.range(size).selectExpr("nullif(id % 4990, 3) AS key", "id"), "lookup")
+    joined = large.join(scratch.hashed_lookup(small, ["key"]), "key", "left")
+    assert_same_rows(joined, large.join(small, "key", "left").collect())
+    held = joined.groupBy(F.spark_partition_id()).agg(F.count_distinct("id"))
+    assert max(count for _, count in held.collect()) < 400
+
+
 def test_a_merge_checks_in_bulk(spark, exchanges, sandbox, only_in_bulk):
     records = delivery(spark, 1, "a", [order()])
     assert merge_records(records, exchanges.protocols, sandbox.outcome_tables("landedDate")) == 1
