ingest_write_modes: decode the records once for both loads

Symptom: Loading one million log lines twice read 12.2 million rows.
Evidence: Each load scanned, numbered and decoded the same lines: four scans, and two decoding stages of 33 task seconds each. Each table's write also read the staged rows of the other table.
Fix: staged_records decodes once and stages the rows by exchange and outcome, and load_records accepts its result. Both loads still write both tables in their mode and count them back.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2898 -> 2142 s, shuffle 3.17 -> 2.28 GB, spill 0.02 -> 0.00 GB, read 4.19 -> 2.74 GB, longest task 47 -> 46 s, peak JVM execution memory of a task 1041 -> 1041 MB; at 6 GB of input CPU 11827 -> 9120 s, shuffle 18.94 -> 13.60 GB, spill 0.00 -> 0.00 GB, read 25.49 -> 16.77 GB, longest task 54 -> 46 s, peak JVM execution memory of a task 944 -> 977 MB; with hot keys, at 1 GB of input CPU 2530 -> 2110 s, shuffle 2.75 -> 1.99 GB, spill 0.00 -> 0.00 GB, read 3.80 -> 2.47 GB, longest task 48 -> 45 s, peak JVM execution memory of a task 974 -> 974 MB.

@@ -5,7 +5,8 @@ ways of running again without doubling rows.
 """
 
 import logging
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import replace
 from functools import partial
 from typing import NamedTuple
@@ -54,6 +55,14 @@ class Read(NamedTuple):
     total: int
 
 
+class StagedRecords(NamedTuple):
+    """Decoded records in scratch space, what each exchange has of them, and how they lie."""
+
+    rows: DataFrame
+    read: Mapping[str, Read]
+    by_file_name: bool
+
+
 def run_load(
     spark: SparkSession,
     request: RunRequest,
@@ -88,32 +97,39 @@ def load_all_files(spark: SparkSession, exchanges: Exchanges) -> list[LoadReport
     return for_each_exchange(spark, exchanges, job)
 
 
+@contextmanager
+def staged_records(
+    records: DataFrame, protocols: Protocols, by_file_name: bool = False
+) -> Iterator[StagedRecords]:
+    """Decode numbered records once for all calls of :func:`load_records` in a ``with`` block.
+
+    They are staged by exchange and outcome, so that each table's write reads only its own rows.
+    """
+    shares = ["exchange_name", "outcome"]
+    outcome = F.when(F.isnull("fault"), PARSED).otherwise(QUARANTINED)
+    if by_file_name:
+        records = records.hint("rebalance", "exchange_name", "file_name")
+    decoded = decode_to_json(records, protocols).withColumn("outcome", outcome)
+    if by_file_name:
+        decoded = decoded.sortWithinPartitions(*shares, "file_name")
+    with Scratch(records.sparkSession) as scratch:
+        rows = scratch.stage(decoded, partitioned_by=shares).rows
+        yield StagedRecords(rows, _read_by_exchange(rows), by_file_name)
+
+
 def load_records(
-    records: DataFrame, exchanges: Exchanges, by_file_name: bool = False
+    records: DataFrame | StagedRecords, exchanges: Exchanges, by_file_name: bool = False
 ) -> list[LoadReport]:
     """Load numbered records of many exchanges, each into its own tables.
 
-    They are decoded once and staged by exchange, so that each write reads only its own share.
     ``by_file_name`` is for loads whose tables are partitioned by ``fileName``. It gathers the
-    records before they are decoded, so that no shuffle carries their JSON.
+    records before they are decoded, so that no shuffle carries their JSON. Records that come from
+    :func:`staged_records` are loaded as they were staged.
     """
-    spark = records.sparkSession
-    decode = _decode_by_file_name if by_file_name else decode_to_json
-    with Scratch(spark) as scratch:
-        decoded = decode(records, exchanges.protocols)
-        staged = scratch.stage(decoded, partitioned_by=["exchange_name"]).rows
-        counts = _read_by_exchange(staged)
-
-        def write(config: ExchangeConfig) -> LoadReport:
-            own = staged.where(F.col("exchange_name") == config.exchange_name)
-            read = counts.get(config.exchange_name, Read(0, 0))
-            tables = OutcomeTables.of(spark, config).gathering_partitions()
-            if by_file_name:
-                tables = replace(tables, parsed=tables.parsed.for_rows_gathered_by("fileName"))
-            return _write_own(own, read, config, tables)
-
-        with adjusted(spark, _ROW_GROUP_TASKS if by_file_name else {}):
-            return for_each_exchange(spark, exchanges, write)
+    if isinstance(records, StagedRecords):
+        return _write_staged(records, exchanges)
+    with staged_records(records, exchanges.protocols, by_file_name) as staged:
+        return _write_staged(staged, exchanges)
 
 
 def load_shared(
@@ -189,10 +205,19 @@ def _requested_config(spark: SparkSession, request: RunRequest) -> ExchangeConfi
     )
 
 
-def _decode_by_file_name(records: DataFrame, protocols: Protocols) -> DataFrame:
-    """The rows of a file name come out together; those of a large one from several tasks."""
-    name = "exchange_name", "file_name"
-    return decode_to_json(records.hint("rebalance", *name), protocols).sortWithinPartitions(*name)
+def _write_staged(staged: StagedRecords, exchanges: Exchanges) -> list[LoadReport]:
+    spark = staged.rows.sparkSession
+
+    def write(config: ExchangeConfig) -> LoadReport:
+        own = staged.rows.where(F.col("exchange_name") == config.exchange_name)
+        read = staged.read.get(config.exchange_name, Read(0, 0))
+        tables = OutcomeTables.of(spark, config).gathering_partitions()
+        if staged.by_file_name:
+            tables = replace(tables, parsed=tables.parsed.for_rows_gathered_by("fileName"))
+        return _write_own(own, read, config, tables)
+
+    with adjusted(spark, _ROW_GROUP_TASKS if staged.by_file_name else {}):
+        return for_each_exchange(spark, exchanges, write)
 
 
 def _append_shared(decoded: DataFrame, tables: OutcomeTables) -> list[LoadReport]:

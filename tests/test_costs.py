@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from fixlake.functions import bulk, content
 from fixlake.functions.documents import keys_of
 from fixlake.jobs.compaction import compact_messages
-from fixlake.jobs.load import load_records, load_shared
+from fixlake.jobs.load import load_records, load_shared, staged_records
 from fixlake.jobs.redelivery import merge_records
 from fixlake.jobs.resume import resume_load
 from fixlake.operators.columns import union_all
@@ -199,6 +199,46 @@ def test_a_hashed_lookup_grows_in_parts_and_joins_alike(spark, monkeypatch, size
     assert max(count for _, count in held.collect()) < 400
 
 
+def test_a_repeated_load_decodes_once(spark, odd_dir, monkeypatch):
+    decodes = []
+
+    def noted(records, protocols):
+        decodes.append(records)
+        return decode_to_json(records, protocols)
+
+    monkeypatch.setattr("fixlake.jobs.load.decode_to_json", noted)
+    expected = plain_loads.ingest_write_modes(PlainLake(odd_dir))
+    assert_same_rows(loads.ingest_write_modes(spark, odd_dir), expected)
+    assert len(decodes) == 1
+
+
+@pytest.mark.parametrize(("mode", "copies"), [("append", 2), ("overwrite", 1)])
+def test_staged_records_can_be_loaded_again(spark, exchanges, sandbox, mode, copies):
+    own = exchanges.adjusted(lambda c: replace(sandbox.redirect(c), write_mode=mode))
+    records, columns = odd_records(spark), ["file_path", "row_num", "fix_message"]
+    with staged_records(records, own.protocols) as staged:
+        load_records(staged, own)
+        (report,) = [each for each in load_records(staged, own) if each.total]
+    assert (report.files, report.parsed, report.quarantined) == (4, 25, 75)
+    assert (report.table_parsed, report.table_quarantined) == (25 * copies, 75 * copies)
+    expected = records.select(columns).collect() * copies
+    assert_same_rows(report.tables.read().select(columns), expected)
+
+
+def test_no_staged_file_holds_rows_of_both_tables(spark, exchanges):
+    with staged_records(odd_records(spark), exchanges.protocols) as staged:
+        kinds = staged.rows.selectExpr("input_file_name()", "fault IS NULL").distinct()
+        assert kinds.count() == len(staged.rows.inputFiles())
+
+
+@pytest.mark.parametrize("by_file_name", [False, True])
+def test_a_load_of_no_records_makes_no_table(spark, exchanges, sandbox, by_file_name):
+    own = exchanges.adjusted(sandbox.redirect)
+    reports = load_records(delivery(spark, 1, "a", []), own, by_file_name)
+    assert sum(each.status == "NO_FILES" for each in reports) == len(own.live)
+    assert not spark.catalog.listTables(sandbox.schema)
+
+
 def test_a_merge_checks_in_bulk(spark, exchanges, sandbox, only_in_bulk):
     records = delivery(spark, 1, "a", [order()])
     assert merge_records(records, exchanges.protocols, sandbox.outcome_tables("landedDate")) == 1
